@@ -1,0 +1 @@
+"""Jobs on an appraisal office's yearly records: from raw archives to a released data set, and models of value."""

@@ -1,0 +1,181 @@
+"""Building details: areas, rooms, age and structure per home and year.
+
+Each source is reduced to a row per account and year before anything is joined, so an account with millions of
+detail rows weighs no more in the joins than any other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statloom.functions.conditions import recode_by_substring
+from statloom.functions.numeric import parse_int
+from statloom.functions.text import pseudonymize, trim
+from statloom.operators.aggregates import collapse_levels, summarize
+from statloom.operators.joins import full_join
+from statloom.operators.reshape import attribute_table, category_features
+from statloom.plans.property.roll import DEMO_SALT, YEARS, cohort, homes
+from statloom.session import run_folder
+from statloom.sources.delimited import write_csv
+from statloom.sources.stages import claim_folder, materialize
+from statloom.sources.tables import read_table
+
+ACCOUNT_YEAR = ("acct", "yr")
+
+# The office's categories of built area that make up each published area.
+AREA_GROUPS = {
+    "floor_area_primary": ["BASE AREA PRI"],
+    "floor_area_upper": ["BASE AREA UPR"],
+    "floor_area_lower": ["BASE AREA LWR", "BASEMENT", "PART BASEMENT", "UNFIN BASEMENT LWR"],
+    "garage_area": ["MAS/BRK GARAGE PRI", "MAS/BRK GARAGE LWR", "FRAME GARAGE PRI", "FRAME GARAGE LWR", "CARPORT PRI"],
+    "porch_area": [
+        "OPEN FRAME PORCH PRI",
+        "OPEN FRAME PORCH UPR",
+        "OPEN FRAME PORCH LWR",
+        "OPEN MAS PORCH PRI",
+        "OPEN MAS PORCH UPR",
+        "ENCL FRAME PORCH PRI",
+        "ENCL MAS PORCH PRI",
+    ],
+    "deck_area": ["WOOD DECK PRI", "WOOD DECK UPR", "WOOD DECK LWR"],
+    "mobile_home_area": [
+        "MOBILE HOME 8-11 Width",
+        "MOBILE HOME 12-14 Width",
+        "MOBILE HOME 15-19 Width",
+        "MOBILE HOME 20-29 Width",
+        "MOBILE HOME > 30 Width",
+    ],
+}
+
+# The office's fixture names behind each published count; the double spaces are theirs.
+FIXTURE_GROUPS = {
+    "floors": ["Story Height Index"],
+    "half_bath": ["Room:  Half Bath"],
+    "full_bath": ["Room:  Full Bath"],
+    "total_rooms": ["Room:  Total"],
+    "bedrooms": ["Room:  Bedroom"],
+    "fireplaces": ["Fireplace: Metal Prefab", "Fireplace: Masonry Firebrick", "Fireplace: Direct Vent"],
+    "elevator": ["Elevator Stops", "Elev:  Elect / Pass"],
+}
+
+# Published foundation and wall names, by the first of these words that the office's description contains.
+FOUNDATIONS = {"Crawl": "Crawl Space", "Basement": "Basement", "Piers": "Pier and Beam", "Slab": "Slab"}
+WALLS = {
+    "Frame": "Concrete Block",
+    "Veneer": "Brick Veneer",
+    "Masonry": "Brick Masonry",
+    "Stucco": "Stucco",
+    "Stone": "Stone",
+    "Vinyl": "Vinyl",
+}
+OTHER_WALL = "Other"
+
+# The office's systems that cool, and those that heat.
+COOLING = ("Central Heat/AC", "A/C Only")
+HEATING = ("Central Heat/AC", "Central Heat")
+
+
+def _detail_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_table(spark, data_dir, table).withColumn("acct", trim("acct"))
+
+
+def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_features(_detail_rows(spark, data_dir, "exterior"), ACCOUNT_YEAR, "sar_dscr", "area", AREA_GROUPS)
+
+
+def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = category_features(_detail_rows(spark, data_dir, "fixtures"), ACCOUNT_YEAR, "type_dscr", "units", FIXTURE_GROUPS)
+    return counts.withColumn("elevator", F.col("elevator") > 0)
+
+
+def _construction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize(
+        _detail_rows(spark, data_dir, "building_res").where("bld_num = 1"),
+        ACCOUNT_YEAR,
+        quality=F.max(trim("qa_cd")),
+        quality_description=F.max("dscr"),
+        year_built=F.max("date_erected"),
+        year_remodeled=F.max(parse_int("yr_remodel")),
+    )
+
+
+def _structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    text = F.col("category_dscr")
+
+    def any_of(systems: Sequence[str]) -> tuple:
+        return "HAC", F.when(text.isin(*systems), F.col("code")), lambda codes: F.zeroifnull(F.sum(codes)) > 0
+
+    def all_foundations(names: Column) -> Column:
+        return collapse_levels(names, FOUNDATIONS.values(), " and ")
+
+    def distinct_walls(names: Column) -> Column:
+        return collapse_levels(names, [*WALLS.values(), OTHER_WALL], " and ", distinct=True)
+
+    columns = {
+        "building_condition": ("CDU", text, F.max),
+        "foundation_type": ("FND", recode_by_substring(text, FOUNDATIONS), all_foundations),
+        "grade": ("GRD", text, F.max),
+        "has_cooling": any_of(COOLING),
+        "has_heat": any_of(HEATING),
+        "physical_condition": ("PCR", text, F.max),
+        "exterior_walls": ("XWR", recode_by_substring(text, WALLS, OTHER_WALL), distinct_walls),
+    }
+    main_building = _detail_rows(spark, data_dir, "structural_elem1").where("bld_num = 1")
+    return attribute_table(main_building.withColumn("type", trim("type")), ACCOUNT_YEAR, "type", columns)
+
+
+SOURCES = {"exterior": _areas, "fixtures": _rooms, "building_res": _construction, "structural_elem1": _structure}
+
+
+def combined_details(
+    spark: SparkSession, data_dir: str, years: Sequence[int], sources: Sequence[str] = tuple(SOURCES)
+) -> DataFrame:
+    """A row for each account and year that any of the sources knows; the other sources' columns are null."""
+    return full_join([SOURCES[name](spark, data_dir).where(F.col("yr").isin(*years)) for name in sources], ACCOUNT_YEAR)
+
+
+def published_details(spark: SparkSession, data_dir: str, accounts: DataFrame, years: Sequence[int], salt: str) -> DataFrame:
+    """The combined details of these accounts, under their pseudonyms."""
+    details = combined_details(spark, data_dir, years).join(accounts, "acct", "left_semi")
+    return details.withColumnRenamed("yr", "year").withColumn("acct", pseudonymize("acct", salt))
+
+
+def write_yearly_details(details: DataFrame, folder: str, years: Sequence[int]) -> dict[str, str]:
+    """Publish a CSV output per year, and return their paths by name. Rows are sorted so that their order tells nothing."""
+    paths = {year: f"{folder}/building_details_{year}" for year in years}
+    for year, path in paths.items():
+        write_csv(details.where(F.col("year") == year).sortWithinPartitions("acct"), path, resume=True)
+    return {path.rpartition("/")[2]: path for path in paths.values()}
+
+
+def exterior_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the built areas of each cohort home into seven named groups, for every year."""
+    return _areas(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
+
+
+def room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the floors, rooms and fireplaces of each cohort home, and tell if it has an elevator, for every year."""
+    return _rooms(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
+
+
+def structure_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each cohort home's main building by condition, grade, foundation, walls, heating and cooling."""
+    return _structure(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
+
+
+def building_details(spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT) -> DataFrame:
+    """Save all details of the cohort's homes under their pseudonyms, and publish them as a CSV output per year."""
+    folder, settings = output_dir or run_folder(spark, "building_details"), {"input": data_dir, "salt": salt}
+    claim_folder(spark, folder, settings)
+    details = materialize(
+        spark,
+        f"{folder}/stages/building_details",
+        lambda: published_details(spark, data_dir, cohort(homes(spark, data_dir)), YEARS, salt),
+        settings,
+        partition_by=["year"],
+    )
+    write_yearly_details(details, f"{folder}/competitors", YEARS)
+    return details

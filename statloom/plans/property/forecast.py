@@ -1,0 +1,137 @@
+"""Forecasting each home's next assessment."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statloom.evaluation.regression import mean_squared_error
+from statloom.functions.numeric import clamp, finite
+from statloom.functions.text import pseudonymize
+from statloom.models.glm import fit_robust
+from statloom.numerics import losses
+from statloom.operators.aggregates import derive_by
+from statloom.operators.sampling import split
+from statloom.plans import DEFAULT_SEED, report
+from statloom.plans.property.details import combined_details
+from statloom.plans.property.history import build_history
+from statloom.plans.property.release import SUBSETS, as_submission
+from statloom.plans.property.roll import DEMO_SALT, YEARS, clean_appraisals, homes
+from statloom.session import checkpoint, run_folder
+from statloom.sources.delimited import write_csv
+
+*EARLIER_YEARS, TARGET_YEAR = YEARS
+
+# A neighbourhood's own homes outweigh the overall figure once it has more than this many.
+PRIOR_HOMES = 2
+
+# Log changes further than this from the typical one are rebuilds or slips, which say nothing about an area.
+USUAL_SPREAD = 0.15
+
+# The forecast is the log of the latest value plus a log change, which these explain.
+CHANGE_FEATURES = {
+    "years_since": "years_since",
+    "local_growth": "years_since * local_growth",
+    "last_growth": "least(greatest(ln(past[0].value) - ln(get(past, 1).value), -0.3), 0.3)",
+    "land_share": "least(greatest(past[0].land / past[0].value, 0), 1)",
+    "protested_before": "int(past[0].protested)",
+    "protested_now": f"int(protested_{TARGET_YEAR})",
+    "extension": f"ln(building_area_{TARGET_YEAR}) - ln(past[0].area)",
+}
+
+# A home without an earlier value gets its whole log value from these instead.
+LEVEL_FEATURES = {
+    "unseen": "1",
+    "local_level": "local_level",
+    "floor_area": f"coalesce(ln(building_area_{TARGET_YEAR}), ln(floor_area_primary + floor_area_upper))",
+}
+
+# These bear on both.
+DETAIL_FEATURES = {
+    "lot": f"ln(land_area_{TARGET_YEAR})",
+    "baths": "ln(1 + full_bath + half_bath / 2)",
+    "garage": "int(garage_area > 0)",
+    "age": f"if(year_built > 0, ln(1 + {TARGET_YEAR} - year_built), null)",
+    "remodeled": f"int(year_remodeled >= {TARGET_YEAR - 1})",
+}
+
+
+def _with_past(history: DataFrame) -> DataFrame:
+    """Add ``past``, the earlier years with a value, latest first. Building plus land is trusted over their stated total."""
+    years = ", ".join(
+        f"""named_struct(
+            'year', {year}, 'land', land_value_{year}, 'area', building_area_{year}, 'protested', protested_{year},
+            'value', if(building_value_{year} > 0 and land_value_{year} > 0,
+                        building_value_{year} + land_value_{year}, assessed_{year}))"""
+        for year in reversed(EARLIER_YEARS)
+    )
+    return history.selectExpr(
+        "*",
+        f"nullif(filter(array({years}), entry -> entry.value > 0), array()) as past",
+        f"{TARGET_YEAR} - past[0].year as years_since",
+        "ln(past[0].value) as base",
+        "if(subset = 'train', ln(target), null) as known",
+        "(known - base) / years_since as growth",
+    )
+
+
+def _feature_rows(rows: DataFrame, typical_growth: float, typical_level: float) -> DataFrame:
+    """One complete feature row per home. Local figures come from the other training homes of its neighbourhood."""
+    gaps = rows.selectExpr(
+        "*",
+        f"if(abs(growth - {typical_growth!r}d) < {USUAL_SPREAD}, growth - {typical_growth!r}d, null) as growth_gap",
+        f"known - {typical_level!r}d as level_gap",
+    )
+    sums = {f"{kind}_{name}": total(f"{name}_gap") for name in ("growth", "level") for kind, total in (("sum", F.sum), ("n", F.count))}
+    others = (
+        f"(sum_{name} - coalesce({name}_gap, 0)) / (n_{name} - int({name}_gap is not null) + {PRIOR_HOMES}) as local_{name}"
+        for name in ("growth", "level")
+    )
+
+    def columns(features: Mapping[str, str], applies: str) -> list[str]:
+        return [f"coalesce(if({applies}, double({sql}), 0), 0) as x_{name}" for name, sql in features.items()]
+
+    return (
+        derive_by(gaps, ["subneighborhood"], **sums)
+        .selectExpr("*", *others)
+        .selectExpr(
+            "acct",
+            "subset",
+            "target",
+            f"coalesce(base, {typical_level!r}d) as start",
+            "known - start as change",
+            *columns(CHANGE_FEATURES, "base is not null"),
+            *columns(LEVEL_FEATURES, "base is null"),
+            *columns(DETAIL_FEATURES, "true"),
+        )
+    )
+
+
+def assessment_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict every home's assessment in the last year from its history and details, and write the submission.
+
+    The model is a median regression of the log change, since a few records are off by a factor of ten. The split and
+    the pseudonyms are those of the release with the same seed and salt, and only training targets are ever used.
+    """
+    folder = output_dir or run_folder(spark, "assessment_forecast")
+    history = build_history(clean_appraisals(homes(spark, data_dir)), YEARS, salt)
+    details = combined_details(spark, data_dir, [TARGET_YEAR], ["exterior", "fixtures", "building_res"])
+    rows = _with_past(split(checkpoint(history.join(details, "acct", "left")), "acct", SUBSETS, seed))
+    typical = rows.selectExpr("approx_percentile(growth, 0.5)", "avg(known)", "avg(if(subset = 'train', target, null))")
+    growth, level, constant = (value or 0.0 for value in typical.collect()[0])
+
+    table = checkpoint(_feature_rows(rows, round(growth, 2), level))
+    features = [name for name in table.columns if name.startswith("x_")]
+    fit = fit_robust(table.where("change is not null"), "change", features, {"median": losses.two_sided()})["median"]
+    forecast = finite(F.exp(F.col("start") + clamp("prediction", -3.0, 3.0)))
+    result = fit.transform(table).select("acct", "subset", "target", F.coalesce(forecast, F.lit(constant)).alias("prediction"))
+
+    test = result.where("subset = 'test'")
+    write_csv(as_submission(test.withColumn("acct", pseudonymize("acct", salt)), "prediction"), f"{folder}/submission")
+    errors = test.agg(F.sqrt(mean_squared_error("target")), F.sqrt(mean_squared_error("target", F.lit(constant))))
+    report(spark, folder, "test_rmse", dict(zip(("model", "constant"), errors.collect()[0])))
+    return result

@@ -1,0 +1,55 @@
+"""The assessment history: one row per home, with each measure by year."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statloom.functions.numeric import finite
+from statloom.functions.text import pseudonymize
+from statloom.operators.reshape import history_panel
+from statloom.plans.property.roll import DEMO_SALT, YEARS, clean_appraisals, homes
+from statloom.session import run_folder
+from statloom.sources.stages import materialize
+
+# Published names of the yearly amounts and of the area codes, with the appraisal columns that they come from.
+AMOUNTS = {
+    "building_area": "bld_area",
+    "land_area": "land_area",
+    "building_value": "bld_val",
+    "land_value": "land_val",
+    "assessed": "assessed_val",
+}
+AREA_CODES = {
+    "zone": "map_facet",
+    "subneighborhood": "neighborhood_code",
+    "neighborhood": "neighborhood_grp",
+    "region": "market_area_1",
+}
+
+
+def build_history(appraisals: DataFrame, years: Sequence[int], salt: str) -> DataFrame:
+    """Widen cleaned appraisals in one aggregation. Where an account-year repeats, each column takes its greatest value."""
+    rows = appraisals.select(
+        "acct",
+        "yr",
+        "protested",
+        "school_dist",
+        *(finite(source).alias(name) for name, source in AMOUNTS.items()),
+        *(F.col(source).alias(name) for name, source in AREA_CODES.items()),
+    )
+    panel = history_panel(rows, "acct", "yr", years, [*AMOUNTS, "protested"], latest=["school_dist", *AREA_CODES])
+    hidden = panel.withColumns({name: pseudonymize(name, salt) for name in AREA_CODES})
+    return hidden.withColumn("target", F.col(f"assessed_{years[-1]}")).where("target is not null")
+
+
+def assessment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT) -> DataFrame:
+    """Save the history of every home assessed in the last year, without addresses and with pseudonymised geography."""
+    return materialize(
+        spark,
+        f"{output_dir or run_folder(spark, 'assessment_history')}/assessment_history",
+        lambda: build_history(clean_appraisals(homes(spark, data_dir)), YEARS, salt),
+        {"input": data_dir, "salt": salt},
+    )

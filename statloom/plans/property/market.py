@@ -1,0 +1,86 @@
+"""Reports on the housing market: growth, relative values, ranks, turnover and geography."""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from statloom.evaluation import clusters
+from statloom.functions.numeric import finite, is_finite
+from statloom.functions.text import trim_to_null
+from statloom.operators.aggregates import derive_by, summarize
+from statloom.operators.joins import expand
+from statloom.operators.ordering import descending, equal_count_bins, quantiles, rank, row_number, top_k
+from statloom.operators.profile import approx_profile
+from statloom.plans.property.roll import YEARS, homes
+from statloom.session import checkpoint
+from statloom.sources.tables import read_table
+
+MEASURES = ("bld_ar", "land_ar", "bld_val", "land_val", "assessed_val")
+GROUPINGS = ("key_map", "map_facet", "market_area_1", "neighborhood_code", "neighborhood_grp")
+NEIGHBORHOOD_YEAR = ("yr", "neighborhood_code")
+
+
+def _yearly_values(rows: DataFrame) -> DataFrame:
+    """One row per account and year with a finite value; repeats give their greatest value and neighbourhood."""
+    greatest = {name: F.max(name) for name in ("neighborhood_code", "assessed_val")}
+    return summarize(rows.where(is_finite("assessed_val")), ["acct", "yr"], **greatest)
+
+
+def hot_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each year's neighbourhoods by the exact median growth of their homes' assessments."""
+    year_before = Window.partitionBy("acct").orderBy(F.col("yr").cast("long")).rangeBetween(-1, -1)
+    values = _yearly_values(homes(spark, data_dir).where("assessed_val > 0"))
+    growth = values.withColumn("growth", F.col("assessed_val") / F.max("assessed_val").over(year_before))
+    medians = checkpoint(quantiles(growth, "growth", {"median_growth": 0.5}, NEIGHBORHOOD_YEAR))
+    return rank(medians, "median_growth", ["yr"], largest_first=True)
+
+
+def appraisal_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each year's areas and values in one pass, with approximate quartiles and distinct counts."""
+    return approx_profile(read_table(spark, data_dir, "real_acct"), MEASURES, ["yr"])
+
+
+def neighborhood_relative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every assessment beside the mean, variance and maximum of its neighbourhood in that year."""
+    value = F.col("assessed_val")
+    compared = derive_by(
+        _yearly_values(homes(spark, data_dir)),
+        NEIGHBORHOOD_YEAR,
+        group_mean=F.avg(value),
+        group_var=F.var_samp(value),
+        group_max=F.max(value),
+    )
+    return compared.withColumn("ratio", F.try_divide(value, "group_mean"))
+
+
+def neighborhood_top_values(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+    """List the highest assessed homes of each neighbourhood and year, keeping ties."""
+    leaders = top_k(_yearly_values(homes(spark, data_dir)), "assessed_val", places, NEIGHBORHOOD_YEAR)
+    return leaders.select(*NEIGHBORHOOD_YEAR, "acct", "assessed_val", "place")
+
+
+def value_rank_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Number all assessments from the highest down, overall and per year, and cut them into bins of equal size."""
+    values = summarize(homes(spark, data_dir), ["acct", "yr"], assessed_val=F.max(finite("assessed_val")))
+    binned = equal_count_bins(values, [descending("assessed_val"), "acct", "yr"], bins, position="overall_position")
+    numbered = row_number(binned, ["overall_position"], ["yr"], "year_position")
+    return numbered.select(*values.columns, "overall_position", "year_position", "bin")
+
+
+def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts that enter or leave the single-family roll from one year to the next."""
+    years_on_roll = summarize(homes(spark, data_dir).where(F.col("yr").isin(*YEARS)), ["acct"], years=F.collect_set("yr"))
+    on_roll, before = F.array_contains("years", F.col("yr")), F.array_contains("years", F.col("yr") - 1)
+    moves = expand(years_on_roll, yr=YEARS[1:]).where(on_roll != before)
+    return moves.select("acct", "yr", F.when(on_roll, "added").otherwise("dropped").alias("movement"))
+
+
+def adjusted_rand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per year, how far each two of the office's geographic groupings agree beyond chance."""
+    codes = read_table(spark, data_dir, "real_acct").select("yr", *(trim_to_null(name).alias(name) for name in GROUPINGS))
+    pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sorted(GROUPINGS), 2)]
+    paired = codes.selectExpr("yr", f"stack({len(pairs)}, {', '.join(pairs)}) as (column_a, column_b, a, b)")
+    return clusters.adjusted_rand(paired, "a", "b", ["yr", "column_a", "column_b"])

@@ -1,0 +1,120 @@
+"""Releasing the property records as a prediction competition.
+
+An output folder gets three parts: ``competitors`` is handed out, ``host`` holds the answers and an example
+submission, and ``stages`` holds private intermediate tables, with raw accounts, from which a rerun resumes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statloom.functions.text import pseudonymize
+from statloom.models.means import mean_model
+from statloom.operators.sampling import split
+from statloom.operators.sets import bind_rows
+from statloom.plans import DEFAULT_SEED
+from statloom.plans.property.details import published_details, write_yearly_details
+from statloom.plans.property.history import assessment_history, build_history
+from statloom.plans.property.roll import DEMO_SALT, YEARS, clean_appraisals, homes
+from statloom.session import run_folder
+from statloom.sources.delimited import read_written_csv, write_csv
+from statloom.sources.stages import claim_folder, materialize
+from statloom.sources.tables import literal_table
+
+SUBSETS = {"train": 0.6, "test": 0.4}
+STAGES = ("appraisals", "assessment_history", "building_details")
+
+# The target year's measures that give the answer away.
+LEAKING_MEASURES = ("assessed", "building_value", "land_value")
+
+
+def release_history(history: DataFrame, folder: str, target_year: int, salt: str, seed: int) -> dict[str, DataFrame]:
+    """Split the history and publish its four competition files; returns them as read back, by name."""
+    labelled = split(history, "acct", SUBSETS, seed).withColumn("acct", pseudonymize("acct", salt))
+    train, test = (labelled.where(F.col("subset") == name).drop("subset").sortWithinPartitions("acct") for name in SUBSETS)
+    answers = ("target", *(f"{measure}_{target_year}" for measure in LEAKING_MEASURES))
+    outputs = {
+        "competitors/assessment_history_train": train,
+        "competitors/assessment_history_test": test.drop(*answers),
+        "host/solution": as_submission(test, "target"),
+        "host/example": as_submission(mean_model(train, "target").transform(test), "prediction"),
+    }
+    for path, table in outputs.items():
+        write_csv(table, f"{folder}/{path}", resume=True)
+    return {
+        path.partition("/")[2]: read_written_csv(history.sparkSession, f"{folder}/{path}", table.schema)
+        for path, table in outputs.items()
+    }
+
+
+def as_submission(rows: DataFrame, value: str) -> DataFrame:
+    """The two columns of a submission file, under their headers."""
+    return rows.select(F.col("acct").alias("ACCOUNT"), F.col(value).alias("TARGET"))
+
+
+def run_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    years: Sequence[int] = YEARS,
+    salt: str = DEMO_SALT,
+    seed: int = DEFAULT_SEED,
+    stop_after: str | None = None,
+) -> dict[str, DataFrame]:
+    """Go from raw tables to all published files, or up to one of the ``STAGES``; returns what is written, by name.
+
+    Run again with the same settings, it keeps every finished stage and file and writes only the rest.
+    """
+    if stop_after not in (None, *STAGES):
+        raise ValueError(f"stop_after must be one of {STAGES}.")
+    years = sorted(years)
+    settings = {"input": data_dir, "years": years, "salt": salt, "seed": seed}
+    claim_folder(spark, output_dir, settings)
+    written: dict[str, DataFrame] = {}
+    builders = (
+        (lambda: clean_appraisals(homes(spark, data_dir).where(F.col("yr").isin(years))), ["yr"]),
+        (lambda: build_history(written["appraisals"], years, salt), []),
+        (lambda: published_details(spark, data_dir, written["assessment_history"].select("acct"), years, salt), ["year"]),
+    )
+    for stage, (build, partition_by) in zip(STAGES, builders):
+        written[stage] = materialize(spark, f"{output_dir}/stages/{stage}", build, settings, partition_by)
+        if stage == stop_after:
+            return written
+    details = written.pop("building_details")
+    for name, path in write_yearly_details(details, f"{output_dir}/competitors", years).items():
+        written[name] = read_written_csv(spark, path, details.schema, multiline=True)
+    return written | release_history(written["assessment_history"], output_dir, years[-1], salt, seed)
+
+
+def competition_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Release the history as training and test sets, a solution and an example; lists each account as released."""
+    folder = output_dir or run_folder(spark, "competition_release")
+    claim_folder(spark, folder, {"input": data_dir, "salt": salt, "seed": seed})
+    files = release_history(assessment_history(spark, data_dir, f"{folder}/stages", salt), folder, YEARS[-1], salt, seed)
+    train = files["assessment_history_train"].selectExpr("acct as account", "'train' as subset", "target")
+    test = files["assessment_history_test"].selectExpr("acct as account", "'test' as subset")
+    answered = test.join(files["solution"].toDF("account", "target"), "account", "left")
+    return bind_rows(train, answered.join(files["example"].toDF("account", "example"), "account", "left"))
+
+
+def property_release_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = YEARS,
+    salt: str = DEMO_SALT,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run the whole release in two sittings, pausing once the history is saved, and count every output."""
+    folder = output_dir or run_folder(spark, "property_release")
+    run_release(spark, data_dir, folder, years, salt, seed, stop_after="assessment_history")
+    written = run_release(spark, data_dir, folder, years, salt, seed)
+    rows = bind_rows(*(table.select(F.lit(name).alias("output_name")) for name, table in written.items()))
+    widths = literal_table(spark, ((name, len(table.columns)) for name, table in written.items()), "output_name string, n_columns int")
+    counted = widths.join(rows.groupBy("output_name").count(), "output_name", "left")
+    return counted.select("output_name", F.zeroifnull("count").alias("n_rows"), "n_columns")

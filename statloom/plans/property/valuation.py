@@ -1,0 +1,110 @@
+"""Models of what a home is worth, and of who protests an assessment. Every row counts, repeats included."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statloom.models.descent import descend_in_batches
+from statloom.models.glm import Glm, GlmFit, fit_glms, fit_robust
+from statloom.models.linear import least_squares_by_group, percent_error_weight
+from statloom.models.local import piecewise_lines
+from statloom.models.trees import best_splits
+from statloom.numerics import losses
+from statloom.operators.aggregates import summarize
+from statloom.operators.columns import keep_finite
+from statloom.plans import DEFAULT_SEED
+from statloom.plans.property.roll import homes
+from statloom.sources.tables import literal_table
+
+VALUE = "assessed_val"
+AREAS = ("bld_ar", "land_ar")
+
+ROBUST_LOSSES = {
+    "absolute": losses.two_sided(),
+    "quantile": losses.two_sided(under=0.9, over=0.1),
+    "huber": losses.huber(20_000.0),
+    "insensitive": losses.two_sided(margin=10_000.0),
+}
+
+
+def _on_log_scale(rows: DataFrame) -> DataFrame:
+    """The rows with a positive value and areas, these three replaced by their logarithms."""
+    positive = keep_finite(rows, [VALUE, *AREAS]).where(F.least(VALUE, *AREAS) > 0)
+    return positive.withColumns({name: F.log(name) for name in (VALUE, *AREAS)})
+
+
+def ols_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regress building value and land value on the two areas, separately in every neighbourhood."""
+    responses = ("bld_val", "land_val")
+    fits = least_squares_by_group(keep_finite(homes(spark, data_dir), [*AREAS, *responses]), responses, AREAS, ["neighborhood_code"])
+    return fits.selectExpr("neighborhood_code", "response", "n", "intercept", "slopes[0] as bld_slope", "slopes[1] as land_slope", "r2")
+
+
+def percent_error_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each year's values as a quadratic in thousands of square feet, under mean squared percent error."""
+    x = F.col("bld_ar") / 1000
+    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).withColumns({"x": x, "xx": x * x, "w": percent_error_weight(VALUE)})
+    fits = least_squares_by_group(rows, [VALUE], ["x", "xx"], ["yr"], weight="w").where("rank = 2").drop("n")
+    counts = summarize(rows, ["yr"], n=F.count("w"), n_rejected=F.count_if(F.col("w").isNull()))
+    return counts.join(fits, "yr", "left").selectExpr(
+        *counts.columns, "intercept as b0", "slopes[0] as b1", "slopes[1] as b2", "rss / n as mspe"
+    )
+
+
+def minibatch_descent(spark: SparkSession, data_dir: str, epochs: int = 5, batches: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit log value on the log areas by mini-batch gradient descent, and report the model after each epoch."""
+    n, trace = descend_in_batches(_on_log_scale(homes(spark, data_dir)), VALUE, AREAS, epochs, batches, seed)
+    return literal_table(
+        spark,
+        ((epoch, n, *model.coefficients.values(), mse) for epoch, (model, mse) in enumerate(trace)),
+        "epoch int, n bigint, intercept double, bld_slope double, land_slope double, mse double",
+    )
+
+
+def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit value on the two areas under four losses that outliers sway less than squared error."""
+    fits = fit_robust(keep_finite(homes(spark, data_dir), [VALUE, *AREAS]), VALUE, AREAS, ROBUST_LOSSES)
+    return literal_table(
+        spark,
+        ((name, fit.n, *fit.model.coefficients.values(), fit.loss / (fit.n or 1)) for name, fit in fits.items()),
+        "loss string, n bigint, intercept double, bld_slope double, land_slope double, mean_loss double",
+    )
+
+
+def piecewise_linear(spark: SparkSession, data_dir: str, buckets: int = 5) -> DataFrame:
+    """Fit a separate line of value on floor area in each of several equal-count buckets."""
+    return piecewise_lines(keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]), VALUE, "bld_ar", buckets)
+
+
+def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for the areas and the two years, the exact cut that best separates values, and mark the best of them."""
+    features = [*AREAS, "yr_impr", "yr"]
+    splits = best_splits(keep_finite(homes(spark, data_dir), [VALUE, *features]), VALUE, features)
+    rows = sorted(splits.collect(), key=lambda row: (row.sse, row.feature))
+    marked = ((*row, index == 0) for index, row in enumerate(rows))
+    return literal_table(spark, marked, splits.withColumn("is_best", F.lit(True)).schema)
+
+
+def _protest_fits(spark: SparkSession, data_dir: str, models: dict[str, Glm]) -> dict[str, GlmFit]:
+    rows = _on_log_scale(homes(spark, data_dir).where("protested != ''"))
+    fits = fit_glms(rows, F.col("protested") == "Y", [VALUE, *AREAS], models)
+    return {name: fit.if_identified() for name, fit in fits.items()}
+
+
+def protest_logistic(spark: SparkSession, data_dir: str, penalty: float = 9.0) -> DataFrame:
+    """Model protests on log value and log areas by plain, ridge and lasso logistic regression."""
+    fits = _protest_fits(spark, data_dir, {"plain": Glm(), "ridge": Glm(l2=penalty), "lasso": Glm(l1=penalty)})
+    rows = (
+        (name, term, fit.n, estimate, error, fit.loss / (fit.n or 1))
+        for name, fit in fits.items()
+        for (term, estimate), error in zip(fit.model.coefficients.items(), fit.standard_errors)
+    )
+    return literal_table(spark, rows, "model string, term string, n bigint, estimate double, std_error double, log_loss double")
+
+
+def probit_cauchit_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model protests on log value and log areas with the probit and the cauchit link."""
+    fits = _protest_fits(spark, data_dir, {link: Glm(link) for link in ("probit", "cauchit")})
+    rows = ((link, term, fit.n, b, -fit.loss) for link, fit in fits.items() for term, b in fit.model.coefficients.items())
+    return literal_table(spark, rows, "link string, term string, n bigint, estimate double, log_likelihood double")
