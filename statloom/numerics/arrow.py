@@ -73,10 +73,10 @@ def batch_function(function: Callable, returns: str) -> Callable[..., Column]:
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply_to_batch(*columns):
+    def apply_to_batch(*columns: pa.Array) -> pa.Array:
         if not len(columns[0]):
             return pa.array([], arrow_type)
         return to_arrow(function(*map(to_numpy, columns)), arrow_type)
 
-    udf = F.arrow_udf(apply_to_batch, spark_type, F.ArrowUDFType.SCALAR)
+    udf = F.arrow_udf(apply_to_batch, spark_type)
     return lambda *inputs: udf(*map(vector, inputs))

@@ -61,11 +61,11 @@ def leading_pattern(cells: DataFrame, period: str, entity: str, value: str) -> P
 def _as_bytes(series: DataFrame, value: str) -> Column:
     """Each entity's period indexes followed by its values, as packed doubles, since series differ in length."""
 
-    def pack(indexes, values):
+    def pack(indexes: pa.Array, values: pa.Array) -> pa.Array:
         pairs = zip(indexes.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False))
         return pa.array([np.r_[pair].astype(np.float64).tobytes() for pair in pairs], pa.binary())
 
-    return F.arrow_udf(pack, "binary", F.ArrowUDFType.SCALAR)(series["_cells._index"], series["_cells"][value])
+    return F.arrow_udf(pack, "binary")(series["_cells._index"], series["_cells"][value])
 
 
 def _product(block: Block, vectors: np.ndarray) -> np.ndarray:

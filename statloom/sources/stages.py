@@ -25,21 +25,23 @@ def fingerprint(settings: Mapping[str, Any]) -> str:
     return hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None], resume: bool = False) -> None:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], resume: bool = False) -> bool:
     """Let ``write`` fill a hidden path, then rename it, so that ``path`` is never seen half-written.
 
     An output that is already there is kept if ``resume`` is set and is an error otherwise.
+    Returns whether anything was written.
     """
     path = path.rstrip("/")
     if files.exists(spark, path):
         if not resume:
             raise FileExistsError(f"{path} already exists.")
         log.info("Keeping the finished output %s", path)
-        return
+        return False
     parent, slash, name = path.rpartition("/")
     draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
     write(draft)
     files.rename(spark, draft, path)
+    return True
 
 
 def publish_json(spark: SparkSession, path: str, value: Any, resume: bool = False) -> None:

@@ -19,7 +19,7 @@ class UpsertTable:
 
     An upsert writes only its own batch, so it costs the same however large the table is, and reading picks the
     winners. Every ``snapshot_every`` batches the winners are written out whole, and readers start from there.
-    Since the greatest row wins, the order of batches does not matter, and a replayed batch is simply skipped.
+    Since the greatest row wins, the order of batches does not matter, and a replayed batch changes nothing.
     """
 
     spark: SparkSession
@@ -33,7 +33,10 @@ class UpsertTable:
         rows, kind = batch.select(*StructType.fromDDL(self.schema).names), "changes"
         if batch_id and batch_id % self.snapshot_every == 0:
             rows, kind = rows.union(self._stored()), "snapshot"
-        publish(self.spark, f"{self.path}/{batch_id:012d}-{kind}", self._winners(rows).write.parquet, resume=True)
+        path = f"{self.path}/{batch_id:012d}-{kind}"
+        if not publish(self.spark, path, self._winners(rows).write.parquet, resume=True):
+            # A stateful stream commits its state only when its batch is computed, even if that is a replay.
+            batch.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The current row of every key."""

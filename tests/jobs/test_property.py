@@ -1,0 +1,209 @@
+import hashlib
+import json
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from statloom.plans.property import details, forecast, history, market, release, sql, valuation
+from tests import brute_force
+from tests.jobs.inputs import aligned, homes
+from tests.support import Dataset, assert_close, assert_same_rows
+
+AREAS = ["bld_ar", "land_ar"]
+POSITIVE = "assessed_val > 0 and bld_ar > 0 and land_ar > 0"
+
+
+def pseudonym(account, salt="demo-salt"):
+    return hashlib.sha1((salt + account).encode()).hexdigest()
+
+
+def read_parts(folder):
+    return pd.concat(pd.read_csv(part, dtype=str) for part in folder.glob("*.csv"))
+
+
+def snapshot(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def test_release_splits_the_cohort_exactly_and_hides_the_answers(data, tmp_path):
+    cohort = data.query(sql.ASSESSMENT_HISTORY)
+    result = aligned(
+        data.run(release.competition_release, output_dir=str(tmp_path)), cohort.set_index(cohort.acct.map(pseudonym).rename("account"))
+    )
+    train = result.subset == "train"
+    assert train.sum() == len(cohort) * 3 // 5
+    assert_close(result.target, cohort.target)
+    assert_close(result.example, np.where(train, np.nan, result.target[train].mean()))
+    assert list(read_parts(tmp_path / "competitors/assessment_history_train")) == list(cohort)
+    withheld = set(cohort) - set(read_parts(tmp_path / "competitors/assessment_history_test"))
+    assert withheld == {"target", "assessed_2019", "building_value_2019", "land_value_2019"}
+    assert list(read_parts(tmp_path / "host/solution")) == list(read_parts(tmp_path / "host/example")) == ["ACCOUNT", "TARGET"]
+
+
+def test_release_resumes_past_a_torn_stage_and_a_rerun_changes_nothing(spark, small, tmp_path):
+    # The salt is made up for the test.
+    settings = {"output_dir": str(tmp_path), "years": (2017, 2018), "salt": "pepper", "seed": 5}
+    stopped = release.run_release(spark, small.path, **settings, stop_after="assessment_history")
+    accounts = {pseudonym(row.acct, "pepper") for row in stopped["assessment_history"].collect()}
+    assert not (tmp_path / "competitors").exists()
+    (torn,) = (tmp_path / "stages/assessment_history").iterdir()
+    (torn / "_stage.json").unlink()
+    next(torn.glob("*.parquet")).write_bytes(b"")
+    appraisals = snapshot(tmp_path / "stages/appraisals")
+
+    written = release.run_release(spark, small.path, **settings)
+    assert snapshot(tmp_path / "stages/appraisals") == appraisals
+    ids = {name: [row[0] for row in table.collect()] for name, table in written.items()}
+    assert sorted(ids["assessment_history_train"] + ids["assessment_history_test"]) == sorted(accounts)
+    assert set(ids["solution"]) == set(ids["example"]) == set(ids["assessment_history_test"])
+    assert set() < set(ids["building_details_2018"]) <= accounts
+    assert "assessed_2018" not in written["assessment_history_test"].columns
+
+    finished = snapshot(tmp_path)
+    release.run_release(spark, small.path, **settings)
+    assert snapshot(tmp_path) == finished
+    with pytest.raises(ValueError, match="other settings"):
+        release.run_release(spark, small.path, **settings | {"seed": 6})
+
+
+def test_saved_history_is_reused_only_with_the_same_salt(small, tmp_path):
+    first, saved = small.run(history.assessment_history, output_dir=str(tmp_path)), snapshot(tmp_path)
+    assert small.run(history.assessment_history, output_dir=str(tmp_path)).equals(first)
+    assert snapshot(tmp_path) == saved
+    resalted = small.run(history.assessment_history, output_dir=str(tmp_path), salt="other")
+    assert not set(resalted.region.dropna()) & set(first.region)
+
+
+def test_details_are_published_per_year_under_pseudonyms(awkward, tmp_path):
+    result = awkward.run(details.building_details, output_dir=str(tmp_path))
+    for year, rows in result.groupby("year"):
+        published = read_parts(tmp_path / f"competitors/building_details_{year}")
+        assert list(published) == list(result)
+        assert sorted(published.acct) == sorted(rows.acct)
+        assert published.acct.str.fullmatch("[0-9a-f]{40}").all()
+
+
+def test_forecast_beats_the_mean_and_the_latest_value(data, tmp_path):
+    cohort = data.query(sql.ASSESSMENT_HISTORY).set_index("acct")
+    result = aligned(data.run(forecast.assessment_forecast, output_dir=str(tmp_path)), cohort)
+    test = result.subset == "test"
+    assert (~test).sum() == len(cohort) * 3 // 5
+    assert np.isfinite(result.prediction).all()
+    assert sorted(read_parts(tmp_path / "submission").ACCOUNT) == sorted(map(pseudonym, result.index[test]))
+    error, mean = (result.prediction - cohort.target)[test].abs(), cohort.target[~test].mean()
+    assert_close(json.loads((tmp_path / "test_rmse.json").read_text())["model"], np.sqrt(np.mean(error**2)))
+    if len(cohort) >= 900:
+        latest = cohort[[f"assessed_{year}" for year in range(2015, 2019)]].ffill(axis=1).iloc[:, -1].fillna(mean)
+        assert error.mean() <= (cohort.target[test] - mean).abs().mean() / 2
+        assert error.median() < (cohort.target - latest)[test].abs().median()
+
+
+def test_forecast_never_sees_the_answers_of_test_homes(spark, small, tmp_path):
+    before = small.run(forecast.assessment_forecast).set_index("acct")
+    hidden = f"yr = 2019 and trim(acct, ' \t') in {list(before.index[before.subset == 'test'])}"
+    changed = ", ".join(f"if({hidden}, 7 * {name} + 1, {name}) as {name}" for name in ("assessed_val", "bld_val", "land_val"))
+    small.duck.sql(f"select * replace ({changed}) from real_acct").write_parquet(f"{tmp_path}/real_acct.parquet")
+    for name in ("exterior", "fixtures", "building_res"):
+        small.duck.table(name).write_parquet(f"{tmp_path}/{name}.parquet")
+    after = aligned(Dataset(spark, tmp_path).run(forecast.assessment_forecast), before)
+    assert ((after.target != before.target) == (before.subset == "test")).all()
+    assert_close(after.prediction, before.prediction, rtol=1e-12)
+
+
+def test_approximate_profile_keeps_its_error_bounds(data):
+    roll, result = data.query("from real_acct"), data.run(market.appraisal_approx_profile)
+    assert len(result) == roll.yr.nunique() * len(market.MEASURES)
+    for row in result.itertuples():
+        column = roll[row.measure][roll.yr == row.yr]
+        values = column[np.isfinite(column)]
+        assert (row.n, row.n_missing, row.n_zero) == (len(values), len(column) - len(values), (values == 0).sum())
+        assert abs(row.n_distinct - values.nunique()) <= max(2, 0.05 * values.nunique())
+        for share, estimate in zip((0.25, 0.5, 0.75), (row.p25, row.p50, row.p75)):
+            assert (values < estimate).sum() <= (share + 0.005) * row.n + 1
+            assert (values <= estimate).sum() >= (share - 0.005) * row.n - 1
+
+
+def test_every_neighborhood_gets_its_least_squares_fit(spark, data):
+    expected = []
+    for code, rows in homes(data, [*AREAS, "bld_val", "land_val"]).groupby("neighborhood_code", dropna=False):
+        for response in ("bld_val", "land_val"):
+            x, y = rows[AREAS].to_numpy(), rows[response].to_numpy()
+            b = brute_force.least_squares(x, y)
+            r2 = 1 - np.mean((y - brute_force.with_ones(x) @ b) ** 2) / y.var() if np.ptp(y) else None
+            expected.append((None if pd.isna(code) else code, response, len(rows), *b.tolist(), r2))
+    assert_same_rows(valuation.ols_by_neighborhood(spark, data.path), expected)
+
+
+def test_percent_error_regression_solves_the_scaled_problem(spark, data):
+    expected = []
+    for year, rows in homes(data, ["bld_ar", "assessed_val"]).groupby("yr"):
+        kept = rows[rows.assessed_val.abs() > 1e-6]
+        terms = np.vander(kept.bld_ar / 1000, 3, increasing=True) / kept.assessed_val.to_numpy()[:, None]
+        b = np.linalg.lstsq(terms, np.ones(len(kept)))[0]
+        fit = [*b, np.mean((1 - terms @ b) ** 2)] if kept.bld_ar.nunique() >= 3 else [None] * 4
+        expected.append((year, len(kept), len(rows) - len(kept), *fit))
+    assert_same_rows(valuation.percent_error_regression(spark, data.path), expected)
+
+
+def test_minibatch_descent_nears_the_least_squares_error(data):
+    logs = np.log(homes(data, ["assessed_val", *AREAS], POSITIVE)[[*AREAS, "assessed_val"]].to_numpy())
+    result = data.run(valuation.minibatch_descent)
+    models = [*result[["intercept", "bld_slope", "land_slope"]].to_numpy(), brute_force.least_squares(logs[:, :2], logs[:, 2])]
+    *errors, least = (np.mean((brute_force.with_ones(logs[:, :2]) @ b - logs[:, 2]) ** 2) for b in models)
+    assert list(result.epoch) == list(range(6)) and set(result.n) == {len(logs)} and not models[0][1:].any()
+    assert_close(result.mse, errors)
+    assert errors[-1] <= 1.03 * least
+
+
+def test_robust_fits_are_within_a_thousandth_of_the_least_loss(data):
+    rows = homes(data, ["assessed_val", *AREAS])
+    design, y = brute_force.with_ones(rows[AREAS].to_numpy()), rows.assessed_val.to_numpy()
+    losses = {
+        "absolute": np.abs,
+        "quantile": lambda r: np.where(r > 0, 0.9 * r, -0.1 * r),
+        "huber": lambda r: np.where(np.abs(r) < 20000, r * r / 2, 20000 * (np.abs(r) - 10000)),
+        "insensitive": lambda r: np.maximum(np.abs(r) - 10000, 0),
+    }
+    result = data.run(valuation.robust_regression).set_index("loss")
+    scales = y.std() * np.linalg.cholesky(np.linalg.inv(design.T @ design / len(y)))
+    for name, loss in losses.items():
+        b = result.loc[name, ["intercept", "bld_slope", "land_slope"]].to_numpy(float)
+        assert result.n[name] == len(y)
+        assert_close(result.mean_loss[name], loss(y - design @ b).mean())
+        assert result.mean_loss[name] <= 1.001 * brute_force.polish(lambda b, loss=loss: loss(y - design @ b).mean(), b, scales)
+
+
+def protests(data):
+    rows = homes(data, ["assessed_val", *AREAS], f"{POSITIVE} and protested != ''")
+    return np.log(rows[["assessed_val", *AREAS]].to_numpy()), (rows.protested == "Y").to_numpy(float)
+
+
+def test_protest_models_are_optimal_under_their_penalties(data):
+    x, y = protests(data)
+    design, fits = brute_force.with_ones(x), dict(list(data.run(valuation.protest_logistic).groupby("model")))
+    for fit in fits.values():
+        assert list(fit.term) == ["intercept", "assessed_val", *AREAS] and set(fit.n) == {len(y)}
+        assert_close(fit.log_loss, brute_force.log_loss(y, design @ fit.estimate))
+    assert_close(fits["plain"].estimate, brute_force.logistic(x, y))
+    assert_close(fits["ridge"].estimate, brute_force.logistic(x, y, l2=9))
+    lasso = fits["lasso"].estimate.to_numpy()
+    brute_force.assert_lasso_optimal((y - brute_force.sigmoid(design @ lasso)) @ design, lasso, np.array([0, 9, 9, 9]), 1e-5)
+    p = brute_force.sigmoid(design @ fits["plain"].estimate)
+    assert_close(fits["plain"].std_error, np.sqrt(np.diag(np.linalg.inv(design.T * (p * (1 - p)) @ design))))
+    assert fits["ridge"].std_error.isna().all() and fits["lasso"].std_error.isna().all()
+
+
+def test_probit_and_cauchit_maximise_their_likelihoods(data):
+    x, y = protests(data)
+    links = {
+        "probit": (brute_force.normal_cdf, lambda s: np.exp(-s * s / 2) / np.sqrt(2 * np.pi)),
+        "cauchit": (lambda s: 0.5 + np.arctan(s) / np.pi, lambda s: 1 / (np.pi * (1 + s * s))),
+    }
+    result = data.run(valuation.probit_cauchit_models)
+    for link, (cdf, density) in links.items():
+        fit = result[result.link == link]
+        score = brute_force.with_ones(x) @ fit.estimate
+        p = cdf(score)
+        assert_close(fit.log_likelihood, np.log(np.where(y, p, 1 - p)).sum())
+        assert_close(((y - p) * density(score) / (p * (1 - p))) @ brute_force.with_ones(x), 0, atol=1e-6)
