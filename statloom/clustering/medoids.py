@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from statloom.operators.columns import append_fields
 from statloom.functions.draws import key_hash
 from statloom.numerics.arrow import Features, batch_function
 from statloom.numerics.blocks import Block, Blocks
@@ -42,7 +43,7 @@ def kmedoids(df: DataFrame, key: str, features: Features, k: int, seed: int, tol
         return names[np.where(ids[:, None] == names, -1.0, distances).argmin(axis=1)], distances.min(axis=1)
 
     nearest = batch_function(assign, f"medoid {dict(df.dtypes)[key]}, distance double")(features, key)
-    return df.withColumn("_nearest", nearest).select("*", "_nearest.*").drop("_nearest")
+    return append_fields(df, nearest)
 
 
 def _draw_candidates(blocks: Blocks, medoids: np.ndarray, stream: int) -> dict:

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.columns import append_fields
 from statloom.clustering.kmeans import plus_plus_starts
 from statloom.functions import total
 from statloom.functions.draws import key_hash
@@ -42,7 +43,7 @@ class GaussianMixture:
     def assign(self, df: DataFrame, features: Features) -> DataFrame:
         """Append ``memberships``, ``log_density``, and ``cluster``: the largest membership's number, from 1."""
         explained = batch_function(self.explain, "memberships array<double>, log_density double")(features)
-        soft = df.withColumn("_mixture", explained).select("*", "_mixture.*").drop("_mixture")
+        soft = append_fields(df, explained)
         return soft.withColumn("cluster", F.array_position("memberships", F.array_max("memberships")).cast("int"))
 
 

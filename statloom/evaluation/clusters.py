@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.columns import append_fields
 from statloom.numerics.arrow import Features, batch_function
 from statloom.numerics.blocks import Block, Blocks
 from statloom.operators.aggregates import summarize
@@ -78,6 +79,6 @@ def silhouette(df: DataFrame, features: Features, label: str) -> DataFrame:
         return names[means.argmin(axis=1) - (len(sizes) == 1)], own_distance, means.min(axis=1)
 
     returns = f"other_label {dict(df.dtypes)[label]}, own_distance double, other_distance double"
-    measured = df.dropna(subset=label).withColumn("_distances", batch_function(distances, returns)(features, label))
+    measured = append_fields(df.dropna(subset=label), batch_function(distances, returns)(features, label))
     score = F.expr("coalesce(try_divide(other_distance - own_distance, greatest(other_distance, own_distance)), 0)")
-    return measured.select("*", "_distances.*").drop("_distances").withColumn("silhouette", score)
+    return measured.withColumn("silhouette", score)

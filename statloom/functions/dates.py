@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statloom.functions import ColumnOrName, as_column
 from statloom.functions.text import trim
 
+EPOCH = "1970-01-01"
 ISO_MINUTE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 CLOCK = r"\A([0-9]{1,2}):([0-9]{2}) ?(AM|PM)?\z"
 
@@ -23,6 +24,16 @@ def format_datetime(time: ColumnOrName) -> Column:
     return F.regexp_replace(as_column(time).cast("string"), r"^(\S+) (\d\d:\d\d).*$", "$1T$2")
 
 
+def to_minutes(time: str) -> Column:
+    """The whole minutes from the start of 1970 to the wall-clock time in the named column."""
+    return F.timestamp_diff("minute", F.lit(EPOCH).cast("timestamp_ntz"), time)
+
+
+def from_minutes(minutes: str) -> Column:
+    """The inverse of :func:`to_minutes`."""
+    return F.timestamp_add("minute", minutes, F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def combine_date_time(date: ColumnOrName, clock: ColumnOrName) -> Column:
     """A date at a clock time such as ``18:05`` or ``6:05pm``; null if the clock text is unreadable."""
     text = F.upper(trim(clock))

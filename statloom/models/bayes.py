@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.columns import append_fields
 from statloom.functions import total
 from statloom.functions.probability import log_factorial
 from statloom.numerics.arrow import Features, batch_function
@@ -49,7 +50,7 @@ class GaussianClassifier:
             return _decide(np.reshape(scores, (len(classes), len(x))).T, list(classes))[:2]
 
         decision = batch_function(classify, f"prediction {self.label_type}, posterior double")(self.features)
-        return df.withColumn("_decision", decision).select("*", "_decision.*").drop("_decision")
+        return append_fields(df, decision)
 
 
 def gaussian_classifier(
@@ -95,9 +96,9 @@ class PoissonClassifier:
             return label, posterior, np.column_stack([fits, np.full(len(x), np.nan)])[np.arange(len(x)), best]
 
         returns = f"prediction {self.label_type}, posterior double, log_likelihood double"
-        decided = df.withColumn("_decision", batch_function(classify, returns)(self.counts))
+        decided = append_fields(df, batch_function(classify, returns)(self.counts))
         log_likelihood = F.col("log_likelihood") - total(map(log_factorial, self.counts))
-        return decided.select("*", "_decision.*").drop("_decision").withColumn("log_likelihood", log_likelihood)
+        return decided.withColumn("log_likelihood", log_likelihood)
 
 
 def poisson_classifier(

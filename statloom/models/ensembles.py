@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.columns import append_fields
 from statloom.functions import ColumnOrName
 from statloom.functions.draws import key_hash
 from statloom.models.glm import Glm, GlmFit, fit_glms
@@ -57,8 +58,8 @@ class BaggedModel:
             return n_out, ((x @ slopes.T + intercepts) * unseen).sum(axis=1) / np.where(n_out, n_out, np.nan)
 
         result = batch_function(unseen_mean, "n_out int, oob_prediction double")
-        scored = train.withColumn("_oob", result(self.features, key_hash(self.seed, self.key))).select("*", "_oob.*")
-        return scored.drop("_oob").withColumn("oob_loss", (F.col("oob_prediction") - F.col(y)) ** 2)
+        scored = append_fields(train, result(self.features, key_hash(self.seed, self.key)))
+        return scored.withColumn("oob_loss", (F.col("oob_prediction") - F.col(y)) ** 2)
 
 
 def bag_least_squares(

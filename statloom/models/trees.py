@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.columns import append_fields
 from statloom.functions import quoted
 from statloom.functions.numeric import finite
 from statloom.numerics.arrow import batch_function, to_numpy
@@ -149,7 +150,7 @@ class TreeModel:
             return trees[0].leaves(bins), _predict(trees, bins)
 
         result = batch_function(score, "leaf int, prediction double")(self.binning.bins())
-        return df.withColumn("_tree", result).select("*", "_tree.*").drop("_tree")
+        return append_fields(df, result)
 
     def rules(self, index: int = 0) -> list[tuple[int, str, float]]:
         """A tree's leaves, each with the conditions that lead to it and its value."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,11 @@ from pyspark.sql.types import DataType
 
 from statloom.functions import ColumnOrName, as_column
 
-# A model's input: one array column, or a list of numeric columns.
+# A model's input: a list of numeric columns, or one column of arrays or of packed vectors.
 Features = ColumnOrName | Sequence[ColumnOrName]
 
+BLOCK_BYTES = 2 << 20
+
 
 def vector(features: Features) -> Column:
     """A list of columns as one array of doubles; a single column as it is."""
@@ -25,12 +27,31 @@ def vector(features: Features) -> Column:
     return F.array(*features).cast("array<double>")
 
 
+def packed(features: Features) -> Column:
+    """Each vector as bytes, in the narrowest type that holds it exactly: the cheapest form to shuffle or store."""
+
+    def pack(matrix: np.ndarray) -> list[bytes]:
+        narrow = narrowest(matrix + 0.0)
+        rows = narrow if narrow.dtype == np.uint8 else map(narrowest, narrow)
+        return [row.dtype.char.encode() + row.tobytes() for row in rows]
+
+    return batch_function(pack, "binary")(features)
+
+
 def to_numpy(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
-    """An array column as a matrix of ``dtype`` with a row per array; any other column as a vector."""
+    """Arrays or packed vectors as the rows of a matrix of ``dtype``; any other column as a vector.
+
+    Arrays of structs may differ in length, and give a vector of matrices with a column per field.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    if not (pa.types.is_list(column.type) or pa.types.is_large_list(column.type)):
+    if pa.types.is_binary(column.type):
+        return np.array([np.frombuffer(row, chr(row[0]), offset=1) for row in column.to_numpy(False)], dtype)
+    if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
+    if pa.types.is_struct(column.type.value_type):
+        entries = np.column_stack([field.to_numpy() for field in column.flatten().flatten()])
+        return np.fromiter(np.split(entries, np.cumsum(column.value_lengths().to_numpy()))[:-1], object)
     values, lengths = column.flatten(), pc.min_max(column.value_lengths()).as_py()
     if column.null_count or values.null_count or lengths["min"] != lengths["max"]:
         raise ValueError("Feature vectors must have equal lengths and no nulls; filter or fill the rows first.")
@@ -68,15 +89,21 @@ def dense_codes(*columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, examples
 
 
+def in_blocks(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+    """Cut a batch of wide rows into non-empty parts whose NumPy temporaries stay small."""
+    rows, size = len(columns[0]), sum(column.nbytes for column in columns)
+    step = max(rows * BLOCK_BYTES // max(size, 1), 1)
+    return ([column.slice(start, step) for column in columns] for start in range(0, rows, step))
+
+
 def batch_function(function: Callable, returns: str) -> Callable[..., Column]:
     """Make a column function from a NumPy function of whole batches, for algebra too wide for expressions."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply_to_batch(*columns: pa.Array) -> pa.Array:
-        if not len(columns[0]):
-            return pa.array([], arrow_type)
-        return to_arrow(function(*map(to_numpy, columns)), arrow_type)
+        results = [to_arrow(function(*map(to_numpy, part)), arrow_type) for part in in_blocks(columns)]
+        return pa.concat_arrays(results) if results else pa.array([], arrow_type)
 
     udf = F.arrow_udf(apply_to_batch, spark_type)
     return lambda *inputs: udf(*map(vector, inputs))

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.numerics.arrow import Features, narrowest, to_numpy, vector
+from statloom.numerics.arrow import Features, in_blocks, narrowest, to_numpy, vector
 
 Block = SimpleNamespace
 Merge = Callable[[Any, Any], Any]
 
 FAN_IN = 32
+MIN_BYTES_PER_TASK = 1 << 20
 BYTES_PER_TASK = 64 << 20
 MAX_GROUPS = 10_000
 
@@ -56,14 +57,18 @@ class Blocks:
         self._source, self._decode = self._rows, _convert
 
     def __enter__(self) -> Blocks:
-        self._cache = self._rows.mapInArrow(_pack, "packed binary").persist()
-        size = self._cache.agg(F.sum(F.length("packed"))).collect()[0][0] or 0
-        tasks = max(self._rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
-        self._source, self._decode = self._cache.coalesce(tasks), _unpack
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        self._caches = [self._rows.mapInArrow(_pack, "packed binary").persist()]
+        sizes = self._caches[0].select(F.length("packed").alias("bytes"), F.spark_partition_id().alias("task"))
+        size, tasks = (value or 0 for value in sizes.agg(F.sum("bytes"), F.max("task") + 1).collect()[0])
+        if (deserved := min(cores, size // MIN_BYTES_PER_TASK)) >= 2 * tasks > 0:
+            self._caches.append(self._caches[0].repartition(deserved).persist())
+        self._source, self._decode = self._caches[-1].coalesce(max(cores, size // BYTES_PER_TASK)), _unpack
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._cache.unpersist()
+        for cache in reversed(self._caches):
+            cache.unpersist()
         self._source, self._decode = self._rows, _convert
 
     def fold(self, summarise: Callable[[Block], Any], merge: Merge = add) -> Any:
@@ -81,7 +86,7 @@ class Blocks:
         partials = self._source.mapInArrow(run, "packed binary")
         tasks = partials.rdd.getNumPartitions()
         if tasks <= FAN_IN:
-            summaries = [pickle.loads(row.packed) for row in partials.collect()]
+            summaries = [pickle.loads(packed.as_buffer()) for packed in partials.toArrow()["packed"]]
             return reduce(merge, summaries) if summaries else None
 
         def combine(a: Any, b: Any) -> Any:
@@ -115,8 +120,8 @@ def _pickled(value: Any) -> pa.RecordBatch:
 
 def _convert(batches: Iterable[pa.RecordBatch], dtype: type | None = np.float64) -> Iterator[Block]:
     for batch in batches:
-        if batch.num_rows:
-            yield Block(**{name: to_numpy(batch[name], dtype) for name in batch.schema.names})
+        for part in in_blocks(batch.columns):
+            yield Block(**{name: to_numpy(column, dtype) for name, column in zip(batch.schema.names, part)})
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,19 @@ def gamma(y: np.ndarray, score: np.ndarray) -> Derivatives:
     return ratio - 1 - np.log(y) + score, 1 - ratio, ratio
 
 
+def soft_absolute(width: float) -> Loss:
+    """The absolute error, rounded off within ``width`` of zero.
+
+    Its curvature is that of a parabola lying above the loss, so every Newton step is safe, if not the longest.
+    """
+
+    def loss(y: np.ndarray, score: np.ndarray) -> Derivatives:
+        size = np.hypot(score - y, width)
+        return size - width, (score - y) / size, 1 / size
+
+    return loss
+
+
 def _ramp(u: np.ndarray, width: float) -> Derivatives:
     """max(u, 0) with its kink replaced by a hyperbola that lies at most width / 2 above it."""
     if not width:

@@ -71,6 +71,11 @@ def derive(df: DataFrame, **columns: Any) -> DataFrame:
     return df
 
 
+def append_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of a struct as a column."""
+    return df.withColumn("_fields", struct).select("*", "_fields.*").drop("_fields")
+
+
 def across(df: DataFrame, selector: Selector, function: Callable[[Column], Column], name: str = "{name}") -> DataFrame:
     """Apply a function to every picked column, in place or under a templated name."""
     return df.withColumns({name.format(name=old): function(F.col(quoted(old))) for old in resolve(df, selector)})

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.columns import append_fields
 from statloom.functions import all_of
 
 SUFFIXES = ("_x", "_y")
@@ -64,7 +65,7 @@ def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         return left_join(df, per_group, by)
     overall = per_group.select(F.struct(*per_group.columns)).scalar()
-    return df.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
+    return append_fields(df, overall)
 
 
 def expand(df: DataFrame, **axes: Sequence[Any]) -> DataFrame:

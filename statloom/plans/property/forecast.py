@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.evaluation.regression import mean_squared_error
 from statloom.functions.numeric import clamp, finite
 from statloom.functions.text import pseudonymize
-from statloom.models.glm import fit_robust
+from statloom.models.glm import fit_smooth
 from statloom.numerics import losses
 from statloom.operators.aggregates import derive_by
 from statloom.operators.sampling import split
@@ -114,7 +114,7 @@ def assessment_forecast(
 ) -> DataFrame:
     """Predict every home's assessment in the last year from its history and details, and write the submission.
 
-    The model is a median regression of the log change, since a few records are off by a factor of ten. The split and
+    The model is close to a median regression of the log change, since a few records are off by a factor of ten. The split and
     the pseudonyms are those of the release with the same seed and salt, and only training targets are ever used.
     """
     folder = output_dir or run_folder(spark, "assessment_forecast")
@@ -126,7 +126,7 @@ def assessment_forecast(
 
     table = checkpoint(_feature_rows(rows, round(growth, 2), level))
     features = [name for name in table.columns if name.startswith("x_")]
-    fit = fit_robust(table.where("change is not null"), "change", features, {"median": losses.two_sided()})["median"]
+    fit = fit_smooth(table.where("change is not null"), "change", features, losses.soft_absolute(0.02), 0.01, 1e-3)
     forecast = finite(F.exp(F.col("start") + clamp("prediction", -3.0, 3.0)))
     result = fit.transform(table).select("acct", "subset", "target", F.coalesce(forecast, F.lit(constant)).alias("prediction"))
 

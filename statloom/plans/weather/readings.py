@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.dates import format_datetime, parse_datetime
-from statloom.operators.aggregates import derive_by, summarize
+from statloom.functions.dates import format_datetime, from_minutes, parse_datetime, to_minutes
+from statloom.operators.aggregates import summarize
 from statloom.operators.columns import keep_finite
 from statloom.operators.joins import Band, band_join
 from statloom.plans import report
@@ -79,11 +79,11 @@ def weather_city_readings(spark: SparkSession, data_dir: str, output_dir: str |
 def temperature_main_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the leading principal component of city temperatures: its city loadings, time course and eigenvalue."""
     readings = _near_cities(latest_readings(spark, data_dir), read_table(spark, data_dir, "cities"), "inner")
-    cells = checkpoint(summarize(readings, ["city", "reading_time"], temperature=F.avg("temperature")))
-    anomalies = derive_by(cells, ["city"], usual=F.avg("temperature")).withColumn("anomaly", F.expr("temperature - usual"))
-    pattern = leading_pattern(anomalies, "reading_time", "city", "anomaly")
+    timed = readings.withColumn("minute", to_minutes("reading_time"))
+    cells = summarize(timed, ["city", "minute"], temperature=F.avg("temperature"))
+    pattern = leading_pattern(cells, "minute", "city", "temperature")
     return (
         literal_table(spark, [("eigenvalue", "pc1", pattern.eigenvalue)], "kind string, item string, value double")
         .union(pattern.loadings.select(F.lit("loading"), "city", "loading"))
-        .union(pattern.scores.select(F.lit("score"), format_datetime("reading_time"), "score"))
+        .union(pattern.scores.select(F.lit("score"), format_datetime(from_minutes("minute")), "score"))
     )

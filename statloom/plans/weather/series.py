@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation.regression import mean_squared_error
+from statloom.functions.dates import from_minutes, to_minutes
 from statloom.models.penalized import ridge_by_group
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import inner_join
@@ -17,17 +17,12 @@ from statloom.session import checkpoint
 
 LAGS = ("lag_1", "lag_3", "lag_24")
 
-# Times are counted in minutes from here, and a series is shared among tasks in chunks of four weeks.
-EPOCH = datetime(1970, 1, 1)
+# A series is shared among tasks in chunks of four weeks.
 CHUNK_MINUTES = 28 * 24 * 60
 
 
-def _minute() -> Column:
-    return F.expr(f"timestampdiff(minute, timestamp_ntz'{EPOCH}', reading_time)")
-
-
 def _with_lags(readings: DataFrame, hours: tuple[int, ...]) -> DataFrame:
-    return clock_lags(readings, "temperature", _minute(), {f"lag_{n}": 60 * n for n in hours}, LOCATION)
+    return clock_lags(readings, "temperature", to_minutes("reading_time"), {f"lag_{n}": 60 * n for n in hours}, LOCATION)
 
 
 def temperature_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +38,7 @@ def temperature_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_running_median(spark: SparkSession, data_dir: str, width: int = 9) -> DataFrame:
     """Remove spikes from each location's series with a centred running median."""
-    chunk = F.floor(_minute() / CHUNK_MINUTES)
+    chunk = F.floor(to_minutes("reading_time") / CHUNK_MINUTES)
     return running_median(latest_readings(spark, data_dir), "temperature", width, ["reading_time"], LOCATION, chunk=chunk)
 
 
@@ -51,15 +46,12 @@ def temperature_gap_fill(
     spark: SparkSession, data_dir: str, first: str = "2024-02-01 00:00", last: str = "2024-03-31 23:00"
 ) -> DataFrame:
     """Put each location on a complete hourly grid, filling gaps by linear interpolation."""
-    start, stop = ((datetime.fromisoformat(time) - EPOCH) // timedelta(minutes=1) for time in (first, last))
-    readings = latest_readings(spark, data_dir).withColumn("minute", _minute())
-    hourly = resample(readings, "minute", "temperature", range(start, stop + 1, 60), LOCATION, F.floor(F.col("minute") / CHUNK_MINUTES))
-    return hourly.selectExpr(
-        *LOCATION,
-        f"timestampadd(minute, minute, timestamp_ntz'{EPOCH}') as reading_time",
-        "round(temperature, 9) as temperature",
-        "observed",
-    )
+    start, stop = np.array([first, last], "datetime64[m]").astype(int).tolist()
+    readings = latest_readings(spark, data_dir).withColumn("minute", to_minutes("reading_time"))
+    chunk = F.floor(F.col("minute") / CHUNK_MINUTES)
+    hourly = resample(readings, "minute", "temperature", range(start, stop + 1, 60), LOCATION, chunk)
+    timed = hourly.withColumns({"reading_time": from_minutes("minute"), "temperature": F.round("temperature", 9)})
+    return timed.select(*READING_KEY, "temperature", "observed")
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str, test_from: str = "2024-03-01 00:00", penalty: float = 1.0) -> DataFrame:

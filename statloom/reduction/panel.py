@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from statloom.numerics.blocks import Block, Blocks
+from statloom.numerics.arrow import batch_function
+from statloom.numerics.blocks import Blocks
 from statloom.numerics.eigen import leading_eigenpairs
 from statloom.operators.aggregates import summarize
 from statloom.session import checkpoint
@@ -29,52 +29,41 @@ class Pattern(NamedTuple):
 
 
 def leading_pattern(cells: DataFrame, period: str, entity: str, value: str) -> Pattern:
-    """The first principal component of a matrix X with a row per period and a column per entity; absent cells are 0.
+    """The first principal component of the matrix X with a row per integer period and a column per entity.
 
-    Entities may be any number; the calendar bounds the periods, which is checked. Power iteration therefore runs
-    on XX', whose vectors have an entry per period: each entity's series lies in one task and adds its share to
-    the product. The sign makes the loading of the smallest entity non-negative.
+    A column holds the entity's values less their mean, and 0 where it has none. Entities may be any number; the
+    calendar bounds the periods, which is checked. Power iteration therefore runs on XX', whose vectors have an entry
+    per period and to which each entity's series adds its share. The smallest entity's loading is not negative.
     """
-    spark, cells = cells.sparkSession, checkpoint(cells.select(period, entity, value))
-    periods = sorted(row[0] for row in collect_bounded(cells.select(period).distinct(), MAX_PERIODS, "periods"))
-
-    def per_period(name: str, kind: DoubleType | LongType, values: np.ndarray) -> DataFrame:
-        return literal_table(spark, zip(periods, values), StructType([cells.schema[period], StructField(name, kind)]))
-
-    size, eigenvalue, course = len(periods), None, np.empty(0)
-    if size:
-        indexed = cells.join(F.broadcast(per_period("_index", LongType(), np.arange(size))), period)
-        series = summarize(indexed, [entity], _cells=F.collect_list(F.struct("_index", value)))
-        with Blocks(series, series=_as_bytes(series, value)) as blocks:
-            values, vectors = leading_eigenpairs(lambda u: blocks.fold(lambda block: _product(block, u)), size, 1)
-        eigenvalue, course = max(float(values[0]), 0.0), vectors[:, 0]
-
-    length = (eigenvalue or 0.0) ** 0.5
-    along = cells.join(F.broadcast(per_period("_course", DoubleType(), course)), period)
-    loadings = checkpoint(summarize(along, [entity], loading=F.sum(F.col(value) * F.col("_course")) / (length or 1.0)))
-    first, loading = loadings.agg(F.min(entity), F.min_by("loading", entity)).collect()[0]
-    sign = -1.0 if (loading or 0.0) < 0 else 1.0
-    signed = sign * F.col("loading") if length else (F.col(entity) == F.lit(first)).cast("double")
-    return Pattern(eigenvalue, loadings.withColumn("loading", signed), per_period("score", DoubleType(), sign * length * course))
-
+    cells = checkpoint(cells.select(period, entity, value))
+    periods = np.sort([row[0] for row in collect_bounded(cells.select(period).distinct(), MAX_PERIODS, "periods")])
+    series = checkpoint(summarize(cells, [entity], series=F.collect_list(F.struct(period, value))))
+    eigenvalue, course = None, np.empty(0)
+    if len(periods):
+        with Blocks(series, series="series") as blocks:
 
-def _as_bytes(series: DataFrame, value: str) -> Column:
-    """Each entity's period indexes followed by its values, as packed doubles, since series differ in length."""
-
-    def pack(indexes: pa.Array, values: pa.Array) -> pa.Array:
-        pairs = zip(indexes.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False))
-        return pa.array([np.r_[pair].astype(np.float64).tobytes() for pair in pairs], pa.binary())
-
-    return F.arrow_udf(pack, "binary")(series["_cells._index"], series["_cells"][value])
+            def multiply(vectors: np.ndarray) -> np.ndarray:
+                return blocks.fold(lambda block: sum(x.T @ (x @ vectors) for x in _centred(block.series, periods)))
 
+            values, vectors = leading_eigenpairs(multiply, len(periods), 1)
+        eigenvalue, course = max(float(values[0]), 0.0), vectors[:, 0]
 
-def _product(block: Block, vectors: np.ndarray) -> np.ndarray:
-    result, step = np.zeros_like(vectors), max(VALUES_PER_PRODUCT // len(vectors), 1)
-    for start in range(0, len(block.series), step):
-        chunk = block.series[start : start + step]
-        dense = np.zeros((len(chunk), len(vectors)))
-        for row, packed in zip(dense, chunk):
-            indexes, values = np.frombuffer(packed).reshape(2, -1)
-            row[indexes.astype(np.intp)] = values
-        result += dense.T @ (dense @ vectors)
-    return result
+    def along_course(rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([x @ course for x in _centred(rows, periods)])
+
+    products = series.select(entity, batch_function(along_course, "double")("series").alias("loading"))
+    first, product = products.agg(F.min(entity), F.min_by("loading", entity)).collect()[0]
+    length = (eigenvalue or 0.0) ** 0.5 * (-1 if (product or 0.0) < 0 else 1)
+    loading = F.col("loading") / length if length else (F.col(entity) == F.lit(first)).cast("double")
+    scores = literal_table(cells.sparkSession, zip(periods, length * course), f"`{period}` bigint, score double")
+    return Pattern(eigenvalue, products.withColumn("loading", loading), scores)
+
+
+def _centred(series: np.ndarray, periods: np.ndarray) -> Iterator[np.ndarray]:
+    """The series as dense rows, a bounded number at a time."""
+    step = max(VALUES_PER_PRODUCT // len(periods), 1)
+    for start in range(0, len(series), step):
+        dense = np.zeros((len(series[start : start + step]), len(periods)))
+        for row, cells in zip(dense, series[start:]):
+            row[np.searchsorted(periods, cells[:, 0])] = cells[:, 1] - cells[:, 1].mean()
+        yield dense

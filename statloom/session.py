@@ -8,13 +8,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.sources import files
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,7 +38,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="statloom-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -48,6 +48,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that its rows outlive any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a scratch table in the shared folder, so that its rows outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table is compact, can be read column by column, and tells the planner
+    its true size, on which broadcasts depend. The table is removed when the application ends.
+    """
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "scratch")
+    df.write.parquet(path)
+    files.discard_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)

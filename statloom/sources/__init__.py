@@ -1 +1 @@
-"""Readers and writers. None of them deletes or overwrites anything."""
+"""Readers and writers. None of them overwrites or removes an input or an output."""

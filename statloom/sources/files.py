@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +34,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def discard_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this application has just made removed when the application ends."""
+    store, located = _locate(spark, scratch)
+    store.deleteOnExit(located)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small value to a new JSON file."""
     store, located = _locate(spark, path)
