@@ -40,9 +40,13 @@ def dbscan(df: DataFrame, key: str, features: Features, radius: float, min_point
         borders = _close_pairs(visitors.filter(~is_core), cores, radius)
         return pa.concat_tables([_tagged(chains, "core", pa.scalar(True)), _tagged(borders, "core", pa.scalar(False))])
 
-    links = checkpoint(search_cells(sites, sites.where("core"), link, f"src {id_type}, dst {id_type}, core boolean", radius))
+    links = checkpoint(
+        search_cells(sites, sites.where("core"), link, f"src {id_type}, dst {id_type}, core boolean", radius)
+    )
     components = connected_components(links.where("core")).select("node", "component")
-    memberships = components.select(F.col("node").alias("id"), "node").union(links.where("not core").select("src", "dst"))
+    memberships = components.select(F.col("node").alias("id"), "node").union(
+        links.where("not core").select("src", "dst")
+    )
     owners = checkpoint(summarize(memberships.join(components, "node"), ["id"], component=F.min("component")))
     numbers = row_number(owners.where("id = component").select("component"), ["component"], name="cluster")
     labelled = rows.join(sites.join(owners.join(numbers, "component"), "id", "left"), F.col("_point") == F.col("point"))
@@ -71,7 +75,9 @@ def single_linkage_cuts(df: DataFrame, key: str, features: Features, heights: Se
 def _sites(df: DataFrame, key: str, features: Features) -> tuple[DataFrame, DataFrame]:
     """The rows as ``(_row, _point)``, and the distinct positions as ``(point, id, weight)``."""
     rows = df.select(F.struct("*").alias("_row"), vector(features).cast("array<double>").alias("_point"))
-    sites = rows.groupBy(F.col("_point").alias("point")).agg(F.min(F.col("_row")[key]).alias("id"), F.count("*").alias("weight"))
+    sites = rows.groupBy(F.col("_point").alias("point")).agg(
+        F.min(F.col("_row")[key]).alias("id"), F.count("*").alias("weight")
+    )
     return rows, checkpoint(sites)
 
 
@@ -110,7 +116,9 @@ def _spanning_forest(visitors: pa.Table, residents: pa.Table, radius: float) ->
     labels, anchors = np.arange(size), np.full(visitors.num_rows, -1)
     for rows, starts, stops in batches:
         anchors[rows] = starts
-        chained = np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops - 1, minlength=size)))
+        chained = np.flatnonzero(
+            np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops - 1, minlength=size))
+        )
         labels = merge_labels(labels, np.r_[anchors[rows], chained], np.r_[starts, chained + 1])
     reached = anchors >= 0
     sources = pa.chunked_array([residents["id"].combine_chunks(), visitors["id"].combine_chunks().filter(reached)])

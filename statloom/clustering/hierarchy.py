@@ -27,7 +27,7 @@ class Hierarchy:
     merges: tuple[tuple[int, int, float], ...]
 
     def cut(self, df: DataFrame, k: int) -> DataFrame:
-        """Append ``micro_cluster``, its ``cluster`` among ``k``, both from 1, and the ``height`` at which that formed."""
+        """Append ``micro_cluster`` and its ``cluster`` among ``k``, both from 1, and that cluster's ``height``."""
         owner, heights = np.arange(len(self.centers)), np.zeros(len(self.centers))
         for kept, absorbed, height in self.merges[: max(len(self.centers) - k, 0)]:
             owner[owner == absorbed], heights[kept] = kept, height

@@ -10,17 +10,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.columns import append_fields
 from statloom.clustering.kmeans import plus_plus_starts
 from statloom.functions import total
 from statloom.functions.draws import key_hash
 from statloom.functions.probability import times_log
 from statloom.numerics.arrow import Features, batch_function
-from statloom.numerics.blocks import Block, Blocks
+from statloom.numerics.blocks import Blocks
 from statloom.numerics.moments import moments_of
 from statloom.numerics.quadratic import warn_unsettled
 from statloom.numerics.special import log_normal_density, posteriors
 from statloom.operators.aggregates import summarize
+from statloom.operators.columns import append_fields
 from statloom.session import checkpoint
 
 # The share of each feature's overall variance that is added to every component, so that none collapses to a point.
@@ -37,7 +37,9 @@ class GaussianMixture:
 
     def explain(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The memberships and the log density of a block of rows."""
-        densities = np.column_stack([log_normal_density(x, *component) for component in zip(self.means, self.covariances)])
+        densities = np.column_stack(
+            [log_normal_density(x, *component) for component in zip(self.means, self.covariances)]
+        )
         return posteriors(densities + np.log(self.weights))
 
     def assign(self, df: DataFrame, features: Features) -> DataFrame:
@@ -65,7 +67,9 @@ def gaussian_mixture(
         overall = moments_of(blocks)
         floor = VARIANCE_FLOOR * np.diag(np.where(overall.sd > 0, overall.sd**2, 1.0))
         mixtures = [
-            GaussianMixture(np.full(k, 1 / k), np.resize(means, (k, len(floor))), np.stack([overall.covariance / k + floor] * k))
+            GaussianMixture(
+                np.full(k, 1 / k), np.resize(means, (k, len(floor))), np.stack([overall.covariance / k + floor] * k)
+            )
             for means in plus_plus_starts(blocks, k, restarts)
         ]
         fits, moving = np.full(len(mixtures), -np.inf), list(range(len(mixtures)))
@@ -73,7 +77,9 @@ def gaussian_mixture(
             if not moving:
                 break
             current = {index: mixtures[index] for index in moving}
-            sums = blocks.fold(lambda block, current=current: [_expect(mixture, block.x) for mixture in current.values()])
+            sums = blocks.fold(
+                lambda block, current=current: [_expect(mixture, block.x) for mixture in current.values()]
+            )
             for index, (log_likelihood, *expected) in zip(current, sums):
                 if log_likelihood / overall.n - fits[index] < tolerance:
                     moving.remove(index)
@@ -117,7 +123,9 @@ def poisson_clusters(df: DataFrame, counts: Sequence[str], k: int = 2) -> DataFr
         previous, rates = rates, dict(members.collect())
         if all(math.isclose(rate, previous.get(number, -1), rel_tol=1e-14) for number, rate in rates.items()):
             break
-        misfits = (F.struct(len(counts) * rate - times_log(size, F.lit(rate)), F.lit(number)) for number, rate in rates.items())
+        misfits = (
+            F.struct(len(counts) * rate - times_log(size, F.lit(rate)), F.lit(number)) for number, rate in rates.items()
+        )
         cluster = F.array_min(F.array(*misfits))["col2"]
     rate = F.lit([rates.get(number, math.nan) for number in range(1, k + 1)])[F.col("cluster") - 1]
     return rows.withColumn("cluster", cluster).withColumn("rate", rate).drop("_total")

@@ -30,10 +30,14 @@ def confusion(
 
     n = count(F.col("predicted"))
     share = F.try_divide(n, total(count(F.lit(name)) for name in classes))
-    return expand(groups, actual=classes, predicted=classes).select(*by, "actual", "predicted", n.alias("n"), share.alias("row_share"))
+    return expand(groups, actual=classes, predicted=classes).select(
+        *by, "actual", "predicted", n.alias("n"), share.alias("row_share")
+    )
 
 
-def classification_metrics(df: DataFrame, positive: ColumnOrName, flagged: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+def classification_metrics(
+    df: DataFrame, positive: ColumnOrName, flagged: ColumnOrName, by: Sequence[str] = ()
+) -> DataFrame:
     """The four confusion counts of a yes-or-no classifier, and ten rates made from them."""
     positive, flagged = as_column(positive), as_column(flagged)
     counts = summarize(
@@ -67,8 +71,12 @@ def outcome_counts(df: DataFrame, positive: ColumnOrName, score: ColumnOrName, b
 
 def roc_curve(df: DataFrame, positive: ColumnOrName, score: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, threshold, sensitivity, specificity, auc)`` for flagging from each distinct score upward."""
-    counts = running_totals(outcome_counts(df, positive, score, by), ["positives", "negatives"], [descending("score")], by)
-    beaten = F.expr("try_divide(negatives, negatives_total) * try_divide(positives_through - positives / 2, positives_total)")
+    counts = running_totals(
+        outcome_counts(df, positive, score, by), ["positives", "negatives"], [descending("score")], by
+    )
+    beaten = F.expr(
+        "try_divide(negatives, negatives_total) * try_divide(positives_through - positives / 2, positives_total)"
+    )
     return derive_by(counts, by, auc=F.sum(beaten)).selectExpr(
         *by,
         "score as threshold",
@@ -78,7 +86,9 @@ def roc_curve(df: DataFrame, positive: ColumnOrName, score: ColumnOrName, by: Se
     )
 
 
-def score_metrics(df: DataFrame, positive: ColumnOrName, probability: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+def score_metrics(
+    df: DataFrame, positive: ColumnOrName, probability: ColumnOrName, by: Sequence[str] = ()
+) -> DataFrame:
     """Predicted against observed rates, with the Brier, log and hinge loss of the probabilities."""
     outcome, p = as_column(positive).cast("double"), as_column(probability)
     granted = F.when(as_column(positive), p).otherwise(1 - p)
@@ -95,14 +105,21 @@ def score_metrics(df: DataFrame, positive: ColumnOrName, probability: ColumnOrNa
 
 
 def calibration(
-    df: DataFrame, positive: ColumnOrName, score: ColumnOrName, bins: int = 10, by: Sequence[str] = (), certain: float = 1.0
+    df: DataFrame,
+    positive: ColumnOrName,
+    score: ColumnOrName,
+    bins: int = 10,
+    by: Sequence[str] = (),
+    certain: float = 1.0,
 ) -> DataFrame:
     """:func:`score_metrics` per equal-width ``bin``, from 1, of scores that run from 0 to ``certain``."""
     number = F.least(F.floor(as_column(score) / (certain / bins)) + 1, F.lit(bins)).cast("int")
     return score_metrics(df.withColumn("bin", number), positive, as_column(score) / certain, [*by, "bin"])
 
 
-def fairness(df: DataFrame, positive: ColumnOrName, flagged: ColumnOrName, group: str, by: Sequence[str] = ()) -> DataFrame:
+def fairness(
+    df: DataFrame, positive: ColumnOrName, flagged: ColumnOrName, group: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Each non-null group's flagging rates, and the widest gaps: demographic parity and equal opportunity."""
     hit = as_column(flagged).cast("double")
     rates = summarize(
@@ -113,5 +130,8 @@ def fairness(df: DataFrame, positive: ColumnOrName, flagged: ColumnOrName, group
         tpr=F.avg(F.when(as_column(positive), hit)),
     )
     return derive_by(
-        rates, by, parity_gap=F.max("positive_rate") - F.min("positive_rate"), opportunity_gap=F.max("tpr") - F.min("tpr")
+        rates,
+        by,
+        parity_gap=F.max("positive_rate") - F.min("positive_rate"),
+        opportunity_gap=F.max("tpr") - F.min("tpr"),
     )

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.columns import append_fields
 from statloom.numerics.arrow import Features, batch_function
 from statloom.numerics.blocks import Block, Blocks
 from statloom.operators.aggregates import summarize
+from statloom.operators.columns import append_fields
 from statloom.sources.tables import literal_table
 
 
@@ -25,7 +25,9 @@ def adjusted_rand(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> Data
     )
 
     def pairs(merged: int) -> str:
-        return f"sum(cast(_rows as decimal(18, 0)) * cast(_rows - 1 as decimal(18, 0))) filter (where _merged = {merged})"
+        return (
+            f"sum(cast(_rows as decimal(18, 0)) * cast(_rows - 1 as decimal(18, 0))) filter (where _merged = {merged})"
+        )
 
     sums = {"n": "sum(_rows) filter (where _merged = 0)", "in_both": pairs(0), "in_a": pairs(1), "in_b": pairs(2)}
     return (

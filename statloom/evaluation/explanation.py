@@ -29,7 +29,9 @@ def permutation_importance(
     numbered = row_number(copies, ["_draw", key], ["_order"], "_position")
     donors = numbered.where("_order > 0").select("_position", F.struct(*features).alias("_donor"))
     paired = expand(numbered.where("_order = 0").join(donors, "_position"), feature=features)
-    swapped = {name: F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(name)) for name in features}
+    swapped = {
+        name: F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(name)) for name in features
+    }
     errors = summarize(model.transform(paired.withColumns(swapped)), ["feature"], mse=mean_squared_error(y))
     baseline = summarize(model.transform(df), base_mse=mean_squared_error(y))
     return attach(errors, baseline, ()).selectExpr("feature", "base_mse", "mse - base_mse as importance")
@@ -43,6 +45,8 @@ def partial_effects(model: Predictor, df: DataFrame, features: Sequence[str], st
         for name, (low, _, high) in summary.items()
         for index, value in enumerate(low + (high - low) * step / steps for step in range(steps + 1))
     ]
-    schema = ", ".join(["feature string, grid_index int, feature_value double", *(f"{quoted(name)} double" for name in features)])
+    schema = ", ".join(
+        ["feature string, grid_index int, feature_value double", *(f"{quoted(name)} double" for name in features)]
+    )
     probes = literal_table(df.sparkSession, rows, schema)
     return model.transform(probes).select("feature", "grid_index", "feature_value", "prediction")

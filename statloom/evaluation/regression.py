@@ -45,7 +45,9 @@ def regression_metrics(
         mape=F.avg(relative),
         mspe=F.avg(relative * relative),
         pinball=F.avg(F.when(error > 0, 1 - quantile).otherwise(quantile) * size),
-        huber=F.avg(F.when(size < huber_threshold, size * size / 2).otherwise(huber_threshold * (size - huber_threshold / 2))),
+        huber=F.avg(
+            F.when(size < huber_threshold, size * size / 2).otherwise(huber_threshold * (size - huber_threshold / 2))
+        ),
         eps_insensitive=F.avg(positive_part(size - margin)),
     )
 
@@ -56,7 +58,9 @@ def prediction_ranges(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     The largest gap between two sets of lines is between their ends, so repeated keys are never paired up.
     """
     known = finite(value)
-    return summarize(df, keys, lines=F.count("*"), blank=F.count_if(known.isNull()), low=F.min(known), high=F.max(known))
+    return summarize(
+        df, keys, lines=F.count("*"), blank=F.count_if(known.isNull()), low=F.min(known), high=F.max(known)
+    )
 
 
 def largest_gap(suffixes: tuple[str, str] = ("_x", "_y")) -> Column:
@@ -82,5 +86,5 @@ def compare_predictions(a: DataFrame, b: DataFrame, key: str, value: str, tolera
 
 
 def relative_score(own: Column, baseline: Column, best: Column, exponent: float = 1.0) -> Column:
-    """Where an error lies between the baseline's (0) and the best (1), to a power; null unless it beats the baseline."""
+    """An error's place between the baseline's (0) and the best (1), to a power; null unless it beats the baseline."""
     return F.when(own < baseline, ((baseline - own) / (baseline - best)) ** exponent)

@@ -15,11 +15,11 @@ from statloom.features.scaling import fit_scaler
 from statloom.functions import ColumnOrName, as_column
 from statloom.models import Predictor
 from statloom.models.glm import as_fit
-from statloom.models.linear import solve_triangular_factor, with_response
+from statloom.models.linear import LinearModel, solve_triangular_factor, with_response
 from statloom.models.penalized import ridge
 from statloom.numerics import losses
 from statloom.numerics.arrow import Features
-from statloom.numerics.blocks import Block, Blocks
+from statloom.numerics.blocks import Blocks
 from statloom.numerics.moments import Moments, moments_by_class, triangular_factors
 from statloom.numerics.newton import Newton, Problem
 from statloom.operators.sets import bind_rows
@@ -36,7 +36,9 @@ class Trial(NamedTuple):
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
     """The first trial with the lowest validation error, if any has one."""
-    return min((t for t in trials if not math.isnan(t.validation_error)), key=lambda t: t.validation_error, default=None)
+    return min(
+        (t for t in trials if not math.isnan(t.validation_error)), key=lambda t: t.validation_error, default=None
+    )
 
 
 def _errors(scored: Sequence[DataFrame], error: Column) -> list[float]:
@@ -47,7 +49,11 @@ def _errors(scored: Sequence[DataFrame], error: Column) -> list[float]:
 
 
 def validation_curve(
-    fit: Callable[[DataFrame, Any], Predictor], settings: Sequence[Any], train: DataFrame, validation: DataFrame, error: Column
+    fit: Callable[[DataFrame, Any], Predictor],
+    settings: Sequence[Any],
+    train: DataFrame,
+    validation: DataFrame,
+    error: Column,
 ) -> list[Trial]:
     """Fit any model with each setting, and measure the aggregate ``error`` of its ``prediction`` on both tables."""
     models = [fit(train, setting) for setting in settings]
@@ -56,7 +62,12 @@ def validation_curve(
 
 
 def cross_validate(
-    fit: Callable[[DataFrame, Any], Predictor], settings: Sequence[Any], df: DataFrame, fold: Column, folds: int, error: Column
+    fit: Callable[[DataFrame, Any], Predictor],
+    settings: Sequence[Any],
+    df: DataFrame,
+    fold: Column,
+    folds: int,
+    error: Column,
 ) -> tuple[list[Trial], Predictor]:
     """Any model's mean errors over the folds 0 to ``folds`` - 1, and the best setting refitted to all rows."""
     curves = [validation_curve(fit, settings, df.where(fold != n), df.where(fold == n), error) for n in range(folds)]
@@ -65,7 +76,9 @@ def cross_validate(
     return trials, fit(df, best_trial(trials).setting)
 
 
-def ridge_curve(df: DataFrame, y: str, features: Sequence[ColumnOrName], is_train: Column, penalties: Sequence[float]) -> list[Trial]:
+def ridge_curve(
+    df: DataFrame, y: str, features: Sequence[ColumnOrName], is_train: Column, penalties: Sequence[float]
+) -> list[Trial]:
     """Ridge regression's mean squared errors for all penalties, from one pass; the other rows validate."""
     sums = moments_by_class(df, with_response(features, y), is_train)
     train, validation = (sums.get(side, Moments.empty(len(features) + 1)) for side in (True, False))
@@ -73,6 +86,30 @@ def ridge_curve(df: DataFrame, y: str, features: Sequence[ColumnOrName], is_trai
     return [Trial(penalty, model, model.mse(train), model.mse(validation)) for penalty, model in zip(penalties, models)]
 
 
+def cross_validate_moments(
+    fit: Callable[[Moments, Any], LinearModel],
+    settings: Sequence[Any],
+    df: DataFrame,
+    y: str,
+    features: Features,
+    fold: Column,
+) -> list[Trial]:
+    """Cross-validate any fit to moments, such as ridge or the lasso, in one pass for all settings and folds.
+
+    Each trial has the fit to all rows, and mean squared errors averaged over the folds that have rows.
+    """
+    folds = list(moments_by_class(df, with_response(features, y), fold).values())
+    if len(folds) < 2:
+        return [Trial(setting, None, math.nan, math.nan) for setting in settings]
+    rests = [Moments.of_parts(folds[:index] + folds[index + 1 :]) for index in range(len(folds))]
+    trials = []
+    for setting in settings:
+        models = (fit(rest, setting) for rest in rests)
+        errors = [(model.mse(rest), model.mse(held_out)) for model, rest, held_out in zip(models, rests, folds)]
+        trials.append(Trial(setting, fit(Moments.of_parts(folds), setting), *np.mean(errors, axis=0)))
+    return trials
+
+
 def polynomial_curve(df: DataFrame, y: str, features: Sequence[str], is_train: Column, max_degree: int) -> list[Trial]:
     """Mean squared errors of polynomials with interactions, by degree; one QR factor per side serves all degrees.
 
@@ -85,7 +122,9 @@ def polynomial_curve(df: DataFrame, y: str, features: Sequence[str], is_train: C
         errors = {}
         if True in factors:
             solution, unique = solve_triangular_factor(factors[True][1], math.comb(len(features) + degree, degree))
-            residuals = {side: r[:, : len(solution)] @ solution - r[:, -1] for side, (_, r) in factors.items() if side or unique}
+            residuals = {
+                side: r[:, : len(solution)] @ solution - r[:, -1] for side, (_, r) in factors.items() if side or unique
+            }
             errors = {side: residual @ residual / factors[side][0] for side, residual in residuals.items()}
         trials.append(Trial(degree, None, errors.get(True, math.nan), errors.get(False, math.nan)))
     return trials
@@ -111,10 +150,14 @@ def cross_validate_logistic(
             for penalty, fit in zip(penalties, whole)
         ]
         fitted = np.array([solution.coefficients for solution in newton.solve(problems)])
-        wrong = blocks.fold_groups(lambda block: ((block.x @ fitted[:, 1:].T + fitted[:, 0] > 0) != block.y[:, None]).sum(axis=0))
+        wrong = blocks.fold_groups(
+            lambda block: ((block.x @ fitted[:, 1:].T + fitted[:, 0] > 0) != block.y[:, None]).sum(axis=0)
+        )
     errors = np.full((2, len(penalties)), np.nan)
     if sizes:
         counts = np.reshape(list(wrong.values()), (len(sizes), len(sizes), len(penalties)))
         held_out, rows = np.diagonal(counts).T, np.array(list(sizes.values()))[:, None]
         errors = np.mean([(counts.sum(axis=0) - held_out) / np.maximum(rows.sum() - rows, 1), held_out / rows], axis=1)
-    return [Trial(*trial) for trial in zip(penalties, (as_fit(features, fit, "logit") for fit in whole), *errors.tolist())]
+    return [
+        Trial(*trial) for trial in zip(penalties, (as_fit(features, fit, "logit") for fit in whole), *errors.tolist())
+    ]

@@ -74,7 +74,9 @@ class SplineBasis:
         knots = np.array(self.knots)
         points = np.r_[knots[:-1], (knots[:-1] + knots[1:]) / 2, knots[1:]]
         simpson = np.concatenate([np.diff(knots) * weight for weight in (1, 4, 1)])
-        curvature = np.array(self._terms(points, lambda u: np.maximum(u, 0), power=1)).reshape(len(knots) - 1, len(points))
+        curvature = np.array(self._terms(points, lambda u: np.maximum(u, 0), power=1)).reshape(
+            len(knots) - 1, len(points)
+        )
         curvature[:1] = 0
         return curvature * simpson @ curvature.T
 

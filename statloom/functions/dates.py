@@ -24,14 +24,14 @@ def format_datetime(time: ColumnOrName) -> Column:
     return F.regexp_replace(as_column(time).cast("string"), r"^(\S+) (\d\d:\d\d).*$", "$1T$2")
 
 
-def to_minutes(time: str) -> Column:
-    """The whole minutes from the start of 1970 to the wall-clock time in the named column."""
-    return F.timestamp_diff("minute", F.lit(EPOCH).cast("timestamp_ntz"), time)
+def to_minutes(time: ColumnOrName) -> Column:
+    """The whole minutes since the start of 1970. ``timestampdiff`` would pass through the session's zone."""
+    return (as_column(time) - F.lit(EPOCH).cast("timestamp_ntz")).cast("interval minute").cast("long")
 
 
-def from_minutes(minutes: str) -> Column:
+def from_minutes(minutes: ColumnOrName) -> Column:
     """The inverse of :func:`to_minutes`."""
-    return F.timestamp_add("minute", minutes, F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.lit(EPOCH).cast("timestamp_ntz") + as_column(minutes).cast("interval minute")
 
 
 def combine_date_time(date: ColumnOrName, clock: ColumnOrName) -> Column:

@@ -53,11 +53,15 @@ def fit_additive(
     binomial family repeats this on reweighted rows (performance iteration, Gu 1992).
     """
     with Blocks(train, x=list(features), y=[as_column(y).cast("double") for y in responses.values()]) as blocks:
-        bases = [SplineBasis(tuple(sorted(set(row)))) for row in block_quantiles(blocks, np.linspace(0, 1, knots)).tolist()]
+        quantiles = block_quantiles(blocks, tail_heavy_shares(knots - 1))
+        bases = [SplineBasis(tuple(sorted(set(row)))) for row in quantiles.tolist()]
         if not bases:
             unknown = dict.fromkeys(features, LinearModel([], math.nan, np.empty(0)))
             return {family: AdditiveModel(math.nan, unknown, LINKS[family]) for family in responses}
-        return {family: _fit_family(blocks, dict(zip(features, bases)), family, index) for index, family in enumerate(responses)}
+        return {
+            family: _fit_family(blocks, dict(zip(features, bases)), family, index)
+            for index, family in enumerate(responses)
+        }
 
 
 def _fit_family(blocks: Blocks, bases: Mapping[str, SplineBasis], family: str, response: int) -> AdditiveModel:
@@ -113,5 +117,7 @@ def _cross_validated_penalty(rows: Moments, roughness: np.ndarray, spans: Sequen
 
     best = np.ones(len(spans))
     for index in list(range(len(spans))) * SMOOTHING_SWEEPS:
-        best = min((np.where(np.arange(len(spans)) == index, weight, best) for weight in SMOOTHING_GRID[::-1]), key=score)
+        best = min(
+            (np.where(np.arange(len(spans)) == index, weight, best) for weight in SMOOTHING_GRID[::-1]), key=score
+        )
     return np.tensordot(best * units, roughness, 1)

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.columns import append_fields
 from statloom.functions import total
 from statloom.functions.probability import log_factorial
 from statloom.numerics.arrow import Features, batch_function
@@ -20,6 +19,7 @@ from statloom.numerics.moments import Moments
 from statloom.numerics.quadratic import pseudo_inverse
 from statloom.numerics.special import log_normal_density, posteriors
 from statloom.operators.aggregates import summarize
+from statloom.operators.columns import append_fields
 from statloom.operators.joins import inner_join
 from statloom.session import checkpoint
 from statloom.sources.tables import collect_bounded
@@ -152,11 +152,16 @@ def multinomial_classifier(
     Without smoothing, a word that some class never uses would decide alone, so such words are left out.
     """
     training = labelled.where(F.col(label).isin(*labels)).select(key, label)
-    uses = {f"_uses_{i}": F.sum(F.when(F.col(label) == name, F.col("n")).otherwise(0)) + smoothing for i, name in enumerate(labels)}
+    uses = {
+        f"_uses_{i}": F.sum(F.when(F.col(label) == name, F.col("n")).otherwise(0)) + smoothing
+        for i, name in enumerate(labels)
+    }
     usage = summarize(counts.join(training, key), ["word"], **uses)
     vocabulary = checkpoint(usage.where(F.array_min(F.array(*uses)) > 0))
     totals = vocabulary.agg(*map(F.sum, uses)).collect()[0]
     frequencies = F.array(*(F.log(F.col(name) / (words or 1)) for name, words in zip(uses, totals)))
     weights = priors or dict(training.groupBy(label).count().collect())
     log_priors = tuple(math.log(weights[name] / sum(weights.values())) if name in weights else None for name in labels)
-    return MultinomialClassifier(tuple(labels), log_priors, vocabulary.select("word", frequencies.alias("log_frequencies")))
+    return MultinomialClassifier(
+        tuple(labels), log_priors, vocabulary.select("word", frequencies.alias("log_frequencies"))
+    )

@@ -42,8 +42,12 @@ def cost_thresholds(
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
     flagged = score > break_even(false_positive_cost, false_negative_cost)
     flag_all = false_positive_cost * F.col("negatives_total")
-    cost = flag_all - false_positive_cost * F.col("negatives_through") + false_negative_cost * F.col("positives_through")
-    candidate = F.struct(F.least(cost, flag_all).alias("cost"), F.when(cost <= flag_all, -score).otherwise(1.0).alias("lower"))
+    cost = (
+        flag_all - false_positive_cost * F.col("negatives_through") + false_negative_cost * F.col("positives_through")
+    )
+    candidate = F.struct(
+        F.least(cost, flag_all).alias("cost"), F.when(cost <= flag_all, -score).otherwise(1.0).alias("lower")
+    )
     return summarize(
         counts,
         by,
@@ -69,7 +73,9 @@ def platt_scale(df: DataFrame, positive: ColumnOrName, score: ColumnOrName, by:
         if state.where("not done").isEmpty():
             break
         known = F.broadcast(state) if few_groups else state
-        state = checkpoint(_newton_step(inner_join(counts, known, by) if by else attach(counts, state, by), state.columns))
+        state = checkpoint(
+            _newton_step(inner_join(counts, known, by) if by else attach(counts, state, by), state.columns)
+        )
     else:
         warn_unsettled("Platt scaling", MAX_STEPS)
     return state.selectExpr(*by, "n_fit", "a - b * center / scale as intercept", "b / scale as slope")

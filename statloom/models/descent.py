@@ -8,7 +8,6 @@ too wide for a Gram matrix, use :func:`descend_by_passes`.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +78,9 @@ def descend(features: Features, rows: Moments, schedule: Schedule = Schedule())
     return _descend(features, measure, len(gram) - 1, schedule._replace(step=step))
 
 
-def descend_by_passes(train: DataFrame, y: ColumnOrName, features: Features, loss: Loss, schedule: Schedule) -> list[Step]:
+def descend_by_passes(
+    train: DataFrame, y: ColumnOrName, features: Features, loss: Loss, schedule: Schedule
+) -> list[Step]:
     """Full-batch descent on any mean loss with a given step, at one pass and one gradient vector per update."""
     if schedule.step is None:
         raise ValueError("Descent on a general loss needs an explicit step.")
@@ -109,14 +110,16 @@ def descend_in_batches(
 
     def per_batch(block: Block) -> list[tuple]:
         firsts = [(uniforms(block.key, epoch) * batches).astype(int) for epoch in range(epochs)]
-        shares = (block.w // batches + ((b - first) % batches < block.w % batches) for first in firsts for b in range(batches))
+        shares = (
+            block.w // batches + ((b - first) % batches < block.w % batches) for first in firsts for b in range(batches)
+        )
         return [block_moments(block.x, share) for share in shares]
 
     blocks = Blocks(distinct, x=[*features, y], w="_copies", key=key_hash(seed, *features, y))
     summaries = blocks.fold(per_batch, each(merge_moments))
     if summaries is None:
         return 0, []
-    whole = Moments(*reduce(merge_moments, summaries[:batches]))
+    whole = Moments.of_parts(summaries[:batches])
     whiten = np.pad(pseudo_inverse(whole.scatter[:-1, :-1] / whole.weight)[0], (1, 0))
     whiten[0, 0] = 1.0
     centre, b = np.r_[whole.mean[:-1], 0.0], np.zeros(len(features) + 1)
@@ -127,7 +130,9 @@ def descend_in_batches(
 
     trace, updates = [snapshot()], 0
     for epoch in range(epochs):
-        for batch in (Moments(*summary) for summary in summaries[epoch * batches : (epoch + 1) * batches] if summary[0]):
+        for batch in (
+            Moments(*summary) for summary in summaries[epoch * batches : (epoch + 1) * batches] if summary[0]
+        ):
             gram, updates = _with_intercept(batch._replace(mean=batch.mean - centre)), updates + 1
             stable = 1 / (STEP_MARGIN * np.linalg.eigvals(whiten @ gram[:-1, :-1]).real.max())
             b = b - min(stable, 2 / (updates + 1)) * whiten @ (gram[:-1, :-1] @ b - gram[:-1, -1])

@@ -61,6 +61,8 @@ def fit_mllib(train: DataFrame, y: str, features: Features, estimator: Estimator
         label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
     if not (count := rows.count()):
         return MllibModel(features, None, kind, labels)
-    arranged = rows.select(key, label, vector(features).alias("_features")).repartition(max(MIN_TASKS, count // ROWS_PER_TASK), key)
+    arranged = rows.select(key, label, vector(features).alias("_features")).repartition(
+        max(MIN_TASKS, count // ROWS_PER_TASK), key
+    )
     prepared = arranged.sortWithinPartitions(key).select("label", array_to_vector("_features").alias("_features"))
     return MllibModel(features, estimator.fit(prepared, {estimator.featuresCol: "_features"}), kind, labels)

@@ -100,7 +100,9 @@ def fit_glm(
     return fit_glms(train, y, features, {family: Glm(family, l2, l1)})[family]
 
 
-def fit_smooth(train: DataFrame, y: ColumnOrName, features: Features, loss: losses.Loss, l2: float, tolerance: float) -> GlmFit:
+def fit_smooth(
+    train: DataFrame, y: ColumnOrName, features: Features, loss: losses.Loss, l2: float, tolerance: float
+) -> GlmFit:
     """Minimise any smooth summed loss + l2 * sum(b ** 2), until a step would gain less than the share ``tolerance``."""
     with Blocks(train, x=features, y=as_column(y).cast("double")) as blocks:
         return as_fit(features, Newton(blocks, _width(features)).solve([Problem(loss, l2)], tolerance)[0])

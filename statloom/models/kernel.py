@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from statloom.functions import ColumnOrName, as_column
 from statloom.functions.draws import key_hash
 from statloom.neighbors.centers import squared_distances
-from statloom.numerics.arrow import Features, batch_function
+from statloom.numerics.arrow import Features, batch_function, vector
 from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.draws import draw_rows
 from statloom.numerics.quadratic import ConvergenceWarning
+from statloom.operators.aggregates import summarize
 
 LANDMARKS_PER_DRAW = 96
 
@@ -84,50 +85,68 @@ class KernelRidgeModel:
         return df.withColumn("prediction", predict(self.features))
 
 
+def _distinct_points(train: DataFrame, y: ColumnOrName, features: Features, seed: int) -> Blocks:
+    """Kernels are costly, so rows with equal features are merged first: ``w`` counts them and ``y`` is their sum."""
+    rows = train.select(vector(features).alias("x"), as_column(y).cast("double").alias("y"))
+    return Blocks(summarize(rows, ["x"], w=F.count("*"), y=F.sum("y")), x="x", w="w", y="y", key=key_hash(seed, "x"))
+
+
+def _growing_bases(blocks: Blocks, kernel: Kernel) -> Iterator[KernelFeatures]:
+    """Ever more landmarks, drawn where the earlier ones explain the kernel worst (Chen et al. 2022).
+
+    Unlike a uniform sample, that also finds outlying rows.
+    """
+    drawn = draw_rows(blocks, lambda block: [block.w * kernel.own(block.x)], LANDMARKS_PER_DRAW, stream=0)
+    basis = KernelFeatures.spanning(kernel, drawn[0].x) if drawn else None
+    while basis:
+
+        def unexplained(block: Block, basis: KernelFeatures = basis) -> list[np.ndarray]:
+            return [block.w * basis.unexplained(block.x, basis.of(block.x))]
+
+        count = len(basis.landmarks)
+        (more,) = draw_rows(blocks, unexplained, max(LANDMARKS_PER_DRAW, count // 2), stream=count)
+        basis = KernelFeatures.spanning(kernel, np.vstack([basis.landmarks, more.x]))
+        yield basis
+
+
+def fit_kernel_features(train: DataFrame, features: Features, kernel: Kernel, seed: int) -> KernelFeatures | None:
+    """Features from about two hundred landmarks, for a kernel version of any linear model; None without rows."""
+    with _distinct_points(train, F.lit(0), features, seed) as blocks:
+        return next(_growing_bases(blocks, kernel), None)
+
+
 def fit_kernel_ridge(
     train: DataFrame,
     y: ColumnOrName,
     features: Features,
-    key: str,
     kernel: Kernel,
     penalty: float,
     seed: int,
-    tolerance: float = 0.02,
+    tolerance: float = 0.5,
     max_landmarks: int = 2_000,
 ) -> KernelRidgeModel:
     """Kernel ridge regression without an intercept, fitted to all rows through a bounded set of landmarks.
 
-    Landmarks are drawn where the earlier ones explain the kernel worst, which finds outlying rows too (randomly
-    pivoted Cholesky, Chen et al. 2022). The draws stop once the trace of the kernel matrix that they miss is
-    below ``tolerance`` times the penalty; that bounds the relative change of the residuals by ``tolerance``.
+    Landmarks are added until the trace of the kernel matrix that they miss is below ``tolerance`` times the penalty.
+    The fit then has at most ``tolerance`` degrees of freedom fewer than the exact one.
     """
-    with Blocks(train, x=features, y=as_column(y).cast("double"), key=key_hash(seed, key)) as blocks:
-        drawn = draw_rows(blocks, lambda block: [kernel.own(block.x)], LANDMARKS_PER_DRAW, stream=0)
-        if not drawn:
-            return KernelRidgeModel(features, None, np.empty(0))
-        basis = KernelFeatures.spanning(kernel, drawn[0].x)
-        while True:
-            basis = _extend(blocks, basis)
+    with _distinct_points(train, y, features, seed) as blocks:
+        for basis in _growing_bases(blocks, kernel):
             gram, moment, missed = _normal_equations(blocks, basis)
-            if missed <= tolerance * penalty:
-                break
-            if len(basis.landmarks) >= max_landmarks:
+            if missed > tolerance * penalty:
+                if len(basis.landmarks) < max_landmarks:
+                    continue
                 message = f"{len(basis.landmarks)} landmarks miss {missed:.3g} of the kernel's trace."
                 warnings.warn(message, ConvergenceWarning, stacklevel=2)
-                break
-    return KernelRidgeModel(features, basis, basis.whitening @ np.linalg.solve(gram + penalty * np.eye(len(gram)), moment))
-
-
-def _extend(blocks: Blocks, basis: KernelFeatures) -> KernelFeatures:
-    count = len(basis.landmarks)
-    size = max(LANDMARKS_PER_DRAW, count // 2)
-    (drawn,) = draw_rows(blocks, lambda block: [basis.unexplained(block.x, basis.of(block.x))], size, stream=count)
-    return KernelFeatures.spanning(basis.kernel, np.vstack([basis.landmarks, drawn.x]))
+            weights = basis.whitening @ np.linalg.solve(gram + penalty * np.eye(len(gram)), moment)
+            return KernelRidgeModel(features, basis, weights)
+    return KernelRidgeModel(features, None, np.empty(0))
 
 
 def _normal_equations(blocks: Blocks, basis: KernelFeatures) -> list:
     def sums(block: Block) -> tuple:
         mapped = basis.of(block.x)
-        return mapped.T @ mapped, block.y @ mapped, basis.unexplained(block.x, mapped).sum()
+        weighted = mapped * np.sqrt(block.w)[:, None]
+        return weighted.T @ weighted, block.y @ mapped, block.w @ basis.unexplained(block.x, mapped)
 
     return blocks.fold(sums)

@@ -47,7 +47,9 @@ class LinearModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``prediction``."""
-        return df.withColumn("prediction", self.score()).withColumn("prediction", INVERSE_LINKS[self.link]("prediction"))
+        return df.withColumn("prediction", self.score()).withColumn(
+            "prediction", INVERSE_LINKS[self.link]("prediction")
+        )
 
     def mse(self, rows: Moments) -> float:
         """The score's mean squared error on the rows with these moments, without another pass."""
@@ -77,16 +79,24 @@ class LeastSquaresFit:
         if self.rank < size + self.has_intercept or rows.n <= self.rank:
             return np.full(size + 1, np.nan)
         of_intercept = 1 / rows.weight + rows.mean[:-1] @ self.inverse @ rows.mean[:-1] if self.has_intercept else 0.0
-        return np.sqrt(self.model.mse(rows) * rows.weight / (rows.n - self.rank) * np.r_[of_intercept, np.diag(self.inverse)])
+        return np.sqrt(
+            self.model.mse(rows) * rows.weight / (rows.n - self.rank) * np.r_[of_intercept, np.diag(self.inverse)]
+        )
 
     def diagnostics(self, df: DataFrame, y: str, weight: ColumnOrName | None = None) -> DataFrame:
         """Append ``fitted``, ``residual`` and ``leverage``, the row's entry on the diagonal of the hat matrix."""
         features = self.model.features
-        values = [vector(features)[i] for i in range(len(self.inverse))] if isinstance(features, str | Column) else features
+        values = (
+            [vector(features)[i] for i in range(len(self.inverse))] if isinstance(features, str | Column) else features
+        )
         centres = self.moments.mean[:-1] * self.has_intercept
         centred = [as_column(x) - centre for x, centre in zip(values, centres.tolist())]
-        form = total(x * total(z * entry for z, entry in zip(centred, row)) for x, row in zip(centred, self.inverse.tolist()))
-        leverage = (form + self.has_intercept / (self.moments.weight or 1)) * (1 if weight is None else as_column(weight))
+        form = total(
+            x * total(z * entry for z, entry in zip(centred, row)) for x, row in zip(centred, self.inverse.tolist())
+        )
+        leverage = (form + self.has_intercept / (self.moments.weight or 1)) * (
+            1 if weight is None else as_column(weight)
+        )
         fitted = self.model.score()
         return df.withColumns({"fitted": fitted, "residual": F.col(y) - fitted, "leverage": leverage})
 

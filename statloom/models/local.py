@@ -41,7 +41,9 @@ def local_polynomial(
     """
     points, share = np.asarray(at, np.float64), Fraction(span).limit_denominator(10**9)
     with Blocks(train, x=F.col(x).cast("double"), y=F.col(y).cast("double")) as blocks:
-        _, found = order_statistics(blocks, lambda block: np.abs(block.x[:, None] - points), lambda n: [int(share * n) - 1])
+        _, found = order_statistics(
+            blocks, lambda block: np.abs(block.x[:, None] - points), lambda n: [int(share * n) - 1]
+        )
         bandwidths = found[:, 0] if found.size else points * np.nan
 
         def factors(block: Block) -> list[np.ndarray]:

@@ -74,6 +74,10 @@ def fit_multiclass(
         solutions = iter(newton.solve(problems, gain_tolerance=1e-3))
     models = {}
     for method in methods:
-        fitted = np.reshape([next(solutions).coefficients for _ in contests[method]], (-1, len(newton.moments.mean) + 1))
-        models[method] = MulticlassModel(features, method, dict(train.dtypes)[label], labels, fitted[:, 0], fitted[:, 1:])
+        fitted = np.reshape(
+            [next(solutions).coefficients for _ in contests[method]], (-1, len(newton.moments.mean) + 1)
+        )
+        models[method] = MulticlassModel(
+            features, method, dict(train.dtypes)[label], labels, fitted[:, 0], fitted[:, 1:]
+        )
     return models

@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.columns import append_fields
 from statloom.functions import quoted
 from statloom.functions.numeric import finite
 from statloom.numerics.arrow import batch_function, to_numpy
 from statloom.numerics.blocks import Block, Blocks
+from statloom.numerics.selection import tail_heavy_shares
 from statloom.operators.aggregates import summarize
+from statloom.operators.columns import append_fields
 from statloom.operators.ordering import running_totals
 from statloom.operators.reshape import pivot_longer
 from statloom.sources.tables import collect_bounded
@@ -67,10 +68,10 @@ class Binning:
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int) -> Binning:
-        """Cut at quantiles that crowd toward both ends, where equal counts would give wide bins."""
+        """Cut the numeric features at approximate quantiles, and list the levels of the others."""
         cuts, levels = {}, {name: [] for name in categorical}
         if numeric:
-            shares = F.lit((1 - np.cos(np.linspace(0, np.pi, bins + 1)[1:-1])) / 2)
+            shares = F.lit(tail_heavy_shares(bins)[1:-1])
             found = train.agg(*(F.percentile_approx(finite(name).cast("double"), shares) for name in numeric))
             cuts = {name: sorted(set(values or ())) for name, values in zip(numeric, found.collect()[0])}
         if categorical:
@@ -94,7 +95,9 @@ class Binning:
             low, high = search(name, cuts[:half], first), search(name, cuts[half + 1 :], first + half + 1)
             return f"if({quoted(name)} <= {cuts[half]!r}d, {low}, {high})"
 
-        numbers = [F.when(finite(name).isNull(), 0).otherwise(F.expr(search(name, c, 1))) for name, c in self.cuts.items()]
+        numbers = [
+            F.when(finite(name).isNull(), 0).otherwise(F.expr(search(name, c, 1))) for name, c in self.cuts.items()
+        ]
         texts = [
             F.zeroifnull(F.array_position(F.lit(levels).cast("array<string>"), F.col(name).cast("string")))
             for name, levels in self.levels.items()
@@ -162,7 +165,10 @@ class TreeModel:
                     below[2 * node] = path
                     continue
                 for side in (False, True):
-                    below[2 * node + side] = [*path, f"({self.binning.describe(feature[node], goes_right[node] == side)})"]
+                    below[2 * node + side] = [
+                        *path,
+                        f"({self.binning.describe(feature[node], goes_right[node] == side)})",
+                    ]
             paths = below
         return [(leaf, " and ".join(path) or "always", float(tree.values[leaf])) for leaf, path in paths.items()]
 
@@ -271,4 +277,6 @@ def _split(counts: np.ndarray, sums: np.ndarray, numeric: int) -> tuple[int, np.
     row, last = np.unravel_index(gains.argmax(), gains.shape)
     if not gains[row, last] > 0:
         return 0, np.zeros(width, bool), [mean, mean]
-    return features[row], np.isin(np.arange(width), orders[row, last + 1 :]), [mean_left[row, last], mean_right[row, last]]
+    return (
+        features[row], np.isin(np.arange(width), orders[row, last + 1 :]), [mean_left[row, last], mean_right[row, last]]
+    )

@@ -75,7 +75,9 @@ def radius_join(df: DataFrame, key: str, coordinates: Sequence[str], radius: flo
     shifts = F.array(*(F.lit(list(shift)) for shift in product((-1, 0, 1), repeat=len(cells)) if shift >= here))
     rows = df.select(F.struct(key, *coordinates).alias("a"), *(cell.alias(name) for name, cell in cells.items()))
     shifted = rows.select("*", F.posexplode(shifts).alias("_away", "_shift")).select(
-        F.col("a").alias("b"), "_away", *((F.col(name) + F.col("_shift")[axis]).alias(name) for axis, name in enumerate(cells))
+        F.col("a").alias("b"),
+        "_away",
+        *((F.col(name) + F.col("_shift")[axis]).alias(name) for axis, name in enumerate(cells)),
     )
     left, right = shard_hot_keys(rows, shifted, list(cells), "a", PAIRING_ROWS)
     a, b = F.col("a"), F.col("b")

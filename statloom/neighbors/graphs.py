@@ -45,7 +45,9 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     stars_schema = edges.select(*by, F.col("src").alias("node"), F.col("dst").alias("root")).schema
     steps: list[DataFrame] = []
     while True:
-        ranked = edges.select(*by, "src", "dst", *(key_hash(len(steps), end).alias(f"{end}_rank") for end in ("src", "dst")))
+        ranked = edges.select(
+            *by, "src", "dst", *(key_hash(len(steps), end).alias(f"{end}_rank") for end in ("src", "dst"))
+        )
         stars = ranked.mapInArrow(lambda batches: _local_stars(batches, by), stars_schema.toNullable())
         steps.append(checkpoint(summarize(stars, [*by, "node"], roots=F.sort_array(F.collect_set("root")))))
         shared = steps[-1].where("size(roots) > 1")

@@ -106,7 +106,9 @@ class Blocks:
         def by_group(block: Block) -> dict:
             keys, codes = np.unique(block.group, return_inverse=True)
             members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            return {key: summarise(take(block, rows)) for key, rows in checked(dict(zip(keys.tolist(), members))).items()}
+            return {
+                key: summarise(take(block, rows)) for key, rows in checked(dict(zip(keys.tolist(), members))).items()
+            }
 
         def merge_groups(a: dict, b: dict) -> dict:
             return checked(a | {key: merge(a[key], value) if key in a else value for key, value in b.items()})

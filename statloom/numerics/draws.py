@@ -44,7 +44,10 @@ def draw_rows(blocks: Blocks, weights: Callable[[Block], Iterable[np.ndarray]],
 
     def race(block: Block) -> list[tuple[np.ndarray, Block]]:
         with np.errstate(divide="ignore", over="ignore"):
-            return [fastest(-np.log(uniforms(block.key, stream, index)) / rates, block) for index, rates in enumerate(weights(block))]
+            return [
+                fastest(-np.log(uniforms(block.key, stream, index)) / rates, block)
+                for index, rates in enumerate(weights(block))
+            ]
 
     def merge(a: tuple[np.ndarray, Block], b: tuple[np.ndarray, Block]) -> tuple[np.ndarray, Block]:
         both = Block(**{name: np.concatenate([values, vars(b[1])[name]]) for name, values in vars(a[1]).items()})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 from typing import Any, NamedTuple
 
@@ -30,6 +31,11 @@ class Moments(NamedTuple):
         """The moments of no rows."""
         return cls(0, 0.0, np.full(width, np.nan), np.zeros((width, width)))
 
+    @classmethod
+    def of_parts(cls, parts: Iterable[tuple]) -> Moments:
+        """The moments of all rows of several disjoint sets."""
+        return cls(*reduce(merge_moments, parts))
+
     @property
     def covariance(self) -> np.ndarray:
         """The sample covariance matrix of unweighted rows."""
@@ -165,7 +171,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     with np.errstate(divide="ignore", invalid="ignore"):
         cross = np.where(n > 0, cross, np.nan)
         covariance = np.where(n > 1, products / (n - 1), np.nan)
-        correlation = np.where((low < high) & (low < high).T, products / np.sqrt(squares * squares.T), np.nan).clip(-1, 1)
+        correlation = np.where(
+            (low < high) & (low < high).T, products / np.sqrt(squares * squares.T), np.nan
+        ).clip(-1, 1)
     return literal_table(
         df.sparkSession,
         (

@@ -93,7 +93,9 @@ class Newton:
         for _ in range(MAX_SMOOTHING_STAGES):
             if not widths:
                 break
-            smooth = [replace(problems[i], loss=problems[i].loss(w), start=best[i].coefficients) for i, w in widths.items()]
+            smooth = [
+                replace(problems[i], loss=problems[i].loss(w), start=best[i].coefficients) for i, w in widths.items()
+            ]
             for index, solution in zip(list(widths), self.solve(smooth, gain_tolerance=1e-6)):
                 best[index] = solution
                 objective = solution.loss + problems[index].l2 * np.sum(solution.coefficients[1:] ** 2)
@@ -139,7 +141,9 @@ class _Search:
         per_slope = np.r_[0.0, np.diag(unscale)[1:]]
         self.ridge = 2 * problem.l2 * per_slope**2
         self.lasso = problem.l1 @ unscale[1:] if np.ndim(problem.l1) else problem.l1 * per_slope
-        self.point = self.trial = np.linalg.solve(unscale, np.pad(problem.start, (0, len(unscale) - len(problem.start))))
+        self.point = self.trial = np.linalg.solve(
+            unscale, np.pad(problem.start, (0, len(unscale) - len(problem.start)))
+        )
         self.objective, self.gain, self.units, self.done, self.unique = np.inf, np.inf, None, False, False
         self.n, self.loss, self.curvature = 0, np.nan, np.zeros_like(unscale)
 

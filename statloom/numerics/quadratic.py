@@ -49,7 +49,9 @@ def soft_threshold(values: np.ndarray, threshold: float | np.ndarray) -> np.ndar
     return values - np.clip(values, -threshold, threshold)
 
 
-def lasso(hessian: np.ndarray, linear: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+def lasso(
+    hessian: np.ndarray, linear: np.ndarray, penalties: np.ndarray, start: np.ndarray | None = None
+) -> np.ndarray:
     """Add sum(penalties * |b|). Coordinate descent finds the signs (Friedman et al. 2010); a solve finishes."""
     b = np.zeros(len(linear)) if start is None else start.copy()
     slack = 1e-11 * np.abs(linear).max(initial=0)

@@ -22,7 +22,9 @@ def _buckets(values: np.ndarray, low: float, high: float) -> tuple[np.ndarray, n
     """Count, smallest and largest value in each bucket of the values from ``low`` to ``high``."""
     values = values[(values >= low) & (values <= high)]
     first, last = _ordered_bits([low, high]).tolist()
-    bucket = ((_ordered_bits(values) - np.uint64(first)) >> max((last - first).bit_length() - BUCKET_BITS, 0)).astype(int)
+    bucket = (
+        (_ordered_bits(values) - np.uint64(first)) >> max((last - first).bit_length() - BUCKET_BITS, 0)
+    ).astype(int)
     smallest, largest = np.full(2**BUCKET_BITS, np.inf), np.full(2**BUCKET_BITS, -np.inf)
     np.minimum.at(smallest, bucket, values)
     np.maximum.at(largest, bucket, values)
@@ -69,6 +71,11 @@ def order_statistics(
     return n, found
 
 
+def tail_heavy_shares(intervals: int) -> np.ndarray:
+    """Shares from 0 to 1 that crowd toward both ends, where evenly spaced quantiles would lie far apart."""
+    return (1 - np.cos(np.linspace(0, np.pi, intervals + 1))) / 2
+
+
 def block_quantiles(blocks: Blocks, probabilities: Sequence[float]) -> np.ndarray:
     """Exact, linearly interpolated quantiles of the field ``x``, a row per column; no rows for an empty table."""
     shares = np.asarray(probabilities, np.float64)

@@ -41,7 +41,9 @@ def resolve(df: DataFrame, *selectors: Selector) -> list[str]:
     """The names that the selectors pick, in their order, each once."""
     picked = []
     for selector in selectors:
-        picked += [df.schema[selector].name] if isinstance(selector, str) else [f.name for f in df.schema if selector(f)]
+        picked += (
+            [df.schema[selector].name] if isinstance(selector, str) else [f.name for f in df.schema if selector(f)]
+        )
     return list(dict.fromkeys(picked))
 
 

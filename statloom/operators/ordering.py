@@ -152,7 +152,9 @@ def rank(
     return ranked.withColumn(name, F.when(F.col(value).isNotNull(), F.col(name)))
 
 
-def first_rows(df: DataFrame, k: int, order: Sequence[ColumnOrName], by: Sequence[str], name: str = "place") -> DataFrame:
+def first_rows(
+    df: DataFrame, k: int, order: Sequence[ColumnOrName], by: Sequence[str], name: str = "place"
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered. Each task drops all but its own ``k`` before the shuffle."""
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*sort_keys(order)))
     return (df if by else head(df, k, *order)).withColumn(name, number).where(F.col(name) <= k)

@@ -28,7 +28,9 @@ def profile(df: DataFrame) -> DataFrame:
     """
     numeric = set(resolve(df, of_type(NumericType)))
     cells = ", ".join(
-        f"{index}, double({quoted(name)}), string(null)" if name in numeric else f"{index}, double(null), string({quoted(name)})"
+        f"{index}, double({quoted(name)}), string(null)"
+        if name in numeric
+        else f"{index}, double(null), string({quoted(name)})"
         for index, name in enumerate(df.columns)
     )
     long = df.selectExpr(f"stack({len(df.columns)}, {cells}) as (position, number, text)")
@@ -41,7 +43,9 @@ def profile(df: DataFrame) -> DataFrame:
         ["position"],
         n_missing=F.sum(F.when(~present, count)),
         n_distinct=F.count_if(present),
-        mean=F.when(F.count(number) == 1, F.max(number)).otherwise(F.sum(number * count) / F.sum(F.when(present, count))),
+        mean=F.when(F.count(number) == 1, F.max(number)).otherwise(
+            F.sum(number * count) / F.sum(F.when(present, count))
+        ),
         min_length=F.min(F.length("text")),
         max_length=F.max(F.length("text")),
     )

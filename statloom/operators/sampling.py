@@ -45,7 +45,10 @@ def _lowest_draws(df: DataFrame, key: str, seed: int, sizes: Callable[[int], Seq
         for index in (index for index, rows in enumerate(missing) if rows):
             cuts[index], missing[index] = _descend(cuts[index], missing[index], counts)
         if not any(missing):
-            return [F.array(*digits[: len(cut)]) < F.lit(list(cut)).cast("array<long>") if cut else F.lit(False) for cut in cuts]
+            return [
+                F.array(*digits[: len(cut)]) < F.lit(list(cut)).cast("array<long>") if cut else F.lit(False)
+                for cut in cuts
+            ]
         counts = count_next_digit({cut for cut, rows in zip(cuts, missing) if rows}, depth + 1)
     raise ValueError(f"Exact sizes need a unique key, but values of {key} repeat.")
 

@@ -83,7 +83,9 @@ def difference(
     return over_nearby_rows(df, compute, times, order, by, chunk)
 
 
-def clock_lags(df: DataFrame, value: str, clock: Column, offsets: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+def clock_lags(
+    df: DataFrame, value: str, clock: Column, offsets: Mapping[str, int], by: Sequence[str] = ()
+) -> DataFrame:
     """Add the values from exactly so many ticks earlier on an integer ``clock``; gaps give null.
 
     The clock is cut into chunks, and the rows that the next chunk needs are copied into it: one shuffle.

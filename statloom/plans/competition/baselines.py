@@ -14,7 +14,9 @@ from statloom.sources.delimited import read_written_csv, write_csv
 def predict_county_means(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """Append ``prediction`` to the rows whose school is known; an unseen group gets the mean of all training rows."""
     train, counties = scores(spark, data_dir, ["train"]), schools(spark, data_dir).select("school", "county")
-    model = group_mean_model(train.join(counties, "school"), SCORE, ["county", *EXAM_CATEGORIES], mean_model(train, SCORE))
+    model = group_mean_model(
+        train.join(counties, "school"), SCORE, ["county", *EXAM_CATEGORIES], mean_model(train, SCORE)
+    )
     return model.transform(rows.join(counties, "school"))
 
 

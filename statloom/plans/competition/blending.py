@@ -24,17 +24,23 @@ IS_LOW_INCOME = {"Low Income": True, "Not Low Income": False}
 
 def _values(lines: DataFrame) -> DataFrame:
     """Each upload's ``value`` for an assessment: its greatest finite prediction."""
-    return summarize(lines.where(is_finite("prediction")), ["assessment_id", "submission_id"], value=F.max("prediction"))
+    return summarize(
+        lines.where(is_finite("prediction")), ["assessment_id", "submission_id"], value=F.max("prediction")
+    )
 
 
 def _stacking_rows(spark: SparkSession, data_dir: str) -> tuple[list[int], DataFrame]:
     """The picked uploads in order, and the labelled test rows for which all of them have ``values``."""
     lines = read_table(spark, data_dir, "submission_lines")
-    picked = collect_bounded(lines.where("selected").select("submission_id").distinct(), MAX_STACKED_MODELS, "picked uploads")
+    picked = collect_bounded(
+        lines.where("selected").select("submission_id").distinct(), MAX_STACKED_MODELS, "picked uploads"
+    )
     models = sorted(row.submission_id for row in picked)
     in_order = F.sort_array(F.collect_list(F.struct("submission_id", "value")))["value"]
     wide = summarize(_values(lines.where(F.col("submission_id").isin(models))), ["assessment_id"], values=in_order)
-    rows = wide.where(F.size("values") == len(models)).join(labelled_scores(spark, data_dir, TEST_SPLITS), "assessment_id")
+    rows = wide.where(F.size("values") == len(models)).join(
+        labelled_scores(spark, data_dir, TEST_SPLITS), "assessment_id"
+    )
     return models, rows.select("split", "subgroup_name", SCORE, "values")
 
 
@@ -43,7 +49,9 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "submission_lines")
     values = _values(semi_join(lines, lines.where("selected"), ["submission_id"]))
     test = scores(spark, data_dir, TEST_SPLITS).select("assessment_id")
-    return test.join(vote(values, "assessment_id", "value", PASS_MARK), "assessment_id", "left").fillna(0, ["n_models", "votes"])
+    return test.join(
+        vote(values, "assessment_id", "value", PASS_MARK), "assessment_id", "left"
+    ).fillna(0, ["n_models", "votes"])
 
 
 def stacking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +91,6 @@ def fair_stacking(spark: SparkSession, data_dir: str, penalties: Sequence[float]
             for (penalty, fit), verdict in zip(fits.items(), measured)
             for model, bias, weight in zip(models, biases, fit.model.slopes)
         ),
-        "penalty double, submission_id bigint, bias double, weight double, intercept double, accuracy double, parity_gap double",
+        """penalty double, submission_id bigint, bias double, weight double, intercept double,
+           accuracy double, parity_gap double""",
     )

@@ -32,7 +32,9 @@ def _band(score: str) -> Column:
 def subgroup_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find systematic errors: ten regression measures for each upload within each pupil subgroup."""
     by = [*UPLOAD, "subgroup_name"]
-    return regression_metrics(scored_lines(spark, data_dir), SCORE, by=by, quantile=0.9, huber_threshold=10.0, margin=5.0)
+    return regression_metrics(
+        scored_lines(spark, data_dir), SCORE, by=by, quantile=0.9, huber_threshold=10.0, margin=5.0
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,24 +54,34 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_scores(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Read each prediction as a chance of passing in percent, and compare it with the observed rate, bin by bin."""
-    return classification.calibration(scored_lines(spark, data_dir), passes(), clamp("prediction", 0.0, 100.0), bins, UPLOAD, certain=100.0)
+    return classification.calibration(
+        scored_lines(spark, data_dir), passes(), clamp("prediction", 0.0, 100.0), bins, UPLOAD, certain=100.0
+    )
 
 
 def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each upload's gaps in demographic parity and equal opportunity between pupil subgroups."""
-    return classification.fairness(scored_lines(spark, data_dir), passes(), passes("prediction"), "subgroup_name", UPLOAD)
+    return classification.fairness(
+        scored_lines(spark, data_dir), passes(), passes("prediction"), "subgroup_name", UPLOAD
+    )
 
 
-def cost_threshold(spark: SparkSession, data_dir: str, false_positive_cost: int = 10, false_negative_cost: int = 2) -> DataFrame:
+def cost_threshold(
+    spark: SparkSession, data_dir: str, false_positive_cost: int = 10, false_negative_cost: int = 2
+) -> DataFrame:
     """Choose each upload's threshold for predicting a pass, when the two kinds of mistake cost different amounts."""
     chance = clamp(F.col("prediction") / 100, 0.0, 1.0)
-    return cost_thresholds(scored_lines(spark, data_dir), passes(), chance, false_positive_cost, false_negative_cost, UPLOAD)
+    return cost_thresholds(
+        scored_lines(spark, data_dir), passes(), chance, false_positive_cost, false_negative_cost, UPLOAD
+    )
 
 
 def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each upload's predictions into chances of passing on the public rows, and judge those on the private rows."""
+    """Calibrate each upload's predictions as chances of passing on the public rows, and test them privately."""
     lines = scored_lines(spark, data_dir)
     curves = platt_scale(lines.where("split = 'public'"), passes(), "prediction", UPLOAD)
     log_odds = F.expr("intercept + slope * prediction")
     loss = F.when(F.col("split") == "private", softplus(F.when(passes(), -log_odds).otherwise(log_odds)))
-    return summarize(left_join(lines, curves, UPLOAD), curves.columns, private_log_loss=F.avg(loss)).fillna(0, ["n_fit"])
+    return summarize(
+        left_join(lines, curves, UPLOAD), curves.columns, private_log_loss=F.avg(loss)
+    ).fillna(0, ["n_fit"])

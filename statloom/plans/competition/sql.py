@@ -69,6 +69,14 @@ from uploads join counts using (submission_id)
 window daily as (partition by team_id, submitted_at::date order by submitted_at, submission_id)
 """
 
+UPLOAD_CALENDAR = """
+select team_id, sent::date as day, string_agg(strftime(sent, '%H:%M'), ', ' order by sent) as times,
+       (date '2024-05-19' - day)::int as days_left,
+       'Team ' || team_id || ' uploaded on ' || strftime(day, '%A, %B %-d, %Y') as subject
+from (select min(team_id) as team_id, min(submitted_at) as sent from submission_lines group by submission_id)
+group by team_id, day
+"""
+
 LEADERBOARD_GRADES = f"""
 with accepted as (from ({SUBMISSION_VALIDATION}) where status = 'accepted'),
 labelled as (select assessment_id, split, percent_proficient as y from school_scores where isfinite(y)),
@@ -166,7 +174,8 @@ from rates window whole as (partition by submission_id)
 """
 
 COST_THRESHOLD = f"""
-with {_SCORED}, chances as (select submission_id, clamped / 100 as p, passed, count(*) as lines from scored group by all),
+with {_SCORED},
+chances as (select submission_id, clamped / 100 as p, passed, count(*) as lines from scored group by all),
 candidates as (select submission_id, p as threshold from chances union select submission_id, -1 from chances),
 costs as (
     select submission_id, threshold as best_threshold,

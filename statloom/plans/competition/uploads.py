@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation.regression import largest_gap, mean_squared_error, prediction_ranges, relative_score
+from statloom.functions.dates import format_date, format_datetime
 from statloom.functions.numeric import finite
-from statloom.operators.aggregates import derive_by, summarize
+from statloom.functions.text import extract, template
+from statloom.operators.aggregates import collapse, derive_by, summarize
+from statloom.operators.columns import derive
 from statloom.operators.joins import attach, inner_join
 from statloom.operators.ordering import descending, first_rows, rank
 from statloom.plans.competition.baselines import predict_county_means
@@ -35,7 +38,12 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
     distinct = summarize(lines, ["submission_id", "assessment_id", "prediction"], **sender)
     value = finite("prediction")
     per_id = summarize(
-        distinct, ["submission_id", "assessment_id"], **sender, lines=F.count("*"), blank=F.count_if(value.isNull()), value=F.max(value)
+        distinct,
+        ["submission_id", "assessment_id"],
+        **sender,
+        lines=F.count("*"),
+        blank=F.count_if(value.isNull()),
+        value=F.max(value),
     )
     uploads = summarize(
         per_id.join(test.select("assessment_id", "split", SCORE), "assessment_id", "left"),
@@ -46,7 +54,10 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
         n_unknown=F.sum(F.when(F.col("split").isNull(), F.col("lines")).otherwise(0)),
         n_conflicting=F.count_if(F.col("assessment_id").isNotNull() & (F.col("lines") > 1)),
         n_blank=F.sum("blank"),
-        **{f"{name}_mse": mean_squared_error(F.when(F.col("split") == name, finite(SCORE)), "value") for name in TEST_SPLITS},
+        **{
+            f"{name}_mse": mean_squared_error(F.when(F.col("split") == name, finite(SCORE)), "value")
+            for name in TEST_SPLITS
+        },
     )
     dated = checkpoint(uploads.withColumn("day", F.col("submitted_at").cast("date")))
     allowed = first_rows(dated, UPLOADS_PER_DAY, ["submitted_at", "submission_id"], ["team_id", "day"], "turn")
@@ -56,22 +67,44 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
         .when(F.greatest(*FAULTS) > 0, "malformed")
         .otherwise("accepted")
     )
-    return dated.join(allowed.select("submission_id", "turn"), "submission_id", "left").withColumn("status", status).drop("day", "turn")
+    return dated.join(
+        allowed.select("submission_id", "turn"), "submission_id", "left"
+    ).withColumn("status", status).drop("day", "turn")
 
 
 def _reviewed(spark: SparkSession, data_dir: str, deadline: str) -> DataFrame:
-    return review_uploads(read_table(spark, data_dir, "submission_lines"), scores(spark, data_dir, TEST_SPLITS), deadline)
+    return review_uploads(
+        read_table(spark, data_dir, "submission_lines"), scores(spark, data_dir, TEST_SPLITS), deadline
+    )
 
 
 def submission_validation(spark: SparkSession, data_dir: str, deadline: str = DEADLINE) -> DataFrame:
     """Accept or reject each upload by the deadline, the daily limit and its coverage of the test set."""
-    return _reviewed(spark, data_dir, deadline).select("submission_id", "team_id", "submitted_at", "n_lines", *FAULTS, "status")
+    return _reviewed(spark, data_dir, deadline).select(
+        "submission_id", "team_id", "submitted_at", "n_lines", *FAULTS, "status"
+    )
+
+
+def upload_calendar(spark: SparkSession, data_dir: str, deadline: str = DEADLINE) -> DataFrame:
+    """List the days on which each team uploaded, as calendar entries with the clock times and the days left."""
+    lines = read_table(spark, data_dir, "submission_lines")
+    uploads = summarize(lines, ["submission_id"], team_id=F.min("team_id"), sent=F.min("submitted_at"))
+    timed = derive(uploads, day=F.col("sent").cast("date"), times=extract(format_datetime("sent"), "T(.*)", 1))
+    return derive(
+        collapse(timed, "times", ["team_id", "day"]),
+        days_left=F.date_diff(F.lit(deadline).cast("date"), "day"),
+        subject=template("Team {team_id} uploaded on {date}", date=format_date("day")),
+    )
 
 
-def leaderboard_grades(spark: SparkSession, data_dir: str, output_dir: str | None = None, deadline: str = DEADLINE) -> DataFrame:
+def leaderboard_grades(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deadline: str = DEADLINE
+) -> DataFrame:
     """Rank the teams by their final picks, grade them against the county-mean baseline, and write both leaderboards."""
     accepted = _reviewed(spark, data_dir, deadline).where("status = 'accepted'")
-    picks = first_rows(accepted.where("selected"), FINAL_PICKS, [descending("submitted_at"), descending("submission_id")], ["team_id"])
+    picks = first_rows(
+        accepted.where("selected"), FINAL_PICKS, [descending("submitted_at"), descending("submission_id")], ["team_id"]
+    )
     teams = summarize(accepted, ["team_id"], public_mse=F.min("public_mse")).join(
         summarize(picks, ["team_id"], private_mse=F.min("private_mse")), "team_id", "left"
     )
@@ -82,7 +115,10 @@ def leaderboard_grades(spark: SparkSession, data_dir: str, output_dir: str | Non
     ranking = checkpoint(graded.select(*compared.columns, grade.alias("grade"), F.col("place").cast("int")))
 
     folder = output_dir or run_folder(spark, "leaderboard_grades")
-    write_csv(ranking.select("team_id", "public_mse").orderBy(F.asc_nulls_last("public_mse"), "team_id"), f"{folder}/public_leaderboard")
+    write_csv(
+        ranking.select("team_id", "public_mse").orderBy(F.asc_nulls_last("public_mse"), "team_id"),
+        f"{folder}/public_leaderboard",
+    )
     write_csv(ranking.orderBy(F.asc_nulls_last("place"), "team_id"), f"{folder}/final_ranking")
     return ranking
 
@@ -98,7 +134,9 @@ def submission_parity(spark: SparkSession, data_dir: str, must_agree: tuple[int,
     teams = summarize(lines, ["submission_id"], team_id=F.min("team_id"))
     ranges = prediction_ranges(lines, ["submission_id", "assessment_id"], "prediction")
     ranges = checkpoint(inner_join(ranges, teams, ["submission_id"]).withColumnRenamed("submission_id", "submission"))
-    uploads = summarize(ranges, ["team_id", "submission"], n=F.sum("lines"), blank=F.sum("blank"), ids=F.count("assessment_id"))
+    uploads = summarize(
+        ranges, ["team_id", "submission"], n=F.sum("lines"), blank=F.sum("blank"), ids=F.count("assessment_id")
+    )
 
     def paired(rows: DataFrame, *on: str) -> DataFrame:
         return inner_join(rows, rows, on, ("_a", "_b")).where("submission_a < submission_b")
@@ -121,5 +159,7 @@ def submission_parity(spark: SparkSession, data_dir: str, must_agree: tuple[int,
         )
     )
     if must_agree and not any(row.agree for row in parity.collect()):
-        raise ValueError(f"The uploads {must_agree} do not agree: {parity.collect() or 'they are not two uploads of one team'}.")
+        raise ValueError(
+            f"The uploads {must_agree} do not agree: {parity.collect() or 'they are not two uploads of one team'}."
+        )
     return parity

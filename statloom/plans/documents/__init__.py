@@ -1 +1,8 @@
 """Jobs on text documents, seen as word counts."""
+
+from statloom.plans.documents.words import bag_of_words, word_count_bayes
+
+__all__ = [
+    "bag_of_words",
+    "word_count_bayes",
+]

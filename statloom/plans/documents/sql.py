@@ -16,7 +16,8 @@ usage as (
 evidence as (select doc_id, sum(n) as n, sum(n * weight) as weight from counts join weights using (word) group by all),
 scored as (
     select doc_id, coalesce(n, 0)::bigint as n_words,
-           coalesce(weight, 0) + (select ln(nullif(sum(toxic), 0) / nullif(sum(1 - toxic), 0)) from training) as log_odds
+           coalesce(weight, 0)
+           + (select ln(nullif(sum(toxic), 0) / nullif(sum(1 - toxic), 0)) from training) as log_odds
     from documents left join evidence using (doc_id)
 )
 select *, log_odds > ln(5) as flagged from scored

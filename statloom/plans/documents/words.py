@@ -16,7 +16,9 @@ from statloom.sources.tables import read_table, spread
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts are needed twice, and are far cheaper to keep than the texts are to split again."""
-    return checkpoint(word_counts(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")), "doc_id", "text"))
+    return checkpoint(
+        word_counts(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")), "doc_id", "text")
+    )
 
 
 def bag_of_words(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
@@ -25,11 +27,15 @@ def bag_of_words(spark: SparkSession, data_dir: str, min_documents: int = 5) ->
     return inner_join(counts, frequent_words(counts, min_documents), ["word"])
 
 
-def word_count_bayes(spark: SparkSession, data_dir: str, false_positive_cost: float = 10, false_negative_cost: float = 2) -> DataFrame:
+def word_count_bayes(
+    spark: SparkSession, data_dir: str, false_positive_cost: float = 10, false_negative_cost: float = 2
+) -> DataFrame:
     """Flag toxic documents by multinomial naive Bayes, wherever flagging has the lower expected cost."""
     documents, counts = read_table(spark, data_dir, "documents").select("doc_id"), _counted(spark, data_dir)
     labelled = read_table(spark, data_dir, "labels").join(documents, "doc_id", "left_semi")
-    scored = multinomial_classifier(counts, labelled, "doc_id", "toxic", labels=(0, 1)).score(documents, counts, "doc_id")
+    scored = multinomial_classifier(counts, labelled, "doc_id", "toxic", labels=(0, 1)).score(
+        documents, counts, "doc_id"
+    )
     log_odds = F.col("log_scores")[1] - F.col("log_scores")[0]
     flagged = log_odds > math.log(false_positive_cost / false_negative_cost)
     return scored.select("doc_id", "n_words", log_odds.alias("log_odds"), flagged.alias("flagged"))

@@ -17,7 +17,7 @@ from statloom.functions.text import pseudonymize, trim
 from statloom.operators.aggregates import collapse_levels, summarize
 from statloom.operators.joins import full_join
 from statloom.operators.reshape import attribute_table, category_features
-from statloom.plans.property.roll import DEMO_SALT, YEARS, cohort, homes
+from statloom.plans.housing.roll import DEMO_SALT, YEARS, cohort, homes
 from statloom.session import run_folder
 from statloom.sources.delimited import write_csv
 from statloom.sources.stages import claim_folder, materialize
@@ -87,7 +87,9 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = category_features(_detail_rows(spark, data_dir, "fixtures"), ACCOUNT_YEAR, "type_dscr", "units", FIXTURE_GROUPS)
+    counts = category_features(
+        _detail_rows(spark, data_dir, "fixtures"), ACCOUNT_YEAR, "type_dscr", "units", FIXTURE_GROUPS
+    )
     return counts.withColumn("elevator", F.col("elevator") > 0)
 
 
@@ -137,14 +139,16 @@ def combined_details(
     return full_join([SOURCES[name](spark, data_dir).where(F.col("yr").isin(*years)) for name in sources], ACCOUNT_YEAR)
 
 
-def published_details(spark: SparkSession, data_dir: str, accounts: DataFrame, years: Sequence[int], salt: str) -> DataFrame:
+def published_details(
+    spark: SparkSession, data_dir: str, accounts: DataFrame, years: Sequence[int], salt: str
+) -> DataFrame:
     """The combined details of these accounts, under their pseudonyms."""
     details = combined_details(spark, data_dir, years).join(accounts, "acct", "left_semi")
     return details.withColumnRenamed("yr", "year").withColumn("acct", pseudonymize("acct", salt))
 
 
 def write_yearly_details(details: DataFrame, folder: str, years: Sequence[int]) -> dict[str, str]:
-    """Publish a CSV output per year, and return their paths by name. Rows are sorted so that their order tells nothing."""
+    """Publish a CSV output per year, sorted so that the order betrays no account; returns the paths by name."""
     paths = {year: f"{folder}/building_details_{year}" for year in years}
     for year, path in paths.items():
         write_csv(details.where(F.col("year") == year).sortWithinPartitions("acct"), path, resume=True)
@@ -166,7 +170,9 @@ def structure_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _structure(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
 
 
-def building_details(spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT) -> DataFrame:
+def building_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT
+) -> DataFrame:
     """Save all details of the cohort's homes under their pseudonyms, and publish them as a CSV output per year."""
     folder, settings = output_dir or run_folder(spark, "building_details"), {"input": data_dir, "salt": salt}
     claim_folder(spark, folder, settings)

@@ -15,10 +15,10 @@ from statloom.numerics import losses
 from statloom.operators.aggregates import derive_by
 from statloom.operators.sampling import split
 from statloom.plans import DEFAULT_SEED, report
-from statloom.plans.property.details import combined_details
-from statloom.plans.property.history import build_history
-from statloom.plans.property.release import SUBSETS, as_submission
-from statloom.plans.property.roll import DEMO_SALT, YEARS, clean_appraisals, homes
+from statloom.plans.housing.details import combined_details
+from statloom.plans.housing.history import build_history
+from statloom.plans.housing.release import SUBSETS, as_submission
+from statloom.plans.housing.roll import DEMO_SALT, YEARS, clean_appraisals, homes
 from statloom.session import checkpoint, run_folder
 from statloom.sources.delimited import write_csv
 
@@ -59,7 +59,7 @@ DETAIL_FEATURES = {
 
 
 def _with_past(history: DataFrame) -> DataFrame:
-    """Add ``past``, the earlier years with a value, latest first. Building plus land is trusted over their stated total."""
+    """Add ``past``, the earlier years with a value, latest first. Building plus land counts over their stated sum."""
     years = ", ".join(
         f"""named_struct(
             'year', {year}, 'land', land_value_{year}, 'area', building_area_{year}, 'protested', protested_{year},
@@ -84,9 +84,14 @@ def _feature_rows(rows: DataFrame, typical_growth: float, typical_level: float)
         f"if(abs(growth - {typical_growth!r}d) < {USUAL_SPREAD}, growth - {typical_growth!r}d, null) as growth_gap",
         f"known - {typical_level!r}d as level_gap",
     )
-    sums = {f"{kind}_{name}": total(f"{name}_gap") for name in ("growth", "level") for kind, total in (("sum", F.sum), ("n", F.count))}
+    sums = {
+        f"{kind}_{name}": total(f"{name}_gap")
+        for name in ("growth", "level")
+        for kind, total in (("sum", F.sum), ("n", F.count))
+    }
     others = (
-        f"(sum_{name} - coalesce({name}_gap, 0)) / (n_{name} - int({name}_gap is not null) + {PRIOR_HOMES}) as local_{name}"
+        f"(sum_{name} - coalesce({name}_gap, 0))"
+        f" / (n_{name} - int({name}_gap is not null) + {PRIOR_HOMES}) as local_{name}"
         for name in ("growth", "level")
     )
 
@@ -114,8 +119,8 @@ def assessment_forecast(
 ) -> DataFrame:
     """Predict every home's assessment in the last year from its history and details, and write the submission.
 
-    The model is close to a median regression of the log change, since a few records are off by a factor of ten. The split and
-    the pseudonyms are those of the release with the same seed and salt, and only training targets are ever used.
+    The model is close to a median regression of the log change, since a few records are off by a factor of ten.
+    Only training targets are used. The split and the pseudonyms are those of a release with the same seed and salt.
     """
     folder = output_dir or run_folder(spark, "assessment_forecast")
     history = build_history(clean_appraisals(homes(spark, data_dir)), YEARS, salt)
@@ -128,7 +133,9 @@ def assessment_forecast(
     features = [name for name in table.columns if name.startswith("x_")]
     fit = fit_smooth(table.where("change is not null"), "change", features, losses.soft_absolute(0.02), 0.01, 1e-3)
     forecast = finite(F.exp(F.col("start") + clamp("prediction", -3.0, 3.0)))
-    result = fit.transform(table).select("acct", "subset", "target", F.coalesce(forecast, F.lit(constant)).alias("prediction"))
+    result = fit.transform(table).select(
+        "acct", "subset", "target", F.coalesce(forecast, F.lit(constant)).alias("prediction")
+    )
 
     test = result.where("subset = 'test'")
     write_csv(as_submission(test.withColumn("acct", pseudonymize("acct", salt)), "prediction"), f"{folder}/submission")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.functions.numeric import finite
 from statloom.functions.text import pseudonymize
 from statloom.operators.reshape import history_panel
-from statloom.plans.property.roll import DEMO_SALT, YEARS, clean_appraisals, homes
+from statloom.plans.housing.roll import DEMO_SALT, YEARS, clean_appraisals, homes
 from statloom.session import run_folder
 from statloom.sources.stages import materialize
 
@@ -31,7 +31,7 @@ AREA_CODES = {
 
 
 def build_history(appraisals: DataFrame, years: Sequence[int], salt: str) -> DataFrame:
-    """Widen cleaned appraisals in one aggregation. Where an account-year repeats, each column takes its greatest value."""
+    """Widen cleaned appraisals in one aggregation; a repeated account-year gives each column its greatest value."""
     rows = appraisals.select(
         "acct",
         "yr",
@@ -45,7 +45,9 @@ def build_history(appraisals: DataFrame, years: Sequence[int], salt: str) -> Dat
     return hidden.withColumn("target", F.col(f"assessed_{years[-1]}")).where("target is not null")
 
 
-def assessment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT) -> DataFrame:
+def assessment_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT
+) -> DataFrame:
     """Save the history of every home assessed in the last year, without addresses and with pseudonymised geography."""
     return materialize(
         spark,

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.evaluation import clusters
+from statloom.functions.conditions import null_if
 from statloom.functions.numeric import finite, is_finite
 from statloom.functions.text import trim_to_null
 from statloom.operators.aggregates import derive_by, summarize
 from statloom.operators.joins import expand
 from statloom.operators.ordering import descending, equal_count_bins, quantiles, rank, row_number, top_k
 from statloom.operators.profile import approx_profile
-from statloom.plans.property.roll import YEARS, homes
+from statloom.operators.series import interpolate
+from statloom.plans.housing.roll import YEARS, homes
 from statloom.session import checkpoint
 from statloom.sources.tables import read_table
 
@@ -70,9 +72,18 @@ def value_rank_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataF
     return numbered.select(*values.columns, "overall_position", "year_position", "bin")
 
 
+def assessment_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each assessment that is zero or missing from the home's nearest known ones before and after."""
+    rows = homes(spark, data_dir).withColumn("assessed_val", null_if(finite("assessed_val"), 0))
+    values = summarize(rows, ["acct", "yr"], estimate=F.max("assessed_val"))
+    return interpolate(values, values.where("estimate is null").drop("estimate"), "yr", "estimate", ["acct"])
+
+
 def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accounts that enter or leave the single-family roll from one year to the next."""
-    years_on_roll = summarize(homes(spark, data_dir).where(F.col("yr").isin(*YEARS)), ["acct"], years=F.collect_set("yr"))
+    years_on_roll = summarize(
+        homes(spark, data_dir).where(F.col("yr").isin(*YEARS)), ["acct"], years=F.collect_set("yr")
+    )
     on_roll, before = F.array_contains("years", F.col("yr")), F.array_contains("years", F.col("yr") - 1)
     moves = expand(years_on_roll, yr=YEARS[1:]).where(on_roll != before)
     return moves.select("acct", "yr", F.when(on_roll, "added").otherwise("dropped").alias("movement"))
@@ -80,7 +91,9 @@ def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_rand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per year, how far each two of the office's geographic groupings agree beyond chance."""
-    codes = read_table(spark, data_dir, "real_acct").select("yr", *(trim_to_null(name).alias(name) for name in GROUPINGS))
+    codes = read_table(spark, data_dir, "real_acct").select(
+        "yr", *(trim_to_null(name).alias(name) for name in GROUPINGS)
+    )
     pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sorted(GROUPINGS), 2)]
     paired = codes.selectExpr("yr", f"stack({len(pairs)}, {', '.join(pairs)}) as (column_a, column_b, a, b)")
     return clusters.adjusted_rand(paired, "a", "b", ["yr", "column_a", "column_b"])

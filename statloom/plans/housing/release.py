@@ -16,9 +16,9 @@ from statloom.models.means import mean_model
 from statloom.operators.sampling import split
 from statloom.operators.sets import bind_rows
 from statloom.plans import DEFAULT_SEED
-from statloom.plans.property.details import published_details, write_yearly_details
-from statloom.plans.property.history import assessment_history, build_history
-from statloom.plans.property.roll import DEMO_SALT, YEARS, clean_appraisals, homes
+from statloom.plans.housing.details import published_details, write_yearly_details
+from statloom.plans.housing.history import assessment_history, build_history
+from statloom.plans.housing.roll import DEMO_SALT, YEARS, clean_appraisals, homes
 from statloom.session import run_folder
 from statloom.sources.delimited import read_written_csv, write_csv
 from statloom.sources.stages import claim_folder, materialize
@@ -34,7 +34,9 @@ LEAKING_MEASURES = ("assessed", "building_value", "land_value")
 def release_history(history: DataFrame, folder: str, target_year: int, salt: str, seed: int) -> dict[str, DataFrame]:
     """Split the history and publish its four competition files; returns them as read back, by name."""
     labelled = split(history, "acct", SUBSETS, seed).withColumn("acct", pseudonymize("acct", salt))
-    train, test = (labelled.where(F.col("subset") == name).drop("subset").sortWithinPartitions("acct") for name in SUBSETS)
+    train, test = (
+        labelled.where(F.col("subset") == name).drop("subset").sortWithinPartitions("acct") for name in SUBSETS
+    )
     answers = ("target", *(f"{measure}_{target_year}" for measure in LEAKING_MEASURES))
     outputs = {
         "competitors/assessment_history_train": train,
@@ -77,7 +79,10 @@ def run_release(
     builders = (
         (lambda: clean_appraisals(homes(spark, data_dir).where(F.col("yr").isin(years))), ["yr"]),
         (lambda: build_history(written["appraisals"], years, salt), []),
-        (lambda: published_details(spark, data_dir, written["assessment_history"].select("acct"), years, salt), ["year"]),
+        (
+            lambda: published_details(spark, data_dir, written["assessment_history"].select("acct"), years, salt),
+            ["year"],
+        ),
     )
     for stage, (build, partition_by) in zip(STAGES, builders):
         written[stage] = materialize(spark, f"{output_dir}/stages/{stage}", build, settings, partition_by)
@@ -95,7 +100,9 @@ def competition_release(
     """Release the history as training and test sets, a solution and an example; lists each account as released."""
     folder = output_dir or run_folder(spark, "competition_release")
     claim_folder(spark, folder, {"input": data_dir, "salt": salt, "seed": seed})
-    files = release_history(assessment_history(spark, data_dir, f"{folder}/stages", salt), folder, YEARS[-1], salt, seed)
+    files = release_history(
+        assessment_history(spark, data_dir, f"{folder}/stages", salt), folder, YEARS[-1], salt, seed
+    )
     train = files["assessment_history_train"].selectExpr("acct as account", "'train' as subset", "target")
     test = files["assessment_history_test"].selectExpr("acct as account", "'test' as subset")
     answered = test.join(files["solution"].toDF("account", "target"), "account", "left")
@@ -115,6 +122,8 @@ def property_release_run(
     run_release(spark, data_dir, folder, years, salt, seed, stop_after="assessment_history")
     written = run_release(spark, data_dir, folder, years, salt, seed)
     rows = bind_rows(*(table.select(F.lit(name).alias("output_name")) for name, table in written.items()))
-    widths = literal_table(spark, ((name, len(table.columns)) for name, table in written.items()), "output_name string, n_columns int")
+    widths = literal_table(
+        spark, ((name, len(table.columns)) for name, table in written.items()), "output_name string, n_columns int"
+    )
     counted = widths.join(rows.groupBy("output_name").count(), "output_name", "left")
     return counted.select("output_name", F.zeroifnull("count").alias("n_rows"), "n_columns")

@@ -157,6 +157,16 @@ select *, row_number() over overall as overall_position,
 from yearly window overall as (order by assessed_val desc nulls last, acct, yr)
 """
 
+ASSESSMENT_GAP_FILL = f"""
+with {_HOMES}, yearly as (select acct, yr, max(nullif({finite("assessed_val")}, 0)) as value from homes group by all),
+known as (from yearly where value is not null)
+select gap.acct, gap.yr, a.value + (b.value - a.value) * (gap.yr - a.yr) / (b.yr - a.yr) as estimate
+from yearly as gap
+asof left join known as a on a.acct = gap.acct and gap.yr > a.yr
+asof left join known as b on b.acct = gap.acct and gap.yr < b.yr
+where gap.value is null
+"""
+
 ACCOUNT_TURNOVER = f"""
 with {_HOMES}
 from (

@@ -14,7 +14,7 @@ from statloom.numerics import losses
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import keep_finite
 from statloom.plans import DEFAULT_SEED
-from statloom.plans.property.roll import homes
+from statloom.plans.housing.roll import homes
 from statloom.sources.tables import literal_table
 
 VALUE = "assessed_val"
@@ -37,14 +37,20 @@ def _on_log_scale(rows: DataFrame) -> DataFrame:
 def ols_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress building value and land value on the two areas, separately in every neighbourhood."""
     responses = ("bld_val", "land_val")
-    fits = least_squares_by_group(keep_finite(homes(spark, data_dir), [*AREAS, *responses]), responses, AREAS, ["neighborhood_code"])
-    return fits.selectExpr("neighborhood_code", "response", "n", "intercept", "slopes[0] as bld_slope", "slopes[1] as land_slope", "r2")
+    fits = least_squares_by_group(
+        keep_finite(homes(spark, data_dir), [*AREAS, *responses]), responses, AREAS, ["neighborhood_code"]
+    )
+    return fits.selectExpr(
+        "neighborhood_code", "response", "n", "intercept", "slopes[0] as bld_slope", "slopes[1] as land_slope", "r2"
+    )
 
 
 def percent_error_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each year's values as a quadratic in thousands of square feet, under mean squared percent error."""
     x = F.col("bld_ar") / 1000
-    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).withColumns({"x": x, "xx": x * x, "w": percent_error_weight(VALUE)})
+    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).withColumns(
+        {"x": x, "xx": x * x, "w": percent_error_weight(VALUE)}
+    )
     fits = least_squares_by_group(rows, [VALUE], ["x", "xx"], ["yr"], weight="w").where("rank = 2").drop("n")
     counts = summarize(rows, ["yr"], n=F.count("w"), n_rejected=F.count_if(F.col("w").isNull()))
     return counts.join(fits, "yr", "left").selectExpr(
@@ -52,7 +58,9 @@ def percent_error_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def minibatch_descent(spark: SparkSession, data_dir: str, epochs: int = 5, batches: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+def minibatch_descent(
+    spark: SparkSession, data_dir: str, epochs: int = 5, batches: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit log value on the log areas by mini-batch gradient descent, and report the model after each epoch."""
     n, trace = descend_in_batches(_on_log_scale(homes(spark, data_dir)), VALUE, AREAS, epochs, batches, seed)
     return literal_table(
@@ -100,11 +108,15 @@ def protest_logistic(spark: SparkSession, data_dir: str, penalty: float = 9.0) -
         for name, fit in fits.items()
         for (term, estimate), error in zip(fit.model.coefficients.items(), fit.standard_errors)
     )
-    return literal_table(spark, rows, "model string, term string, n bigint, estimate double, std_error double, log_loss double")
+    return literal_table(
+        spark, rows, "model string, term string, n bigint, estimate double, std_error double, log_loss double"
+    )
 
 
 def probit_cauchit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model protests on log value and log areas with the probit and the cauchit link."""
     fits = _protest_fits(spark, data_dir, {link: Glm(link) for link in ("probit", "cauchit")})
-    rows = ((link, term, fit.n, b, -fit.loss) for link, fit in fits.items() for term, b in fit.model.coefficients.items())
+    rows = (
+        (link, term, fit.n, b, -fit.loss) for link, fit in fits.items() for term, b in fit.model.coefficients.items()
+    )
     return literal_table(spark, rows, "link string, term string, n bigint, estimate double, log_likelihood double")

@@ -1 +1,34 @@
 """Jobs on small grey images of signs, each a row of pixels."""
+
+from statloom.plans.images.classes import image_multiclass, image_random_forest, nearest_class_center, silhouette_scores
+from statloom.plans.images.components import (
+    image_nmf,
+    image_pca_extremes,
+    image_pca_reconstruction,
+    image_power_components,
+    sparse_pca,
+)
+from statloom.plans.images.similarity import (
+    image_kmeans,
+    image_neighbors_approx,
+    image_tsne,
+    image_umap,
+    spectral_clusters,
+)
+
+__all__ = [
+    "image_kmeans",
+    "image_multiclass",
+    "image_neighbors_approx",
+    "image_nmf",
+    "image_pca_extremes",
+    "image_pca_reconstruction",
+    "image_power_components",
+    "image_random_forest",
+    "image_tsne",
+    "image_umap",
+    "nearest_class_center",
+    "silhouette_scores",
+    "sparse_pca",
+    "spectral_clusters",
+]

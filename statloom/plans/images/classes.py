@@ -27,13 +27,22 @@ def nearest_class_center(spark: SparkSession, data_dir: str, gamma: float = 0.05
     def compare(pixels: np.ndarray) -> tuple[np.ndarray, ...]:
         x = pixels / FULL_INK
         nearest = squared_distances(x, centers).argmin(axis=1)
-        gaps, lengths = np.abs(x - centers[nearest]), np.linalg.norm(x, axis=1) * np.linalg.norm(centers, axis=1)[nearest]
+        gaps = np.abs(x - centers[nearest])
+        lengths = np.linalg.norm(x, axis=1) * np.linalg.norm(centers, axis=1)[nearest]
         distances = np.einsum("ij,ij->i", gaps, gaps), gaps.sum(axis=1), gaps.max(axis=1)
-        return labels[nearest], *distances, np.count_nonzero(x, axis=1), np.einsum("ij,ij->i", x, centers[nearest]), lengths
+        return (
+            labels[nearest],
+            *distances,
+            np.count_nonzero(x, axis=1),
+            np.einsum("ij,ij->i", x, centers[nearest]),
+            lengths,
+        )
 
     returns = """nearest_label int, sq_distance double, l1_distance double, max_distance double, n_nonzero int,
                  dot double, lengths double"""
-    compared = rows.where(F.lit(bool(means))).select("image_id", batch_function(compare, returns)("pixels").alias("measures"))
+    compared = rows.where(F.lit(bool(means))).select(
+        "image_id", batch_function(compare, returns)("pixels").alias("measures")
+    )
     return (
         compared.select("image_id", "measures.*")
         .selectExpr(
@@ -57,7 +66,11 @@ def image_multiclass(spark: SparkSession, data_dir: str, components: int = 50, p
     pca = fit_pca(train, "pixels", components)
     models = fit_multiclass(train, "label", pca.score_column("pixels"), l2=penalty * FULL_INK**2)
     for method, model in models.items():
-        test = model.before_projection("pixels", pca.center, pca.loadings).transform(test).withColumnRenamed("prediction", method)
+        test = (
+            model.before_projection("pixels", pca.center, pca.loadings).transform(test).withColumnRenamed(
+                "prediction", method
+            )
+        )
     predictions = pivot_longer(test.select("image_id", "label", *models), list(models), "method", "predicted")
     return predictions.select("method", "image_id", "label", "predicted")
 
@@ -70,7 +83,9 @@ def image_random_forest(
     estimator = RandomForestClassifier(numTrees=trees, maxDepth=10, maxBins=4, featureSubsetStrategy="sqrt", seed=seed)
     forest = fit_mllib(rows.where("split = 'train'"), "label", "pixels", estimator, "image_id")
     report(spark, output_dir, "pixel_importance", forest.importances.tolist())
-    return forest.transform(rows.where("split = 'test'")).selectExpr("image_id", "label", "prediction as predicted", "confidence")
+    return forest.transform(rows.where("split = 'test'")).selectExpr(
+        "image_id", "label", "prediction as predicted", "confidence"
+    )
 
 
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:

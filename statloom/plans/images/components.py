@@ -33,7 +33,9 @@ def image_pca_extremes(spark: SparkSession, data_dir: str, components: int = 2,
     u = F.try_divide("col", F.lit(model.singular_values)[F.col("pos")])
     scaled = checkpoint(scores.select((F.col("pos") + 1).alias("component"), "image_id", "label", u.alias("u")))
     sided = expand(scaled, side=["high", "low"]).withColumn("reach", F.expr("if(side = 'high', u, -u)"))
-    return top_k(sided, "reach", places, ["component", "side"]).select("component", "side", "image_id", "label", "u", "place")
+    return top_k(sided, "reach", places, ["component", "side"]).select(
+        "component", "side", "image_id", "label", "u", "place"
+    )
 
 
 def image_power_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
@@ -41,7 +43,9 @@ def image_power_components(spark: SparkSession, data_dir: str, components: int =
     model = pca.power_pca(images(spark, data_dir), "pixels", components)
     rows = (
         (number, pixel, loading, singular_value / FULL_INK, share)
-        for number, (loadings, singular_value, share) in enumerate(zip(model.loadings.T, model.singular_values, model.shares), 1)
+        for number, (loadings, singular_value, share) in enumerate(
+            zip(model.loadings.T, model.singular_values, model.shares), 1
+        )
         for pixel, loading in enumerate(loadings)
     )
     return literal_table(spark, rows, "component int, pixel int, loading double, singular_value double, share double")
@@ -62,7 +66,11 @@ def image_nmf(spark: SparkSession, data_dir: str, factors: int = 10) -> DataFram
     """Factor the images into non-negative patterns of pixels and non-negative weights of those patterns."""
     rows = images(spark, data_dir).where("array_min(pixels) >= 0")
     model = fit_nmf(rows, "pixels", factors)
-    patterns = (("pixel", pixel, number, value) for number, row in enumerate(model.patterns, 1) for pixel, value in enumerate(row))
+    patterns = (
+        ("pixel", pixel, number, value)
+        for number, row in enumerate(model.patterns, 1)
+        for pixel, value in enumerate(row)
+    )
     weights = rows.select("image_id", F.posexplode(model.weight_column("pixels")))
     return literal_table(spark, patterns, "kind string, item_id bigint, factor int, value double").union(
         weights.select(F.lit("image"), "image_id", F.col("pos") + 1, F.col("col") / FULL_INK)

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation.tuning import best_trial, cross_validate_logistic
-from statloom.features.scaling import standardize
+from statloom.features.scaling import fit_scaler, standardize
 from statloom.functions import all_of
 from statloom.functions.draws import md5_number
 from statloom.functions.numeric import is_finite
 from statloom.models.bayes import gaussian_classifier, poisson_classifier
+from statloom.models.forests import fit_mllib
 from statloom.models.glm import fit_glm, fit_svm
+from statloom.models.kernel import fit_kernel_features, radial
 from statloom.numerics.moments import moments_by_class
 from statloom.operators.sets import bind_rows
-from statloom.plans.schools.inputs import CORE_FEATURES, labelled_scores, passes, schools, scores_with_features
+from statloom.plans import DEFAULT_SEED
+from statloom.plans.schools.inputs import (
+    CORE_FEATURES,
+    labelled_scores,
+    passes,
+    schools,
+    scores_with_features,
+    train_and_test,
+)
 from statloom.sources.tables import literal_table, spread
 
 DISTRICT_FEATURES = ("percent_free_lunch", "percent_english_language_learners", "teacher_turnover_rate")
@@ -34,7 +45,10 @@ def logistic_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
         accuracy = test.agg(F.avg(((F.col("prediction") > 0.5) == passes()).cast("double"))).collect()[0][0]
     return literal_table(
         spark,
-        ((i, t.setting, 1 - t.validation_error, t is best, accuracy if t is best else None) for i, t in enumerate(trials)),
+        (
+            (i, t.setting, 1 - t.validation_error, t is best, accuracy if t is best else None)
+            for i, t in enumerate(trials)
+        ),
         "grid_index int, penalty double, cv_accuracy double, chosen boolean, test_accuracy double",
     )
 
@@ -44,7 +58,26 @@ def linear_svm(spark: SparkSession, data_dir: str, penalty: float = 0.5) -> Data
     train = standardize(scores_with_features(spark, data_dir, CORE_FEATURES, ["train"]), CORE_FEATURES)
     scored = fit_svm(train, passes(), CORE_FEATURES, penalty).transform(train)
     return scored.withColumn("label", F.when(passes(), 1).otherwise(-1)).selectExpr(
-        "assessment_id", "label", "prediction as score", "if(score > 0, 1, -1) as predicted", "label * score <= 1 as is_support"
+        "assessment_id",
+        "label",
+        "prediction as score",
+        "if(score > 0, 1, -1) as predicted",
+        "label * score <= 1 as is_support",
+    )
+
+
+def nonlinear_classifiers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Predict which test assessments pass, by a classification tree and by a kernel support vector machine."""
+    train, test = train_and_test(spark, data_dir, CORE_FEATURES)
+    scaler = fit_scaler(train, CORE_FEATURES)
+    train, test = (scaler.transform(rows).withColumn("passed", passes()) for rows in (train, test))
+    estimator = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=20, seed=seed)
+    tree = fit_mllib(train, "passed", CORE_FEATURES, estimator, "assessment_id")
+    margin = F.lit(None)
+    if basis := fit_kernel_features(train, CORE_FEATURES, radial(gamma=0.1), seed):
+        margin = fit_svm(train, "passed", basis.column(CORE_FEATURES), l2=0.5).model.score()
+    return tree.transform(test).select(
+        "assessment_id", "passed", F.col("prediction").alias("tree"), (margin > 0).alias("kernel_svm")
     )
 
 
@@ -57,14 +90,22 @@ def poisson_gamma_models(spark: SparkSession, data_dir: str) -> DataFrame:
         family: fit_glm(sized.where(is_finite(y) & allowed), y, features, family).if_identified()
         for family, y, allowed in (("poisson", counsellors, counsellors >= 0), ("gamma", funding, funding > 0))
     }
-    rows = ((family, term, fit.n, b, 2 * fit.loss) for family, fit in fits.items() for term, b in fit.model.coefficients.items())
+    rows = (
+        (family, term, fit.n, b, 2 * fit.loss)
+        for family, fit in fits.items()
+        for term, b in fit.model.coefficients.items()
+    )
     return literal_table(spark, rows, "family string, term string, n bigint, estimate double, deviance double")
 
 
 def gaussian_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each school's district type by Gaussian naive Bayes and by linear and quadratic discriminants."""
     rows = schools(spark, data_dir, DISTRICT_FEATURES)
-    classes = {name: sums for name, sums in moments_by_class(rows, DISTRICT_FEATURES, "district_type").items() if sums.n >= SMALLEST_CLASS}
+    classes = {
+        name: sums
+        for name, sums in moments_by_class(rows, DISTRICT_FEATURES, "district_type").items()
+        if sums.n >= SMALLEST_CLASS
+    }
     return bind_rows(
         *(
             gaussian_classifier(DISTRICT_FEATURES, classes, kind)

@@ -15,10 +15,14 @@ from statloom.models.linear import basis_regressions
 from statloom.models.local import local_polynomial
 from statloom.operators.sets import bind_rows
 from statloom.plans import DEFAULT_SEED
-from statloom.plans.schools.inputs import CORE_FEATURES, SCORE, TEST_SPLITS, passes, scores_with_features
+from statloom.plans.schools.inputs import CORE_FEATURES, SCORE, passes, scores_with_features, train_and_test
 
 FREE_LUNCH = "percent_free_lunch"
-EFFECT_NAMES = {FREE_LUNCH: "lunch_effect", "attendance_rate": "attendance_effect", "percent_with_disabilities": "disability_effect"}
+EFFECT_NAMES = {
+    FREE_LUNCH: "lunch_effect",
+    "attendance_rate": "attendance_effect",
+    "percent_with_disabilities": "disability_effect",
+}
 
 
 def partial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,18 +31,22 @@ def partial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     (model,) = basis_regressions(train, SCORE, [polynomial(CORE_FEATURES, 2, interactions=False)])
     x, (linear, square) = F.col("feature_value"), model.slopes.reshape(2, -1).tolist()
     own_terms = {name: a * x + b * x * x for name, a, b in zip(CORE_FEATURES, linear, square)}
-    return explanation.partial_effects(model, train, CORE_FEATURES).withColumn("contribution", recode("feature", own_terms))
+    return explanation.partial_effects(model, train, CORE_FEATURES).withColumn(
+        "contribution", recode("feature", own_terms)
+    )
 
 
 def local_regression(spark: SparkSession, data_dir: str, span: float = 0.75) -> DataFrame:
     """Smooth scores against free-lunch share by a local quadratic fit at every fifth percent."""
     train = scores_with_features(spark, data_dir, [FREE_LUNCH], ["train"])
-    return local_polynomial(train, SCORE, FREE_LUNCH, range(0, 101, 5), span=span).selectExpr("int(at) as x_value", "bandwidth", "fitted")
+    return local_polynomial(train, SCORE, FREE_LUNCH, range(0, 101, 5), span=span).selectExpr(
+        "int(at) as x_value", "bandwidth", "fitted"
+    )
 
 
 def spline_regression(spark: SparkSession, data_dir: str, degrees_of_freedom: int = 5) -> DataFrame:
-    """Fit a natural and an ordinary cubic spline in free-lunch share, with quantile knots, and predict the test rows."""
-    train, test = (scores_with_features(spark, data_dir, [FREE_LUNCH], splits) for splits in (["train"], TEST_SPLITS))
+    """Predict the test scores by a natural and an ordinary cubic spline in free-lunch share, with quantile knots."""
+    train, test = train_and_test(spark, data_dir, [FREE_LUNCH])
     bases = fit_splines(train, [(FREE_LUNCH, degrees_of_freedom, natural) for natural in (True, False)])
     natural, cubic = basis_regressions(train, SCORE, [basis.columns(FREE_LUNCH) for basis in bases])
     return test.select("assessment_id", natural.score().alias("natural_fit"), cubic.score().alias("cubic_fit"))
@@ -47,21 +55,27 @@ def spline_regression(spark: SparkSession, data_dir: str, degrees_of_freedom: in
 def additive_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit additive spline models of the score and of passing, and give each feature's effect on every test row."""
     features = list(EFFECT_NAMES)
-    train, test = (scores_with_features(spark, data_dir, features, splits) for splits in (["train"], TEST_SPLITS))
+    train, test = train_and_test(spark, data_dir, features)
     effects = [F.col(f"{feature}_effect").alias(name) for feature, name in EFFECT_NAMES.items()]
     return bind_rows(
         *(
             model.transform(test).select(
-                F.lit(family).alias("family"), "assessment_id", F.lit(float(model.intercept)).alias("intercept"), *effects, "prediction"
+                F.lit(family).alias("family"),
+                "assessment_id",
+                F.lit(float(model.intercept)).alias("intercept"),
+                *effects,
+                "prediction",
             )
             for family, model in fit_additive(train, {"gaussian": SCORE, "binomial": passes()}, features).items()
         )
     )
 
 
-def kernel_ridge(spark: SparkSession, data_dir: str, gamma: float = 0.05, penalty: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+def kernel_ridge(
+    spark: SparkSession, data_dir: str, gamma: float = 0.05, penalty: float = 1.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Predict the test scores by kernel ridge regression with a radial kernel on standardised features."""
-    train, test = (scores_with_features(spark, data_dir, CORE_FEATURES, splits) for splits in (["train"], TEST_SPLITS))
+    train, test = train_and_test(spark, data_dir, CORE_FEATURES)
     scaler = fit_scaler(train, CORE_FEATURES)
-    model = fit_kernel_ridge(scaler.transform(train), SCORE, CORE_FEATURES, "assessment_id", radial(gamma), penalty, seed)
+    model = fit_kernel_ridge(scaler.transform(train), SCORE, CORE_FEATURES, radial(gamma), penalty, seed)
     return model.transform(scaler.transform(test)).select("assessment_id", F.col(SCORE).alias("actual"), "prediction")

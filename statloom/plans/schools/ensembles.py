@@ -17,15 +17,25 @@ from statloom.models.linear import least_squares
 from statloom.models.trees import fit_boosted, fit_tree
 from statloom.operators.aggregates import summarize
 from statloom.plans import DEFAULT_SEED, report
-from statloom.plans.schools.inputs import CORE_FEATURES, EXAM_CATEGORIES, SCORE, schools, scores, scores_with_features
+from statloom.plans.schools.inputs import (
+    CORE_FEATURES,
+    EXAM_CATEGORIES,
+    SCORE,
+    schools,
+    scores,
+    scores_with_features,
+    train_and_test,
+)
 from statloom.session import checkpoint
 from statloom.sources.tables import literal_table
 
 
 def regression_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 4) -> DataFrame:
-    """Grow a regression tree on features that may be missing, report its rules, and place every assessment in a leaf."""
+    """Grow a regression tree on features with gaps, report its rules, and place every assessment in a leaf."""
     rows = scores(spark, data_dir).join(schools(spark, data_dir).select("school", *CORE_FEATURES), "school", "left")
-    tree = fit_tree(rows.where((F.col("split") == "train") & is_finite(SCORE)), SCORE, CORE_FEATURES, EXAM_CATEGORIES, depth)
+    tree = fit_tree(
+        rows.where((F.col("split") == "train") & is_finite(SCORE)), SCORE, CORE_FEATURES, EXAM_CATEGORIES, depth
+    )
     report(spark, output_dir, "tree_rules", [dict(zip(("leaf", "rule", "prediction"), leaf)) for leaf in tree.rules()])
     return tree.transform(rows).select("assessment_id", "leaf", "prediction")
 
@@ -45,14 +55,16 @@ def boosting_curve(spark: SparkSession, data_dir: str, trees: int = 50, rate: fl
     )
 
 
-def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit a linear model, a random forest and boosted trees, and compare their predictions on the private rows."""
-    train, test = (
-        scores_with_features(spark, data_dir, CORE_FEATURES, splits).dropna(subset=EXAM_CATEGORIES)
-        for splits in (["train", "public"], ["private"])
-    )
+    parts = train_and_test(spark, data_dir, CORE_FEATURES, ["train", "public"], ["private"])
+    train, test = (rows.dropna(subset=EXAM_CATEGORIES) for rows in parts)
     encoded = list(fit_design(train, CORE_FEATURES, EXAM_CATEGORIES).columns.values())
-    forest = RandomForestRegressor(numTrees=30, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed)
+    forest = RandomForestRegressor(
+        numTrees=30, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed
+    )
     models = {
         "linear": least_squares(train, SCORE, encoded),
         "forest": fit_mllib(train, SCORE, encoded, forest, "assessment_id"),
@@ -66,11 +78,17 @@ def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     return result
 
 
-def bias_variance_resampled(spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
+def bias_variance_resampled(
+    spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Split each public row's error into squared bias and variance, by refitting a linear model on resamples."""
-    train, held_out = (scores_with_features(spark, data_dir, CORE_FEATURES, [split]) for split in ("train", "public"))
-    parts = bag_least_squares(train, SCORE, CORE_FEATURES, "assessment_id", resamples, seed).bias_variance(held_out, SCORE)
-    return parts.selectExpr("assessment_id", f"{SCORE} as actual", "prediction as mean_prediction", "bias_sq", "variance", "mse")
+    train, held_out = train_and_test(spark, data_dir, CORE_FEATURES, test=["public"])
+    parts = bag_least_squares(
+        train, SCORE, CORE_FEATURES, "assessment_id", resamples, seed
+    ).bias_variance(held_out, SCORE)
+    return parts.selectExpr(
+        "assessment_id", f"{SCORE} as actual", "prediction as mean_prediction", "bias_sq", "variance", "mse"
+    )
 
 
 def bagging_out_of_bag(spark: SparkSession, data_dir: str, models: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -13,9 +13,9 @@ from statloom.functions import total
 from statloom.functions.numeric import finite
 from statloom.numerics.moments import correlations
 from statloom.operators.aggregates import histogram, n_distinct, summarize
-from statloom.operators.columns import of_type, resolve
+from statloom.operators.columns import derive, of_type, resolve
 from statloom.operators.profile import profile
-from statloom.operators.reshape import pivot_longer
+from statloom.operators.reshape import pivot_longer, pivot_wider
 from statloom.operators.sampling import bootstrap, sample_n, split
 from statloom.plans import DEFAULT_SEED
 from statloom.plans.schools.inputs import (
@@ -29,8 +29,10 @@ from statloom.plans.schools.inputs import (
     scores,
 )
 from statloom.session import run_folder
+from statloom.sources.delimited import repair_names
 from statloom.sources.tables import spread
 
+SUBGROUPS = ("All Pupils", "Girls", "Boys", "Low Income", "Not Low Income")
 THREE_WAY = {"train": 0.6, "validation": 0.2, "test": 0.2}
 
 
@@ -61,6 +63,17 @@ def score_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subgroup_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each school's mean training scores of the pupil subgroups side by side, with the gaps between them."""
+    train = labelled_scores(spark, data_dir, ["train"])
+    wide = pivot_wider(train, ["school"], "subgroup_name", SCORE, F.avg, levels=SUBGROUPS)
+    return derive(
+        wide.toDF(*repair_names(wide.columns)),
+        gender_gap=F.col("girls") - F.col("boys"),
+        income_gap=F.col("not_low_income") - F.col("low_income"),
+    )
+
+
 def enrollment_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each school's pupils by grade, with the grade's share and the pupils that no grade accounts for."""
     grades = ["pre_k", "k", *GRADES]
@@ -95,10 +108,14 @@ def three_way_split(
 
 def fixed_size_sample(spark: SparkSession, data_dir: str, size: int = 3_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random sample of an exact number of assessments."""
-    return sample_n(scores(spark, data_dir), "assessment_id", size, seed).select("assessment_id", "school", *EXAM_CATEGORIES, SCORE)
+    return sample_n(scores(spark, data_dir), "assessment_id", size, seed).select(
+        "assessment_id", "school", *EXAM_CATEGORIES, SCORE
+    )
 
 
-def bootstrap_standard_errors(spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
+def bootstrap_standard_errors(
+    spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Estimate each exam's pupil-weighted mean score, and its standard error by the bootstrap."""
     rows = labelled_scores(spark, data_dir, ["train"]).where("n_students > 0")
     pupils = F.col("n_students").cast("double")

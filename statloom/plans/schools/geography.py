@@ -41,7 +41,9 @@ def knn_regression(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1
     """Predict each school's free-lunch share as the mean of the nearest other schools that report theirs."""
     placed = _placed(spark, data_dir, "percent_free_lunch").withColumn("actual", finite("percent_free_lunch"))
     donors = placed.where("actual is not null")
-    nearest = knn_join(placed.select("school", *POSITION), donors, "school", POSITION, max(sizes), True, carry=["actual"])
+    nearest = knn_join(
+        placed.select("school", *POSITION), donors, "school", POSITION, max(sizes), True, carry=["actual"]
+    )
     means = knn_means(nearest, ["school"], "neighbor_actual", sizes)
     return expand(placed.select("school", "actual"), n_neighbors=sizes).join(means, ["school", "n_neighbors"], "left")
 
@@ -57,10 +59,15 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
         others.withColumn("neighbor_rank", F.expr("neighbor_rank + int(trains)")),
         placed.where("trains").selectExpr("*", "1 as neighbor_rank", "district_type as neighbor_district_type"),
     )
-    votes = knn_votes(voters, ["school", "district_type", "trains"], "neighbor_district_type", range(1, max_neighbors + 1))
+    votes = knn_votes(
+        voters, ["school", "district_type", "trains"], "neighbor_district_type", range(1, max_neighbors + 1)
+    )
     wrong = F.expr("double(prediction != district_type)")
     errors = {row[:2]: row.error for row in summarize(votes, ["n_neighbors", "trains"], error=F.avg(wrong)).collect()}
-    trials = [Trial(k, None, *(errors.get((k, side), math.nan) for side in (True, False))) for k in range(1, max_neighbors + 1)]
+    trials = [
+        Trial(k, None, *(errors.get((k, side), math.nan) for side in (True, False)))
+        for k in range(1, max_neighbors + 1)
+    ]
     best = best_trial(trials)
     return literal_table(
         spark,
@@ -72,7 +79,9 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
 def knn_decision_surface(spark: SparkSession, data_dir: str, neighbors: int = 3, steps: int = 100) -> DataFrame:
     """Map the district type that the nearest schools vote for, over a regular grid that covers all schools."""
     placed = _placed(spark, data_dir, "district_type").dropna()
-    x_low, x_high, y_low, y_high = placed.selectExpr("min(map_x)", "max(map_x)", "min(map_y)", "max(map_y)").collect()[0]
+    x_low, x_high, y_low, y_high = placed.selectExpr(
+        "min(map_x)", "max(map_x)", "min(map_y)", "max(map_y)"
+    ).collect()[0]
     points = grid(spark, x_index=range(steps + 1), y_index=range(steps + 1)).withColumns(
         {
             "school": F.col("x_index") * (steps + 1) + F.col("y_index"),
@@ -82,7 +91,9 @@ def knn_decision_surface(spark: SparkSession, data_dir: str, neighbors: int = 3,
     )
     voters = knn_join(points.dropna(), placed, "school", POSITION, neighbors, carry=["district_type"])
     votes = knn_votes(voters, ["school", "x_index", "y_index", *POSITION], "neighbor_district_type", [neighbors])
-    return votes.selectExpr("x_index", "y_index", "map_x as grid_x", "map_y as grid_y", "prediction as predicted", "votes")
+    return votes.selectExpr(
+        "x_index", "y_index", "map_x as grid_x", "map_y as grid_y", "prediction as predicted", "votes"
+    )
 
 
 def neighbor_components(spark: SparkSession, data_dir: str, neighbors: int = 4) -> DataFrame:
@@ -90,7 +101,9 @@ def neighbor_components(spark: SparkSession, data_dir: str, neighbors: int = 4)
     links = nearest_schools(spark, data_dir, neighbors).selectExpr("school as src", "neighbor as dst")
     # The only school of a table has no link, and is a component of its own.
     found = _placed(spark, data_dir).join(connected_components(links), F.col("school") == F.col("node"), "left")
-    return found.selectExpr("school", "coalesce(component, school) as component", "coalesce(component_size, 1) as component_size")
+    return found.selectExpr(
+        "school", "coalesce(component, school) as component", "coalesce(component_size, 1) as component_size"
+    )
 
 
 def density_clusters(spark: SparkSession, data_dir: str, radius: float = 1500.0, min_schools: int = 5) -> DataFrame:
@@ -98,7 +111,9 @@ def density_clusters(spark: SparkSession, data_dir: str, radius: float = 1500.0,
     return density.dbscan(_placed(spark, data_dir), "school", POSITION, radius, min_schools).drop(*POSITION)
 
 
-def single_linkage_cuts(spark: SparkSession, data_dir: str, heights: Sequence[int] = (500, 1000, 2000, 4000)) -> DataFrame:
+def single_linkage_cuts(
+    spark: SparkSession, data_dir: str, heights: Sequence[int] = (500, 1000, 2000, 4000)
+) -> DataFrame:
     """Cut the single-linkage hierarchy of school positions at several heights."""
     cuts = density.single_linkage_cuts(_placed(spark, data_dir), "school", POSITION, heights)
     return cuts.selectExpr("school", "int(height)", "cluster", "cluster_size")

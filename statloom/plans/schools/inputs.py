@@ -48,6 +48,21 @@ def schools_with_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools(spark, data_dir).join(read_table(spark, data_dir, "district_covariates"), "district", "left")
 
 
-def scores_with_features(spark: SparkSession, data_dir: str, features: Sequence[str], splits: Sequence[str]) -> DataFrame:
+def scores_with_features(
+    spark: SparkSession, data_dir: str, features: Sequence[str], splits: Sequence[str]
+) -> DataFrame:
     """The assessments of these splits that have a finite score, and a school with finite features."""
-    return labelled_scores(spark, data_dir, splits).join(schools(spark, data_dir, features).select("school", *features), "school")
+    known = schools(spark, data_dir, features).select("school", *features)
+    return labelled_scores(spark, data_dir, splits).join(known, "school")
+
+
+def train_and_test(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str],
+    train: Sequence[str] = ("train",),
+    test: Sequence[str] = TEST_SPLITS,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`scores_with_features` for the splits to learn from and for those to predict."""
+    rows = scores_with_features(spark, data_dir, features, ())
+    return rows.where(F.col("split").isin(*train)), rows.where(F.col("split").isin(*test))

@@ -36,7 +36,12 @@ def find_problems(scores: DataFrame, schools: DataFrame) -> DataFrame:
 def load_scores(spark: SparkSession, paths: str | list[str], schools: DataFrame, output_dir: str) -> DataFrame:
     """Load plain or compressed CSV files into the tables ``scores`` and ``quarantine``; returns the rows of both."""
     checked = checkpoint(find_problems(read_csv(spark, paths, SCORE_FILE_SCHEMA), schools))
-    tables = {"scores": checked.where("problem is null").drop("problem"), "quarantine": checked.where("problem is not null")}
+    tables = {
+        "scores": checked.where("problem is null").drop("problem"),
+        "quarantine": checked.where("problem is not null"),
+    }
     for name, table in tables.items():
         publish(spark, f"{output_dir}/{name}", table.write.parquet)
-    return bind_rows(*(spark.read.schema(table.schema).parquet(f"{output_dir}/{name}") for name, table in tables.items()))
+    return bind_rows(
+        *(spark.read.schema(table.schema).parquet(f"{output_dir}/{name}") for name, table in tables.items())
+    )

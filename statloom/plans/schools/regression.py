@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation import explanation
-from statloom.evaluation.tuning import best_trial, polynomial_curve, ridge_curve
+from statloom.evaluation.tuning import best_trial, cross_validate_moments, polynomial_curve, ridge_curve
+from statloom.features.scaling import standardize
+from statloom.functions.draws import md5_number
 from statloom.functions.numeric import clamp, positive_part, shrink, soft_threshold
 from statloom.models import penalized
 from statloom.models.descent import Schedule, descend
@@ -27,10 +30,17 @@ from statloom.plans.schools.inputs import (
     schools,
     schools_with_districts,
     scores_with_features,
+    train_and_test,
 )
 from statloom.sources.tables import literal_table
 
-SUBSET_CANDIDATES = ("n_pupils", "percent_economically_disadvantaged", "percent_homeless", "local_funding_per_pupil", *CORE_FEATURES)
+SUBSET_CANDIDATES = (
+    "n_pupils",
+    "percent_economically_disadvantaged",
+    "percent_homeless",
+    "local_funding_per_pupil",
+    *CORE_FEATURES,
+)
 LASSO_FEATURES = ("n_pupils", "percent_male", "percent_homeless", "percent_economically_disadvantaged", *CORE_FEATURES)
 OUTCOME_FEATURES = ("n_pupils", "percent_homeless", *CORE_FEATURES)
 OUTCOMES = ("percent_diploma", "percent_still_enrolled", "percent_dropout")
@@ -73,7 +83,9 @@ def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosed.select("assessment_id", "fitted", "residual", "leverage")
 
 
-def gradient_descent_trace(spark: SparkSession, data_dir: str, decay: float = 0.001, max_updates: int = 500) -> DataFrame:
+def gradient_descent_trace(
+    spark: SparkSession, data_dir: str, decay: float = 0.001, max_updates: int = 500
+) -> DataFrame:
     """Fit scores on standardised features by gradient descent with weight decay, and trace every update."""
     rows = _training_moments(spark, data_dir, CORE_FEATURES).standardized(slice(-1))
     trace = descend(CORE_FEATURES, rows, Schedule(decay=decay, max_updates=max_updates))
@@ -89,7 +101,9 @@ def ridge_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     names = resolve(schools(spark, data_dir), starts_with("percent_"))
     rows = scores_with_features(spark, data_dir, names, ["train", "public"])
     shares = [F.col(name) / 100 for name in names]
-    trials = ridge_curve(rows, SCORE, shares, F.col("split") == "train", [10 ** (-2 + index / 10) for index in range(41)])
+    trials = ridge_curve(
+        rows, SCORE, shares, F.col("split") == "train", [10 ** (-2 + index / 10) for index in range(41)]
+    )
     best = best_trial(trials)
     return literal_table(
         spark,
@@ -97,7 +111,8 @@ def ridge_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             (index, t.setting, np.linalg.norm(t.model.slopes), *t[2:], t.validation_error - t.train_error, t is best)
             for index, t in enumerate(trials)
         ),
-        "grid_index int, penalty double, slope_norm double, train_mse double, validation_mse double, gap double, is_best boolean",
+        """grid_index int, penalty double, slope_norm double, train_mse double, validation_mse double,
+           gap double, is_best boolean""",
     )
 
 
@@ -109,7 +124,10 @@ def polynomial_degree_curve(spark: SparkSession, data_dir: str, max_degree: int
     best = best_trial(trials)
     return literal_table(
         spark,
-        ((t.setting, math.comb(len(features) + t.setting, t.setting), t.train_error, t.validation_error, t is best) for t in trials),
+        (
+            (t.setting, math.comb(len(features) + t.setting, t.setting), t.train_error, t.validation_error, t is best)
+            for t in trials
+        ),
         "degree int, n_terms int, train_mse double, validation_mse double, is_best boolean",
     )
 
@@ -125,7 +143,9 @@ def subset_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, "method string, n_features int, features string, rss double")
 
 
-def elastic_net_path(spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0)) -> DataFrame:
+def elastic_net_path(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0)
+) -> DataFrame:
     """Fit the lasso, the elastic net and the weighted lasso to standardised features along a path of penalties."""
     sums = _training_moments(spark, data_dir, LASSO_FEATURES).standardized(slice(-1))
     mixes = {"lasso": (1.0, 0.0), "elastic_net": (0.5, 0.5), "weighted_lasso": (penalized.adaptive_weights(sums), 0.0)}
@@ -133,11 +153,29 @@ def elastic_net_path(spark: SparkSession, data_dir: str, penalties: Sequence[flo
         (name, penalty, term, estimate)
         for name, (l1, l2) in mixes.items()
         for penalty in penalties
-        for term, estimate in penalized.elastic_net(LASSO_FEATURES, sums, penalty * l1, penalty * l2).coefficients.items()
+        for term, estimate in penalized.elastic_net(
+            LASSO_FEATURES, sums, penalty * l1, penalty * l2
+        ).coefficients.items()
     )
     return literal_table(spark, rows, "model string, penalty double, term string, estimate double")
 
 
+def lasso_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Choose the lasso's penalty for standardised features by cross-validation on the training rows."""
+    train = standardize(scores_with_features(spark, data_dir, LASSO_FEATURES, ["train"]), LASSO_FEATURES)
+    fit, fold = partial(penalized.elastic_net, LASSO_FEATURES), md5_number("assessment_id") % folds
+    trials = cross_validate_moments(fit, np.geomspace(10, 0.001, 25), train, SCORE, LASSO_FEATURES, fold)
+    best = best_trial(trials)
+    return literal_table(
+        spark,
+        (
+            (t.setting, t.model and np.count_nonzero(t.model.slopes), t.train_error, t.validation_error, t is best)
+            for t in trials
+        ),
+        "penalty double, n_features int, train_mse double, cv_mse double, is_best boolean",
+    )
+
+
 def group_lasso(spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.01, 0.1, 0.5)) -> DataFrame:
     """Predict three outcomes of school leavers at once from one shared, sparse set of school features."""
     columns = [*OUTCOME_FEATURES, *OUTCOMES]
@@ -165,8 +203,10 @@ def difference_penalty_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, "model string, diff_order int, term string, estimate double")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Rank a linear model's features by how much its error on the public rows rises when each is shuffled."""
-    train, held_out = (scores_with_features(spark, data_dir, CORE_FEATURES, [split]) for split in ("train", "public"))
+    train, held_out = train_and_test(spark, data_dir, CORE_FEATURES, test=["public"])
     model, rows = least_squares(train, SCORE, CORE_FEATURES), held_out.select("assessment_id", SCORE, *CORE_FEATURES)
     return explanation.permutation_importance(model, rows, "assessment_id", SCORE, CORE_FEATURES, repeats, seed)

@@ -19,7 +19,13 @@ from statloom.reduction.impute import fit_imputer
 from statloom.reduction.pca import fit_pca
 from statloom.sources.tables import literal_table
 
-PCA_FEATURES = ("n_pupils", "percent_english_language_learners", "percent_homeless", "local_funding_per_pupil", *CORE_FEATURES)
+PCA_FEATURES = (
+    "n_pupils",
+    "percent_english_language_learners",
+    "percent_homeless",
+    "local_funding_per_pupil",
+    *CORE_FEATURES,
+)
 
 
 def _standardized(spark: SparkSession, data_dir: str, *also_finite: str) -> DataFrame:
@@ -52,10 +58,14 @@ def gaussian_mixture(spark: SparkSession, data_dir: str, components: int = 3, se
     features = CORE_FEATURES[:2]
     rows = schools(spark, data_dir, features)
     assigned = mixtures.gaussian_mixture(rows, "school", features, components, seed).assign(rows, features)
-    return assigned.selectExpr("school", *(f"memberships[{i}] as p{i + 1}" for i in range(components)), "cluster", "log_density")
+    return assigned.selectExpr(
+        "school", *(f"memberships[{i}] as p{i + 1}" for i in range(components)), "cluster", "log_density"
+    )
 
 
-def complete_linkage_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def complete_linkage_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Merge small groups of similar schools by complete linkage, and cut the hierarchy into a few clusters."""
     rows = _standardized(spark, data_dir)
     return build_hierarchy(rows, "school", CORE_FEATURES, seed).cut(rows, clusters).drop(*CORE_FEATURES)
@@ -63,10 +73,14 @@ def complete_linkage_clusters(spark: SparkSession, data_dir: str, clusters: int
 
 def kmedoids(spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick a few real schools as representatives under Manhattan distance, and assign every school to one."""
-    return medoids.kmedoids(_standardized(spark, data_dir), "school", CORE_FEATURES, clusters, seed).drop(*CORE_FEATURES)
+    return medoids.kmedoids(
+        _standardized(spark, data_dir), "school", CORE_FEATURES, clusters, seed
+    ).drop(*CORE_FEATURES)
 
 
-def consensus_clustering(spark: SparkSession, data_dir: str, clusters: int = 3, runs: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
+def consensus_clustering(
+    spark: SparkSession, data_dir: str, clusters: int = 3, runs: int = 50, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Measure how often each school shares a k-means cluster with its four neighbours on the map, across resamples."""
     rows = _standardized(spark, data_dir, *POSITION)
     placed = rows.select("school", *POSITION)

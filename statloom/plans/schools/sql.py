@@ -52,6 +52,16 @@ from (select *, {finite("percent_proficient")} as y from school_scores where spl
 left join school_covariates using (school) group by all
 """
 
+SUBGROUP_SCORE_TABLE = f"""
+with {_TRAIN}
+select school, avg(y) filter (subgroup_name = 'All Pupils') as all_pupils,
+       avg(y) filter (subgroup_name = 'Girls') as girls, avg(y) filter (subgroup_name = 'Boys') as boys,
+       avg(y) filter (subgroup_name = 'Low Income') as low_income,
+       avg(y) filter (subgroup_name = 'Not Low Income') as not_low_income,
+       girls - boys as gender_gap, not_low_income - low_income as income_gap
+from train group by school
+"""
+
 ENROLLMENT_LONG = """
 select school, grade, pupils, pupils / nullif(sum(pupils) over whole, 0) as share,
        (n_pupils - sum(pupils) over whole)::bigint as unaccounted
@@ -79,7 +89,8 @@ with joined as (
     select * replace (n_students::double as n_students)
     from school_scores left join school_covariates using (school) left join district_covariates using (district)
 ), numbers as (
-    from joined unpivot include nulls (raw for name in (n_students, percent_free_lunch, attendance_rate, percent_diploma))
+    from joined
+    unpivot include nulls (raw for name in (n_students, percent_free_lunch, attendance_rate, percent_diploma))
     select assessment_id, name, {finite("raw")} as x, if(split = 'train', x, null) as seen
 ), texts as (
     from joined unpivot (level for name in (subgroup_name, assessment_name, district_type))
@@ -147,7 +158,8 @@ from sized
 
 KNN_ERROR_CURVE = f"""
 with {_DISTANCES}, ranked as (
-    select school, label, row_number() over (partition by school order by school != neighbor, distance, neighbor) as turn
+    select school, label,
+           row_number() over (partition by school order by school != neighbor, distance, neighbor) as turn
     from distances where label is not null and md5(neighbor) >= '4' qualify turn <= 20
 ), votes as (
     select school, n_neighbors, label from (select *, unnest(range(1, 21))::int as n_neighbors from ranked)
@@ -171,7 +183,8 @@ bounds as (
            x0 + (x1 - x0) * x_index / 100 as grid_x, y0 + (y1 - y0) * y_index / 100 as grid_y
     from bounds
 ), voters as (
-    select spots.*, unnest(min_by(district_type, ((grid_x - map_x) ** 2 + (grid_y - map_y) ** 2, school), 3)) as predicted
+    select spots.*,
+           unnest(min_by(district_type, ((grid_x - map_x) ** 2 + (grid_y - map_y) ** 2, school), 3)) as predicted
     from spots, placed group by x_index, y_index, grid_x, grid_y
 )
 from (select *, count(*)::int as votes from voters group by all)

@@ -42,7 +42,9 @@ def flatten_readings(parsed: DataFrame) -> DataFrame:
         scalars={"fetched_at": "fetched_at", "response_id": "response_id"}
         | {name: F.col(name).try_cast("double") for name in LOCATION},
     )
-    typed = texts.withColumns({"reading_time": parse_datetime("reading_time"), "temperature": F.col("temperature").try_cast("double")})
+    typed = texts.withColumns(
+        {"reading_time": parse_datetime("reading_time"), "temperature": F.col("temperature").try_cast("double")}
+    )
     return keep_finite(typed.where("reading_time is not null"), [*LOCATION, "temperature"])
 
 

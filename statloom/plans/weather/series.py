@@ -22,7 +22,9 @@ CHUNK_MINUTES = 28 * 24 * 60
 
 
 def _with_lags(readings: DataFrame, hours: tuple[int, ...]) -> DataFrame:
-    return clock_lags(readings, "temperature", to_minutes("reading_time"), {f"lag_{n}": 60 * n for n in hours}, LOCATION)
+    return clock_lags(
+        readings, "temperature", to_minutes("reading_time"), {f"lag_{n}": 60 * n for n in hours}, LOCATION
+    )
 
 
 def temperature_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,9 @@ def temperature_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_running_median(spark: SparkSession, data_dir: str, width: int = 9) -> DataFrame:
     """Remove spikes from each location's series with a centred running median."""
     chunk = F.floor(to_minutes("reading_time") / CHUNK_MINUTES)
-    return running_median(latest_readings(spark, data_dir), "temperature", width, ["reading_time"], LOCATION, chunk=chunk)
+    return running_median(
+        latest_readings(spark, data_dir), "temperature", width, ["reading_time"], LOCATION, chunk=chunk
+    )
 
 
 def temperature_gap_fill(
@@ -54,7 +58,9 @@ def temperature_gap_fill(
     return timed.select(*READING_KEY, "temperature", "observed")
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, test_from: str = "2024-03-01 00:00", penalty: float = 1.0) -> DataFrame:
+def temperature_forecast(
+    spark: SparkSession, data_dir: str, test_from: str = "2024-03-01 00:00", penalty: float = 1.0
+) -> DataFrame:
     """Fit a ridge regression on lagged temperatures for every location, and test it on the later hours."""
     is_test = F.col("reading_time") >= F.lit(test_from).cast("timestamp_ntz")
     lagged = _with_lags(latest_readings(spark, data_dir), (1, 3, 24)).dropna(subset=LAGS)

@@ -22,7 +22,8 @@ _READINGS = f"readings as materialized (select * exclude (response_id, fetched_a
 
 
 def _hours_before(hours: int) -> str:
-    return f"max(temperature) over (series range between interval {hours} hour preceding and interval {hours} hour preceding)"
+    earlier = f"interval {hours} hour preceding"
+    return f"max(temperature) over (series range between {earlier} and {earlier})"
 
 
 WEATHER_CITY_READINGS = f"""

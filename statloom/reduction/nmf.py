@@ -17,7 +17,7 @@ SWEEPS = 25
 
 
 def _non_negative_fit(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """Solve gram @ b = products for b >= 0, in all columns at once, by sweeps over the rows (Cichocki and Phan 2009)."""
+    """Solve gram @ b = products for b >= 0, all columns at once, by sweeps over the rows (Cichocki and Phan 2009)."""
     b = np.maximum(np.linalg.pinv(gram, 1e-10, hermitian=True) @ products, 0)
     for row in np.tile(np.flatnonzero(np.diag(gram) > 0), SWEEPS):
         b[row] = np.maximum(b[row] + (products[row] - gram[row] @ b) / gram[row, row], 0)
@@ -40,7 +40,7 @@ class NmfModel:
 
 
 def fit_nmf(df: DataFrame, features: Features, k: int, tolerance: float = 2e-3, max_iterations: int = 200) -> NmfModel:
-    """Find ``k`` patterns for non-negative rows, until a pass lowers the squared error by less than the share ``tolerance``.
+    """Find ``k`` patterns for non-negative rows, until a pass cuts the squared error by a share below ``tolerance``.
 
     Each pass works out the rows' weights anew and sums what the update of the patterns needs, so nothing of the
     table's size is kept between passes. The start is the positive part of the leading singular vectors.

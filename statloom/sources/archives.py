@@ -81,7 +81,9 @@ def stack_periods(
     """Stack one table per period, reconciling drifting column names and tagging each row with its period."""
     return bind_rows(
         *(
-            table.toDF(*repair_names(table.columns)).withColumnsRenamed(dict(aliases or {})).withColumn(period, F.lit(tag))
+            table.toDF(*repair_names(table.columns)).withColumnsRenamed(dict(aliases or {})).withColumn(
+                period, F.lit(tag)
+            )
             for tag, table in tables.items()
         )
     )

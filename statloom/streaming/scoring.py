@@ -44,14 +44,18 @@ def score_assessments(
     saved = files.read_json(spark, model_path)
     features = list(saved["slopes"])
     model = LinearModel(features, saved["intercept"], np.array(list(saved["slopes"].values())))
-    assessments = arriving_files(spark, inbox, ASSESSMENT_SCHEMA, files_per_batch).where(F.col("split").isin(*TEST_SPLITS))
+    assessments = arriving_files(spark, inbox, ASSESSMENT_SCHEMA, files_per_batch).where(
+        F.col("split").isin(*TEST_SPLITS)
+    )
     completed = assessments.join(schools.select("school", *features), "school", "left").select(
         "assessment_id",
         total(finite(name).isNull().cast("int") for name in features).alias("n_imputed"),
         *(F.coalesce(finite(name), F.lit(saved["means"][name])).alias(name) for name in features),
     )
     predictions = model.transform(completed).select("assessment_id", "prediction", "n_imputed")
-    return start(predictions.writeStream.format("parquet").option("path", f"{output_dir}/predictions"), output_dir, interval)
+    return start(
+        predictions.writeStream.format("parquet").option("path", f"{output_dir}/predictions"), output_dir, interval
+    )
 
 
 def written_predictions(spark: SparkSession, output_dir: str) -> DataFrame:

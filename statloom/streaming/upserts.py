@@ -46,7 +46,9 @@ class UpsertTable:
         parts = [name for name in files.children(self.spark, self.path) if name[0].isdigit()]
         latest_snapshot = max((name for name in parts if name.endswith("snapshot")), default="")
         paths = [f"{self.path}/{name}" for name in parts if name >= latest_snapshot]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else literal_table(self.spark, [], self.schema)
+        return (
+            self.spark.read.schema(self.schema).parquet(*paths) if paths else literal_table(self.spark, [], self.schema)
+        )
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         rest = F.struct(*(name for name in rows.columns if name not in self.key))

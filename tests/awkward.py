@@ -45,9 +45,14 @@ ODD_BODIES = [
     json.dumps(_place(1.0, 1.0, ["2024-02-02T00:00"], [1.0])),
     json.dumps([_place(2.0, 2.0, ["2024-02-02T00:00"], [1.0])]) + " junk",
     json.dumps([_place(None, 2.0, ["2024-02-02T00:00"], [1.0]), {"latitude": 3.0, "longitude": 3.0}]),
-    json.dumps([_place(4, 4, ["2024-01-31T21:30", "2024-02-01T02:30", "2024-02-30T00:00", "2024-04-02T00:00"], [0, 5, 9, 7])]),
-    json.dumps([_place(5.0, 5.0, ["2024-03-10T02:00", "2024-03-31T02:00", "2024-03-31T03:00:00", None], [1.5, "n/a", 2, 3, 4])]),
-    " \n" + json.dumps([_place(0.0, 6.0, ["2024-02-05T00:00", "2024-02-05T00:00", "2024-02-05T03:00"], [1.0, 2.0, -4.0])]),
+    json.dumps(
+        [_place(4, 4, ["2024-01-31T21:30", "2024-02-01T02:30", "2024-02-30T00:00", "2024-04-02T00:00"], [0, 5, 9, 7])]
+    ),
+    json.dumps(
+        [_place(5.0, 5.0, ["2024-03-10T02:00", "2024-03-31T02:00", "2024-03-31T03:00:00", None], [1.5, "n/a", 2, 3, 4])]
+    ),
+    " \n"
+    + json.dumps([_place(0.0, 6.0, ["2024-02-05T00:00", "2024-02-05T00:00", "2024-02-05T03:00"], [1.0, 2.0, -4.0])]),
 ]
 
 
@@ -79,10 +84,14 @@ def write_awkward_copy(source: Path, target: Path) -> None:
             if "acct" in row and dice.random() < 0.05:
                 row.update(acct=f" {row['acct']}\n", yr=dice.choice([row["yr"], 2014, 2020]))
         if name == "weather_responses":
-            rows += [{"response_id": -n, "fetched_at": datetime(2024, 4, 1), "body": b} for n, b in enumerate(ODD_BODIES, 1)]
+            rows += [
+                {"response_id": -n, "fetched_at": datetime(2024, 4, 1), "body": b} for n, b in enumerate(ODD_BODIES, 1)
+            ]
         if not unique:
             rows += [row for row in dice.sample(rows, len(rows) // 20) if row.get("submission_id", 0) % 2 == 0]
         dice.shuffle(rows)
         (target / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], original.schema), target / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::3], original.schema), target / f"{name}.parquet" / f"{part}.parquet"
+            )

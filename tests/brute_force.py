@@ -48,6 +48,16 @@ def logistic(x, y, l2=0.0):
     return b
 
 
+def lasso(x, y, penalty):
+    """The intercept and slopes that minimise RSS / 2n + penalty * sum(|b|), by proximal gradient steps."""
+    gram, b = np.cov(np.column_stack([x, y]).T, ddof=0), np.zeros(x.shape[1])
+    step = 1 / np.linalg.eigvalsh(gram[:-1, :-1])[-1]
+    for _ in range(20_000):
+        b = b + step * (gram[:-1, -1] - gram[:-1, :-1] @ b)
+        b = np.sign(b) * np.maximum(np.abs(b) - step * penalty, 0)
+    return np.r_[y.mean() - x.mean(axis=0) @ b, b]
+
+
 def assert_lasso_optimal(force, slopes, penalties, tolerance):
     """The optimality conditions of a lasso, where ``force`` is minus the gradient of the smooth part."""
     penalties, used = np.broadcast_to(penalties, slopes.shape), slopes != 0

@@ -48,3 +48,11 @@ def data(request, spark):
     if request.param == "awkward":
         return request.getfixturevalue("awkward")
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging small shuffles into one task, so that small rows take the paths of large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

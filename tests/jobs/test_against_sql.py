@@ -2,33 +2,35 @@ import pytest
 
 from statloom.plans.competition import baselines, blending, scoring, uploads
 from statloom.plans.competition import sql as competition_sql
-from statloom.plans.documents import sql as documents_sql
 from statloom.plans.documents import words
-from statloom.plans.property import details, history, market, release, valuation
-from statloom.plans.property import sql as property_sql
+from statloom.plans.documents import sql as documents_sql
+from statloom.plans.housing import details, history, market, release, valuation
+from statloom.plans.housing import sql as housing_sql
 from statloom.plans.schools import classification, exploration, geography, regression
 from statloom.plans.schools import sql as schools_sql
 from statloom.plans.weather import readings, series
 from statloom.plans.weather import sql as weather_sql
 
 EXPECTED = {
-    history.assessment_history: property_sql.ASSESSMENT_HISTORY,
-    details.exterior_areas: property_sql.EXTERIOR_AREAS,
-    details.room_counts: property_sql.ROOM_COUNTS,
-    details.structure_attributes: property_sql.STRUCTURE_ATTRIBUTES,
-    details.building_details: property_sql.BUILDING_DETAILS,
-    release.property_release_run: property_sql.RELEASE_SIZES,
-    market.hot_neighborhoods: property_sql.HOT_NEIGHBORHOODS,
-    market.neighborhood_relative_values: property_sql.NEIGHBORHOOD_RELATIVE_VALUES,
-    market.neighborhood_top_values: property_sql.NEIGHBORHOOD_TOP_VALUES,
-    market.value_rank_bins: property_sql.VALUE_RANK_BINS,
-    market.account_turnover: property_sql.ACCOUNT_TURNOVER,
-    market.adjusted_rand: property_sql.ADJUSTED_RAND,
-    valuation.piecewise_linear: property_sql.PIECEWISE_LINEAR,
-    valuation.best_split: property_sql.BEST_SPLIT,
+    history.assessment_history: housing_sql.ASSESSMENT_HISTORY,
+    details.exterior_areas: housing_sql.EXTERIOR_AREAS,
+    details.room_counts: housing_sql.ROOM_COUNTS,
+    details.structure_attributes: housing_sql.STRUCTURE_ATTRIBUTES,
+    details.building_details: housing_sql.BUILDING_DETAILS,
+    release.property_release_run: housing_sql.RELEASE_SIZES,
+    market.hot_neighborhoods: housing_sql.HOT_NEIGHBORHOODS,
+    market.neighborhood_relative_values: housing_sql.NEIGHBORHOOD_RELATIVE_VALUES,
+    market.neighborhood_top_values: housing_sql.NEIGHBORHOOD_TOP_VALUES,
+    market.value_rank_bins: housing_sql.VALUE_RANK_BINS,
+    market.assessment_gap_fill: housing_sql.ASSESSMENT_GAP_FILL,
+    market.account_turnover: housing_sql.ACCOUNT_TURNOVER,
+    market.adjusted_rand: housing_sql.ADJUSTED_RAND,
+    valuation.piecewise_linear: housing_sql.PIECEWISE_LINEAR,
+    valuation.best_split: housing_sql.BEST_SPLIT,
     exploration.school_profile: schools_sql.SCHOOL_PROFILE,
     exploration.score_histogram: schools_sql.SCORE_HISTOGRAM,
     exploration.score_group_summary: schools_sql.SCORE_GROUP_SUMMARY,
+    exploration.subgroup_score_table: schools_sql.SUBGROUP_SCORE_TABLE,
     exploration.enrollment_long: schools_sql.ENROLLMENT_LONG,
     exploration.covariate_correlations: schools_sql.COVARIATE_CORRELATIONS,
     exploration.design_matrix: schools_sql.DESIGN_MATRIX,
@@ -43,6 +45,7 @@ EXPECTED = {
     baselines.county_mean_submission: competition_sql.COUNTY_MEAN_SUBMISSION,
     uploads.submission_parity: competition_sql.SUBMISSION_PARITY,
     uploads.submission_validation: competition_sql.SUBMISSION_VALIDATION,
+    uploads.upload_calendar: competition_sql.UPLOAD_CALENDAR,
     uploads.leaderboard_grades: competition_sql.LEADERBOARD_GRADES,
     scoring.subgroup_error_report: competition_sql.SUBGROUP_ERROR_REPORT,
     scoring.confusion_matrix: competition_sql.CONFUSION_MATRIX,

@@ -60,7 +60,9 @@ def stacking_rows(data):
     labelled = data.query("from school_scores where isfinite(percent_proficient)").set_index("assessment_id")
     rows = labelled.join(values.dropna(), how="inner")
     parts = (rows[rows.split == split] for split in ("public", "private"))
-    return list(values), *((p[values.columns].to_numpy(), p.percent_proficient.to_numpy(), p.subgroup_name) for p in parts)
+    return (
+        list(values), *((p[values.columns].to_numpy(), p.percent_proficient.to_numpy(), p.subgroup_name) for p in parts)
+    )
 
 
 def test_stacking_weights_meet_the_optimality_conditions(data):
@@ -86,7 +88,9 @@ def test_fair_stacking_meets_the_optimality_conditions(data):
         weights, intercept = fit.weight.to_numpy(), fit.intercept.iloc[0]
         residual = (y >= 50) - brute_force.sigmoid(intercept + x @ weights / 100)
         force, gap = residual @ x / 100 / len(y) - 0.002 * weights, weights @ bias
-        tension = penalty * np.sign(gap) if abs(gap) > 1e-9 else np.clip(force @ bias / (bias @ bias), -penalty, penalty)
+        tension = (
+            penalty * np.sign(gap) if abs(gap) > 1e-9 else np.clip(force @ bias / (bias @ bias), -penalty, penalty)
+        )
         assert_close(fit.bias, bias)
         assert_close(np.r_[residual.mean(), force], np.r_[0, tension * bias])
         flagged = pd.Series(intercept + x_new @ weights / 100 > 0, new_groups)

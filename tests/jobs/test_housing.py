@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statloom.plans.property import details, forecast, history, market, release, sql, valuation
+from statloom.plans.housing import details, forecast, history, market, release, sql, valuation
 from tests import brute_force
 from tests.jobs.inputs import aligned, homes
 from tests.support import Dataset, assert_close, assert_same_rows
@@ -29,7 +29,8 @@ def snapshot(folder):
 def test_release_splits_the_cohort_exactly_and_hides_the_answers(data, tmp_path):
     cohort = data.query(sql.ASSESSMENT_HISTORY)
     result = aligned(
-        data.run(release.competition_release, output_dir=str(tmp_path)), cohort.set_index(cohort.acct.map(pseudonym).rename("account"))
+        data.run(release.competition_release, output_dir=str(tmp_path)),
+        cohort.set_index(cohort.acct.map(pseudonym).rename("account")),
     )
     train = result.subset == "train"
     assert train.sum() == len(cohort) * 3 // 5
@@ -38,7 +39,11 @@ def test_release_splits_the_cohort_exactly_and_hides_the_answers(data, tmp_path)
     assert list(read_parts(tmp_path / "competitors/assessment_history_train")) == list(cohort)
     withheld = set(cohort) - set(read_parts(tmp_path / "competitors/assessment_history_test"))
     assert withheld == {"target", "assessed_2019", "building_value_2019", "land_value_2019"}
-    assert list(read_parts(tmp_path / "host/solution")) == list(read_parts(tmp_path / "host/example")) == ["ACCOUNT", "TARGET"]
+    assert (
+        list(read_parts(tmp_path / "host/solution"))
+        == list(read_parts(tmp_path / "host/example"))
+        == ["ACCOUNT", "TARGET"]
+    )
 
 
 def test_release_resumes_past_a_torn_stage_and_a_rerun_changes_nothing(spark, small, tmp_path):
@@ -102,7 +107,9 @@ def test_forecast_beats_the_mean_and_the_latest_value(data, tmp_path):
 def test_forecast_never_sees_the_answers_of_test_homes(spark, small, tmp_path):
     before = small.run(forecast.assessment_forecast).set_index("acct")
     hidden = f"yr = 2019 and trim(acct, ' \t') in {list(before.index[before.subset == 'test'])}"
-    changed = ", ".join(f"if({hidden}, 7 * {name} + 1, {name}) as {name}" for name in ("assessed_val", "bld_val", "land_val"))
+    changed = ", ".join(
+        f"if({hidden}, 7 * {name} + 1, {name}) as {name}" for name in ("assessed_val", "bld_val", "land_val")
+    )
     small.duck.sql(f"select * replace ({changed}) from real_acct").write_parquet(f"{tmp_path}/real_acct.parquet")
     for name in ("exterior", "fixtures", "building_res"):
         small.duck.table(name).write_parquet(f"{tmp_path}/{name}.parquet")
@@ -149,7 +156,10 @@ def test_percent_error_regression_solves_the_scaled_problem(spark, data):
 def test_minibatch_descent_nears_the_least_squares_error(data):
     logs = np.log(homes(data, ["assessed_val", *AREAS], POSITIVE)[[*AREAS, "assessed_val"]].to_numpy())
     result = data.run(valuation.minibatch_descent)
-    models = [*result[["intercept", "bld_slope", "land_slope"]].to_numpy(), brute_force.least_squares(logs[:, :2], logs[:, 2])]
+    models = [
+        *result[["intercept", "bld_slope", "land_slope"]].to_numpy(),
+        brute_force.least_squares(logs[:, :2], logs[:, 2]),
+    ]
     *errors, least = (np.mean((brute_force.with_ones(logs[:, :2]) @ b - logs[:, 2]) ** 2) for b in models)
     assert list(result.epoch) == list(range(6)) and set(result.n) == {len(logs)} and not models[0][1:].any()
     assert_close(result.mse, errors)
@@ -171,7 +181,9 @@ def test_robust_fits_are_within_a_thousandth_of_the_least_loss(data):
         b = result.loc[name, ["intercept", "bld_slope", "land_slope"]].to_numpy(float)
         assert result.n[name] == len(y)
         assert_close(result.mean_loss[name], loss(y - design @ b).mean())
-        assert result.mean_loss[name] <= 1.001 * brute_force.polish(lambda b, loss=loss: loss(y - design @ b).mean(), b, scales)
+        assert result.mean_loss[name] <= 1.001 * brute_force.polish(
+            lambda b, loss=loss: loss(y - design @ b).mean(), b, scales
+        )
 
 
 def protests(data):
@@ -188,7 +200,9 @@ def test_protest_models_are_optimal_under_their_penalties(data):
     assert_close(fits["plain"].estimate, brute_force.logistic(x, y))
     assert_close(fits["ridge"].estimate, brute_force.logistic(x, y, l2=9))
     lasso = fits["lasso"].estimate.to_numpy()
-    brute_force.assert_lasso_optimal((y - brute_force.sigmoid(design @ lasso)) @ design, lasso, np.array([0, 9, 9, 9]), 1e-5)
+    brute_force.assert_lasso_optimal(
+        (y - brute_force.sigmoid(design @ lasso)) @ design, lasso, np.array([0, 9, 9, 9]), 1e-5
+    )
     p = brute_force.sigmoid(design @ fits["plain"].estimate)
     assert_close(fits["plain"].std_error, np.sqrt(np.diag(np.linalg.inv(design.T * (p * (1 - p)) @ design))))
     assert fits["ridge"].std_error.isna().all() and fits["lasso"].std_error.isna().all()

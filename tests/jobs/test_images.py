@@ -46,7 +46,15 @@ def test_nearest_class_center_and_its_measures(data):
     gaps, dot, lengths = np.abs(x - c), (x * c).sum(axis=1), np.linalg.norm(x, axis=1) * np.linalg.norm(c, axis=1)
     radial, cosine = np.exp(-0.05 * (gaps**2).sum(axis=1)), dot / np.where(lengths > 0, lengths, np.nan)
     distances = (gaps**2).sum(axis=1), gaps.sum(axis=1), gaps.max(axis=1)
-    expected = [centers.index[nearest], *distances, (x != 0).sum(axis=1), cosine, (dot + 1) ** 2, radial, 2 - 2 * radial]
+    expected = [
+        centers.index[nearest],
+        *distances,
+        (x != 0).sum(axis=1),
+        cosine,
+        (dot + 1) ** 2,
+        radial,
+        2 - 2 * radial,
+    ]
     assert_close(aligned(data.run(classes.nearest_class_center), rows), np.column_stack(expected))
 
 
@@ -103,7 +111,9 @@ def test_spectral_clusters_cut_fewer_edges_than_the_labels(data):
     if len(rows) >= 900:
         nearest, found = brute_force.nearest_others(grey, 10)[0], clusters.to_numpy()
         assert clusters.nunique() == 10 and clusters.value_counts(normalize=True).min() >= 0.01
-        assert np.mean(found[nearest] != found[:, None]) <= np.nanmean(np.sign(np.abs(labels[nearest] - labels[:, None])))
+        assert np.mean(found[nearest] != found[:, None]) <= np.nanmean(
+            np.sign(np.abs(labels[nearest] - labels[:, None]))
+        )
 
 
 def test_tsne_keeps_similar_images_together(data):
@@ -130,7 +140,9 @@ def test_power_iteration_matches_the_singular_value_decomposition(data):
     (_, grey), result = images(data), data.run(components.image_power_components)
     _, values, vectors = np.linalg.svd((grey - grey.mean(axis=0)) / 255, full_matrices=False)
     assert_close(result.loading, signed(vectors[:3].T).T.ravel(), atol=1e-6)
-    assert_close(result[["singular_value", "share"]][::784], np.column_stack([values, values**2 / (values @ values)])[:3])
+    assert_close(
+        result[["singular_value", "share"]][::784], np.column_stack([values, values**2 / (values @ values)])[:3]
+    )
 
 
 def test_extreme_images_include_all_ties(spark, data):

@@ -81,13 +81,17 @@ def test_gaussian_mixture_has_converged_and_beats_one_normal(data):
 
     def density(weights):
         gaps, spread = x - np.average(x, 0, weights), np.cov(x.T, aweights=weights, ddof=0)
-        return np.exp(-(gaps @ np.linalg.inv(spread) * gaps).sum(axis=1) / 2) / (2 * np.pi * np.sqrt(np.linalg.det(spread)))
+        return np.exp(-(gaps @ np.linalg.inv(spread) * gaps).sum(axis=1) / 2) / (
+            2 * np.pi * np.sqrt(np.linalg.det(spread))
+        )
 
     assert_close(memberships.sum(axis=1), 1)
     assert list(result.cluster) == list(memberships.argmax(axis=1) + 1) and np.isfinite(result.log_density).all()
     if len(x) >= 500:
         assert result.log_density.mean() >= np.log(density(np.ones(len(x)))).mean() + 0.1
-        assert_close(result.log_density.mean(), np.log(sum(w.mean() * density(w) for w in memberships.T)).mean(), atol=0.01)
+        assert_close(
+            result.log_density.mean(), np.log(sum(w.mean() * density(w) for w in memberships.T)).mean(), atol=0.01
+        )
 
 
 def test_complete_linkage_cut_is_made_of_whole_tight_micro_clusters(data):
@@ -114,10 +118,14 @@ def test_no_swap_of_a_medoid_saves_three_percent(data):
 
 
 def test_consensus_shares_are_near_those_of_many_more_runs(data):
-    (rows, x), result, random = described(data, *POSITION), data.run(segments.consensus_clustering), np.random.default_rng(0)
+    (rows, x), result, random = described(data, *POSITION), data.run(
+        segments.consensus_clustering
+    ), np.random.default_rng(0)
     own, other = rows.index.get_indexer(result.school), rows.index.get_indexer(result.neighbor)
     nearest = brute_force.nearest_others(rows[POSITION].to_numpy(), 4)[0]
-    assert sorted(zip(own, other)) == sorted((school, neighbor) for school, row in enumerate(nearest) for neighbor in row)
+    assert sorted(zip(own, other)) == sorted(
+        (school, neighbor) for school, row in enumerate(nearest) for neighbor in row
+    )
     together = []
     for _ in range(300):
         copies = random.multinomial(len(x), np.full(len(x), 1 / len(x)))
@@ -130,16 +138,22 @@ def test_consensus_shares_are_near_those_of_many_more_runs(data):
 
 def test_principal_components_match_the_singular_value_decomposition(data):
     features, result = list(segments.PCA_FEATURES), data.run(segments.school_pca)
-    _, values, vectors = np.linalg.svd(standardized(schools(data, features)[features].to_numpy(float)), full_matrices=False)
+    _, values, vectors = np.linalg.svd(
+        standardized(schools(data, features)[features].to_numpy(float)), full_matrices=False
+    )
     shares = values**2 / np.sum(values**2)
     assert list(result.feature) == features * 8
     assert_close(result.loading, brute_force.signed(vectors.T).T.ravel())
     summary = np.column_stack([values, shares, np.cumsum(shares), np.cumsum(shares) - shares < 0.9])
-    assert_close(result[["singular_value", "share", "cumulative_share", "needed_for_90"]], np.repeat(summary, 8, axis=0))
+    assert_close(
+        result[["singular_value", "share", "cumulative_share", "needed_for_90"]], np.repeat(summary, 8, axis=0)
+    )
 
 
 def test_imputation_matches_refitting_the_whole_matrix(data):
-    cells = schools(data).filter(like="_average_class_size").where(np.isfinite).dropna(how="all").dropna(axis=1, how="all")
+    cells = (
+        schools(data).filter(like="_average_class_size").where(np.isfinite).dropna(how="all").dropna(axis=1, how="all")
+    )
     filled = cells.fillna(cells.mean()).to_numpy()
     for _ in range(20):
         left, values, right = np.linalg.svd(filled - filled.mean(axis=0), full_matrices=False)

@@ -20,7 +20,11 @@ def assert_marks_first_lowest(marks, errors):
 def test_split_has_exact_sizes_and_favours_no_rows(data):
     rows = data.query("from school_scores order by assessment_id").set_index("assessment_id")
     subsets, n = aligned(data.run(exploration.three_way_split), rows).subset, len(rows)
-    assert subsets.value_counts().to_dict() == {"train": n * 3 // 5, "validation": n // 5, "test": n - n * 3 // 5 - n // 5}
+    assert subsets.value_counts().to_dict() == {
+        "train": n * 3 // 5,
+        "validation": n // 5,
+        "test": n - n * 3 // 5 - n // 5,
+    }
     for grouping in (rows.split, rows.subgroup_name, np.arange(n) * 4 // n):
         for _, part in subsets.groupby(grouping):
             assert abs((part == "train").mean() - 0.6) <= 3 / np.sqrt(len(part))
@@ -36,7 +40,8 @@ def test_sample_has_its_size_and_leaves_rows_unchanged(data):
 
 def test_bootstrap_errors_agree_with_the_sandwich_formula(data):
     expected = data.query(
-        """select assessment_name, count(*) as n, any_value(mean) as mean, sqrt(sum((w * (y - mean)) ** 2)) / sum(w) as error
+        """select assessment_name, count(*) as n, any_value(mean) as mean,
+                  sqrt(sum((w * (y - mean)) ** 2)) / sum(w) as error
            from (select *, n_students as w, percent_proficient as y, sum(w * y) over exam / sum(w) over exam as mean
                  from school_scores where split = 'train' and isfinite(y) and w > 0
                  window exam as (partition by assessment_name)) group by assessment_name"""
@@ -82,7 +87,10 @@ def test_ridge_curve_matches_separate_fits(data):
     for row in result.itertuples():
         b = np.linalg.solve(centred.T @ centred + row.penalty * np.eye(18), y @ centred)
         errors = [np.mean((y.mean() + (u - x.mean(axis=0)) / 100 @ b - v) ** 2) for u, v in ((x, y), (x_new, y_new))]
-        assert_close([row.slope_norm, row.train_mse, row.validation_mse, row.gap], [np.linalg.norm(b), *errors, errors[1] - errors[0]])
+        assert_close(
+            [row.slope_norm, row.train_mse, row.validation_mse, row.gap],
+            [np.linalg.norm(b), *errors, errors[1] - errors[0]],
+        )
     assert_marks_first_lowest(result.is_best, result.validation_mse)
 
 
@@ -96,14 +104,20 @@ def test_polynomial_curve_matches_fits_in_another_basis(data):
         terms, new_terms = (np.polynomial.legendre.legvander2d(*points.T, [row.degree] * 2)[:, kept] for points in unit)
         b = np.linalg.lstsq(terms, y, rcond=1e-15)[0]
         assert row.n_terms == kept.sum()
-        assert_close([row.train_mse, row.validation_mse], [np.mean((terms @ b - y) ** 2), np.mean((new_terms @ b - y_new) ** 2)], rtol=1e-5)
+        assert_close(
+            [row.train_mse, row.validation_mse],
+            [np.mean((terms @ b - y) ** 2), np.mean((new_terms @ b - y_new) ** 2)],
+            rtol=1e-5,
+        )
     assert_marks_first_lowest(result.is_best, result.validation_mse)
 
 
 def test_subset_searches_match_refitting_every_subset(spark, data):
     names = sorted(regression.SUBSET_CANDIDATES)
     rows, _, y = scores(data, "train", names)
-    columns = {subset: rows[list(subset)].to_numpy(float) for size in range(1, 9) for subset in combinations(names, size)}
+    columns = {
+        subset: rows[list(subset)].to_numpy(float) for size in range(1, 9) for subset in combinations(names, size)
+    }
     rss = {subset: float(np.sum((y - with_ones(x) @ least_squares(x, y)) ** 2)) for subset, x in columns.items()}
     searches = {
         "best": (range(1, 9), (), lambda new, old: True),
@@ -113,7 +127,9 @@ def test_subset_searches_match_refitting_every_subset(spark, data):
     expected = []
     for method, (sizes, current, allowed) in searches.items():
         for size in sizes:
-            current = min((subset for subset in rss if len(subset) == size and allowed(set(subset), current)), key=rss.get)
+            current = min(
+                (subset for subset in rss if len(subset) == size and allowed(set(subset), current)), key=rss.get
+            )
             expected.append((method, size, ",".join(current), rss[current]))
     assert_same_rows(regression.subset_selection(spark, data.path), expected)
 
@@ -129,6 +145,21 @@ def test_elastic_net_path_meets_the_optimality_conditions(data):
         brute_force.assert_lasso_optimal((y - x @ b) @ x / len(y) - penalty * l2 * b, b, penalty * l1, 1e-8)
 
 
+def folds_of(rows):
+    return np.array([int(hashlib.md5(name.encode()).hexdigest()[:8], 16) % 5 for name in rows.index])
+
+
+def test_lasso_cross_validation_matches_separate_fits_per_fold(data):
+    rows, x, y = scores(data, "train", regression.LASSO_FEATURES)
+    x, folds, result = standardized(x), folds_of(rows), data.run(regression.lasso_cross_validation)
+    for row in result[::6].itertuples():
+        fits = [brute_force.lasso(x[folds != n], y[folds != n], row.penalty) for n in range(5)]
+        errors = [np.mean((with_ones(x) @ b - y)[folds == n] ** 2) for n, b in enumerate(fits)]
+        assert_close(row.cv_mse, np.mean(errors))
+        assert row.n_features == np.count_nonzero(brute_force.lasso(x, y, row.penalty)[1:])
+    assert_marks_first_lowest(result.is_best, result.cv_mse)
+
+
 def test_group_lasso_meets_the_optimality_conditions(data):
     columns = [*regression.OUTCOME_FEATURES, *regression.OUTCOMES]
     x, y = np.hsplit(standardized(schools(data, columns)[columns].to_numpy(float)), [6])
@@ -152,7 +183,9 @@ def test_difference_penalties_meet_the_optimality_conditions(data):
         force, steps = (y - with_ones(x) @ b) @ with_ones(x) / len(y), contrasts @ b[1:]
         tension = np.linalg.lstsq(contrasts.T, force[1:])[0]
         assert_close(force, np.r_[0, tension @ contrasts], atol=1e-7)
-        expected = 100 * steps if name == "ridge" else np.where(np.abs(steps) > 1e-10, np.sign(steps), tension.clip(-1, 1))
+        expected = (
+            100 * steps if name == "ridge" else np.where(np.abs(steps) > 1e-10, np.sign(steps), tension.clip(-1, 1))
+        )
         assert_close(tension, expected, atol=1e-7)
 
 
@@ -162,7 +195,10 @@ def test_permutation_importance_is_near_its_expectation(data):
     residual, slopes = y_new - with_ones(x_new) @ b, b[1:]
     expected = 2 * slopes**2 * x_new.var(axis=0) + 2 * slopes * (residual @ (x_new - x_new.mean(axis=0))) / len(y_new)
     assert_close(result.base_mse, np.mean(residual**2))
-    assert (np.abs(result.importance - expected) <= 5 * np.abs(slopes) * x_new.std(axis=0) * y_new.std() / np.sqrt(len(y_new))).all()
+    assert (
+        np.abs(result.importance - expected)
+        <= 5 * np.abs(slopes) * x_new.std(axis=0) * y_new.std() / np.sqrt(len(y_new))
+    ).all()
 
 
 def test_partial_effects_follow_the_quadratic_fit(data):
@@ -192,7 +228,9 @@ def test_splines_match_constrained_piecewise_cubics(data):
     result = aligned(data.run(curves.spline_regression), rows)
 
     def cubic(points, knots, derivative=0):
-        powers = np.polynomial.polynomial.polyval(points[:, 0], np.polynomial.polynomial.polyder(np.eye(4), derivative)).T
+        powers = np.polynomial.polynomial.polyval(
+            points[:, 0], np.polynomial.polynomial.polyder(np.eye(4), derivative)
+        ).T
         return np.hstack([powers, [1, 3, 6][derivative] * np.maximum(points - knots, 0) ** (3 - derivative)])
 
     knots = np.unique(np.quantile(u, [1 / 3, 2 / 3]))
@@ -213,7 +251,9 @@ def test_additive_models_add_up_and_beat_linear_ones(data):
     for effect, values in zip(effects, x_new.T):
         assert (gaussian[effect].groupby(values).nunique() == 1).all()
     if len(train) >= 2000:
-        assert np.mean((gaussian.prediction - y_new) ** 2) < np.mean((with_ones(x_new) @ least_squares(x, y) - y_new) ** 2)
+        assert np.mean((gaussian.prediction - y_new) ** 2) < np.mean(
+            (with_ones(x_new) @ least_squares(x, y) - y_new) ** 2
+        )
         plain = with_ones(x_new) @ brute_force.logistic(x, y >= 50)
         assert brute_force.log_loss(y_new >= 50, log_odds) < brute_force.log_loss(y_new >= 50, plain)
 
@@ -221,7 +261,9 @@ def test_additive_models_add_up_and_beat_linear_ones(data):
 def test_kernel_ridge_is_close_to_the_exact_solution(data):
     (_, x, y), (rows, x_new, y_new) = scores(data, "train"), scores(data, "public private")
     points, index, copies = np.unique(standardized(x), axis=0, return_inverse=True, return_counts=True)
-    kernel, new_kernel = (np.exp(-0.05 * brute_force.squared_distances(a, points)) for a in (points, standardized(x_new, x)))
+    kernel, new_kernel = (
+        np.exp(-0.05 * brute_force.squared_distances(a, points)) for a in (points, standardized(x_new, x))
+    )
     exact = new_kernel @ np.linalg.solve(kernel + np.diag(1 / copies), np.bincount(index, y) / copies)
     result = aligned(data.run(curves.kernel_ridge), rows)
     assert_close(result.actual, y_new)
@@ -230,23 +272,30 @@ def test_kernel_ridge_is_close_to_the_exact_solution(data):
 
 def test_cross_validation_matches_separate_fits_per_fold(data):
     (rows, x, y), (_, x_new, y_new) = scores(data, "train public"), scores(data, "private")
-    folds = np.array([int(hashlib.md5(name.encode()).hexdigest()[:8], 16) % 5 for name in rows.index])
+    folds = folds_of(rows)
     result = data.run(classification.logistic_cross_validation)
     (chosen,) = np.flatnonzero(result.chosen)
     assert_close(result.penalty, np.geomspace(1e-2, 1e6, 100))
     assert result.cv_accuracy[chosen] == result.cv_accuracy.max() and result.test_accuracy.count() == 1
 
     def accuracy(fitted, penalty, x_test, y_test):
-        return np.mean((with_ones(x_test) @ brute_force.logistic(x[fitted], y[fitted] >= 50, penalty) > 0) == (y_test >= 50))
+        return np.mean(
+            (with_ones(x_test) @ brute_force.logistic(x[fitted], y[fitted] >= 50, penalty) > 0) == (y_test >= 50)
+        )
 
     for row in result.iloc[[chosen, *range(0, 100, 9)]].itertuples():
-        assert_close(row.cv_accuracy, np.mean([accuracy(folds != n, row.penalty, x[folds == n], y[folds == n]) for n in range(5)]))
+        assert_close(
+            row.cv_accuracy,
+            np.mean([accuracy(folds != n, row.penalty, x[folds == n], y[folds == n]) for n in range(5)]),
+        )
     assert_close(result.test_accuracy[chosen], accuracy(folds >= 0, result.penalty[chosen], x_new, y_new))
 
 
 def test_support_vector_machine_is_near_its_minimum(data):
     rows, x, y = scores(data, "train")
-    result, design, label = aligned(data.run(classification.linear_svm), rows), with_ones(standardized(x)), np.where(y >= 50, 1, -1)
+    result = aligned(data.run(classification.linear_svm), rows)
+    design = with_ones(standardized(x))
+    label = np.where(y >= 50, 1, -1)
     b = np.linalg.lstsq(design, result.score)[0]
 
     def objective(b):
@@ -258,15 +307,30 @@ def test_support_vector_machine_is_near_its_minimum(data):
     assert objective(b) <= 1.001 * brute_force.polish(objective, b, np.eye(5))
 
 
+def test_nonlinear_classifiers_hold_up_on_unseen_rows(data):
+    (_, x, y), (rows, x_new, y_new) = scores(data, "train"), scores(data, "public private")
+    result = aligned(data.run(classification.nonlinear_classifiers), rows)
+    linear = np.mean((with_ones(x_new) @ brute_force.logistic(x, y >= 50) > 0) == (y_new >= 50))
+    assert list(result.passed) == list(y_new >= 50) and result.notna().all(axis=None)
+    for model in ("tree", "kernel_svm") if len(y) >= 2000 else ():
+        assert np.mean(result[model] == result.passed) >= linear - 0.01
+
+
 def test_poisson_and_gamma_fits_solve_their_score_equations(data):
     result = data.run(classification.poisson_gamma_models)
-    for family, response, allowed in (("poisson", "number_of_counselors", ">= 0"), ("gamma", "local_funding_per_pupil", "> 0")):
+    for family, response, allowed in (
+        ("poisson", "number_of_counselors", ">= 0"),
+        ("gamma", "local_funding_per_pupil", "> 0"),
+    ):
         rows = schools(data, ["percent_free_lunch", response], f"n_pupils > 0 and {response} {allowed}")
-        design, y = with_ones(np.column_stack([np.log(rows.n_pupils), rows.percent_free_lunch])), rows[response].to_numpy()
+        design = with_ones(np.column_stack([np.log(rows.n_pupils), rows.percent_free_lunch]))
+        y = rows[response].to_numpy()
         fit = result[result.family == family]
         mean = np.exp(design @ fit.estimate)
         ratio = np.log(np.where(y > 0, y, 1) / mean)
-        residual, deviance = (y - mean, y * ratio - y + mean) if family == "poisson" else (y / mean - 1, y / mean - 1 - ratio)
+        residual, deviance = (
+            (y - mean, y * ratio - y + mean) if family == "poisson" else (y / mean - 1, y / mean - 1 - ratio)
+        )
         assert set(fit.n) == {len(y)}
         assert_close(residual @ design, 0, atol=1e-6)
         assert_close(fit.deviance, 2 * deviance.sum())
@@ -278,11 +342,18 @@ def test_gaussian_classifiers_follow_bayes_rule(data):
     classes = {name: x[members] for name, members in rows.groupby("district_type").indices.items() if len(members) >= 5}
     own = [np.cov(members.T, ddof=0) for members in classes.values()]
     pooled = np.average(own, 0, list(map(len, classes.values())))
-    for model, spreads in {"qda": own, "lda": [pooled] * len(own), "naive": [np.diag(np.diag(pooled))] * len(own)}.items():
+    for model, spreads in {
+        "qda": own,
+        "lda": [pooled] * len(own),
+        "naive": [np.diag(np.diag(pooled))] * len(own),
+    }.items():
         logs = []
         for members, spread in zip(classes.values(), spreads):
             gaps = x - members.mean(axis=0)
-            logs.append(np.log(len(members)) - (np.log(np.linalg.det(spread)) + (gaps @ np.linalg.inv(spread) * gaps).sum(axis=1)) / 2)
+            logs.append(
+                np.log(len(members))
+                - (np.log(np.linalg.det(spread)) + (gaps @ np.linalg.inv(spread) * gaps).sum(axis=1)) / 2
+            )
         decided = aligned(result[result.model == model], rows)
         assert list(decided.predicted) == [list(classes)[best] for best in np.argmax(logs, axis=0)]
         assert_close(decided.posterior, np.exp(np.max(logs, axis=0) - np.logaddexp.reduce(logs)))
@@ -315,9 +386,13 @@ def test_boosting_tracks_boosting_with_exact_cuts(data):
 
 def test_ensembles_beat_the_linear_model(data, tmp_path):
     known = "subgroup_name is not null and assessment_name is not null"
-    (train, x, y), (rows, x_new, y_new) = scores(data, "train public", where=known), scores(data, "private", where=known)
+    (train, x, y), (rows, x_new, y_new) = scores(data, "train public", where=known), scores(
+        data, "private", where=known
+    )
     levels = [(name, level) for name in ("subgroup_name", "assessment_name") for level in sorted(set(train[name]))[1:]]
-    design, new_design = (np.column_stack([u, *(part[n] == level for n, level in levels)]) for part, u in ((train, x), (rows, x_new)))
+    design, new_design = (
+        np.column_stack([u, *(part[n] == level for n, level in levels)]) for part, u in ((train, x), (rows, x_new))
+    )
     result = aligned(data.run(ensembles.model_comparison, output_dir=str(tmp_path)), rows)
     rmse = {name: np.sqrt(np.mean((result[name].to_numpy() - y_new) ** 2)) for name in ("linear", "forest", "boosted")}
     assert_close(result.linear, with_ones(new_design) @ least_squares(design, y))
@@ -342,4 +417,6 @@ def test_out_of_bag_error_is_an_honest_estimate(data):
     result = aligned(data.run(ensembles.bagging_out_of_bag), rows)
     assert_close(result.oob_loss, (result.oob_prediction - y) ** 2)
     assert 17.5 <= result.n_out.mean() <= 19.3
-    assert len(y) < 2000 or 0.99 <= result.oob_loss.mean() / np.mean((with_ones(x) @ least_squares(x, y) - y) ** 2) <= 1.1
+    assert (
+        len(y) < 2000 or 0.99 <= result.oob_loss.mean() / np.mean((with_ones(x) @ least_squares(x, y) - y) ** 2) <= 1.1
+    )

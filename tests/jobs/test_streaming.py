@@ -28,7 +28,9 @@ def stream_with_a_crash(data, name, folder, start, resend=False):
 
 def test_readings_table_ends_up_as_the_batch_result(spark, awkward, tmp_path):
     output = str(tmp_path)
-    stream_with_a_crash(awkward, "weather_responses", tmp_path, lambda inbox: weather.maintain_readings(spark, inbox, output, 1), True)
+    stream_with_a_crash(
+        awkward, "weather_responses", tmp_path, lambda inbox: weather.maintain_readings(spark, inbox, output, 1), True
+    )
     awkward.check(weather.current_readings(spark, output), LATEST_READINGS)
     unreadable = "select distinct * from weather_responses where try(json_type(body)) is distinct from 'ARRAY'"
     awkward.check(weather.unreadable_responses(spark, output), unreadable)
@@ -45,12 +47,21 @@ def test_public_scores_count_no_line_twice(spark, awkward, tmp_path):
 
 
 def test_every_test_assessment_is_scored_once_by_the_saved_model(spark, awkward, tmp_path):
-    schools, output, model = read_table(spark, awkward.path, "school_covariates"), str(tmp_path), f"{tmp_path}/model.json"
+    schools = read_table(spark, awkward.path, "school_covariates")
+    output = str(tmp_path)
+    model = f"{tmp_path}/model.json"
     scoring.train_score_model(spark, awkward.path, model)
-    stream_with_a_crash(awkward, "school_scores", tmp_path, lambda inbox: scoring.score_assessments(spark, inbox, schools, model, output, 1))
+    stream_with_a_crash(
+        awkward,
+        "school_scores",
+        tmp_path,
+        lambda inbox: scoring.score_assessments(spark, inbox, schools, model, output, 1),
+    )
 
     _, x, y = scores(awkward, "train")
-    rows = awkward.query("from school_scores left join school_covariates using (school) where split != 'train'").set_index("assessment_id")
+    rows = awkward.query(
+        "from school_scores left join school_covariates using (school) where split != 'train'"
+    ).set_index("assessment_id")
     result, known = aligned(fetch(scoring.written_predictions(spark, output)), rows), np.isfinite(rows[CORE])
     assert list(result.n_imputed) == list((~known).sum(axis=1))
     assert_close(result.prediction, with_ones(np.where(known, rows[CORE], x.mean(axis=0))) @ least_squares(x, y))
@@ -64,4 +75,7 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     for number in (0, 1, 2, 2, 3):
         stored.upsert(table(spark, schema, *batches[number]), number)
     assert_same_rows(stored.read(), [("a", 2, "new"), ("b", 2, "second"), ("c", 1, "only")])
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"000000000002-snapshot", "000000000003-changes"}
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {
+        "000000000002-snapshot",
+        "000000000003-changes",
+    }

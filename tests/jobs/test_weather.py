@@ -9,7 +9,9 @@ from tests.support import assert_close, assert_same_rows
 
 def test_unreadable_responses_are_counted(spark, awkward, tmp_path):
     readings.weather_city_readings(spark, awkward.path, str(tmp_path))
-    unreadable = awkward.query("select distinct response_id from weather_responses where try(json_type(body)) is distinct from 'ARRAY'")
+    unreadable = awkward.query(
+        "select distinct response_id from weather_responses where try(json_type(body)) is distinct from 'ARRAY'"
+    )
     assert json.loads((tmp_path / "unreadable_responses.json").read_text()) == len(unreadable)
 
 
@@ -19,7 +21,10 @@ def test_main_pattern_matches_the_singular_value_decomposition(data):
     _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
     loadings = vectors[0] * (-1 if vectors[0, 0] < 0 else 1)
     result = data.run(readings.temperature_main_pattern).set_index(["kind", "item"]).value.sort_index()
-    assert list(result["loading"].index) == list(cells) and list(result["score"].index) == list(cells.index.strftime("%Y-%m-%dT%H:%M"))
+    assert (
+        list(result["loading"].index) == list(cells)
+        and list(result["score"].index) == list(cells.index.strftime("%Y-%m-%dT%H:%M"))
+    )
     assert_close(result["eigenvalue", "pc1"], values[0] ** 2)
     assert_close(result["loading"], loadings)
     assert_close(result["score"], matrix @ loadings)
