@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions import quoted
 from statloom.functions.text import words
-from statloom.operators.aggregates import summarize
+from statloom.numerics.arrow import in_blocks
 from statloom.operators.joins import semi_join
 
 
 def word_counts(documents: DataFrame, key: str, text: str, vocabulary: DataFrame | None = None) -> DataFrame:
-    """``(key, word, n)`` for every word of every document, or for those in a table with a column ``word``."""
-    counts = summarize(documents.select(key, F.explode(words(text)).alias("word")), [key, "word"], n=F.count("*"))
+    """``(key, word, n)`` for every word of every document, or for those in a table with a column ``word``.
+
+    A document's words all lie in one row, so they are counted where they are; ``groupBy`` would shuffle the corpus.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, lists in (part for batch in batches for part in in_blocks(batch.columns)):
+            uses = pa.table({key: keys.take(pc.list_parent_indices(lists)), "word": lists.flatten()})
+            tally = uses.group_by([key, "word"], use_threads=False).aggregate([([], "count_all")])
+            yield from tally.rename_columns([key, "word", "n"]).to_batches()
+
+    schema = f"{quoted(key)} {dict(documents.dtypes)[key]}, word string, n bigint"
+    counts = documents.select(key, words(text)).mapInArrow(count, schema)
     return counts if vocabulary is None else semi_join(counts, vocabulary, ["word"])
 
 

@@ -17,7 +17,7 @@ from statloom.models.linear import INVERSE_LINKS, LinearModel, through_means
 from statloom.numerics import quadratic
 from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.moments import Moments, block_moments, merge_moments
-from statloom.numerics.selection import block_quantiles
+from statloom.numerics.selection import block_quantiles, tail_heavy_shares
 from statloom.numerics.special import expit
 
 LINKS = {"gaussian": "identity", "binomial": "logit"}

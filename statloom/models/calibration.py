@@ -11,13 +11,12 @@ from statloom.evaluation.classification import outcome_counts
 from statloom.functions import ColumnOrName
 from statloom.numerics.quadratic import warn_unsettled
 from statloom.operators.aggregates import summarize
-from statloom.operators.joins import attach, inner_join
+from statloom.operators.joins import attach
 from statloom.operators.ordering import running_totals
 from statloom.session import checkpoint
 
 MAX_STEPS = 100
 STEP_TOLERANCE = 1e-6
-MAX_BROADCAST_GROUPS = 100_000
 
 
 def break_even(false_positive_cost: float, false_negative_cost: float) -> float:
@@ -68,14 +67,10 @@ def platt_scale(df: DataFrame, positive: ColumnOrName, score: ColumnOrName, by:
     """
     counts = checkpoint(outcome_counts(df, positive, score, by))
     state = checkpoint(_starting_curves(counts, by))
-    few_groups = state.count() <= MAX_BROADCAST_GROUPS
     for _ in range(MAX_STEPS):
         if state.where("not done").isEmpty():
             break
-        known = F.broadcast(state) if few_groups else state
-        state = checkpoint(
-            _newton_step(inner_join(counts, known, by) if by else attach(counts, state, by), state.columns)
-        )
+        state = checkpoint(_newton_step(attach(counts, state, by), state.columns))
     else:
         warn_unsettled("Platt scaling", MAX_STEPS)
     return state.selectExpr(*by, "n_fit", "a - b * center / scale as intercept", "b / scale as slope")

@@ -120,7 +120,9 @@ def fit_robust(
     return {name: as_fit(features, solution) for name, solution in zip(named_losses, solutions)}
 
 
-def fit_svm(train: DataFrame, positive: ColumnOrName, features: Features, l2: float) -> GlmFit:
+def fit_svm(
+    train: DataFrame, positive: ColumnOrName, features: Features, l2: float, weight: ColumnOrName | None = None
+) -> GlmFit:
     """Minimise the summed hinge loss + l2 * sum(b ** 2). The prediction is the score, whose sign is the class."""
-    with Blocks(train, x=features, y=as_column(positive).cast("double")) as blocks:
+    with Blocks(train, x=features, y=as_column(positive).cast("double"), w=weight) as blocks:
         return as_fit(features, Newton(blocks, _width(features)).solve_kinked([Problem(losses.hinge, l2)])[0])

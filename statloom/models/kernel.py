@@ -49,10 +49,10 @@ class KernelFeatures:
     whitening: np.ndarray
 
     @classmethod
-    def spanning(cls, kernel: Kernel, landmarks: np.ndarray) -> KernelFeatures:
-        """The features that reproduce the kernel exactly on these landmarks."""
+    def spanning(cls, kernel: Kernel, landmarks: np.ndarray, precision: float = 1e-12) -> KernelFeatures:
+        """The fewest features that reproduce the kernel on these landmarks to this relative precision."""
         values, vectors = np.linalg.eigh(kernel.between(landmarks, landmarks))
-        kept = values > 1e-12 * values[-1]
+        kept = values > precision * values[-1]
         return cls(kernel, landmarks, vectors[:, kept] / np.sqrt(values[kept]))
 
     def of(self, x: np.ndarray) -> np.ndarray:
@@ -112,7 +112,8 @@ def _growing_bases(blocks: Blocks, kernel: Kernel) -> Iterator[KernelFeatures]:
 def fit_kernel_features(train: DataFrame, features: Features, kernel: Kernel, seed: int) -> KernelFeatures | None:
     """Features from about two hundred landmarks, for a kernel version of any linear model; None without rows."""
     with _distinct_points(train, F.lit(0), features, seed) as blocks:
-        return next(_growing_bases(blocks, kernel), None)
+        basis = next(_growing_bases(blocks, kernel), None)
+    return basis and KernelFeatures.spanning(kernel, basis.landmarks, precision=1e-4)
 
 
 def fit_kernel_ridge(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 
@@ -20,10 +21,10 @@ MAX_PASSES = 100
 STEP_TOLERANCE = 1e-8
 FLAT_CURVATURE = 1e-11
 
-# Kinks are smoothed over ever smaller shares of the mean loss; the last share bounds the excess loss.
-SMOOTHING_DECAY = 20
-FINAL_SMOOTHING = 8e-4
-MAX_SMOOTHING_STAGES = 10
+# Kinks are smoothed ever less, until the loss is provably within this share of its minimum.
+KINKED_TOLERANCE = 5e-4
+SMOOTHING_DECAY = 12
+MAX_SMOOTHING_STAGES = 12
 
 
 def all_rows(block: Block) -> tuple[slice | np.ndarray, np.ndarray]:
@@ -60,6 +61,10 @@ class Solution:
     identified: bool
 
 
+def _smoothed(problem: Problem, width: float, start: Sequence[float]) -> Problem:
+    return replace(problem, loss=problem.loss(width), start=start)
+
+
 class Newton:
     """Solves problems on blocks with the fields ``x``, ``y`` and optionally the row weights ``w``."""
 
@@ -87,28 +92,35 @@ class Newton:
         return [search.solution() for search in searches]
 
     def solve_kinked(self, problems: Sequence[Problem]) -> list[Solution]:
-        """Minimise losses with kinks to within 0.1%, by smoothing the kinks less and less."""
-        best = self._exact(problems)
-        widths = {index: solution.loss / solution.n / 4 for index, solution in enumerate(best) if solution.loss > 0}
+        """Minimise convex losses with kinks to within ``KINKED_TOLERANCE``, by solving smoothed versions.
+
+        The smoothed minimum is convex in the smoothing width, so following its slope down to width 0 gives a lower
+        bound on the true minimum. A problem is finished when its true loss is close enough to that bound.
+        """
+        if not self.moments.n:
+            return self.solve(problems)
+        best = self._evaluate([_smoothed(problem, 0.0, problem.start) for problem in problems])
+        widths = {index: fit.loss / fit.n / 4 for index, fit in enumerate(best) if fit.loss > 0}
         for _ in range(MAX_SMOOTHING_STAGES):
             if not widths:
                 break
-            smooth = [
-                replace(problems[i], loss=problems[i].loss(w), start=best[i].coefficients) for i, w in widths.items()
+            smooth = self.solve([_smoothed(problems[i], w, best[i].coefficients) for i, w in widths.items()], 1e-6)
+            probes = [
+                _smoothed(problems[index], factor * width, fit.coefficients)
+                for (index, width), fit in zip(widths.items(), smooth)
+                for factor in (0.0, 1.0, 1.01)
             ]
-            for index, solution in zip(list(widths), self.solve(smooth, gain_tolerance=1e-6)):
-                best[index] = solution
-                objective = solution.loss + problems[index].l2 * np.sum(solution.coefficients[1:] ** 2)
-                enough = FINAL_SMOOTHING * objective / solution.n
-                if (width := widths.pop(index)) > enough:
-                    widths[index] = max(width / SMOOTHING_DECAY, 0.9 * enough)
-        return self._exact([replace(problem, start=fit.coefficients) for problem, fit in zip(problems, best)])
-
-    def _exact(self, problems: Sequence[Problem]) -> list[Solution]:
-        """The unsmoothed losses at the problems' starts."""
-        if not self.moments.n:
-            return self.solve(problems)
-        searches = [_Search(replace(problem, loss=problem.loss(0.0)), self._unscale, 0.0) for problem in problems]
+            for index, (true, at_width, wider) in zip(list(widths), batched(self._evaluate(probes), 3)):
+                best[index], widths[index] = true, widths[index] / SMOOTHING_DECAY
+                lower_bound = at_width.loss - (wider.loss - at_width.loss) / 0.01
+                objective = true.loss + problems[index].l2 * np.sum(true.coefficients[1:] ** 2)
+                if true.loss - lower_bound <= KINKED_TOLERANCE * objective or not objective:
+                    del widths[index]
+        return best
+
+    def _evaluate(self, problems: Sequence[Problem]) -> list[Solution]:
+        """The losses at the problems' starts."""
+        searches = [_Search(problem, self._unscale, 0.0) for problem in problems]
         return [
             Solution(self._unscale @ search.trial, int(n), loss, np.full_like(self._unscale, np.nan), True)
             for search, (n, loss, _, _) in zip(searches, self._measure(searches))

@@ -94,5 +94,7 @@ def attribute_table(
     several. It is null for an entity without that attribute.
     """
     kind = F.col(attribute)
-    cells = {name: _cell(kind == wanted, value, aggregate) for name, (wanted, value, aggregate) in columns.items()}
-    return summarize(df.where(kind.isin(*sorted({wanted for wanted, _, _ in columns.values()}))), keys, **cells)
+    wanted = df.where(kind.isin(*sorted({source for source, _, _ in columns.values()})))
+    values = wanted.select(*keys, kind, *(value.alias(name) for name, (_, value, _) in columns.items()))
+    cells = {name: _cell(kind == source, F.col(name), aggregate) for name, (source, _, aggregate) in columns.items()}
+    return summarize(values, keys, **cells)

@@ -75,7 +75,8 @@ def nonlinear_classifiers(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     tree = fit_mllib(train, "passed", CORE_FEATURES, estimator, "assessment_id")
     margin = F.lit(None)
     if basis := fit_kernel_features(train, CORE_FEATURES, radial(gamma=0.1), seed):
-        margin = fit_svm(train, "passed", basis.column(CORE_FEATURES), l2=0.5).model.score()
+        distinct = train.groupBy(*CORE_FEATURES, "passed").count()
+        margin = fit_svm(distinct, "passed", basis.column(CORE_FEATURES), l2=0.5, weight="count").model.score()
     return tree.transform(test).select(
         "assessment_id", "passed", F.col("prediction").alias("tree"), (margin > 0).alias("kernel_svm")
     )
