@@ -40,16 +40,15 @@ def dbscan(df: DataFrame, key: str, features: Features, radius: float, min_point
         borders = _close_pairs(visitors.filter(~is_core), cores, radius)
         return pa.concat_tables([_tagged(chains, "core", pa.scalar(True)), _tagged(borders, "core", pa.scalar(False))])
 
-    links = checkpoint(
-        search_cells(sites, sites.where("core"), link, f"src {id_type}, dst {id_type}, core boolean", radius)
-    )
+    schema = f"src {id_type}, dst {id_type}, core boolean"
+    links = checkpoint(search_cells(sites, sites.where("core"), link, schema, radius))
     components = connected_components(links.where("core")).select("node", "component")
-    memberships = components.select(F.col("node").alias("id"), "node").union(
-        links.where("not core").select("src", "dst")
-    )
+    touched_cores = links.where("not core").selectExpr("src as id", "dst as node")
+    memberships = components.selectExpr("node as id", "node").union(touched_cores)
     owners = checkpoint(summarize(memberships.join(components, "node"), ["id"], component=F.min("component")))
     numbers = row_number(owners.where("id = component").select("component"), ["component"], name="cluster")
-    labelled = rows.join(sites.join(owners.join(numbers, "component"), "id", "left"), F.col("_point") == F.col("point"))
+    clustered = sites.join(owners.join(numbers, "component"), "id", "left")
+    labelled = rows.join(clustered, F.col("_point") == F.col("point"))
     role = F.when(F.col("core"), "core").when(F.col("cluster").isNotNull(), "border").otherwise("noise")
     return labelled.select("_row.*", "n_close", role.alias("role"), F.zeroifnull("cluster").alias("cluster"))
 
@@ -75,10 +74,8 @@ def single_linkage_cuts(df: DataFrame, key: str, features: Features, heights: Se
 def _sites(df: DataFrame, key: str, features: Features) -> tuple[DataFrame, DataFrame]:
     """The rows as ``(_row, _point)``, and the distinct positions as ``(point, id, weight)``."""
     rows = df.select(F.struct("*").alias("_row"), vector(features).cast("array<double>").alias("_point"))
-    sites = rows.groupBy(F.col("_point").alias("point")).agg(
-        F.min(F.col("_row")[key]).alias("id"), F.count("*").alias("weight")
-    )
-    return rows, checkpoint(sites)
+    sites = summarize(rows, ["_point"], id=F.min(F.col("_row")[key]), weight=F.count("*"))
+    return rows, checkpoint(sites.withColumnRenamed("_point", "point"))
 
 
 def _tagged(table: pa.Table, name: str, value: pa.Scalar) -> pa.Table:
@@ -95,7 +92,8 @@ def _runs_within(visitors: pa.Table, residents: pa.Table, radius: float) -> tupl
 
 def _count_close(visitors: pa.Table, residents: pa.Table, radius: float) -> pa.Table:
     residents, batches = _runs_within(visitors, residents, radius)
-    before, counts = np.r_[0, np.cumsum(to_numpy(residents["weight"]))], np.zeros(visitors.num_rows, np.int64)
+    before = np.r_[0, np.cumsum(to_numpy(residents["weight"]))]
+    counts = np.zeros(visitors.num_rows, np.int64)
     for rows, starts, stops in batches:
         np.add.at(counts, rows, before[stops] - before[starts])
     return pa.table({"id": visitors["id"], "n": counts})
@@ -113,7 +111,8 @@ def _spanning_forest(visitors: pa.Table, residents: pa.Table, radius: float) ->
     """At most one edge per row, such that the edges connect just what the close pairs connect."""
     residents, batches = _runs_within(visitors, residents, radius)
     size = residents.num_rows
-    labels, anchors = np.arange(size), np.full(visitors.num_rows, -1)
+    labels = np.arange(size)
+    anchors = np.full(visitors.num_rows, -1)
     for rows, starts, stops in batches:
         anchors[rows] = starts
         chained = np.flatnonzero(

@@ -28,10 +28,13 @@ class Hierarchy:
 
     def cut(self, df: DataFrame, k: int) -> DataFrame:
         """Append ``micro_cluster`` and its ``cluster`` among ``k``, both from 1, and that cluster's ``height``."""
-        owner, heights = np.arange(len(self.centers)), np.zeros(len(self.centers))
+        owner = np.arange(len(self.centers))
+        heights = np.zeros(len(self.centers))
         for kept, absorbed, height in self.merges[: max(len(self.centers) - k, 0)]:
-            owner[owner == absorbed], heights[kept] = kept, height
-        numbers, index = np.unique(owner, return_inverse=True)[1].astype(np.int32) + 1, F.col("center")
+            owner[owner == absorbed] = kept
+            heights[kept] = height
+        numbers = np.unique(owner, return_inverse=True)[1].astype(np.int32) + 1
+        index = F.col("center")
         return nearest_center(df, self.features, self.centers).select(
             *df.columns,
             (index + 1).alias("micro_cluster"),
@@ -50,7 +53,8 @@ def build_hierarchy(
     if not runs:
         return Hierarchy(features, np.empty((0, 0)), ())
     centers = runs[0].assigned_to[runs[0].sizes > 0]
-    gaps, merges = np.sqrt(squared_distances(centers, centers)), []
+    gaps = np.sqrt(squared_distances(centers, centers))
+    merges = []
     np.fill_diagonal(gaps, np.inf)
     for _ in range(len(centers) - 1):
         kept, absorbed = sorted(np.unravel_index(gaps.argmin(), gaps.shape))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from statloom.functions.draws import key_hash
 from statloom.numerics.arrow import Features, batch_function
 from statloom.numerics.blocks import Block, Blocks
-from statloom.numerics.draws import draw_rows
+from statloom.numerics.draws import draw_rows, equal_chances
 from statloom.operators.columns import append_fields
 
 CANDIDATES_PER_DRAW = 128
@@ -26,7 +26,7 @@ def kmedoids(df: DataFrame, key: str, features: Features, k: int, seed: int, tol
     that saves the share ``tolerance``. A medoid belongs to itself; other ties go to the smaller key.
     """
     with Blocks(df, x=features, id=key, key=key_hash(seed, key)) as blocks:
-        drawn = draw_rows(blocks, lambda block: [np.ones(len(block.x))], k, stream=0)
+        drawn = draw_rows(blocks, equal_chances, k, stream=0)
         medoids = {name: point for rows in drawn for name, point in zip(rows.id, rows.x)}
         draws, improved = 0, len(medoids) == k
         while improved:
@@ -34,7 +34,8 @@ def kmedoids(df: DataFrame, key: str, features: Features, k: int, seed: int, tol
             candidates = _draw_candidates(blocks, np.array(list(medoids.values())), draws)
             while swap := _best_swap(blocks, medoids, candidates, tolerance):
                 del medoids[swap[0]]
-                medoids[swap[1]], improved = candidates[swap[1]], True
+                medoids[swap[1]] = candidates[swap[1]]
+                improved = True
     names = np.array(sorted(medoids), object)
     points = np.array([medoids[name] for name in names])
 
@@ -60,12 +61,15 @@ def _best_swap(blocks: Blocks, medoids: dict, candidates: dict, tolerance: float
     offered = [name for name in candidates if name not in medoids]
     if not offered:
         return None
-    current, points = np.array(list(medoids.values())), np.array([candidates[name] for name in offered])
+    current = np.array(list(medoids.values()))
+    points = np.array([candidates[name] for name in offered])
 
     def costs(block: Block) -> tuple[float, np.ndarray]:
-        to_medoids, to_candidates = _manhattan(block.x, current), _manhattan(block.x, points)
+        to_medoids = _manhattan(block.x, current)
+        to_candidates = _manhattan(block.x, points)
         ranked = np.sort(np.column_stack([to_medoids, np.full(len(block.x), np.inf)]), axis=1)
-        if_kept, if_lost = np.minimum(to_candidates, ranked[:, :1]), np.minimum(to_candidates, ranked[:, 1:2])
+        if_kept = np.minimum(to_candidates, ranked[:, :1])
+        if_lost = np.minimum(to_candidates, ranked[:, 1:2])
         members = np.eye(len(current))[to_medoids.argmin(axis=1)]
         return ranked[:, 0].sum(), if_kept.sum(axis=0) + members.T @ (if_lost - if_kept)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from statloom.functions import total
 from statloom.functions.draws import key_hash
 from statloom.functions.probability import times_log
 from statloom.numerics.arrow import Features, batch_function
-from statloom.numerics.blocks import Blocks
+from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.moments import moments_of
 from statloom.numerics.quadratic import warn_unsettled
 from statloom.numerics.special import log_normal_density, posteriors
@@ -37,10 +38,8 @@ class GaussianMixture:
 
     def explain(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The memberships and the log density of a block of rows."""
-        densities = np.column_stack(
-            [log_normal_density(x, *component) for component in zip(self.means, self.covariances)]
-        )
-        return posteriors(densities + np.log(self.weights))
+        densities = [log_normal_density(x, mean, spread) for mean, spread in zip(self.means, self.covariances)]
+        return posteriors(np.column_stack(densities) + np.log(self.weights))
 
     def assign(self, df: DataFrame, features: Features) -> DataFrame:
         """Append ``memberships``, ``log_density``, and ``cluster``: the largest membership's number, from 1."""
@@ -66,29 +65,30 @@ def gaussian_mixture(
     with Blocks(df, x=features, key=key_hash(seed, key)) as blocks:
         overall = moments_of(blocks)
         floor = VARIANCE_FLOOR * np.diag(np.where(overall.sd > 0, overall.sd**2, 1.0))
-        mixtures = [
-            GaussianMixture(
-                np.full(k, 1 / k), np.resize(means, (k, len(floor))), np.stack([overall.covariance / k + floor] * k)
-            )
-            for means in plus_plus_starts(blocks, k, restarts)
-        ]
-        fits, moving = np.full(len(mixtures), -np.inf), list(range(len(mixtures)))
+        spreads = np.stack([overall.covariance / k + floor] * k)
+        starts = (np.resize(means, (k, len(floor))) for means in plus_plus_starts(blocks, k, restarts))
+        mixtures = [GaussianMixture(np.full(k, 1 / k), means, spreads) for means in starts]
+        fits = np.full(len(mixtures), -np.inf)
+        moving = list(range(len(mixtures)))
         for _ in range(max_iterations):
             if not moving:
                 break
             current = {index: mixtures[index] for index in moving}
-            sums = blocks.fold(
-                lambda block, current=current: [_expect(mixture, block.x) for mixture in current.values()]
-            )
+            sums = blocks.fold(partial(_expect_each, list(current.values())))
             for index, (log_likelihood, *expected) in zip(current, sums):
                 if log_likelihood / overall.n - fits[index] < tolerance:
                     moving.remove(index)
-                fits[index], mixtures[index] = log_likelihood / overall.n, _maximise(mixtures[index], *expected, floor)
+                fits[index] = log_likelihood / overall.n
+                mixtures[index] = _maximise(mixtures[index], *expected, floor)
         else:
             warn_unsettled("The Gaussian mixture", max_iterations)
     return mixtures[fits.argmax()] if mixtures else GaussianMixture(np.empty(0), np.empty(0), np.empty(0))
 
 
+def _expect_each(mixtures: Sequence[GaussianMixture], block: Block) -> list[tuple]:
+    return [_expect(mixture, block.x) for mixture in mixtures]
+
+
 def _expect(mixture: GaussianMixture, x: np.ndarray) -> tuple:
     """The log likelihood, and each component's expected count and sums about its current mean."""
     memberships, log_density = mixture.explain(x)
@@ -117,15 +117,15 @@ def poisson_clusters(df: DataFrame, counts: Sequence[str], k: int = 2) -> DataFr
     totals = checkpoint(rows.groupBy("_total").count())
     mean = F.sum(size * F.col("count")) / F.sum("count")
     overall = totals.agg(mean).collect()[0][0] or 0.0
-    cluster, rates = 1 + total((size > 2 * band / k * overall).cast("int") for band in range(1, k)).cast("int"), {}
+    cluster = 1 + total((size > 2 * band / k * overall).cast("int") for band in range(1, k)).cast("int")
+    rates = {}
     while True:
         members = summarize(totals.withColumn("cluster", cluster), ["cluster"], rate=mean / len(counts))
         previous, rates = rates, dict(members.collect())
         if all(math.isclose(rate, previous.get(number, -1), rel_tol=1e-14) for number, rate in rates.items()):
             break
-        misfits = (
-            F.struct(len(counts) * rate - times_log(size, F.lit(rate)), F.lit(number)) for number, rate in rates.items()
-        )
-        cluster = F.array_min(F.array(*misfits))["col2"]
+        misfits = {number: len(counts) * rate - times_log(size, F.lit(rate)) for number, rate in rates.items()}
+        ranked = (F.struct(misfit.alias("misfit"), F.lit(number).alias("number")) for number, misfit in misfits.items())
+        cluster = F.array_min(F.array(*ranked))["number"]
     rate = F.lit([rates.get(number, math.nan) for number in range(1, k + 1)])[F.col("cluster") - 1]
     return rows.withColumn("cluster", cluster).withColumn("rate", rate).drop("_total")

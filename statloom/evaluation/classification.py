@@ -30,16 +30,16 @@ def confusion(
 
     n = count(F.col("predicted"))
     share = F.try_divide(n, total(count(F.lit(name)) for name in classes))
-    return expand(groups, actual=classes, predicted=classes).select(
-        *by, "actual", "predicted", n.alias("n"), share.alias("row_share")
-    )
+    cells = expand(groups, actual=classes, predicted=classes)
+    return cells.select(*by, "actual", "predicted", n.alias("n"), share.alias("row_share"))
 
 
 def classification_metrics(
     df: DataFrame, positive: ColumnOrName, flagged: ColumnOrName, by: Sequence[str] = ()
 ) -> DataFrame:
     """The four confusion counts of a yes-or-no classifier, and ten rates made from them."""
-    positive, flagged = as_column(positive), as_column(flagged)
+    positive = as_column(positive)
+    flagged = as_column(flagged)
     counts = summarize(
         df,
         by,
@@ -90,7 +90,8 @@ def score_metrics(
     df: DataFrame, positive: ColumnOrName, probability: ColumnOrName, by: Sequence[str] = ()
 ) -> DataFrame:
     """Predicted against observed rates, with the Brier, log and hinge loss of the probabilities."""
-    outcome, p = as_column(positive).cast("double"), as_column(probability)
+    outcome = as_column(positive).cast("double")
+    p = as_column(probability)
     granted = F.when(as_column(positive), p).otherwise(1 - p)
     return summarize(
         df,

@@ -70,12 +70,14 @@ def silhouette(df: DataFrame, features: Features, label: str) -> DataFrame:
     spread. The silhouette is 0 for a row that is alone in its cluster or has no other cluster (Rousseeuw 1987).
     """
     clusters = _cluster_spreads(df, features, label)
-    names, sizes = np.array([*clusters, None], object), np.array([n for n, _, _ in clusters.values()])
+    names = np.array([*clusters, None], object)
+    sizes = np.array([n for n, _, _ in clusters.values()])
 
     def distances(x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         gaps = ((x - mean, squares / n) for n, mean, squares in clusters.values())
         means = np.column_stack([np.einsum("ij,ij->i", gap, gap) + spread for gap, spread in gaps])
-        rows, own = np.arange(len(x)), np.searchsorted(names[:-1], labels)
+        rows = np.arange(len(x))
+        own = np.searchsorted(names[:-1], labels)
         own_distance = means[rows, own] * (sizes / np.where(sizes > 1, sizes - 1, np.nan))[own]
         means[rows, own] = np.inf if len(sizes) > 1 else np.nan
         return names[means.argmin(axis=1) - (len(sizes) == 1)], own_distance, means.min(axis=1)

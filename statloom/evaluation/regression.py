@@ -31,7 +31,8 @@ def regression_metrics(
 ) -> DataFrame:
     """Ten measures of the error, prediction - y, in one aggregation. Percent errors skip responses of about zero."""
     error = F.col(prediction) - F.col(y)
-    size, mse = F.abs(error), mean_squared_error(y, prediction)
+    size = F.abs(error)
+    mse = mean_squared_error(y, prediction)
     relative = F.when(F.abs(y) > SMALLEST_PERCENT_BASE, F.abs(error / F.col(y)))
     return summarize(
         df,
@@ -71,9 +72,8 @@ def largest_gap(suffixes: tuple[str, str] = ("_x", "_y")) -> Column:
 
 def compare_predictions(a: DataFrame, b: DataFrame, key: str, value: str, tolerance: float = 1e-8) -> DataFrame:
     """Whether two prediction tables agree: one row of ``(n_a, n_b, n_unmatched, max_abs_diff, agree)``."""
-    both = full_join([prediction_ranges(a, [key], value), prediction_ranges(b, [key], value)], [key]).fillna(
-        0, ["lines_x", "lines_y", "blank_x", "blank_y"]
-    )
+    ranges = [prediction_ranges(side, [key], value) for side in (a, b)]
+    both = full_join(ranges, [key]).fillna(0, ["lines_x", "lines_y", "blank_x", "blank_y"])
     alike = F.bool_and(F.expr("lines_x = lines_y and blank_x + blank_y = 0")) & (largest_gap() < tolerance)
     return summarize(
         both,

@@ -142,7 +142,8 @@ def cross_validate_logistic(
     Every penalty and fold is a problem of one shared Newton run, so hundreds of fits take about a dozen passes.
     """
     with Blocks(df, x=features, y=as_column(positive).cast("double"), group=fold) as blocks:
-        newton, sizes = Newton(blocks), blocks.fold_groups(lambda block: len(block.x))
+        newton = Newton(blocks)
+        sizes = blocks.fold_groups(lambda block: len(block.x))
         whole = newton.solve([Problem(losses.logistic, penalty) for penalty in penalties])
         problems = [
             Problem(losses.logistic, penalty, rows=_without_fold(left_out), start=fit.coefficients)
@@ -156,7 +157,8 @@ def cross_validate_logistic(
     errors = np.full((2, len(penalties)), np.nan)
     if sizes:
         counts = np.reshape(list(wrong.values()), (len(sizes), len(sizes), len(penalties)))
-        held_out, rows = np.diagonal(counts).T, np.array(list(sizes.values()))[:, None]
+        held_out = np.diagonal(counts).T
+        rows = np.array(list(sizes.values()))[:, None]
         errors = np.mean([(counts.sum(axis=0) - held_out) / np.maximum(rows.sum() - rows, 1), held_out / rows], axis=1)
     return [
         Trial(*trial) for trial in zip(penalties, (as_fit(features, fit, "logit") for fit in whole), *errors.tolist())

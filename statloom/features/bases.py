@@ -53,8 +53,10 @@ class SplineBasis:
     def _terms(self, x: Column | np.ndarray, ramp: Callable, power: int = 3) -> list:
         if len(self.knots) < 2:
             return []
-        low, span = self.knots[0], self.knots[-1] - self.knots[0]
-        u, knots = (x - low) / span, [(knot - low) / span for knot in self.knots]
+        low = self.knots[0]
+        span = self.knots[-1] - self.knots[0]
+        u = (x - low) / span
+        knots = [(knot - low) / span for knot in self.knots]
         if not self.natural:
             return [u, u**2, u**3, *(ramp(u - knot) ** 3 for knot in knots[1:-1])]
         beyond = ramp(u - 1) ** power
@@ -74,9 +76,8 @@ class SplineBasis:
         knots = np.array(self.knots)
         points = np.r_[knots[:-1], (knots[:-1] + knots[1:]) / 2, knots[1:]]
         simpson = np.concatenate([np.diff(knots) * weight for weight in (1, 4, 1)])
-        curvature = np.array(self._terms(points, lambda u: np.maximum(u, 0), power=1)).reshape(
-            len(knots) - 1, len(points)
-        )
+        second_derivatives = self._terms(points, lambda u: np.maximum(u, 0), power=1)
+        curvature = np.reshape(second_derivatives, (len(knots) - 1, len(points)))
         curvature[:1] = 0
         return curvature * simpson @ curvature.T
 

@@ -87,7 +87,8 @@ def _fit_family(blocks: Blocks, bases: Mapping[str, SplineBasis], family: str, r
 
     fit = LinearModel((), 0.0, np.zeros(spans[-1].stop))
     for iteration in range(MAX_PASSES):
-        rows, before = working_moments(fit.intercept, fit.slopes), fit
+        rows = working_moments(fit.intercept, fit.slopes)
+        before = fit
         if iteration == 0:
             term_means = rows.mean[:-1]
         if iteration < TUNING_PASSES:

@@ -87,7 +87,9 @@ class PoissonClassifier:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``prediction``, its ``posterior`` and its ``log_likelihood``; nulls if no class allows the row."""
-        labels, rates, log_priors = self.labels, self.rates, np.log(self.priors)
+        labels = self.labels
+        rates = self.rates
+        log_priors = np.log(self.priors)
 
         def classify(x: np.ndarray) -> tuple[np.ndarray, ...]:
             fits = x @ np.log(np.where(rates > 0, rates, 1.0)).T - rates.sum(axis=1)

@@ -38,7 +38,9 @@ def cost_thresholds(
     Returns ``(*by, n, rule_flagged, rule_cost, best_threshold, best_cost)``.
     """
     counts = running_totals(outcome_counts(df, positive, probability, by), ["positives", "negatives"], ["score"], by)
-    positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
+    positives = F.col("positives")
+    negatives = F.col("negatives")
+    score = F.col("score")
     flagged = score > break_even(false_positive_cost, false_negative_cost)
     flag_all = false_positive_cost * F.col("negatives_total")
     cost = (

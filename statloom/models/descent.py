@@ -8,6 +8,7 @@ too wide for a Gram matrix, use :func:`descend_by_passes`.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -109,32 +110,35 @@ def descend_in_batches(
     distinct = train.groupBy(*features, y).agg(F.count("*").alias("_copies"))
 
     def per_batch(block: Block) -> list[tuple]:
-        firsts = [(uniforms(block.key, epoch) * batches).astype(int) for epoch in range(epochs)]
-        shares = (
-            block.w // batches + ((b - first) % batches < block.w % batches) for first in firsts for b in range(batches)
-        )
-        return [block_moments(block.x, share) for share in shares]
+        everywhere, left_over = np.divmod(block.w, batches)
+        summaries = []
+        for epoch in range(epochs):
+            first = (uniforms(block.key, epoch) * batches).astype(int)
+            for batch in range(batches):
+                summaries.append(block_moments(block.x, everywhere + ((batch - first) % batches < left_over)))
+        return summaries
 
     blocks = Blocks(distinct, x=[*features, y], w="_copies", key=key_hash(seed, *features, y))
-    summaries = blocks.fold(per_batch, each(merge_moments))
-    if summaries is None:
+    dealt = [Moments(*summary) for summary in blocks.fold(per_batch, each(merge_moments)) or []]
+    if not dealt:
         return 0, []
-    whole = Moments.of_parts(summaries[:batches])
-    whiten = np.pad(pseudo_inverse(whole.scatter[:-1, :-1] / whole.weight)[0], (1, 0))
-    whiten[0, 0] = 1.0
-    centre, b = np.r_[whole.mean[:-1], 0.0], np.zeros(len(features) + 1)
+    whole = Moments.of_parts(dealt[:batches])
+    centre = np.r_[whole.mean[:-1], 0.0]
 
-    def snapshot() -> Step:
+    def centred_products(rows: Moments) -> np.ndarray:
+        return _with_intercept(rows._replace(mean=rows.mean - centre))
+
+    def snapshot(b: np.ndarray) -> Step:
         model = LinearModel(features, b[0] - centre[:-1] @ b[1:], b[1:])
         return Step(model, model.mse(whole))
 
-    trace, updates = [snapshot()], 0
-    for epoch in range(epochs):
-        for batch in (
-            Moments(*summary) for summary in summaries[epoch * batches : (epoch + 1) * batches] if summary[0]
-        ):
-            gram, updates = _with_intercept(batch._replace(mean=batch.mean - centre)), updates + 1
+    whiten, _ = pseudo_inverse(centred_products(whole)[:-1, :-1])
+    b, updates = np.zeros(len(whiten)), 0
+    trace = [snapshot(b)]
+    for epoch in batched(dealt, batches):
+        for gram in (centred_products(batch) for batch in epoch if batch.n):
+            updates += 1
             stable = 1 / (STEP_MARGIN * np.linalg.eigvals(whiten @ gram[:-1, :-1]).real.max())
             b = b - min(stable, 2 / (updates + 1)) * whiten @ (gram[:-1, :-1] @ b - gram[:-1, -1])
-        trace.append(snapshot())
+        trace.append(snapshot(b))
     return int(whole.weight), trace

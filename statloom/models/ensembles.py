@@ -73,23 +73,27 @@ def bag_least_squares(
     def per_resample(block: Block) -> list[tuple]:
         return [block_moments(block.x, resample_counts(block.key, index)) for index in range(models)]
 
-    size, random = len(features), np.random.default_rng(seed)
+    size = len(features)
+    random = np.random.default_rng(seed)
     summaries = Blocks(train, x=[*features, y], key=key_hash(seed, key)).fold(per_resample, each(merge_moments))
     resamples = [Moments(*summary) for summary in summaries or [Moments.empty(size + 1)] * models]
     stand_in = max(resamples, key=lambda rows: rows.n)
-    intercepts, slopes = np.zeros(models), np.zeros((models, size))
+    intercepts = np.zeros(models)
+    slopes = np.zeros((models, size))
     for index, rows in enumerate(resamples):
         if index % size == 0:
             order = random.permutation(size)
         chosen = np.roll(order, index)[:subset_size].tolist()
         fit = solve_least_squares((), (rows if rows.n else stand_in).subset([*chosen, size])).model
-        intercepts[index], slopes[index, chosen] = fit.intercept, fit.slopes
+        intercepts[index] = fit.intercept
+        slopes[index, chosen] = fit.slopes
     return BaggedModel(tuple(features), key, seed, intercepts, slopes)
 
 
 def vote(predictions: DataFrame, key: str, value: str, threshold: float) -> DataFrame:
     """Combine a row per model and key: ``(key, n_models, mean_prediction, votes, majority)``; a tie is no majority."""
-    n_models, votes = F.count(value).cast("int"), F.count_if(F.col(value) >= threshold).cast("int")
+    n_models = F.count(value).cast("int")
+    votes = F.count_if(F.col(value) >= threshold).cast("int")
     return summarize(
         predictions,
         [key],
@@ -129,7 +133,8 @@ def fair_stack(
     groups = moments_by_class(train, predictions, F.coalesce(protected.cast("int"), F.lit(-1)))
     if not groups:
         return np.empty(0), {}
-    n, size = sum(rows.n for rows in groups.values()), len(next(iter(groups.values())).mean)
+    n = sum(rows.n for rows in groups.values())
+    size = len(next(iter(groups.values())).mean)
     bias = groups[1].mean - groups[0].mean if {0, 1} <= groups.keys() else np.zeros(size)
     models = {penalty: Glm("logistic", n * l2, n * penalty * bias[None, :]) for penalty in penalties}
     return bias, fit_glms(train, positive, predictions, models)

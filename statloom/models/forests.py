@@ -37,10 +37,13 @@ class MllibModel:
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``prediction``; a classifier adds that label's probability as ``confidence``."""
         if self.model is None:
-            scored, prediction, confidence = df, F.lit(None), F.lit(None)
+            scored = df
+            prediction = F.lit(None)
+            confidence = F.lit(None)
         else:
             scored = self.model.transform(df.withColumn("_features", array_to_vector(vector(self.features))))
-            prediction, confidence = F.col("prediction"), F.array_max(vector_to_array("probability"))
+            prediction = F.col("prediction")
+            confidence = F.array_max(vector_to_array("probability"))
             if self.labels:
                 prediction = F.lit(list(self.labels))[prediction.cast("int")]
         extra = [] if self.labels is None else [confidence.cast("double").alias("confidence")]
@@ -53,7 +56,10 @@ def fit_mllib(train: DataFrame, y: str, features: Features, estimator: Estimator
     MLlib draws its resamples by position, so the rows are first arranged by their unique key. The same seed then
     gives the same model whatever the file layout, and a retried task sees the same rows in the same order.
     """
-    rows, label, labels, kind = train.dropna(subset=y), F.col(y).cast("double").alias("label"), None, "double"
+    rows = train.dropna(subset=y)
+    label = F.col(y).cast("double").alias("label")
+    labels = None
+    kind = "double"
     if isinstance(estimator, Classifier):
         labels = tuple(sorted(row[0] for row in collect_bounded(rows.select(y).distinct(), MAX_CLASSES, "classes")))
         kind = dict(train.dtypes)[y]
@@ -61,8 +67,7 @@ def fit_mllib(train: DataFrame, y: str, features: Features, estimator: Estimator
         label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
     if not (count := rows.count()):
         return MllibModel(features, None, kind, labels)
-    arranged = rows.select(key, label, vector(features).alias("_features")).repartition(
-        max(MIN_TASKS, count // ROWS_PER_TASK), key
-    )
+    tasks = max(MIN_TASKS, count // ROWS_PER_TASK)
+    arranged = rows.select(key, label, vector(features).alias("_features")).repartition(tasks, key)
     prepared = arranged.sortWithinPartitions(key).select("label", array_to_vector("_features").alias("_features"))
     return MllibModel(features, estimator.fit(prepared, {estimator.featuresCol: "_features"}), kind, labels)

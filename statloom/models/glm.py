@@ -79,7 +79,8 @@ def fit_glms(
 ) -> dict[str, GlmFit]:
     """Fit several named models to the same rows; they share their passes, of which there are about seven."""
     with Blocks(train, x=features, y=as_column(y).cast("double"), w=weight) as blocks:
-        newton, level = Newton(blocks, _width(features)), 0.0
+        newton = Newton(blocks, _width(features))
+        level = 0.0
         if newton.moments.n and any(FAMILIES[model.family][1] == "log" for model in models.values()):
             level = math.log(blocks.fold(lambda block: block.y.sum()) / newton.moments.n or 1.0)
         links = [FAMILIES[model.family][1] for model in models.values()]

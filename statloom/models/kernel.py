@@ -80,7 +80,9 @@ class KernelRidgeModel:
         """Append ``prediction``."""
         if self.basis is None:
             return df.withColumn("prediction", F.lit(None).cast("double"))
-        between, landmarks, weights = self.basis.kernel.between, self.basis.landmarks, self.weights
+        between = self.basis.kernel.between
+        landmarks = self.basis.landmarks
+        weights = self.weights
         predict = batch_function(lambda x: between(x, landmarks) @ weights, "double")
         return df.withColumn("prediction", predict(self.features))
 

@@ -47,9 +47,8 @@ class LinearModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``prediction``."""
-        return df.withColumn("prediction", self.score()).withColumn(
-            "prediction", INVERSE_LINKS[self.link]("prediction")
-        )
+        scored = df.withColumn("prediction", self.score())
+        return scored.withColumn("prediction", INVERSE_LINKS[self.link]("prediction"))
 
     def mse(self, rows: Moments) -> float:
         """The score's mean squared error on the rows with these moments, without another pass."""
@@ -79,9 +78,8 @@ class LeastSquaresFit:
         if self.rank < size + self.has_intercept or rows.n <= self.rank:
             return np.full(size + 1, np.nan)
         of_intercept = 1 / rows.weight + rows.mean[:-1] @ self.inverse @ rows.mean[:-1] if self.has_intercept else 0.0
-        return np.sqrt(
-            self.model.mse(rows) * rows.weight / (rows.n - self.rank) * np.r_[of_intercept, np.diag(self.inverse)]
-        )
+        noise = self.model.mse(rows) * rows.weight / (rows.n - self.rank)
+        return np.sqrt(noise * np.r_[of_intercept, np.diag(self.inverse)])
 
     def diagnostics(self, df: DataFrame, y: str, weight: ColumnOrName | None = None) -> DataFrame:
         """Append ``fitted``, ``residual`` and ``leverage``, the row's entry on the diagonal of the hat matrix."""
@@ -91,12 +89,11 @@ class LeastSquaresFit:
         )
         centres = self.moments.mean[:-1] * self.has_intercept
         centred = [as_column(x) - centre for x, centre in zip(values, centres.tolist())]
-        form = total(
-            x * total(z * entry for z, entry in zip(centred, row)) for x, row in zip(centred, self.inverse.tolist())
-        )
-        leverage = (form + self.has_intercept / (self.moments.weight or 1)) * (
-            1 if weight is None else as_column(weight)
-        )
+        mixed = (total(x * entry for x, entry in zip(centred, row)) for row in self.inverse.tolist())
+        form = total(x * mix for x, mix in zip(centred, mixed))
+        leverage = form + self.has_intercept / (self.moments.weight or 1)
+        if weight is not None:
+            leverage *= as_column(weight)
         fitted = self.model.score()
         return df.withColumns({"fitted": fitted, "residual": F.col(y) - fitted, "leverage": leverage})
 
@@ -142,7 +139,8 @@ def least_squares_by_group(
     Groups are reduced to moments by ordinary aggregation and solved in batches on the executors, so neither the
     size nor the number of groups matters. ``rank`` does not count the intercept.
     """
-    p, width = len(features), len(features) + len(responses)
+    p = len(features)
+    width = len(features) + len(responses)
 
     def solve(mean: np.ndarray, flat_scatter: np.ndarray) -> tuple[np.ndarray, ...]:
         scatter = flat_scatter.reshape(-1, width, width)

@@ -39,7 +39,8 @@ def local_polynomial(
     A point's bandwidth is its exact distance to the nearest ``span`` of the rows. ``fitted`` is null where the
     rows inside do not determine the polynomial. All points share a few passes, and no row is shuffled.
     """
-    points, share = np.asarray(at, np.float64), Fraction(span).limit_denominator(10**9)
+    points = np.asarray(at, np.float64)
+    share = Fraction(span).limit_denominator(10**9)
     with Blocks(train, x=F.col(x).cast("double"), y=F.col(y).cast("double")) as blocks:
         _, found = order_statistics(
             blocks, lambda block: np.abs(block.x[:, None] - points), lambda n: [int(share * n) - 1]

@@ -60,6 +60,6 @@ def shrunk_means(train: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
     groups = summarize(rows, by, n=F.count("*"), _mean=F.avg(y), _variance=variance)
     effect = F.col("_mean") - F.col("_grand")
     factor = F.coalesce(F.try_divide(effect**2, effect**2 + F.col("_variance") / F.col("n")), F.lit(0.0))
-    return attach(groups, summarize(rows, _grand=F.avg(y)), ()).select(
-        *by, "n", effect.alias("effect"), factor.alias("factor"), (F.col("_grand") + factor * effect).alias("estimate")
-    )
+    estimate = F.col("_grand") + factor * effect
+    compared = attach(groups, summarize(rows, _grand=F.avg(y)), ())
+    return compared.select(*by, "n", effect.alias("effect"), factor.alias("factor"), estimate.alias("estimate"))

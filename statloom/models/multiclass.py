@@ -39,7 +39,10 @@ class MulticlassModel:
         """Append ``prediction``: the class with the highest score or the most wins, the smallest if several tie."""
         if len(self.labels) < 2:
             return df.withColumn("prediction", F.lit(next(iter(self.labels), None)).cast(self.label_type))
-        method, labels, intercepts, slopes = self.method, np.array(self.labels), self.intercepts, self.slopes
+        method = self.method
+        labels = np.array(self.labels)
+        intercepts = self.intercepts
+        slopes = self.slopes
 
         def classify(x: np.ndarray) -> np.ndarray:
             scores = x @ slopes.T + intercepts
@@ -68,7 +71,8 @@ def fit_multiclass(
 ) -> dict[str, MulticlassModel]:
     """Fit ridge-penalised binary classifiers to the labelled rows, for each of the methods."""
     with Blocks(train.dropna(subset=label), x=features, group=label) as blocks:
-        labels, newton = tuple(blocks.fold_groups(lambda block: len(block.x))), Newton(blocks)
+        labels = tuple(blocks.fold_groups(lambda block: len(block.x)))
+        newton = Newton(blocks)
         contests = {"one_vs_rest": [(name,) for name in labels], "one_vs_one": list(combinations(labels, 2))}
         problems = [Problem(loss, l2, rows=_contest(*sides)) for method in methods for sides in contests[method]]
         solutions = iter(newton.solve(problems, gain_tolerance=1e-3))

@@ -70,7 +70,8 @@ def group_lasso(features: Sequence[str], rows: Moments, penalty: float) -> list[
 
     Minimises the responses' total RSS / 2n plus the penalty times the summed lengths of each feature's slopes.
     """
-    p, gram = len(features), rows.scatter / (rows.weight or 1)
+    p = len(features)
+    gram = rows.scatter / (rows.weight or 1)
     slopes = quadratic.group_lasso(gram[:p, :p], gram[:p, p:], penalty)
     return [through_means(features, rows.subset([*range(p), p + index]), b) for index, b in enumerate(slopes.T)]
 

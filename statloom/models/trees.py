@@ -69,7 +69,8 @@ class Binning:
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int) -> Binning:
         """Cut the numeric features at approximate quantiles, and list the levels of the others."""
-        cuts, levels = {}, {name: [] for name in categorical}
+        cuts = {}
+        levels = {name: [] for name in categorical}
         if numeric:
             shares = F.lit(tail_heavy_shares(bins)[1:-1])
             found = train.agg(*(F.percentile_approx(finite(name).cast("double"), shares) for name in numeric))
@@ -92,7 +93,8 @@ class Binning:
             if not cuts:
                 return str(first)
             half = len(cuts) // 2
-            low, high = search(name, cuts[:half], first), search(name, cuts[half + 1 :], first + half + 1)
+            low = search(name, cuts[:half], first)
+            high = search(name, cuts[half + 1 :], first + half + 1)
             return f"if({quoted(name)} <= {cuts[half]!r}d, {low}, {high})"
 
         numbers = [
@@ -106,8 +108,10 @@ class Binning:
 
     def describe(self, feature: int, chosen: np.ndarray) -> str:
         """The condition, in words, under which a row falls in the chosen bins of a feature."""
-        name, chosen = [*self.cuts, *self.levels][feature], chosen[: self.sizes[feature]]
-        known, otherwise = chosen[1:], " or missing" if chosen[0] else ""
+        name = [*self.cuts, *self.levels][feature]
+        chosen = chosen[: self.sizes[feature]]
+        known = chosen[1:]
+        otherwise = " or missing" if chosen[0] else ""
         if known.all() or not known.any():
             return f"{name} is {'missing' if chosen[0] else 'known'}"
         if name in self.levels:
@@ -127,7 +131,8 @@ class Tree:
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
-        node, rows = np.zeros(len(bins), np.intp), np.arange(len(bins))
+        node = np.zeros(len(bins), np.intp)
+        rows = np.arange(len(bins))
         for feature, goes_right in self.levels:
             node = 2 * node + goes_right[node, bins[rows, feature[node]]]
         return node
@@ -203,7 +208,8 @@ def fit_boosted(
     bins: int = 32,
 ) -> TreeModel:
     """Starting from 0, repeatedly fit a tree to the residuals and add ``rate`` times it (Friedman 2001)."""
-    binning, grown = Binning.fit(train, numeric, categorical, bins), []
+    binning = Binning.fit(train, numeric, categorical, bins)
+    grown = []
     with _residuals(train, y, binning) as after:
         for _ in range(trees):
             tree = _grow(after(tuple(grown)), binning, depth)
@@ -245,7 +251,9 @@ def _residuals(train: DataFrame, y: str, binning: Binning) -> Iterator[Callable[
 
 
 def _grow(fold: Fold, binning: Binning, depth: int) -> Tree:
-    tree, width, numeric = Tree((), np.zeros(1)), max(binning.sizes), len(binning.cuts)
+    tree = Tree((), np.zeros(1))
+    width = max(binning.sizes)
+    numeric = len(binning.cuts)
     for level in range(depth):
 
         def histograms(block: Block, tree: Tree = tree, nodes: int = 2**level) -> np.ndarray:
@@ -265,14 +273,18 @@ def _split(counts: np.ndarray, sums: np.ndarray, numeric: int) -> tuple[int, np.
     Numbers keep their order, with the missing bin at either end; categories are ordered by their means, among
     whose cuts is the best of all divisions (Fisher 1958).
     """
-    n, total, width = counts[0].sum(), sums[0].sum(), counts.shape[1]
+    n = counts[0].sum()
+    total = sums[0].sum()
+    width = counts.shape[1]
     features = np.r_[np.arange(numeric), np.arange(len(counts))]
     orders = np.tile(np.arange(width), (len(features), 1))
     orders[:numeric] = np.roll(orders[:numeric], -1, axis=1)
     orders[2 * numeric :] = np.argsort(sums[numeric:] / np.maximum(counts[numeric:], 1), axis=1, kind="stable")
     n_left, left = (np.cumsum(values[features[:, None], orders], axis=1) for values in (counts, sums))
     with np.errstate(divide="ignore", invalid="ignore"):
-        mean, mean_left, mean_right = total / n, left / n_left, (total - left) / (n - n_left)
+        mean = total / n
+        mean_left = left / n_left
+        mean_right = (total - left) / (n - n_left)
         gains = np.where((n_left > 0) & (n_left < n), n_left * (n - n_left) * (mean_left - mean_right) ** 2, 0.0)
     row, last = np.unravel_index(gains.argmax(), gains.shape)
     if not gains[row, last] > 0:

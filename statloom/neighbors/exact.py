@@ -38,7 +38,9 @@ def knn_join(
     ``distance`` and ``neighbor_<name>`` for each carried base column. Of base rows at one position only the
     first few keys can be anyone's neighbours, so the others are dropped before the search.
     """
-    keep, point, kept = k + exclude_self, vector(features).cast("array<double>").alias("point"), queries.columns
+    keep = k + exclude_self
+    point = vector(features).cast("array<double>").alias("point")
+    kept = queries.columns
     carried = [f"neighbor_{name}" for name in carry]
     candidates = base.select(F.col(key).alias("id"), point, *(F.col(name).alias(f"neighbor_{name}") for name in carry))
     candidates = checkpoint(first_rows(candidates, keep, ["id"], ["point"], "_copy").drop("_copy"))
@@ -47,7 +49,8 @@ def knn_join(
     schema = StructType([*fields, StructField("sq_distance", DoubleType())])
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents, found = residents.sort_by("id"), np.empty((0, 0), np.int64)
+        residents = residents.sort_by("id")
+        found = np.empty((0, 0), np.int64)
         sq_distances = np.empty(0)
         if visitors.num_rows and residents.num_rows:
             found, sq_distances = PointTree(to_numpy(residents["point"])).nearest(to_numpy(visitors["point"]), keep)

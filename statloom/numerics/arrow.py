@@ -52,7 +52,8 @@ def to_numpy(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64
     if pa.types.is_struct(column.type.value_type):
         entries = np.column_stack([field.to_numpy() for field in column.flatten().flatten()])
         return np.fromiter(np.split(entries, np.cumsum(column.value_lengths().to_numpy()))[:-1], object)
-    values, lengths = column.flatten(), pc.min_max(column.value_lengths()).as_py()
+    values = column.flatten()
+    lengths = pc.min_max(column.value_lengths()).as_py()
     if column.null_count or values.null_count or lengths["min"] != lengths["max"]:
         raise ValueError("Feature vectors must have equal lengths and no nulls; filter or fill the rows first.")
     return np.asarray(values.to_numpy(), dtype).reshape(len(column), lengths["max"] or 0)
@@ -91,7 +92,8 @@ def dense_codes(*columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def in_blocks(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     """Cut a batch of wide rows into non-empty parts whose NumPy temporaries stay small."""
-    rows, size = len(columns[0]), sum(column.nbytes for column in columns)
+    rows = len(columns[0])
+    size = sum(column.nbytes for column in columns)
     step = max(rows * BLOCK_BYTES // max(size, 1), 1)
     return ([column.slice(start, step) for column in columns] for start in range(0, rows, step))
 

@@ -63,7 +63,8 @@ class Blocks:
         size, tasks = (value or 0 for value in sizes.agg(F.sum("bytes"), F.max("task") + 1).collect()[0])
         if (deserved := min(cores, size // MIN_BYTES_PER_TASK)) >= 2 * tasks > 0:
             self._caches.append(self._caches[0].repartition(deserved).persist())
-        self._source, self._decode = self._caches[-1].coalesce(max(cores, size // BYTES_PER_TASK)), _unpack
+        self._source = self._caches[-1].coalesce(max(cores, size // BYTES_PER_TASK))
+        self._decode = _unpack
         return self
 
     def __exit__(self, *error: object) -> None:

@@ -30,6 +30,11 @@ def resample_counts(keys: np.ndarray, resample: int) -> np.ndarray:
     return np.searchsorted(POISSON_CDF, uniforms(keys, resample)).astype(np.float64)
 
 
+def equal_chances(block: Block) -> list[np.ndarray]:
+    """The one weighting under which every row is as likely to be drawn as any other."""
+    return [np.ones(len(block.key))]
+
+
 def draw_rows(blocks: Blocks, weights: Callable[[Block], Iterable[np.ndarray]], size: int, stream: int) -> list[Block]:
     """In one pass, draw ``size`` rows without replacement for each of several weightings of the rows.
 
@@ -38,7 +43,8 @@ def draw_rows(blocks: Blocks, weights: Callable[[Block], Iterable[np.ndarray]],
     """
 
     def fastest(times: np.ndarray, block: Block) -> tuple[np.ndarray, Block]:
-        contenders = np.flatnonzero(times <= np.partition(times, min(size, len(times)) - 1)[min(size, len(times)) - 1])
+        last = min(size, len(times)) - 1
+        contenders = np.flatnonzero(times <= np.partition(times, last)[last])
         winners = contenders[np.lexsort((block.key[contenders], times[contenders]))][:size]
         return times[winners], take(block, winners)
 

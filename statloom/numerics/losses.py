@@ -38,7 +38,8 @@ def probit(y: np.ndarray, score: np.ndarray) -> Derivatives:
 def cauchit(y: np.ndarray, score: np.ndarray) -> Derivatives:
     """The negative log likelihood of 0/1 outcomes under the Cauchy link. It is not convex."""
     sign = 2 * y - 1
-    angle, spread = np.arctan2(1, -sign * score), 1 + score * score
+    angle = np.arctan2(1, -sign * score)
+    spread = 1 + score * score
     hazard = 1 / (spread * angle)
     return -np.log(angle / np.pi), -sign * hazard, hazard * (hazard + 2 * sign * score / spread)
 
@@ -84,7 +85,8 @@ def two_sided(under: float = 1.0, over: float = 1.0, margin: float = 0.0) -> Kin
 
     def smoothed(width: float) -> Loss:
         def loss(y: np.ndarray, score: np.ndarray) -> Derivatives:
-            low, high = _ramp(y - score - margin, width), _ramp(score - y - margin, width)
+            low = _ramp(y - score - margin, width)
+            high = _ramp(score - y - margin, width)
             return under * low[0] + over * high[0], over * high[1] - under * low[1], under * low[2] + over * high[2]
 
         return loss
@@ -98,7 +100,8 @@ def huber(threshold: float) -> KinkedLoss:
     def smoothed(width: float) -> Loss:
         def loss(y: np.ndarray, score: np.ndarray) -> Derivatives:
             error = score - y
-            slope, size = np.clip(error, -threshold, threshold), np.maximum(np.abs(error), threshold)
+            slope = np.clip(error, -threshold, threshold)
+            size = np.maximum(np.abs(error), threshold)
             outer = 2 * threshold * _ramp(size, width / threshold)[2]
             return slope * (error - slope / 2), slope, np.where(size > threshold, outer, 1.0)
 

@@ -53,7 +53,8 @@ class Moments(NamedTuple):
 
     def standardized(self, columns: slice = slice(None)) -> Moments:
         """The moments after these columns are centred and divided by their deviation; a constant one becomes 0."""
-        mean, factor = self.mean.copy(), np.ones(len(self.mean))
+        mean = self.mean.copy()
+        factor = np.ones(len(self.mean))
         mean[columns] = 0
         factor[columns] = 1 / np.where(self.sd > 0, self.sd, np.inf)[columns]
         return self._replace(mean=mean, scatter=self.scatter * np.outer(factor, factor))
@@ -143,7 +144,8 @@ def triangular_factors(df: DataFrame, columns: Features, by: ColumnOrName) -> di
 def _pairwise_moments(block: Block) -> tuple:
     """Matrices whose entry [i, j] describes column i over the rows in which both i and j are finite."""
     present = np.isfinite(block.x)
-    mask, raw = present.astype(np.float64), np.where(present, block.x, 0.0)
+    mask = present.astype(np.float64)
+    raw = np.where(present, block.x, 0.0)
     shift = np.array([np.median(values[rows]) if rows.any() else 0.0 for values, rows in zip(raw.T, present.T)])
     shifted = (raw - shift) * mask
     n, sums = mask.T @ mask, shifted.T @ mask
@@ -151,14 +153,16 @@ def _pairwise_moments(block: Block) -> tuple:
     values = np.where(present, block.x, np.nan)
     low = np.column_stack([np.fmin.reduce(values[rows], initial=np.inf) for rows in present.T])
     high = np.column_stack([np.fmax.reduce(values[rows], initial=-np.inf) for rows in present.T])
-    squares, products = (shifted**2).T @ mask - sums * offset, shifted.T @ shifted - sums * offset.T
+    squares = (shifted**2).T @ mask - sums * offset
+    products = shifted.T @ shifted - sums * offset.T
     return n, shift[:, None] + offset, squares, products, raw.T @ raw, low, high
 
 
 def _merge_pairwise(a: tuple, b: tuple) -> tuple:
     n, gap = a[0] + b[0], b[1] - a[1]
     share = b[0] / np.maximum(n, 1)
-    squares, products = a[2] + b[2] + gap * gap * a[0] * share, a[3] + b[3] + gap * gap.T * a[0] * share
+    squares = a[2] + b[2] + gap * gap * a[0] * share
+    products = a[3] + b[3] + gap * gap.T * a[0] * share
     return n, a[1] + gap * share, squares, products, a[4] + b[4], np.minimum(a[5], b[5]), np.maximum(a[6], b[6])
 
 
@@ -171,9 +175,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     with np.errstate(divide="ignore", invalid="ignore"):
         cross = np.where(n > 0, cross, np.nan)
         covariance = np.where(n > 1, products / (n - 1), np.nan)
-        correlation = np.where(
-            (low < high) & (low < high).T, products / np.sqrt(squares * squares.T), np.nan
-        ).clip(-1, 1)
+        both_vary = (low < high) & (low < high).T
+        correlation = np.where(both_vary, products / np.sqrt(squares * squares.T), np.nan).clip(-1, 1)
     return literal_table(
         df.sparkSession,
         (

@@ -72,7 +72,8 @@ class Newton:
         self._blocks = blocks
         self.moments = moments_of(blocks, width)
         spread = np.sqrt(np.diag(self.moments.scatter) / (self.moments.weight or 1))
-        self._mean, self._scale = np.nan_to_num(self.moments.mean), np.where(spread > 0, spread, 1.0)
+        self._mean = np.nan_to_num(self.moments.mean)
+        self._scale = np.where(spread > 0, spread, 1.0)
         self._unscale = np.diag(np.r_[1.0, 1 / self._scale])
         self._unscale[0, 1:] = -self._mean / self._scale
 
@@ -111,7 +112,8 @@ class Newton:
                 for factor in (0.0, 1.0, 1.01)
             ]
             for index, (true, at_width, wider) in zip(list(widths), batched(self._evaluate(probes), 3)):
-                best[index], widths[index] = true, widths[index] / SMOOTHING_DECAY
+                best[index] = true
+                widths[index] = widths[index] / SMOOTHING_DECAY
                 lower_bound = at_width.loss - (wider.loss - at_width.loss) / 0.01
                 objective = true.loss + problems[index].l2 * np.sum(true.coefficients[1:] ** 2)
                 if true.loss - lower_bound <= KINKED_TOLERANCE * objective or not objective:
@@ -149,15 +151,23 @@ class _Search:
     """One problem's damped Newton iteration, on standardised features."""
 
     def __init__(self, problem: Problem, unscale: np.ndarray, gain_tolerance: float):
-        self.problem, self.unscale, self.gain_tolerance = problem, unscale, gain_tolerance
+        self.problem = problem
+        self.unscale = unscale
+        self.gain_tolerance = gain_tolerance
         per_slope = np.r_[0.0, np.diag(unscale)[1:]]
         self.ridge = 2 * problem.l2 * per_slope**2
         self.lasso = problem.l1 @ unscale[1:] if np.ndim(problem.l1) else problem.l1 * per_slope
         self.point = self.trial = np.linalg.solve(
             unscale, np.pad(problem.start, (0, len(unscale) - len(problem.start)))
         )
-        self.objective, self.gain, self.units, self.done, self.unique = np.inf, np.inf, None, False, False
-        self.n, self.loss, self.curvature = 0, np.nan, np.zeros_like(unscale)
+        self.objective = np.inf
+        self.gain = np.inf
+        self.units = None
+        self.done = False
+        self.unique = False
+        self.n = 0
+        self.loss = np.nan
+        self.curvature = np.zeros_like(unscale)
 
     def penalty(self, point: np.ndarray) -> float:
         kinked = self.lasso @ point if self.lasso.ndim == 2 else self.lasso * point
@@ -167,14 +177,19 @@ class _Search:
         """Take in the sums at the trial point, and propose the next one."""
         objective = loss + self.penalty(self.trial)
         if np.isfinite(curvature).all() and objective <= self.objective + 1e-11 * abs(self.objective):
-            self.point, self.objective, self.n, self.loss, self.curvature = self.trial, objective, n, loss, curvature
+            self.point = self.trial
+            self.objective = objective
+            self.n = n
+            self.loss = loss
+            self.curvature = curvature
             self.trial = self._minimise_model(gradient + self.ridge * self.point, curvature + np.diag(self.ridge))
             self.gain = self.penalty(self.point) - self.penalty(self.trial) - gradient @ (self.trial - self.point)
             self.done = 0 <= self.gain < self.gain_tolerance * objective
         else:
             rise = objective - self.objective
             shrink = np.clip(self.gain / (2 * (rise + self.gain)), 0.02, 0.5) if np.isfinite(rise) else 0.02
-            self.trial, self.gain = self.point + shrink * (self.trial - self.point), shrink * self.gain
+            self.trial = self.point + shrink * (self.trial - self.point)
+            self.gain = shrink * self.gain
         if np.abs(self.trial - self.point).max() <= STEP_TOLERANCE * (1 + np.abs(self.point).max()):
             self.point, self.done = self.trial, True
 

@@ -87,7 +87,8 @@ def group_lasso(hessian: np.ndarray, linear: np.ndarray, penalty: float) -> np.n
 
 def bounded(hessian: np.ndarray, linear: np.ndarray, low: float, high: float, total: float | None = None) -> np.ndarray:
     """Keep every entry of b between the bounds and optionally fix their sum, by an exact active-set method."""
-    size, scale = len(linear), np.abs(hessian).max(initial=0) or 1.0
+    size = len(linear)
+    scale = np.abs(hessian).max(initial=0) or 1.0
     hessian, linear = hessian / scale, linear / scale
     b = np.zeros(size) if total is None else np.full(size, total / size)
     free = np.ones(size, bool)
@@ -102,7 +103,8 @@ def bounded(hessian: np.ndarray, linear: np.ndarray, low: float, high: float, to
         if room.min(initial=np.inf) < 1:
             blocked = room.argmin()
             b = np.clip(b + room[blocked] * step, low, high)
-            b[blocked], free[blocked] = (low if step[blocked] < 0 else high), False
+            b[blocked] = low if step[blocked] < 0 else high
+            free[blocked] = False
             continue
         b += step
         force = linear - hessian @ b
@@ -122,7 +124,8 @@ def generalized_lasso(hessian: np.ndarray, linear: np.ndarray, contrasts: np.nda
     """
     size = len(linear)
     pull = 0.0 if pseudo_inverse(hessian)[1] == size else 1e-7 * (np.trace(hessian) / size or 1.0)
-    inverse, b = np.linalg.inv(hessian + pull * np.eye(size)), np.zeros(size)
+    inverse = np.linalg.inv(hessian + pull * np.eye(size))
+    b = np.zeros(size)
     for _ in range(MAX_SWEEPS):
         target, before = linear + pull * b, b
         dual = bounded(contrasts @ inverse @ contrasts.T, contrasts @ inverse @ target, -1.0, 1.0)

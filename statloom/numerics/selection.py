@@ -22,10 +22,10 @@ def _buckets(values: np.ndarray, low: float, high: float) -> tuple[np.ndarray, n
     """Count, smallest and largest value in each bucket of the values from ``low`` to ``high``."""
     values = values[(values >= low) & (values <= high)]
     first, last = _ordered_bits([low, high]).tolist()
-    bucket = (
-        (_ordered_bits(values) - np.uint64(first)) >> max((last - first).bit_length() - BUCKET_BITS, 0)
-    ).astype(int)
-    smallest, largest = np.full(2**BUCKET_BITS, np.inf), np.full(2**BUCKET_BITS, -np.inf)
+    shift = max((last - first).bit_length() - BUCKET_BITS, 0)
+    bucket = ((_ordered_bits(values) - np.uint64(first)) >> shift).astype(int)
+    smallest = np.full(2**BUCKET_BITS, np.inf)
+    largest = np.full(2**BUCKET_BITS, -np.inf)
     np.minimum.at(smallest, bucket, values)
     np.maximum.at(largest, bucket, values)
     return np.bincount(bucket, minlength=2**BUCKET_BITS), smallest, largest

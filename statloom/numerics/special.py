@@ -16,7 +16,8 @@ ERFC_NODES = tuple(
 def normal_tail(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """ln Phi(z) and phi(z) / Phi(z) for the standard normal distribution, both finite for any z."""
     x = np.abs(z) / math.sqrt(2)
-    square, near = x * x, np.minimum(x, math.pi / ERFC_STEP)
+    square = x * x
+    near = np.minimum(x, math.pi / ERFC_STEP)
     pole = np.where(x > near, 0.0, 2 * np.exp(near * near) / (1 + np.exp(2 * math.pi / ERFC_STEP * near)))
     scaled_tail = (x * sum(weight / (square + node) for node, weight in ERFC_NODES) + pole) / 2
     bell = np.exp(-square)

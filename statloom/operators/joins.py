@@ -93,7 +93,8 @@ def band_join(left: DataFrame, right: DataFrame, bands: Mapping[str, Band], how:
     """
     conditions, helpers = [], []
     for name, band in bands.items():
-        left_bin, right_bin = f"_left_bin_{name}", f"_right_bin_{name}"
+        left_bin = f"_left_bin_{name}"
+        right_bin = f"_right_bin_{name}"
         touched = F.sequence(F.floor(band.low / band.width), F.floor(band.high / band.width))
         left = left.withColumn(left_bin, F.floor(F.col(name) / band.width))
         right = right.withColumn(right_bin, F.explode(touched))

@@ -93,7 +93,9 @@ def equal_count_bins(
 ) -> DataFrame:
     """Number the rows and cut them into runs 1 to ``bins`` whose sizes differ by at most one, larger first."""
     numbered = row_number(df, order, by, position, size="_count")
-    small, extra, index = f"(_count div {bins})", f"(_count % {bins})", f"(`{position}` - 1)"
+    small = f"(_count div {bins})"
+    extra = f"(_count % {bins})"
+    index = f"(`{position}` - 1)"
     run = f"if({index} < {extra} * ({small} + 1), {index} div ({small} + 1), ({index} - {extra}) div {small})"
     return numbered.withColumn(name, F.expr(f"int({run} + 1)")).drop("_count")
 
@@ -131,7 +133,9 @@ def value_at(value: str, index: Column) -> Column:
 def quantile_at(value: str, probability: float) -> Column:
     """Aggregate over :func:`cumulative_counts`: the exact quantile, interpolated linearly."""
     index = probability * (F.col("count_total") - 1)
-    below, above, share = value_at(value, F.floor(index)), value_at(value, F.ceil(index)), F.max(index % 1)
+    below = value_at(value, F.floor(index))
+    above = value_at(value, F.ceil(index))
+    share = F.max(index % 1)
     return F.when(below == above, below.cast("double")).otherwise(below * (1 - share) + above * share)
 
 

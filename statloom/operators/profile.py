@@ -36,16 +36,17 @@ def profile(df: DataFrame) -> DataFrame:
     long = df.selectExpr(f"stack({len(df.columns)}, {cells}) as (position, number, text)")
     counts = checkpoint(long.groupBy("position", finite("number").alias("number"), "text").count())
 
-    count, number, n = F.col("count"), F.col("number"), F.max("count_total")
+    count = F.col("count")
+    number = F.col("number")
+    n = F.max("count_total")
     present = number.isNotNull() | F.col("text").isNotNull()
+    mean = F.sum(number * count) / F.sum(F.when(present, count))
     overview = summarize(
         counts,
         ["position"],
         n_missing=F.sum(F.when(~present, count)),
         n_distinct=F.count_if(present),
-        mean=F.when(F.count(number) == 1, F.max(number)).otherwise(
-            F.sum(number * count) / F.sum(F.when(present, count))
-        ),
+        mean=F.when(F.count(number) == 1, F.max(number)).otherwise(mean),
         min_length=F.min(F.length("text")),
         max_length=F.max(F.length("text")),
     )

@@ -16,53 +16,41 @@ from statloom.operators.aggregates import summarize
 from statloom.operators.joins import expand
 
 BITS_PER_PASS = 12
-HASH_BITS = 60
+DRAW_BITS = 60
 
 
 def _lowest_draws(df: DataFrame, key: str, seed: int, sizes: Callable[[int], Sequence[int]]) -> list[Column]:
     """For each of ``sizes(row count)``, a condition that holds for exactly that many rows with the lowest draws.
 
-    The cut-offs are found digit by digit: a pass counts the draws that share the digits found so far, by their
-    next 12 bits. Each pass reads only the key and returns at most 4,096 counts per cut; no row is shuffled.
-    A draw is two hashes long, so that keys do not tie even among trillions.
+    The cut-offs are found 12 bits at a time: a pass counts the draws just above each cut-off so far, in 4,096
+    buckets, and the cut-off moves past all buckets that still fit. Passes read only the key and shuffle no rows.
     """
-    digits = [
-        F.shiftrightunsigned(key_hash(seed, F.lit(part), key), shift).bitwiseAND(2**BITS_PER_PASS - 1)
-        for part in (0, 1)
-        for shift in range(0, HASH_BITS, BITS_PER_PASS)
-    ]
-
-    def count_next_digit(prefixes: set[tuple[int, ...]], depth: int) -> list[tuple[tuple[int, ...], int]]:
-        known = F.array(*digits[:depth])
-        rows = df.where(known.isin(*(F.lit(list(p)).cast("array<long>") for p in prefixes))) if depth else df
-        counts = rows.groupBy(*digits[: depth + 1]).count().collect()
-        return sorted((tuple(row[:-1]), row[-1]) for row in counts)
-
-    counts = count_next_digit(set(), 0)
-    missing = list(sizes(sum(count for _, count in counts)))
-    cuts: list[tuple[int, ...]] = [() for _ in missing]
-    for depth in range(len(digits)):
-        for index in (index for index, rows in enumerate(missing) if rows):
-            cuts[index], missing[index] = _descend(cuts[index], missing[index], counts)
-        if not any(missing):
-            return [
-                F.array(*digits[: len(cut)]) < F.lit(list(cut)).cast("array<long>") if cut else F.lit(False)
-                for cut in cuts
-            ]
-        counts = count_next_digit({cut for cut, rows in zip(cuts, missing) if rows}, depth + 1)
-    raise ValueError(f"Exact sizes need a unique key, but values of {key} repeat.")
-
-
-def _descend(
-    prefix: tuple[int, ...], wanted: int, counts: Sequence[tuple[tuple[int, ...], int]]
-) -> tuple[tuple[int, ...], int]:
-    """The first bucket under ``prefix`` that does not wholly fit into ``wanted`` rows, and the rows still wanted."""
+    draw = F.shiftrightunsigned(key_hash(seed, key), 64 - DRAW_BITS)
+
+    def buckets(rows: DataFrame, shift: int) -> list[tuple[int, int]]:
+        return sorted(rows.groupBy(F.shiftright(draw, shift)).count().collect())
+
+    first_shift = DRAW_BITS - BITS_PER_PASS
+    counts = buckets(df, first_shift)
+    searches = [_advance(0, size, counts, first_shift) for size in sizes(sum(count for _, count in counts))]
+    for shift in range(first_shift - BITS_PER_PASS, -1, -BITS_PER_PASS):
+        parent = shift + BITS_PER_PASS
+        if undecided := [cutoff >> parent for cutoff, missing in searches if missing]:
+            counts = buckets(df.where(F.shiftright(draw, parent).isin(undecided)), shift)
+            searches = [_advance(cutoff, missing, counts, shift) for cutoff, missing in searches]
+    if any(missing for _, missing in searches):
+        raise ValueError(f"Exact sizes need a unique key, but rows tie on the hash of {key}.")
+    return [draw < cutoff for cutoff, _ in searches]
+
+
+def _advance(cutoff: int, missing: int, counts: Sequence[tuple[int, int]], shift: int) -> tuple[int, int]:
+    """Raise a cut-off past the buckets that fit into the rows still missing; returns both anew."""
     for bucket, count in counts:
-        if bucket[:-1] == prefix:
-            if count > wanted:
-                return bucket, wanted
-            wanted -= count
-    return (*prefix, 2**BITS_PER_PASS), 0
+        if bucket << shift >= cutoff:
+            if count > missing:
+                return bucket << shift if missing else cutoff, missing
+            cutoff, missing = (bucket + 1) << shift, missing - count
+    return cutoff, 0
 
 
 def split(

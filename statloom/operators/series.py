@@ -93,9 +93,8 @@ def clock_lags(
     longest = max(offsets.values())
     width = CHUNK_SPANS * longest
     home = F.floor(F.col("_tick") / width)
-    copied = df.withColumn("_tick", clock).withColumn(
-        "_chunk", F.explode(F.sequence(home, F.floor((F.col("_tick") + longest) / width)))
-    )
+    needed_in = F.sequence(home, F.floor((F.col("_tick") + longest) / width))
+    copied = df.withColumn("_tick", clock).withColumn("_chunk", F.explode(needed_in))
     window = Window.partitionBy(*by, "_chunk").orderBy("_tick")
     earlier = {name: F.max(value).over(window.rangeBetween(-ticks, -ticks)) for name, ticks in offsets.items()}
     return copied.withColumns(earlier).where(F.col("_chunk") == home).drop("_tick", "_chunk")
@@ -149,7 +148,9 @@ def resample(
         return F.least(F.greatest(F.ceil((position - ticks.start) / ticks.step), F.lit(0)), F.lit(len(ticks)))
 
     points = df.select(*by, x, F.struct(F.col(x).alias("x"), F.col(y).cast("double").alias("y")).alias("_start"))
-    start, end, position = F.col("_start"), F.col("_end"), F.col(x)
+    start = F.col("_start")
+    end = F.col("_end")
+    position = F.col(x)
     low = F.when(F.col("_first"), 0).otherwise(ticks_before(start["x"]))
     high = F.when(end.isNull(), len(ticks)).otherwise(ticks_before(end["x"]))
     return (

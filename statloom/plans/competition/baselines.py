@@ -13,7 +13,8 @@ from statloom.sources.delimited import read_written_csv, write_csv
 
 def predict_county_means(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """Append ``prediction`` to the rows whose school is known; an unseen group gets the mean of all training rows."""
-    train, counties = scores(spark, data_dir, ["train"]), schools(spark, data_dir).select("school", "county")
+    train = scores(spark, data_dir, ["train"])
+    counties = schools(spark, data_dir).select("school", "county")
     model = group_mean_model(
         train.join(counties, "school"), SCORE, ["county", *EXAM_CATEGORIES], mean_model(train, SCORE)
     )
@@ -40,7 +41,8 @@ def state_mean_submission(spark: SparkSession, data_dir: str, output_dir: str |
 
 def county_mean_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each test assessment by its county, subgroup and exam, write the file, and report rows left out."""
-    folder, test = output_dir or run_folder(spark, "county_mean_submission"), scores(spark, data_dir, TEST_SPLITS)
+    folder = output_dir or run_folder(spark, "county_mean_submission")
+    test = scores(spark, data_dir, TEST_SPLITS)
     written = _submit(predict_county_means(spark, data_dir, test), folder)
     lines, expected = written.count(), test.count()
     report(spark, folder, "coverage", {"test_rows": expected, "written_rows": lines, "shortfall": expected - lines})

@@ -38,9 +38,8 @@ def _stacking_rows(spark: SparkSession, data_dir: str) -> tuple[list[int], DataF
     models = sorted(row.submission_id for row in picked)
     in_order = F.sort_array(F.collect_list(F.struct("submission_id", "value")))["value"]
     wide = summarize(_values(lines.where(F.col("submission_id").isin(models))), ["assessment_id"], values=in_order)
-    rows = wide.where(F.size("values") == len(models)).join(
-        labelled_scores(spark, data_dir, TEST_SPLITS), "assessment_id"
-    )
+    complete = wide.where(F.size("values") == len(models))
+    rows = complete.join(labelled_scores(spark, data_dir, TEST_SPLITS), "assessment_id")
     return models, rows.select("split", "subgroup_name", SCORE, "values")
 
 
@@ -49,9 +48,8 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "submission_lines")
     values = _values(semi_join(lines, lines.where("selected"), ["submission_id"]))
     test = scores(spark, data_dir, TEST_SPLITS).select("assessment_id")
-    return test.join(
-        vote(values, "assessment_id", "value", PASS_MARK), "assessment_id", "left"
-    ).fillna(0, ["n_models", "votes"])
+    votes = vote(values, "assessment_id", "value", PASS_MARK)
+    return test.join(votes, "assessment_id", "left").fillna(0, ["n_models", "votes"])
 
 
 def stacking_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,5 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = platt_scale(lines.where("split = 'public'"), passes(), "prediction", UPLOAD)
     log_odds = F.expr("intercept + slope * prediction")
     loss = F.when(F.col("split") == "private", softplus(F.when(passes(), -log_odds).otherwise(log_odds)))
-    return summarize(
-        left_join(lines, curves, UPLOAD), curves.columns, private_log_loss=F.avg(loss)
-    ).fillna(0, ["n_fit"])
+    judged = summarize(left_join(lines, curves, UPLOAD), curves.columns, private_log_loss=F.avg(loss))
+    return judged.fillna(0, ["n_fit"])

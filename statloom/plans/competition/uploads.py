@@ -12,7 +12,8 @@ from statloom.functions.text import extract, template
 from statloom.operators.aggregates import collapse, derive_by, summarize
 from statloom.operators.columns import derive
 from statloom.operators.joins import attach, inner_join
-from statloom.operators.ordering import descending, first_rows, rank
+from statloom.operators.ordering import descending, first_rows, rank, sort
+from statloom.operators.sets import bind_rows
 from statloom.plans.competition.baselines import predict_county_means
 from statloom.plans.schools.inputs import SCORE, TEST_SPLITS, labelled_scores, scores
 from statloom.session import checkpoint, run_folder
@@ -67,9 +68,8 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
         .when(F.greatest(*FAULTS) > 0, "malformed")
         .otherwise("accepted")
     )
-    return dated.join(
-        allowed.select("submission_id", "turn"), "submission_id", "left"
-    ).withColumn("status", status).drop("day", "turn")
+    turns = dated.join(allowed.select("submission_id", "turn"), "submission_id", "left")
+    return turns.withColumn("status", status).drop("day", "turn")
 
 
 def _reviewed(spark: SparkSession, data_dir: str, deadline: str) -> DataFrame:
@@ -80,9 +80,8 @@ def _reviewed(spark: SparkSession, data_dir: str, deadline: str) -> DataFrame:
 
 def submission_validation(spark: SparkSession, data_dir: str, deadline: str = DEADLINE) -> DataFrame:
     """Accept or reject each upload by the deadline, the daily limit and its coverage of the test set."""
-    return _reviewed(spark, data_dir, deadline).select(
-        "submission_id", "team_id", "submitted_at", "n_lines", *FAULTS, "status"
-    )
+    uploads = _reviewed(spark, data_dir, deadline)
+    return uploads.select("submission_id", "team_id", "submitted_at", "n_lines", *FAULTS, "status")
 
 
 def upload_calendar(spark: SparkSession, data_dir: str, deadline: str = DEADLINE) -> DataFrame:
@@ -102,12 +101,10 @@ def leaderboard_grades(
 ) -> DataFrame:
     """Rank the teams by their final picks, grade them against the county-mean baseline, and write both leaderboards."""
     accepted = _reviewed(spark, data_dir, deadline).where("status = 'accepted'")
-    picks = first_rows(
-        accepted.where("selected"), FINAL_PICKS, [descending("submitted_at"), descending("submission_id")], ["team_id"]
-    )
-    teams = summarize(accepted, ["team_id"], public_mse=F.min("public_mse")).join(
-        summarize(picks, ["team_id"], private_mse=F.min("private_mse")), "team_id", "left"
-    )
+    latest_first = [descending("submitted_at"), descending("submission_id")]
+    picks = first_rows(accepted.where("selected"), FINAL_PICKS, latest_first, ["team_id"])
+    counting = bind_rows(accepted.select("team_id", "public_mse"), picks.select("team_id", "private_mse"))
+    teams = summarize(counting, ["team_id"], public_mse=F.min("public_mse"), private_mse=F.min("private_mse"))
     baseline = predict_county_means(spark, data_dir, labelled_scores(spark, data_dir, ["private"]))
     compared = checkpoint(attach(teams, summarize(baseline, baseline_mse=mean_squared_error(SCORE)), ()))
     grade = 50 * (1 + relative_score(F.col("private_mse"), F.col("baseline_mse"), F.col("best")))
@@ -115,11 +112,8 @@ def leaderboard_grades(
     ranking = checkpoint(graded.select(*compared.columns, grade.alias("grade"), F.col("place").cast("int")))
 
     folder = output_dir or run_folder(spark, "leaderboard_grades")
-    write_csv(
-        ranking.select("team_id", "public_mse").orderBy(F.asc_nulls_last("public_mse"), "team_id"),
-        f"{folder}/public_leaderboard",
-    )
-    write_csv(ranking.orderBy(F.asc_nulls_last("place"), "team_id"), f"{folder}/final_ranking")
+    write_csv(sort(ranking.select("team_id", "public_mse"), "public_mse", "team_id"), f"{folder}/public_leaderboard")
+    write_csv(sort(ranking, "place", "team_id"), f"{folder}/final_ranking")
     return ranking
 
 
@@ -158,8 +152,8 @@ def submission_parity(spark: SparkSession, data_dir: str, must_agree: tuple[int,
                  and max_abs_diff < {PARITY_TOLERANCE}) is true as agree""",
         )
     )
-    if must_agree and not any(row.agree for row in parity.collect()):
-        raise ValueError(
-            f"The uploads {must_agree} do not agree: {parity.collect() or 'they are not two uploads of one team'}."
-        )
+    if must_agree:
+        found = parity.first()
+        if not (found and found.agree):
+            raise ValueError(f"The uploads {must_agree} do not agree: {found or 'they are not two of one team'}.")
     return parity

@@ -31,11 +31,11 @@ def word_count_bayes(
     spark: SparkSession, data_dir: str, false_positive_cost: float = 10, false_negative_cost: float = 2
 ) -> DataFrame:
     """Flag toxic documents by multinomial naive Bayes, wherever flagging has the lower expected cost."""
-    documents, counts = read_table(spark, data_dir, "documents").select("doc_id"), _counted(spark, data_dir)
+    documents = read_table(spark, data_dir, "documents").select("doc_id")
+    counts = _counted(spark, data_dir)
     labelled = read_table(spark, data_dir, "labels").join(documents, "doc_id", "left_semi")
-    scored = multinomial_classifier(counts, labelled, "doc_id", "toxic", labels=(0, 1)).score(
-        documents, counts, "doc_id"
-    )
+    model = multinomial_classifier(counts, labelled, "doc_id", "toxic", labels=(0, 1))
+    scored = model.score(documents, counts, "doc_id")
     log_odds = F.col("log_scores")[1] - F.col("log_scores")[0]
     flagged = log_odds > math.log(false_positive_cost / false_negative_cost)
     return scored.select("doc_id", "n_words", log_odds.alias("log_odds"), flagged.alias("flagged"))

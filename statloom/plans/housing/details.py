@@ -132,6 +132,11 @@ def _structure(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCES = {"exterior": _areas, "fixtures": _rooms, "building_res": _construction, "structural_elem1": _structure}
 
 
+def _of_cohort(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """An inner join, as Spark would push a semi-join below the aggregation and so shuffle the raw rows."""
+    return SOURCES[source](spark, data_dir).join(cohort(homes(spark, data_dir)), "acct")
+
+
 def combined_details(
     spark: SparkSession, data_dir: str, years: Sequence[int], sources: Sequence[str] = tuple(SOURCES)
 ) -> DataFrame:
@@ -142,8 +147,8 @@ def combined_details(
 def published_details(
     spark: SparkSession, data_dir: str, accounts: DataFrame, years: Sequence[int], salt: str
 ) -> DataFrame:
-    """The combined details of these accounts, under their pseudonyms."""
-    details = combined_details(spark, data_dir, years).join(accounts, "acct", "left_semi")
+    """The combined details of these distinct accounts, under their pseudonyms."""
+    details = combined_details(spark, data_dir, years).join(accounts, "acct")
     return details.withColumnRenamed("yr", "year").withColumn("acct", pseudonymize("acct", salt))
 
 
@@ -157,24 +162,25 @@ def write_yearly_details(details: DataFrame, folder: str, years: Sequence[int])
 
 def exterior_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the built areas of each cohort home into seven named groups, for every year."""
-    return _areas(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
+    return _of_cohort(spark, data_dir, "exterior")
 
 
 def room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the floors, rooms and fireplaces of each cohort home, and tell if it has an elevator, for every year."""
-    return _rooms(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
+    return _of_cohort(spark, data_dir, "fixtures")
 
 
 def structure_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each cohort home's main building by condition, grade, foundation, walls, heating and cooling."""
-    return _structure(spark, data_dir).join(cohort(homes(spark, data_dir)), "acct", "left_semi")
+    return _of_cohort(spark, data_dir, "structural_elem1")
 
 
 def building_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = DEMO_SALT
 ) -> DataFrame:
     """Save all details of the cohort's homes under their pseudonyms, and publish them as a CSV output per year."""
-    folder, settings = output_dir or run_folder(spark, "building_details"), {"input": data_dir, "salt": salt}
+    folder = output_dir or run_folder(spark, "building_details")
+    settings = {"input": data_dir, "salt": salt}
     claim_folder(spark, folder, settings)
     details = materialize(
         spark,

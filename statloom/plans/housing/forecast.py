@@ -131,11 +131,10 @@ def assessment_forecast(
 
     table = checkpoint(_feature_rows(rows, round(growth, 2), level))
     features = [name for name in table.columns if name.startswith("x_")]
-    fit = fit_smooth(table.where("change is not null"), "change", features, losses.soft_absolute(0.02), 0.01, 1e-3)
-    forecast = finite(F.exp(F.col("start") + clamp("prediction", -3.0, 3.0)))
-    result = fit.transform(table).select(
-        "acct", "subset", "target", F.coalesce(forecast, F.lit(constant)).alias("prediction")
-    )
+    train = table.where("change is not null")
+    fit = fit_smooth(train, "change", features, losses.soft_absolute(0.02), l2=0.01, tolerance=1e-3)
+    forecast = F.coalesce(finite(F.exp(F.col("start") + clamp("prediction", -3.0, 3.0))), F.lit(constant))
+    result = fit.transform(table).select("acct", "subset", "target", forecast.alias("prediction"))
 
     test = result.where("subset = 'test'")
     write_csv(as_submission(test.withColumn("acct", pseudonymize("acct", salt)), "prediction"), f"{folder}/submission")

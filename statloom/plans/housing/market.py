@@ -84,16 +84,16 @@ def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     years_on_roll = summarize(
         homes(spark, data_dir).where(F.col("yr").isin(*YEARS)), ["acct"], years=F.collect_set("yr")
     )
-    on_roll, before = F.array_contains("years", F.col("yr")), F.array_contains("years", F.col("yr") - 1)
+    on_roll = F.array_contains("years", F.col("yr"))
+    before = F.array_contains("years", F.col("yr") - 1)
     moves = expand(years_on_roll, yr=YEARS[1:]).where(on_roll != before)
     return moves.select("acct", "yr", F.when(on_roll, "added").otherwise("dropped").alias("movement"))
 
 
 def adjusted_rand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per year, how far each two of the office's geographic groupings agree beyond chance."""
-    codes = read_table(spark, data_dir, "real_acct").select(
-        "yr", *(trim_to_null(name).alias(name) for name in GROUPINGS)
-    )
+    roll = read_table(spark, data_dir, "real_acct")
+    codes = roll.select("yr", *(trim_to_null(name).alias(name) for name in GROUPINGS))
     pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sorted(GROUPINGS), 2)]
     paired = codes.selectExpr("yr", f"stack({len(pairs)}, {', '.join(pairs)}) as (column_a, column_b, a, b)")
     return clusters.adjusted_rand(paired, "a", "b", ["yr", "column_a", "column_b"])

@@ -48,9 +48,8 @@ def ols_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 def percent_error_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each year's values as a quadratic in thousands of square feet, under mean squared percent error."""
     x = F.col("bld_ar") / 1000
-    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).withColumns(
-        {"x": x, "xx": x * x, "w": percent_error_weight(VALUE)}
-    )
+    terms = {"x": x, "xx": x * x, "w": percent_error_weight(VALUE)}
+    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).withColumns(terms)
     fits = least_squares_by_group(rows, [VALUE], ["x", "xx"], ["yr"], weight="w").where("rank = 2").drop("n")
     counts = summarize(rows, ["yr"], n=F.count("w"), n_rejected=F.count_if(F.col("w").isNull()))
     return counts.join(fits, "yr", "left").selectExpr(

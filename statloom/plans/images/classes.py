@@ -12,6 +12,7 @@ from statloom.models.forests import fit_mllib
 from statloom.models.multiclass import fit_multiclass
 from statloom.neighbors.centers import class_means, squared_distances
 from statloom.numerics.arrow import batch_function
+from statloom.operators.columns import append_fields
 from statloom.operators.reshape import pivot_longer
 from statloom.plans import DEFAULT_SEED, report
 from statloom.plans.images.inputs import FULL_INK, images
@@ -22,7 +23,8 @@ def nearest_class_center(spark: SparkSession, data_dir: str, gamma: float = 0.05
     """Assign each image to the nearest class mean, and measure its distances, cosine and kernels to that mean."""
     rows = images(spark, data_dir)
     means = class_means(rows.where("split = 'train'"), "pixels", "label")
-    labels, centers = np.array(list(means)), np.array(list(means.values())) / FULL_INK
+    labels = np.array(list(means))
+    centers = np.array(list(means.values())) / FULL_INK
 
     def compare(pixels: np.ndarray) -> tuple[np.ndarray, ...]:
         x = pixels / FULL_INK
@@ -40,19 +42,18 @@ def nearest_class_center(spark: SparkSession, data_dir: str, gamma: float = 0.05
 
     returns = """nearest_label int, sq_distance double, l1_distance double, max_distance double, n_nonzero int,
                  dot double, lengths double"""
-    compared = rows.where(F.lit(bool(means))).select(
-        "image_id", batch_function(compare, returns)("pixels").alias("measures")
-    )
-    return (
-        compared.select("image_id", "measures.*")
-        .selectExpr(
-            "*",
-            "try_divide(dot, lengths) as cosine",
-            "pow(dot + 1, 2) as poly_kernel",
-            f"exp(-{gamma!r}d * sq_distance) as rbf_kernel",
-            "2 - 2 * rbf_kernel as kernel_distance",
-        )
-        .drop("dot", "lengths")
+    compared = append_fields(rows.where(F.lit(bool(means))), batch_function(compare, returns)("pixels"))
+    return compared.selectExpr(
+        "image_id",
+        "nearest_label",
+        "sq_distance",
+        "l1_distance",
+        "max_distance",
+        "n_nonzero",
+        "try_divide(dot, lengths) as cosine",
+        "pow(dot + 1, 2) as poly_kernel",
+        f"exp(-{gamma!r}d * sq_distance) as rbf_kernel",
+        "2 - 2 * rbf_kernel as kernel_distance",
     )
 
 
@@ -62,15 +63,13 @@ def image_multiclass(spark: SparkSession, data_dir: str, components: int = 50, p
     They are fitted on the training images' leading principal components, which keeps them linear in the pixels.
     """
     rows = images(spark, data_dir)
-    train, test = rows.where("split = 'train' and label is not null"), rows.where("split = 'test'")
+    train = rows.where("split = 'train' and label is not null")
+    test = rows.where("split = 'test'")
     pca = fit_pca(train, "pixels", components)
     models = fit_multiclass(train, "label", pca.score_column("pixels"), l2=penalty * FULL_INK**2)
     for method, model in models.items():
-        test = (
-            model.before_projection("pixels", pca.center, pca.loadings).transform(test).withColumnRenamed(
-                "prediction", method
-            )
-        )
+        on_pixels = model.before_projection("pixels", pca.center, pca.loadings)
+        test = on_pixels.transform(test).withColumnRenamed("prediction", method)
     predictions = pivot_longer(test.select("image_id", "label", *models), list(models), "method", "predicted")
     return predictions.select("method", "image_id", "label", "predicted")
 
@@ -83,9 +82,8 @@ def image_random_forest(
     estimator = RandomForestClassifier(numTrees=trees, maxDepth=10, maxBins=4, featureSubsetStrategy="sqrt", seed=seed)
     forest = fit_mllib(rows.where("split = 'train'"), "label", "pixels", estimator, "image_id")
     report(spark, output_dir, "pixel_importance", forest.importances.tolist())
-    return forest.transform(rows.where("split = 'test'")).selectExpr(
-        "image_id", "label", "prediction as predicted", "confidence"
-    )
+    classified = forest.transform(rows.where("split = 'test'"))
+    return classified.selectExpr("image_id", "label", "prediction as predicted", "confidence")
 
 
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:

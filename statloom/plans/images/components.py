@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +19,10 @@ from statloom.sources.tables import literal_table
 def image_pca_reconstruction(spark: SparkSession, data_dir: str, components: int = 20) -> DataFrame:
     """Project the images onto their leading principal components, and measure how much of each that keeps."""
     rows = images(spark, data_dir)
-    return pca.fit_pca(rows, "pixels", components).reconstruct(rows, "pixels", with_rows=False).select(
-        "image_id",
-        *((F.col("scores")[index] / FULL_INK).alias(f"score_{index + 1}") for index in (0, 1)),
-        *((F.col(name) / FULL_INK**2).alias(name) for name in ("kept", "sq_error")),
-    )
+    projected = pca.fit_pca(rows, "pixels", components).reconstruct(rows, "pixels", with_rows=False)
+    scores = ((F.get("scores", index) / FULL_INK).alias(f"score_{index + 1}") for index in (0, 1))
+    squares = ((F.col(name) / FULL_INK**2).alias(name) for name in ("kept", "sq_error"))
+    return projected.select("image_id", *scores, *squares)
 
 
 def image_pca_extremes(spark: SparkSession, data_dir: str, components: int = 2, places: int = 5) -> DataFrame:
@@ -33,20 +33,16 @@ def image_pca_extremes(spark: SparkSession, data_dir: str, components: int = 2,
     u = F.try_divide("col", F.lit(model.singular_values)[F.col("pos")])
     scaled = checkpoint(scores.select((F.col("pos") + 1).alias("component"), "image_id", "label", u.alias("u")))
     sided = expand(scaled, side=["high", "low"]).withColumn("reach", F.expr("if(side = 'high', u, -u)"))
-    return top_k(sided, "reach", places, ["component", "side"]).select(
-        "component", "side", "image_id", "label", "u", "place"
-    )
+    extremes = top_k(sided, "reach", places, ["component", "side"])
+    return extremes.select("component", "side", "image_id", "label", "u", "place")
 
 
 def image_power_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """Find the images' leading principal components by power iteration, without a matrix of all pixel pairs."""
     model = pca.power_pca(images(spark, data_dir), "pixels", components)
     rows = (
-        (number, pixel, loading, singular_value / FULL_INK, share)
-        for number, (loadings, singular_value, share) in enumerate(
-            zip(model.loadings.T, model.singular_values, model.shares), 1
-        )
-        for pixel, loading in enumerate(loadings)
+        (index + 1, pixel, loading, model.singular_values[index] / FULL_INK, model.shares[index])
+        for (index, pixel), loading in np.ndenumerate(model.loadings.T)
     )
     return literal_table(spark, rows, "component int, pixel int, loading double, singular_value double, share double")
 
@@ -66,12 +62,7 @@ def image_nmf(spark: SparkSession, data_dir: str, factors: int = 10) -> DataFram
     """Factor the images into non-negative patterns of pixels and non-negative weights of those patterns."""
     rows = images(spark, data_dir).where("array_min(pixels) >= 0")
     model = fit_nmf(rows, "pixels", factors)
-    patterns = (
-        ("pixel", pixel, number, value)
-        for number, row in enumerate(model.patterns, 1)
-        for pixel, value in enumerate(row)
-    )
+    patterns = (("pixel", pixel, index + 1, value) for (index, pixel), value in np.ndenumerate(model.patterns))
     weights = rows.select("image_id", F.posexplode(model.weight_column("pixels")))
-    return literal_table(spark, patterns, "kind string, item_id bigint, factor int, value double").union(
-        weights.select(F.lit("image"), "image_id", F.col("pos") + 1, F.col("col") / FULL_INK)
-    )
+    entries = weights.select(F.lit("image"), "image_id", F.col("pos") + 1, F.col("col") / FULL_INK)
+    return literal_table(spark, patterns, "kind string, item_id bigint, factor int, value double").union(entries)

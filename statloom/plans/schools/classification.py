@@ -86,7 +86,8 @@ def poisson_gamma_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit Poisson regression to counsellor counts and Gamma regression to funding, on log size and free-lunch share."""
     features = ["n_pupils", "percent_free_lunch"]
     sized = schools(spark, data_dir, features).where("n_pupils > 0").withColumn("n_pupils", F.log("n_pupils"))
-    counsellors, funding = F.col("number_of_counselors"), F.col("local_funding_per_pupil")
+    counsellors = F.col("number_of_counselors")
+    funding = F.col("local_funding_per_pupil")
     fits = {
         family: fit_glm(sized.where(is_finite(y) & allowed), y, features, family).if_identified()
         for family, y, allowed in (("poisson", counsellors, counsellors >= 0), ("gamma", funding, funding > 0))

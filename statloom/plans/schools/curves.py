@@ -29,19 +29,18 @@ def partial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace a quadratic model's prediction along each feature while the others stay at their medians."""
     train = scores_with_features(spark, data_dir, CORE_FEATURES, ["train"])
     (model,) = basis_regressions(train, SCORE, [polynomial(CORE_FEATURES, 2, interactions=False)])
-    x, (linear, square) = F.col("feature_value"), model.slopes.reshape(2, -1).tolist()
+    x = F.col("feature_value")
+    linear, square = model.slopes.reshape(2, -1).tolist()
     own_terms = {name: a * x + b * x * x for name, a, b in zip(CORE_FEATURES, linear, square)}
-    return explanation.partial_effects(model, train, CORE_FEATURES).withColumn(
-        "contribution", recode("feature", own_terms)
-    )
+    curves = explanation.partial_effects(model, train, CORE_FEATURES)
+    return curves.withColumn("contribution", recode("feature", own_terms))
 
 
 def local_regression(spark: SparkSession, data_dir: str, span: float = 0.75) -> DataFrame:
     """Smooth scores against free-lunch share by a local quadratic fit at every fifth percent."""
     train = scores_with_features(spark, data_dir, [FREE_LUNCH], ["train"])
-    return local_polynomial(train, SCORE, FREE_LUNCH, range(0, 101, 5), span=span).selectExpr(
-        "int(at) as x_value", "bandwidth", "fitted"
-    )
+    smooth = local_polynomial(train, SCORE, FREE_LUNCH, range(0, 101, 5), span=span)
+    return smooth.selectExpr("int(at) as x_value", "bandwidth", "fitted")
 
 
 def spline_regression(spark: SparkSession, data_dir: str, degrees_of_freedom: int = 5) -> DataFrame:

@@ -33,9 +33,8 @@ from statloom.sources.tables import literal_table
 def regression_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 4) -> DataFrame:
     """Grow a regression tree on features with gaps, report its rules, and place every assessment in a leaf."""
     rows = scores(spark, data_dir).join(schools(spark, data_dir).select("school", *CORE_FEATURES), "school", "left")
-    tree = fit_tree(
-        rows.where((F.col("split") == "train") & is_finite(SCORE)), SCORE, CORE_FEATURES, EXAM_CATEGORIES, depth
-    )
+    train = rows.where((F.col("split") == "train") & is_finite(SCORE))
+    tree = fit_tree(train, SCORE, CORE_FEATURES, EXAM_CATEGORIES, depth)
     report(spark, output_dir, "tree_rules", [dict(zip(("leaf", "rule", "prediction"), leaf)) for leaf in tree.rules()])
     return tree.transform(rows).select("assessment_id", "leaf", "prediction")
 
@@ -83,9 +82,8 @@ def bias_variance_resampled(
 ) -> DataFrame:
     """Split each public row's error into squared bias and variance, by refitting a linear model on resamples."""
     train, held_out = train_and_test(spark, data_dir, CORE_FEATURES, test=["public"])
-    parts = bag_least_squares(
-        train, SCORE, CORE_FEATURES, "assessment_id", resamples, seed
-    ).bias_variance(held_out, SCORE)
+    refits = bag_least_squares(train, SCORE, CORE_FEATURES, "assessment_id", resamples, seed)
+    parts = refits.bias_variance(held_out, SCORE)
     return parts.selectExpr(
         "assessment_id", f"{SCORE} as actual", "prediction as mean_prediction", "bias_sq", "variance", "mse"
     )

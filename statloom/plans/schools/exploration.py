@@ -108,9 +108,8 @@ def three_way_split(
 
 def fixed_size_sample(spark: SparkSession, data_dir: str, size: int = 3_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random sample of an exact number of assessments."""
-    return sample_n(scores(spark, data_dir), "assessment_id", size, seed).select(
-        "assessment_id", "school", *EXAM_CATEGORIES, SCORE
-    )
+    sample = sample_n(scores(spark, data_dir), "assessment_id", size, seed)
+    return sample.select("assessment_id", "school", *EXAM_CATEGORIES, SCORE)
 
 
 def bootstrap_standard_errors(

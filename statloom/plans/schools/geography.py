@@ -41,9 +41,8 @@ def knn_regression(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1
     """Predict each school's free-lunch share as the mean of the nearest other schools that report theirs."""
     placed = _placed(spark, data_dir, "percent_free_lunch").withColumn("actual", finite("percent_free_lunch"))
     donors = placed.where("actual is not null")
-    nearest = knn_join(
-        placed.select("school", *POSITION), donors, "school", POSITION, max(sizes), True, carry=["actual"]
-    )
+    asking = placed.select("school", *POSITION)
+    nearest = knn_join(asking, donors, "school", POSITION, max(sizes), exclude_self=True, carry=["actual"])
     means = knn_means(nearest, ["school"], "neighbor_actual", sizes)
     return expand(placed.select("school", "actual"), n_neighbors=sizes).join(means, ["school", "n_neighbors"], "left")
 
@@ -54,10 +53,11 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
     A quarter of the schools, chosen by MD5, are for testing. A training school is its own first neighbour.
     """
     placed = _placed(spark, data_dir, "district_type").dropna().withColumn("trains", md5_number("school") >= 2**30)
-    others = knn_join(placed, placed.where("trains"), "school", POSITION, max_neighbors, True, carry=["district_type"])
+    training = placed.where("trains")
+    others = knn_join(placed, training, "school", POSITION, max_neighbors, exclude_self=True, carry=["district_type"])
     voters = bind_rows(
         others.withColumn("neighbor_rank", F.expr("neighbor_rank + int(trains)")),
-        placed.where("trains").selectExpr("*", "1 as neighbor_rank", "district_type as neighbor_district_type"),
+        training.selectExpr("*", "1 as neighbor_rank", "district_type as neighbor_district_type"),
     )
     votes = knn_votes(
         voters, ["school", "district_type", "trains"], "neighbor_district_type", range(1, max_neighbors + 1)
@@ -79,9 +79,8 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
 def knn_decision_surface(spark: SparkSession, data_dir: str, neighbors: int = 3, steps: int = 100) -> DataFrame:
     """Map the district type that the nearest schools vote for, over a regular grid that covers all schools."""
     placed = _placed(spark, data_dir, "district_type").dropna()
-    x_low, x_high, y_low, y_high = placed.selectExpr(
-        "min(map_x)", "max(map_x)", "min(map_y)", "max(map_y)"
-    ).collect()[0]
+    extent = placed.selectExpr("min(map_x)", "max(map_x)", "min(map_y)", "max(map_y)")
+    x_low, x_high, y_low, y_high = extent.collect()[0]
     points = grid(spark, x_index=range(steps + 1), y_index=range(steps + 1)).withColumns(
         {
             "school": F.col("x_index") * (steps + 1) + F.col("y_index"),

@@ -149,21 +149,20 @@ def elastic_net_path(
     """Fit the lasso, the elastic net and the weighted lasso to standardised features along a path of penalties."""
     sums = _training_moments(spark, data_dir, LASSO_FEATURES).standardized(slice(-1))
     mixes = {"lasso": (1.0, 0.0), "elastic_net": (0.5, 0.5), "weighted_lasso": (penalized.adaptive_weights(sums), 0.0)}
-    rows = (
-        (name, penalty, term, estimate)
+    models = {
+        (name, penalty): penalized.elastic_net(LASSO_FEATURES, sums, penalty * l1, penalty * l2)
         for name, (l1, l2) in mixes.items()
         for penalty in penalties
-        for term, estimate in penalized.elastic_net(
-            LASSO_FEATURES, sums, penalty * l1, penalty * l2
-        ).coefficients.items()
-    )
+    }
+    rows = ((*setting, term, b) for setting, model in models.items() for term, b in model.coefficients.items())
     return literal_table(spark, rows, "model string, penalty double, term string, estimate double")
 
 
 def lasso_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Choose the lasso's penalty for standardised features by cross-validation on the training rows."""
     train = standardize(scores_with_features(spark, data_dir, LASSO_FEATURES, ["train"]), LASSO_FEATURES)
-    fit, fold = partial(penalized.elastic_net, LASSO_FEATURES), md5_number("assessment_id") % folds
+    fit = partial(penalized.elastic_net, LASSO_FEATURES)
+    fold = md5_number("assessment_id") % folds
     trials = cross_validate_moments(fit, np.geomspace(10, 0.001, 25), train, SCORE, LASSO_FEATURES, fold)
     best = best_trial(trials)
     return literal_table(
@@ -208,5 +207,6 @@ def permutation_importance(
 ) -> DataFrame:
     """Rank a linear model's features by how much its error on the public rows rises when each is shuffled."""
     train, held_out = train_and_test(spark, data_dir, CORE_FEATURES, test=["public"])
-    model, rows = least_squares(train, SCORE, CORE_FEATURES), held_out.select("assessment_id", SCORE, *CORE_FEATURES)
+    model = least_squares(train, SCORE, CORE_FEATURES)
+    rows = held_out.select("assessment_id", SCORE, *CORE_FEATURES)
     return explanation.permutation_importance(model, rows, "assessment_id", SCORE, CORE_FEATURES, repeats, seed)

@@ -73,9 +73,8 @@ def complete_linkage_clusters(
 
 def kmedoids(spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick a few real schools as representatives under Manhattan distance, and assign every school to one."""
-    return medoids.kmedoids(
-        _standardized(spark, data_dir), "school", CORE_FEATURES, clusters, seed
-    ).drop(*CORE_FEATURES)
+    rows = _standardized(spark, data_dir)
+    return medoids.kmedoids(rows, "school", CORE_FEATURES, clusters, seed).drop(*CORE_FEATURES)
 
 
 def consensus_clustering(

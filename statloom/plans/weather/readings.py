@@ -36,11 +36,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_readings(parsed: DataFrame) -> DataFrame:
     """A row for every valid reading of every response, revisions and repeats included."""
+    # A plain `inline` makes Spark infer a filter on its input, for which it parses every body twice more.
+    locations = parsed.select("fetched_at", "response_id", F.inline_outer("locations"))
     texts = flatten_series(
-        parsed.select("fetched_at", "response_id", F.inline("locations")),
+        locations.withColumns({name: F.col(name).try_cast("double") for name in LOCATION}),
         arrays={"reading_time": "hourly.time", "temperature": "hourly.temperature_2m"},
-        scalars={"fetched_at": "fetched_at", "response_id": "response_id"}
-        | {name: F.col(name).try_cast("double") for name in LOCATION},
+        scalars={name: name for name in ("fetched_at", "response_id", *LOCATION)},
     )
     typed = texts.withColumns(
         {"reading_time": parse_datetime("reading_time"), "temperature": F.col("temperature").try_cast("double")}

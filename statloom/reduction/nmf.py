@@ -47,7 +47,8 @@ def fit_nmf(df: DataFrame, features: Features, k: int, tolerance: float = 2e-3,
     """
     with Blocks(df, x=features) as blocks:
         gram = moments_of(blocks).cross_products
-        patterns, error = np.resize(np.maximum(eigenpairs(gram)[1].T, 0), (k, len(gram))), np.inf
+        patterns = np.resize(np.maximum(eigenpairs(gram)[1].T, 0), (k, len(gram)))
+        error = np.inf
         if not len(gram):
             return NmfModel(patterns)
         for _ in range(max_iterations):
@@ -58,7 +59,8 @@ def fit_nmf(df: DataFrame, features: Features, k: int, tolerance: float = 2e-3,
                 return weights.T @ weights, weights.T @ block.x
 
             overlaps, products = blocks.fold(sums)
-            before, error = error, np.trace(gram) + np.sum((overlaps @ model.patterns - 2 * products) * model.patterns)
+            before = error
+            error = np.trace(gram) + np.sum((overlaps @ model.patterns - 2 * products) * model.patterns)
             if error >= (1 - tolerance) * before or error <= 1e-12 * np.trace(gram):
                 break
             patterns = _non_negative_fit(overlaps, products)

@@ -46,7 +46,8 @@ def leading_pattern(cells: DataFrame, period: str, entity: str, value: str) -> P
                 return blocks.fold(lambda block: sum(x.T @ (x @ vectors) for x in _centred(block.series, periods)))
 
             values, vectors = leading_eigenpairs(multiply, len(periods), 1)
-        eigenvalue, course = max(float(values[0]), 0.0), vectors[:, 0]
+        eigenvalue = max(float(values[0]), 0.0)
+        course = vectors[:, 0]
 
     def along_course(rows: np.ndarray) -> np.ndarray:
         return np.concatenate([x @ course for x in _centred(rows, periods)])

@@ -53,7 +53,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a Parquet table is compact, can be read column by column, and tells the planner
     its true size, on which broadcasts depend. The table is removed when the application ends.
     """
-    spark, path = df.sparkSession, run_folder(df.sparkSession, "scratch")
+    spark = df.sparkSession
+    path = run_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
     files.discard_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

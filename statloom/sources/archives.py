@@ -40,7 +40,8 @@ def read_zipped(
     archives = sorted(spark.read.format("binaryFile").load(paths).inputFiles())
     if not archives:
         raise FileNotFoundError(f"No archive matches {paths}.")
-    names, listing = wanted.names, spark.sparkContext.broadcast(archives)
+    names = wanted.names
+    listing = spark.sparkContext.broadcast(archives)
 
     def read(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in numbers for number in batch["id"].to_pylist()):
@@ -79,11 +80,8 @@ def stack_periods(
     tables: Mapping[Any, DataFrame], period: str, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stack one table per period, reconciling drifting column names and tagging each row with its period."""
-    return bind_rows(
-        *(
-            table.toDF(*repair_names(table.columns)).withColumnsRenamed(dict(aliases or {})).withColumn(
-                period, F.lit(tag)
-            )
-            for tag, table in tables.items()
-        )
-    )
+    parts = []
+    for tag, table in tables.items():
+        names = [(aliases or {}).get(name, name) for name in repair_names(table.columns)]
+        parts.append(table.toDF(*names).withColumn(period, F.lit(tag)))
+    return bind_rows(*parts)

@@ -76,7 +76,8 @@ def materialize(
         log.info("Reusing the saved stage %s", folder)
         schema = StructType.fromJson(files.read_json(spark, f"{folder}/{MANIFEST}"))
     else:
-        folder, table = f"{path}/{prefix}{uuid.uuid4().hex}", build()
+        folder = f"{path}/{prefix}{uuid.uuid4().hex}"
+        table = build()
         table.write.partitionBy(*partition_by).parquet(folder)
         schema = table.schema
         publish_json(spark, f"{folder}/{MANIFEST}", schema.jsonValue())

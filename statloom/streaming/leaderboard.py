@@ -38,9 +38,8 @@ def maintain_public_scores(
     public = scores.where((F.col("split") == "public") & is_finite(SCORE)).select("assessment_id", SCORE)
     lines = arriving_files(spark, inbox, LINE_SCHEMA, files_per_batch).where(is_finite("prediction"))
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise take for another value.
-    scored = lines.withColumn(
-        "prediction", F.col("prediction") + 0.0
-    ).join(public, "assessment_id").dropDuplicates(lines.columns)
+    lines = lines.withColumn("prediction", F.col("prediction") + 0.0)
+    scored = lines.join(public, "assessment_id").dropDuplicates(lines.columns)
     running = summarize(scored, ["submission_id"], n_scored=F.count("*"), public_mse=mean_squared_error(SCORE))
     return start(
         running.writeStream.outputMode("update").foreachBatch(_table(spark, output_dir).upsert), output_dir, interval

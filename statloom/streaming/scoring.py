@@ -44,9 +44,8 @@ def score_assessments(
     saved = files.read_json(spark, model_path)
     features = list(saved["slopes"])
     model = LinearModel(features, saved["intercept"], np.array(list(saved["slopes"].values())))
-    assessments = arriving_files(spark, inbox, ASSESSMENT_SCHEMA, files_per_batch).where(
-        F.col("split").isin(*TEST_SPLITS)
-    )
+    arrived = arriving_files(spark, inbox, ASSESSMENT_SCHEMA, files_per_batch)
+    assessments = arrived.where(F.col("split").isin(*TEST_SPLITS))
     completed = assessments.join(schools.select("school", *features), "school", "left").select(
         "assessment_id",
         total(finite(name).isNull().cast("int") for name in features).alias("n_imputed"),

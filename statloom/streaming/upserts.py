@@ -30,7 +30,8 @@ class UpsertTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch into the table."""
-        rows, kind = batch.select(*StructType.fromDDL(self.schema).names), "changes"
+        rows = batch.select(*StructType.fromDDL(self.schema).names)
+        kind = "changes"
         if batch_id and batch_id % self.snapshot_every == 0:
             rows, kind = rows.union(self._stored()), "snapshot"
         path = f"{self.path}/{batch_id:012d}-{kind}"

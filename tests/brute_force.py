@@ -18,7 +18,9 @@ def standardized(x, like=None):
 def least_squares(x, y, weights=None):
     """The intercept and the shortest best slopes."""
     weights = np.ones(len(x)) if weights is None else weights
-    x_mean, y_mean, root = np.average(x, 0, weights), np.average(y, 0, weights), np.sqrt(weights)
+    x_mean = np.average(x, 0, weights)
+    y_mean = np.average(y, 0, weights)
+    root = np.sqrt(weights)
     centred = np.where(np.ptp(x, axis=0) > 0, x - x_mean, 0)
     slopes = np.linalg.lstsq(centred * root[:, None], (y - y_mean) * root, rcond=1e-10)[0]
     return np.r_[y_mean - x_mean @ slopes, slopes]
@@ -50,7 +52,8 @@ def logistic(x, y, l2=0.0):
 
 def lasso(x, y, penalty):
     """The intercept and slopes that minimise RSS / 2n + penalty * sum(|b|), by proximal gradient steps."""
-    gram, b = np.cov(np.column_stack([x, y]).T, ddof=0), np.zeros(x.shape[1])
+    gram = np.cov(np.column_stack([x, y]).T, ddof=0)
+    b = np.zeros(x.shape[1])
     step = 1 / np.linalg.eigvalsh(gram[:-1, :-1])[-1]
     for _ in range(20_000):
         b = b + step * (gram[:-1, -1] - gram[:-1, :-1] @ b)
@@ -67,7 +70,9 @@ def assert_lasso_optimal(force, slopes, penalties, tolerance):
 
 def polish(objective, start, scales, seed=0):
     """The lowest value of a convex function that a shrinking random search around the start finds."""
-    random, best, lowest = np.random.default_rng(seed), start, objective(start)
+    random = np.random.default_rng(seed)
+    best = start
+    lowest = objective(start)
     for size in np.geomspace(1, 1e-4, 3_000):
         trial = best + size * scales @ random.normal(size=len(start))
         if (value := objective(trial)) < lowest:
@@ -110,9 +115,12 @@ def dbscan(x, radius, min_points):
 
 def lloyd(x, centers, iterations, weights=None):
     """The last assignment and the final centres."""
-    weights, centers, assigned = np.ones(len(x)) if weights is None else weights, centers.copy(), None
+    weights = np.ones(len(x)) if weights is None else weights
+    centers = centers.copy()
+    assigned = None
     for _ in range(iterations):
-        before, assigned = assigned, squared_distances(x, centers).argmin(axis=1)
+        before = assigned
+        assigned = squared_distances(x, centers).argmin(axis=1)
         for index in np.unique(assigned[weights > 0]):
             centers[index] = np.average(x[assigned == index], 0, weights[assigned == index])
         if np.array_equal(before, assigned):
@@ -133,7 +141,8 @@ def exact_tree(x, y, depth, categorical=()):
             codes = values.astype(int)
             values = (np.bincount(codes, y) / np.maximum(np.bincount(codes), 1))[codes]
         levels, index = np.unique(values, return_inverse=True)
-        n_left, left = np.cumsum(np.bincount(index))[:-1], np.cumsum(np.bincount(index, y - y.mean()))[:-1]
+        n_left = np.cumsum(np.bincount(index))[:-1]
+        left = np.cumsum(np.bincount(index, y - y.mean()))[:-1]
         gains = left**2 / (n_left * (len(y) - n_left))
         if gains.max(initial=0) > best_gain:
             best_gain, best_left = gains.max(), values <= levels[gains.argmax()]

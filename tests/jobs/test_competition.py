@@ -42,7 +42,9 @@ def test_platt_curves_match_separate_logistic_fits(spark, data):
     )
     expected = []
     for upload, rows in lines.groupby("submission_id"):
-        fit, test, curve = rows[rows.split == "public"], rows[rows.split == "private"], [None] * 3
+        fit = rows[rows.split == "public"]
+        test = rows[rows.split == "private"]
+        curve = [None] * 3
         if fit.x[fit.y].min() < fit.x[~fit.y].max() and fit.x[fit.y].max() > fit.x[~fit.y].min():
             b = brute_force.logistic(fit[["x"]].to_numpy(), fit.y.to_numpy())
             curve = [*b, brute_force.log_loss(test.y, b[0] + b[1] * test.x)]
@@ -66,7 +68,8 @@ def stacking_rows(data):
 
 
 def test_stacking_weights_meet_the_optimality_conditions(data):
-    (models, (x, y, _), (x_new, y_new, _)), result = stacking_rows(data), data.run(blending.stacking_weights)
+    models, (x, y, _), (x_new, y_new, _) = stacking_rows(data)
+    result = data.run(blending.stacking_weights)
     for variant in ("free", "non_negative", "convex"):
         fit = result[result.variant == variant]
         weights = fit.weight.to_numpy()
@@ -81,13 +84,15 @@ def test_stacking_weights_meet_the_optimality_conditions(data):
 
 
 def test_fair_stacking_meets_the_optimality_conditions(data):
-    (_, (x, y, groups), (x_new, y_new, new_groups)), result = stacking_rows(data), data.run(blending.fair_stacking)
+    _, (x, y, groups), (x_new, y_new, new_groups) = stacking_rows(data)
+    result = data.run(blending.fair_stacking)
     bias = (x[groups == "Low Income"].mean(axis=0) - x[groups == "Not Low Income"].mean(axis=0)) / 100
     assert sorted(set(result.penalty)) == [0, 0.01, 0.1, 1]
     for penalty, fit in result.groupby("penalty"):
         weights, intercept = fit.weight.to_numpy(), fit.intercept.iloc[0]
         residual = (y >= 50) - brute_force.sigmoid(intercept + x @ weights / 100)
-        force, gap = residual @ x / 100 / len(y) - 0.002 * weights, weights @ bias
+        force = residual @ x / 100 / len(y) - 0.002 * weights
+        gap = weights @ bias
         tension = (
             penalty * np.sign(gap) if abs(gap) > 1e-9 else np.clip(force @ bias / (bias @ bias), -penalty, penalty)
         )

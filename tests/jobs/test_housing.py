@@ -73,7 +73,8 @@ def test_release_resumes_past_a_torn_stage_and_a_rerun_changes_nothing(spark, sm
 
 
 def test_saved_history_is_reused_only_with_the_same_salt(small, tmp_path):
-    first, saved = small.run(history.assessment_history, output_dir=str(tmp_path)), snapshot(tmp_path)
+    first = small.run(history.assessment_history, output_dir=str(tmp_path))
+    saved = snapshot(tmp_path)
     assert small.run(history.assessment_history, output_dir=str(tmp_path)).equals(first)
     assert snapshot(tmp_path) == saved
     resalted = small.run(history.assessment_history, output_dir=str(tmp_path), salt="other")
@@ -96,7 +97,8 @@ def test_forecast_beats_the_mean_and_the_latest_value(data, tmp_path):
     assert (~test).sum() == len(cohort) * 3 // 5
     assert np.isfinite(result.prediction).all()
     assert sorted(read_parts(tmp_path / "submission").ACCOUNT) == sorted(map(pseudonym, result.index[test]))
-    error, mean = (result.prediction - cohort.target)[test].abs(), cohort.target[~test].mean()
+    error = (result.prediction - cohort.target)[test].abs()
+    mean = cohort.target[~test].mean()
     assert_close(json.loads((tmp_path / "test_rmse.json").read_text())["model"], np.sqrt(np.mean(error**2)))
     if len(cohort) >= 900:
         latest = cohort[[f"assessed_{year}" for year in range(2015, 2019)]].ffill(axis=1).iloc[:, -1].fillna(mean)
@@ -119,7 +121,8 @@ def test_forecast_never_sees_the_answers_of_test_homes(spark, small, tmp_path):
 
 
 def test_approximate_profile_keeps_its_error_bounds(data):
-    roll, result = data.query("from real_acct"), data.run(market.appraisal_approx_profile)
+    roll = data.query("from real_acct")
+    result = data.run(market.appraisal_approx_profile)
     assert len(result) == roll.yr.nunique() * len(market.MEASURES)
     for row in result.itertuples():
         column = roll[row.measure][roll.yr == row.yr]
@@ -168,7 +171,8 @@ def test_minibatch_descent_nears_the_least_squares_error(data):
 
 def test_robust_fits_are_within_a_thousandth_of_the_least_loss(data):
     rows = homes(data, ["assessed_val", *AREAS])
-    design, y = brute_force.with_ones(rows[AREAS].to_numpy()), rows.assessed_val.to_numpy()
+    design = brute_force.with_ones(rows[AREAS].to_numpy())
+    y = rows.assessed_val.to_numpy()
     losses = {
         "absolute": np.abs,
         "quantile": lambda r: np.where(r > 0, 0.9 * r, -0.1 * r),
@@ -193,7 +197,8 @@ def protests(data):
 
 def test_protest_models_are_optimal_under_their_penalties(data):
     x, y = protests(data)
-    design, fits = brute_force.with_ones(x), dict(list(data.run(valuation.protest_logistic).groupby("model")))
+    design = brute_force.with_ones(x)
+    fits = dict(list(data.run(valuation.protest_logistic).groupby("model")))
     for fit in fits.values():
         assert list(fit.term) == ["intercept", "assessed_val", *AREAS] and set(fit.n) == {len(y)}
         assert_close(fit.log_loss, brute_force.log_loss(y, design @ fit.estimate))

@@ -16,7 +16,8 @@ def class_centers(data):
 
 
 def assert_about_as_good_as_class_means(data, result):
-    (centers, trained_on), (rows, grey) = class_centers(data), images(data, "split = 'test'")
+    centers, trained_on = class_centers(data)
+    rows, grey = images(data, "split = 'test'")
     result, labelled = aligned(result, rows), rows.label.notna()
     by_means = centers.index[squared_distances(grey / 255, centers.to_numpy()).argmin(axis=1)]
     assert_close(result.label, rows.label)
@@ -33,7 +34,8 @@ def agreement(points, labels, asking, answering):
 
 
 def assert_keeps_neighborhoods(result, rows, grey, groups, answering):
-    layout, labels = aligned(result, rows)[["y1", "y2"]].to_numpy(), rows.label.to_numpy(float)
+    layout = aligned(result, rows)[["y1", "y2"]].to_numpy()
+    labels = rows.label.to_numpy(float)
     assert np.isfinite(layout).all() and len(np.unique(layout, axis=0)) == len(layout)
     for asking in groups if len(rows) >= 900 else ():
         assert agreement(layout, labels, asking, answering) >= 0.9 * agreement(grey, labels, asking, answering)
@@ -41,10 +43,14 @@ def assert_keeps_neighborhoods(result, rows, grey, groups, answering):
 
 def test_nearest_class_center_and_its_measures(data):
     (centers, _), (rows, grey) = class_centers(data), images(data)
-    x, nearest = grey / 255, squared_distances(grey / 255, centers.to_numpy()).argmin(axis=1)
+    x = grey / 255
+    nearest = squared_distances(grey / 255, centers.to_numpy()).argmin(axis=1)
     c = centers.to_numpy()[nearest]
-    gaps, dot, lengths = np.abs(x - c), (x * c).sum(axis=1), np.linalg.norm(x, axis=1) * np.linalg.norm(c, axis=1)
-    radial, cosine = np.exp(-0.05 * (gaps**2).sum(axis=1)), dot / np.where(lengths > 0, lengths, np.nan)
+    gaps = np.abs(x - c)
+    dot = (x * c).sum(axis=1)
+    lengths = np.linalg.norm(x, axis=1) * np.linalg.norm(c, axis=1)
+    radial = np.exp(-0.05 * (gaps**2).sum(axis=1))
+    cosine = dot / np.where(lengths > 0, lengths, np.nan)
     distances = (gaps**2).sum(axis=1), gaps.sum(axis=1), gaps.max(axis=1)
     expected = [
         centers.index[nearest],
@@ -86,7 +92,8 @@ def test_silhouettes_match_averaging_over_all_pairs(data):
 def test_approximate_neighbors_are_mostly_the_true_ones(data):
     rows, grey = images(data)
     result = data.run(similarity.image_neighbors_approx).sort_values(["image_id", "neighbor_rank"])
-    own, other = rows.index.get_indexer(result.image_id), rows.index.get_indexer(result.neighbor_id)
+    own = rows.index.get_indexer(result.image_id)
+    other = rows.index.get_indexer(result.neighbor_id)
     true = squared_distances(grey, grey)[own, other].reshape(len(rows), 10)
     assert list(result.neighbor_rank) == list(range(1, 11)) * len(rows) and (np.diff(true) >= 0).all()
     assert (own != other).all() and not result.duplicated(["image_id", "neighbor_id"]).any()
@@ -106,10 +113,12 @@ def test_kmeans_matches_lloyds_algorithm(data, tmp_path):
 
 def test_spectral_clusters_cut_fewer_edges_than_the_labels(data):
     rows, grey = images(data)
-    clusters, labels = aligned(data.run(similarity.spectral_clusters), rows).cluster, rows.label.to_numpy(float)
+    clusters = aligned(data.run(similarity.spectral_clusters), rows).cluster
+    labels = rows.label.to_numpy(float)
     assert clusters.nunique() <= 10 and all(name == members.index.min() for name, members in clusters.groupby(clusters))
     if len(rows) >= 900:
-        nearest, found = brute_force.nearest_others(grey, 10)[0], clusters.to_numpy()
+        nearest = brute_force.nearest_others(grey, 10)[0]
+        found = clusters.to_numpy()
         assert clusters.nunique() == 10 and clusters.value_counts(normalize=True).min() >= 0.01
         assert np.mean(found[nearest] != found[:, None]) <= np.nanmean(
             np.sign(np.abs(labels[nearest] - labels[:, None]))
@@ -137,7 +146,8 @@ def test_reconstruction_matches_the_singular_value_decomposition(data):
 
 
 def test_power_iteration_matches_the_singular_value_decomposition(data):
-    (_, grey), result = images(data), data.run(components.image_power_components)
+    _, grey = images(data)
+    result = data.run(components.image_power_components)
     _, values, vectors = np.linalg.svd((grey - grey.mean(axis=0)) / 255, full_matrices=False)
     assert_close(result.loading, signed(vectors[:3].T).T.ravel(), atol=1e-6)
     assert_close(
@@ -179,7 +189,8 @@ def test_sparse_components_match_thresholding_by_bisection(data):
 
 
 def test_non_negative_factors_nearly_match_the_best_of_their_rank(data):
-    (rows, grey), result = images(data, "list_min(pixels) >= 0"), data.run(components.image_nmf)
+    rows, grey = images(data, "list_min(pixels) >= 0")
+    result = data.run(components.image_nmf)
     factors = result.pivot(index=["kind", "item_id"], columns="factor", values="value")
     assert factors.shape == (len(rows) + 784, 10) and (factors.to_numpy() >= 0).all()
     error = np.linalg.norm(grey / 255 - factors.loc["image"].to_numpy() @ factors.loc["pixel"].to_numpy().T)

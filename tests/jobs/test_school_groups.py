@@ -41,14 +41,17 @@ def test_density_clusters_match_the_textbook_algorithm(data):
 
 
 def test_single_linkage_cuts_match_a_graph_search(data):
-    (rows, points), result = placed(data), data.run(geography.single_linkage_cuts)
+    rows, points = placed(data)
+    result = data.run(geography.single_linkage_cuts)
     for height in (500, 1000, 2000, 4000):
         cut = aligned(result[result.height == height], rows)
         assert_components(cut.cluster, cut.cluster_size, rows, squared_distances(points, points) <= height**2)
 
 
 def test_elbow_is_consistent_and_near_the_best_of_many_runs(data):
-    (_, x), result, random = described(data), data.run(segments.kmeans_elbow), np.random.default_rng(0)
+    _, x = described(data)
+    result = data.run(segments.kmeans_elbow)
+    random = np.random.default_rng(0)
     for k in range(1, 9):
         run = result[result.n_clusters == k]
         distances = squared_distances(x, np.stack(run.center))
@@ -68,7 +71,8 @@ def test_poisson_clusters_match_iterating_over_the_schools(data):
     before, large = None, total > total.mean()
     while not np.array_equal(before, large):
         low, high = total[~large].mean() / 2, total[large].mean() / 2
-        before, large = large, total * np.log(high) - 2 * high > total * np.log(low) - 2 * low
+        before = large
+        large = total * np.log(high) - 2 * high > total * np.log(low) - 2 * low
     result = aligned(data.run(segments.poisson_clusters), rows)
     assert list(result.cluster) == list(1 + large)
     assert_close(result.rate, np.where(large, high, low))
@@ -76,11 +80,13 @@ def test_poisson_clusters_match_iterating_over_the_schools(data):
 
 def test_gaussian_mixture_has_converged_and_beats_one_normal(data):
     rows = schools(data, CORE[:2])
-    x, result = rows[CORE[:2]].to_numpy(), aligned(data.run(segments.gaussian_mixture), rows)
+    x = rows[CORE[:2]].to_numpy()
+    result = aligned(data.run(segments.gaussian_mixture), rows)
     memberships = result[["p1", "p2", "p3"]].to_numpy()
 
     def density(weights):
-        gaps, spread = x - np.average(x, 0, weights), np.cov(x.T, aweights=weights, ddof=0)
+        gaps = x - np.average(x, 0, weights)
+        spread = np.cov(x.T, aweights=weights, ddof=0)
         return np.exp(-(gaps @ np.linalg.inv(spread) * gaps).sum(axis=1) / 2) / (
             2 * np.pi * np.sqrt(np.linalg.det(spread))
         )
@@ -118,10 +124,13 @@ def test_no_swap_of_a_medoid_saves_three_percent(data):
 
 
 def test_consensus_shares_are_near_those_of_many_more_runs(data):
-    (rows, x), result, random = described(data, *POSITION), data.run(
+    rows, x = described(data, *POSITION)
+    result = data.run(
         segments.consensus_clustering
-    ), np.random.default_rng(0)
-    own, other = rows.index.get_indexer(result.school), rows.index.get_indexer(result.neighbor)
+    )
+    random = np.random.default_rng(0)
+    own = rows.index.get_indexer(result.school)
+    other = rows.index.get_indexer(result.neighbor)
     nearest = brute_force.nearest_others(rows[POSITION].to_numpy(), 4)[0]
     assert sorted(zip(own, other)) == sorted(
         (school, neighbor) for school, row in enumerate(nearest) for neighbor in row
@@ -137,7 +146,8 @@ def test_consensus_shares_are_near_those_of_many_more_runs(data):
 
 
 def test_principal_components_match_the_singular_value_decomposition(data):
-    features, result = list(segments.PCA_FEATURES), data.run(segments.school_pca)
+    features = list(segments.PCA_FEATURES)
+    result = data.run(segments.school_pca)
     _, values, vectors = np.linalg.svd(
         standardized(schools(data, features)[features].to_numpy(float)), full_matrices=False
     )

@@ -19,7 +19,8 @@ def assert_marks_first_lowest(marks, errors):
 
 def test_split_has_exact_sizes_and_favours_no_rows(data):
     rows = data.query("from school_scores order by assessment_id").set_index("assessment_id")
-    subsets, n = aligned(data.run(exploration.three_way_split), rows).subset, len(rows)
+    subsets = aligned(data.run(exploration.three_way_split), rows).subset
+    n = len(rows)
     assert subsets.value_counts().to_dict() == {
         "train": n * 3 // 5,
         "validation": n // 5,
@@ -52,9 +53,12 @@ def test_bootstrap_errors_agree_with_the_sandwich_formula(data):
 
 
 def test_ordinary_and_weighted_coefficients_and_errors(data):
-    (rows, x, y), result = scores(data, "train"), data.run(regression.ols_wls_coefficients)
+    rows, x, y = scores(data, "train")
+    result = data.run(regression.ols_wls_coefficients)
     for name, weights in {"ols": np.ones(len(y)), "wls": rows.n_students.fillna(0).to_numpy(float)}.items():
-        fit, b, n = result[result.model == name], least_squares(x, y, weights), np.sum(weights > 0)
+        fit = result[result.model == name]
+        b = least_squares(x, y, weights)
+        n = np.sum(weights > 0)
         variance = weights @ (y - with_ones(x) @ b) ** 2 / (n - 5)
         assert list(fit.term) == ["intercept", *CORE] and set(fit.n) == {n}
         assert_close(fit.estimate, b)
@@ -63,7 +67,8 @@ def test_ordinary_and_weighted_coefficients_and_errors(data):
 
 def test_diagnostics_match_the_hat_matrix(data):
     rows, x, y = scores(data, "train")
-    result, basis = aligned(data.run(regression.ols_diagnostics), rows), np.linalg.qr(with_ones(x)).Q
+    result = aligned(data.run(regression.ols_diagnostics), rows)
+    basis = np.linalg.qr(with_ones(x)).Q
     assert_close(result.fitted, basis @ (y @ basis))
     assert_close(result.residual, y - basis @ (y @ basis))
     assert_close(result.leverage, (basis**2).sum(axis=1))
@@ -82,7 +87,8 @@ def test_gradient_trace_equals_descent_over_the_rows(data):
 def test_ridge_curve_matches_separate_fits(data):
     names = [name for name in data.query("from school_covariates limit 0") if name.startswith("percent_")]
     (_, x, y), (_, x_new, y_new) = (scores(data, split, names) for split in ("train", "public"))
-    result, centred = data.run(regression.ridge_validation_curve), (x - x.mean(axis=0)) / 100
+    result = data.run(regression.ridge_validation_curve)
+    centred = (x - x.mean(axis=0)) / 100
     assert_close(result.penalty, np.geomspace(0.01, 100, 41))
     for row in result.itertuples():
         b = np.linalg.solve(centred.T @ centred + row.penalty * np.eye(18), y @ centred)
@@ -151,7 +157,9 @@ def folds_of(rows):
 
 def test_lasso_cross_validation_matches_separate_fits_per_fold(data):
     rows, x, y = scores(data, "train", regression.LASSO_FEATURES)
-    x, folds, result = standardized(x), folds_of(rows), data.run(regression.lasso_cross_validation)
+    x = standardized(x)
+    folds = folds_of(rows)
+    result = data.run(regression.lasso_cross_validation)
     for row in result[::6].itertuples():
         fits = [brute_force.lasso(x[folds != n], y[folds != n], row.penalty) for n in range(5)]
         errors = [np.mean((with_ones(x) @ b - y)[folds == n] ** 2) for n, b in enumerate(fits)]
@@ -175,12 +183,16 @@ def test_group_lasso_meets_the_optimality_conditions(data):
 
 
 def test_difference_penalties_meet_the_optimality_conditions(data):
-    rows, result = schools(data, [*GRADES, "number_of_teachers"]), data.run(regression.difference_penalty_fits)
-    x, y = rows[list(GRADES)].to_numpy(float), rows.number_of_teachers.to_numpy()
+    rows = schools(data, [*GRADES, "number_of_teachers"])
+    result = data.run(regression.difference_penalty_fits)
+    x = rows[list(GRADES)].to_numpy(float)
+    y = rows.number_of_teachers.to_numpy()
     assert len(result) == 2 * 2 * 13
     for (name, order), fit in result.groupby(["model", "diff_order"]):
-        b, contrasts = fit.estimate.to_numpy(), np.diff(np.eye(12), order, axis=0)
-        force, steps = (y - with_ones(x) @ b) @ with_ones(x) / len(y), contrasts @ b[1:]
+        b = fit.estimate.to_numpy()
+        contrasts = np.diff(np.eye(12), order, axis=0)
+        force = (y - with_ones(x) @ b) @ with_ones(x) / len(y)
+        steps = contrasts @ b[1:]
         tension = np.linalg.lstsq(contrasts.T, force[1:])[0]
         assert_close(force, np.r_[0, tension @ contrasts], atol=1e-7)
         expected = (
@@ -190,8 +202,10 @@ def test_difference_penalties_meet_the_optimality_conditions(data):
 
 
 def test_permutation_importance_is_near_its_expectation(data):
-    (_, x, y), (_, x_new, y_new) = scores(data, "train"), scores(data, "public")
-    b, result = least_squares(x, y), data.run(regression.permutation_importance).set_index("feature").loc[CORE]
+    _, x, y = scores(data, "train")
+    _, x_new, y_new = scores(data, "public")
+    b = least_squares(x, y)
+    result = data.run(regression.permutation_importance).set_index("feature").loc[CORE]
     residual, slopes = y_new - with_ones(x_new) @ b, b[1:]
     expected = 2 * slopes**2 * x_new.var(axis=0) + 2 * slopes * (residual @ (x_new - x_new.mean(axis=0))) / len(y_new)
     assert_close(result.base_mse, np.mean(residual**2))
@@ -202,10 +216,12 @@ def test_permutation_importance_is_near_its_expectation(data):
 
 
 def test_partial_effects_follow_the_quadratic_fit(data):
-    (_, x, y), result = scores(data, "train"), data.run(curves.partial_effects)
+    _, x, y = scores(data, "train")
+    result = data.run(curves.partial_effects)
     b = least_squares(np.hstack([x, x * x]), y)
     for index, name in enumerate(CORE):
-        curve, probes = result[result.feature == name], np.tile(np.median(x, axis=0), (21, 1))
+        curve = result[result.feature == name]
+        probes = np.tile(np.median(x, axis=0), (21, 1))
         probes[:, index] = values = np.linspace(x[:, index].min(), x[:, index].max(), 21)
         assert_close(curve.feature_value, values)
         assert_close(curve.prediction, with_ones(np.hstack([probes, probes**2])) @ b)
@@ -223,7 +239,8 @@ def test_local_regression_matches_separate_weighted_fits(data):
 
 
 def test_splines_match_constrained_piecewise_cubics(data):
-    (_, x, y), (rows, x_new, _) = scores(data, "train", CORE[:1]), scores(data, "public private", CORE[:1])
+    _, x, y = scores(data, "train", CORE[:1])
+    rows, x_new, _ = scores(data, "public private", CORE[:1])
     u, u_new = ((points - x.min()) / np.ptp(x) for points in (x, x_new))
     result = aligned(data.run(curves.spline_regression), rows)
 
@@ -235,15 +252,18 @@ def test_splines_match_constrained_piecewise_cubics(data):
 
     knots = np.unique(np.quantile(u, [1 / 3, 2 / 3]))
     assert_close(result.cubic_fit, cubic(u_new, knots) @ np.linalg.lstsq(cubic(u, knots), y)[0])
-    knots, inside = np.unique(np.quantile(u, [0.2, 0.4, 0.6, 0.8])), u_new.clip(0, 1)
+    knots = np.unique(np.quantile(u, [0.2, 0.4, 0.6, 0.8]))
+    inside = u_new.clip(0, 1)
     straight_ends = np.linalg.svd(cubic(np.array([[0.0], [1.0]]), knots, 2)).Vh[2:].T
     b = straight_ends @ np.linalg.lstsq(cubic(u, knots) @ straight_ends, y)[0]
     assert_close(result.natural_fit, (cubic(inside, knots) + (u_new - inside) * cubic(inside, knots, 1)) @ b)
 
 
 def test_additive_models_add_up_and_beat_linear_ones(data):
-    (train, x, y), (rows, x_new, y_new) = scores(data, "train", CORE[:3]), scores(data, "public private", CORE[:3])
-    result, effects = data.run(curves.additive_model), list(curves.EFFECT_NAMES.values())
+    train, x, y = scores(data, "train", CORE[:3])
+    rows, x_new, y_new = scores(data, "public private", CORE[:3])
+    result = data.run(curves.additive_model)
+    effects = list(curves.EFFECT_NAMES.values())
     gaussian, binomial = (aligned(result[result.family == family], rows) for family in ("gaussian", "binomial"))
     log_odds = binomial.intercept + binomial[effects].sum(axis=1)
     assert_close(gaussian.prediction, y.mean() + gaussian[effects].sum(axis=1))
@@ -259,7 +279,8 @@ def test_additive_models_add_up_and_beat_linear_ones(data):
 
 
 def test_kernel_ridge_is_close_to_the_exact_solution(data):
-    (_, x, y), (rows, x_new, y_new) = scores(data, "train"), scores(data, "public private")
+    _, x, y = scores(data, "train")
+    rows, x_new, y_new = scores(data, "public private")
     points, index, copies = np.unique(standardized(x), axis=0, return_inverse=True, return_counts=True)
     kernel, new_kernel = (
         np.exp(-0.05 * brute_force.squared_distances(a, points)) for a in (points, standardized(x_new, x))
@@ -271,7 +292,8 @@ def test_kernel_ridge_is_close_to_the_exact_solution(data):
 
 
 def test_cross_validation_matches_separate_fits_per_fold(data):
-    (rows, x, y), (_, x_new, y_new) = scores(data, "train public"), scores(data, "private")
+    rows, x, y = scores(data, "train public")
+    _, x_new, y_new = scores(data, "private")
     folds = folds_of(rows)
     result = data.run(classification.logistic_cross_validation)
     (chosen,) = np.flatnonzero(result.chosen)
@@ -308,7 +330,8 @@ def test_support_vector_machine_is_near_its_minimum(data):
 
 
 def test_nonlinear_classifiers_hold_up_on_unseen_rows(data):
-    (_, x, y), (rows, x_new, y_new) = scores(data, "train"), scores(data, "public private")
+    _, x, y = scores(data, "train")
+    rows, x_new, y_new = scores(data, "public private")
     result = aligned(data.run(classification.nonlinear_classifiers), rows)
     linear = np.mean((with_ones(x_new) @ brute_force.logistic(x, y >= 50) > 0) == (y_new >= 50))
     assert list(result.passed) == list(y_new >= 50) and result.notna().all(axis=None)
@@ -337,7 +360,8 @@ def test_poisson_and_gamma_fits_solve_their_score_equations(data):
 
 
 def test_gaussian_classifiers_follow_bayes_rule(data):
-    rows, result = schools(data, classification.DISTRICT_FEATURES), data.run(classification.gaussian_classifiers)
+    rows = schools(data, classification.DISTRICT_FEATURES)
+    result = data.run(classification.gaussian_classifiers)
     x = rows[list(classification.DISTRICT_FEATURES)].to_numpy()
     classes = {name: x[members] for name, members in rows.groupby("district_type").indices.items() if len(members) >= 5}
     own = [np.cov(members.T, ddof=0) for members in classes.values()]
@@ -375,7 +399,9 @@ def test_regression_tree_is_nearly_as_good_as_the_exact_one(data, tmp_path):
 
 
 def test_boosting_tracks_boosting_with_exact_cuts(data):
-    (_, x, y), (_, _, y_new), result = scores(data, "train"), scores(data, "public"), data.run(ensembles.boosting_curve)
+    _, x, y = scores(data, "train")
+    _, _, y_new = scores(data, "public")
+    result = data.run(ensembles.boosting_curve)
     assert list(result.n_trees) == list(range(51)) and result.train_mse.is_monotonic_decreasing
     assert_close(result.loc[0, ["train_mse", "validation_mse"]], [np.mean(y**2), np.mean(y_new**2)])
     assert_marks_first_lowest(result.is_best, result.validation_mse)
@@ -386,7 +412,8 @@ def test_boosting_tracks_boosting_with_exact_cuts(data):
 
 def test_ensembles_beat_the_linear_model(data, tmp_path):
     known = "subgroup_name is not null and assessment_name is not null"
-    (train, x, y), (rows, x_new, y_new) = scores(data, "train public", where=known), scores(
+    train, x, y = scores(data, "train public", where=known)
+    rows, x_new, y_new = scores(
         data, "private", where=known
     )
     levels = [(name, level) for name in ("subgroup_name", "assessment_name") for level in sorted(set(train[name]))[1:]]
@@ -401,8 +428,10 @@ def test_ensembles_beat_the_linear_model(data, tmp_path):
 
 
 def test_resampled_variance_agrees_with_the_sandwich_formula(data):
-    (_, x, y), (rows, x_new, y_new) = scores(data, "train"), scores(data, "public")
-    result, b = aligned(data.run(ensembles.bias_variance_resampled), rows), least_squares(x, y)
+    _, x, y = scores(data, "train")
+    rows, x_new, y_new = scores(data, "public")
+    result = aligned(data.run(ensembles.bias_variance_resampled), rows)
+    b = least_squares(x, y)
     influence = np.linalg.pinv(with_ones(x)) * (y - with_ones(x) @ b)
     variance = (with_ones(x_new) @ (influence @ influence.T) * with_ones(x_new)).sum(axis=1)
     assert_close(result.bias_sq, (result.mean_prediction - y_new) ** 2)

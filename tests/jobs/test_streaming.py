@@ -37,7 +37,8 @@ def test_readings_table_ends_up_as_the_batch_result(spark, awkward, tmp_path):
 
 
 def test_public_scores_count_no_line_twice(spark, awkward, tmp_path):
-    labels, output = read_table(spark, awkward.path, "school_scores"), str(tmp_path)
+    labels = read_table(spark, awkward.path, "school_scores")
+    output = str(tmp_path)
 
     def start(inbox):
         return leaderboard.maintain_public_scores(spark, inbox, labels, output, files_per_batch=1)
@@ -62,7 +63,8 @@ def test_every_test_assessment_is_scored_once_by_the_saved_model(spark, awkward,
     rows = awkward.query(
         "from school_scores left join school_covariates using (school) where split != 'train'"
     ).set_index("assessment_id")
-    result, known = aligned(fetch(scoring.written_predictions(spark, output)), rows), np.isfinite(rows[CORE])
+    result = aligned(fetch(scoring.written_predictions(spark, output)), rows)
+    known = np.isfinite(rows[CORE])
     assert list(result.n_imputed) == list((~known).sum(axis=1))
     assert_close(result.prediction, with_ones(np.where(known, rows[CORE], x.mean(axis=0))) @ least_squares(x, y))
 

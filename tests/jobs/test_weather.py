@@ -33,7 +33,8 @@ def test_main_pattern_matches_the_singular_value_decomposition(data):
 def test_forecasts_match_a_ridge_fit_per_location(spark, data):
     lags, expected = list(series.LAGS), []
     for place, rows in data.query(sql.TEMPERATURE_LAG_FEATURES).dropna(subset=lags).groupby(["latitude", "longitude"]):
-        train, test = rows[rows.reading_time < "2024-03-01"], rows[rows.reading_time >= "2024-03-01"]
+        train = rows[rows.reading_time < "2024-03-01"]
+        test = rows[rows.reading_time >= "2024-03-01"]
         if len(train):
             design = with_ones(train[lags])
             b = np.linalg.solve(design.T @ design + np.diag([0, 1, 1, 1]), design.T @ train.temperature)

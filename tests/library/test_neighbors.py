@@ -26,7 +26,8 @@ def lumpy():
 @given(st.integers(0, 10**6), st.integers(1, 300), st.integers(1, 4), st.integers(1, 40))
 def test_tree_agrees_with_brute_force_even_on_ties(seed, size, width, k):
     random = np.random.default_rng(seed)
-    points, queries = random.integers(0, 9, (size, width)) * 1.0, random.integers(-3, 12, (20, width)) * 1.0
+    points = random.integers(0, 9, (size, width)) * 1.0
+    queries = random.integers(-3, 12, (20, width)) * 1.0
     tree, distances = PointTree(points), squared_distances(queries, points)
     assert np.array_equal(tree.nearest(queries, k)[0], np.argsort(distances, axis=1, kind="stable")[:, :k])
     hits = np.zeros(distances.shape, int)
@@ -63,7 +64,8 @@ def test_dbscan_is_exact_on_dense_places_and_copies(spark, monkeypatch, lumpy):
 
 def test_components_of_a_long_chain_and_a_hub_scattered_over_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_IN_MEMORY", 1)
-    chain, spokes = np.random.default_rng(0).permutation(20_000), np.arange(20_001, 30_000)
+    chain = np.random.default_rng(0).permutation(20_000)
+    spokes = np.arange(20_001, 30_000)
     edges = frame(spark, 8, src=np.r_[chain[1:], spokes, -1], dst=np.r_[chain[:-1], spokes * 0 + 20_000, -1])
     found = graphs.connected_components(edges).groupBy("component", "component_size").count()
     assert_same_rows(found, [(0, 20_000, 20_000), (20_000, 10_000, 10_000), (-1, 1, 1)])

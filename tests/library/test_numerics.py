@@ -99,7 +99,8 @@ def test_power_iteration_finds_the_leading_eigenpairs(rows, size):
 def test_moments_survive_a_large_offset_and_a_tree_of_merges(spark, monkeypatch, fan_in):
     monkeypatch.setattr(blocks, "FAN_IN", fan_in)
     random = np.random.default_rng(0)
-    x, weights = np.column_stack([random.normal(size=(9, 2)) + 1e9, np.full(9, 0.1)]), random.random(9)
+    x = np.column_stack([random.normal(size=(9, 2)) + 1e9, np.full(9, 0.1)])
+    weights = random.random(9)
     found = moments(frame(spark, 12, x=x, w=weights), "x", "w")
     assert found.n == 9 and not found.scatter[2].any()
     assert_close(found.scatter / found.weight, np.cov((x - x[0]).T, aweights=weights, ddof=0), atol=1e-6)

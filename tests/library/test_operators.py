@@ -58,7 +58,8 @@ def test_null_keys_match_in_every_join(spark):
 
 
 def test_tables_stack_subtract_and_align(spark):
-    a, b = table(spark, "k int, x int", (1, 1), (2, 2), (2, 2)), table(spark, "y int, k int", (5, 1))
+    a = table(spark, "k int, x int", (1, 1), (2, 2), (2, 2))
+    b = table(spark, "y int, k int", (5, 1))
     assert_same_rows(sets.bind_rows(a.limit(1), b), [(1, 1, None), (1, None, 5)])
     assert_same_rows(sets.except_rows(a.select("k"), b), [(2,)])
     assert_same_rows(sets.bind_cols([a.distinct(), b], ["k"]), [(1, 1, 5), (2, 2, None)])

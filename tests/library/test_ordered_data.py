@@ -76,7 +76,8 @@ def test_clock_lags_never_bridge_gaps(rows):
 
 def test_interpolation_matches_numpy_inside_the_known_range(spark):
     random = np.random.default_rng(0)
-    x, y = np.sort(random.choice(300, 12, replace=False)), random.normal(size=12)
+    x = np.sort(random.choice(300, 12, replace=False))
+    y = random.normal(size=12)
     known, ticks = frame(spark, x=x, y=y), range(-10, 320, 2)
     expected = pd.Series(np.interp(ticks, x, y, left=np.nan, right=np.nan), ticks)
     regular = fetch(series.resample(known, "x", "y", ticks)).sort_values("x")

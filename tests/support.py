@@ -29,7 +29,8 @@ class Dataset:
 
     def check(self, result: DataFrame, sql: str) -> None:
         """Assert that a result has the columns, types and rows of the SQL's."""
-        actual, expected = result.toArrow(), self.duck.sql(sql).to_arrow_table()
+        actual = result.toArrow()
+        expected = self.duck.sql(sql).to_arrow_table()
         assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
         assert_same_rows(actual, expected)
 
