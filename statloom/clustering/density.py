@@ -67,7 +67,7 @@ def single_linkage_cuts(df: DataFrame, key: str, features: Features, heights: Se
 
     links = search_cells(sites, sites, link, f"src {id_type}, dst {id_type}, height double", max(heights))
     members = connected_components(links, ["height"]).selectExpr("node as id", "height", "component as cluster")
-    sized = derive_by(members.join(sites, "id"), ["height", "cluster"], cluster_size=F.sum("weight"))
+    sized = derive_by(checkpoint(members.join(sites, "id")), ["height", "cluster"], cluster_size=F.sum("weight"))
     return rows.join(sized, F.col("_point") == F.col("point")).select("_row.*", "height", "cluster", "cluster_size")
 
 

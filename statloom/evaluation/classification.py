@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions import ColumnOrName, as_column, total
 from statloom.functions.numeric import positive_part
-from statloom.operators.aggregates import derive_by, summarize
-from statloom.operators.joins import expand
+from statloom.operators.aggregates import summarize
+from statloom.operators.joins import attach, expand
 from statloom.operators.ordering import descending, running_totals
 
 # The least probability that log loss grants the true outcome, so that one confident mistake stays finite.
@@ -77,7 +77,7 @@ def roc_curve(df: DataFrame, positive: ColumnOrName, score: ColumnOrName, by: Se
     beaten = F.expr(
         "try_divide(negatives, negatives_total) * try_divide(positives_through - positives / 2, positives_total)"
     )
-    return derive_by(counts, by, auc=F.sum(beaten)).selectExpr(
+    return attach(counts, summarize(counts, by, auc=F.sum(beaten)), by).selectExpr(
         *by,
         "score as threshold",
         "try_divide(positives_through, positives_total) as sensitivity",
@@ -130,9 +130,10 @@ def fairness(
         positive_rate=F.avg(hit),
         tpr=F.avg(F.when(as_column(positive), hit)),
     )
-    return derive_by(
+    gaps = summarize(
         rates,
         by,
         parity_gap=F.max("positive_rate") - F.min("positive_rate"),
         opportunity_gap=F.max("tpr") - F.min("tpr"),
     )
+    return attach(rates, gaps, by)

@@ -14,21 +14,28 @@ from statloom.models import Predictor
 from statloom.numerics.selection import column_quantiles
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import attach, expand
-from statloom.operators.ordering import row_number
 from statloom.sources.tables import literal_table
 
+RING_ROWS = 256
+
 
 def permutation_importance(
     model: Predictor, df: DataFrame, key: str, y: str, features: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
     """``(feature, base_mse, importance)``: the mean rise in squared error when a feature is shuffled (Breiman 2001).
 
-    A shuffle is a true permutation of the whole table: rows are numbered in two random orders and joined on that.
+    The rows are dealt into small random rings, and the n-th shuffle passes every value n places on along its ring.
+    Any row may so receive any other's value, yet all shuffles of all features need just one exchange of the rows.
     """
-    copies = expand(df, _order=range(repeats + 1)).withColumn("_draw", key_hash(seed, "_order", key))
-    numbered = row_number(copies, ["_draw", key], ["_order"], "_position")
-    donors = numbered.where("_order > 0").select("_position", F.struct(*features).alias("_donor"))
-    paired = expand(numbered.where("_order = 0").join(donors, "_position"), feature=features)
+    rings = df.count() // RING_ROWS + 1
+    dealt = df.select(key_hash(seed, key).alias("_draw"), "*")
+    members = F.sort_array(F.collect_list(F.struct(*dealt.columns)))
+    seated = summarize(dealt.withColumn("_ring", F.pmod("_draw", F.lit(rings))), ["_ring"], own=members)
+    turned = expand(seated, shuffle=range(1, repeats + 1)).selectExpr(
+        "own",
+        "concat(slice(own, shuffle % size(own) + 1, size(own)), slice(own, 1, shuffle % size(own))) as _donor",
+    )
+    paired = expand(turned.select(F.inline(F.arrays_zip("own", "_donor"))).select("own.*", "_donor"), feature=features)
     swapped = {
         name: F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(name)) for name in features
     }

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.features.scaling import Scaler, fit_scaler
-from statloom.operators.aggregates import derive_by
+from statloom.operators.aggregates import summarize
 from statloom.operators.joins import semi_join
 from statloom.operators.reshape import pivot_longer
 from statloom.session import checkpoint
@@ -78,8 +78,9 @@ def _as_levels(df: DataFrame, categorical: Sequence[str], *keep: str) -> DataFra
 def fit_design(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Design:
     """Learn means, deviations and levels from the training rows."""
     if categorical:
-        seen = derive_by(_as_levels(train, categorical).distinct(), ["variable"], baseline=F.min("level"))
-        levels = checkpoint(seen.where("level != baseline").select("variable", "level"))
+        seen = _as_levels(train, categorical).distinct()
+        baselines = summarize(seen, ["variable"], level=F.min("level"))
+        levels = checkpoint(seen.join(F.broadcast(baselines), seen.columns, "left_anti"))
     else:
         levels = literal_table(train.sparkSession, [], LEVEL_SCHEMA)
     return Design(fit_scaler(train, numeric), tuple(categorical), levels)

@@ -17,7 +17,7 @@ from statloom.models.linear import INVERSE_LINKS, LinearModel, through_means
 from statloom.numerics import quadratic
 from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.moments import Moments, block_moments, merge_moments
-from statloom.numerics.selection import block_quantiles, tail_heavy_shares
+from statloom.numerics.selection import block_quantiles
 from statloom.numerics.special import expit
 
 LINKS = {"gaussian": "identity", "binomial": "logit"}
@@ -53,7 +53,8 @@ def fit_additive(
     binomial family repeats this on reweighted rows (performance iteration, Gu 1992).
     """
     with Blocks(train, x=list(features), y=[as_column(y).cast("double") for y in responses.values()]) as blocks:
-        quantiles = block_quantiles(blocks, tail_heavy_shares(knots - 1))
+        # The knots' shares crowd toward both ends, where evenly spaced quantiles would lie far apart.
+        quantiles = block_quantiles(blocks, (1 - np.cos(np.linspace(0, np.pi, knots))) / 2)
         bases = [SplineBasis(tuple(sorted(set(row)))) for row in quantiles.tolist()]
         if not bases:
             unknown = dict.fromkeys(features, LinearModel([], math.nan, np.empty(0)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statloom.functions.numeric import finite, is_finite
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import attach, left_join
+from statloom.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ def mean_model(train: DataFrame, y: str) -> MeanModel:
 
 def group_mean_model(train: DataFrame, y: str, by: Sequence[str], fallback: MeanModel | None = None) -> GroupMeanModel:
     """Learn a mean per group, null being a value like any other; the fallback is by default the overall mean."""
-    means = summarize(train.where(is_finite(y)), by, _group_mean=F.avg(y))
+    means = checkpoint(summarize(train.where(is_finite(y)), by, _group_mean=F.avg(y)))
     return GroupMeanModel(means, tuple(by), fallback or mean_model(train, y))
 
 

@@ -15,7 +15,6 @@ from statloom.functions import quoted
 from statloom.functions.numeric import finite
 from statloom.numerics.arrow import batch_function, to_numpy
 from statloom.numerics.blocks import Block, Blocks
-from statloom.numerics.selection import tail_heavy_shares
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import append_fields
 from statloom.operators.ordering import running_totals
@@ -72,7 +71,7 @@ class Binning:
         cuts = {}
         levels = {name: [] for name in categorical}
         if numeric:
-            shares = F.lit(tail_heavy_shares(bins)[1:-1])
+            shares = F.lit(np.linspace(0, 1, bins + 1)[1:-1])
             found = train.agg(*(F.percentile_approx(finite(name).cast("double"), shares) for name in numeric))
             cuts = {name: sorted(set(values or ())) for name, values in zip(numeric, found.collect()[0])}
         if categorical:

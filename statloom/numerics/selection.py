@@ -71,11 +71,6 @@ def order_statistics(
     return n, found
 
 
-def tail_heavy_shares(intervals: int) -> np.ndarray:
-    """Shares from 0 to 1 that crowd toward both ends, where evenly spaced quantiles would lie far apart."""
-    return (1 - np.cos(np.linspace(0, np.pi, intervals + 1))) / 2
-
-
 def block_quantiles(blocks: Blocks, probabilities: Sequence[float]) -> np.ndarray:
     """Exact, linearly interpolated quantiles of the field ``x``, a row per column; no rows for an empty table."""
     shares = np.asarray(probabilities, np.float64)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statloom.functions import ColumnOrName, as_column
 from statloom.functions.numeric import is_finite
 from statloom.operators.joins import attach, expand
+from statloom.session import checkpoint
 
 
 def summarize(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
@@ -18,8 +19,13 @@ def summarize(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> Da
 
 
 def derive_by(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
-    """Attach its group's aggregates to every row. They are joined back, as a window would buffer whole groups."""
-    return attach(df, summarize(df, by, **aggregates), by)
+    """Attach its group's aggregates to every row; ``df`` is read twice, so checkpoint it if it is costly.
+
+    A window would buffer whole groups. The aggregates are instead computed first and joined back, and if they turn
+    out to be few, the rows are not shuffled at all.
+    """
+    per_group = summarize(df, by, **aggregates)
+    return attach(df, checkpoint(per_group) if by else per_group, by)
 
 
 def propagating_nulls(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """Joins in which null keys match each other, and a range join that stays an equi-join.
 
-No broadcast is forced here: adaptive execution broadcasts a side once it has measured it as small, and
-splits the partition of a hot key otherwise.
+Whether a side is broadcast is left to its size. Spark knows that in advance for a checkpointed table and measures it
+for any other; beyond the broadcast threshold, adaptive execution splits the partition of a hot key.
 """
 
 from __future__ import annotations

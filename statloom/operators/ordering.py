@@ -59,7 +59,7 @@ def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str
 
 def join_slice_summary(sliced: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach a table with one row per group and slice. Without groups it has only a row per partition."""
-    return inner_join(sliced, summary if by else F.broadcast(summary), [*by, "_slice"])
+    return inner_join(sliced, checkpoint(summary) if by else F.broadcast(summary), [*by, "_slice"])
 
 
 def row_number(
@@ -170,7 +170,9 @@ def top_k(
     """The rows that fewer than ``k`` others of their group beat, with their place. All tied rows stay.
 
     The leading values are found first and joined back, so a huge tie is never sorted in one task.
+    That reads ``df`` twice, so checkpoint it if it is costly.
     """
     values = df.select(*by, value).where(F.col(value).isNotNull())
     leading = first_rows(values, k, [descending(value) if largest else value], by, name)
-    return inner_join(df, summarize(leading, [*by, value], **{name: F.min(name)}), [*by, value])
+    places = checkpoint(summarize(leading, [*by, value], **{name: F.min(name)}))
+    return inner_join(df, places, [*by, value])

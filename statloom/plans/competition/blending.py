@@ -13,7 +13,6 @@ from statloom.models.ensembles import STACKING_CONSTRAINTS, fair_stack, stack, v
 from statloom.models.linear import with_response
 from statloom.numerics.moments import Moments, moments_by_class
 from statloom.operators.aggregates import summarize
-from statloom.operators.joins import semi_join
 from statloom.plans.schools.inputs import PASS_MARK, SCORE, TEST_SPLITS, labelled_scores, passes, scores
 from statloom.session import checkpoint
 from statloom.sources.tables import collect_bounded, literal_table, read_table
@@ -22,6 +21,10 @@ MAX_STACKED_MODELS = 2_000
 IS_LOW_INCOME = {"Low Income": True, "Not Low Income": False}
 
 
+def _picked(lines: DataFrame) -> DataFrame:
+    return lines.where("selected").select("submission_id").distinct()
+
+
 def _values(lines: DataFrame) -> DataFrame:
     """Each upload's ``value`` for an assessment: its greatest finite prediction."""
     return summarize(
@@ -32,9 +35,7 @@ def _values(lines: DataFrame) -> DataFrame:
 def _stacking_rows(spark: SparkSession, data_dir: str) -> tuple[list[int], DataFrame]:
     """The picked uploads in order, and the labelled test rows for which all of them have ``values``."""
     lines = read_table(spark, data_dir, "submission_lines")
-    picked = collect_bounded(
-        lines.where("selected").select("submission_id").distinct(), MAX_STACKED_MODELS, "picked uploads"
-    )
+    picked = collect_bounded(_picked(lines), MAX_STACKED_MODELS, "picked uploads")
     models = sorted(row.submission_id for row in picked)
     in_order = F.sort_array(F.collect_list(F.struct("submission_id", "value")))["value"]
     wide = summarize(_values(lines.where(F.col("submission_id").isin(models))), ["assessment_id"], values=in_order)
@@ -46,7 +47,8 @@ def _stacking_rows(spark: SparkSession, data_dir: str) -> tuple[list[int], DataF
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the picked uploads by their mean and by a majority vote on passing, for every test assessment."""
     lines = read_table(spark, data_dir, "submission_lines")
-    values = _values(semi_join(lines, lines.where("selected"), ["submission_id"]))
+    picked = checkpoint(_picked(lines))
+    values = _values(lines.join(picked, "submission_id", "left_semi"))
     test = scores(spark, data_dir, TEST_SPLITS).select("assessment_id")
     votes = vote(values, "assessment_id", "value", PASS_MARK)
     return test.join(votes, "assessment_id", "left").fillna(0, ["n_models", "votes"])

@@ -125,7 +125,7 @@ def submission_parity(spark: SparkSession, data_dir: str, must_agree: tuple[int,
     lines = read_table(spark, data_dir, "submission_lines")
     if must_agree:
         lines = lines.where(F.col("submission_id").isin(*must_agree))
-    teams = summarize(lines, ["submission_id"], team_id=F.min("team_id"))
+    teams = checkpoint(summarize(lines, ["submission_id"], team_id=F.min("team_id")))
     ranges = prediction_ranges(lines, ["submission_id", "assessment_id"], "prediction")
     ranges = checkpoint(inner_join(ranges, teams, ["submission_id"]).withColumnRenamed("submission_id", "submission"))
     uploads = summarize(

@@ -24,7 +24,7 @@ def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_of_words(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
     """Turn documents into counts of the words that several documents use."""
     counts = _counted(spark, data_dir)
-    return inner_join(counts, frequent_words(counts, min_documents), ["word"])
+    return inner_join(counts, checkpoint(frequent_words(counts, min_documents)), ["word"])
 
 
 def word_count_bayes(

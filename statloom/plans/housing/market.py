@@ -49,7 +49,7 @@ def neighborhood_relative_values(spark: SparkSession, data_dir: str) -> DataFram
     """Set every assessment beside the mean, variance and maximum of its neighbourhood in that year."""
     value = F.col("assessed_val")
     compared = derive_by(
-        _yearly_values(homes(spark, data_dir)),
+        checkpoint(_yearly_values(homes(spark, data_dir))),
         NEIGHBORHOOD_YEAR,
         group_mean=F.avg(value),
         group_var=F.var_samp(value),
@@ -60,7 +60,7 @@ def neighborhood_relative_values(spark: SparkSession, data_dir: str) -> DataFram
 
 def neighborhood_top_values(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """List the highest assessed homes of each neighbourhood and year, keeping ties."""
-    leaders = top_k(_yearly_values(homes(spark, data_dir)), "assessed_val", places, NEIGHBORHOOD_YEAR)
+    leaders = top_k(checkpoint(_yearly_values(homes(spark, data_dir))), "assessed_val", places, NEIGHBORHOOD_YEAR)
     return leaders.select(*NEIGHBORHOOD_YEAR, "acct", "assessed_val", "place")
 
 

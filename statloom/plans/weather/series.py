@@ -71,7 +71,7 @@ def temperature_forecast(
     forecast = F.expr("intercept + slope_1 * lag_1 + slope_3 * lag_3 + slope_24 * lag_24")
     unseen = F.when(F.col("is_test"), F.col("temperature"))
     return summarize(
-        inner_join(usable, models, LOCATION),
+        inner_join(usable, checkpoint(models), LOCATION),
         models.columns,
         n_test=F.count(unseen),
         test_rmse=F.sqrt(mean_squared_error(unseen, forecast)),
