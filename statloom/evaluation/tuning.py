@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.features.bases import polynomial
@@ -19,10 +19,11 @@ from statloom.models.linear import LinearModel, solve_triangular_factor, with_re
 from statloom.models.penalized import ridge
 from statloom.numerics import losses
 from statloom.numerics.arrow import Features
-from statloom.numerics.blocks import Blocks
+from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.moments import Moments, moments_by_class, triangular_factors
 from statloom.numerics.newton import Newton, Problem
 from statloom.operators.sets import bind_rows
+from statloom.sources.tables import literal_table
 
 
 class Trial(NamedTuple):
@@ -36,9 +37,15 @@ class Trial(NamedTuple):
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
     """The first trial with the lowest validation error, if any has one."""
-    return min(
-        (t for t in trials if not math.isnan(t.validation_error)), key=lambda t: t.validation_error, default=None
-    )
+    judged = [trial for trial in trials if not math.isnan(trial.validation_error)]
+    return min(judged, key=lambda trial: trial.validation_error, default=None)
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trial], schema: str) -> DataFrame:
+    """Each trial's setting and two errors, under the three columns of ``schema``, and whether it ``is_best``."""
+    best = best_trial(trials)
+    rows = ((trial.setting, trial.train_error, trial.validation_error, trial is best) for trial in trials)
+    return literal_table(spark, rows, f"{schema}, is_best boolean")
 
 
 def _errors(scored: Sequence[DataFrame], error: Column) -> list[float]:
@@ -117,17 +124,19 @@ def polynomial_curve(df: DataFrame, y: str, features: Sequence[str], is_train: C
     """
     scaled = fit_scaler(df.where(is_train), features).transform(df)
     factors = triangular_factors(scaled, [F.lit(1.0), *polynomial(features, max_degree), y], is_train)
-    trials = []
-    for degree in range(1, max_degree + 1):
-        errors = {}
-        if True in factors:
-            solution, unique = solve_triangular_factor(factors[True][1], math.comb(len(features) + degree, degree))
-            residuals = {
-                side: r[:, : len(solution)] @ solution - r[:, -1] for side, (_, r) in factors.items() if side or unique
-            }
-            errors = {side: residual @ residual / factors[side][0] for side, residual in residuals.items()}
-        trials.append(Trial(degree, None, errors.get(True, math.nan), errors.get(False, math.nan)))
-    return trials
+
+    def mse(side: bool, solution: np.ndarray) -> float:
+        n, factor = factors[side]
+        return np.sum((factor[:, : len(solution)] @ solution - factor[:, -1]) ** 2) / n
+
+    def trial(degree: int) -> Trial:
+        if True not in factors:
+            return Trial(degree, None, math.nan, math.nan)
+        solution, unique = solve_triangular_factor(factors[True][1], math.comb(len(features) + degree, degree))
+        validated = unique and False in factors
+        return Trial(degree, None, mse(True, solution), mse(False, solution) if validated else math.nan)
+
+    return [trial(degree) for degree in range(1, max_degree + 1)]
 
 
 def _without_fold(fold: Any) -> Callable:
@@ -144,22 +153,25 @@ def cross_validate_logistic(
     with Blocks(df, x=features, y=as_column(positive).cast("double"), group=fold) as blocks:
         newton = Newton(blocks)
         sizes = blocks.fold_groups(lambda block: len(block.x))
-        whole = newton.solve([Problem(losses.logistic, penalty) for penalty in penalties])
+        if not sizes:
+            return [Trial(penalty, None, math.nan, math.nan) for penalty in penalties]
+        refits = newton.solve([Problem(losses.logistic, penalty) for penalty in penalties])
         problems = [
-            Problem(losses.logistic, penalty, rows=_without_fold(left_out), start=fit.coefficients)
+            Problem(losses.logistic, penalty, rows=_without_fold(left_out), start=refit.coefficients)
             for left_out in sizes
-            for penalty, fit in zip(penalties, whole)
+            for penalty, refit in zip(penalties, refits)
         ]
         fitted = np.array([solution.coefficients for solution in newton.solve(problems)])
-        wrong = blocks.fold_groups(
-            lambda block: ((block.x @ fitted[:, 1:].T + fitted[:, 0] > 0) != block.y[:, None]).sum(axis=0)
-        )
-    errors = np.full((2, len(penalties)), np.nan)
-    if sizes:
-        counts = np.reshape(list(wrong.values()), (len(sizes), len(sizes), len(penalties)))
-        held_out = np.diagonal(counts).T
-        rows = np.array(list(sizes.values()))[:, None]
-        errors = np.mean([(counts.sum(axis=0) - held_out) / np.maximum(rows.sum() - rows, 1), held_out / rows], axis=1)
-    return [
-        Trial(*trial) for trial in zip(penalties, (as_fit(features, fit, "logit") for fit in whole), *errors.tolist())
-    ]
+
+        def count_mistakes(block: Block) -> np.ndarray:
+            flagged = block.x @ fitted[:, 1:].T + fitted[:, 0] > 0
+            return (flagged != block.y[:, None]).sum(axis=0).reshape(len(sizes), len(penalties))
+
+        # By the fold of the rows, the fold that the model left out, and the penalty.
+        mistakes = np.array(list(blocks.fold_groups(count_mistakes).values()))
+
+    rows = np.array(list(sizes.values()))[:, None]
+    held_out = np.diagonal(mistakes).T
+    train_errors = np.mean((mistakes.sum(axis=0) - held_out) / np.maximum(rows.sum() - rows, 1), axis=0)
+    models = (as_fit(features, refit, "logit") for refit in refits)
+    return list(map(Trial, penalties, models, train_errors, np.mean(held_out / rows, axis=0)))

@@ -76,12 +76,9 @@ def fit_multiclass(
         contests = {"one_vs_rest": [(name,) for name in labels], "one_vs_one": list(combinations(labels, 2))}
         problems = [Problem(loss, l2, rows=_contest(*sides)) for method in methods for sides in contests[method]]
         solutions = iter(newton.solve(problems, gain_tolerance=1e-3))
+    label_type, width = dict(train.dtypes)[label], len(newton.moments.mean) + 1
     models = {}
     for method in methods:
-        fitted = np.reshape(
-            [next(solutions).coefficients for _ in contests[method]], (-1, len(newton.moments.mean) + 1)
-        )
-        models[method] = MulticlassModel(
-            features, method, dict(train.dtypes)[label], labels, fitted[:, 0], fitted[:, 1:]
-        )
+        fitted = np.reshape([next(solutions).coefficients for _ in contests[method]], (-1, width))
+        models[method] = MulticlassModel(features, method, label_type, labels, fitted[:, 0], fitted[:, 1:])
     return models

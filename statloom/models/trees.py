@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions import quoted
-from statloom.functions.numeric import finite
+from statloom.features.binning import Binning
 from statloom.numerics.arrow import batch_function, to_numpy
 from statloom.numerics.blocks import Block, Blocks
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import append_fields
 from statloom.operators.ordering import running_totals
 from statloom.operators.reshape import pivot_longer
-from statloom.sources.tables import collect_bounded
 
-MAX_LEVELS = 5_000
 MAX_JOINT_CELLS = 2**21
 
-Fold = Callable[[Callable[[Block], np.ndarray]], np.ndarray]
-
 
 def best_splits(train: DataFrame, y: str, features: Sequence[str]) -> DataFrame:
     """Each feature's exact best cut: ``(feature, cut, n_left, n_right, mean_left, mean_right, sse)``.
@@ -33,8 +28,9 @@ def best_splits(train: DataFrame, y: str, features: Sequence[str]) -> DataFrame:
     Rows are summed per distinct value, and running totals then score every midpoint between two values.
     """
     center, spread = (value or 0.0 for value in train.agg(F.avg(y), F.var_pop(y) * F.count(y)).collect()[0])
-    shift = math.floor(center)
-    wide = train.select((F.col(y) - float(shift)).alias("_y"), *(F.col(name).cast("double") for name in features))
+    # A whole-number shift avoids cancellation and keeps sums of whole numbers, and so their ties, exact.
+    shift = float(math.floor(center))
+    wide = train.select((F.col(y) - shift).alias("_y"), *(F.col(name).cast("double") for name in features))
     values = summarize(pivot_longer(wide, features, "feature"), ["feature", "value"], n=F.count("*"), y=F.sum("_y"))
     cuts = running_totals(values, ["n", "y"], ["value"], ["feature"]).where("n_through < n_total").selectExpr(
         "feature",
@@ -53,71 +49,11 @@ def best_splits(train: DataFrame, y: str, features: Sequence[str]) -> DataFrame:
         ((F.col("below") + F.col("above")) / 2).alias("cut"),
         "n_left",
         "n_right",
-        *((F.col(name) + float(shift)).alias(name) for name in ("mean_left", "mean_right")),
+        *((F.col(name) + shift).alias(name) for name in ("mean_left", "mean_right")),
         F.greatest(spread + F.col("change"), F.lit(0.0)).alias("sse"),
     )
 
 
-@dataclass(frozen=True)
-class Binning:
-    """The cuts of each numeric feature and the levels of each categorical one. Bin 0 is for missing or unseen."""
-
-    cuts: dict[str, list[float]]
-    levels: dict[str, list[str]]
-
-    @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int) -> Binning:
-        """Cut the numeric features at approximate quantiles, and list the levels of the others."""
-        cuts = {}
-        levels = {name: [] for name in categorical}
-        if numeric:
-            shares = F.lit(np.linspace(0, 1, bins + 1)[1:-1])
-            found = train.agg(*(F.percentile_approx(finite(name).cast("double"), shares) for name in numeric))
-            cuts = {name: sorted(set(values or ())) for name, values in zip(numeric, found.collect()[0])}
-        if categorical:
-            texts = pivot_longer(train.select(*(F.col(name).cast("string") for name in categorical)), categorical)
-            for name, level in sorted(collect_bounded(texts.dropna().distinct(), MAX_LEVELS, "category levels")):
-                levels[name].append(level)
-        return cls(cuts, levels)
-
-    @property
-    def sizes(self) -> list[int]:
-        """The number of bins of each feature."""
-        return [len(cuts) + 2 for cuts in self.cuts.values()] + [len(levels) + 1 for levels in self.levels.values()]
-
-    def bins(self) -> Column:
-        """A row's bin for every feature, as an array."""
-
-        def search(name: str, cuts: Sequence[float], first: int) -> str:
-            if not cuts:
-                return str(first)
-            half = len(cuts) // 2
-            low = search(name, cuts[:half], first)
-            high = search(name, cuts[half + 1 :], first + half + 1)
-            return f"if({quoted(name)} <= {cuts[half]!r}d, {low}, {high})"
-
-        numbers = [
-            F.when(finite(name).isNull(), 0).otherwise(F.expr(search(name, c, 1))) for name, c in self.cuts.items()
-        ]
-        texts = [
-            F.zeroifnull(F.array_position(F.lit(levels).cast("array<string>"), F.col(name).cast("string")))
-            for name, levels in self.levels.items()
-        ]
-        return F.array(*numbers, *texts).cast("array<smallint>")
-
-    def describe(self, feature: int, chosen: np.ndarray) -> str:
-        """The condition, in words, under which a row falls in the chosen bins of a feature."""
-        name = [*self.cuts, *self.levels][feature]
-        chosen = chosen[: self.sizes[feature]]
-        known = chosen[1:]
-        otherwise = " or missing" if chosen[0] else ""
-        if known.all() or not known.any():
-            return f"{name} is {'missing' if chosen[0] else 'known'}"
-        if name in self.levels:
-            return f"{name} in {[level for level, inside in zip(self.levels[name], known) if inside]}{otherwise}"
-        return f"{name} {'<=' if known[0] else '>'} {self.cuts[name][np.diff(known).argmax()]}{otherwise}"
-
-
 @dataclass(frozen=True)
 class Tree:
     """A tree stored by level: each node's feature and the bins that go right, and last the value of each leaf.
@@ -169,10 +105,8 @@ class TreeModel:
                     below[2 * node] = path
                     continue
                 for side in (False, True):
-                    below[2 * node + side] = [
-                        *path,
-                        f"({self.binning.describe(feature[node], goes_right[node] == side)})",
-                    ]
+                    condition = self.binning.describe(feature[node], goes_right[node] == side)
+                    below[2 * node + side] = [*path, f"({condition})"]
             paths = below
         return [(leaf, " and ".join(path) or "always", float(tree.values[leaf])) for leaf, path in paths.items()]
 
@@ -208,86 +142,97 @@ def fit_boosted(
 ) -> TreeModel:
     """Starting from 0, repeatedly fit a tree to the residuals and add ``rate`` times it (Friedman 2001)."""
     binning = Binning.fit(train, numeric, categorical, bins)
+    binned = train.select(binning.bins().alias("x"), F.col(y).cast("double").alias("y"))
     grown = []
-    with _residuals(train, y, binning) as after:
+    with ExitStack() as cached:
+        if math.prod(binning.sizes) <= MAX_JOINT_CELLS:
+            residuals = _JointHistogram(binned, len(binning.sizes))
+        else:
+            residuals = _RowResiduals(cached.enter_context(Blocks(binned, x="x", y="y")))
         for _ in range(trees):
-            tree = _grow(after(tuple(grown)), binning, depth)
-            grown.append(Tree(tree.levels, rate * tree.values))
+            grown.append(_grow(residuals, binning, depth, rate))
+            residuals.subtract(grown[-1])
     return TreeModel(binning, tuple(grown))
 
 
-@contextmanager
-def _residuals(train: DataFrame, y: str, binning: Binning) -> Iterator[Callable[[Sequence[Tree]], Fold]]:
-    """Gives passes over blocks of bins ``x``, row counts ``n`` and summed residuals ``y`` after some trees.
+def _histograms(tree: Tree, width: int, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Row counts and residual sums, each by leaf of a growing tree, feature and bin."""
+    leaves = len(tree.values)
+    slots = tree.leaves(bins) * width + bins.T
+    totals = [[np.bincount(slot, values, leaves * width) for slot in slots] for values in (counts, sums)]
+    return np.reshape(totals, (2, len(slots), leaves, width)).transpose(0, 2, 1, 3)
 
-    With few features, their joint histogram has a size that the bins bound in advance, and it holds all that any
-    tree can learn: one aggregation then replaces a pass for every level of every tree.
-    """
-    if math.prod(binning.sizes) > MAX_JOINT_CELLS:
-        with Blocks(train, x=binning.bins(), y=F.col(y).cast("double")) as blocks:
 
-            def after(trees: Sequence[Tree]) -> Fold:
-                def residual(block: Block) -> Block:
-                    bins = block.x.astype(np.intp)
-                    return Block(x=bins, n=np.ones(len(bins)), y=block.y - _predict(trees, bins))
+class _RowResiduals:
+    """The residuals of the rows, of which every level of every tree takes its histograms in one pass."""
+
+    def __init__(self, blocks: Blocks):
+        self._blocks = blocks
+        self._subtracted: list[Tree] = []
+
+    def subtract(self, tree: Tree) -> None:
+        self._subtracted.append(tree)
 
-                return lambda summarise: blocks.fold(lambda block: summarise(residual(block)))
+    def histograms(self, tree: Tree, width: int) -> np.ndarray:
+        earlier = self._subtracted
 
-            yield after
-        return
+        def summarise(block: Block) -> np.ndarray:
+            bins = block.x.astype(np.intp)
+            return _histograms(tree, width, bins, np.ones(len(bins)), block.y - _predict(earlier, bins))
+
+        return self._blocks.fold(summarise)
 
-    joint = summarize(train.select(binning.bins().alias("x"), y), ["x"], n=F.count("*"), y=F.sum(y).cast("double"))
-    table = joint.toArrow()
-    bins = to_numpy(table["x"], np.intp).reshape(-1, len(binning.sizes))
-    order = np.lexsort(bins.T)
-    cells = Block(x=bins[order], n=to_numpy(table["n"])[order], y=to_numpy(table["y"])[order])
 
-    def after_latest(trees: Sequence[Tree]) -> Fold:
-        cells.y = cells.y - cells.n * _predict(trees[-1:], cells.x)
-        return lambda summarise: summarise(cells)
+class _JointHistogram:
+    """The residuals summed by every combination of bins.
+
+    With few features, the bins alone bound its size, whatever the number of rows, and it holds all that any tree can
+    learn. One aggregation then replaces the hundreds of passes that boosting would take.
+    """
 
-    yield after_latest
+    def __init__(self, binned: DataFrame, features: int):
+        cells = summarize(binned, ["x"], n=F.count("*"), y=F.sum("y")).toArrow()
+        bins = to_numpy(cells["x"], np.intp).reshape(-1, features)
+        order = np.lexsort(bins.T)
+        self._bins = bins[order]
+        self._counts = to_numpy(cells["n"])[order]
+        self._sums = to_numpy(cells["y"])[order]
 
+    def subtract(self, tree: Tree) -> None:
+        self._sums -= self._counts * _predict([tree], self._bins)
 
-def _grow(fold: Fold, binning: Binning, depth: int) -> Tree:
+    def histograms(self, tree: Tree, width: int) -> np.ndarray:
+        return _histograms(tree, width, self._bins, self._counts, self._sums)
+
+
+def _grow(residuals: _RowResiduals | _JointHistogram, binning: Binning, depth: int, rate: float) -> Tree:
     tree = Tree((), np.zeros(1))
-    width = max(binning.sizes)
-    numeric = len(binning.cuts)
-    for level in range(depth):
-
-        def histograms(block: Block, tree: Tree = tree, nodes: int = 2**level) -> np.ndarray:
-            slots = tree.leaves(block.x) * width + block.x.T
-            sums = [[np.bincount(slot, values, nodes * width) for slot in slots] for values in (block.n, block.y)]
-            return np.reshape(sums, (2, len(slots), nodes, width))
-
-        counts, sums = fold(histograms).transpose(0, 2, 1, 3)
-        feature, goes_right, values = map(np.array, zip(*(_split(n, s, numeric) for n, s in zip(counts, sums))))
-        tree = Tree((*tree.levels, (feature, goes_right)), values.ravel())
+    for _ in range(depth):
+        counts, sums = residuals.histograms(tree, max(binning.sizes))
+        splits = [_split(*node, numeric=len(binning.cuts)) for node in zip(counts, sums)]
+        feature, goes_right, means = map(np.array, zip(*splits))
+        tree = Tree((*tree.levels, (feature, goes_right)), rate * means.ravel())
     return tree
 
 
 def _split(counts: np.ndarray, sums: np.ndarray, numeric: int) -> tuple[int, np.ndarray, list[float]]:
     """A node's best feature, the bins that go right and the means of both sides, from its histograms.
 
-    Numbers keep their order, with the missing bin at either end; categories are ordered by their means, among
+    Numbers keep their order, with the missing bin at either end. Categories are ordered by their means, among
     whose cuts is the best of all divisions (Fisher 1958).
     """
-    n = counts[0].sum()
-    total = sums[0].sum()
-    width = counts.shape[1]
-    features = np.r_[np.arange(numeric), np.arange(len(counts))]
-    orders = np.tile(np.arange(width), (len(features), 1))
-    orders[:numeric] = np.roll(orders[:numeric], -1, axis=1)
-    orders[2 * numeric :] = np.argsort(sums[numeric:] / np.maximum(counts[numeric:], 1), axis=1, kind="stable")
-    n_left, left = (np.cumsum(values[features[:, None], orders], axis=1) for values in (counts, sums))
+    in_order = np.arange(counts.shape[1])
+    by_mean = np.argsort(sums[numeric:] / np.maximum(counts[numeric:], 1), axis=1, kind="stable")
+    orders = np.array([*[np.roll(in_order, -1)] * numeric, *[in_order] * numeric, *by_mean])
+    features = np.array([*range(numeric), *range(len(counts))])
+
+    n, total = counts[0].sum(), sums[0].sum()
+    n_left = np.cumsum(counts[features[:, None], orders], axis=1)
+    sum_left = np.cumsum(sums[features[:, None], orders], axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        mean = total / n
-        mean_left = left / n_left
-        mean_right = (total - left) / (n - n_left)
-        gains = np.where((n_left > 0) & (n_left < n), n_left * (n - n_left) * (mean_left - mean_right) ** 2, 0.0)
-    row, last = np.unravel_index(gains.argmax(), gains.shape)
-    if not gains[row, last] > 0:
-        return 0, np.zeros(width, bool), [mean, mean]
-    return (
-        features[row], np.isin(np.arange(width), orders[row, last + 1 :]), [mean_left[row, last], mean_right[row, last]]
-    )
+        left, right = sum_left / n_left, (total - sum_left) / (n - n_left)
+        gains = np.where((n_left > 0) & (n_left < n), n_left * (n - n_left) * (left - right) ** 2, 0.0)
+        if not gains.max() > 0:
+            return 0, np.zeros(len(in_order), bool), [total / n, total / n]
+    best, last = np.unravel_index(gains.argmax(), gains.shape)
+    return features[best], np.isin(in_order, orders[best, last + 1 :]), [left[best, last], right[best, last]]

@@ -31,20 +31,22 @@ def knn_join(
     k: int,
     exclude_self: bool = False,
     carry: Sequence[str] = (),
+    query_key: str | None = None,
 ) -> DataFrame:
     """Each query row once for each of its ``k`` nearest base rows, however far; ties go to the smaller key.
 
-    Both tables have a unique ``key`` and finite features. The result adds ``neighbor``, ``neighbor_rank``,
-    ``distance`` and ``neighbor_<name>`` for each carried base column. Of base rows at one position only the
-    first few keys can be anyone's neighbours, so the others are dropped before the search.
+    Both tables have finite features and a unique ``key``, which the queries may name ``query_key``. The result adds
+    ``neighbor_rank``, ``neighbor``, ``distance`` and ``neighbor_<name>`` for each carried base column. Of base rows
+    at one position only the first few keys can be anyone's neighbours, so the others never enter the search.
     """
+    query_key = query_key or key
     keep = k + exclude_self
     point = vector(features).cast("array<double>").alias("point")
     kept = queries.columns
     carried = [f"neighbor_{name}" for name in carry]
     candidates = base.select(F.col(key).alias("id"), point, *(F.col(name).alias(f"neighbor_{name}") for name in carry))
     candidates = checkpoint(first_rows(candidates, keep, ["id"], ["point"], "_copy").drop("_copy"))
-    asking = queries.select(F.col(key).alias("id"), point, F.struct(*kept).alias("query"))
+    asking = queries.select(F.col(query_key).alias("id"), point, F.struct(*kept).alias("query"))
     fields = [asking.schema["query"], *candidates.select(F.col("id").alias("neighbor"), *carried).schema]
     schema = StructType([*fields, StructField("sq_distance", DoubleType())])
 
@@ -60,8 +62,8 @@ def knn_join(
 
     pairs = search_cells(asking, candidates, search, schema, k=keep).select("query.*", *schema.names[1:])
     if exclude_self:
-        pairs = pairs.where(F.col(key) != F.col("neighbor"))
-    ranked = first_rows(pairs, k, ["sq_distance", "neighbor"], [key], "neighbor_rank")
+        pairs = pairs.where(F.col(query_key) != F.col("neighbor"))
+    ranked = first_rows(pairs, k, ["sq_distance", "neighbor"], [query_key], "neighbor_rank")
     return ranked.select(*kept, "neighbor_rank", "neighbor", F.sqrt("sq_distance").alias("distance"), *carried)
 
 

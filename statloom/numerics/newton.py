@@ -23,8 +23,9 @@ FLAT_CURVATURE = 1e-11
 
 # Kinks are smoothed ever less, until the loss is provably within this share of its minimum.
 KINKED_TOLERANCE = 5e-4
-SMOOTHING_DECAY = 12
+SMOOTHING_DECAY = 6
 MAX_SMOOTHING_STAGES = 12
+NUDGE = 0.01
 
 
 def all_rows(block: Block) -> tuple[slice | np.ndarray, np.ndarray]:
@@ -86,49 +87,53 @@ class Newton:
         for _ in range(MAX_PASSES):
             if not (active := [search for search in searches if not search.done]):
                 break
-            for search, sums in zip(active, self._measure(active)):
-                search.advance(*sums)
+            self._advance(active)
         if not all(search.done for search in searches):
             quadratic.warn_unsettled("Newton's method", MAX_PASSES)
         return [search.solution() for search in searches]
 
     def solve_kinked(self, problems: Sequence[Problem]) -> list[Solution]:
-        """Minimise convex losses with kinks to within ``KINKED_TOLERANCE``, by solving smoothed versions.
+        """Minimise convex losses with kinks to within ``KINKED_TOLERANCE``, by solving ever less smoothed versions.
 
-        The smoothed minimum is convex in the smoothing width, so following its slope down to width 0 gives a lower
-        bound on the true minimum. A problem is finished when its true loss is close enough to that bound.
+        After each version, a pass measures how the minimum and its position change with the smoothing width. The
+        minimum is convex in the width, so its tangent gives a lower bound on the true minimum; a problem is finished
+        when its true loss is close to that. Otherwise the position's tangent gives the next start.
         """
         if not self.moments.n:
             return self.solve(problems)
-        best = self._evaluate([_smoothed(problem, 0.0, problem.start) for problem in problems])
-        widths = {index: fit.loss / fit.n / 4 for index, fit in enumerate(best) if fit.loss > 0}
+        starts = [problem.start for problem in problems]
+        best = self._probe([_smoothed(problem, 0.0, problem.start) for problem in problems])
+        widths = {index: at.loss / at.n / 4 for index, at in enumerate(best) if at.loss > 0}
         for _ in range(MAX_SMOOTHING_STAGES):
             if not widths:
                 break
-            smooth = self.solve([_smoothed(problems[i], w, best[i].coefficients) for i, w in widths.items()], 1e-6)
+            versions = [_smoothed(problems[index], width, starts[index]) for index, width in widths.items()]
             probes = [
-                _smoothed(problems[index], factor * width, fit.coefficients)
-                for (index, width), fit in zip(widths.items(), smooth)
-                for factor in (0.0, 1.0, 1.01)
+                _smoothed(problems[index], factor * widths[index], fit.coefficients)
+                for index, fit in zip(widths, self.solve(versions, KINKED_TOLERANCE / 25))
+                for factor in (0.0, 1.0, 1.0 + NUDGE)
             ]
-            for index, (true, at_width, wider) in zip(list(widths), batched(self._evaluate(probes), 3)):
+            for index, (true, smooth, smoother) in zip(list(widths), batched(self._probe(probes), 3)):
                 best[index] = true
-                widths[index] = widths[index] / SMOOTHING_DECAY
-                lower_bound = at_width.loss - (wider.loss - at_width.loss) / 0.01
-                objective = true.loss + problems[index].l2 * np.sum(true.coefficients[1:] ** 2)
-                if true.loss - lower_bound <= KINKED_TOLERANCE * objective or not objective:
+                lower_bound = smooth.objective - (smoother.objective - smooth.objective) / NUDGE
+                if true.objective - max(lower_bound, 0) <= KINKED_TOLERANCE * true.objective:
                     del widths[index]
-        return best
-
-    def _evaluate(self, problems: Sequence[Problem]) -> list[Solution]:
-        """The losses at the problems' starts."""
+                    continue
+                widths[index] /= SMOOTHING_DECAY
+                drift = (smoother.trial - smooth.trial) / NUDGE
+                starts[index] = self._unscale @ (smooth.trial - (1 - 1 / SMOOTHING_DECAY) * drift)
+        if widths:
+            quadratic.warn_unsettled("The smoothing of kinks", MAX_SMOOTHING_STAGES)
+        return [replace(search.solution(), identified=True) for search in best]
+
+    def _probe(self, problems: Sequence[Problem]) -> list[_Search]:
+        """One pass that measures the problems at their starts, and proposes a step for each."""
         searches = [_Search(problem, self._unscale, 0.0) for problem in problems]
-        return [
-            Solution(self._unscale @ search.trial, int(n), loss, np.full_like(self._unscale, np.nan), True)
-            for search, (n, loss, _, _) in zip(searches, self._measure(searches))
-        ]
+        self._advance(searches)
+        return searches
 
-    def _measure(self, searches: Sequence[_Search]) -> list:
+    def _advance(self, searches: Sequence[_Search]) -> None:
+        """One pass that sums the loss and its derivatives at every search's trial point."""
         mean, scale = self._mean, self._scale
         trials = [(search.problem.loss, search.problem.rows, search.trial) for search in searches]
 
@@ -144,11 +149,15 @@ class Newton:
                     results.append((w.sum(), w @ value, (w * slope) @ x, x.T * (w * curvature) @ x))
             return results
 
-        return self._blocks.fold(sums)
+        for search, measured in zip(searches, self._blocks.fold(sums)):
+            search.advance(*measured)
 
 
 class _Search:
-    """One problem's damped Newton iteration, on standardised features."""
+    """One problem's damped Newton iteration, on standardised features; ``unscale`` maps back to the given ones.
+
+    ``point`` is the best place so far, and ``trial`` the one to measure next, which promises ``gain``.
+    """
 
     def __init__(self, problem: Problem, unscale: np.ndarray, gain_tolerance: float):
         self.problem = problem
@@ -157,9 +166,8 @@ class _Search:
         per_slope = np.r_[0.0, np.diag(unscale)[1:]]
         self.ridge = 2 * problem.l2 * per_slope**2
         self.lasso = problem.l1 @ unscale[1:] if np.ndim(problem.l1) else problem.l1 * per_slope
-        self.point = self.trial = np.linalg.solve(
-            unscale, np.pad(problem.start, (0, len(unscale) - len(problem.start)))
-        )
+        start = np.pad(problem.start, (0, len(unscale) - len(problem.start)))
+        self.point = self.trial = np.linalg.solve(unscale, start)
         self.objective = np.inf
         self.gain = np.inf
         self.units = None

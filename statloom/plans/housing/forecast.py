@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation.regression import mean_squared_error
+from statloom.functions.conditions import null_if
 from statloom.functions.numeric import clamp, finite
 from statloom.functions.text import pseudonymize
 from statloom.models.glm import fit_smooth
 from statloom.numerics import losses
 from statloom.operators.aggregates import derive_by
+from statloom.operators.columns import derive
 from statloom.operators.sampling import split
 from statloom.plans import DEFAULT_SEED, report
 from statloom.plans.housing.details import combined_details
@@ -30,88 +30,76 @@ PRIOR_HOMES = 2
 # Log changes further than this from the typical one are rebuilds or slips, which say nothing about an area.
 USUAL_SPREAD = 0.15
 
-# The forecast is the log of the latest value plus a log change, which these explain.
-CHANGE_FEATURES = {
-    "years_since": "years_since",
-    "local_growth": "years_since * local_growth",
-    "last_growth": "least(greatest(ln(past[0].value) - ln(get(past, 1).value), -0.3), 0.3)",
-    "land_share": "least(greatest(past[0].land / past[0].value, 0), 1)",
-    "protested_before": "int(past[0].protested)",
-    "protested_now": f"int(protested_{TARGET_YEAR})",
-    "extension": f"ln(building_area_{TARGET_YEAR}) - ln(past[0].area)",
-}
-
-# A home without an earlier value gets its whole log value from these instead.
-LEVEL_FEATURES = {
-    "unseen": "1",
-    "local_level": "local_level",
-    "floor_area": f"coalesce(ln(building_area_{TARGET_YEAR}), ln(floor_area_primary + floor_area_upper))",
-}
-
-# These bear on both.
-DETAIL_FEATURES = {
-    "lot": f"ln(land_area_{TARGET_YEAR})",
-    "baths": "ln(1 + full_bath + half_bath / 2)",
-    "garage": "int(garage_area > 0)",
-    "age": f"if(year_built > 0, ln(1 + {TARGET_YEAR} - year_built), null)",
-    "remodeled": f"int(year_remodeled >= {TARGET_YEAR - 1})",
-}
-
-
-def _with_past(history: DataFrame) -> DataFrame:
-    """Add ``past``, the earlier years with a value, latest first. Building plus land counts over their stated sum."""
-    years = ", ".join(
-        f"""named_struct(
-            'year', {year}, 'land', land_value_{year}, 'area', building_area_{year}, 'protested', protested_{year},
-            'value', if(building_value_{year} > 0 and land_value_{year} > 0,
-                        building_value_{year} + land_value_{year}, assessed_{year}))"""
-        for year in reversed(EARLIER_YEARS)
-    )
-    return history.selectExpr(
-        "*",
-        f"nullif(filter(array({years}), entry -> entry.value > 0), array()) as past",
-        f"{TARGET_YEAR} - past[0].year as years_since",
-        "ln(past[0].value) as base",
-        "if(subset = 'train', ln(target), null) as known",
-        "(known - base) / years_since as growth",
-    )
+# No forecast strays further than this, on the log scale, from the value that it starts at.
+LARGEST_CHANGE = 3.0
 
 
-def _feature_rows(rows: DataFrame, typical_growth: float, typical_level: float) -> DataFrame:
-    """One complete feature row per home. Local figures come from the other training homes of its neighbourhood."""
-    gaps = rows.selectExpr(
-        "*",
-        f"if(abs(growth - {typical_growth!r}d) < {USUAL_SPREAD}, growth - {typical_growth!r}d, null) as growth_gap",
-        f"known - {typical_level!r}d as level_gap",
-    )
-    sums = {
-        f"{kind}_{name}": total(f"{name}_gap")
-        for name in ("growth", "level")
-        for kind, total in (("sum", F.sum), ("n", F.count))
+def _earlier_record(year: int) -> Column:
+    """An earlier year's figures, or null without a value. Building plus land counts over their stated sum."""
+    building, land = F.col(f"building_value_{year}"), F.col(f"land_value_{year}")
+    value = F.when((building > 0) & (land > 0), building + land).otherwise(F.col(f"assessed_{year}"))
+    figures = {
+        "years_since": F.lit(TARGET_YEAR - year),
+        "log_value": F.log(value),
+        "log_area": F.log(f"building_area_{year}"),
+        "land_share": F.try_divide(land, value),
+        "protested": F.col(f"protested_{year}"),
     }
-    others = (
-        f"(sum_{name} - coalesce({name}_gap, 0))"
-        f" / (n_{name} - int({name}_gap is not null) + {PRIOR_HOMES}) as local_{name}"
-        for name in ("growth", "level")
+    return F.when(value > 0, F.struct(*(figure.alias(name) for name, figure in figures.items())))
+
+
+def _with_latest_records(rows: DataFrame) -> DataFrame:
+    """Add the two latest earlier records, and what only the training homes may tell: their ``level`` and ``growth``."""
+    return derive(
+        rows,
+        records=F.array_compact(F.array(*map(_earlier_record, reversed(EARLIER_YEARS)))),
+        latest=F.get("records", 0),
+        previous=F.get("records", 1),
+        known_target=F.when(F.col("subset") == "train", F.col("target")),
+        level=F.log("known_target"),
+        growth=(F.col("level") - F.col("latest.log_value")) / F.col("latest.years_since"),
     )
 
-    def columns(features: Mapping[str, str], applies: str) -> list[str]:
-        return [f"coalesce(if({applies}, double({sql}), 0), 0) as x_{name}" for name, sql in features.items()]
-
-    return (
-        derive_by(gaps, ["subneighborhood"], **sums)
-        .selectExpr("*", *others)
-        .selectExpr(
-            "acct",
-            "subset",
-            "target",
-            f"coalesce(base, {typical_level!r}d) as start",
-            "known - start as change",
-            *columns(CHANGE_FEATURES, "base is not null"),
-            *columns(LEVEL_FEATURES, "base is null"),
-            *columns(DETAIL_FEATURES, "true"),
-        )
-    )
+
+def _with_local_figures(rows: DataFrame, typical_growth: float, typical_level: float) -> DataFrame:
+    """Add how far the other training homes of the neighbourhood lie above the typical growth and level."""
+    excess = F.col("growth") - typical_growth
+    gaps = {"local_growth": F.when(F.abs(excess) < USUAL_SPREAD, excess), "local_level": F.col("level") - typical_level}
+    sums = {name: F.struct(F.sum(gap).alias("sum"), F.count(gap).alias("n")) for name, gap in gaps.items()}
+    without_own = {
+        name: (F.col(name)["sum"] - F.zeroifnull(gap)) / (F.col(name)["n"] - gap.isNotNull().cast("int") + PRIOR_HOMES)
+        for name, gap in gaps.items()
+    }
+    return derive_by(rows, ["subneighborhood"], **sums).withColumns(without_own)
+
+
+def _features() -> Column:
+    """What explains the log change from a home's latest value or, if it has none, from the typical value."""
+    latest = F.col("latest")
+    log_area = F.log(f"building_area_{TARGET_YEAR}")
+    with_history = [
+        latest["years_since"],
+        latest["years_since"] * F.col("local_growth"),
+        clamp(latest["log_value"] - F.col("previous.log_value"), -2 * USUAL_SPREAD, 2 * USUAL_SPREAD),
+        clamp(latest["land_share"], 0.0, 1.0),
+        latest["protested"],
+        log_area - latest["log_area"],
+    ]
+    without_history = [
+        F.lit(1.0),
+        F.col("local_level"),
+        F.coalesce(log_area, F.expr("ln(floor_area_primary + floor_area_upper)")),
+    ]
+    details = [
+        F.col(f"protested_{TARGET_YEAR}"),
+        F.log(f"land_area_{TARGET_YEAR}"),
+        F.log1p(F.expr("full_bath + half_bath / 2")),
+        F.col("garage_area") > 0,
+        F.log1p(TARGET_YEAR - null_if("year_built", 0)),
+        F.col("year_remodeled") >= TARGET_YEAR - 1,
+    ]
+    features = [*with_history, *(F.when(latest.isNull(), feature) for feature in without_history), *details]
+    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
 
 
 def assessment_forecast(
@@ -125,16 +113,18 @@ def assessment_forecast(
     folder = output_dir or run_folder(spark, "assessment_forecast")
     history = build_history(clean_appraisals(homes(spark, data_dir)), YEARS, salt)
     details = combined_details(spark, data_dir, [TARGET_YEAR], ["exterior", "fixtures", "building_res"])
-    rows = _with_past(split(checkpoint(history.join(details, "acct", "left")), "acct", SUBSETS, seed))
-    typical = rows.selectExpr("approx_percentile(growth, 0.5)", "avg(known)", "avg(if(subset = 'train', target, null))")
+    rows = _with_latest_records(split(checkpoint(history.join(details, "acct", "left")), "acct", SUBSETS, seed))
+    typical = rows.agg(F.round(F.percentile_approx("growth", 0.5), 2), F.avg("level"), F.avg("known_target"))
     growth, level, constant = (value or 0.0 for value in typical.collect()[0])
 
-    table = checkpoint(_feature_rows(rows, round(growth, 2), level))
-    features = [name for name in table.columns if name.startswith("x_")]
-    train = table.where("change is not null")
-    fit = fit_smooth(train, "change", features, losses.soft_absolute(0.02), l2=0.01, tolerance=1e-3)
-    forecast = F.coalesce(finite(F.exp(F.col("start") + clamp("prediction", -3.0, 3.0))), F.lit(constant))
-    result = fit.transform(table).select("acct", "subset", "target", forecast.alias("prediction"))
+    start = F.coalesce("latest.log_value", F.lit(level))
+    described = derive(_with_local_figures(rows, growth, level), start=start, features=_features())
+    table = checkpoint(described.select("acct", "subset", "target", "level", "start", "features"))
+    train, change = table.where("level is not null"), F.col("level") - F.col("start")
+    fit = fit_smooth(train, change, "features", losses.soft_absolute(0.02), l2=0.01, tolerance=1e-3)
+    forecast = finite(F.exp(F.col("start") + clamp("prediction", -LARGEST_CHANGE, LARGEST_CHANGE)))
+    scored = fit.transform(table).withColumn("prediction", F.coalesce(forecast, F.lit(constant)))
+    result = scored.select("acct", "subset", "target", "prediction")
 
     test = result.where("subset = 'test'")
     write_csv(as_submission(test.withColumn("acct", pseudonymize("acct", salt)), "prediction"), f"{folder}/submission")

@@ -26,6 +26,7 @@ from statloom.plans.schools.inputs import (
     scores_with_features,
     train_and_test,
 )
+from statloom.session import checkpoint
 from statloom.sources.tables import literal_table, spread
 
 DISTRICT_FEATURES = ("percent_free_lunch", "percent_english_language_learners", "teacher_turnover_rate")
@@ -75,7 +76,7 @@ def nonlinear_classifiers(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     tree = fit_mllib(train, "passed", CORE_FEATURES, estimator, "assessment_id")
     margin = F.lit(None)
     if basis := fit_kernel_features(train, CORE_FEATURES, radial(gamma=0.1), seed):
-        distinct = train.groupBy(*CORE_FEATURES, "passed").count()
+        distinct = checkpoint(train.groupBy(*CORE_FEATURES, "passed").count())
         margin = fit_svm(distinct, "passed", basis.column(CORE_FEATURES), l2=0.5, weight="count").model.score()
     return tree.transform(test).select(
         "assessment_id", "passed", F.col("prediction").alias("tree"), (margin > 0).alias("kernel_svm")

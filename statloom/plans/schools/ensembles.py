@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation.regression import mean_squared_error
-from statloom.evaluation.tuning import Trial, best_trial
+from statloom.evaluation.tuning import Trial, trial_table
 from statloom.features.design import fit_design
 from statloom.functions.numeric import is_finite
 from statloom.models.ensembles import bag_least_squares
@@ -27,7 +27,6 @@ from statloom.plans.schools.inputs import (
     train_and_test,
 )
 from statloom.session import checkpoint
-from statloom.sources.tables import literal_table
 
 
 def regression_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 4) -> DataFrame:
@@ -46,12 +45,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, trees: int = 50, rate: fl
     curves = model.error_curves(rows, SCORE, "split")
     errors = zip(*(curves.get(split, np.full(trees + 1, np.nan)) for split in ("train", "public")))
     trials = [Trial(count, None, *pair) for count, pair in enumerate(errors)]
-    best = best_trial(trials)
-    return literal_table(
-        spark,
-        ((t.setting, t.train_error, t.validation_error, t is best) for t in trials),
-        "n_trees int, train_mse double, validation_mse double, is_best boolean",
-    )
+    return trial_table(spark, trials, "n_trees int, train_mse double, validation_mse double")
 
 
 def model_comparison(

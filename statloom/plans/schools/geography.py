@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.clustering import density
-from statloom.evaluation.tuning import Trial, best_trial
+from statloom.evaluation.tuning import Trial, trial_table
 from statloom.functions.draws import md5_number
 from statloom.functions.numeric import finite
 from statloom.models.knn import knn_means, knn_votes
@@ -19,7 +19,7 @@ from statloom.operators.aggregates import summarize
 from statloom.operators.joins import expand
 from statloom.operators.sets import bind_rows
 from statloom.plans.schools.inputs import POSITION, schools
-from statloom.sources.tables import grid, literal_table
+from statloom.sources.tables import grid
 
 
 def _placed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -68,12 +68,7 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
         Trial(k, None, *(errors.get((k, side), math.nan) for side in (True, False)))
         for k in range(1, max_neighbors + 1)
     ]
-    best = best_trial(trials)
-    return literal_table(
-        spark,
-        ((t.setting, t.train_error, t.validation_error, t is best) for t in trials),
-        "n_neighbors int, train_error double, test_error double, is_best boolean",
-    )
+    return trial_table(spark, trials, "n_neighbors int, train_error double, test_error double")
 
 
 def knn_decision_surface(spark: SparkSession, data_dir: str, neighbors: int = 3, steps: int = 100) -> DataFrame:
@@ -83,13 +78,13 @@ def knn_decision_surface(spark: SparkSession, data_dir: str, neighbors: int = 3,
     x_low, x_high, y_low, y_high = extent.collect()[0]
     points = grid(spark, x_index=range(steps + 1), y_index=range(steps + 1)).withColumns(
         {
-            "school": F.col("x_index") * (steps + 1) + F.col("y_index"),
+            "spot": F.col("x_index") * (steps + 1) + F.col("y_index"),
             "map_x": x_low + (F.lit(x_high) - x_low) * F.col("x_index") / steps,
             "map_y": y_low + (F.lit(y_high) - y_low) * F.col("y_index") / steps,
         }
     )
-    voters = knn_join(points.dropna(), placed, "school", POSITION, neighbors, carry=["district_type"])
-    votes = knn_votes(voters, ["school", "x_index", "y_index", *POSITION], "neighbor_district_type", [neighbors])
+    voters = knn_join(points.dropna(), placed, "school", POSITION, neighbors, carry=["district_type"], query_key="spot")
+    votes = knn_votes(voters, ["spot", "x_index", "y_index", *POSITION], "neighbor_district_type", [neighbors])
     return votes.selectExpr(
         "x_index", "y_index", "map_x as grid_x", "map_y as grid_y", "prediction as predicted", "votes"
     )

@@ -101,15 +101,14 @@ def ridge_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     names = resolve(schools(spark, data_dir), starts_with("percent_"))
     rows = scores_with_features(spark, data_dir, names, ["train", "public"])
     shares = [F.col(name) / 100 for name in names]
-    trials = ridge_curve(
-        rows, SCORE, shares, F.col("split") == "train", [10 ** (-2 + index / 10) for index in range(41)]
-    )
+    penalties = [10 ** (-2 + index / 10) for index in range(41)]
+    trials = ridge_curve(rows, SCORE, shares, F.col("split") == "train", penalties)
     best = best_trial(trials)
     return literal_table(
         spark,
         (
-            (index, t.setting, np.linalg.norm(t.model.slopes), *t[2:], t.validation_error - t.train_error, t is best)
-            for index, t in enumerate(trials)
+            (index, penalty, np.linalg.norm(model.slopes), train, held_out, held_out - train, trials[index] is best)
+            for index, (penalty, model, train, held_out) in enumerate(trials)
         ),
         """grid_index int, penalty double, slope_norm double, train_mse double, validation_mse double,
            gap double, is_best boolean""",

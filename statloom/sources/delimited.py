@@ -76,4 +76,6 @@ def write_csv(df: DataFrame, path: str, by: Sequence[str] = (), resume: bool = F
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """Read back what :func:`write_csv` wrote, failing on a header or a value that does not fit the schema."""
-    return spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path, schema)
+    # With Spark's default null text, a quoted empty text would come back as null.
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+    return spark.read.options(**DIALECT, **strict, multiLine=multiline).csv(path, schema)

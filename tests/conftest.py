@@ -11,14 +11,15 @@ from tests.support import Dataset
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward",
-        help="comma-separated table folders for the job tests, under TEST_DATA_DIR or absolute, or 'awkward'",
+        help="comma-separated table folders for all job tests, under TEST_DATA_DIR or absolute, or 'awkward'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("--tables", "sf0.01").split(","), indirect=True)
+        default = "awkward,sf0.01" if metafunc.definition.get_closest_marker("quality") else "awkward"
+        chosen = metafunc.config.getoption("--tables", None) or default
+        metafunc.parametrize("data", chosen.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")

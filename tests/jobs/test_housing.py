@@ -90,6 +90,7 @@ def test_details_are_published_per_year_under_pseudonyms(awkward, tmp_path):
         assert published.acct.str.fullmatch("[0-9a-f]{40}").all()
 
 
+@pytest.mark.quality
 def test_forecast_beats_the_mean_and_the_latest_value(data, tmp_path):
     cohort = data.query(sql.ASSESSMENT_HISTORY).set_index("acct")
     result = aligned(data.run(forecast.assessment_forecast, output_dir=str(tmp_path)), cohort)

@@ -2,6 +2,7 @@ import json
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from statloom.plans.images import classes, components, similarity
 from tests import brute_force
@@ -64,12 +65,14 @@ def test_nearest_class_center_and_its_measures(data):
     assert_close(aligned(data.run(classes.nearest_class_center), rows), np.column_stack(expected))
 
 
+@pytest.mark.quality
 def test_combined_binary_classifiers_recognise_the_signs(data):
     result = data.run(classes.image_multiclass)
     for method in ("one_vs_rest", "one_vs_one"):
         assert_about_as_good_as_class_means(data, result[result.method == method])
 
 
+@pytest.mark.quality
 def test_random_forest_recognises_the_signs(data, tmp_path):
     result = data.run(classes.image_random_forest, output_dir=str(tmp_path))
     importances = json.loads((tmp_path / "pixel_importance.json").read_text())
@@ -89,6 +92,7 @@ def test_silhouettes_match_averaging_over_all_pairs(data):
     assert_close(aligned(data.run(classes.silhouette_scores), rows), np.column_stack(expected))
 
 
+@pytest.mark.quality
 def test_approximate_neighbors_are_mostly_the_true_ones(data):
     rows, grey = images(data)
     result = data.run(similarity.image_neighbors_approx).sort_values(["image_id", "neighbor_rank"])
@@ -111,6 +115,7 @@ def test_kmeans_matches_lloyds_algorithm(data, tmp_path):
     assert 1 <= json.loads((tmp_path / "convergence.json").read_text())["iterations"] <= 20
 
 
+@pytest.mark.quality
 def test_spectral_clusters_cut_fewer_edges_than_the_labels(data):
     rows, grey = images(data)
     clusters = aligned(data.run(similarity.spectral_clusters), rows).cluster
@@ -125,11 +130,13 @@ def test_spectral_clusters_cut_fewer_edges_than_the_labels(data):
         )
 
 
+@pytest.mark.quality
 def test_tsne_keeps_similar_images_together(data):
     rows, grey = images(data)
     assert_keeps_neighborhoods(data.run(similarity.image_tsne), rows, grey, [True], True)
 
 
+@pytest.mark.quality
 def test_umap_keeps_similar_images_together_and_places_new_ones(data):
     rows, grey = images(data)
     train = (rows.split == "train").to_numpy()

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from statloom.plans.schools import geography, segments
 from tests import brute_force
@@ -48,6 +49,7 @@ def test_single_linkage_cuts_match_a_graph_search(data):
         assert_components(cut.cluster, cut.cluster_size, rows, squared_distances(points, points) <= height**2)
 
 
+@pytest.mark.quality
 def test_elbow_is_consistent_and_near_the_best_of_many_runs(data):
     _, x = described(data)
     result = data.run(segments.kmeans_elbow)
@@ -78,6 +80,7 @@ def test_poisson_clusters_match_iterating_over_the_schools(data):
     assert_close(result.rate, np.where(large, high, low))
 
 
+@pytest.mark.quality
 def test_gaussian_mixture_has_converged_and_beats_one_normal(data):
     rows = schools(data, CORE[:2])
     x = rows[CORE[:2]].to_numpy()

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from statloom.plans.schools import classification, curves, ensembles, exploration, regression
 from statloom.plans.schools.inputs import GRADES
@@ -31,6 +32,7 @@ def test_split_has_exact_sizes_and_favours_no_rows(data):
             assert abs((part == "train").mean() - 0.6) <= 3 / np.sqrt(len(part))
 
 
+@pytest.mark.quality
 def test_sample_has_its_size_and_leaves_rows_unchanged(data):
     sample = data.run(exploration.fixed_size_sample).set_index("assessment_id")
     rows = data.query("from school_scores").set_index("assessment_id")
@@ -39,6 +41,7 @@ def test_sample_has_its_size_and_leaves_rows_unchanged(data):
     assert abs(sample.index.isin(rows.index[: len(rows) // 2]).mean() - 0.5) <= 0.05
 
 
+@pytest.mark.quality
 def test_bootstrap_errors_agree_with_the_sandwich_formula(data):
     expected = data.query(
         """select assessment_name, count(*) as n, any_value(mean) as mean,
@@ -259,6 +262,7 @@ def test_splines_match_constrained_piecewise_cubics(data):
     assert_close(result.natural_fit, (cubic(inside, knots) + (u_new - inside) * cubic(inside, knots, 1)) @ b)
 
 
+@pytest.mark.quality
 def test_additive_models_add_up_and_beat_linear_ones(data):
     train, x, y = scores(data, "train", CORE[:3])
     rows, x_new, y_new = scores(data, "public private", CORE[:3])
@@ -278,6 +282,7 @@ def test_additive_models_add_up_and_beat_linear_ones(data):
         assert brute_force.log_loss(y_new >= 50, log_odds) < brute_force.log_loss(y_new >= 50, plain)
 
 
+@pytest.mark.quality
 def test_kernel_ridge_is_close_to_the_exact_solution(data):
     _, x, y = scores(data, "train")
     rows, x_new, y_new = scores(data, "public private")
@@ -329,6 +334,7 @@ def test_support_vector_machine_is_near_its_minimum(data):
     assert objective(b) <= 1.001 * brute_force.polish(objective, b, np.eye(5))
 
 
+@pytest.mark.quality
 def test_nonlinear_classifiers_hold_up_on_unseen_rows(data):
     _, x, y = scores(data, "train")
     rows, x_new, y_new = scores(data, "public private")
@@ -383,6 +389,7 @@ def test_gaussian_classifiers_follow_bayes_rule(data):
         assert_close(decided.posterior, np.exp(np.max(logs, axis=0) - np.logaddexp.reduce(logs)))
 
 
+@pytest.mark.quality
 def test_regression_tree_is_nearly_as_good_as_the_exact_one(data, tmp_path):
     rows = data.query("from school_scores left join school_covariates using (school)").set_index("assessment_id")
     result = aligned(data.run(ensembles.regression_tree, output_dir=str(tmp_path)), rows)
@@ -398,6 +405,7 @@ def test_regression_tree_is_nearly_as_good_as_the_exact_one(data, tmp_path):
         assert np.sum((y - result.prediction[train]) ** 2) <= 1.08 * np.sum((y - exact) ** 2)
 
 
+@pytest.mark.quality
 def test_boosting_tracks_boosting_with_exact_cuts(data):
     _, x, y = scores(data, "train")
     _, _, y_new = scores(data, "public")
@@ -410,6 +418,7 @@ def test_boosting_tracks_boosting_with_exact_cuts(data):
         assert_close(reached, np.mean(y**2), rtol=0.06)
 
 
+@pytest.mark.quality
 def test_ensembles_beat_the_linear_model(data, tmp_path):
     known = "subgroup_name is not null and assessment_name is not null"
     train, x, y = scores(data, "train public", where=known)
@@ -427,6 +436,7 @@ def test_ensembles_beat_the_linear_model(data, tmp_path):
     assert len(y) < 3000 or max(rmse["forest"], rmse["boosted"]) < rmse["linear"]
 
 
+@pytest.mark.quality
 def test_resampled_variance_agrees_with_the_sandwich_formula(data):
     _, x, y = scores(data, "train")
     rows, x_new, y_new = scores(data, "public")
@@ -441,6 +451,7 @@ def test_resampled_variance_agrees_with_the_sandwich_formula(data):
         assert (np.abs(result.mean_prediction - with_ones(x_new) @ b) <= np.sqrt(variance)).all()
 
 
+@pytest.mark.quality
 def test_out_of_bag_error_is_an_honest_estimate(data):
     rows, x, y = scores(data, "train")
     result = aligned(data.run(ensembles.bagging_out_of_bag), rows)

@@ -74,6 +74,17 @@ def test_logistic_fits_tell_when_no_unique_minimum_exists(sample, outcome, featu
     assert np.isnan(fits["plain"].if_identified().model.slopes).all()
 
 
+def test_support_vector_machine_finds_the_widest_margin_between_separated_classes(spark):
+    df = frame(spark, 1, x=[-9.0, -2.0, 6.0, 7.0, 30.0], positive=[False, False, True, True, True])
+    assert_close(list(glm.fit_svm(df, "positive", ["x"], l2=0.5).model.coefficients.values()), [-0.5, 0.25], atol=1e-3)
+
+
+def test_median_regression_ignores_an_outlier(spark):
+    df = frame(spark, 1, x=np.arange(9.0), y=np.where(np.arange(9) == 4, 100, 1 + 2 * np.arange(9.0)))
+    fit = glm.fit_robust(df, "y", ["x"], {"median": losses.two_sided()})["median"]
+    assert_close([fit.model.intercept, *fit.model.slopes, fit.loss], [1, 2, 91], atol=0.02)
+
+
 def test_descent_by_passes_takes_the_steps_of_descent_on_moments(sample):
     schedule = descent.Schedule(step=0.3, decay=0.01, max_updates=4)
     with pytest.warns(ConvergenceWarning):

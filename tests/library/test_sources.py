@@ -67,6 +67,12 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), "text string, x double"), rows)
 
 
+def test_written_csv_tells_empty_text_from_null(spark, tmp_path):
+    rows = table(spark, "text string, x int", ("", 1), (None, 2), ("NA", None))
+    write_csv(rows, str(tmp_path / "out"))
+    assert_same_rows(read_written_csv(spark, str(tmp_path / "out"), rows.schema), rows)
+
+
 def test_csv_can_be_written_per_group_but_never_over_an_output(spark, tmp_path):
     rows = table(spark, "year int, x int", (1, 10), (2, 20))
     write_csv(rows, str(tmp_path / "out"), by=["year"])
