@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -126,13 +127,8 @@ def least_squares(
     return solve_least_squares(features, moments(train, with_response(features, y), weight), intercept)
 
 
-def percent_error_weight(y: ColumnOrName) -> Column:
-    """The weight under which least squares minimises squared percent error; null where y is about zero."""
-    return F.when(F.abs(y) > SMALLEST_PERCENT_BASE, 1 / as_column(y) ** 2)
-
-
 def least_squares_by_group(
-    train: DataFrame, responses: Sequence[str], features: Sequence[str], by: Sequence[str], weight: str | None = None
+    train: DataFrame, responses: Sequence[str], features: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """A separate fit per group and response: ``(*by, response, n, rank, intercept, slopes, rss, r2)``.
 
@@ -152,7 +148,7 @@ def least_squares_by_group(
         return rank, intercepts, slopes, rss, 1 - rss / np.where(spread > 0, spread, np.nan)
 
     returns = "rank int, intercept array<double>, slopes array<array<double>>, rss array<double>, r2 array<double>"
-    groups = moments_table(train, [*features, *responses], by, weight)
+    groups = moments_table(train, [*features, *responses], by)
     fits = groups.select(*by, "n", batch_function(solve, returns)("mean", "scatter").alias("_fit"))
     per_response = fits.select("*", F.posexplode(F.lit(list(responses))).alias("_index", "response"))
     results = (F.col("_fit")[name][F.col("_index")].alias(name) for name in ("intercept", "slopes", "rss", "r2"))
@@ -167,6 +163,29 @@ def solve_triangular_factor(factor: np.ndarray, terms: int) -> tuple[np.ndarray,
     return solution / lengths, rank == terms
 
 
+def has_percent_error(y: ColumnOrName) -> Column:
+    """Whether a response is far enough from zero for an error relative to it to mean anything."""
+    return F.abs(y) > SMALLEST_PERCENT_BASE
+
+
+def percent_error_fits(
+    train: DataFrame, y: str, features: Sequence[ColumnOrName], by: ColumnOrName
+) -> dict[Any, tuple[LinearModel, float]]:
+    """For each class whose rows determine it, the model of least mean squared percent error, and that error.
+
+    This is least squares with the weights 1 / y^2. A few small responses can outweigh all other rows by more than
+    sums of squares can resolve, so the rows are reduced by QR instead.
+    """
+    relative = [as_column(term) / F.col(y) for term in (F.lit(1.0), *features)]
+    fits = {}
+    for name, (n, factor) in triangular_factors(train.where(has_percent_error(y)), [*relative, F.lit(1.0)], by).items():
+        solution, unique = solve_triangular_factor(factor, len(relative))
+        if unique:
+            residuals = factor @ np.r_[solution, -1.0]
+            fits[name] = LinearModel(features, solution[0], solution[1:]), residuals @ residuals / n
+    return fits
+
+
 def basis_regressions(train: DataFrame, y: ColumnOrName, bases: Sequence[Sequence[Column]]) -> list[LinearModel]:
     """In one pass, a least-squares fit on each list of nearly dependent terms, such as polynomials or splines."""
     columns = [F.lit(1.0), *(term for terms in bases for term in terms), y]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from statloom.functions import ColumnOrName, as_column, quoted
 from statloom.numerics.arrow import Features
 from statloom.numerics.blocks import Block, Blocks
-from statloom.operators.aggregates import derive_by, summarize
+from statloom.operators.aggregates import summarize
 from statloom.sources.tables import literal_table
 
 
@@ -109,20 +109,13 @@ def moments_by_class(
     return {key: Moments(*summary) for key, summary in blocks.fold_groups(_of_block, merge_moments).items()}
 
 
-def moments_table(df: DataFrame, columns: Sequence[str], by: Sequence[str], weight: str | None = None) -> DataFrame:
+def moments_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The moments of a few columns for any number of groups: ``(*by, n, mean, scatter)``, the last flattened."""
     indexes = range(len(columns))
     pairs = list(combinations_with_replacement(indexes, 2))
     names = [quoted(name) for name in columns]
-    if weight is None:
-        means = [f"avg({name})" for name in names]
-        products = {(i, j): f"covar_pop({names[i]}, {names[j]}) * count(*)" for i, j in pairs}
-    else:
-        w = quoted(weight)
-        centres = {f"_mean_{i}": F.expr(f"sum({w} * double({names[i]})) / sum({w})") for i in indexes}
-        df = derive_by(df.where(f"{w} > 0"), by, **centres)
-        means = [f"max(_mean_{i})" for i in indexes]
-        products = {(i, j): f"sum({w} * ({names[i]} - _mean_{i}) * ({names[j]} - _mean_{j}))" for i, j in pairs}
+    means = [f"avg({name})" for name in names]
+    products = {(i, j): f"covar_pop({names[i]}, {names[j]}) * count(*)" for i, j in pairs}
     varies = [f"min({name}) < max({name})" for name in names]
     cells = (f"if({varies[i]} and {varies[j]}, {products[min(i, j), max(i, j)]}, 0)" for i in indexes for j in indexes)
     return summarize(

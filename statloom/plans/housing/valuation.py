@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.models.descent import descend_in_batches
 from statloom.models.glm import Glm, GlmFit, fit_glms, fit_robust
-from statloom.models.linear import least_squares_by_group, percent_error_weight
+from statloom.models.linear import has_percent_error, least_squares_by_group, percent_error_fits
 from statloom.models.local import piecewise_lines
 from statloom.models.trees import best_splits
 from statloom.numerics import losses
@@ -48,13 +48,15 @@ def ols_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 def percent_error_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each year's values as a quadratic in thousands of square feet, under mean squared percent error."""
     x = F.col("bld_ar") / 1000
-    terms = {"x": x, "xx": x * x, "w": percent_error_weight(VALUE)}
-    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).withColumns(terms)
-    fits = least_squares_by_group(rows, [VALUE], ["x", "xx"], ["yr"], weight="w").where("rank = 2").drop("n")
-    counts = summarize(rows, ["yr"], n=F.count("w"), n_rejected=F.count_if(F.col("w").isNull()))
-    return counts.join(fits, "yr", "left").selectExpr(
-        *counts.columns, "intercept as b0", "slopes[0] as b1", "slopes[1] as b2", "rss / n as mspe"
+    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE])
+    fits = percent_error_fits(rows, VALUE, [x, x * x], by="yr")
+    estimates = literal_table(
+        spark,
+        ((year, model.intercept, *model.slopes, error) for year, (model, error) in fits.items()),
+        "yr int, b0 double, b1 double, b2 double, mspe double",
     )
+    kept = has_percent_error(VALUE)
+    return summarize(rows, ["yr"], n=F.count_if(kept), n_rejected=F.count_if(~kept)).join(estimates, "yr", "left")
 
 
 def minibatch_descent(

@@ -48,6 +48,15 @@ def test_least_squares_on_an_array_column_without_intercept(sample):
     assert_close(fetch(fit.diagnostics(df, "y")).leverage.sum(), 3)
 
 
+def test_percent_error_fit_survives_tiny_responses_and_skips_undetermined_groups(spark):
+    x = np.arange(1.0, 41)
+    y = 1e5 * (x - 3) * (x - 30) + 1e-3
+    fits = linear.percent_error_fits(frame(spark, x=x, y=y, late=x > 38), "y", polynomial(["x"], 2), "late")
+    ((late, (model, error)),) = fits.items()
+    assert not late
+    assert_close([model.intercept, *model.slopes, error], [9e6, -3.3e6, 1e5, 0], rtol=1e-5)
+
+
 def test_lasso_finds_five_planted_features_among_a_thousand(spark):
     random = np.random.default_rng(0)
     x = random.normal(size=(400, 1_000))
