@@ -12,7 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.plans import competition, documents, housing, images, schools, weather
-from statloom.plans.housing.roll import ingest_archives
+from statloom.plans.housing.ingest import ingest_archives, unpack_archives
+from statloom.plans.housing.roll import YEARS
 from statloom.plans.schools.loading import load_scores
 from statloom.session import build_session
 from statloom.sources import files
@@ -56,6 +57,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_archives(spark, args.archives, args.output).groupBy("yr").count().orderBy("yr").show()
 
 
+def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
+    unpack_archives(spark, args.accounts, args.buildings, args.output, args.years)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     known = read_table(spark, args.tables, "school_covariates")
     load_scores(spark, args.files, known, args.output).groupBy("problem").count().show()
@@ -95,6 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True)
     ingest.set_defaults(command=_ingest)
 
+    unpack = commands.add_parser("unpack-archives", help="turn yearly zip archives into the housing jobs' tables")
+    unpack.add_argument("accounts", help="a path or glob of the account archives, with {year} for the year")
+    unpack.add_argument("buildings", help="the same for the archives of building details")
+    unpack.add_argument("--years", nargs="+", type=int, default=YEARS)
+    unpack.add_argument("--output", required=True)
+    unpack.set_defaults(command=_unpack)
+
     load = commands.add_parser("load-scores", help="load CSV score files and set bad rows aside")
     load.add_argument("files", nargs="+")
     load.add_argument("--tables", required=True, help=tables_help)

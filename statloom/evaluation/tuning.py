@@ -37,8 +37,8 @@ class Trial(NamedTuple):
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
     """The first trial with the lowest validation error, if any has one."""
-    judged = [trial for trial in trials if not math.isnan(trial.validation_error)]
-    return min(judged, key=lambda trial: trial.validation_error, default=None)
+    validated = [trial for trial in trials if not math.isnan(trial.validation_error)]
+    return min(validated, key=lambda trial: trial.validation_error, default=None)
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial], schema: str) -> DataFrame:

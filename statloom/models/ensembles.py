@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions import ColumnOrName
 from statloom.functions.draws import key_hash
+from statloom.functions.text import paste
+from statloom.models import Predictor
 from statloom.models.glm import Glm, GlmFit, fit_glms
 from statloom.models.linear import LinearModel, solve_least_squares
 from statloom.numerics import quadratic
@@ -20,6 +23,7 @@ from statloom.numerics.draws import resample_counts
 from statloom.numerics.moments import Moments, block_moments, merge_moments, moments_by_class
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import append_fields
+from statloom.operators.sets import bind_rows
 
 STACKING_CONSTRAINTS = ("free", "non_negative", "convex")
 
@@ -90,6 +94,36 @@ def bag_least_squares(
     return BaggedModel(tuple(features), key, seed, intercepts, slopes)
 
 
+def resampled_predictions(
+    fit: Callable[[DataFrame], Predictor], train: DataFrame, df: DataFrame, key: str, models: int, seed: int
+) -> DataFrame:
+    """``df`` with a ``model`` number and its ``prediction``, for fits of any kind to bootstrap resamples.
+
+    The resamples are those of :func:`bag_least_squares`, which needs one pass where this needs a fit for each. In a
+    resample, ``_draw`` is the unique key. Aggregate the result with :func:`vote` or :func:`bias_variance`.
+    """
+    predictions = []
+    for index in range(models):
+        copies = batch_function(partial(resample_counts, resample=index), "int")(key_hash(seed, key))
+        resample = train.withColumn("_draw", F.explode(F.sequence(F.lit(0), copies))).where("_draw > 0")
+        model = fit(resample.withColumn("_draw", paste(key, "_draw", sep="/")))
+        predictions.append(model.transform(df).withColumn("model", F.lit(index)))
+    return bind_rows(*predictions)
+
+
+def bias_variance(predictions: DataFrame, key: str, y: str) -> DataFrame:
+    """Combine a row per model and key: ``(key, prediction, bias_sq, variance, mse)``."""
+    error = F.col("prediction") - F.col(y)
+    return summarize(
+        predictions,
+        [key],
+        prediction=F.avg("prediction"),
+        bias_sq=F.avg(error) ** 2,
+        variance=F.var_pop("prediction"),
+        mse=F.avg(error * error),
+    )
+
+
 def vote(predictions: DataFrame, key: str, value: str, threshold: float) -> DataFrame:
     """Combine a row per model and key: ``(key, n_models, mean_prediction, votes, majority)``; a tie is no majority."""
     n_models = F.count(value).cast("int")

@@ -3,14 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.neighbors.exact import knn_join
+from statloom.numerics.arrow import Features
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import expand
 
 
+@dataclass(frozen=True)
+class KnnModel:
+    """Predicts the mean, or with ``vote`` the commonest, ``y`` of the ``k`` nearest training rows.
+
+    A radial kernel orders neighbours as Euclidean distance does. For another kernel's distance, take a column of its
+    ``KernelFeatures`` as the features.
+    """
+
+    train: DataFrame
+    key: str
+    y: str
+    features: Features
+    k: int
+    vote: bool = False
+
+    def transform(self, df: DataFrame, key: str | None = None) -> DataFrame:
+        """Append ``prediction`` to rows with a unique ``key``, by default named as that of the training rows."""
+        key = key or self.key
+        nearest = knn_join(df, self.train, self.key, self.features, self.k, carry=[self.y], query_key=key)
+        predictions = (knn_votes if self.vote else knn_means)(nearest, [key], f"neighbor_{self.y}", [self.k])
+        return df.join(predictions.select(key, "prediction"), key, "left")
+
+
 def _within(neighbors: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return expand(neighbors, n_neighbors=sizes).where("neighbor_rank <= n_neighbors")
 
@@ -21,11 +47,7 @@ def knn_means(neighbors: DataFrame, by: Sequence[str], value: str, sizes: Sequen
 
 
 def knn_votes(neighbors: DataFrame, by: Sequence[str], label: str, sizes: Sequence[int]) -> DataFrame:
-    """The commonest label of the nearest rows, the smallest if several tie: ``(*by, n_neighbors, prediction, votes)``.
-
-    A radial kernel orders neighbours as Euclidean distance does. For another kernel's distance, search among
-    ``KernelFeatures`` of the rows.
-    """
+    """The nearest rows' commonest label, the smallest of equals: ``(*by, n_neighbors, prediction, votes)``."""
     counts = summarize(_within(neighbors, sizes), [*by, "n_neighbors", label], _against=-F.count("*").cast("int"))
     winner = F.min(F.struct("_against", label))
     return summarize(counts, [*by, "n_neighbors"], prediction=winner[label], votes=-winner["_against"])

@@ -23,7 +23,7 @@ def warn_unsettled(what: str, limit: int) -> None:
 def pseudo_inverse(gram: np.ndarray, tolerance: float = RANK_TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
     """The Moore-Penrose inverse and the rank of a Gram matrix, or of each in a stack.
 
-    The rank is judged on the correlation scale, so that it does not depend on the columns' units.
+    The rank is decided on the correlation scale, so that it does not depend on the columns' units.
     """
     if not gram.shape[-1]:
         return gram, np.zeros(gram.shape[:-2], int)

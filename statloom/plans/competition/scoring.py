@@ -1,4 +1,4 @@
-"""Each upload judged as a model: its errors, its decisions about passing, and its fairness."""
+"""Each upload seen as a model: its errors, its decisions about passing, and its fairness."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each upload as a pass-or-fail classifier, by its confusion counts and ten rates."""
+    """Rate each upload as a pass-or-fail classifier, by its confusion counts and ten rates."""
     return classification.classification_metrics(scored_lines(spark, data_dir), passes(), passes("prediction"), UPLOAD)
 
 
@@ -82,5 +82,5 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = platt_scale(lines.where("split = 'public'"), passes(), "prediction", UPLOAD)
     log_odds = F.expr("intercept + slope * prediction")
     loss = F.when(F.col("split") == "private", softplus(F.when(passes(), -log_odds).otherwise(log_odds)))
-    judged = summarize(left_join(lines, curves, UPLOAD), curves.columns, private_log_loss=F.avg(loss))
-    return judged.fillna(0, ["n_fit"])
+    tested = summarize(left_join(lines, curves, UPLOAD), curves.columns, private_log_loss=F.avg(loss))
+    return tested.fillna(0, ["n_fit"])

@@ -1,4 +1,4 @@
-"""The single-family roll: reading it from tables or yearly archives, and cleaning it."""
+"""The roll of single-family homes, and its cleaning."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from statloom.functions.conditions import null_if
 from statloom.functions.numeric import is_finite, parse_int
 from statloom.functions.text import trim, trim_to_null
-from statloom.sources.archives import read_zipped
-from statloom.sources.stages import materialize
 from statloom.sources.tables import read_table
 
 # The state class of a single-family home, and the years of the roll; the last is the one to predict.
@@ -19,14 +17,6 @@ YEARS = (2015, 2016, 2017, 2018, 2019)
 # Anyone who knows the salt can undo the pseudonyms, so a real release must pass a secret one.
 DEMO_SALT = "demo-salt"
 
-ARCHIVE_MEMBER = "real_acct.txt"
-ARCHIVE_ALIASES = {"bld_area": "bld_ar", "land_area": "land_ar"}
-ARCHIVE_SCHEMA = """
-    acct string, yr int, site_addr_1 string, site_addr_2 string, site_addr_3 string, school_dist string,
-    map_facet string, key_map string, neighborhood_code string, neighborhood_grp string, market_area_1 string,
-    yr_impr int, bld_ar double, land_ar double, bld_val double, land_val double, assessed_val double, protested string
-"""
-
 
 def homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of single-family homes, repeats included, with trimmed accounts."""
@@ -48,17 +38,3 @@ def clean_appraisals(raw: DataFrame) -> DataFrame:
 def cohort(appraisals: DataFrame, target_year: int = YEARS[-1]) -> DataFrame:
     """The accounts that have an assessment in the target year."""
     return appraisals.where((F.col("yr") == target_year) & is_finite("assessed_val")).select("acct").distinct()
-
-
-def ingest_archives(spark: SparkSession, archives: str, output_dir: str) -> DataFrame:
-    """Save the cleaned single-family rows of all zip archives that match a path, or load them if that was done.
-
-    Headers may drift between years. Rows are rebalanced before saving, so one huge archive leaves no huge file.
-    """
-
-    def build() -> DataFrame:
-        single_family = {"state_class": SINGLE_FAMILY}
-        raw = read_zipped(spark, archives, ARCHIVE_MEMBER, ARCHIVE_SCHEMA, aliases=ARCHIVE_ALIASES, where=single_family)
-        return clean_appraisals(raw).hint("rebalance", "yr")
-
-    return materialize(spark, f"{output_dir}/appraisals", build, {"archives": archives}, partition_by=["yr"])

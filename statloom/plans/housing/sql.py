@@ -1,4 +1,4 @@
-"""What the property jobs must return, in DuckDB SQL."""
+"""What the housing jobs must return, in DuckDB SQL."""
 
 from statloom.plans.sql import finite, trimmed, whole_number
 

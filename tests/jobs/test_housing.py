@@ -1,11 +1,13 @@
 import hashlib
 import json
+import zipfile
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from statloom.plans.housing import details, forecast, history, market, release, sql, valuation
+from statloom.plans.housing import details, forecast, history, ingest, market, release, sql, valuation
+from statloom.plans.housing.roll import YEARS
 from tests import brute_force
 from tests.jobs.inputs import aligned, homes
 from tests.support import Dataset, assert_close, assert_same_rows
@@ -26,6 +28,35 @@ def snapshot(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@pytest.fixture
+def archives(small, tmp_path):
+    """A folder with two archives per year that hold the smallest tables; the detail files do not state the year."""
+    for year in YEARS:
+        for kind, tables in {"accounts": ["real_acct"], "buildings": ingest.DETAIL_SCHEMAS}.items():
+            with zipfile.ZipFile(tmp_path / f"{kind}-{year}.zip", "w") as archive:
+                for name in tables:
+                    rows = small.query(f"from {name} where yr = {year}").drop(columns=["yr"] * (kind == "buildings"))
+                    drifted = rows.rename(columns={"bld_ar": "BLD_AREA"} if year == YEARS[0] else {})
+                    archive.writestr(f"{name}.txt", drifted.to_csv(sep="\t", index=False))
+    return tmp_path
+
+
+def test_unpacked_archives_give_the_same_history_and_details(spark, small, archives):
+    tables = f"{archives}/tables"
+    ingest.unpack_archives(spark, f"{archives}/accounts-{{year}}.zip", f"{archives}/buildings-{{year}}.zip", tables)
+    small.check(history.assessment_history(spark, tables), sql.ASSESSMENT_HISTORY)
+    small.check(details.structure_attributes(spark, tables), sql.STRUCTURE_ATTRIBUTES)
+    assert details.building_details(spark, tables).count() == len(small.query(sql.BUILDING_DETAILS))
+
+
+def test_ingested_appraisals_are_reused_without_their_archives(spark, small, archives):
+    first = ingest.ingest_archives(spark, f"{archives}/accounts-*.zip", str(archives))
+    assert first.count() == len(homes(small, []))
+    for archive in archives.glob("*.zip"):
+        archive.unlink()
+    assert_same_rows(ingest.ingest_archives(spark, f"{archives}/accounts-*.zip", str(archives)), first)
+
+
 def test_release_splits_the_cohort_exactly_and_hides_the_answers(data, tmp_path):
     cohort = data.query(sql.ASSESSMENT_HISTORY)
     result = aligned(

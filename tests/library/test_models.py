@@ -9,9 +9,10 @@ from statloom.evaluation import classification, clusters, regression, tuning
 from statloom.features.bases import orthogonalize, polynomial
 from statloom.features.design import Design, fit_design
 from statloom.features.words import word_counts
-from statloom.models import bayes, calibration, descent, glm, kernel, linear, penalized, trees
+from statloom.models import bayes, calibration, descent, ensembles, glm, kernel, linear, penalized, trees
 from statloom.models.additive import fit_additive
 from statloom.models.forests import fit_mllib
+from statloom.models.knn import KnnModel
 from statloom.numerics import losses
 from statloom.numerics.moments import moments, moments_by_class
 from statloom.numerics.quadratic import ConvergenceWarning
@@ -143,6 +144,27 @@ def test_boosting_by_passes_equals_boosting_on_the_joint_histogram(sample, monke
     assert from_passes.rules()[-1][1].startswith("(a > ") and "or missing" in from_passes.rules()[-1][1]
 
 
+def test_bagging_any_model_agrees_with_the_one_pass_form(sample):
+    df = sample[0]
+    refits = ensembles.resampled_predictions(lambda rows: linear.least_squares(rows, "y", "x"), df, df, "id", 4, seed=1)
+    general = ensembles.bias_variance(refits, "id", "y")
+    quick = ensembles.bag_least_squares(df, "y", list("abc"), "id", 4, seed=1).bias_variance(df, "y")
+    assert_same_rows(general, quick.select(general.columns))
+
+
+def test_one_nearest_neighbor_repeats_its_training_labels(sample):
+    df, _, y = sample
+    model = KnnModel(df.withColumn("high", F.col("y") > 1), "id", "high", "x", k=1, vote=True)
+    assert list(predictions(model, df)) == list(y > 1)
+
+
+def test_nearest_neighbors_under_a_polynomial_kernel(sample):
+    (df, x, y), squared = sample, kernel.polynomial(2)
+    features = kernel.fit_kernel_features(df, ["a", "b"], squared, seed=1).column(["a", "b"])
+    nearest = np.argsort(squared.own(x[:, :2]) - 2 * squared.between(x[:, :2], x[:, :2]), axis=1)[:, :5]
+    assert_close(predictions(KnnModel(df, "id", "y", features, k=5), df), y[nearest].mean(axis=1))
+
+
 def test_best_split_of_a_worked_example(spark):
     df = frame(spark, x=[1, 1.1, 1.2, 1.3, 100, 105], y=[1, 0.9, 1.1, 1.4, 500, 550])
     assert_same_rows(trees.best_splits(df, "y", ["x"]), [("x", 50.65, 4, 2, 1.1, 525.0, 1250.14)])

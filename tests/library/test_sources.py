@@ -2,6 +2,7 @@ import gzip
 import json
 import zipfile
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -146,6 +147,12 @@ def test_a_stage_is_built_once_and_keeps_its_schema_when_empty(spark, tmp_path):
     assert materialize(spark, str(tmp_path), pytest.fail, partition_by=["year"]).dtypes == empty.dtypes
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     saved = checkpoint(spark.range(5))
     assert saved.count() == 5 and all(shared_folder(spark).removeprefix("file:") in path for path in saved.inputFiles())
