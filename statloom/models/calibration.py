@@ -43,19 +43,17 @@ def cost_thresholds(
     score = F.col("score")
     flagged = score > break_even(false_positive_cost, false_negative_cost)
     flag_all = false_positive_cost * F.col("negatives_total")
-    cost = (
-        flag_all - false_positive_cost * F.col("negatives_through") + false_negative_cost * F.col("positives_through")
-    )
-    candidate = F.struct(
-        F.least(cost, flag_all).alias("cost"), F.when(cost <= flag_all, -score).otherwise(1.0).alias("lower")
-    )
+    spared = false_positive_cost * F.col("negatives_through") - false_negative_cost * F.col("positives_through")
+    # Each score competes with flagging all. Thresholds are negated, so that the least candidate has the largest.
+    cost = flag_all - F.greatest(spared, F.lit(0))
+    candidate = F.struct(cost.alias("cost"), F.when(spared >= 0, -score).otherwise(1.0).alias("negated"))
     return summarize(
         counts,
         by,
         n=F.sum(positives + negatives),
         rule_flagged=F.sum(F.when(flagged, positives + negatives).otherwise(0)),
         rule_cost=F.sum(F.when(flagged, false_positive_cost * negatives).otherwise(false_negative_cost * positives)),
-        best_threshold=0.0 - F.min(candidate)["lower"],
+        best_threshold=0.0 - F.min(candidate)["negated"],
         best_cost=F.min(candidate)["cost"],
     )
 

@@ -73,9 +73,8 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
 
 
 def _reviewed(spark: SparkSession, data_dir: str, deadline: str) -> DataFrame:
-    return review_uploads(
-        read_table(spark, data_dir, "submission_lines"), scores(spark, data_dir, TEST_SPLITS), deadline
-    )
+    lines = read_table(spark, data_dir, "submission_lines")
+    return review_uploads(lines, scores(spark, data_dir, TEST_SPLITS), deadline)
 
 
 def submission_validation(spark: SparkSession, data_dir: str, deadline: str = DEADLINE) -> DataFrame:

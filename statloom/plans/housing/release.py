@@ -6,7 +6,7 @@ submission, and ``stages`` holds private intermediate tables, with raw accounts,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ LEAKING_MEASURES = ("assessed", "building_value", "land_value")
 def release_history(history: DataFrame, folder: str, target_year: int, salt: str, seed: int) -> dict[str, DataFrame]:
     """Split the history and publish its four competition files; returns them as read back, by name."""
     labelled = split(history, "acct", SUBSETS, seed).withColumn("acct", pseudonymize("acct", salt))
+    # Sorting by pseudonym keeps the order of the rows from betraying the accounts.
     train, test = (
         labelled.where(F.col("subset") == name).drop("subset").sortWithinPartitions("acct") for name in SUBSETS
     )
@@ -75,23 +76,30 @@ def run_release(
     years = sorted(years)
     settings = {"input": data_dir, "years": years, "salt": salt, "seed": seed}
     claim_folder(spark, output_dir, settings)
-    written: dict[str, DataFrame] = {}
-    builders = (
-        (lambda: clean_appraisals(homes(spark, data_dir).where(F.col("yr").isin(years))), ["yr"]),
-        (lambda: build_history(written["appraisals"], years, salt), []),
-        (
-            lambda: published_details(spark, data_dir, written["assessment_history"].select("acct"), years, salt),
-            ["year"],
-        ),
-    )
-    for stage, (build, partition_by) in zip(STAGES, builders):
-        written[stage] = materialize(spark, f"{output_dir}/stages/{stage}", build, settings, partition_by)
-        if stage == stop_after:
-            return written
-    details = written.pop("building_details")
+
+    def stage(name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+        return materialize(spark, f"{output_dir}/stages/{name}", build, settings, partition_by)
+
+    def clean() -> DataFrame:
+        return clean_appraisals(homes(spark, data_dir).where(F.col("yr").isin(years)))
+
+    written = {"appraisals": stage("appraisals", clean, "yr")}
+    if stop_after == "appraisals":
+        return written
+
+    history = stage("assessment_history", lambda: build_history(written["appraisals"], years, salt))
+    written["assessment_history"] = history
+    if stop_after == "assessment_history":
+        return written
+
+    cohort = history.select("acct")
+    details = stage("building_details", lambda: published_details(spark, data_dir, cohort, years, salt), "year")
+    if stop_after == "building_details":
+        return written | {"building_details": details}
+
     for name, path in write_yearly_details(details, f"{output_dir}/competitors", years).items():
         written[name] = read_written_csv(spark, path, details.schema, multiline=True)
-    return written | release_history(written["assessment_history"], output_dir, years[-1], salt, seed)
+    return written | release_history(history, output_dir, years[-1], salt, seed)
 
 
 def competition_release(
@@ -100,9 +108,8 @@ def competition_release(
     """Release the history as training and test sets, a solution and an example; lists each account as released."""
     folder = output_dir or run_folder(spark, "competition_release")
     claim_folder(spark, folder, {"input": data_dir, "salt": salt, "seed": seed})
-    files = release_history(
-        assessment_history(spark, data_dir, f"{folder}/stages", salt), folder, YEARS[-1], salt, seed
-    )
+    history = assessment_history(spark, data_dir, f"{folder}/stages", salt)
+    files = release_history(history, folder, YEARS[-1], salt, seed)
     train = files["assessment_history_train"].selectExpr("acct as account", "'train' as subset", "target")
     test = files["assessment_history_test"].selectExpr("acct as account", "'test' as subset")
     answered = test.join(files["solution"].toDF("account", "target"), "account", "left")

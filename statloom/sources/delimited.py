@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from statloom.functions import quoted
 from statloom.sources.stages import publish
@@ -31,13 +31,19 @@ def repair_names(names: Iterable[str]) -> list[str]:
 
 
 def apply_schema(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Type text columns. Empty fields, ``NA`` and values that do not fit their type become null."""
-    return texts.selectExpr(
-        *(
-            f"try_cast(if({name} in ('', '{MISSING}'), null, {name}) as {field.dataType.simpleString()}) as {name}"
-            for field, name in zip(schema, map(quoted, schema.names))
-        )
-    )
+    """Type text columns. Empty fields, ``NA`` and values that do not fit their type become null.
+
+    Whole numbers may be written as ``7.0``, as many tools do in a column that has missing values.
+    """
+
+    def typed(field: StructField) -> str:
+        name, kind = quoted(field.name), field.dataType.simpleString()
+        value = f"try_cast(if({name} in ('', '{MISSING}'), null, {name}) as {kind})"
+        if isinstance(field.dataType, IntegralType):
+            value = f"coalesce({value}, try_cast(regexp_replace({name}, '[.]0*$', '') as {kind}))"
+        return f"{value} as {name}"
+
+    return texts.selectExpr(*map(typed, schema))
 
 
 def read_csv(
