@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ranked = edges.select(
             *by, "src", "dst", *(key_hash(len(steps), end).alias(f"{end}_rank") for end in ("src", "dst"))
         )
-        stars = ranked.mapInArrow(lambda batches: _local_stars(batches, by), stars_schema.toNullable())
+        # A retried task may pick other roots, so its stars are saved whole before any of them is shuffled.
+        stars = checkpoint(ranked.mapInArrow(lambda batches: _local_stars(batches, by), stars_schema.toNullable()))
         steps.append(checkpoint(summarize(stars, [*by, "node"], roots=F.sort_array(F.collect_set("root")))))
         shared = steps[-1].where("size(roots) > 1")
         if not shared.count():

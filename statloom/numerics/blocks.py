@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.numerics.arrow import Features, in_blocks, narrowest, to_numpy, vector
+from statloom.session import checkpoint
 
 Block = SimpleNamespace
 Merge = Callable[[Any, Any], Any]
@@ -49,7 +50,8 @@ class Blocks:
 
     A field is a column, which tasks see as a vector, or an array column or list of columns, which they see as
     a matrix. Inside ``with``, the blocks are packed and cached so that further passes skip the scan and the
-    conversion of rows; Spark rebuilds the cached blocks of a lost executor from their lineage.
+    conversion of rows; Spark rebuilds the cached blocks of a lost executor from their lineage. A small table that
+    would leave most cores idle is spread over them.
     """
 
     def __init__(self, df: DataFrame, **fields: Features | None):
@@ -61,8 +63,10 @@ class Blocks:
         self._caches = [self._rows.mapInArrow(_pack, "packed binary").persist()]
         sizes = self._caches[0].select(F.length("packed").alias("bytes"), F.spark_partition_id().alias("task"))
         size, tasks = (value or 0 for value in sizes.agg(F.sum("bytes"), F.max("task") + 1).collect()[0])
-        if (deserved := min(cores, size // MIN_BYTES_PER_TASK)) >= 2 * tasks > 0:
-            self._caches.append(self._caches[0].repartition(deserved).persist())
+        deserved = min(cores, size // MIN_BYTES_PER_TASK)
+        if deserved >= 2 * tasks and 0 < size <= tasks * BYTES_PER_TASK:
+            # Packing again could group the rows differently, so the blocks are fixed before they are dealt out.
+            self._caches.append(checkpoint(self._caches[0]).repartition(deserved).persist())
         self._source = self._caches[-1].coalesce(max(cores, size // BYTES_PER_TASK))
         self._decode = _unpack
         return self
@@ -107,9 +111,8 @@ class Blocks:
         def by_group(block: Block) -> dict:
             keys, codes = np.unique(block.group, return_inverse=True)
             members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            return {
-                key: summarise(take(block, rows)) for key, rows in checked(dict(zip(keys.tolist(), members))).items()
-            }
+            groups = checked(dict(zip(keys.tolist(), members)))
+            return {key: summarise(take(block, rows)) for key, rows in groups.items()}
 
         def merge_groups(a: dict, b: dict) -> dict:
             return checked(a | {key: merge(a[key], value) if key in a else value for key, value in b.items()})
