@@ -57,15 +57,15 @@ def fit_mllib(train: DataFrame, y: str, features: Features, estimator: Estimator
     gives the same model whatever the file layout, and a retried task sees the same rows in the same order.
     """
     rows = train.dropna(subset=y)
-    label = F.col(y).cast("double").alias("label")
-    labels = None
-    kind = "double"
     if isinstance(estimator, Classifier):
-        labels = tuple(sorted(row[0] for row in collect_bounded(rows.select(y).distinct(), MAX_CLASSES, "classes")))
-        kind = dict(train.dtypes)[y]
+        sizes = dict(collect_bounded(rows.groupBy(y).count(), MAX_CLASSES, "classes"))
+        count, labels, kind = sum(sizes.values()), tuple(sorted(sizes)), dict(train.dtypes)[y]
         index = F.array_position(F.lit(list(labels)).cast(f"array<{kind}>"), F.col(y)) - 1.0
         label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})
-    if not (count := rows.count()):
+    else:
+        count, labels, kind = rows.count(), None, "double"
+        label = F.col(y).cast("double").alias("label")
+    if not count:
         return MllibModel(features, None, kind, labels)
     tasks = max(MIN_TASKS, count // ROWS_PER_TASK)
     arranged = rows.select(key, label, vector(features).alias("_features")).repartition(tasks, key)

@@ -90,7 +90,9 @@ class KernelRidgeModel:
 def _distinct_points(train: DataFrame, y: ColumnOrName, features: Features, seed: int) -> Blocks:
     """Kernels are costly, so rows with equal features are merged first: ``w`` counts them and ``y`` is their sum."""
     rows = train.select(vector(features).alias("x"), as_column(y).cast("double").alias("y"))
-    return Blocks(summarize(rows, ["x"], w=F.count("*"), y=F.sum("y")), x="x", w="w", y="y", key=key_hash(seed, "x"))
+    # The draws go by coarse values, since the last bits of a scaled feature depend on the order of a sum.
+    key = key_hash(seed, F.col("x").cast("array<float>"))
+    return Blocks(summarize(rows, ["x"], w=F.count("*"), y=F.sum("y")), x="x", w="w", y="y", key=key)
 
 
 def _growing_bases(blocks: Blocks, kernel: Kernel) -> Iterator[KernelFeatures]:

@@ -16,10 +16,11 @@ from statloom.models.forests import fit_mllib
 from statloom.models.glm import fit_glm, fit_svm
 from statloom.models.kernel import fit_kernel_features, radial
 from statloom.numerics.moments import moments_by_class
-from statloom.operators.sets import bind_rows
+from statloom.operators.reshape import pivot_longer
 from statloom.plans import DEFAULT_SEED
 from statloom.plans.schools.inputs import (
     CORE_FEATURES,
+    SCORE,
     labelled_scores,
     passes,
     schools,
@@ -56,7 +57,8 @@ def logistic_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
 
 def linear_svm(spark: SparkSession, data_dir: str, penalty: float = 0.5) -> DataFrame:
     """Fit a linear support vector machine for passing, and flag the training rows that hold its margin."""
-    train = standardize(scores_with_features(spark, data_dir, CORE_FEATURES, ["train"]), CORE_FEATURES)
+    joined = scores_with_features(spark, data_dir, CORE_FEATURES, ["train"])
+    train = standardize(checkpoint(joined.select("assessment_id", SCORE, *CORE_FEATURES)), CORE_FEATURES)
     scored = fit_svm(train, passes(), CORE_FEATURES, penalty).transform(train)
     return scored.withColumn("label", F.when(passes(), 1).otherwise(-1)).selectExpr(
         "assessment_id",
@@ -70,6 +72,7 @@ def linear_svm(spark: SparkSession, data_dir: str, penalty: float = 0.5) -> Data
 def nonlinear_classifiers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Predict which test assessments pass, by a classification tree and by a kernel support vector machine."""
     train, test = train_and_test(spark, data_dir, CORE_FEATURES)
+    train = checkpoint(train.select("assessment_id", SCORE, *CORE_FEATURES))
     scaler = fit_scaler(train, CORE_FEATURES)
     train, test = (scaler.transform(rows).withColumn("passed", passes()) for rows in (train, test))
     estimator = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=20, seed=seed)
@@ -109,14 +112,12 @@ def gaussian_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, sums in moments_by_class(rows, DISTRICT_FEATURES, "district_type").items()
         if sums.n >= SMALLEST_CLASS
     }
-    return bind_rows(
-        *(
-            gaussian_classifier(DISTRICT_FEATURES, classes, kind)
-            .transform(rows)
-            .selectExpr(f"'{kind}' as model", "school", "prediction as predicted", "posterior")
-            for kind in ("naive", "lda", "qda")
-        )
-    )
+    kinds = ("naive", "lda", "qda")
+    decision = F.struct(F.col("prediction").alias("predicted"), "posterior")
+    for kind in kinds:
+        decided = gaussian_classifier(DISTRICT_FEATURES, classes, kind).transform(rows)
+        rows = decided.withColumn(kind, decision).drop("prediction", "posterior")
+    return pivot_longer(rows.select("school", *kinds), kinds, "model").select("model", "school", "value.*")
 
 
 def poisson_bayes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ from statloom.session import checkpoint
 
 def regression_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 4) -> DataFrame:
     """Grow a regression tree on features with gaps, report its rules, and place every assessment in a leaf."""
-    rows = scores(spark, data_dir).join(schools(spark, data_dir).select("school", *CORE_FEATURES), "school", "left")
+    features = schools(spark, data_dir).select("school", *CORE_FEATURES)
+    rows = checkpoint(scores(spark, data_dir).join(features, "school", "left").drop("school", "n_students"))
     train = rows.where((F.col("split") == "train") & is_finite(SCORE))
     tree = fit_tree(train, SCORE, CORE_FEATURES, EXAM_CATEGORIES, depth)
     report(spark, output_dir, "tree_rules", [dict(zip(("leaf", "rule", "prediction"), leaf)) for leaf in tree.rules()])
@@ -40,7 +41,8 @@ def regression_tree(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def boosting_curve(spark: SparkSession, data_dir: str, trees: int = 50, rate: float = 0.1, depth: int = 3) -> DataFrame:
     """Boost shallow trees on residuals, and mark the number of trees with the lowest error on the public rows."""
-    rows = scores_with_features(spark, data_dir, CORE_FEATURES, ["train", "public"])
+    joined = scores_with_features(spark, data_dir, CORE_FEATURES, ["train", "public"])
+    rows = checkpoint(joined.select("split", SCORE, *CORE_FEATURES))
     model = fit_boosted(rows.where("split = 'train'"), SCORE, CORE_FEATURES, trees=trees, rate=rate, depth=depth)
     curves = model.error_curves(rows, SCORE, "split")
     errors = zip(*(curves.get(split, np.full(trees + 1, np.nan)) for split in ("train", "public")))
@@ -53,7 +55,8 @@ def model_comparison(
 ) -> DataFrame:
     """Fit a linear model, a random forest and boosted trees, and compare their predictions on the private rows."""
     parts = train_and_test(spark, data_dir, CORE_FEATURES, ["train", "public"], ["private"])
-    train, test = (rows.dropna(subset=EXAM_CATEGORIES) for rows in parts)
+    columns = ["assessment_id", SCORE, *CORE_FEATURES, *EXAM_CATEGORIES]
+    train, test = (checkpoint(rows.select(*columns).dropna()) for rows in parts)
     encoded = list(fit_design(train, CORE_FEATURES, EXAM_CATEGORIES).columns.values())
     forest = RandomForestRegressor(
         numTrees=30, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed

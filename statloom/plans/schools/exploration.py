@@ -28,7 +28,7 @@ from statloom.plans.schools.inputs import (
     schools_with_districts,
     scores,
 )
-from statloom.session import run_folder
+from statloom.session import checkpoint, run_folder
 from statloom.sources.delimited import repair_names
 from statloom.sources.tables import spread
 
@@ -92,9 +92,11 @@ def covariate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build model features for all assessments, in long form; what is learned from the training rows is saved."""
-    rows = scores(spark, data_dir).join(schools_with_districts(spark, data_dir), "school", "left")
     numeric = ["n_students", "percent_free_lunch", "attendance_rate", "percent_diploma"]
-    design = fit_design(rows.where("split = 'train'"), numeric, [*EXAM_CATEGORIES, "district_type"])
+    categorical = [*EXAM_CATEGORIES, "district_type"]
+    joined = scores(spark, data_dir).join(schools_with_districts(spark, data_dir), "school", "left")
+    rows = checkpoint(joined.select("assessment_id", "split", *numeric, *categorical))
+    design = fit_design(rows.where("split = 'train'"), numeric, categorical)
     design.save(f"{output_dir or run_folder(spark, 'design_matrix')}/design")
     return design.long(rows, "assessment_id")
 

@@ -32,6 +32,7 @@ from statloom.plans.schools.inputs import (
     scores_with_features,
     train_and_test,
 )
+from statloom.session import checkpoint
 from statloom.sources.tables import literal_table
 
 SUBSET_CANDIDATES = (
@@ -207,5 +208,5 @@ def permutation_importance(
     """Rank a linear model's features by how much its error on the public rows rises when each is shuffled."""
     train, held_out = train_and_test(spark, data_dir, CORE_FEATURES, test=["public"])
     model = least_squares(train, SCORE, CORE_FEATURES)
-    rows = held_out.select("assessment_id", SCORE, *CORE_FEATURES)
+    rows = checkpoint(held_out.select("assessment_id", SCORE, *CORE_FEATURES))
     return explanation.permutation_importance(model, rows, "assessment_id", SCORE, CORE_FEATURES, repeats, seed)

@@ -112,6 +112,14 @@ def test_kernel_ridge_is_exact_when_the_landmarks_span_the_rows(sample, chosen):
     assert_close(predictions(model, df), exact, atol=1e-5)
 
 
+def test_landmarks_do_not_change_with_the_last_bits_of_the_features(sample):
+    exact, noisy = (
+        kernel.fit_kernel_features(sample[0], [F.col(name) + noise for name in "abc"], kernel.radial(0.5), seed=1)
+        for noise in (0.0, 1e-15)
+    )
+    assert_close(noisy.landmarks, exact.landmarks)
+
+
 def test_additive_effects_are_centred_and_recover_a_curve(sample):
     df, x, _ = sample
     model = fit_additive(df, {"gaussian": F.expr("y + 3 * sin(2 * c)")}, list("abc"))["gaussian"]
