@@ -108,16 +108,18 @@ def _close_pairs(visitors: pa.Table, residents: pa.Table, radius: float) -> pa.T
 
 
 def _spanning_forest(visitors: pa.Table, residents: pa.Table, radius: float) -> pa.Table:
-    """At most one edge per row, such that the edges connect just what the close pairs connect."""
+    """An edge per resident and per visitor in reach, which together connect just what the close pairs connect.
+
+    A visitor joins all residents in its reach: every run is tied to one anchor, and chained along its length.
+    """
     residents, batches = _runs_within(visitors, residents, radius)
     size = residents.num_rows
     labels = np.arange(size)
     anchors = np.full(visitors.num_rows, -1)
     for rows, starts, stops in batches:
         anchors[rows] = starts
-        chained = np.flatnonzero(
-            np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops - 1, minlength=size))
-        )
+        open_runs = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops - 1, minlength=size))
+        chained = np.flatnonzero(open_runs)
         labels = merge_labels(labels, np.r_[anchors[rows], chained], np.r_[starts, chained + 1])
     reached = anchors >= 0
     sources = pa.chunked_array([residents["id"].combine_chunks(), visitors["id"].combine_chunks().filter(reached)])

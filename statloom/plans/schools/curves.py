@@ -13,6 +13,7 @@ from statloom.models.additive import fit_additive
 from statloom.models.kernel import fit_kernel_ridge, radial
 from statloom.models.linear import basis_regressions
 from statloom.models.local import local_polynomial
+from statloom.operators.columns import derive
 from statloom.operators.sets import bind_rows
 from statloom.plans import DEFAULT_SEED
 from statloom.plans.schools.inputs import CORE_FEATURES, SCORE, passes, scores_with_features, train_and_test
@@ -56,18 +57,11 @@ def additive_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = list(EFFECT_NAMES)
     train, test = train_and_test(spark, data_dir, features)
     effects = [F.col(f"{feature}_effect").alias(name) for feature, name in EFFECT_NAMES.items()]
-    return bind_rows(
-        *(
-            model.transform(test).select(
-                F.lit(family).alias("family"),
-                "assessment_id",
-                F.lit(float(model.intercept)).alias("intercept"),
-                *effects,
-                "prediction",
-            )
-            for family, model in fit_additive(train, {"gaussian": SCORE, "binomial": passes()}, features).items()
-        )
-    )
+    parts = []
+    for family, model in fit_additive(train, {"gaussian": SCORE, "binomial": passes()}, features).items():
+        scored = derive(model.transform(test), family=family, intercept=float(model.intercept))
+        parts.append(scored.select("family", "assessment_id", "intercept", *effects, "prediction"))
+    return bind_rows(*parts)
 
 
 def kernel_ridge(

@@ -59,15 +59,11 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
         others.withColumn("neighbor_rank", F.expr("neighbor_rank + int(trains)")),
         training.selectExpr("*", "1 as neighbor_rank", "district_type as neighbor_district_type"),
     )
-    votes = knn_votes(
-        voters, ["school", "district_type", "trains"], "neighbor_district_type", range(1, max_neighbors + 1)
-    )
+    sizes = range(1, max_neighbors + 1)
+    votes = knn_votes(voters, ["school", "district_type", "trains"], "neighbor_district_type", sizes)
     wrong = F.expr("double(prediction != district_type)")
     errors = {row[:2]: row.error for row in summarize(votes, ["n_neighbors", "trains"], error=F.avg(wrong)).collect()}
-    trials = [
-        Trial(k, None, *(errors.get((k, side), math.nan) for side in (True, False)))
-        for k in range(1, max_neighbors + 1)
-    ]
+    trials = [Trial(k, None, errors.get((k, True), math.nan), errors.get((k, False), math.nan)) for k in sizes]
     return trial_table(spark, trials, "n_neighbors int, train_error double, test_error double")
 
 

@@ -188,11 +188,16 @@ def group_lasso(spark: SparkSession, data_dir: str, penalties: Sequence[float] =
     return literal_table(spark, rows, "penalty double, feature string, response string, estimate double")
 
 
-def difference_penalty_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def difference_penalty_fits(
+    spark: SparkSession, data_dir: str, ridge_penalty: float = 100.0, lasso_penalty: float = 1.0
+) -> DataFrame:
     """Estimate teachers per pupil by grade, with ridge and lasso penalties that tie neighbouring grades together."""
     columns = [*GRADES, "number_of_teachers"]
     sums = moments(schools(spark, data_dir, columns), columns)
-    fits = {"ridge": (penalized.ridge, 100.0 * sums.n), "lasso": (penalized.fused_lasso, 1.0 * sums.n)}
+    fits = {
+        "ridge": (penalized.ridge, ridge_penalty * sums.n),
+        "lasso": (penalized.fused_lasso, lasso_penalty * sums.n),
+    }
     rows = (
         (name, order, term, estimate)
         for name, (fit, penalty) in fits.items()
