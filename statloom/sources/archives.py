@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from statloom.operators.sets import bind_rows
+from statloom.sources import files
 from statloom.sources.delimited import apply_schema, repair_names
 
 PARSE_BYTES = 8 << 20
@@ -23,23 +24,24 @@ PARSE_BYTES = 8 << 20
 
 def read_zipped(
     spark: SparkSession,
-    paths: str | list[str],
+    pattern: str,
     member: str,
     schema: str,
     sep: str = "\t",
     aliases: Mapping[str, str] | None = None,
     where: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read one delimited member, with a header, from every zip archive that the paths match.
+    """Read one delimited member, with a header, from every zip archive under a path or glob.
 
     Each archive is a task that streams just that member from storage, so archives of any size fit in memory.
     Headers are matched per archive, after name repair and ``aliases`` (old name to new). Spark cannot push
     filters into the tasks, so ``where`` lists the exact texts that rows must have to be read at all.
     """
     wanted = StructType.fromDDL(schema)
-    archives = sorted(spark.read.format("binaryFile").load(paths).inputFiles())
+    matches = files.matching(spark, pattern)
+    archives = sorted(spark.read.format("binaryFile").load(matches).inputFiles()) if matches else []
     if not archives:
-        raise FileNotFoundError(f"No archive matches {paths}.")
+        raise FileNotFoundError(f"No archive matches {pattern}.")
     names = wanted.names
     listing = spark.sparkContext.broadcast(archives)
 

@@ -27,6 +27,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(located))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or glob matches."""
+    store, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(located) or ()]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     store, located = _locate(spark, target)

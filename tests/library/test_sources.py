@@ -105,6 +105,11 @@ def test_an_incomplete_archive_stops_the_read(spark, tmp_path, member, message):
         read_zipped(spark, str(tmp_path), member, "code string, size int").collect()
 
 
+def test_a_pattern_without_archives_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No archive matches"):
+        read_zipped(spark, f"{tmp_path}/*.zip", "rows", "code string")
+
+
 def test_periods_are_stacked_under_common_names(spark):
     tables = {2015: table(spark, "Area int", (1,)), 2016: table(spark, "size int, extra int", (2, 3))}
     assert_same_rows(stack_periods(tables, "year", {"area": "size"}), [(1, 2015, None), (2, 2016, 3)])
