@@ -13,7 +13,7 @@ from statloom.functions.draws import key_hash
 from statloom.numerics.arrow import dense_codes, to_numpy
 from statloom.operators.aggregates import derive_by, summarize
 from statloom.operators.joins import left_join
-from statloom.session import checkpoint
+from statloom.session import checkpoint, keeps_only_result, supersede
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -34,6 +34,7 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return labels
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, node, component, component_size)`` for undirected ``(*by, src, dst)`` edges, a graph per group.
 
@@ -42,28 +43,32 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     geometrically (Boegeholz et al. 2020), so chains of any length take a logarithmic number of steps, and no
     node, however many edges it has, is ever gathered in one task. Every step is checkpointed.
     """
-    stars_schema = edges.select(*by, F.col("src").alias("node"), F.col("dst").alias("root")).schema
     steps: list[DataFrame] = []
     while True:
-        ranked = edges.select(
-            *by, "src", "dst", *(key_hash(len(steps), end).alias(f"{end}_rank") for end in ("src", "dst"))
-        )
-        # A retried task may pick other roots, so its stars are saved whole before any of them is shuffled.
-        stars = checkpoint(ranked.mapInArrow(lambda batches: _local_stars(batches, by), stars_schema.toNullable()))
-        steps.append(checkpoint(summarize(stars, [*by, "node"], roots=F.sort_array(F.collect_set("root")))))
+        stars = _contract(edges, by, seed=len(steps))
+        steps.append(supersede(stars, summarize(stars, [*by, "node"], roots=F.sort_array(F.collect_set("root")))))
         shared = steps[-1].where("size(roots) > 1")
-        if not shared.count():
-            break
         links = shared.selectExpr(*by, "roots[0] as src", "explode(slice(roots, 2, size(roots))) as dst")
+        if (remaining := links.count()) < EDGES_IN_MEMORY:
+            break
         edges = both_directions(links).repartition(*by, "src").distinct().sortWithinPartitions(*by, "src")
 
-    labels = steps.pop().selectExpr(*by, "node", "roots[0] as label")
-    for step in reversed(steps):
-        above = labels.selectExpr(*by, "node as root", "label")
-        looked_up = left_join(step.selectExpr(*by, "node", "roots[0] as root"), above, [*by, "root"])
-        labels = looked_up.selectExpr(*by, "node", "coalesce(label, root) as label")
-    named = derive_by(checkpoint(labels), [*by, "label"], component=F.min("node"), component_size=F.count("*"))
-    return named.drop("label")
+    levels = [step.selectExpr(*by, "node", "roots[0] as root") for step in steps]
+    if remaining:
+        levels.append(_contract(links.repartition(1), by, seed=len(steps)))
+    labels = levels.pop()
+    for level in reversed(levels):
+        above = labels.selectExpr(*by, "node as root", "root as top")
+        labels = left_join(level, above, [*by, "root"]).selectExpr(*by, "node", "coalesce(top, root) as root")
+    labels = checkpoint(labels) if levels else labels
+    return derive_by(labels, [*by, "root"], component=F.min("node"), component_size=F.count("*")).drop("root")
+
+
+def _contract(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """``(*by, node, root)`` for every task that sees the node; saved, since a retry may pick other roots."""
+    schema = edges.select(*by, F.col("src").alias("node"), F.col("dst").alias("root")).schema.toNullable()
+    ranked = edges.select(*by, "src", "dst", *(key_hash(seed, end).alias(f"{end}_rank") for end in ("src", "dst")))
+    return checkpoint(ranked.mapInArrow(lambda batches: _local_stars(batches, by), schema))
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:

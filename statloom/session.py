@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+import warnings
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +29,23 @@ RECOMMENDED_SETTINGS = {
 # are left alone, since their temporary folders are often too long for the name of a socket.
 LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
+# Once a table is written, the shuffle files behind it are of no use. Spark would keep them until the next full
+# garbage collection of the application.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class _OpenScopes(threading.local):
+    """The scratch tables of each scope that a thread is in. Code that travels to a task takes none of them along."""
+
+    def __init__(self):
+        self.stack: list[list[DataFrame]] = []
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_scopes = _OpenScopes()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the library also works on any other session."""
@@ -34,19 +55,39 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+    """The full address of the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    is_local = context.master.startswith("local")
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="statloom-")
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="statloom-"))
+        folder = context.getCheckpointDir()
+    folder = files.qualified(spark, folder)
+    if folder.startswith("file:") and not is_local:
+        warnings.warn(f"{folder} is on a machine's own file system; it must be a mount that all executors share.")
+    return folder
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -58,10 +99,58 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder, so that its rows outlive any executor.
 
     Unlike ``DataFrame.checkpoint``, a Parquet table is compact, can be read column by column, and tells the planner
-    its true size, on which broadcasts depend. The table is removed when the application ends.
+    its true size, on which broadcasts depend. The table is removed by :func:`release`, at the end of the enclosing
+    :func:`scratch_scope`, or else when the application ends.
     """
     spark = df.sparkSession
-    path = run_folder(df.sparkSession, "scratch")
-    df.write.parquet(path)
+    path = run_folder(spark, "scratch")
+    with with_settings(spark, RELEASE_SHUFFLES):
+        df.write.parquet(path)
     files.discard_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    vars(table)["_scratch_path"] = path
+    return _owned_by_scope(table)
+
+
+def _owned_by_scope(table: DataFrame) -> DataFrame:
+    if _scopes.stack:
+        _scopes.stack[-1].append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that will not be read again. What :func:`checkpoint` did not make is left alone."""
+    for table in tables:
+        if path := vars(table).pop("_scratch_path", None):
+            files.discard(table.sparkSession, path)
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Checkpoint the next state of a loop and release the one that it was computed from."""
+    table = checkpoint(new)
+    release(old)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release all scratch tables that a block makes when it ends, even by an error."""
+    _scopes.stack.append([])
+    try:
+        yield _scopes.stack[-1]
+    finally:
+        release(*_scopes.stack.pop())
+
+
+def keeps_only_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of many steps return its result as a scratch table and release all its other ones."""
+
+    @functools.wraps(build)
+    def run(*args: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_scope() as owned:
+            result = build(*args, **options)
+            result = result if result in owned else checkpoint(result)
+            owned.remove(result)
+        return _owned_by_scope(result)
+
+    return run

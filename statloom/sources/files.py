@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the store that Spark takes it to be on, so that other readers find the same place."""
+    store, located = _locate(spark, path)
+    return store.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     store, located = _locate(spark, path)
@@ -46,21 +52,38 @@ def discard_at_exit(spark: SparkSession, scratch: str) -> None:
     store.deleteOnExit(located)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value to a new JSON file."""
+def discard(spark: SparkSession, scratch: str) -> None:
+    """Remove a scratch folder that this application made."""
+    store, located = _locate(spark, scratch)
+    store.cancelDeleteOnExit(located)
+    store.delete(located, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     store, located = _locate(spark, path)
     stream = store.create(located, False)
     try:
-        stream.write(bytearray(json.dumps(value, indent=1).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     store, located = _locate(spark, path)
     stream = store.open(located)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a new JSON file."""
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))
