@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.draws import key_hash
-from statloom.numerics.arrow import dense_codes, to_numpy
+from statloom.numerics.arrow import dense_codes
 from statloom.operators.aggregates import derive_by, summarize
 from statloom.operators.joins import left_join
 from statloom.session import checkpoint, keeps_only_result, supersede
 
-EDGES_IN_MEMORY = 2_000_000
+EDGES_IN_MEMORY = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -41,34 +43,35 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A component is named by its smallest node. In each step every task collapses the connected parts of its own
     edges into randomly chosen roots, and only the links between roots that share a node go on. The graph shrinks
     geometrically (Boegeholz et al. 2020), so chains of any length take a logarithmic number of steps, and no
-    node, however many edges it has, is ever gathered in one task. Every step is checkpointed.
+    node, however many edges it has, is ever gathered in one task. Once fewer than ``EDGES_IN_MEMORY`` edges are left,
+    one task names their components. Every step is checkpointed.
     """
+    links = edges = checkpoint(edges.select(*by, "src", "dst"))
     steps: list[DataFrame] = []
-    while True:
-        stars = _contract(edges, by, seed=len(steps))
+    while links.count() >= EDGES_IN_MEMORY:
+        # A retried task may pick other roots, so its stars are saved whole before any of them is shuffled.
+        stars = checkpoint(_contract(edges, by, partial(key_hash, len(steps))))
         steps.append(supersede(stars, summarize(stars, [*by, "node"], roots=F.sort_array(F.collect_set("root")))))
         shared = steps[-1].where("size(roots) > 1")
         links = shared.selectExpr(*by, "roots[0] as src", "explode(slice(roots, 2, size(roots))) as dst")
-        if (remaining := links.count()) < EDGES_IN_MEMORY:
-            break
         edges = both_directions(links).repartition(*by, "src").distinct().sortWithinPartitions(*by, "src")
 
-    levels = [step.selectExpr(*by, "node", "roots[0] as root") for step in steps]
-    if remaining:
-        levels.append(_contract(links.repartition(1), by, seed=len(steps)))
-    labels = levels.pop()
-    for level in reversed(levels):
+    labels = _contract(links.repartition(1), by, F.col)
+    if not steps:
+        return labels.toDF(*by, "node", "component", "component_size")
+    for step in reversed(steps):
         above = labels.selectExpr(*by, "node as root", "root as top")
-        labels = left_join(level, above, [*by, "root"]).selectExpr(*by, "node", "coalesce(top, root) as root")
-    labels = checkpoint(labels) if levels else labels
-    return derive_by(labels, [*by, "root"], component=F.min("node"), component_size=F.count("*")).drop("root")
+        looked_up = left_join(step.selectExpr(*by, "node", "roots[0] as root"), above, [*by, "root"])
+        labels = looked_up.selectExpr(*by, "node", "coalesce(top, root) as root")
+    named = derive_by(checkpoint(labels), [*by, "root"], component=F.min("node"), component_size=F.count("*"))
+    return named.drop("root")
 
 
-def _contract(edges: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    """``(*by, node, root)`` for every task that sees the node; saved, since a retry may pick other roots."""
-    schema = edges.select(*by, F.col("src").alias("node"), F.col("dst").alias("root")).schema.toNullable()
-    ranked = edges.select(*by, "src", "dst", *(key_hash(seed, end).alias(f"{end}_rank") for end in ("src", "dst")))
-    return checkpoint(ranked.mapInArrow(lambda batches: _local_stars(batches, by), schema))
+def _contract(edges: DataFrame, by: Sequence[str], rank: Callable[[str], Column]) -> DataFrame:
+    """``(*by, node, root, star_size)`` from every task that sees the node."""
+    stars = edges.selectExpr(*by, "src as node", "dst as root", "0L as star_size")
+    ranked = edges.select(*by, "src", "dst", *(rank(end).alias(f"{end}_rank") for end in ("src", "dst")))
+    return ranked.mapInArrow(lambda batches: _local_stars(batches, by), stars.schema.toNullable())
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +87,12 @@ def _local_stars(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterat
 
 def _stars(edges: pa.RecordBatch, by: Sequence[str]) -> pa.RecordBatch:
     """Link each node to the node of lowest rank among those that these edges connect it with."""
-    columns = [pa.concat_arrays([edges[a], edges[b]]) for a, b in [*zip(by, by), ("src", "dst")]]
+    pairs = [*zip(by, by), ("src", "dst"), ("src_rank", "dst_rank")]
+    *columns, ranks = (pa.concat_arrays([edges[a], edges[b]]) for a, b in pairs)
     codes, examples = dense_codes(*columns)
-    by_rank = np.argsort(np.r_[to_numpy(edges["src_rank"]), to_numpy(edges["dst_rank"])][examples])
+    by_rank = pc.sort_indices(ranks.take(examples)).to_numpy()
     src, dst = np.split(np.argsort(by_rank)[codes], 2)
     nodes = [column.take(examples[by_rank]) for column in columns]
-    roots = nodes[-1].take(merge_labels(np.arange(len(examples)), src, dst))
-    return pa.record_batch([*nodes, roots], [*by, "node", "root"])
+    roots = merge_labels(np.arange(len(examples)), src, dst)
+    sizes = np.bincount(roots)[roots]
+    return pa.record_batch([*nodes, nodes[-1].take(roots), sizes], [*by, "node", "root", "star_size"])
