@@ -46,13 +46,15 @@ def map_parts(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], S
 
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; the first does."""
-    return np.r_[np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order. On integers a plain sort is several times faster than ``np.unique``."""
     ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    return ordered[changes(ordered)]
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -78,11 +80,21 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike)
     return values, offsets_of(pc.binary_length(column).to_numpy()) // values.itemsize
 
 
+def by_group(values: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The group numbers that occur, and the values of each as bytes: the cheapest form in which to shuffle them."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(changes(groups[order]))
+    return groups[order[starts]].astype(np.int64), to_binary(values.take(order), np.r_[starts, len(order)])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A random-looking permutation of unsigned 64-bit integers: the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def growing_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:

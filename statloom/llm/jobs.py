@@ -139,8 +139,9 @@ def token_file_checksums(
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str, similarity: float = 0.8) -> DataFrame:
-    """Remove every line that repeats or nearly repeats an earlier one."""
-    return dedup_lines(read_table(spark, data_dir, "documents"), similarity)
+    """Remove every line that repeats or nearly repeats an earlier one, and digest the text that stays."""
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents"), similarity)
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, n: int = 13, max_share: float = 0.05) -> DataFrame:

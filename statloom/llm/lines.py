@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import Words, changes, distinct_pairs, map_parts, offsets_of, scramble, to_binary, unroll
@@ -26,7 +27,13 @@ LOW_BITS = 0x0101010101010101
 
 def normal_words(lines: pa.Array) -> Words:
     """The words of lines in lower case, with nothing but their letters, marks and digits."""
-    return Words.of(lines).respelled(lambda words: pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]", ""))
+
+    def spell(words: pa.Array) -> pa.Array:
+        words = pc.ascii_trim(pc.utf8_lower(words), string.punctuation)
+        mixed = pc.invert(pc.utf8_is_alnum(words))
+        return pc.replace_with_mask(words, mixed, pc.replace_substring_regex(words.filter(mixed), r"[^\pL\pM\pN]", ""))
+
+    return Words.of(lines).respelled(spell)
 
 
 def simhash(words: Words, hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +53,8 @@ def simhash(words: Words, hashes: np.ndarray, blocks: int) -> tuple[np.ndarray,
     prints, telling = np.zeros((count, blocks), np.uint64), np.zeros((count, blocks), bool)
     for block in range(blocks):
         planes = scramble(hashes + block)
-        voting = np.flatnonzero(scramble(planes).astype(np.uint16)[code] < turnout)
-        voter_line, voter = line[voting], code[voting]
+        voting = np.flatnonzero(scramble(planes).astype(np.uint16).take(code) < turnout)
+        voter_line, voter = line.take(voting), code.take(voting)
         starts = np.flatnonzero(changes(voter_line))
         voted = voter_line[starts]
         prints[voted, block] = _majority(planes[voter], starts)
@@ -78,7 +85,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8) -> Da
     Null and repeated ids are treated as in :func:`unique_documents`, other columns are ignored, and an empty table
     gives an empty result.
     """
-    return _rewritten(docs, similarity, blocks).drop("row")
+    return _rewritten(docs.select("doc_id", "text"), similarity, blocks).drop("row")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8) -> DataFrame:
@@ -92,20 +99,20 @@ def _rewritten(docs: DataFrame, similarity: float, blocks: int) -> DataFrame:
         raise ValueError("The similarity must lie between 0 and 1, and a fingerprint needs a block.")
     docs = unique_documents(docs)
     repeats = _repeated_lines(texts(docs), Fraction(similarity).limit_denominator(10_000), blocks)
-    text, removed = F.col("text"), F.coalesce("removed_lines", F.array().cast("array<int>"))
-    rest = let(
-        F.split(text, "\n"),
-        lambda lines: F.transform(F.array_except(positions(F.size(lines)), removed), lambda i: lines[i]),
-    )
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    result = F.struct(
-        F.when(text != "", breaks + 1).otherwise(0).cast("long").alias("n_lines"),
-        F.size(removed).cast("long").alias("n_removed"),
-        removed.alias("removed_lines"),
-        F.when(F.size(removed) > 0, F.array_join(rest, "\n")).otherwise(text).alias("text"),
-    )
+    text, removed = F.col("row.text"), F.coalesce("removed_lines", F.array().cast("array<int>"))
+
+    def outcome(lines: Column) -> Column:
+        rest = F.transform(F.array_except(positions(F.size(lines)), removed), lambda i: lines[i])
+        return F.struct(
+            F.when(text != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+            F.size(removed).cast("long").alias("n_removed"),
+            removed.alias("removed_lines"),
+            F.when(F.size(removed) > 0, F.array_join(rest, "\n")).otherwise(text).alias("text"),
+        )
+
     # A generator's output is computed once, whereas a filter on a plain projection would compute the text again.
-    return packed(docs).join(repeats, "doc_id", "left").select("doc_id", F.inline(F.array(result)), "row")
+    result = F.inline(F.transform(F.array(F.split(text, "\n")), outcome))
+    return packed(docs).drop("text").join(repeats, "doc_id", "left").select("doc_id", result, "row")
 
 
 @keeps_only_result
@@ -124,7 +131,7 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
         prints, telling = (values[filled] for values in simhash(words, hashes, blocks))
         # A line so short that even one added word is too many can only be matched by its copies.
         telling[sizes * similarity.denominator < (sizes + 1) * similarity.numerator] = False
-        buckets = pa.ListArray.from_arrays(offsets_of(telling.sum(axis=1)), prints[telling].view(np.int64))
+        buckets = to_binary(prints[telling], offsets_of(telling.sum(axis=1)))
         return part["doc_id"].take(document[filled]), number[filled], digests.view(np.int64), sizes, buckets
 
     def word_hashes(part: pa.RecordBatch) -> tuple:
@@ -140,14 +147,13 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
         )
         return map_parts(wanted.select(F.inline(found)).toDF("node", "text"), "text", word_hashes, "node long, item binary")
 
-    schema = "doc_id long, line int, node long, words int, buckets array<long>"
+    schema = "doc_id long, line int, node long, words int, buckets binary"
     occurrences = SaltedGroups(checkpoint(map_parts(docs, "text", fingerprint, schema)), ["node"], ["doc_id", "line"])
     place = F.struct("doc_id", "line")
     variants = checkpoint(
-        occurrences.summary(first=F.min(place), copies=F.count("*"), size=F.first("words"), keys=F.first("buckets"))
+        occurrences.summary(first=F.min(place), copies=F.count("*"), size=F.first("words"), buckets=F.first("buckets"))
     )
-    members = variants.select(F.explode("keys").alias("bucket"), "node", "size")
-    groups = similar_groups(members, load, EditSimilarity(similarity))
+    groups = similar_groups(variants, load, EditSimilarity(similarity))
 
     repeated = variants.join(groups, "node", "left").where("copies > 1 or component is not null")
     named = repeated.selectExpr("node", "first", "_salts as salts", "ifnull(component, node) as component")

@@ -3,13 +3,14 @@
 Items are arrays of 64-bit hashes. Two items of one bucket that are similar always end up in the same group, yet the
 pairs of a bucket are never listed:
 
-1. Each item is compared with the smallest item of its buckets. That unites a group of near copies at linear cost.
+1. Each item is compared with a smaller item of its bucket, its pivot. That unites near copies at linear cost.
 2. Buckets that still span several groups are settled exactly. Their items meet in tiles of bounded size, where pairs
    that are already connected are skipped and only links that unite two groups are reported.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.batches import in_parts, offsets_of
+from statloom.llm.batches import by_group, changes, from_binary, in_parts, map_parts, offsets_of, scramble
 from statloom.llm.skew import SaltedGroups
 from statloom.neighbors.graphs import connected_components
 from statloom.session import checkpoint, keeps_only_result
@@ -29,6 +30,8 @@ from statloom.session import checkpoint, keeps_only_result
 TILE_HASHES = 1 << 17
 LIGHTEST_ITEM = 256
 LINKS_PER_BATCH = 50_000
+MEMBERS_PER_BIN = 200_000
+MEMBER = np.dtype([("bucket", "<i8"), ("node", "<i8"), ("pivot", "<i8"), ("size", "<i4"), ("has_company", "?")])
 
 
 class Similarity(Protocol):
@@ -42,24 +45,73 @@ class Similarity(Protocol):
 
 
 @keeps_only_result
-def similar_groups(members: DataFrame, load: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
-    """``(node, component)`` for every node that is linked to another; a component is named by its smallest node.
+def similar_groups(nodes: DataFrame, load: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+    """``(node, component, component_size)`` for the linked nodes; a component is named by its smallest node.
 
-    ``members`` has the rows ``(bucket, node, size)`` and is read twice. ``load`` gets the table of the nodes that
-    share a bucket and returns their non-empty items as ``(node, item)``, with ``size`` hashes each.
+    ``nodes`` is a saved table of ``(node, size, buckets)``, with the buckets' random 64-bit keys as bytes. ``load``
+    gets the nodes that share a bucket and returns their non-empty items as ``(node, item)``, of ``size`` hashes each.
     """
-    buckets = SaltedGroups(members, ["bucket"], ["node"])
-    shared = buckets.summary(pivot=F.min("node"), crowd=F.count("*")).where("crowd > 1")
-    crowded = checkpoint(buckets.join(shared))
+    crowded = checkpoint(_shared_buckets(nodes))
     items = checkpoint(load(crowded.select("node").distinct()))
-
-    stars = crowded.selectExpr("pivot as contest", "node = pivot as guest", "node", "node as component", "size")
-    groups = connected_components(_links(stars.distinct(), items, similarity))
-    bridges = _links(_open_contests(crowded, groups), items, similarity)
-    if bridges.isEmpty():
-        return groups.select("node", "component")
+    groups = connected_components(_pivot_links(crowded, items, similarity))
+    seats = checkpoint(_open_contests(crowded, groups))
+    if not seats.count():
+        return groups
     known = groups.selectExpr("node as src", "component as dst")
-    return connected_components(known.unionByName(bridges)).select("node", "component")
+    return connected_components(known.union(_contest_links(seats, items, similarity)))
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, pivot, size)`` for all members of the buckets that have more than one.
+
+    Nearly all buckets have one member, so members are shuffled as packed arrays and not as rows. A task sends only its
+    smallest member of a bucket to that bucket's bin, and makes it the pivot of its others, which may go anywhere. A hot
+    bucket thus fills neither a bin nor the list of any one pivot.
+    """
+    total = nodes.agg(F.sum(F.octet_length("buckets") / 8)).first()[0] or 1
+    bins = math.ceil(total / MEMBERS_PER_BIN)
+
+    def deal(part: pa.RecordBatch) -> tuple:
+        keys, offsets = from_binary(part["buckets"], np.int64)
+        members = np.zeros(len(keys), MEMBER)
+        members["bucket"] = keys
+        for field, column in (("node", "node"), ("pivot", "node"), ("size", "size")):
+            members[field] = np.repeat(part[column].to_numpy(), np.diff(offsets))
+        _choose_pivots(members)
+        route = np.where(members["node"] == members["pivot"], keys, members["node"])
+        return by_group(members, scramble(route.view(np.uint64)) % bins)
+
+    def meet(received: pa.Table) -> pa.Table:
+        members, _ = from_binary(received["members"], MEMBER)
+        is_head = members["node"] == members["pivot"]
+        _choose_pivots(heads := members.compress(is_head))
+        shared = np.concatenate([heads.compress(heads["has_company"]), members.compress(~is_head)])
+        return pa.table({name: shared[name].copy() for name in MEMBER.names[:4]})
+
+    dealt = map_parts(nodes.select("node", "size", "buckets"), "buckets", deal, "bin long, members binary")
+    return dealt.groupBy("bin").applyInArrow(meet, "bucket long, node long, pivot long, size int")
+
+
+def _choose_pivots(members: np.ndarray) -> None:
+    """Mark the members that share their bucket with another of them, and give them its smallest node as pivot."""
+    order = np.argsort(members["bucket"])
+    opens = changes(members["bucket"][order])
+    in_company = ~(opens & np.roll(opens, -1))
+    order, opens = order[in_company], opens[in_company]
+    members["has_company"][order] = True
+    members["pivot"][order] = np.minimum.reduceat(members["node"][order], np.flatnonzero(opens))[np.cumsum(opens) - 1]
+
+
+def _pivot_links(crowded: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(src, dst)`` for the nodes that are similar to a pivot of theirs."""
+
+    def verify(part: pa.RecordBatch) -> list[pa.Array]:
+        own, other = ([np.frombuffer(x, np.uint64) for x in part[name].to_pylist()] for name in ("item", "other"))
+        return part.select(["node", "pivot"]).filter(list(map(similarity.holds, own, other))).columns
+
+    pairs = crowded.where("node != pivot").select("node", "pivot").repartition("node").distinct()
+    both = pairs.join(items, "node").join(items.toDF("pivot", "other"), "pivot")
+    return map_parts(both, "item", verify, "src long, dst long")
 
 
 def _open_contests(crowded: DataFrame, groups: DataFrame) -> DataFrame:
@@ -68,12 +120,11 @@ def _open_contests(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     The largest group in a bucket is its host and the other items are its guests. Guests meet each other per bucket.
     They meet the host per group, so that a huge group is shipped once and not once for each of its buckets.
     """
-    unsettled = crowded.where("crowd > 2 and node != pivot").join(groups, "node", "left")
-    labelled = unsettled.selectExpr("bucket", "node", "size", "ifnull(component, node) as component", "component_size")
-    buckets = SaltedGroups(checkpoint(labelled), ["bucket"], ["node"])
+    labelled = crowded.drop("pivot").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    buckets = SaltedGroups(labelled, ["bucket"], ["node"])
     mixed = buckets.summary(
         host=F.max(F.struct("component_size", "component"))["component"],
-        mixed=F.min("component") < F.max("component"),
+        mixed=(F.min("component") < F.max("component")) & (F.count("*") > 2),
     )
     seats = """inline(if(
         component = host,
@@ -81,12 +132,13 @@ def _open_contests(crowded: DataFrame, groups: DataFrame) -> DataFrame:
         array(named_struct('contest', xxhash64('group', host), 'guest', true),
               named_struct('contest', bucket, 'guest', true),
               named_struct('contest', bucket, 'guest', false))))"""
-    return buckets.join(mixed.where("mixed")).selectExpr(seats, "node", "component", "size").distinct()
+    seated = buckets.join(mixed.where("mixed")).selectExpr(seats, "node", "component", "size", "bucket")
+    return seated.groupBy("contest", "guest", "node", "component", "size").agg(F.collect_set("bucket").alias("buckets"))
 
 
-def _links(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+def _contest_links(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(src, dst)`` between components, enough to connect all similar pairs of a contest's guests and hosts."""
-    contests = SaltedGroups(checkpoint(seats), ["contest"], ["node"])
+    contests = SaltedGroups(seats, ["contest"], ["node"])
     weight = F.greatest("size", F.lit(LIGHTEST_ITEM))
     weight = F.least(weight, F.lit(TILE_HASHES)) / TILE_HASHES
     grids = contests.summary(
@@ -99,8 +151,8 @@ def _links(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFr
         guest,
         transform(sequence(0, columns - 1), c -> xxhash64(contest, pmod(xxhash64(node), rows), c)),
         transform(sequence(0, rows - 1), r -> xxhash64(contest, r, pmod(xxhash64(node), columns))))) as tile"""
-    placed = contests.join(grids.where("mixed")).selectExpr(tiles, "guest", "component", "node")
-    filled = placed.join(items, "node").select("tile", "guest", "component", "item")
+    placed = contests.join(grids.where("mixed")).selectExpr(tiles, "guest", "component", "buckets", "node")
+    filled = placed.join(items, "node").select("tile", "guest", "component", "buckets", "item")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*part.to_pydict().values()) for part in in_parts(batches, "item"))
@@ -108,18 +160,18 @@ def _links(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFr
         for found in batched(links, LINKS_PER_BATCH):
             yield pa.record_batch([pa.array(end, pa.int64()) for end in zip(*found)], ["src", "dst"])
 
-    return checkpoint(filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "src long, dst long"))
+    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "src long, dst long")
 
 
 def _tile_links(tile: Sequence[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """A spanning forest of the similar pairs of a guest and a host, so fewer links than the tile has items."""
-    _, is_guest, components, packed = zip(*tile)
+    _, is_guest, components, buckets, packed = zip(*tile)
     items = [np.frombuffer(item, np.uint64) for item in packed]
     is_guest, labels = np.array(is_guest), np.array(components)
     for guest, hosts in _plausible_hosts(items, is_guest, similarity):
         while len(hosts := hosts[labels[hosts] != labels[guest]]):
             host, hosts = hosts[0], hosts[1:]
-            if similarity.holds(items[guest], items[host]):
+            if set(buckets[guest]).intersection(buckets[host]) and similarity.holds(items[guest], items[host]):
                 labels[labels == labels[host]] = labels[guest]
                 yield components[guest], components[host]
 

@@ -134,7 +134,7 @@ def _components(docs: DataFrame, width: int, threshold: float, miss_rate: float,
     def sign(part: pa.RecordBatch) -> tuple:
         sets = shingle_sets(part["text"], width)
         buckets = minhash.buckets(np.array([minhash.signature(members) for members in sets]))
-        return part["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(buckets)
+        return part["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), list(map(bytes, buckets))
 
     def whole_sets(part: pa.RecordBatch) -> tuple:
         return part["doc_id"], [members.tobytes() for members in shingle_sets(part["text"], width)]
@@ -143,12 +143,11 @@ def _components(docs: DataFrame, width: int, threshold: float, miss_rate: float,
         wanted = texts(docs).join(nodes.toDF("doc_id"), "doc_id", "left_semi")
         return map_parts(wanted, "text", whole_sets, "node long, item binary")
 
-    schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, buckets binary"
     signed = checkpoint(map_parts(texts(docs), "text", sign, schema))
     copies = SaltedGroups(signed, ["digest"], ["doc_id"])
-    sets = checkpoint(copies.summary(node=F.min("doc_id"), size=F.first("n_shingles"), keys=F.first("buckets")))
-    members = sets.where("size > 0").select(F.explode("keys").alias("bucket"), "node", "size")
-    groups = similar_groups(members, load, Jaccard(Fraction(threshold).limit_denominator(10_000)))
+    sets = checkpoint(copies.summary(node=F.min("doc_id"), size=F.first("n_shingles"), buckets=F.first("buckets")))
+    groups = similar_groups(sets.where("size > 0"), load, Jaccard(Fraction(threshold).limit_denominator(10_000)))
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     return copies.join(sets.join(groups, "node", "left")).select(

@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import (
-    changes,
+    by_group,
     from_binary,
     growing_windows,
     map_parts,
     scramble,
-    to_binary,
     unroll,
     window_hashes,
 )
@@ -117,10 +116,7 @@ def leaf_groups(passages: DataFrame, depth: int, group_size: int) -> tuple[DataF
     def deal(part: pa.RecordBatch) -> tuple:
         suffixes = Suffixes.of(part, depth)
         prefix, crowded = suffixes.subtrees(frequent.value)
-        group = (prefix % groups).astype(np.int64)
-        order = np.flatnonzero(~crowded)[np.argsort(group[~crowded], kind="stable")]
-        starts = np.flatnonzero(changes(group[order]))
-        return group[order[starts]], to_binary(suffixes.leaves()[order], np.r_[starts, len(order)])
+        return by_group(suffixes.leaves().compress(~crowded), prefix[~crowded] % groups)
 
     def overflow(part: pa.RecordBatch) -> tuple:
         suffixes = Suffixes.of(part, depth)
@@ -151,7 +147,7 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_size: int) -> DataF
 def _deep_nodes(group: pa.Table) -> pa.Table:
     """Build a group's subtrees and report the later leaves of their deepest internal nodes."""
     leaves, _ = from_binary(group["leaves"], LEAF)
-    leaves = leaves[np.lexsort((leaves["start"], leaves["doc_id"], *leaves["path"].T[::-1]))]
+    leaves = leaves.take(np.lexsort((leaves["start"], leaves["doc_id"], *leaves["path"].T[::-1])))
     path, doc_id, start = leaves["path"], leaves["doc_id"], leaves["start"]
     branch_depth = np.r_[0, np.logical_and.accumulate(path[1:] == path[:-1], axis=1).sum(axis=1)]
     first = np.maximum.accumulate(np.where(branch_depth < LABELS, np.arange(len(leaves)), 0))

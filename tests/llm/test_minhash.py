@@ -56,11 +56,11 @@ def test_a_crowded_bucket_loses_no_link_across_tiles(spark, monkeypatch, many_pa
     monkeypatch.setattr(linking, "TILE_HASHES", 8 * linking.LIGHTEST_ITEM)
     starts = [5000, *np.random.default_rng(0).permutation(400)[:120].tolist()]
     sets = [set(range(start, start + 40)) for start in starts]
-    buckets = [range(len(sets)), [i for i, start in enumerate(starts) if start < 12]]
-    members = table(spark, "bucket long, node long, size int", *((b, i, 40) for b, ids in enumerate(buckets) for i in ids))
+    buckets = [np.array([7, 8] if start < 12 else [7]).tobytes() for start in starts]
+    nodes = table(spark, "node long, size int, buckets binary", *((i, 40, keys) for i, keys in enumerate(buckets)))
     items = [(i, np.array(sorted(members), np.uint64).tobytes()) for i, members in enumerate(sets)]
     stored = table(spark, "node long, item binary", *items)
-    found = by_id(linking.similar_groups(members, lambda nodes: stored, Jaccard(Fraction(4, 5))), "node")
+    found = by_id(linking.similar_groups(nodes, lambda wanted: stored, Jaccard(Fraction(4, 5))), "node")
     ids = range(len(sets))
     expected = smallest_reachable(ids, [(i, j) for i, j in combinations(ids, 2) if linked(sets[i], sets[j])])
     assert 10 < len(set(expected.values())) < 60
