@@ -36,6 +36,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a narrow table that grows with the corpus. It is hashed per partition, so no text is sorted."""
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Spark would compute it anew for each element inside a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import Words, changes, distinct_pairs, map_parts, offsets_of, scramble, to_binary, unroll
-from statloom.llm.corpus import SPACE, let, packed, positions, texts, unique_documents
+from statloom.llm.corpus import SPACE, join_by_id, let, packed, positions, texts, unique_documents
 from statloom.llm.edit_distance import EditSimilarity
 from statloom.llm.linking import similar_groups
 from statloom.llm.skew import SaltedGroups
@@ -112,7 +112,7 @@ def _rewritten(docs: DataFrame, similarity: float, blocks: int) -> DataFrame:
 
     # A generator's output is computed once, whereas a filter on a plain projection would compute the text again.
     result = F.inline(F.transform(F.array(F.split(text, "\n")), outcome))
-    return packed(docs).drop("text").join(repeats, "doc_id", "left").select("doc_id", result, "row")
+    return join_by_id(packed(docs).drop("text"), repeats, "left").select("doc_id", result, "row")
 
 
 @keeps_only_result
@@ -140,7 +140,7 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
 
     def load(nodes: DataFrame) -> DataFrame:
         places = variants.join(nodes, "node", "left_semi").groupBy("first.doc_id")
-        wanted = docs.join(places.agg(F.collect_list(F.struct("node", "first.line")).alias("places")), "doc_id")
+        wanted = join_by_id(docs, places.agg(F.collect_list(F.struct("node", "first.line")).alias("places")))
         found = let(
             F.split("text", "\n"),
             lambda lines: F.transform("places", lambda at: F.struct(at["node"], lines[at["line"]])),

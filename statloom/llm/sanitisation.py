@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import Words, distinct_pairs, map_parts
-from statloom.llm.corpus import SPACE, texts, unique_documents
+from statloom.llm.corpus import SPACE, join_by_id, texts, unique_documents
 from statloom.llm.identifiers import DETECTORS, Detector, Span, find_identifiers, name_detector
 from statloom.llm.skew import SaltedGroups
 from statloom.session import checkpoint
@@ -105,7 +105,7 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
         clean = part.filter([not find_identifiers(text, policy.detectors) for text in part["text"].to_pylist()])
         return clean["doc_id"], [[]] * len(clean), clean["text"]
 
-    affected = mentions.select("doc_id", "text").join(risky, "doc_id", "left")
+    affected = join_by_id(mentions.select("doc_id", "text"), risky, "left")
     return map_parts(affected, "text", mask, SANITISED_SCHEMA).union(map_parts(docs, "text", pass_clean, SANITISED_SCHEMA))
 
 
