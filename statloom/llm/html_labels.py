@@ -69,8 +69,13 @@ PAGES = {
 
 
 def labelled_rows() -> Iterator[tuple]:
-    """The features and the label of every block. Each page also comes without its markup, as many real ones do."""
+    """The features and the label of every block.
+
+    Each page also comes without its markup, as many real ones do, and quoted whole in a margin, as in a preview or a
+    long comment, where nothing of it is main text.
+    """
     for sections in PAGES.values():
         blocks, labels = zip(*(entry for section in sections for entry in section))
-        for variant in (blocks, [block._replace(zone=PLAIN) for block in blocks]):
-            yield from ((*features, label) for features, label in zip(block_features(variant).tolist(), labels))
+        for zone in (None, PLAIN, MARGIN):
+            features = block_features([block._replace(zone=zone or block.zone) for block in blocks])
+            yield from ((*row, label and zone != MARGIN) for row, label in zip(features.tolist(), labels))

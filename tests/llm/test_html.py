@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.llm.html_blocks import block_features, text_blocks
+from statloom.llm.html_blocks import ARTICLE, MARGIN, PLAIN, Block, block_features, text_blocks
 from statloom.llm.html_text import default_labels, extract_main_text, fit_block_classifier, page_blocks
 from tests.llm.support import cluttered, prose
 from tests.support import assert_same_rows, table
@@ -70,6 +70,14 @@ def test_the_default_tree_reads_unseen_pages_without_markup(classifier):
     assert accuracy(classifier, range(200)) >= 0.95
 
 
+def test_the_default_tree_keeps_all_prose_of_an_article_and_nothing_around_it(classifier):
+    dice = random.Random(0)
+    sizes = [dice.choice([1, 2, 5, 12, 40, 500]) for _ in range(5000)]
+    blocks = [Block(dice.choice([ARTICLE, PLAIN, MARGIN]), n, dice.choice([0, n // 3, n]), dice.random() < 0.2) for n in sizes]
+    for block, kept in zip(blocks, classifier.is_main(block_features(blocks))):
+        assert kept == (block.zone == ARTICLE) or (block.zone == ARTICLE and block.linked_words == block.words)
+
+
 def test_a_tree_can_be_trained_on_labelled_blocks(spark):
     blocks = page_blocks(table(spark, SCHEMA, *((seed, None, unmarked_page(seed)) for seed in range(15))))
     trained = fit_block_classifier(blocks.withColumn("is_main", F.upper("text") == F.col("text")))
