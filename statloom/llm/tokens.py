@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,10 @@ from statloom.sources.tables import literal_table
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MEMO_BYTES = 48 << 20
 TEXTS_PER_CALL = 2_000
+# Latin letters with at most a full stop or comma after them, and texts on which a tokenizer's habits are tried out.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+PLAIN_SAMPLES = ("The", "tokenisers,", "NAÏVE.", "Straße,", "éte.", "s", "xqzjv", "camelCase", "I.")
+OTHER_SAMPLES = ("It's", "12", "3", "(naïve)", "...", "!", "ΟΔΟΣ", "\u0301x", "中文", "a")
 
 
 class Encoder:
@@ -67,13 +73,15 @@ class Encoder:
 class WordMemo:
     """Gives a tokenizer's ids, but asks it only once for each word if it takes white space for a mere separator.
 
-    The memo stops growing at ``MEMO_BYTES``, by when it has all common words.
+    If it also lowers capitals and parts letters from punctuation, "Word," and "word" share their entry, and plain
+    lower-case words go straight to its model. The memo stops growing at ``MEMO_BYTES``, when it has all common words.
     """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._dtype = tokenizer, dtype
         self._by_word = encodes_word_by_word(tokenizer)
+        self._by_stem = self._by_word and encodes_lowered_stems(tokenizer)
         self._words = pa.array([], pa.string())
         self._ids = self._ask(self._words)
 
@@ -81,41 +89,78 @@ class WordMemo:
         """The ids of all texts, and the offsets at which the texts begin."""
         if not self._by_word:
             ids = self._ask(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = Words.of(texts)
-        ids = self._recall(words.vocabulary).take(words.codes)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
+        else:
+            words = Words.of(texts)
+            parts = Words.of(_stems_apart(words.vocabulary) if self._by_stem else words.vocabulary)
+            ids = _joined(_joined(self._recall(parts.vocabulary), parts), words)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _recall(self, vocabulary: pa.Array) -> pa.ListArray:
         matches = pc.index_in(self._words, vocabulary)
         entries = np.full(len(vocabulary), -1)
         entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         unseen = np.flatnonzero(entries < 0)
+        new = vocabulary.take(unseen)
+        direct = pc.ascii_is_alpha(new).to_numpy(zero_copy_only=False) & self._by_stem
+        unseen = np.r_[unseen[direct], unseen[~direct]]
         entries[unseen] = len(self._words) + np.arange(len(unseen))
-        ids = pa.concat_arrays([self._ids, self._ask(vocabulary.take(unseen))])
+        ids = pa.concat_arrays([self._ids, self._ask_model(new.filter(direct)), self._ask(new.filter(~direct))])
         if self._words.nbytes + ids.nbytes < MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, vocabulary.take(unseen)]), ids
         return ids.take(entries)
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         calls = (texts[start : start + TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), TEXTS_PER_CALL))
-        encodings = chain.from_iterable(self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), self._dtype))
+        return self._listed(encoding.ids for some in calls for encoding in encode(some))
+
+    def _ask_model(self, stems: pa.Array) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+        return self._listed([token.id for token in tokenize(stem)] for stem in stems.to_numpy(zero_copy_only=False))
+
+    def _listed(self, lists: Iterable[list[int]]) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for some in lists:
+            ids += some
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, self._dtype))
+
+
+def _stems_apart(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z lowered and a space before their punctuation; other words as they are."""
+    spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), spaced, words)
+
+
+def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
+    """The ids of each text, from those of each entry of its words' vocabulary."""
+    spelled = ids.take(words.codes)
+    return pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
+
+
+def encodes_lowered_stems(tokenizer: Tokenizer) -> bool:
+    """Whether :func:`_stems_apart` changes no ids, and the tokenizer hands lower-case ASCII to its model untouched."""
+    if any(re.fullmatch(r"[\w.,]+", token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    whole, apart = (
+        [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        for texts in (PLAIN_SAMPLES, _stems_apart(pa.array(PLAIN_SAMPLES)).to_pylist())
+    )
+    stems = [(word.lower(), ids) for word, ids in zip(PLAIN_SAMPLES, whole) if word.isalpha()]
+    return whole == apart and all([token.id for token in tokenizer.model.tokenize(stem)] == ids for stem, ids in stems)
 
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits at white space and drops it, so that a text's ids are those of its words."""
-    samples = ["It's", "12", "3", "(naïve)", "...", "!", "ΟΔΟΣ", "́x", "中文", "a"]
-    probe = "".join(a + space + b + " " for a in samples for b in samples for space in (*" \t\n\v\f\r", "\n\n"))
+    spaces = (*" \t\n\v\f\r", "\n\n")
+    probe = "".join(f"{a}{space}{b} " for a in OTHER_SAMPLES for b in OTHER_SAMPLES for space in spaces)
     if tokenizer.pre_tokenizer is None:
         return False
     pieces = [probe[start:end] for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
     pieces += [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if any(character.isspace() for piece in pieces for character in piece):
         return False
-    ids = {word: tokenizer.encode(word, add_special_tokens=False).ids for word in samples}
+    ids = {word: tokenizer.encode(word, add_special_tokens=False).ids for word in OTHER_SAMPLES}
     return tokenizer.encode(probe, add_special_tokens=False).ids == [i for word in probe.split() for i in ids[word]]
 
 

@@ -71,7 +71,7 @@ def tokenizer_file(name="word_bpe_49k.json"):
 @contextmanager
 def without_python(spark):
     """Assert that no plan executed in the block sends rows to Python."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
     flush()
     with log.open("rb") as events:

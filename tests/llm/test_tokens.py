@@ -26,7 +26,7 @@ def tokenizer():
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def memo(request):
     tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    assert tokens.encodes_word_by_word(tokenizer) == request.param.startswith("word")
+    assert tokens.encodes_word_by_word(tokenizer) == tokens.encodes_lowered_stems(tokenizer) == ("word" in request.param)
     return tokenizer, tokens.WordMemo(tokenizer, np.dtype("<u2"))
 
 
@@ -39,7 +39,7 @@ def unpacked(ids):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text(st.one_of(st.sampled_from(" \t\n\v\f\r\x1c\x85'sS.1a\u0301"), st.characters(codec="utf-8")))))
+@given(st.lists(st.text(st.one_of(st.sampled_from(" \t\n\v\f\r\x1c\x85'sS.,1aÉß\u0301"), st.characters(codec="utf-8")))))
 def test_remembered_words_give_the_tokenizers_own_ids(memo, texts):
     tokenizer, remembering = memo
     ids, offsets = remembering.encode(pa.array(texts, pa.string()))
