@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions import quoted
 from statloom.functions.numeric import finite
+from statloom.operators.ordering import descending, first_rows
 from statloom.operators.reshape import pivot_longer
-from statloom.sources.tables import collect_bounded
-
-MAX_LEVELS = 5_000
 
 
 @dataclass(frozen=True)
@@ -25,8 +24,13 @@ class Binning:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int) -> Binning:
-        """Cut the numeric features at approximate quantiles, and list the levels of the others."""
+    def fit(
+        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int, own_levels: int = 30_000
+    ) -> Binning:
+        """Cut the numeric features at approximate quantiles, and list the levels of the others.
+
+        A feature may have any number of levels. Its ``own_levels`` commonest get a bin each; rarer ones share bin 0.
+        """
         cuts = {}
         levels = {name: [] for name in categorical}
         if numeric:
@@ -35,8 +39,13 @@ class Binning:
             cuts = {name: sorted(set(values or ())) for name, values in zip(numeric, found.collect()[0])}
         if categorical:
             texts = pivot_longer(train.select(*(F.col(name).cast("string") for name in categorical)), categorical)
-            for name, level in sorted(collect_bounded(texts.dropna().distinct(), MAX_LEVELS, "category levels")):
-                levels[name].append(level)
+            counts = texts.dropna().groupBy(*texts.columns).count().toDF("name", "level", "n")
+            ranked = first_rows(counts, own_levels + 1, [descending("n"), "level"], ["name"])
+            for name, level, _, place in sorted(ranked.collect()):
+                if place <= own_levels:
+                    levels[name].append(level)
+                else:
+                    warnings.warn(f"{name} has more than {own_levels} levels; the rarest share a bin.", stacklevel=2)
         return cls(cuts, levels)
 
     @property
@@ -62,7 +71,7 @@ class Binning:
             F.zeroifnull(F.array_position(F.lit(levels).cast("array<string>"), F.col(name).cast("string")))
             for name, levels in self.levels.items()
         ]
-        return F.array(*numbers, *texts).cast("array<smallint>")
+        return F.array(*numbers, *texts).cast("array<int>")
 
     def describe(self, feature: int, chosen: np.ndarray) -> str:
         """The condition, in words, under which a row falls in the chosen bins of a feature."""

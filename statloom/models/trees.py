@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.features.binning import Binning
-from statloom.numerics.arrow import batch_function, to_numpy
+from statloom.numerics.arrow import batch_function
 from statloom.numerics.blocks import Block, Blocks
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import append_fields
 from statloom.operators.ordering import running_totals
 from statloom.operators.reshape import pivot_longer
 
-MAX_JOINT_CELLS = 2**21
+# Saving the residuals costs more than applying a few small trees, so passes subtract up to this many on the fly.
+TREES_PER_UPDATE = 8
 
 
 def best_splits(train: DataFrame, y: str, features: Sequence[str]) -> DataFrame:
@@ -140,76 +141,44 @@ def fit_boosted(
     depth: int = 3,
     bins: int = 32,
 ) -> TreeModel:
-    """Starting from 0, repeatedly fit a tree to the residuals and add ``rate`` times it (Friedman 2001)."""
+    """Starting from 0, repeatedly fit a tree to the residuals and add ``rate`` times it (Friedman 2001).
+
+    The residuals stay on the executors. Each level of a tree is one pass that returns a histogram per node and
+    feature, so the cost is linear in the trees.
+    """
     binning = Binning.fit(train, numeric, categorical, bins)
-    binned = train.select(binning.bins().alias("x"), F.col(y).cast("double").alias("y"))
-    grown = []
-    with ExitStack() as cached:
-        if math.prod(binning.sizes) <= MAX_JOINT_CELLS:
-            residuals = _JointHistogram(binned, len(binning.sizes))
-        else:
-            residuals = _RowResiduals(cached.enter_context(Blocks(binned, x="x", y="y")))
+    if train.isEmpty():
+        return TreeModel(binning, (Tree((), np.full(1, np.nan)),) * trees)
+    grown: list[Tree] = []
+    pending: tuple[Tree, ...] = ()
+    with Blocks(train, x=binning.bins(), y=F.col(y).cast("double")) as residuals:
         for _ in range(trees):
-            grown.append(_grow(residuals, binning, depth, rate))
-            residuals.subtract(grown[-1])
+            if len(pending) == TREES_PER_UPDATE:
+                residuals.update(partial(_subtract, pending))
+                pending = ()
+            grown.append(_grow(residuals, pending, binning, depth, rate))
+            pending += (grown[-1],)
     return TreeModel(binning, tuple(grown))
 
 
-def _histograms(tree: Tree, width: int, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+def _subtract(trees: Sequence[Tree], block: Block) -> Block:
+    return Block(x=block.x, y=block.y - _predict(trees, block.x.astype(np.intp)))
+
+
+def _histograms(pending: Sequence[Tree], tree: Tree, width: int, block: Block) -> np.ndarray:
     """Row counts and residual sums, each by leaf of a growing tree, feature and bin."""
-    leaves = len(tree.values)
+    bins, leaves = block.x.astype(np.intp), len(tree.values)
     slots = tree.leaves(bins) * width + bins.T
-    totals = [[np.bincount(slot, values, leaves * width) for slot in slots] for values in (counts, sums)]
+    weights = np.ones(len(bins)), _subtract(pending, block).y
+    totals = [[np.bincount(slot, values, leaves * width) for slot in slots] for values in weights]
     return np.reshape(totals, (2, len(slots), leaves, width)).transpose(0, 2, 1, 3)
 
 
-class _RowResiduals:
-    """The residuals of the rows, of which every level of every tree takes its histograms in one pass."""
-
-    def __init__(self, blocks: Blocks):
-        self._blocks = blocks
-        self._subtracted: list[Tree] = []
-
-    def subtract(self, tree: Tree) -> None:
-        self._subtracted.append(tree)
-
-    def histograms(self, tree: Tree, width: int) -> np.ndarray:
-        earlier = self._subtracted
-
-        def summarise(block: Block) -> np.ndarray:
-            bins = block.x.astype(np.intp)
-            return _histograms(tree, width, bins, np.ones(len(bins)), block.y - _predict(earlier, bins))
-
-        return self._blocks.fold(summarise)
-
-
-class _JointHistogram:
-    """The residuals summed by every combination of bins.
-
-    With few features, the bins alone bound its size, whatever the number of rows, and it holds all that any tree can
-    learn. One aggregation then replaces the hundreds of passes that boosting would take.
-    """
-
-    def __init__(self, binned: DataFrame, features: int):
-        cells = summarize(binned, ["x"], n=F.count("*"), y=F.sum("y")).toArrow()
-        bins = to_numpy(cells["x"], np.intp).reshape(-1, features)
-        order = np.lexsort(bins.T)
-        self._bins = bins[order]
-        self._counts = to_numpy(cells["n"])[order]
-        self._sums = to_numpy(cells["y"])[order]
-
-    def subtract(self, tree: Tree) -> None:
-        self._sums -= self._counts * _predict([tree], self._bins)
-
-    def histograms(self, tree: Tree, width: int) -> np.ndarray:
-        return _histograms(tree, width, self._bins, self._counts, self._sums)
-
-
-def _grow(residuals: _RowResiduals | _JointHistogram, binning: Binning, depth: int, rate: float) -> Tree:
-    tree = Tree((), np.zeros(1))
+def _grow(residuals: Blocks, pending: Sequence[Tree], binning: Binning, depth: int, rate: float) -> Tree:
+    tree, width = Tree((), np.zeros(1)), max(binning.sizes)
     for _ in range(depth):
-        counts, sums = residuals.histograms(tree, max(binning.sizes))
-        splits = [_split(*node, numeric=len(binning.cuts)) for node in zip(counts, sums)]
+        found = residuals.fold(partial(_histograms, pending, tree, width))
+        splits = [_split(*node, numeric=len(binning.cuts)) for node in zip(*found)]
         feature, goes_right, means = map(np.array, zip(*splits))
         tree = Tree((*tree.levels, (feature, goes_right)), rate * means.ravel())
     return tree

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.numerics.arrow import Features, in_blocks, narrowest, to_numpy, vector
-from statloom.session import checkpoint
+from statloom.session import checkpoint, release
 
 Block = SimpleNamespace
 Merge = Callable[[Any, Any], Any]
@@ -56,7 +56,7 @@ class Blocks:
 
     def __init__(self, df: DataFrame, **fields: Features | None):
         self._rows = df.select(*(vector(spec).alias(name) for name, spec in fields.items() if spec is not None))
-        self._source, self._decode = self._rows, _convert
+        self._source, self._decode, self._tasks = self._rows, _convert, None
 
     def __enter__(self) -> Blocks:
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
@@ -68,13 +68,26 @@ class Blocks:
             # Packing again could group the rows differently, so the blocks are fixed before they are dealt out.
             self._caches.append(checkpoint(self._caches[0]).repartition(deserved).persist())
         self._source = self._caches[-1].coalesce(max(cores, size // BYTES_PER_TASK))
-        self._decode = _unpack
+        self._decode, self._tasks = _unpack, None
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._drop_caches()
+        self._source, self._decode, self._tasks = self._rows, _convert, None
+
+    def _drop_caches(self) -> None:
         for cache in reversed(self._caches):
-            cache.unpersist()
-        self._source, self._decode = self._rows, _convert
+            release(cache.unpersist())
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Inside ``with``, replace every block. The new ones are saved first, so a lost executor repeats no update."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_packed(change(block)) for block in _unpack(batches))
+
+        changed = checkpoint(self._source.mapInArrow(run, "packed binary"))
+        self._drop_caches()
+        self._caches, self._source, self._tasks = [changed.persist()], changed, None
 
     def fold(self, summarise: Callable[[Block], Any], merge: Merge = add) -> Any:
         """One pass: the merged summaries of all blocks, or None for an empty table.
@@ -89,7 +102,7 @@ class Blocks:
                 yield _pickled(reduce(merge, summaries, first))
 
         partials = self._source.mapInArrow(run, "packed binary")
-        tasks = partials.rdd.getNumPartitions()
+        tasks = self._tasks = self._tasks or partials.rdd.getNumPartitions()
         if tasks <= FAN_IN:
             summaries = [pickle.loads(packed.as_buffer()) for packed in partials.toArrow()["packed"]]
             return reduce(merge, summaries) if summaries else None
@@ -131,8 +144,11 @@ def _convert(batches: Iterable[pa.RecordBatch], dtype: type | None = np.float64)
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _convert(batches, dtype=None):
-        yield _pickled({name: narrowest(x) if x.ndim == 2 else x for name, x in vars(block).items()})
+    return map(_packed, _convert(batches, dtype=None))
+
+
+def _packed(block: Block) -> pa.RecordBatch:
+    return _pickled({name: narrowest(x) if x.ndim == 2 else x for name, x in vars(block).items()})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:

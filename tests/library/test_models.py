@@ -143,13 +143,27 @@ def test_a_saved_design_codes_new_rows_with_the_training_levels(spark, tmp_path)
     assert_same_rows(design.long(new, "id").where("id = 4"), [(4, "intercept", 1.0), (4, "x", 2.0), (4, "kind=b", 1.0)])
 
 
-def test_boosting_by_passes_equals_boosting_on_the_joint_histogram(sample, monkeypatch):
+def test_boosting_does_not_depend_on_when_its_residuals_are_saved(sample, monkeypatch):
     df = sample[0].selectExpr("id", "y", "if(a > 1, null, a) as a", "if(b > 1, null, string(floor(b))) as kind")
-    from_histogram = trees.fit_boosted(df, "y", ["a"], ["kind"], trees=3, depth=2)
-    monkeypatch.setattr(trees, "MAX_JOINT_CELLS", 0)
-    from_passes = trees.fit_boosted(df, "y", ["a"], ["kind"], trees=3, depth=2)
-    assert_close(predictions(from_passes, df), predictions(from_histogram, df))
-    assert from_passes.rules()[-1][1].startswith("(a > ") and "or missing" in from_passes.rules()[-1][1]
+    on_the_fly = trees.fit_boosted(df, "y", ["a"], ["kind"], trees=3, depth=2)
+    monkeypatch.setattr(trees, "TREES_PER_UPDATE", 1)
+    saved = trees.fit_boosted(df, "y", ["a"], ["kind"], trees=3, depth=2)
+    assert_close(predictions(saved, df), predictions(on_the_fly, df))
+    assert saved.rules()[-1][1].startswith("(a > ") and "or missing" in saved.rules()[-1][1]
+
+
+def test_what_boosting_fetches_does_not_grow_with_the_rows(spark, monkeypatch):
+    fetched, to_arrow = [], type(spark.range(0)).toArrow
+
+    def measured(df):
+        fetched.append(to_arrow(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", measured)
+    for rows in (2_000, 100_000):
+        df = spark.range(0, rows, 1, 8).selectExpr("sin(id) as a", "cos(3 * id) as b", "sin(id) + id % 2 as y")
+        trees.fit_boosted(df, "y", ["a", "b"], trees=2, depth=2)
+    assert len(fetched) == 8 and [part.nbytes for part in fetched[:4]] == [part.nbytes for part in fetched[4:]]
 
 
 def test_bagging_any_model_agrees_with_the_one_pass_form(sample):
