@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for subject in (housing, schools, competition, weather, images, documents)
     for name in subject.__all__
 }
+TABLES_HELP = "the folder that holds the input tables as <name>.parquet"
 
 
 def job_options(job: Callable[..., DataFrame], settings: Sequence[str], output_dir: str | None) -> dict[str, Any]:
@@ -42,10 +43,19 @@ def job_options(job: Callable[..., DataFrame], settings: Sequence[str], output_d
     return options
 
 
+def add_job_arguments(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Make a parser's ``command`` run one of these jobs."""
+    parser.add_argument("job", choices=jobs, metavar="JOB")
+    parser.add_argument("--tables", required=True, help=TABLES_HELP)
+    parser.add_argument("--output", help="a folder for the result and the job's files; without it, some rows are shown")
+    parser.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
+    parser.set_defaults(command=_run, jobs=jobs)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output and files.exists(spark, f"{args.output}/result"):
         raise SystemExit(f"{args.output} already holds the result of a finished run.")
-    job = JOBS[args.job]
+    job = args.jobs[args.job]
     result = job(spark, args.tables, **job_options(job, args.settings, args.output))
     if args.output:
         publish(spark, f"{args.output}/result", result.write.parquet)
@@ -63,7 +73,7 @@ def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     known = read_table(spark, args.tables, "school_covariates")
-    load_scores(spark, args.files, known, args.output).groupBy("problem").count().show()
+    load_scores(spark, args.files, known, args.output, args.multiline).groupBy("problem").count().show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,15 +95,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("statloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    tables_help = "the folder that holds the input tables as <name>.parquet"
     commands.add_parser("list", help="show the jobs and what they do").set_defaults(command=None)
 
-    run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--tables", required=True, help=tables_help)
-    run.add_argument("--output", help="a folder for the result and the job's files; without it, first rows are shown")
-    run.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE")
-    run.set_defaults(command=_run)
+    add_job_arguments(commands.add_parser("run", help="run a job"), JOBS)
 
     ingest = commands.add_parser("ingest-archives", help="turn zipped appraisal files into a cleaned table")
     ingest.add_argument("archives", help="a path or glob of zip archives")
@@ -109,15 +113,16 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load-scores", help="load CSV score files and set bad rows aside")
     load.add_argument("files", nargs="+")
-    load.add_argument("--tables", required=True, help=tables_help)
+    load.add_argument("--tables", required=True, help=TABLES_HELP)
     load.add_argument("--output", required=True)
+    load.add_argument("--multiline", action="store_true", help="values hold line breaks, so files cannot be split")
     load.set_defaults(command=_load)
 
     stream = commands.add_parser("stream", help="keep a table current as Parquet files arrive")
     stream.add_argument("stream", choices=("weather", "leaderboard", "scoring"))
     stream.add_argument("--inbox", required=True, help="the folder in which the files arrive")
     stream.add_argument("--output", required=True)
-    stream.add_argument("--tables", help=tables_help)
+    stream.add_argument("--tables", help=TABLES_HELP)
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="such as '1 minute', to keep running; by default it stops once caught up")
     stream.set_defaults(command=_stream)
@@ -129,7 +134,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command is None:
         for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("statloom").setLevel(logging.INFO)

@@ -23,10 +23,14 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def parse_double(text: ColumnOrName) -> Column:
+    """Read decimal text; null for anything else. A plain cast would also take ``70F`` and ``0x1p3`` for numbers."""
+    return F.when(as_column(text).rlike(DECIMAL_NUMBER), as_column(text).try_cast("double"))
+
+
 def parse_int(text: ColumnOrName) -> Column:
     """Read padded decimal text and truncate it toward zero; null if unreadable or beyond int."""
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double").try_cast("int"))
+    return parse_double(trim(text)).try_cast("int")
 
 
 def truncate(value: ColumnOrName) -> Column:

@@ -33,9 +33,14 @@ def find_problems(scores: DataFrame, schools: DataFrame) -> DataFrame:
     return scores.join(known, "school", "left").select(*scores.columns, problem.alias("problem"))
 
 
-def load_scores(spark: SparkSession, paths: str | list[str], schools: DataFrame, output_dir: str) -> DataFrame:
-    """Load plain or compressed CSV files into the tables ``scores`` and ``quarantine``; returns the rows of both."""
-    checked = checkpoint(find_problems(read_csv(spark, paths, SCORE_FILE_SCHEMA), schools))
+def load_scores(
+    spark: SparkSession, paths: str | list[str], schools: DataFrame, output_dir: str, multiline: bool = False
+) -> DataFrame:
+    """Load plain or compressed CSV files into the tables ``scores`` and ``quarantine``; returns the rows of both.
+
+    Large plain files are split among tasks. If values hold line breaks, set ``multiline``; a file is then one task.
+    """
+    checked = checkpoint(find_problems(read_csv(spark, paths, SCORE_FILE_SCHEMA, multiline=multiline), schools))
     tables = {
         "scores": checked.where("problem is null").drop("problem"),
         "quarantine": checked.where("problem is not null"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import format_datetime, from_minutes, parse_datetime, to_minutes
+from statloom.functions.numeric import parse_double
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import keep_finite
 from statloom.operators.joins import Band, band_join
@@ -39,12 +40,12 @@ def flatten_readings(parsed: DataFrame) -> DataFrame:
     # A plain `inline` makes Spark infer a filter on its input, for which it parses every body twice more.
     locations = parsed.select("fetched_at", "response_id", F.inline_outer("locations"))
     texts = flatten_series(
-        locations.withColumns({name: F.col(name).try_cast("double") for name in LOCATION}),
+        locations.withColumns({name: parse_double(name) for name in LOCATION}),
         arrays={"reading_time": "hourly.time", "temperature": "hourly.temperature_2m"},
         scalars={name: name for name in ("fetched_at", "response_id", *LOCATION)},
     )
     typed = texts.withColumns(
-        {"reading_time": parse_datetime("reading_time"), "temperature": F.col("temperature").try_cast("double")}
+        {"reading_time": parse_datetime("reading_time"), "temperature": parse_double("temperature")}
     )
     return keep_finite(typed.where("reading_time is not null"), [*LOCATION, "temperature"])
 

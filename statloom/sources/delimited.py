@@ -6,12 +6,14 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from statloom.functions import quoted
 from statloom.sources.stages import publish
 
 MISSING = "NA"
+# Java's number literals, such as 70F and 0x1p3, which a cast would accept.
+JAVA_LITERAL = "(?i)[0-9.][df]|0x"
 
 # Standard CSV, which Spark's defaults are not: quotes are doubled and white space is part of the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,6 +43,8 @@ def apply_schema(texts: DataFrame, schema: StructType) -> DataFrame:
         value = f"try_cast(if({name} in ('', '{MISSING}'), null, {name}) as {kind})"
         if isinstance(field.dataType, IntegralType):
             value = f"coalesce({value}, try_cast(regexp_replace({name}, '[.]0*$', '') as {kind}))"
+        elif isinstance(field.dataType, FractionalType):
+            value = f"if({name} rlike '{JAVA_LITERAL}', null, {value})"
         return f"{value} as {name}"
 
     return texts.selectExpr(*map(typed, schema))

@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions import ColumnOrName, as_column
-from statloom.functions.text import trim
 
 
 def parse_records(body: ColumnOrName, record_schema: str) -> Column:
     """Parse text that holds a JSON array of records; any other text gives null.
 
-    ``from_json`` alone would also accept a single object, such as an error message, and trailing junk.
+    ``from_json`` alone would also accept a single object, such as an error message, and ignore whatever follows the
+    first value. The text is one whole value only if a mark put after it in a list turns out to be the second element.
     """
-    text = trim(body)
-    is_array = text.startswith("[") & text.endswith("]")
+    mark = F.xxhash64(body).cast("string")
+    listed = F.concat(F.lit("["), as_column(body), F.lit(","), mark, F.lit("]"))
+    is_array = as_column(body).rlike(r"\A\s*\[") & (F.get_json_object(listed, "$[1]") == mark)
     return F.when(is_array, F.from_json(body, f"array<struct<{record_schema}>>", {"allowSingleQuotes": "false"}))
 
 
