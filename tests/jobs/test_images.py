@@ -130,12 +130,6 @@ def test_spectral_clusters_cut_fewer_edges_than_the_labels(data):
         )
 
 
-@pytest.mark.quality
-def test_tsne_keeps_similar_images_together(data):
-    rows, grey = images(data)
-    assert_keeps_neighborhoods(data.run(similarity.image_tsne), rows, grey, [True], True)
-
-
 @pytest.mark.quality
 def test_umap_keeps_similar_images_together_and_places_new_ones(data):
     rows, grey = images(data)

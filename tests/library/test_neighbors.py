@@ -90,4 +90,4 @@ def test_approximate_search_on_the_paths_of_large_tables(spark, monkeypatch, lim
     assert len(found.drop_duplicates(["id", "neighbor"])) == len(found) == k * len(x)
     assert (found.id != found.neighbor).all()
     farthest_true = np.sqrt(brute_force.nearest_others(x, k)[1][:, -1:])
-    assert np.mean(found.distance.to_numpy().reshape(-1, k) <= farthest_true) >= 0.7
+    assert np.mean(found.distance.to_numpy().reshape(-1, k) <= farthest_true) >= 0.8
