@@ -13,9 +13,11 @@ from statloom.functions.draws import key_hash
 from statloom.neighbors.centers import nearest_center, squared_distances
 from statloom.numerics.arrow import Features
 from statloom.numerics.blocks import Blocks
+from statloom.numerics.quadratic import warn_unsettled
 
 LINKAGES = {"complete": np.maximum, "single": np.minimum}
 SEEDING_PASSES = 4
+MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,10 @@ class Hierarchy:
     merges: tuple[tuple[int, int, float], ...]
 
     def cut(self, df: DataFrame, k: int) -> DataFrame:
-        """Append ``micro_cluster`` and its ``cluster`` among ``k``, both from 1, and that cluster's ``height``."""
+        """Append ``micro_cluster`` and its ``cluster`` among ``k``, both from 1, and that cluster's ``height``.
+
+        A height is a distance between centres of micro-clusters, so it is less than the diameter of the rows.
+        """
         owner = np.arange(len(self.centers))
         heights = np.zeros(len(self.centers))
         for kept, absorbed, height in self.merges[: max(len(self.centers) - k, 0)]:
@@ -49,9 +54,11 @@ def build_hierarchy(
     """Condense all rows into small k-means clusters, then merge those by the distances of their centres."""
     with Blocks(df, x=features, key=key_hash(seed, key)) as blocks:
         starts = plus_plus_starts(blocks, micro_clusters, 1, per_pass=-(-micro_clusters // SEEDING_PASSES))
-        runs = lloyd(blocks, starts, max_iterations=30, tolerance=0.01)
+        runs = lloyd(blocks, starts, max_iterations=MAX_ITERATIONS, tolerance=0.01)
     if not runs:
         return Hierarchy(features, np.empty((0, 0)), ())
+    if not runs[0].settled:
+        warn_unsettled("The micro-clustering", MAX_ITERATIONS)
     centers = runs[0].assigned_to[runs[0].sizes > 0]
     gaps = np.sqrt(squared_distances(centers, centers))
     merges = []

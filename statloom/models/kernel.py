@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +16,6 @@ from statloom.neighbors.centers import squared_distances
 from statloom.numerics.arrow import Features, batch_function, vector
 from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.draws import draw_rows
-from statloom.numerics.quadratic import ConvergenceWarning
 from statloom.operators.aggregates import summarize
 
 LANDMARKS_PER_DRAW = 96
@@ -113,11 +111,30 @@ def _growing_bases(blocks: Blocks, kernel: Kernel) -> Iterator[KernelFeatures]:
         yield basis
 
 
-def fit_kernel_features(train: DataFrame, features: Features, kernel: Kernel, seed: int) -> KernelFeatures | None:
-    """Features from about two hundred landmarks, for a kernel version of any linear model; None without rows."""
+def _is_enough(basis: KernelFeatures, error: float, tolerance: float, max_landmarks: int) -> bool:
+    if error > tolerance and len(basis.landmarks) >= max_landmarks:
+        raise ValueError(f"{len(basis.landmarks)} landmarks leave an error of {error:.3g}; allow more or tolerate it.")
+    return error <= tolerance
+
+
+def fit_kernel_features(
+    train: DataFrame, features: Features, kernel: Kernel, seed: int, tolerance: float = 5e-3, max_landmarks: int = 5_000
+) -> KernelFeatures | None:
+    """Features for a kernel version of any linear model; None without rows.
+
+    Landmarks are added until the features miss at most the share ``tolerance`` of the kernel's trace over all rows.
+    """
     with _distinct_points(train, F.lit(0), features, seed) as blocks:
-        basis = next(_growing_bases(blocks, kernel), None)
-    return basis and KernelFeatures.spanning(kernel, basis.landmarks, precision=1e-4)
+        for attempt, grown in enumerate(_growing_bases(blocks, kernel)):
+            basis = KernelFeatures.spanning(kernel, grown.landmarks, precision=tolerance / 50 / 4**attempt)
+
+            def traces(block: Block, basis: KernelFeatures = basis) -> tuple:
+                return block.w @ basis.unexplained(block.x, basis.of(block.x)), block.w @ kernel.own(block.x)
+
+            missed, whole = blocks.fold(traces)
+            if _is_enough(basis, missed / whole, tolerance, max_landmarks):
+                return basis
+    return None
 
 
 def fit_kernel_ridge(
@@ -127,31 +144,35 @@ def fit_kernel_ridge(
     kernel: Kernel,
     penalty: float,
     seed: int,
-    tolerance: float = 0.5,
-    max_landmarks: int = 2_000,
+    tolerance: float = 5e-3,
+    max_landmarks: int = 5_000,
 ) -> KernelRidgeModel:
-    """Kernel ridge regression without an intercept, fitted to all rows through a bounded set of landmarks.
+    """Kernel ridge regression without an intercept, fitted to all rows through a set of landmarks.
 
-    Landmarks are added until the trace of the kernel matrix that they miss is below ``tolerance`` times the penalty.
-    The fit then has at most ``tolerance`` degrees of freedom fewer than the exact one.
+    Landmarks are added until that moves the training predictions by at most ``tolerance`` deviations of y, in the root
+    mean square. To need more than ``max_landmarks`` for that is an error.
     """
+    spread, size = train.agg(F.stddev_pop(y), F.max(F.abs(y))).collect()[0]
+    unit = max(spread or 0, 1e-3 * (size or 1))
+    basis, weights = None, np.empty(0)
     with _distinct_points(train, y, features, seed) as blocks:
         for basis in _growing_bases(blocks, kernel):
-            gram, moment, missed = _normal_equations(blocks, basis)
-            if missed > tolerance * penalty:
-                if len(basis.landmarks) < max_landmarks:
-                    continue
-                message = f"{len(basis.landmarks)} landmarks miss {missed:.3g} of the kernel's trace."
-                warnings.warn(message, ConvergenceWarning, stacklevel=2)
-            weights = basis.whitening @ np.linalg.solve(gram + penalty * np.eye(len(gram)), moment)
-            return KernelRidgeModel(features, basis, weights)
-    return KernelRidgeModel(features, None, np.empty(0))
-
-
-def _normal_equations(blocks: Blocks, basis: KernelFeatures) -> list:
+            n, gram, moment, overlap, before = _normal_equations(blocks, basis, weights)
+            solution = np.linalg.solve(gram + penalty * np.eye(len(gram)), moment)
+            weights = basis.whitening @ solution
+            moved = np.sqrt(max(solution @ gram @ solution - 2 * solution @ overlap + before, 0) / n)
+            if _is_enough(basis, moved / unit, tolerance, max_landmarks):
+                break
+    return KernelRidgeModel(features, basis, weights)
+
+
+def _normal_equations(blocks: Blocks, basis: KernelFeatures, earlier: np.ndarray) -> list:
+    """The sums for a fit, and for its distance from the ``earlier`` one, whose landmarks are the first of these."""
+
     def sums(block: Block) -> tuple:
-        mapped = basis.of(block.x)
+        kernels = basis.kernel.between(block.x, basis.landmarks)
+        mapped, before = kernels @ basis.whitening, kernels[:, : len(earlier)] @ earlier
         weighted = mapped * np.sqrt(block.w)[:, None]
-        return weighted.T @ weighted, block.y @ mapped, block.w @ basis.unexplained(block.x, mapped)
+        return block.w.sum(), weighted.T @ weighted, block.y @ mapped, (block.w * before) @ mapped, block.w @ before**2
 
     return blocks.fold(sums)

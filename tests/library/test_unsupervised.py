@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from statloom.clustering.medoids import kmedoids
 from statloom.clustering.mixtures import poisson_clusters
 from statloom.clustering.spectral import spectral_clusters
 from statloom.reduction import impute, layouts
+from statloom.reduction.forces import Sweeps
 from statloom.reduction.pca import fit_pca
 from tests.support import assert_close, assert_same_rows, fetch, frame
 
@@ -79,5 +82,29 @@ def test_neighbor_weights_reach_their_targets():
     assert_close(layouts.fuzzy_weights(sq_distances).sum(axis=1), 6, rtol=1e-4)
 
 
-def test_a_layout_repeats_exactly_under_another_partitioning(blobs):
-    assert_same_rows(layouts.tsne(blobs, "id", "x", seed=1), layouts.tsne(blobs.repartition(7), "id", "x", seed=1))
+def test_a_layout_of_several_blocks_repeats_under_another_partitioning_and_core_count(spark, blobs, monkeypatch):
+    found = []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(layouts.tsne(blobs.repartition(cores), "id", "x", 1, sweeps=Sweeps(tolerance=0.5, block_rows=200)))
+    assert_same_rows(*found)
+
+
+@pytest.mark.parametrize(("linkage", "pick"), [("complete", np.max), ("single", np.min)])
+def test_merges_and_heights_equal_brute_force_linkage(blobs, linkage, pick):
+    hierarchy = build_hierarchy(blobs, "id", "x", seed=1, linkage=linkage, micro_clusters=12)
+    gaps = np.linalg.norm(hierarchy.centers[:, None] - hierarchy.centers, axis=2)
+    groups = {index: [index] for index in range(len(gaps))}
+    for merge in hierarchy.merges:
+        height, kept, absorbed = min((pick(gaps[np.ix_(groups[a], groups[b])]), a, b) for a, b in combinations(groups, 2))
+        assert merge == (kept, absorbed, pytest.approx(height))
+        groups[kept] += groups.pop(absorbed)
+    assert len(groups) == 1
+
+
+def test_spectral_clusters_part_two_rings_and_a_third_of_copies(spark):
+    angles = np.arange(80) * np.pi / 40
+    ring = np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = frame(spark, id=np.arange(240), x=np.vstack([ring, 2 * ring, np.zeros((80, 2))]))
+    found = spectral_clusters(rows, "id", "x", k=3, neighbors=10, seed=1)
+    assert_same_rows(found, [(i, i - i % 80) for i in range(240)])
