@@ -33,5 +33,5 @@ def word_counts(documents: DataFrame, key: str, text: str, vocabulary: DataFrame
 
 
 def frequent_words(counts: DataFrame, min_documents: int) -> DataFrame:
-    """The vocabulary of the words that occur in at least so many documents."""
-    return counts.groupBy("word").count().where(F.col("count") >= min_documents).select("word")
+    """``(word, count)``: the words that occur in at least so many documents, and in how many."""
+    return counts.groupBy("word").count().where(F.col("count") >= min_documents)

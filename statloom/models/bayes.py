@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import total
-from statloom.functions.probability import log_factorial
+from statloom.functions.probability import log_poisson_pmf, softmax
 from statloom.numerics.arrow import Features, batch_function
 from statloom.numerics.blocks import MAX_GROUPS
 from statloom.numerics.moments import Moments
@@ -20,17 +20,17 @@ from statloom.numerics.quadratic import pseudo_inverse
 from statloom.numerics.special import log_normal_density, posteriors
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import append_fields
-from statloom.operators.joins import inner_join
+from statloom.operators.joins import skewed_lookup
 from statloom.session import checkpoint
 from statloom.sources.tables import collect_bounded
 
 
-def _decide(log_scores: np.ndarray, labels: Sequence[Any]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's best label, its posterior and its index. A last, impossible class catches the rows that fit none."""
+def _decide(log_scores: np.ndarray, labels: Sequence[Any]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's best label and its posterior. A last, impossible class catches the rows that fit none."""
     hopeless = ~np.isfinite(log_scores).any(axis=1)
     shares, _ = posteriors(np.column_stack([log_scores, np.where(hopeless, 0.0, -np.inf)]))
     best = shares.argmax(axis=1)
-    return np.array([*labels, None], object)[best], np.where(hopeless, np.nan, shares.max(axis=1)), best
+    return np.array([*labels, None], object)[best], np.where(hopeless, np.nan, shares.max(axis=1))
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class GaussianClassifier:
 
         def classify(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             scores = [math.log(prior) + log_normal_density(x, mean, spread) for prior, mean, spread in classes.values()]
-            return _decide(np.reshape(scores, (len(classes), len(x))).T, list(classes))[:2]
+            return _decide(np.reshape(scores, (len(classes), len(x))).T, list(classes))
 
         decision = batch_function(classify, f"prediction {self.label_type}, posterior double")(self.features)
         return append_fields(df, decision)
@@ -87,20 +87,18 @@ class PoissonClassifier:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``prediction``, its ``posterior`` and its ``log_likelihood``; nulls if no class allows the row."""
-        labels = self.labels
-        rates = self.rates
-        log_priors = np.log(self.priors)
-
-        def classify(x: np.ndarray) -> tuple[np.ndarray, ...]:
-            fits = x @ np.log(np.where(rates > 0, rates, 1.0)).T - rates.sum(axis=1)
-            fits[x @ (rates == 0).T > 0] = -np.inf
-            label, posterior, best = _decide(fits + log_priors, labels)
-            return label, posterior, np.column_stack([fits, np.full(len(x), np.nan)])[np.arange(len(x)), best]
-
-        returns = f"prediction {self.label_type}, posterior double, log_likelihood double"
-        decided = append_fields(df, batch_function(classify, returns)(self.counts))
-        log_likelihood = F.col("log_likelihood") - total(map(log_factorial, self.counts))
-        return decided.withColumn("log_likelihood", log_likelihood)
+        rates = F.lit(self.rates.tolist()).cast("array<array<double>>")
+        fits = F.transform(rates, lambda own: total(log_poisson_pmf(name, own[i]) for i, name in enumerate(self.counts)))
+        log_priors = F.lit(np.log(self.priors).tolist()).cast("array<double>")
+        scored = df.withColumn("_fits", fits).withColumn("_scores", F.zip_with("_fits", log_priors, lambda a, b: a + b))
+        top = F.array_max("_scores")
+        best = F.when(top > -math.inf, F.array_position("_scores", top) - 1).cast("int")
+        return scored.select(
+            *df.columns,
+            F.get(F.lit(list(self.labels)).cast(f"array<{self.label_type}>"), best).alias("prediction"),
+            F.when(best.isNotNull(), F.array_max(softmax("_scores"))).alias("posterior"),
+            F.get("_fits", best).alias("log_likelihood"),
+        )
 
 
 def poisson_classifier(
@@ -130,7 +128,8 @@ class MultinomialClassifier:
         """
         classes = range(len(self.labels))
         sums = {f"_sum_{i}": F.sum(F.col("n") * F.col("log_frequencies")[i]) for i in classes}
-        evidence = summarize(inner_join(counts, self.words, ["word"]), [key], n_words=F.sum("n"), **sums)
+        known = skewed_lookup(counts, self.words, "word", F.array_max("log_frequencies"))
+        evidence = summarize(known, [key], n_words=F.sum("n"), **sums)
         scores = F.array(*(F.zeroifnull(f"_sum_{i}") + F.lit(self.log_priors[i]).cast("double") for i in classes))
         best = F.array_position("log_scores", F.array_max("log_scores")).cast("int")
         return (

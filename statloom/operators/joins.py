@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from statloom.functions import all_of
 from statloom.operators.columns import append_fields
+from statloom.session import checkpoint
 
 SUFFIXES = ("_x", "_y")
 MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_KEY_BYTES = 100
 
 
 def _join(
@@ -50,6 +52,24 @@ def full_join(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: _join(left, right, on, "full"), tables)
 
 
+def merge_keyed(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """:func:`full_join` for tables with unique keys and different other columns, as one aggregation of their union."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return stacked.groupBy(*on).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in on))
+
+
+def skewed_lookup(left: DataFrame, right: DataFrame, key: str, frequency: Column | str) -> DataFrame:
+    """The inner join with a table of unique text keys, a few of which, like common words, match most left rows.
+
+    The short keys of the greatest ``frequency`` in ``right`` are resolved by a bounded broadcast, so only the rows of
+    the other keys are shuffled. Both tables are read twice and should be saved ones.
+    """
+    short = right.where(F.octet_length(key) <= MAX_BROADCAST_KEY_BYTES)
+    hot = checkpoint(short.orderBy(F.desc(frequency), key).limit(MAX_BROADCAST_KEYS))
+    rest = left.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return left.join(F.broadcast(hot), key).unionByName(rest.join(right, key))
+
+
 def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``right``, never duplicated."""
     return _join(left, right.select(*on).distinct(), on, "left_semi")

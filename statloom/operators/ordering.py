@@ -51,10 +51,13 @@ def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str
     Tied rows are spread by the partition they came from, so even one repeated value cannot fill a slice.
     The slice bounds come from a sample; the checkpoint fixes them for everything that reads the result.
     """
-    keys = sort_keys([*by, *order])
+    return checkpoint(_slices(df, sort_keys([*by, *order])))
+
+
+def _slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
     ranged = df.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, "_slice")
     marks = {"_table": F.lit(0), "_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(ranged.sortWithinPartitions(*keys).withColumns(marks))
+    return ranged.sortWithinPartitions(*keys).withColumns(marks)
 
 
 def join_slice_summary(sliced: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -70,17 +73,35 @@ def row_number(
     size: str | None = None,
 ) -> DataFrame:
     """Number the rows from 1, overall or per group; ``size`` names a further column with the group's size."""
-    sliced = sorted_slices(df, order, by)
+    return _numbered(sorted_slices(df, order, by), by, name, size).drop(*SLICE_COLUMNS)
+
+
+def nested_row_numbers(
+    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str], overall: str, within: str, size: str | None = None
+) -> DataFrame:
+    """Number the rows in the same order both ``overall`` and ``within`` their groups, at the cost of one global sort."""
+    regrouped = _slices(df, sort_keys(order)).sortWithinPartitions(*by, "_row")
+    sliced = checkpoint(regrouped.withColumn("_group_row", F.monotonically_increasing_id()))
+    numbered = _numbered(sliced, (), overall, size)
+    both = join_slice_summary(numbered, _slice_offsets(sliced, "_group_row", by, None), by)
+    return both.withColumn(within, F.expr("_group_row + _offset")).drop(*SLICE_COLUMNS, "_group_row", "_offset", "_size")
+
+
+def _numbered(sliced: DataFrame, by: Sequence[str], name: str, size: str | None) -> DataFrame:
+    numbered = join_slice_summary(sliced, _slice_offsets(sliced, "_row", by, size), by)
+    return numbered.withColumn(name, F.col("_row") + F.col("_offset")).drop("_offset", "_size")
+
+
+def _slice_offsets(sliced: DataFrame, row: str, by: Sequence[str], size: str | None) -> DataFrame:
+    """For each group and slice, the ``_offset`` that turns the column ``row`` into a position, and the group's size."""
     group = Window.partitionBy("_table", *by)
-    runs = summarize(sliced, ["_table", *by, "_slice"], _rows=F.count("*"), _last=F.max("_row"))
-    offsets = runs.select(
+    runs = summarize(sliced, ["_table", *by, "_slice"], _rows=F.count("*"), _last=F.max(row))
+    return runs.select(
         *by,
         "_slice",
         (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_offset"),
         F.sum("_rows").over(group).alias(size or "_size"),
     )
-    numbered = join_slice_summary(sliced, offsets, by).withColumn(name, F.col("_row") + F.col("_offset"))
-    return numbered.drop(*SLICE_COLUMNS, "_offset", "_size")
 
 
 def equal_count_bins(
@@ -93,11 +114,16 @@ def equal_count_bins(
 ) -> DataFrame:
     """Number the rows and cut them into runs 1 to ``bins`` whose sizes differ by at most one, larger first."""
     numbered = row_number(df, order, by, position, size="_count")
-    small = f"(_count div {bins})"
-    extra = f"(_count % {bins})"
+    return numbered.withColumn(name, bin_of(position, "_count", bins)).drop("_count")
+
+
+def bin_of(position: str, count: str, bins: int) -> Column:
+    """The run of :func:`equal_count_bins` that holds a ``position`` among ``count`` rows."""
+    small = f"(`{count}` div {bins})"
+    extra = f"(`{count}` % {bins})"
     index = f"(`{position}` - 1)"
     run = f"if({index} < {extra} * ({small} + 1), {index} div ({small} + 1), ({index} - {extra}) div {small})"
-    return numbered.withColumn(name, F.expr(f"int({run} + 1)")).drop("_count")
+    return F.expr(f"int({run} + 1)")
 
 
 def running_totals(

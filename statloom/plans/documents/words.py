@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.features.words import frequent_words, word_counts
 from statloom.models.bayes import multinomial_classifier
-from statloom.operators.joins import inner_join
+from statloom.operators.joins import skewed_lookup
 from statloom.session import checkpoint
 from statloom.sources.tables import read_table, spread
 
@@ -24,7 +24,8 @@ def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_of_words(spark: SparkSession, data_dir: str, min_documents: int = 5) -> DataFrame:
     """Turn documents into counts of the words that several documents use."""
     counts = _counted(spark, data_dir)
-    return inner_join(counts, checkpoint(frequent_words(counts, min_documents)), ["word"])
+    vocabulary = checkpoint(frequent_words(counts, min_documents))
+    return skewed_lookup(counts, vocabulary, "word", "count").select(*counts.columns)
 
 
 def word_count_bayes(

@@ -15,7 +15,7 @@ from statloom.functions.conditions import recode_by_substring
 from statloom.functions.numeric import parse_int
 from statloom.functions.text import pseudonymize, trim
 from statloom.operators.aggregates import collapse_levels, summarize
-from statloom.operators.joins import full_join
+from statloom.operators.joins import merge_keyed
 from statloom.operators.reshape import attribute_table, category_features
 from statloom.plans.housing.roll import DEMO_SALT, YEARS, cohort, homes
 from statloom.session import run_folder
@@ -141,7 +141,8 @@ def combined_details(
     spark: SparkSession, data_dir: str, years: Sequence[int], sources: Sequence[str] = tuple(SOURCES)
 ) -> DataFrame:
     """A row for each account and year that any of the sources knows; the other sources' columns are null."""
-    return full_join([SOURCES[name](spark, data_dir).where(F.col("yr").isin(*years)) for name in sources], ACCOUNT_YEAR)
+    tables = [SOURCES[name](spark, data_dir).where(F.col("yr").isin(*years)) for name in sources]
+    return merge_keyed(tables, ACCOUNT_YEAR)
 
 
 def published_details(

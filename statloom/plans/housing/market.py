@@ -13,7 +13,7 @@ from statloom.functions.numeric import finite, is_finite
 from statloom.functions.text import trim_to_null
 from statloom.operators.aggregates import derive_by, summarize
 from statloom.operators.joins import expand
-from statloom.operators.ordering import descending, equal_count_bins, quantiles, rank, row_number, top_k
+from statloom.operators.ordering import bin_of, descending, nested_row_numbers, quantiles, rank, top_k
 from statloom.operators.profile import approx_profile
 from statloom.operators.series import interpolate
 from statloom.plans.housing.roll import YEARS, homes
@@ -67,9 +67,10 @@ def neighborhood_top_values(spark: SparkSession, data_dir: str, places: int = 5)
 def value_rank_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Number all assessments from the highest down, overall and per year, and cut them into bins of equal size."""
     values = summarize(homes(spark, data_dir), ["acct", "yr"], assessed_val=F.max(finite("assessed_val")))
-    binned = equal_count_bins(values, [descending("assessed_val"), "acct", "yr"], bins, position="overall_position")
-    numbered = row_number(binned, ["overall_position"], ["yr"], "year_position")
-    return numbered.select(*values.columns, "overall_position", "year_position", "bin")
+    order = [descending("assessed_val"), "acct", "yr"]
+    numbered = nested_row_numbers(values, order, ["yr"], "overall_position", "year_position", size="n")
+    run = bin_of("overall_position", "n", bins).alias("bin")
+    return numbered.select(*values.columns, "overall_position", "year_position", run)
 
 
 def assessment_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
