@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ class UpsertTable:
     An upsert writes only its own batch, so it costs the same however large the table is, and reading picks the
     winners. Every ``snapshot_every`` batches the winners are written out whole, and readers start from there.
     Since the greatest row wins, the order of batches does not matter, and a replayed batch changes nothing.
+    Parts that this object wrote are removed two snapshots later, which leaves running readers one period to finish.
     """
 
     spark: SparkSession
@@ -27,6 +28,7 @@ class UpsertTable:
     schema: str
     key: tuple[str, ...]
     snapshot_every: int = 50
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch into the table."""
@@ -35,10 +37,18 @@ class UpsertTable:
         if batch_id and batch_id % self.snapshot_every == 0:
             rows, kind = rows.union(self._stored()), "snapshot"
         path = f"{self.path}/{batch_id:012d}-{kind}"
-        if not publish(self.spark, path, self._winners(rows).write.parquet, resume=True):
+        if publish(self.spark, path, self._winners(rows).write.parquet, resume=True):
+            self._written.append(path)
+            self._retire()
+        else:
             # A stateful stream commits its state only when its batch is computed, even if that is a replay.
             batch.write.format("noop").mode("append").save()
 
+    def _retire(self) -> None:
+        snapshots = [path for path in self._written if path.endswith("snapshot")]
+        while len(snapshots) > 1 and self._written[0] < snapshots[-2]:
+            files.discard(self.spark, self._written.pop(0))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._winners(self._stored())

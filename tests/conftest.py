@@ -8,6 +8,10 @@ from tests.awkward import write_awkward_copy
 from tests.support import Dataset
 
 
+def tables_root():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001 and sf0.01.")
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -40,7 +44,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small(spark):
     """The smallest tables, for tests of what a job writes and how it resumes."""
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Dataset(spark, Path(tables_root(), "sf0.001"))
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +60,7 @@ def data(request, spark):
     """Each set of tables that the jobs are checked on."""
     if request.param == "awkward":
         return request.getfixturevalue("awkward")
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"], request.param))
+    return Dataset(spark, Path(tables_root(), request.param))
 
 
 @pytest.fixture
