@@ -30,13 +30,41 @@ def polynomial(columns: Sequence[ColumnOrName], degree: int, interactions: bool
 
 def orthogonalize(train: DataFrame, terms: Sequence[Column]) -> list[Column]:
     """Combine terms so that they are centred and orthonormal on the training rows, keeping their nesting."""
+    return _mixed(terms, _orthonormal_mixing(train, terms))
+
+
+def _orthonormal_mixing(train: DataFrame, terms: Sequence[Column]) -> list[list[float]]:
     _, factor = triangular_factors(train, [F.lit(1.0), *terms], F.lit(0))[0]
     if len(factor) <= len(terms) or np.any(np.abs(np.diag(factor)) <= 1e-11 * np.linalg.norm(factor, axis=0)):
         raise ValueError("The terms are linearly dependent on these rows; use a lower degree.")
-    mixing = np.linalg.inv(factor * np.sign(np.diag(factor))[:, None]).tolist()
-    return [
-        mixing[0][j] + total(mixing[i][j] * terms[i - 1] for i in range(1, j + 1)) for j in range(1, len(terms) + 1)
-    ]
+    return np.linalg.inv(factor * np.sign(np.diag(factor))[:, None]).tolist()
+
+
+def _mixed(terms: Sequence[Column], mixing: Sequence[Sequence[float]]) -> list[Column]:
+    return [mixing[0][j] + total(mixing[i][j] * terms[i - 1] for i in range(1, j + 1)) for j in range(1, len(mixing))]
+
+
+@dataclass(frozen=True)
+class OrthogonalPolynomials:
+    """Polynomials in ``(x - center) / scale``; column d of ``mixing`` has the coefficients of the one of degree d."""
+
+    center: float
+    scale: float
+    mixing: list[list[float]]
+
+    def columns(self, x: ColumnOrName) -> list[Column]:
+        """The polynomials' values, from degree 1 up."""
+        return _mixed(polynomial([(as_column(x) - self.center) / self.scale], len(self.mixing) - 1), self.mixing)
+
+
+def fit_orthogonal_polynomials(train: DataFrame, x: str, degree: int) -> OrthogonalPolynomials:
+    """The polynomials that are orthonormal on the training rows, up to ``degree`` or as far as the values allow."""
+    degree = min(degree, train.select(x).distinct().limit(degree + 1).count() - 1)
+    if degree < 1:
+        return OrthogonalPolynomials(0.0, 1.0, [])
+    center, scale = train.agg(F.avg(x), F.stddev_pop(x)).collect()[0]
+    powers = polynomial([(F.col(x) - center) / scale], degree)
+    return OrthogonalPolynomials(center, scale, _orthonormal_mixing(train, powers))
 
 
 @dataclass(frozen=True)

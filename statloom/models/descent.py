@@ -27,6 +27,7 @@ from statloom.numerics.quadratic import pseudo_inverse, warn_unsettled
 
 # The automatic step is 1 / (STEP_MARGIN * the largest curvature), just short of where descent may stop falling.
 STEP_MARGIN = 1.03
+UPDATES_AT_ONCE = 20_000
 
 
 class Step(NamedTuple):
@@ -79,6 +80,34 @@ def descend(features: Features, rows: Moments, schedule: Schedule = Schedule())
     return _descend(features, measure, len(gram) - 1, schedule._replace(step=step))
 
 
+class Descent(NamedTuple):
+    """Where a descent ended."""
+
+    step: float
+    updates: int
+    converged: bool
+    coefficients: np.ndarray
+
+
+def descend_factor(factor: np.ndarray, tolerance: float, max_updates: int) -> Descent:
+    """Descend from zero, with the automatic step, on the sum of squares with the triangular factor of ``[X, y]``.
+
+    Along each singular vector the updates are a geometric series, so a long run is computed many updates at a time.
+    """
+    left, singular, right = np.linalg.svd(factor[:, :-1], full_matrices=False)
+    step = 1 / (STEP_MARGIN * singular[0] ** 2)
+    first, log_ratios = step * singular * (factor[:, -1] @ left), np.log1p(-step * singular**2)
+    b = np.zeros(right.shape[1])
+    for done in range(0, max_updates, UPDATES_AT_ONCE):
+        numbers = np.arange(done, min(done + UPDATES_AT_ONCE, max_updates))
+        updates = (first * np.exp(np.outer(numbers, log_ratios))) @ right
+        if len(small := np.flatnonzero(np.abs(updates).sum(axis=1) < tolerance)):
+            return Descent(step, done + small[0] + 1, True, b + updates[: small[0] + 1].sum(axis=0))
+        b += updates.sum(axis=0)
+    warn_unsettled("Gradient descent", max_updates)
+    return Descent(step, max_updates, False, b)
+
+
 def descend_by_passes(
     train: DataFrame, y: ColumnOrName, features: Features, loss: Loss, schedule: Schedule
 ) -> list[Step]:

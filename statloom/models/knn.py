@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.draws import key_hash
 from statloom.neighbors.exact import knn_join
-from statloom.numerics.arrow import Features
+from statloom.numerics.arrow import Features, batch_function
+from statloom.numerics.draws import resample_counts, uniforms
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import expand
+from statloom.operators.sets import bind_rows
+from statloom.session import checkpoint, keeps_only_result
 
 
 @dataclass(frozen=True)
 class KnnModel:
-    """Predicts the mean, or with ``vote`` the commonest, ``y`` of the ``k`` nearest training rows.
-
-    A radial kernel orders neighbours as Euclidean distance does. For another kernel's distance, take a column of its
-    ``KernelFeatures`` as the features.
-    """
+    """Predicts the mean, or with ``vote`` the commonest, ``y`` of the ``k`` nearest training rows."""
 
     train: DataFrame
     key: str
@@ -51,3 +56,91 @@ def knn_votes(neighbors: DataFrame, by: Sequence[str], label: str, sizes: Sequen
     counts = summarize(_within(neighbors, sizes), [*by, "n_neighbors", label], _against=-F.count("*").cast("int"))
     winner = F.min(F.struct("_against", label))
     return summarize(counts, [*by, "n_neighbors"], prediction=winner[label], votes=-winner["_against"])
+
+
+def kernel_neighbors(
+    queries: DataFrame,
+    base: DataFrame,
+    key: str,
+    features: Sequence[str],
+    k: int,
+    carry: Sequence[str] = (),
+    kernel: str = "polynomial",
+    degree: int = 2,
+    gamma: float = 0.5,
+) -> DataFrame:
+    """:func:`knn_join` under ``kernel_distance``, which is K(a, a) - 2 K(a, b) + K(b, b). The search is exact.
+
+    The "polynomial" kernel (a.b + 1) ** degree is a dot product of weighted monomials, and the "linear" kernel a.b and
+    the "radial" one exp(-gamma * |a - b| ** 2) order neighbours as plain distance does.
+    """
+    square = F.col("distance") ** 2
+    distances = {"linear": square, "polynomial": square, "radial": -2 * F.expm1(-gamma * square)}
+    if kernel not in distances:
+        raise ValueError(f"The kernel must be one of {list(distances)}.")
+    space = _weighted_monomials(features, degree) if kernel == "polynomial" else features
+    return knn_join(queries, base, key, space, k, carry=carry).withColumn("kernel_distance", distances[kernel])
+
+
+def _weighted_monomials(features: Sequence[str], degree: int) -> list[Column]:
+    terms = []
+    for factors in list(combinations_with_replacement([None, *features], degree))[1:]:
+        orders = math.factorial(degree) / math.prod(map(math.factorial, Counter(factors).values()))
+        terms.append(math.prod((F.col(name) for name in factors if name), start=F.lit(math.sqrt(orders))))
+    return terms
+
+
+@keeps_only_result
+def knn_bias_variance(
+    test: DataFrame,
+    train: DataFrame,
+    key: str,
+    y: str,
+    features: Features,
+    sizes: Sequence[int],
+    resamples: int,
+    seed: int,
+    reach: int | None = None,
+) -> DataFrame:
+    """``(key, n_neighbors, y, prediction, bias_sq, variance, mse)`` of kNN regression over bootstrap resamples.
+
+    One list of each row's ``reach`` nearest training rows serves all resamples, which only differ in how often each
+    counts. A row for which some resample has too few members among those asks again, twice as far.
+    """
+    rows, reach, finished = train.count(), reach or 2 * max(sizes) + 30, []
+    # The draws' keys pass through doubles, which hold 53 bits.
+    donors = train.withColumn("draw", F.shiftrightunsigned(key_hash(seed, key), 11))
+    returns = "complete boolean, prediction array<double>, variance array<double>, mse array<double>"
+    while True:
+        nearest = knn_join(test, donors, key, features, reach, carry=[y, "draw"])
+        hit = F.struct("neighbor_rank", F.col(f"neighbor_{y}").alias("y"), "neighbor_draw")
+        lists = summarize(nearest, [key, y], hits=F.sort_array(F.collect_list(hit)))
+        refit = batch_function(partial(_resampled_errors, sizes, resamples, reach >= rows), returns)
+        scored = checkpoint(lists.select(key, y, refit(y, F.col("hits.y"), F.col("hits.neighbor_draw")).alias("fits")))
+        finished.append(scored.where("fits.complete").select(key, y, "fits.*"))
+        if not (short := scored.where("not fits.complete")).count():
+            break
+        test, reach = test.join(short, key, "left_semi"), 2 * reach
+    per_size = F.arrays_zip(F.lit(list(sizes)).alias("n_neighbors"), "prediction", "variance", "mse")
+    parts = bind_rows(*finished).select(key, y, F.inline(per_size))
+    bias_sq = ((F.col("prediction") - F.col(y)) ** 2).alias("bias_sq")
+    return parts.select(key, "n_neighbors", y, "prediction", bias_sq, "variance", "mse")
+
+
+def _resampled_errors(
+    sizes: Sequence[int], resamples: int, has_all: bool, actual: np.ndarray, y: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """From rows of sorted neighbours: whether they sufficed, and the predictions' mean, variance and error per size."""
+    keys, places = np.unique(draws.astype(np.int64), return_inverse=True)
+    complete, predictions = np.ones(len(y), bool), np.empty((resamples, len(y), len(sizes)))
+    for resample in range(resamples):
+        counts = resample_counts(keys, resample)
+        if has_all and not counts.any():
+            counts[uniforms(keys, resample).argmax()] = 1
+        members = np.cumsum(counts[places], axis=1)
+        complete &= has_all | (members[:, -1] >= max(sizes))
+        for index, size in enumerate(sizes):
+            used = np.diff(np.minimum(members, size), prepend=0)
+            predictions[resample, :, index] = np.einsum("ij,ij->i", used, y) / np.clip(members[:, -1], 1, size)
+    errors = predictions - actual[:, None]
+    return complete, predictions.mean(axis=0), predictions.var(axis=0), (errors * errors).mean(axis=0)

@@ -15,6 +15,7 @@ from statloom.functions import ColumnOrName, as_column, total
 from statloom.functions.probability import cauchy_cdf, normal_cdf, sigmoid
 from statloom.functions.vectors import dot
 from statloom.numerics.arrow import Features, batch_function, vector
+from statloom.numerics.eigen import eigenpairs
 from statloom.numerics.moments import Moments, moments, moments_table, triangular_factors
 from statloom.numerics.quadratic import pseudo_inverse
 
@@ -127,6 +128,20 @@ def least_squares(
     return solve_least_squares(features, moments(train, with_response(features, y), weight), intercept)
 
 
+def component_regressions(features: Features, rows: Moments, floor: float = 1e-6) -> list[tuple[LinearModel, float]]:
+    """The fits on the first 0, 1, 2, ... principal components, each with their share of the features' variance.
+
+    Components whose variance is at most ``floor`` times that of the first are left out.
+    """
+    values, vectors = eigenpairs(rows.scatter[:-1, :-1])
+    kept = int(np.sum(values > floor * values[0]))
+    steps = vectors[:, :kept] * (rows.scatter[-1, :-1] @ vectors[:, :kept] / values[:kept])
+    return [
+        (through_means(features, rows, steps[:, :size].sum(axis=1)), values[:size].sum() / (values.sum() or 1))
+        for size in range(kept + 1)
+    ]
+
+
 def least_squares_by_group(
     train: DataFrame, responses: Sequence[str], features: Sequence[str], by: Sequence[str]
 ) -> DataFrame:

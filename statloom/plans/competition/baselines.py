@@ -21,7 +21,7 @@ def predict_county_means(spark: SparkSession, data_dir: str, rows: DataFrame) ->
     return model.transform(rows.join(counties, "school"))
 
 
-def _submit(predictions: DataFrame, folder: str) -> DataFrame:
+def submit(predictions: DataFrame, folder: str) -> DataFrame:
     """Write a submission file, and return its rows as read back."""
     lines = predictions.select("assessment_id", "prediction").toDF("ASSESSMENT_ID", SCORE.upper())
     write_csv(lines, f"{folder}/submission")
@@ -33,7 +33,7 @@ def state_mean_submission(spark: SparkSession, data_dir: str, output_dir: str |
     """Predict the overall training mean for every test assessment, and write the submission file."""
     test = scores(spark, data_dir, TEST_SPLITS)
     predictions = mean_model(scores(spark, data_dir, ["train"]), SCORE).transform(test)
-    written = _submit(predictions, output_dir or run_folder(spark, "state_mean_submission"))
+    written = submit(predictions, output_dir or run_folder(spark, "state_mean_submission"))
     if (lines := written.count()) != (expected := test.count()):
         raise RuntimeError(f"The submission has {lines} rows, but the test set has {expected}.")
     return written
@@ -43,7 +43,7 @@ def county_mean_submission(spark: SparkSession, data_dir: str, output_dir: str |
     """Predict each test assessment by its county, subgroup and exam, write the file, and report rows left out."""
     folder = output_dir or run_folder(spark, "county_mean_submission")
     test = scores(spark, data_dir, TEST_SPLITS)
-    written = _submit(predict_county_means(spark, data_dir, test), folder)
+    written = submit(predict_county_means(spark, data_dir, test), folder)
     lines, expected = written.count(), test.count()
     report(spark, folder, "coverage", {"test_rows": expected, "written_rows": lines, "shortfall": expected - lines})
     return written

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.evaluation.regression import largest_gap, mean_squared_error, prediction_ranges, relative_score
-from statloom.functions.dates import format_date, format_datetime
+from statloom.functions.dates import combine_date_time, format_date, format_datetime
 from statloom.functions.numeric import finite
 from statloom.functions.text import extract, template
 from statloom.operators.aggregates import collapse, derive_by, summarize
@@ -95,6 +95,20 @@ def upload_calendar(spark: SparkSession, data_dir: str, deadline: str = DEADLINE
     )
 
 
+def daily_standings(
+    spark: SparkSession, data_dir: str, closing_time: str = "11:55pm", deadline: str = DEADLINE
+) -> DataFrame:
+    """Replay the competition: rank the teams by their best public score at the closing time of each day with uploads."""
+    uploads = _reviewed(spark, data_dir, deadline)
+    closing = combine_date_time(F.col("submitted_at").cast("date"), F.lit(closing_time))
+    unreadable = F.raise_error(f"{closing_time!r} is no clock time such as '23:55' or '11:55pm'.")
+    calendar = summarize(uploads, closings=F.collect_set(F.coalesce(closing, unreadable)))
+    counting = attach(uploads.where("status = 'accepted' and public_mse is not null"), calendar, ())
+    standing = counting.withColumn("closes_at", F.explode("closings")).where("submitted_at <= closes_at")
+    teams = summarize(standing, ["closes_at", "team_id"], n_uploads=F.count("*"), public_mse=F.min("public_mse"))
+    return rank(checkpoint(teams), "public_mse", ["closes_at"]).withColumn("place", F.col("place").cast("int"))
+
+
 def leaderboard_grades(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deadline: str = DEADLINE
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on an appraisal office's yearly records: from raw archives to a released data set, and models of value."""
 
 from statloom.plans.housing.details import building_details, exterior_areas, room_counts, structure_attributes
+from statloom.plans.housing.disclosure import pseudonym_mapping_release
 from statloom.plans.housing.forecast import assessment_forecast
 from statloom.plans.housing.history import assessment_history
 from statloom.plans.housing.market import (
@@ -18,6 +19,7 @@ from statloom.plans.housing.valuation import (
     best_split,
     minibatch_descent,
     ols_by_neighborhood,
+    percent_error_descent,
     percent_error_regression,
     piecewise_linear,
     probit_cauchit_models,
@@ -41,11 +43,13 @@ __all__ = [
     "neighborhood_relative_values",
     "neighborhood_top_values",
     "ols_by_neighborhood",
+    "percent_error_descent",
     "percent_error_regression",
     "piecewise_linear",
     "probit_cauchit_models",
     "property_release_run",
     "protest_logistic",
+    "pseudonym_mapping_release",
     "robust_regression",
     "room_counts",
     "structure_attributes",

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.models.descent import descend_in_batches
+from statloom.models.descent import descend_factor, descend_in_batches
 from statloom.models.glm import Glm, GlmFit, fit_glms, fit_robust
-from statloom.models.linear import has_percent_error, least_squares_by_group, percent_error_fits
+from statloom.models.linear import has_percent_error, least_squares_by_group, percent_error_fits, solve_triangular_factor
 from statloom.models.local import piecewise_lines
 from statloom.models.trees import best_splits
 from statloom.numerics import losses
+from statloom.numerics.moments import triangular_factors
 from statloom.operators.aggregates import summarize
 from statloom.operators.columns import keep_finite
 from statloom.plans import DEFAULT_SEED
@@ -59,6 +60,25 @@ def percent_error_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(rows, ["yr"], n=F.count_if(kept), n_rejected=F.count_if(~kept)).join(estimates, "yr", "left")
 
 
+def percent_error_descent(
+    spark: SparkSession, data_dir: str, tolerance: float = 1e-6, max_updates: int = 1_000_000
+) -> DataFrame:
+    """Minimise each year's squared percent error by gradient descent, and measure its distance from the exact fit."""
+    x, y = F.col("bld_ar") / 1000, F.col(VALUE) / 100_000
+    rows = keep_finite(homes(spark, data_dir), ["bld_ar", VALUE]).where(has_percent_error(y))
+    determined = {year for year, areas in rows.groupBy("yr").agg(F.count_distinct(x)).collect() if areas >= 3}
+    results = []
+    for year, (n, factor) in triangular_factors(rows, [1 / y, x / y, x * x / y, F.lit(1.0)], "yr").items():
+        if year in determined:
+            *course, b = descend_factor(factor, tolerance, max_updates)
+            residuals = factor[:, :-1] @ b - factor[:, -1]
+            gap = abs(b - solve_triangular_factor(factor, len(b))[0]).max()
+            results.append((year, n, *course, *b, residuals @ residuals / n, gap))
+    schema = """yr int, n bigint, step_size double, n_updates int, converged boolean,
+                b0 double, b1 double, b2 double, mspe double, exact_gap double"""
+    return literal_table(spark, results, schema)
+
+
 def minibatch_descent(
     spark: SparkSession, data_dir: str, epochs: int = 5, batches: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:

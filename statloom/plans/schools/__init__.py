@@ -1,5 +1,6 @@
 """Jobs on schools and their exam scores: loading, exploring, modelling and grouping."""
 
+from statloom.plans.schools.bases import orthogonal_polynomial_features, principal_component_regression
 from statloom.plans.schools.classification import (
     gaussian_classifiers,
     linear_svm,
@@ -15,6 +16,7 @@ from statloom.plans.schools.curves import (
     partial_effects,
     spline_regression,
 )
+from statloom.plans.schools.district_types import kernel_knn_classifier, out_of_bag_vote, school_record_likelihoods
 from statloom.plans.schools.ensembles import (
     bagging_out_of_bag,
     bias_variance_resampled,
@@ -36,6 +38,7 @@ from statloom.plans.schools.exploration import (
 )
 from statloom.plans.schools.geography import (
     density_clusters,
+    knn_bias_variance,
     knn_decision_surface,
     knn_error_curve,
     knn_regression,
@@ -88,9 +91,11 @@ __all__ = [
     "gaussian_mixture",
     "gradient_descent_trace",
     "group_lasso",
+    "kernel_knn_classifier",
     "kernel_ridge",
     "kmeans_elbow",
     "kmedoids",
+    "knn_bias_variance",
     "knn_decision_surface",
     "knn_error_curve",
     "knn_regression",
@@ -104,6 +109,8 @@ __all__ = [
     "nonlinear_classifiers",
     "ols_diagnostics",
     "ols_wls_coefficients",
+    "orthogonal_polynomial_features",
+    "out_of_bag_vote",
     "partial_effects",
     "pca_impute",
     "permutation_importance",
@@ -111,10 +118,12 @@ __all__ = [
     "poisson_clusters",
     "poisson_gamma_models",
     "polynomial_degree_curve",
+    "principal_component_regression",
     "regression_tree",
     "ridge_validation_curve",
     "school_pca",
     "school_profile",
+    "school_record_likelihoods",
     "schools_within_radius",
     "score_group_summary",
     "score_histogram",

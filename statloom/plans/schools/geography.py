@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from statloom.clustering import density
 from statloom.evaluation.tuning import Trial, trial_table
-from statloom.functions.draws import md5_number
-from statloom.functions.numeric import finite
-from statloom.models.knn import knn_means, knn_votes
+from statloom.functions.numeric import finite, is_finite
+from statloom.models import knn
 from statloom.neighbors.exact import knn_join, radius_join
 from statloom.neighbors.graphs import connected_components
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import expand
 from statloom.operators.sets import bind_rows
-from statloom.plans.schools.inputs import POSITION, schools
+from statloom.plans import DEFAULT_SEED
+from statloom.plans.schools.inputs import POSITION, is_held_out, schools
 from statloom.sources.tables import grid
 
 
@@ -43,16 +43,26 @@ def knn_regression(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1
     donors = placed.where("actual is not null")
     asking = placed.select("school", *POSITION)
     nearest = knn_join(asking, donors, "school", POSITION, max(sizes), exclude_self=True, carry=["actual"])
-    means = knn_means(nearest, ["school"], "neighbor_actual", sizes)
+    means = knn.knn_means(nearest, ["school"], "neighbor_actual", sizes)
     return expand(placed.select("school", "actual"), n_neighbors=sizes).join(means, ["school", "n_neighbors"], "left")
 
 
+def knn_bias_variance(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1, 5, 10), resamples: int = 500, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split the error of predicting a school's free-lunch share from its neighbours into squared bias and variance."""
+    rows = _placed(spark, data_dir, "percent_free_lunch").toDF("school", *POSITION, "actual").where(is_finite("actual"))
+    test, donors = rows.where(is_held_out()), rows.where(~is_held_out())
+    parts = knn.knn_bias_variance(test, donors, "school", "actual", POSITION, sizes, resamples, seed)
+    return parts.withColumnRenamed("prediction", "mean_prediction")
+
+
 def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20) -> DataFrame:
     """Classify district types from the nearest training schools, and compare errors by number of neighbours.
 
     A quarter of the schools, chosen by MD5, are for testing. A training school is its own first neighbour.
     """
-    placed = _placed(spark, data_dir, "district_type").dropna().withColumn("trains", md5_number("school") >= 2**30)
+    placed = _placed(spark, data_dir, "district_type").dropna().withColumn("trains", ~is_held_out())
     training = placed.where("trains")
     others = knn_join(placed, training, "school", POSITION, max_neighbors, exclude_self=True, carry=["district_type"])
     voters = bind_rows(
@@ -60,7 +70,7 @@ def knn_error_curve(spark: SparkSession, data_dir: str, max_neighbors: int = 20)
         training.selectExpr("*", "1 as neighbor_rank", "district_type as neighbor_district_type"),
     )
     sizes = range(1, max_neighbors + 1)
-    votes = knn_votes(voters, ["school", "district_type", "trains"], "neighbor_district_type", sizes)
+    votes = knn.knn_votes(voters, ["school", "district_type", "trains"], "neighbor_district_type", sizes)
     wrong = F.expr("double(prediction != district_type)")
     errors = {row[:2]: row.error for row in summarize(votes, ["n_neighbors", "trains"], error=F.avg(wrong)).collect()}
     trials = [Trial(k, None, errors.get((k, True), math.nan), errors.get((k, False), math.nan)) for k in sizes]
@@ -80,7 +90,7 @@ def knn_decision_surface(spark: SparkSession, data_dir: str, neighbors: int = 3,
         }
     )
     voters = knn_join(points.dropna(), placed, "school", POSITION, neighbors, carry=["district_type"], query_key="spot")
-    votes = knn_votes(voters, ["spot", "x_index", "y_index", *POSITION], "neighbor_district_type", [neighbors])
+    votes = knn.knn_votes(voters, ["spot", "x_index", "y_index", *POSITION], "neighbor_district_type", [neighbors])
     return votes.selectExpr(
         "x_index", "y_index", "map_x as grid_x", "map_y as grid_y", "prediction as predicted", "votes"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions import ColumnOrName, as_column
+from statloom.functions.draws import md5_number
 from statloom.functions.numeric import is_finite
 from statloom.operators.columns import keep_finite
 from statloom.sources.tables import read_table
@@ -27,6 +28,16 @@ def passes(score: ColumnOrName = SCORE) -> Column:
     return as_column(score) >= PASS_MARK
 
 
+def is_held_out() -> Column:
+    """Whether a school is in the quarter that is kept for testing, which any tool can tell from the MD5 of its id."""
+    return md5_number("school") < 2**30
+
+
+def numeric_covariates(covariates: DataFrame) -> list[str]:
+    """The columns that measure something; the position on the map does not."""
+    return [name for name, kind in covariates.dtypes if kind != "string" and name not in POSITION]
+
+
 def scores(spark: SparkSession, data_dir: str, splits: Sequence[str] = ()) -> DataFrame:
     """The assessments of these splits, by default of all."""
     table = read_table(spark, data_dir, "school_scores")
