@@ -52,9 +52,14 @@ class Template:
     def turns(self, formatted: Column) -> Column:
         """A formatted conversation read back as an array of ``(role, text)``."""
         start, middle, end = map(re.escape, (self.turn_start, self.role_end, self.turn_end))
-        roles, texts = (F.regexp_extract_all(formatted, F.lit(f"(?s){start}(.*?){middle}(.*?){end}"), i) for i in (1, 2))
+        roles, texts = (
+            F.regexp_extract_all(formatted, F.lit(f"(?s){start}(.*?){middle}(.*?){end}"), i) for i in (1, 2)
+        )
         return F.zip_with(
-            roles, texts, lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            roles,
+            texts,
+            lambda role,
+            text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text")),
         )
 
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
@@ -86,6 +91,8 @@ def format_conversations(
     placed = turns.withColumn("end", F.sum(F.length(piece)).over(so_far) - len(template.turn_end))
     span = F.when(F.col("role") == learned_role, F.struct((F.col("end") - F.length("text")).alias("start"), "end"))
     return placed.groupBy(*BRANCH, "branch", "branch_score").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", piece.alias("piece"))))["piece"], "").alias("text"),
+        F.array_join(
+            F.sort_array(F.collect_list(F.struct("position", piece.alias("piece"))))["piece"], ""
+        ).alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

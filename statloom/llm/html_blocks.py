@@ -12,7 +12,9 @@ import numpy as np
 
 # HTML elements by what they mean for the text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SELF_CLOSING = frozenset("dd dt li td th".split())
 MARGINS = frozenset("aside dialog footer form header menu nav".split())
@@ -36,6 +38,7 @@ ARTICLE_NAMES = frozenset("article articlebody content entry main post story".sp
 QUALIFIED_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 # Python refuses to convert thousands of digits; a reference of that many names no character anyway.
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
 
 PLAIN, ARTICLE, ARTICLE_HEADER, MARGIN = "plain", "article", "article header", "margin"
 FEATURES = (
@@ -144,11 +147,12 @@ def _zone(outer: str, tag: str, attributes: dict[str, str | None]) -> str:
 def text_blocks(html: str) -> list[Block]:
     """All visible blocks in page order, with character references decoded and white space made single spaces.
 
-    One ``<br>`` is white space, and two in a row end a block.
+    One ``<br>`` is white space, and two in a row end a block. A tag that the page breaks off in is no text.
     """
     flattener = _Flattener()
     flattener.feed(ENDLESS_REFERENCE.sub("�", html))
-    flattener.close()
+    if not OPEN_MARKUP.match(flattener.rawdata):
+        flattener.close()
     flattener.flush()
     return flattener.blocks
 

@@ -71,11 +71,13 @@ PAGES = {
 def labelled_rows() -> Iterator[tuple]:
     """The features and the label of every block.
 
-    Each page also comes without its markup, as many real ones do, and quoted whole in a margin, as in a preview or a
-    long comment, where nothing of it is main text.
+    Each page also comes without its markup, as many real ones do. And it comes quoted whole, like a preview or a long
+    comment, in a margin and next to another article, where nothing of it is main text.
     """
     for sections in PAGES.values():
-        blocks, labels = zip(*(entry for section in sections for entry in section))
-        for zone in (None, PLAIN, MARGIN):
-            features = block_features([block._replace(zone=zone or block.zone) for block in blocks])
-            yield from ((*row, label and zone != MARGIN) for row, label in zip(features.tolist(), labels))
+        page = [entry for section in sections for entry in section]
+        bare = [(block._replace(zone=PLAIN), label) for block, label in page]
+        quoted = [[(block._replace(zone=zone), False) for block, _ in page] + _prose(30) for zone in (MARGIN, PLAIN)]
+        for variant in (page, bare, *quoted):
+            blocks, labels = zip(*variant)
+            yield from ((*row, label) for row, label in zip(block_features(blocks).tolist(), labels))

@@ -73,7 +73,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = Non
         kept = [[block.text for block in compress(*page)] for page in zip(blocks, verdicts)]
         return part["page_id"], part["url"], list(map("\n\n".join, kept)), counts, list(map(len, kept))
 
-    return map_parts(_typed(pages), "html", extract, "page_id long, url string, text string, n_blocks long, n_kept long")
+    return map_parts(
+        _typed(pages), "html", extract, "page_id long, url string, text string, n_blocks long, n_kept long"
+    )
 
 
 def _typed(pages: DataFrame) -> DataFrame:

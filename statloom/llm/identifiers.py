@@ -55,7 +55,9 @@ def _phone(found: str) -> str | None:
 DIGIT = re.compile("[0-9]")
 DETECTORS = (
     # The domain is optional so that a run without one is passed over at once, and not retried from each letter.
-    Detector("email", re.compile("@"), re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), _email),
+    Detector(
+        "email", re.compile("@"), re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), _email
+    ),
     Detector("ip", re.compile(r"\.[0-9]"), re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _ip),
     Detector("card", DIGIT, re.compile(r"[0-9](?:[ -]?[0-9])++"), _card),
     Detector("phone", re.compile(r"\+"), re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _phone),

@@ -31,7 +31,9 @@ def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8
+) -> DataFrame:
     """Name each document's group of near copies, and keep the first of every group."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words, threshold)
 

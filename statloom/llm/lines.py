@@ -145,7 +145,9 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
             F.split("text", "\n"),
             lambda lines: F.transform("places", lambda at: F.struct(at["node"], lines[at["line"]])),
         )
-        return map_parts(wanted.select(F.inline(found)).toDF("node", "text"), "text", word_hashes, "node long, item binary")
+        return map_parts(
+            wanted.select(F.inline(found)).toDF("node", "text"), "text", word_hashes, "node long, item binary"
+        )
 
     schema = "doc_id long, line int, node long, words int, buckets binary"
     occurrences = SaltedGroups(checkpoint(map_parts(docs, "text", fingerprint, schema)), ["node"], ["doc_id", "line"])
@@ -158,6 +160,8 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
     repeated = variants.join(groups, "node", "left").where("copies > 1 or component is not null")
     named = repeated.selectExpr("node", "first", "_salts as salts", "ifnull(component, node) as component")
     families = SaltedGroups(checkpoint(named), ["component"], ["node"])
-    verdicts = families.join(families.summary(survivor=F.min("first"))).selectExpr("node", "survivor", "salts as _salts")
+    verdicts = families.join(families.summary(survivor=F.min("first"))).selectExpr(
+        "node", "survivor", "salts as _salts"
+    )
     removed = occurrences.join(verdicts).where(place != F.col("survivor"))
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))

@@ -120,7 +120,9 @@ def _open_contests(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     The largest group in a bucket is its host and the other items are its guests. Guests meet each other per bucket.
     They meet the host per group, so that a huge group is shipped once and not once for each of its buckets.
     """
-    labelled = crowded.drop("pivot").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = crowded.drop("pivot").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
     buckets = SaltedGroups(labelled, ["bucket"], ["node"])
     mixed = buckets.summary(
         host=F.max(F.struct("component_size", "component"))["component"],

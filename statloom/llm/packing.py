@@ -108,7 +108,9 @@ def pack_documents(
     totals = np.array([sizes.get(queue, 0) for queue in range(len(sources) + 1)])
     schedule = RoundRobin.for_shares(totals, list(proportions.values()), window)
     dtype = encoder.dtype
-    return map_parts(with_corpus_starts(encoded), "ids", lambda part: _pieces(part, dtype, schedule, window), PIECE_SCHEMA)
+    return map_parts(
+        with_corpus_starts(encoded), "ids", lambda part: _pieces(part, dtype, schedule, window), PIECE_SCHEMA
+    )
 
 
 def _pieces(part: pa.RecordBatch, dtype: np.dtype, schedule: RoundRobin, window: int) -> tuple:
@@ -128,7 +130,7 @@ def _pieces(part: pa.RecordBatch, dtype: np.dtype, schedule: RoundRobin, window:
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """``(sequence_id, n_tokens, boundaries, ids)``: the pieces joined and padded, with the offset at which each begins."""
+    """``(sequence_id, n_tokens, boundaries, ids)``: the pieces joined and padded, and their offsets."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))

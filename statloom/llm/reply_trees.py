@@ -43,7 +43,9 @@ def leaf_paths(links: DataFrame) -> DataFrame:
     and extends all paths by it, so a depth of d takes log2(d) joins and no tree has to fit in a task. A path ends at a
     null parent, or one step after a parent that does not exist. Leaves below a cycle have no root and no path.
     """
-    jumps = links.where("parent_id is not null").selectExpr("tree_id", "message_id as origin", "parent_id as message_id")
+    jumps = links.where("parent_id is not null").selectExpr(
+        "tree_id", "message_id as origin", "parent_id as message_id"
+    )
     leaves = anti_join(links, jumps, MESSAGE)
     paths = [checkpoint(leaves.selectExpr("tree_id", "message_id as origin", "message_id", "0L as distance"))]
     reach, remaining, before = 1, jumps.count(), None
@@ -52,7 +54,9 @@ def leaf_paths(links: DataFrame) -> DataFrame:
         walkers = reduce(DataFrame.union, paths, jumps.withColumn("distance", F.lit(None).cast("long")))
         steps = jumps.selectExpr("tree_id", "origin as message_id", "message_id as ancestor")
         moved = inner_join(walkers, steps, MESSAGE)
-        moved = checkpoint(moved.selectExpr("tree_id", "origin", "ancestor as message_id", f"distance + {reach} as distance"))
+        moved = checkpoint(
+            moved.selectExpr("tree_id", "origin", "ancestor as message_id", f"distance + {reach} as distance")
+        )
         paths.append(moved.where("distance is not null"))
         jumps = moved.where("distance is null").drop("distance")
         reach, remaining, before = 2 * reach, jumps.count(), remaining

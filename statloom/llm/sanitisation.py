@@ -106,7 +106,9 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
         return clean["doc_id"], [[]] * len(clean), clean["text"]
 
     affected = join_by_id(mentions.select("doc_id", "text"), risky, "left")
-    return map_parts(affected, "text", mask, SANITISED_SCHEMA).union(map_parts(docs, "text", pass_clean, SANITISED_SCHEMA))
+    return map_parts(affected, "text", mask, SANITISED_SCHEMA).union(
+        map_parts(docs, "text", pass_clean, SANITISED_SCHEMA)
+    )
 
 
 def _mentions(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -172,7 +174,9 @@ def _contexts(text: str, policy: PrivacyPolicy) -> list[tuple[str, list[str]]]:
     nearby: dict[str, set[str]] = {}
     for span, entity in identifiers.items():
         at = bisect_left(words, (span.start,))
-        nearby.setdefault(entity, set()).update(text[start:end] for start, end in words[max(at - reach, 0) : at + reach])
+        nearby.setdefault(entity, set()).update(
+            text[start:end] for start, end in words[max(at - reach, 0) : at + reach]
+        )
     lineages = _lineages(set().union(*nearby.values()), policy)
     return [(entity, sorted({term for word in near for term in lineages[word]})) for entity, near in nearby.items()]
 

@@ -37,7 +37,8 @@ with split as (
     select distinct doc_id, i from (select doc_id, unnest(range(i, i + 50)) as i from repeated)
 ), kept as (
     select doc_id, count(*) as n, string_agg(word, ' ' order by i) as text
-    from (select doc_id, unnest(range(1, len(w) + 1)) as i, unnest(w) as word from split) anti join covered using (doc_id, i)
+    from (select doc_id, unnest(range(1, len(w) + 1)) as i, unnest(w) as word from split)
+    anti join covered using (doc_id, i)
     group by doc_id
 )
 select doc_id, len(w) as n_words, len(w) - coalesce(n, 0) as n_removed, sha256(coalesce(text, '')) as kept_sha256

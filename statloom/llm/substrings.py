@@ -52,7 +52,9 @@ def _repeats(docs: DataFrame, width: int, group_size: int) -> DataFrame:
     if width < 1 or group_size < 1:
         raise ValueError("A repeat needs a word, and a group a suffix.")
     schema = "doc_id long, n_words int, digest binary, anchors array<struct<anchor: long, first: int, last: int>>"
-    surveyed = checkpoint(map_parts(docs, "text", lambda part: _anchors(part, width), schema).where("size(anchors) > 0"))
+    surveyed = checkpoint(
+        map_parts(docs, "text", lambda part: _anchors(part, width), schema).where("size(anchors) > 0")
+    )
     equal = SaltedGroups(surveyed, ["digest"], ["doc_id"])
     originals = checkpoint(equal.summary(source_id=F.min("doc_id"), runs=F.first("anchors")))
     later = equal.join(originals).where("doc_id > source_id")
@@ -60,7 +62,9 @@ def _repeats(docs: DataFrame, width: int, group_size: int) -> DataFrame:
 
     anchors = SaltedGroups(originals.selectExpr("source_id as doc_id", "inline(runs)"), ["anchor"], ["doc_id"])
     shared = anchors.join(anchors.summary(shared=F.min("doc_id") < F.max("doc_id")).where("shared"))
-    runs = checkpoint(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
+    runs = checkpoint(
+        shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    )
     release(surveyed, originals)
     schema = "doc_id long, start int, suffixes int, words binary"
     passages = checkpoint(map_parts(join_by_id(docs, runs), "text", lambda part: _passages(part, width), schema))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statloom.llm.batches import Words, in_parts, offsets_of
+from statloom.llm.batches import Words, in_parts
 from statloom.sources.tables import literal_table
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -57,7 +57,9 @@ class Encoder:
         ids, offsets = local["memo"].encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def encode_slice(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def encode_slice(self, batches: Iterable[pa.RecordBatch]) -> Iterator[
+        tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+    ]:
         """For each part of a task's rows: the rows, their ids and their offsets.
 
         In the rows, ``text`` gives way to ``n_tokens`` and ``start``, the number of ids before the row in this task.
@@ -175,5 +177,7 @@ def with_corpus_starts(encoded: DataFrame) -> DataFrame:
     The slices' totals are one row per task, so they are summed up here and broadcast.
     """
     totals = dict(sorted(encoded.groupBy("slice").agg(F.sum("n_tokens")).collect()))
-    bases = literal_table(encoded.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "slice int, base long")
+    bases = literal_table(
+        encoded.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "slice int, base long"
+    )
     return encoded.join(F.broadcast(bases), "slice").withColumn("start", F.expr("base + start")).drop("slice", "base")

@@ -14,6 +14,7 @@ from tests.support import table
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
+ROLES = ["user", "assistant"]
 CHATML = Template("<|im_start|>", "<|im_sep|>", "<|im_end|>\n", ("<|im_start|>", "<|im_sep|>", "<|im_end|>"))
 
 
@@ -36,7 +37,7 @@ def test_best_branches_equal_a_walk_up_from_every_leaf(spark):
     parents |= {3: [None] + [0] * 200, 4: [99, 0, 1], 5: [1, 0, 1, None, 3, 5]}
     scores = [None, float("nan"), 0.0, 1.0, 2.5, -1.0]
     trees = {
-        tree: [(tree, i, up, dice.choice(["user", "assistant"]), f"é𝄞 {i}", dice.choice(scores)) for i, up in enumerate(ups)]
+        tree: [(tree, i, up, dice.choice(ROLES), f"é𝄞 {i}", dice.choice(scores)) for i, up in enumerate(ups)]
         for tree, ups in parents.items()
     }
     rows = [row for tree in trees.values() for row in tree]
@@ -58,16 +59,17 @@ def test_escaping_removes_every_control_string_and_can_be_undone(spark, template
     fragments = [*template.controls, *(control[1:] for control in template.controls), *"<[\\\\$ \n"]
     texts = ["".join(dice.choices(fragments, k=dice.randrange(9))) for _ in range(3000)]
     escaped = template.escape(F.col("text"))
-    rows = table(spark, "text string", *zip(["a[i] < b \\n", *texts])).select("text", escaped, template.unescape(escaped))
+    rows = table(spark, "text string", *zip(["a[i] < b \\n", *texts])).select(
+        "text", escaped, template.unescape(escaped)
+    )
     ordinary, *others = rows.collect()
     assert ordinary[0] == ordinary[1]
     assert all(back == text and not any(c in safe for c in template.controls) for text, safe, back in others)
 
 
 def test_a_log_of_turns_survives_the_round_trip(spark):
-    roles = ["user", "assistant"]
     conversations = {
-        1: [(turn, roles[turn % 2], f"𝄞 {turn}\r\n" * (turn % 40)) for turn in range(300)],
+        1: [(turn, ROLES[turn % 2], f"𝄞 {turn}\r\n" * (turn % 40)) for turn in range(300)],
         2: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "<\\/s><"), (2, "assistant", "\\/s>")],
         3: [(5, "assistant", "a"), (5, "assistant", "a"), (5, "user", None), (9, None, "b"), (None, "</s>", "")],
         4: [(0, "assistant", "long 𝄞" * 200_000)],

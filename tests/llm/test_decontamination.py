@@ -7,7 +7,10 @@ from statloom.llm import decontamination
 from tests.llm.support import by_id, cluttered, documents, prose, without_python
 from tests.support import table
 
-ITEMS = [(2, prose(1, 40)), (10, prose(1, 15)), (10, prose(1, 15)), (3, "Who's É_2?"), (4, None), (5, "?!"), (None, "orphan")]
+ITEMS = [
+    (2, prose(1, 40)), (10, prose(1, 15)), (10, prose(1, 15)),
+    (3, "Who's É_2?"), (4, None), (5, "?!"), (None, "orphan")
+]
 TEXTS = [
     f"{prose(2, 30)} {prose(1, 40).upper().replace(' ', ', ')} {prose(3, 5)}",
     prose(1, 12),
@@ -66,7 +69,9 @@ def test_documents_or_spans_are_removed_and_all_else_stays(spark, benchmark):
     assert kept.dtypes == cut.dtypes == docs.dtypes
     assert {i: row["text"] for i, row in by_id(kept).items()} == {i: TEXTS[i] for i in (1, 3, 6, 7, 8)}
     texts = {i: row["text"] for i, row in by_id(cut).items()}
-    assert [texts[i] for i in (0, 1, 4, 5, 6)] == [f"{prose(2, 30)} {prose(3, 5)}", TEXTS[1], "(and who-s é 2", "", None]
+    assert [texts[i] for i in (0, 1, 4, 5, 6)] == [
+        f"{prose(2, 30)} {prose(3, 5)}", TEXTS[1], "(and who-s é 2", "", None
+    ]
 
 
 def test_empty_tables(spark, benchmark):

@@ -73,7 +73,9 @@ def test_the_default_tree_reads_unseen_pages_without_markup(classifier):
 def test_the_default_tree_keeps_all_prose_of_an_article_and_nothing_around_it(classifier):
     dice = random.Random(0)
     sizes = [dice.choice([1, 2, 5, 12, 40, 500]) for _ in range(5000)]
-    blocks = [Block(dice.choice([ARTICLE, PLAIN, MARGIN]), n, dice.choice([0, n // 3, n]), dice.random() < 0.2) for n in sizes]
+    blocks = [
+        Block(dice.choice([ARTICLE, PLAIN, MARGIN]), n, dice.choice([0, n // 3, n]), dice.random() < 0.2) for n in sizes
+    ]
     for block, kept in zip(blocks, classifier.is_main(block_features(blocks))):
         assert kept == (block.zone == ARTICLE) or (block.zone == ARTICLE and block.linked_words == block.words)
 

@@ -60,7 +60,9 @@ def test_removal_equals_brute_force(spark):
     notice, template = invent(1, 30), invent(2, 20)
     texts = [f"{prose(10 + i, 15)}\n{edited(notice, i, i % 3)}\n\n{edited(template, i, 1 + i % 6)}" for i in range(60)]
     texts += [None, "", "\n\n", "---\n---", "Home\nHOME!\nhome page\r", "Éa, b\néa b", " ".join(reversed(notice))]
-    found = {(i, n): normalised(line) for i, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))}
+    found = {
+        (i, n): normalised(line) for i, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))
+    }
     variants = sorted(set(found.values()) - {()})
     blocks = dict(zip(variants, telling_blocks([" ".join(words) for words in variants])))
     candidates = [(a, b) for a, b in combinations(variants, 2) if blocks[a] & blocks[b]]

@@ -33,7 +33,10 @@ def measured(text):
 
 def test_measurements_equal_brute_force_row_by_row(spark):
     dice = random.Random(0)
-    texts = ["".join(dice.choices(["a ", "b ", "𝄞\n", "<\u00a0>"], [9, 5, 1, 1], k=dice.randrange(150))) for _ in range(80)]
+    texts = [
+        "".join(dice.choices(["a ", "b ", "𝄞\n", "<\u00a0>"], [9, 5, 1, 1], k=dice.randrange(150)))
+        for _ in range(80)
+    ]
     texts += [None, "", " \v\f\r\n", "x\n \n \nx\nx \nx\r", "a " * 8, "a " * 9, f"{prose(1, 100_000)} {prose(1, 500)}"]
     docs = documents(spark, texts)
     with without_python(spark):
@@ -47,7 +50,9 @@ def test_each_rule_sets_its_own_bit_and_policies_differ(spark):
     ledger = quality.quality_ledger(docs)
     assert [row.failed_bits for row in ledger.collect()] == [*(1 << rule.bit for rule in quality.RULES), 0]
     for policy, first_kept in zip(quality.POLICIES, (2, 7, 8)):
-        assert [row.kept for row in quality.apply_policy(ledger, policy).collect()] == [i >= first_kept for i in range(9)]
+        assert [row.kept for row in quality.apply_policy(ledger, policy).collect()] == [
+            i >= first_kept for i in range(9)
+        ]
 
 
 def test_filter_keeps_all_columns_and_measures_once_without_a_shuffle(spark):
@@ -68,7 +73,9 @@ def test_ablations_equal_applying_each_reduced_policy(spark):
             others = [other.bit for other in policy.rules if other != rule]
             without = [n for bits, n in rows if not any(bits >> bit & 1 for bit in others)]
             failed = sum(bits >> rule.bit & 1 for bits, _ in rows)
-            expected.append((policy.version, rule.name, len(kept), failed, len(without) - len(kept), sum(without) - sum(kept)))
+            expected.append(
+                (policy.version, rule.name, len(kept), failed, len(without) - len(kept), sum(without) - sum(kept))
+            )
     assert_same_rows(quality.ablations(table(spark, "failed_bits long, n_words long", *rows)), expected)
 
 

@@ -12,7 +12,9 @@ from tests.support import table
 def kept_words(texts, width):
     first = {}
     for doc_id, words in enumerate(map(split_words, texts)):
-        starts = [i for i in range(len(words) - width + 1) if first.setdefault(tuple(words[i : i + width]), doc_id) < doc_id]
+        starts = [
+            i for i in range(len(words) - width + 1) if first.setdefault(tuple(words[i : i + width]), doc_id) < doc_id
+        ]
         covered = {i for start in starts for i in range(start, start + width)}
         yield [word for i, word in enumerate(words) if i not in covered]
 

@@ -26,7 +26,9 @@ def tokenizer():
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def memo(request):
     tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    assert tokens.encodes_word_by_word(tokenizer) == tokens.encodes_lowered_stems(tokenizer) == ("word" in request.param)
+    assert tokens.encodes_word_by_word(tokenizer) == tokens.encodes_lowered_stems(tokenizer) == (
+        "word" in request.param
+    )
     return tokenizer, tokens.WordMemo(tokenizer, np.dtype("<u2"))
 
 
@@ -39,7 +41,9 @@ def unpacked(ids):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text(st.one_of(st.sampled_from(" \t\n\v\f\r\x1c\x85'sS.,1aÉß\u0301"), st.characters(codec="utf-8")))))
+@given(
+    st.lists(st.text(st.one_of(st.sampled_from(" \t\n\v\f\r\x1c\x85'sS.,1aÉß\u0301"), st.characters(codec="utf-8"))))
+)
 def test_remembered_words_give_the_tokenizers_own_ids(memo, texts):
     tokenizer, remembering = memo
     ids, offsets = remembering.encode(pa.array(texts, pa.string()))
@@ -132,7 +136,9 @@ def test_token_files_round_trip_in_order_despite_a_lost_attempt(spark, tokenizer
     (folder / "shards" / "00000000-lost.bin").write_bytes(b"half a shard")
     expected = [[*ids_of(tokenizer, text), 2] for text in texts]
     starts = accumulate(map(len, expected), initial=0)
-    found = {i: (r["start"], r["n_tokens"], unpacked(r["ids"])) for i, r in by_id(read_tokens(spark, str(folder))).items()}
+    found = {
+        i: (r["start"], r["n_tokens"], unpacked(r["ids"])) for i, r in by_id(read_tokens(spark, str(folder))).items()
+    }
     assert found == {i: (start, len(ids), ids) for i, (ids, start) in enumerate(zip(expected, starts))}
     index = spark.read.parquet(str(folder / "index")).orderBy("shard", "byte_offset").collect()
     assert [row.doc_id for row in index] == list(range(len(texts))) and len({row.shard for row in index}) > 1
@@ -143,7 +149,9 @@ def test_token_files_round_trip_in_order_despite_a_lost_attempt(spark, tokenizer
 def test_the_dictionary_shrinks_short_documents(spark, tokenizer, stored):
     texts, folder = stored
     alone = sum(len(zstandard.compress(np.array(ids_of(tokenizer, text), "<u2").tobytes())) for text in texts[8:])
-    assert spark.read.parquet(str(folder / "index")).where("doc_id >= 8").groupBy().sum("n_bytes").first()[0] < alone / 2
+    assert spark.read.parquet(
+        str(folder / "index")
+    ).where("doc_id >= 8").groupBy().sum("n_bytes").first()[0] < alone / 2
 
 
 def test_damaged_files_are_refused(spark, stored, tmp_path):
