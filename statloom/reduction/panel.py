@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.numerics.arrow import batch_function
-from statloom.numerics.blocks import Blocks
+from statloom.numerics.blocks import Block, Blocks
 from statloom.numerics.eigen import leading_eigenpairs
-from statloom.operators.aggregates import summarize
+from statloom.operators.aggregates import derive_by, summarize
 from statloom.session import checkpoint
 from statloom.sources.tables import collect_bounded, literal_table
 
-MAX_PERIODS = 200_000
-VALUES_PER_PRODUCT = 4_000_000
-
 
 class Pattern(NamedTuple):
     """The top eigenvalue of X'X, its unit eigenvector v as ``(entity, loading)``, and Xv as ``(period, score)``."""
@@ -28,43 +25,53 @@ class Pattern(NamedTuple):
     scores: DataFrame
 
 
-def leading_pattern(cells: DataFrame, period: str, entity: str, value: str) -> Pattern:
-    """The first principal component of the matrix X with a row per integer period and a column per entity.
+def leading_pattern(cells: DataFrame, period: str, entity: str, value: str, max_side: int = 2_000_000) -> Pattern:
+    """The first principal component of the matrix X with a row per period and a column per entity.
 
-    A column holds the entity's values less their mean, and 0 where it has none. Entities may be any number; the
-    calendar bounds the periods, which is checked. Power iteration therefore runs on XX', whose vectors have an entry
-    per period and to which each entity's series adds its share. The smallest entity's loading is not negative.
+    A column holds the entity's values less their mean, and 0 where it has none. Power iteration runs on vectors with
+    an entry for each member of the shorter side, of which there may be ``max_side``. The longer side may have any
+    length: each of its members is one sparse line of a table. The smallest entity's loading is not negative.
     """
     cells = checkpoint(cells.select(period, entity, value))
-    periods = np.sort([row[0] for row in collect_bounded(cells.select(period).distinct(), MAX_PERIODS, "periods")])
-    series = checkpoint(summarize(cells, [entity], series=F.collect_list(F.struct(period, value))))
-    eigenvalue, course = None, np.empty(0)
-    if len(periods):
-        with Blocks(series, series="series") as blocks:
-
-            def multiply(vectors: np.ndarray) -> np.ndarray:
-                return blocks.fold(lambda block: sum(x.T @ (x @ vectors) for x in _centred(block.series, periods)))
-
-            values, vectors = leading_eigenpairs(multiply, len(periods), 1)
-        eigenvalue = max(float(values[0]), 0.0)
-        course = vectors[:, 0]
-
-    def along_course(rows: np.ndarray) -> np.ndarray:
-        return np.concatenate([x @ course for x in _centred(rows, periods)])
-
-    products = series.select(entity, batch_function(along_course, "double")("series").alias("loading"))
-    first, product = products.agg(F.min(entity), F.min_by("loading", entity)).collect()[0]
-    length = (eigenvalue or 0.0) ** 0.5 * (-1 if (product or 0.0) < 0 else 1)
-    loading = F.col("loading") / length if length else (F.col(entity) == F.lit(first)).cast("double")
-    scores = literal_table(cells.sparkSession, zip(periods, length * course), f"`{period}` bigint, score double")
-    return Pattern(eigenvalue, products.withColumn("loading", loading), scores)
-
-
-def _centred(series: np.ndarray, periods: np.ndarray) -> Iterator[np.ndarray]:
-    """The series as dense rows, a bounded number at a time."""
-    step = max(VALUES_PER_PRODUCT // len(periods), 1)
-    for start in range(0, len(series), step):
-        dense = np.zeros((len(series[start : start + step]), len(periods)))
-        for row, cells in zip(dense, series[start:]):
-            row[np.searchsorted(periods, cells[:, 0])] = cells[:, 1] - cells[:, 1].mean()
-        yield dense
+    n_entities, n_periods = cells.agg(*map(F.approx_count_distinct, (entity, period))).collect()[0]
+    short, long = (entity, period) if n_entities <= n_periods else (period, entity)
+    names = sorted(row[0] for row in collect_bounded(cells.select(short).distinct(), max_side, f"values of {short}"))
+
+    def by_name(values: np.ndarray, column: str) -> DataFrame:
+        schema = f"`{short}` {dict(cells.dtypes)[short]}, {column} double"
+        return literal_table(cells.sparkSession, zip(names, values), schema)
+
+    centred = derive_by(cells, [entity], _mean=F.avg(value)).join(by_name(np.arange(len(names) + 0.0), "_index"), short)
+    lines = checkpoint(
+        summarize(centred, [long], line=F.collect_list(F.struct("_index", F.col(value) - F.col("_mean"))))
+    )
+    eigenvalue, direction = None, np.empty(0)
+    if names:
+        with Blocks(lines, line="line") as blocks:
+            values, vectors = leading_eigenpairs(lambda v: blocks.fold(partial(_gram_product, v)), len(names), 1)
+        eigenvalue, direction = max(float(values[0]), 0.0), vectors[:, 0]
+
+    along = batch_function(lambda rows: _products(_entries(rows), direction), "double")("line")
+    length = (eigenvalue or 0.0) ** 0.5
+    units = {short: by_name(direction, "unit"), long: lines.select(long, (along / (length or 1)).alias("unit"))}
+    first, unit = units[entity].agg(F.min(entity), F.min_by("unit", entity)).collect()[0]
+    signed = F.col("unit") * (-1 if (unit or 0.0) < 0 else 1)
+    loading = signed if length else (F.col(entity) == F.lit(first)).cast("double")
+    scores = units[period].select(period, (signed * length).alias("score"))
+    return Pattern(eigenvalue, units[entity].select(entity, loading.alias("loading")), scores)
+
+
+def _entries(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line, the index and the value of every filled cell."""
+    index, values = np.concatenate(lines).T
+    return np.repeat(np.arange(len(lines)), [len(line) for line in lines]), index.astype(np.intp), values
+
+
+def _products(entries: tuple[np.ndarray, np.ndarray, np.ndarray], vector: np.ndarray) -> np.ndarray:
+    line, index, values = entries
+    return np.bincount(line, values * vector[index])
+
+
+def _gram_product(vectors: np.ndarray, block: Block) -> np.ndarray:
+    line, index, values = entries = _entries(block.line)
+    return np.column_stack([np.bincount(index, values * _products(entries, v)[line], len(v)) for v in vectors.T])
