@@ -41,7 +41,7 @@ class BaggedTrees:
         return self.out_of_bag(df).select(*df.columns, "prediction", "votes")
 
     def out_of_bag(self, train: DataFrame) -> DataFrame:
-        """As :meth:`transform`, and also ``oob_prediction`` and ``oob_votes`` of the ``n_out`` trees that lack the row."""
+        """As :meth:`transform`, plus ``oob_prediction`` and ``oob_votes`` of the ``n_out`` trees without the row."""
         trees, labels = self.trees, np.array([*self.labels, None], object)
 
         def poll(x: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -52,7 +52,9 @@ class BaggedTrees:
                 votes[rows, choice] += 1
                 unseen[rows, choice] += resample_counts(keys, index) == 0
             winner = np.where(unseen.any(axis=1), unseen.argmax(axis=1), -1)
-            return labels[votes.argmax(axis=1)], votes.max(axis=1), unseen.sum(axis=1), labels[winner], unseen.max(axis=1)
+            return labels[
+                votes.argmax(axis=1)
+            ], votes.max(axis=1), unseen.sum(axis=1), labels[winner], unseen.max(axis=1)
 
         kind = self.label_type
         polled = batch_function(poll, f"prediction {kind}, votes int, n_out int, oob_prediction {kind}, oob_votes int")
@@ -106,7 +108,9 @@ def _deepen(tree: Tree, counts: np.ndarray) -> Tree:
     nodes, _, width, _ = counts.shape
     left = np.cumsum(counts, axis=2)
     right = left[:, :, -1:] - left
-    purity = sum((side * side).sum(axis=3) / np.maximum(side.sum(axis=3), 1) for side in (left, right)).reshape(nodes, -1)
+    purity = sum(
+        (side * side).sum(axis=3) / np.maximum(side.sum(axis=3), 1) for side in (left, right)
+    ).reshape(nodes, -1)
     unsplit = width - 1
     best = np.where(purity.max(axis=1) > purity[:, unsplit] * (1 + 1e-12), purity.argmax(axis=1), unsplit)
     feature, last = np.divmod(best, width)

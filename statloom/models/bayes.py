@@ -88,7 +88,9 @@ class PoissonClassifier:
     def transform(self, df: DataFrame) -> DataFrame:
         """Append ``prediction``, its ``posterior`` and its ``log_likelihood``; nulls if no class allows the row."""
         rates = F.lit(self.rates.tolist()).cast("array<array<double>>")
-        fits = F.transform(rates, lambda own: total(log_poisson_pmf(name, own[i]) for i, name in enumerate(self.counts)))
+        fits = F.transform(
+            rates, lambda own: total(log_poisson_pmf(name, own[i]) for i, name in enumerate(self.counts))
+        )
         log_priors = F.lit(np.log(self.priors).tolist()).cast("array<double>")
         scored = df.withColumn("_fits", fits).withColumn("_scores", F.zip_with("_fits", log_priors, lambda a, b: a + b))
         top = F.array_max("_scores")

@@ -52,4 +52,6 @@ def fit_group_effects(
 
 
 def _add_effect(df: DataFrame, levels: DataFrame, name: str) -> DataFrame:
-    return left_join(df, levels, [name]).withColumn("prediction", F.expr("prediction + ifnull(_effect, 0)")).drop("_effect")
+    return left_join(df, levels, [name]).withColumn(
+        "prediction", F.expr("prediction + ifnull(_effect, 0)")
+    ).drop("_effect")

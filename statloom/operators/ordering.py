@@ -79,12 +79,14 @@ def row_number(
 def nested_row_numbers(
     df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str], overall: str, within: str, size: str | None = None
 ) -> DataFrame:
-    """Number the rows in the same order both ``overall`` and ``within`` their groups, at the cost of one global sort."""
+    """Number the rows in the same order both ``overall`` and ``within`` their groups, by one global sort."""
     regrouped = _slices(df, sort_keys(order)).sortWithinPartitions(*by, "_row")
     sliced = checkpoint(regrouped.withColumn("_group_row", F.monotonically_increasing_id()))
     numbered = _numbered(sliced, (), overall, size)
     both = join_slice_summary(numbered, _slice_offsets(sliced, "_group_row", by, None), by)
-    return both.withColumn(within, F.expr("_group_row + _offset")).drop(*SLICE_COLUMNS, "_group_row", "_offset", "_size")
+    return both.withColumn(within, F.expr("_group_row + _offset")).drop(
+        *SLICE_COLUMNS, "_group_row", "_offset", "_size"
+    )
 
 
 def _numbered(sliced: DataFrame, by: Sequence[str], name: str, size: str | None) -> DataFrame:

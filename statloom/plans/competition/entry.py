@@ -53,7 +53,7 @@ def _forecast(train: DataFrame, rows: DataFrame) -> DataFrame:
 def proficiency_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Predict every test assessment from its exam, school and district, write the submission, and report a trial's error."""
+    """Predict every test assessment from its exam, school and district, and write the submission."""
     folder = output_dir or run_folder(spark, "proficiency_forecast")
     rows = checkpoint(feature_rows(spark, data_dir))
     train, test = rows.where("trains"), rows.where(F.col("split").isin(*TEST_SPLITS))
@@ -66,7 +66,9 @@ def proficiency_forecast(
     report(spark, folder, "held_out_mse", errors)
 
     written = submit(_forecast(train, test), folder)
-    lines = written.groupBy("assessment_id").count().join(test.select("assessment_id", "split"), "assessment_id", "full")
+    lines = written.groupBy("assessment_id").count().join(
+        test.select("assessment_id", "split"), "assessment_id", "full"
+    )
     if faults := lines.where("count is distinct from 1 or split is null").count():
         raise RuntimeError(f"{faults} ids are missing from the submission, repeated in it or not in the test set.")
     return written.withColumnRenamed(SCORE, "prediction")

@@ -98,7 +98,7 @@ def upload_calendar(spark: SparkSession, data_dir: str, deadline: str = DEADLINE
 def daily_standings(
     spark: SparkSession, data_dir: str, closing_time: str = "11:55pm", deadline: str = DEADLINE
 ) -> DataFrame:
-    """Replay the competition: rank the teams by their best public score at the closing time of each day with uploads."""
+    """Replay the competition: rank the teams by their best public score at each day's closing time."""
     uploads = _reviewed(spark, data_dir, deadline)
     closing = combine_date_time(F.col("submitted_at").cast("date"), F.lit(closing_time))
     unreadable = F.raise_error(f"{closing_time!r} is no clock time such as '23:55' or '11:55pm'.")

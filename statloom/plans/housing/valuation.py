@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from statloom.models.descent import descend_factor, descend_in_batches
 from statloom.models.glm import Glm, GlmFit, fit_glms, fit_robust
-from statloom.models.linear import has_percent_error, least_squares_by_group, percent_error_fits, solve_triangular_factor
+from statloom.models.linear import (
+    has_percent_error,
+    least_squares_by_group,
+    percent_error_fits,
+    solve_triangular_factor,
+)
 from statloom.models.local import piecewise_lines
 from statloom.models.trees import best_splits
 from statloom.numerics import losses

@@ -48,7 +48,9 @@ def principal_component_regression(spark: SparkSession, data_dir: str) -> DataFr
     rows = labelled_scores(spark, data_dir, ()).join(covariates, "school")
     scaler = fit_scaler(rows.where("split = 'train'"), features)
     sums = moments_by_class(rows, [*map(scaler.scaled, features), SCORE], "split")
-    train, public, private = (sums.get(name, Moments.empty(len(features) + 1)) for name in ("train", "public", "private"))
+    train, public, private = (
+        sums.get(name, Moments.empty(len(features) + 1)) for name in ("train", "public", "private")
+    )
     fits = component_regressions(features, train)
     errors = np.array([model.mse(public) for model, _ in fits])
     best = None if np.isnan(errors).all() else errors.argmin()

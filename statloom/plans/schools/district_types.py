@@ -21,9 +21,14 @@ STAFF = ("number_of_teachers", "number_of_counselors", "number_of_social_workers
 
 
 def kernel_knn_classifier(
-    spark: SparkSession, data_dir: str, kernel: str = "polynomial", degree: int = 2, gamma: float = 0.5, neighbors: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    kernel: str = "polynomial",
+    degree: int = 2,
+    gamma: float = 0.5,
+    neighbors: int = 3,
 ) -> DataFrame:
-    """Classify district types by the nearest training schools under a linear, polynomial or radial kernel's distance."""
+    """Classify district types by the nearest training schools under a kernel's distance."""
     rows = schools(spark, data_dir, FEATURES).select("school", LABEL, *FEATURES)
     trains = F.col(LABEL).isNotNull() & ~is_held_out()
     scaled = fit_scaler(rows.where(trains), FEATURES).transform(rows)
@@ -39,7 +44,7 @@ def kernel_knn_classifier(
 def out_of_bag_vote(
     spark: SparkSession, data_dir: str, trees: int = 200, depth: int = 6, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Classify district types by the majority of bagged trees, and estimate the error from the trees that lack a school."""
+    """Classify district types by the majority of bagged trees, and estimate the error out of bag."""
     rows = schools(spark, data_dir, FEATURES).select("school", LABEL, *FEATURES).dropna()
     polled = checkpoint(bag_trees(rows, LABEL, FEATURES, "school", trees, seed, depth).out_of_bag(rows))
     wrong = (F.col("oob_prediction") != F.col(LABEL)).cast("double")

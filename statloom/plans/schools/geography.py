@@ -48,7 +48,11 @@ def knn_regression(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1
 
 
 def knn_bias_variance(
-    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (1, 5, 10), resamples: int = 500, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    sizes: Sequence[int] = (1, 5, 10),
+    resamples: int = 500,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Split the error of predicting a school's free-lunch share from its neighbours into squared bias and variance."""
     rows = _placed(spark, data_dir, "percent_free_lunch").toDF("school", *POSITION, "actual").where(is_finite("actual"))

@@ -29,7 +29,9 @@ def test_kernel_knn_classifier(data):
     nearest = np.argsort(distances.round(10), axis=1, kind="stable")[:, :3]
     polls = map(Counter, rows.district_type.to_numpy()[trains][nearest])
     result = aligned(data.run(jobs.kernel_knn_classifier), rows[~trains])
-    assert list(zip(-result.votes, result.predicted)) == [min((-n, label) for label, n in poll.items()) for poll in polls]
+    assert list(zip(-result.votes, result.predicted)) == [
+        min((-n, label) for label, n in poll.items()) for poll in polls
+    ]
     assert_close(result.kernel_distance, np.sort(distances)[:, 2])
 
 
@@ -76,7 +78,9 @@ def test_knn_bias_variance_is_that_of_plain_refits(data):
     for size in (1, 5, 10):
         part, refits = aligned(result[result.n_neighbors == size], rows[tested]), nearest[:, :, :size].mean(axis=2)
         mean, variance = refits.mean(axis=0), refits.var(axis=0)
-        close += [(abs(part.mean_prediction - mean) <= variance**0.5 / 4) & part.variance.between(variance / 2, 2 * variance)]
+        close += [
+            (abs(part.mean_prediction - mean) <= variance**0.5 / 4) & part.variance.between(variance / 2, 2 * variance)
+        ]
         assert_close(part.mse, (part.mean_prediction - y[tested]) ** 2 + part.variance)
     assert np.mean(close) >= 0.95
 

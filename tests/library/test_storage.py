@@ -60,21 +60,28 @@ def test_a_skewed_lookup_loses_no_row_beyond_its_broadcast(spark, monkeypatch):
 def test_only_whole_json_arrays_and_decimal_numbers_give_readings(spark):
     # The bodies, whole and damaged, are made up for the test.
     times = '["2024-02-01T00:00", "2024-02-01T01:00", "2024-02-01T02:00"]'
-    good = f'[{{"latitude": 1, "longitude": 2, "hourly": {{"time": {times}, "temperature_2m": ["70F", 3.5, "0x1p3"]}}}}]'
+    hourly = f'{{"time": {times}, "temperature_2m": ["70F", 3.5, "0x1p3"]}}'
+    good = f'[{{"latitude": 1, "longitude": 2, "hourly": {hourly}}}]'
     bodies = [f" {good}\n", "[]", f"{good} [error 502]", good * 2, f"{good},{good}", f"{good}]", f"{good},0] [x]", None]
     rows = [(number, datetime(2024, 2, 2), body) for number, body in enumerate(bodies)]
     parsed = parse_responses(table(spark, RESPONSE_SCHEMA, *rows))
     assert_same_rows(parsed.where("locations is null").select("response_id"), zip(range(2, 8)))
-    assert_same_rows(flatten_readings(parsed).select("response_id", F.hour("reading_time"), "temperature"), [(0, 1, 3.5)])
+    assert_same_rows(
+        flatten_readings(parsed).select("response_id", F.hour("reading_time"), "temperature"), [(0, 1, 3.5)]
+    )
 
 
 def test_bad_scores_are_quarantined_and_a_plain_file_is_split(spark, tmp_path):
     header = "assessment_id,school,subgroup_name,assessment_name,n_students,percent_proficient,split\n"
     bad = ["a,s,NA,x,1,5,train", "b,s,g,x,1,70F,train", "c,s,g,x,1,101,train", "d,other,g,x,1,5,train"]
-    (path := tmp_path / "scores.csv").write_text(header + "\n".join([*bad, *(f"{n},s,g,x,1,5,train" for n in range(200))]))
+    (path := tmp_path / "scores.csv").write_text(
+        header + "\n".join([*bad, *(f"{n},s,g,x,1,5,train" for n in range(200))])
+    )
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert read_csv(spark, str(path), "school string", multiline=False).rdd.getNumPartitions() > 1
         load_scores(spark, str(path), table(spark, "school string", ("s",)), str(tmp_path))
     problems = ["missing_name", "missing_target", "target_out_of_range", "unknown_school"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("assessment_id", "problem"), zip("abcd", problems))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").select("assessment_id", "problem"), zip("abcd", problems)
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scores").select("assessment_id"), zip(map(str, range(200))))

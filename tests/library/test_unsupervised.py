@@ -96,7 +96,9 @@ def test_merges_and_heights_equal_brute_force_linkage(blobs, linkage, pick):
     gaps = np.linalg.norm(hierarchy.centers[:, None] - hierarchy.centers, axis=2)
     groups = {index: [index] for index in range(len(gaps))}
     for merge in hierarchy.merges:
-        height, kept, absorbed = min((pick(gaps[np.ix_(groups[a], groups[b])]), a, b) for a, b in combinations(groups, 2))
+        height, kept, absorbed = min(
+            (pick(gaps[np.ix_(groups[a], groups[b])]), a, b) for a, b in combinations(groups, 2)
+        )
         assert merge == (kept, absorbed, pytest.approx(height))
         groups[kept] += groups.pop(absorbed)
     assert len(groups) == 1
