@@ -72,12 +72,14 @@ def labelled_rows() -> Iterator[tuple]:
     """The features and the label of every block.
 
     Each page also comes without its markup, as many real ones do. And it comes quoted whole, like a preview or a long
-    comment, in a margin and next to another article, where nothing of it is main text.
+    comment, in a margin and next to another article, where nothing of it is main text. Inside an article, on the other
+    hand, all of it is, except for its lists of links.
     """
     for sections in PAGES.values():
         page = [entry for section in sections for entry in section]
         bare = [(block._replace(zone=PLAIN), label) for block, label in page]
         quoted = [[(block._replace(zone=zone), False) for block, _ in page] + _prose(30) for zone in (MARGIN, PLAIN)]
-        for variant in (page, bare, *quoted):
+        inside = [(block._replace(zone=ARTICLE), label or block.linked_words < block.words) for block, label in page]
+        for variant in (page, bare, *quoted, inside):
             blocks, labels = zip(*variant)
             yield from ((*row, label) for row, label in zip(block_features(blocks).tolist(), labels))
