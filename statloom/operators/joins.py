@@ -140,3 +140,19 @@ def shard_hot_keys(
     dealt = left_join(left, hot, on).withColumn(name, F.pmod(F.xxhash64(row_key), shards))
     repeated = left_join(right, hot, on).withColumn(name, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.drop("_shards"), repeated.drop("_shards")
+
+
+def salted_lookup(
+    left: DataFrame, right: DataFrame, key: str, spread: Sequence[str], salts: int, how: str = "inner"
+) -> DataFrame:
+    """Look rows up in a narrow table when their hot keys cannot be counted beforehand, as in a stream.
+
+    A table of up to ``MAX_BROADCAST_KEYS`` rows is broadcast. A larger one is repeated ``salts`` times, and the rows
+    of each key are dealt among the copies by their ``spread`` columns. ``how`` is "inner" or "left", and a null key
+    matches nothing.
+    """
+    if right.count() <= MAX_BROADCAST_KEYS:
+        return left.join(F.broadcast(right), key, how)
+    dealt = left.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(salts)))
+    # The planner's estimate of the size ignores the copies, so it must not choose a broadcast by itself.
+    return dealt.join(expand(right, _salt=range(salts)).hint("merge"), [key, "_salt"], how).drop("_salt")

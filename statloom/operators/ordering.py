@@ -7,12 +7,16 @@ then corrected by a summary of the slices before it, at one row per group and sl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from statloom.functions import ColumnOrName, as_column
+from statloom.numerics.arrow import dense_codes
 from statloom.operators.aggregates import summarize
 from statloom.operators.joins import inner_join
 from statloom.session import checkpoint
@@ -131,20 +135,45 @@ def bin_of(position: str, count: str, bins: int) -> Column:
 def running_totals(
     df: DataFrame, columns: Sequence[str], order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``<column>_through``, the sum up to and including the row, and the group's ``<column>_total``."""
-    sliced = sorted_slices(df, order, by)
+    """Add ``<column>_through``, the sum up to and including the row, and the group's ``<column>_total``.
+
+    Integers are summed as longs and other numbers as doubles. The rows are shuffled and sorted only once.
+    """
+    sliced = checkpoint(_sums_within_slices(_slices(df, sort_keys([*by, *order])), columns, by))
     group = Window.partitionBy("_table", *by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = summarize(sliced, ["_table", *by, "_slice"], **{name: F.sum(name) for name in columns})
     offsets = sums.select(
         *by,
         "_slice",
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_through") for name in columns),
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_before") for name in columns),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in columns),
     )
-    within = Window.partitionBy(*by, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    through = {f"{name}_through": F.col(f"{name}_through") + F.zeroifnull(F.sum(name).over(within)) for name in columns}
-    return join_slice_summary(sliced, offsets, by).withColumns(through).drop(*SLICE_COLUMNS)
+    through = {f"{name}_through": F.col(f"_{name}_before") + F.col(f"{name}_through") for name in columns}
+    corrected = join_slice_summary(sliced, offsets, by).withColumns(through)
+    return corrected.drop(*SLICE_COLUMNS, *(f"_{name}_before" for name in columns))
+
+
+def _sums_within_slices(slices: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``<column>_through`` per group and slice as the sorted rows stream by; a window would shuffle them again."""
+    kinds = {name: "long" if isinstance(slices.schema[name].dataType, IntegralType) else "double" for name in columns}
+    terms = slices.withColumns({f"{name}_through": F.zeroifnull(name).cast(kind) for name, kind in kinds.items()})
+    sums = [terms.columns.index(f"{name}_through") for name in columns]
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last finished row leads the next batch, so that the sums of its group carry on.
+        carried: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*carried, batch])
+            starts = np.flatnonzero(np.diff(dense_codes(*(rows[key] for key in by))[0])) + 1 if by else []
+            for index in sums:
+                runs = np.split(rows.column(index).to_numpy(), starts)
+                through = pa.array(np.concatenate([run.cumsum() for run in runs]))
+                rows = rows.set_column(index, rows.field(index), through)
+            yield rows.slice(len(carried))
+            carried = [rows.slice(len(rows) - 1)]
+
+    return terms.mapInArrow(accumulate, terms.schema)
 
 
 def cumulative_counts(df: DataFrame, value: str, by: Sequence[str] = (), largest_first: bool = False) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# The tasks over which the arriving rows of one key are spread when they are looked up in a large table.
+DEFAULT_SALTS = 8
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream."""

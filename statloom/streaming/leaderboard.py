@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from statloom.evaluation.regression import mean_squared_error
 from statloom.functions.numeric import is_finite
 from statloom.operators.aggregates import summarize
+from statloom.operators.joins import salted_lookup
 from statloom.plans.schools.inputs import SCORE
-from statloom.streaming import arriving_files, start
+from statloom.streaming import DEFAULT_SALTS, arriving_files, start
 from statloom.streaming.upserts import UpsertTable
 
 LINE_SCHEMA = "submission_id bigint, assessment_id string, prediction double"
@@ -29,17 +30,19 @@ def maintain_public_scores(
     output_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    salts: int = DEFAULT_SALTS,
 ) -> StreamingQuery:
     """Score arriving lines against the public labels, and store the scores that changed after each batch.
 
     A repeated line must not count again however late it comes, so the lines seen are streaming state without a
-    watermark. That state is keyed by the whole line and spreads evenly even if one upload dominates.
+    watermark. That state is keyed by the whole line and spreads evenly even if one upload dominates. If the labels are
+    too many to broadcast, the lines of one assessment are looked up by as many as ``salts`` tasks.
     """
     public = scores.where((F.col("split") == "public") & is_finite(SCORE)).select("assessment_id", SCORE)
     lines = arriving_files(spark, inbox, LINE_SCHEMA, files_per_batch).where(is_finite("prediction"))
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise take for another value.
     lines = lines.withColumn("prediction", F.col("prediction") + 0.0)
-    scored = lines.join(public, "assessment_id").dropDuplicates(lines.columns)
+    scored = salted_lookup(lines, public, "assessment_id", lines.columns, salts).dropDuplicates(lines.columns)
     running = summarize(scored, ["submission_id"], n_scored=F.count("*"), public_mse=mean_squared_error(SCORE))
     return start(
         running.writeStream.outputMode("update").foreachBatch(_table(spark, output_dir).upsert), output_dir, interval

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from statloom.functions import total
 from statloom.functions.numeric import finite
 from statloom.models.linear import LinearModel, least_squares
+from statloom.operators.joins import salted_lookup
 from statloom.plans.schools.inputs import CORE_FEATURES, SCORE, TEST_SPLITS, scores_with_features
 from statloom.sources import files
 from statloom.sources.stages import publish_json
-from statloom.streaming import arriving_files, start
+from statloom.streaming import DEFAULT_SALTS, arriving_files, start
 
 # The stream's labels are left out of its schema, so they are never even read.
 ASSESSMENT_SCHEMA = "assessment_id string, school string, split string"
@@ -39,14 +40,19 @@ def score_assessments(
     output_dir: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    salts: int = DEFAULT_SALTS,
 ) -> StreamingQuery:
-    """Append a prediction for each arriving test assessment; a missing feature takes its training mean."""
+    """Append a prediction for each arriving test assessment; a missing feature takes its training mean.
+
+    If the schools are too many to broadcast, the assessments of one are looked up by as many as ``salts`` tasks.
+    """
     saved = files.read_json(spark, model_path)
     features = list(saved["slopes"])
     model = LinearModel(features, saved["intercept"], np.array(list(saved["slopes"].values())))
     arrived = arriving_files(spark, inbox, ASSESSMENT_SCHEMA, files_per_batch)
     assessments = arrived.where(F.col("split").isin(*TEST_SPLITS))
-    completed = assessments.join(schools.select("school", *features), "school", "left").select(
+    known = schools.select("school", *features)
+    completed = salted_lookup(assessments, known, "school", ["assessment_id"], salts, "left").select(
         "assessment_id",
         total(finite(name).isNull().cast("int") for name in features).alias("n_imputed"),
         *(F.coalesce(finite(name), F.lit(saved["means"][name])).alias(name) for name in features),
