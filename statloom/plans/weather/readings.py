@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions import all_of
 from statloom.functions.dates import format_datetime, from_minutes, parse_datetime, to_minutes
-from statloom.functions.numeric import parse_double
+from statloom.functions.numeric import is_finite, parse_double
 from statloom.operators.aggregates import summarize
-from statloom.operators.columns import keep_finite
 from statloom.operators.joins import Band, band_join
 from statloom.plans import report
 from statloom.reduction.panel import leading_pattern
@@ -37,31 +37,41 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_readings(parsed: DataFrame) -> DataFrame:
     """A row for every valid reading of every response, revisions and repeats included."""
+    return _entries(parsed).where(_is_reading())
+
+
+def _entries(parsed: DataFrame, *keep: str) -> DataFrame:
+    """A typed row for every entry of a response, valid or not, and at least one row for each response."""
+    origin = ("fetched_at", "response_id", *keep)
     # A plain `inline` makes Spark infer a filter on its input, for which it parses every body twice more.
-    locations = parsed.select("fetched_at", "response_id", F.inline_outer("locations"))
+    locations = parsed.select(*origin, F.inline_outer("locations"))
     texts = flatten_series(
         locations.withColumns({name: parse_double(name) for name in LOCATION}),
         arrays={"reading_time": "hourly.time", "temperature": "hourly.temperature_2m"},
-        scalars={name: name for name in ("fetched_at", "response_id", *LOCATION)},
+        scalars={name: name for name in (*origin, *LOCATION)},
+        outer=True,
     )
-    typed = texts.withColumns(
+    return texts.withColumns(
         {"reading_time": parse_datetime("reading_time"), "temperature": parse_double("temperature")}
     )
-    return keep_finite(typed.where("reading_time is not null"), [*LOCATION, "temperature"])
+
+
+def _is_reading() -> Column:
+    return F.col("reading_time").isNotNull() & all_of(map(is_finite, (*LOCATION, "temperature")))
 
 
 def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_responses(spread(read_table(spark, data_dir, "weather_responses")))
 
 
-def _winners(parsed: DataFrame) -> DataFrame:
+def _winners(readings: DataFrame, *keep: str) -> DataFrame:
     latest = F.max(F.struct("fetched_at", "response_id", "temperature"))["temperature"]
-    return summarize(flatten_readings(parsed), READING_KEY, temperature=latest)
+    return summarize(readings, [*READING_KEY, *keep], temperature=latest)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(latitude, longitude, reading_time, temperature)``, each reading as the latest fetch reported it."""
-    return _winners(_parsed_log(spark, data_dir))
+    return _winners(flatten_readings(_parsed_log(spark, data_dir)))
 
 
 def _near_cities(readings: DataFrame, cities: DataFrame, how: str) -> DataFrame:
@@ -74,10 +84,13 @@ def _near_cities(readings: DataFrame, cities: DataFrame, how: str) -> DataFrame:
 
 def weather_city_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the responses into hourly readings, each with every city nearby, and report the unreadable ones."""
-    parsed = checkpoint(_parsed_log(spark, data_dir).drop("body"))
-    unreadable = parsed.where("locations is null").select("response_id").distinct().count()
-    report(spark, output_dir, "unreadable_responses", unreadable)
-    return _near_cities(_winners(parsed), read_table(spark, data_dir, "cities"), "left")
+    entries = _entries(_parsed_log(spark, data_dir).withColumn("unreadable", F.isnull("locations")), "unreadable")
+    # Each unreadable response is a group of its own among the readings, so one pass and one shuffle serve both.
+    unreadable = F.col("unreadable")
+    wanted = entries.where(_is_reading() | unreadable).withColumn("culprit", F.when(unreadable, F.col("response_id")))
+    winners = checkpoint(_winners(wanted, "unreadable", "culprit"))
+    report(spark, output_dir, "unreadable_responses", winners.where(unreadable).count())
+    return _near_cities(winners.where(~unreadable), read_table(spark, data_dir, "cities"), "left")
 
 
 def temperature_main_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

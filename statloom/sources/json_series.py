@@ -23,12 +23,16 @@ def parse_records(body: ColumnOrName, record_schema: str) -> Column:
 
 
 def flatten_series(
-    records: DataFrame, arrays: Mapping[str, ColumnOrName], scalars: Mapping[str, ColumnOrName]
+    records: DataFrame, arrays: Mapping[str, ColumnOrName], scalars: Mapping[str, ColumnOrName], outer: bool = False
 ) -> DataFrame:
-    """One row per position of the parallel ``arrays``, with the ``scalars`` repeated; short arrays give nulls."""
+    """One row per position of the parallel ``arrays``, with the ``scalars`` repeated; short arrays give nulls.
+
+    With ``outer``, a record without any position still gives one row.
+    """
+    inline = F.inline_outer if outer else F.inline
     elements = F.arrays_zip(*(as_column(array).alias(name) for name, array in arrays.items()))
     repeated = [as_column(value).alias(name) for name, value in scalars.items()]
-    return records.select(*repeated, elements.alias("_elements")).select(*scalars, F.inline("_elements"))
+    return records.select(*repeated, elements.alias("_elements")).select(*scalars, inline("_elements"))
 
 
 def read_json_series(
