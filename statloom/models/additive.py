@@ -25,7 +25,6 @@ LINKS = {"gaussian": "identity", "binomial": "logit"}
 # Candidate penalties, as multiples of the size at which a feature's roughness weighs as much as its data.
 SMOOTHING_GRID = 10.0 ** np.arange(-5, 6.1, 0.5)
 SMOOTHING_SWEEPS = 3
-TUNING_PASSES = 4
 MAX_PASSES = 30
 
 
@@ -50,7 +49,8 @@ def fit_additive(
     """Fit a model for each family, "gaussian" or "binomial", to the response given for it.
 
     A pass sums the moments of the spline terms, and the search for the penalties runs on those sums. The
-    binomial family repeats this on reweighted rows (performance iteration, Gu 1992).
+    binomial family repeats this on reweighted rows (performance iteration, Gu 1992) until the fit settles. Should the
+    search return to penalties that it has left, it keeps those, so that it cannot go round in circles.
     """
     with Blocks(train, x=list(features), y=[as_column(y).cast("double") for y in responses.values()]) as blocks:
         # The knots' shares crowd toward both ends, where evenly spaced quantiles would lie far apart.
@@ -87,13 +87,17 @@ def _fit_family(blocks: Blocks, bases: Mapping[str, SplineBasis], family: str, r
         return Moments(*blocks.fold(summarise, merge_moments))
 
     fit = LinearModel((), 0.0, np.zeros(spans[-1].stop))
+    choices: list[tuple[float, ...]] = []
+    circling = False
     for iteration in range(MAX_PASSES):
         rows = working_moments(fit.intercept, fit.slopes)
         before = fit
         if iteration == 0:
             term_means = rows.mean[:-1]
-        if iteration < TUNING_PASSES:
-            penalty = _cross_validated_penalty(rows, roughness, spans)
+        if not circling:
+            weights, penalty = _cross_validated_penalty(rows, roughness, spans)
+            circling = weights in choices and weights != choices[-1]
+            choices.append(weights)
         fit = through_means((), rows, quadratic.solve(rows.scatter[:-1, :-1] + penalty, rows.scatter[:-1, -1]))
         change = np.abs(np.r_[fit.intercept - before.intercept, fit.slopes - before.slopes]).max()
         if family == "gaussian" or change < 1e-3:
@@ -107,8 +111,10 @@ def _fit_family(blocks: Blocks, bases: Mapping[str, SplineBasis], family: str, r
     return AdditiveModel(fit.intercept + term_means @ fit.slopes, effects, LINKS[family])
 
 
-def _cross_validated_penalty(rows: Moments, roughness: np.ndarray, spans: Sequence[slice]) -> np.ndarray:
-    """The weighted sum of the roughness matrices with the lowest generalised cross-validation score."""
+def _cross_validated_penalty(
+    rows: Moments, roughness: np.ndarray, spans: Sequence[slice]
+) -> tuple[tuple[float, ...], np.ndarray]:
+    """The weights with the lowest generalised cross-validation score, and that sum of the roughness matrices."""
     gram = rows.scatter[:-1, :-1]
     units = np.array([np.trace(gram[span, span]) / (np.trace(rough) or 1) for span, rough in zip(spans, roughness)])
 
@@ -122,4 +128,4 @@ def _cross_validated_penalty(rows: Moments, roughness: np.ndarray, spans: Sequen
         best = min(
             (np.where(np.arange(len(spans)) == index, weight, best) for weight in SMOOTHING_GRID[::-1]), key=score
         )
-    return np.tensordot(best * units, roughness, 1)
+    return tuple(best), np.tensordot(best * units, roughness, 1)
