@@ -104,11 +104,15 @@ class PoissonClassifier:
 
 
 def poisson_classifier(
-    train: DataFrame, label: str, counts: Sequence[str], priors: Mapping[Any, float] | None = None
+    train: DataFrame,
+    label: str,
+    counts: Sequence[str],
+    priors: Mapping[Any, float] | None = None,
+    max_classes: int = MAX_GROUPS,
 ) -> PoissonClassifier:
-    """Learn independent Poisson rates per class from the labelled rows."""
+    """Learn independent Poisson rates per class from the labelled rows; more than ``max_classes`` are an error."""
     means = summarize(train.dropna(subset=label), [label], _n=F.count("*"), _rates=F.array(*map(F.avg, counts)))
-    classes = sorted(collect_bounded(means, MAX_GROUPS, "classes"))
+    classes = sorted(collect_bounded(means, max_classes, "classes"))
     weights = np.array([priors[name] if priors else n for name, n, _ in classes], np.float64)
     rates = np.array([rates for _, _, rates in classes]).reshape(len(classes), len(counts))
     labels = tuple(name for name, _, _ in classes)

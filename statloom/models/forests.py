@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from statloom.numerics.arrow import Features, vector
 from statloom.sources.tables import collect_bounded
 
-MAX_CLASSES = 1_000
 ROWS_PER_TASK = 100_000
 MIN_TASKS = 8
 
@@ -50,15 +49,18 @@ class MllibModel:
         return scored.select(*df.columns, prediction.cast(self.prediction_type).alias("prediction"), *extra)
 
 
-def fit_mllib(train: DataFrame, y: str, features: Features, estimator: Estimator, key: str) -> MllibModel:
+def fit_mllib(
+    train: DataFrame, y: str, features: Features, estimator: Estimator, key: str, max_classes: int = 1_000
+) -> MllibModel:
     """Fit an estimator such as ``RandomForestClassifier(numTrees=50, seed=1)`` to the rows that have a y.
 
     MLlib draws its resamples by position, so the rows are first arranged by their unique key. The same seed then
     gives the same model whatever the file layout, and a retried task sees the same rows in the same order.
+    Every node keeps a count per class, so more than ``max_classes`` labels are an error.
     """
     rows = train.dropna(subset=y)
     if isinstance(estimator, Classifier):
-        sizes = dict(collect_bounded(rows.groupBy(y).count(), MAX_CLASSES, "classes"))
+        sizes = dict(collect_bounded(rows.groupBy(y).count(), max_classes, "classes"))
         count, labels, kind = sum(sizes.values()), tuple(sorted(sizes)), dict(train.dtypes)[y]
         index = F.array_position(F.lit(list(labels)).cast(f"array<{kind}>"), F.col(y)) - 1.0
         label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}})

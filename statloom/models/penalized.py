@@ -76,10 +76,13 @@ def group_lasso(features: Sequence[str], rows: Moments, penalty: float) -> list[
     return [through_means(features, rows.subset([*range(p), p + index]), b) for index, b in enumerate(slopes.T)]
 
 
-def select_features(features: Sequence[str], rows: Moments, method: str) -> list[tuple[tuple[str, ...], float]]:
+def select_features(
+    features: Sequence[str], rows: Moments, method: str, max_exhaustive: int = MAX_EXHAUSTIVE_FEATURES
+) -> list[tuple[tuple[str, ...], float]]:
     """The chosen features and their RSS for every subset size, by "best", "forward" or "backward" search.
 
-    Subsets whose RSS agree to rounding error tie, and the first by sorted names wins.
+    Subsets whose RSS agree to rounding error tie, and the first by sorted names wins. The "best" search tries all
+    subsets, and refuses more than ``max_exhaustive`` features.
     """
     noise = 1e-12 * rows.scatter[-1, -1]
 
@@ -93,8 +96,8 @@ def select_features(features: Sequence[str], rows: Moments, method: str) -> list
         return min((subset, score) for subset, score in scores.items() if score <= lowest + noise)
 
     if method == "best":
-        if len(features) > MAX_EXHAUSTIVE_FEATURES:
-            raise ValueError(f"Exhaustive search handles up to {MAX_EXHAUSTIVE_FEATURES} features; go stepwise.")
+        if len(features) > max_exhaustive:
+            raise ValueError(f"Exhaustive search handles up to {max_exhaustive} features; go stepwise.")
         return [winner(combinations(features, size)) for size in range(1, len(features) + 1)]
     if method == "forward":
         path = [winner([name] for name in features)]

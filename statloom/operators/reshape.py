@@ -16,8 +16,6 @@ from statloom.sources.tables import collect_bounded
 
 Aggregate = Callable[[Column], Column]
 
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def _cell(matches: Column, value: Column, aggregate: Aggregate, fill: Any = None) -> Column:
     return F.when(F.bool_or(matches), aggregate(F.when(matches, value))).otherwise(fill)
@@ -31,10 +29,14 @@ def pivot_wider(
     aggregate: Aggregate = F.sum,
     fill: Any = None,
     levels: Sequence[Any] | None = None,
+    max_columns: int = 10_000,
 ) -> DataFrame:
-    """One row per key and one column per level. ``fill`` goes into absent cells, not into those holding null."""
+    """One row per key and one column per level. ``fill`` goes into absent cells, not into those holding null.
+
+    Unless ``levels`` are given, they are taken from the table, and more than ``max_columns`` of them are an error.
+    """
     if levels is None:
-        found = collect_bounded(df.select(names_from).distinct(), MAX_PIVOT_COLUMNS, f"levels of {names_from}")
+        found = collect_bounded(df.select(names_from).distinct(), max_columns, f"levels of {names_from}")
         levels = sorted((row[0] for row in found), key=lambda level: (level is None, level))
     name, value = F.col(names_from), F.col(values_from)
     cells = (

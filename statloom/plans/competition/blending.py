@@ -32,10 +32,10 @@ def _values(lines: DataFrame) -> DataFrame:
     )
 
 
-def _stacking_rows(spark: SparkSession, data_dir: str) -> tuple[list[int], DataFrame]:
+def _stacking_rows(spark: SparkSession, data_dir: str, max_uploads: int) -> tuple[list[int], DataFrame]:
     """The picked uploads in order, and the labelled test rows for which all of them have ``values``."""
     lines = read_table(spark, data_dir, "submission_lines")
-    picked = collect_bounded(_picked(lines), MAX_STACKED_MODELS, "picked uploads")
+    picked = collect_bounded(_picked(lines), max_uploads, "picked uploads")
     models = sorted(row.submission_id for row in picked)
     in_order = F.sort_array(F.collect_list(F.struct("submission_id", "value")))["value"]
     wide = summarize(_values(lines.where(F.col("submission_id").isin(models))), ["assessment_id"], values=in_order)
@@ -54,9 +54,12 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.join(votes, "assessment_id", "left").fillna(0, ["n_models", "votes"])
 
 
-def stacking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn free, non-negative and convex blends of the picked uploads on the public rows, and test them privately."""
-    models, rows = _stacking_rows(spark, data_dir)
+def stacking_weights(spark: SparkSession, data_dir: str, max_uploads: int = MAX_STACKED_MODELS) -> DataFrame:
+    """Learn free, non-negative and convex blends of the picked uploads on the public rows, and test them privately.
+
+    The fit holds a sum for every two uploads, so more than ``max_uploads`` of them are an error.
+    """
+    models, rows = _stacking_rows(spark, data_dir, max_uploads)
     sums = moments_by_class(rows, with_response("values", SCORE), "split")
     public, private = (sums.get(split, Moments.empty(len(models) + 1)) for split in TEST_SPLITS)
     blends = {variant: stack("values", public, variant) for variant in STACKING_CONSTRAINTS if public.n}
@@ -71,9 +74,17 @@ def stacking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fair_stacking(spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.0, 0.01, 0.1, 1.0)) -> DataFrame:
-    """Stack the picked uploads into a classifier of passing, penalising its score gap between the two income groups."""
-    models, rows = _stacking_rows(spark, data_dir)
+def fair_stacking(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = (0.0, 0.01, 0.1, 1.0),
+    max_uploads: int = MAX_STACKED_MODELS,
+) -> DataFrame:
+    """Stack the picked uploads into a classifier of passing, penalising its score gap between the two income groups.
+
+    More than ``max_uploads`` picked uploads are an error.
+    """
+    models, rows = _stacking_rows(spark, data_dir, max_uploads)
     rows = checkpoint(rows.withColumn("values", F.transform("values", lambda percent: percent / 100)))
     low_income = recode("subgroup_name", IS_LOW_INCOME)
     biases, fits = fair_stack(rows.where("split = 'public'"), passes(), "values", low_income, penalties, l2=0.001)

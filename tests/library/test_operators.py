@@ -139,3 +139,10 @@ def test_sampling_refuses_a_key_that_repeats(spark):
     assert sampling.sample_n(spark.range(5), "id", 9, seed=1).count() == 5
     with pytest.raises(ValueError, match="unique key"):
         sampling.sample_n(spark.range(5).selectExpr("id div 9 as id"), "id", 2, seed=1)
+
+
+def test_the_limit_on_pivoted_columns_is_the_callers(spark):
+    rows = spark.range(3).selectExpr("0 as key", "id as level", "id as value")
+    assert reshape.pivot_wider(rows, ["key"], "level", "value", max_columns=3).columns == ["key", "0", "1", "2"]
+    with pytest.raises(ValueError, match="more than 2"):
+        reshape.pivot_wider(rows, ["key"], "level", "value", max_columns=2)
