@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import Words, changes, distinct_pairs, map_parts, offsets_of, scramble, to_binary, unroll
-from statloom.llm.corpus import SPACE, join_by_id, let, packed, positions, texts, unique_documents
+from statloom.llm.corpus import SPACE, packed, positions, texts, unique_documents
 from statloom.llm.edit_distance import EditSimilarity
 from statloom.llm.linking import similar_groups
+from statloom.llm.sieve import sieved_join
 from statloom.llm.skew import SaltedGroups
 from statloom.session import checkpoint, keeps_only_result
 
@@ -112,7 +113,7 @@ def _rewritten(docs: DataFrame, similarity: float, blocks: int) -> DataFrame:
 
     # A generator's output is computed once, whereas a filter on a plain projection would compute the text again.
     result = F.inline(F.transform(F.array(F.split(text, "\n")), outcome))
-    return join_by_id(packed(docs).drop("text"), repeats, "left").select("doc_id", result, "row")
+    return sieved_join(packed(docs).drop("text"), repeats, ["doc_id"], "left").select("doc_id", result, "row")
 
 
 @keeps_only_result
@@ -139,15 +140,10 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
         return part["node"], to_binary(words.hashes(), words.offsets)
 
     def load(nodes: DataFrame) -> DataFrame:
-        places = variants.join(nodes, "node", "left_semi").groupBy("first.doc_id")
-        wanted = join_by_id(docs, places.agg(F.collect_list(F.struct("node", "first.line")).alias("places")))
-        found = let(
-            F.split("text", "\n"),
-            lambda lines: F.transform("places", lambda at: F.struct(at["node"], lines[at["line"]])),
-        )
-        return map_parts(
-            wanted.select(F.inline(found)).toDF("node", "text"), "text", word_hashes, "node long, item binary"
-        )
+        places = checkpoint(variants.join(nodes, "node", "left_semi").select("node", "first.*"))
+        lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "text"))
+        wanted = sieved_join(lines, places, ["doc_id", "line"]).select("node", "text")
+        return map_parts(wanted, "text", word_hashes, "node long, item binary")
 
     schema = "doc_id long, line int, node long, words int, buckets binary"
     occurrences = SaltedGroups(checkpoint(map_parts(docs, "text", fingerprint, schema)), ["node"], ["doc_id", "line"])
