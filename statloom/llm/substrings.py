@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import Words, changes, map_parts, offsets_of, to_binary, unroll, window_hashes
-from statloom.llm.corpus import coverage, join_by_id, texts, unique_documents, without_words, words
+from statloom.llm.corpus import coverage, texts, unique_documents, without_words, words
+from statloom.llm.sieve import sieved_join
 from statloom.llm.skew import SaltedGroups
 from statloom.llm.suffix_trees import repeated_suffixes
 from statloom.session import checkpoint, keeps_only_result, release
@@ -38,7 +39,7 @@ def dedup_substrings(docs: DataFrame, min_words: int = 50, group_size: int = 200
     """
     docs = texts(unique_documents(docs))
     covered = checkpoint(coverage(_repeats(docs, min_words, group_size)))
-    return join_by_id(docs, covered, "left").select(
+    return sieved_join(docs, covered, ["doc_id"], "left").select(
         "doc_id",
         F.size(words(F.col("text"))).cast("long").alias("n_words"),
         F.zeroifnull("n_covered").alias("n_removed"),
@@ -67,7 +68,8 @@ def _repeats(docs: DataFrame, width: int, group_size: int) -> DataFrame:
     )
     release(surveyed, originals)
     schema = "doc_id long, start int, suffixes int, words binary"
-    passages = checkpoint(map_parts(join_by_id(docs, runs), "text", lambda part: _passages(part, width), schema))
+    suspects = sieved_join(docs, runs, ["doc_id"])
+    passages = checkpoint(map_parts(suspects, "text", lambda part: _passages(part, width), schema))
 
     alignment = ("doc_id", "source_id", "shift")
     aligned = repeated_suffixes(passages, width, group_size).withColumn("shift", F.expr("source_start - start"))
