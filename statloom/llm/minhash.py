@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import Words, distinct, map_parts, scramble, window_hashes
-from statloom.llm.corpus import join_by_id, packed, texts, unique_documents
+from statloom.llm.corpus import packed, texts, unique_documents
 from statloom.llm.linking import similar_groups
+from statloom.llm.sieve import sieved_join
 from statloom.llm.skew import SaltedGroups
 from statloom.session import checkpoint, keeps_only_result
 
@@ -122,7 +123,7 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicates` keeps, one of each group, with all their columns."""
     docs = unique_documents(docs)
     copies = _components(docs, shingle_words, threshold, miss_rate, seed).where("not kept").select("doc_id")
-    return join_by_id(packed(docs), copies, "left_anti").select("row.*")
+    return sieved_join(packed(docs), copies, ["doc_id"], "left_anti").select("row.*")
 
 
 @keeps_only_result
@@ -140,7 +141,7 @@ def _components(docs: DataFrame, width: int, threshold: float, miss_rate: float,
         return part["doc_id"], [members.tobytes() for members in shingle_sets(part["text"], width)]
 
     def load(nodes: DataFrame) -> DataFrame:
-        wanted = join_by_id(texts(docs), nodes.toDF("doc_id"))
+        wanted = sieved_join(texts(docs), checkpoint(nodes.toDF("doc_id")), ["doc_id"])
         return map_parts(wanted, "text", whole_sets, "node long, item binary")
 
     schema = "doc_id long, n_shingles long, digest binary, buckets binary"
