@@ -52,12 +52,6 @@ def full_join(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: _join(left, right, on, "full"), tables)
 
 
-def merge_keyed(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """:func:`full_join` for tables with unique keys and different other columns, as one aggregation of their union."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return stacked.groupBy(*on).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in on))
-
-
 def skewed_lookup(left: DataFrame, right: DataFrame, key: str, frequency: Column | str) -> DataFrame:
     """The inner join with a table of unique text keys, a few of which, like common words, match most left rows.
 

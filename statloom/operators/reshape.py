@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,21 +76,42 @@ def history_panel(
     return summarize(df.where(F.col(period).isin(*periods)), [key], **columns)
 
 
+class Widening(NamedTuple):
+    """Long rows and the aggregates that make wide columns of them. The aggregates pass over rows of nulls."""
+
+    rows: DataFrame
+    cells: dict[str, Column]
+
+    def by(self, keys: Sequence[str]) -> DataFrame:
+        """The wide table."""
+        return summarize(self.rows, keys, **self.cells)
+
+
+def widen_together(parts: Sequence[Widening], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of the parts' wide tables, in one shuffle. Their rows may share no column but the keys."""
+    tagged = (part.rows.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    cells = {
+        name: F.when(F.bool_or(F.col("_part") == number), cell)
+        for number, part in enumerate(parts)
+        for name, cell in part.cells.items()
+    }
+    return summarize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged), keys, **cells)
+
+
 def category_features(
     df: DataFrame, keys: Sequence[str], category: str, value: str, groups: Mapping[str, Sequence[str]]
-) -> DataFrame:
+) -> Widening:
     """Sum detail rows into named groups of categories.
 
     A group without rows is 0. One whose rows have no finite value is null: it exists, in an unknown amount.
     """
-    amount = finite(value)
-    sums = {name: _cell(F.col(category).isin(*members), amount, F.sum, 0.0) for name, members in groups.items()}
-    return summarize(df, keys, **sums)
+    sums = {name: _cell(F.col(category).isin(*members), F.col(value), F.sum, 0.0) for name, members in groups.items()}
+    return Widening(df.select(*keys, category, finite(value).alias(value)), sums)
 
 
 def attribute_table(
     df: DataFrame, keys: Sequence[str], attribute: str, columns: Mapping[str, tuple[str, Column, Aggregate]]
-) -> DataFrame:
+) -> Widening:
     """Turn entity-attribute-value rows into one row per entity that has any of the wanted attributes.
 
     Each output column names its attribute, the value to take from those rows and the aggregate that merges
@@ -99,4 +121,4 @@ def attribute_table(
     wanted = df.where(kind.isin(*sorted({source for source, _, _ in columns.values()})))
     values = wanted.select(*keys, kind, *(value.alias(name) for name, (_, value, _) in columns.items()))
     cells = {name: _cell(kind == source, F.col(name), aggregate) for name, (source, _, aggregate) in columns.items()}
-    return summarize(values, keys, **cells)
+    return Widening(values, cells)

@@ -1,6 +1,6 @@
 """Building details: areas, rooms, age and structure per home and year.
 
-Each source is reduced to a row per account and year before anything is joined, so an account with millions of
+The sources are reduced to a row per account and year before anything is joined, so an account with millions of
 detail rows weighs no more in the joins than any other.
 """
 
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from statloom.functions.conditions import recode_by_substring
 from statloom.functions.numeric import parse_int
 from statloom.functions.text import pseudonymize, trim
-from statloom.operators.aggregates import collapse_levels, summarize
-from statloom.operators.joins import merge_keyed
-from statloom.operators.reshape import attribute_table, category_features
+from statloom.operators.aggregates import collapse_levels
+from statloom.operators.reshape import Widening, attribute_table, category_features, widen_together
 from statloom.plans.housing.roll import DEMO_SALT, YEARS, cohort, homes
 from statloom.session import run_folder
 from statloom.sources.delimited import write_csv
@@ -82,29 +81,29 @@ def _detail_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).withColumn("acct", trim("acct"))
 
 
-def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def _areas(spark: SparkSession, data_dir: str) -> Widening:
     return category_features(_detail_rows(spark, data_dir, "exterior"), ACCOUNT_YEAR, "sar_dscr", "area", AREA_GROUPS)
 
 
-def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = category_features(
+def _rooms(spark: SparkSession, data_dir: str) -> Widening:
+    rows, counts = category_features(
         _detail_rows(spark, data_dir, "fixtures"), ACCOUNT_YEAR, "type_dscr", "units", FIXTURE_GROUPS
     )
-    return counts.withColumn("elevator", F.col("elevator") > 0)
+    return Widening(rows, counts | {"elevator": counts["elevator"] > 0})
 
 
-def _construction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize(
-        _detail_rows(spark, data_dir, "building_res").where("bld_num = 1"),
-        ACCOUNT_YEAR,
-        quality=F.max(trim("qa_cd")),
-        quality_description=F.max("dscr"),
-        year_built=F.max("date_erected"),
-        year_remodeled=F.max(parse_int("yr_remodel")),
-    )
+def _construction(spark: SparkSession, data_dir: str) -> Widening:
+    cleaned = {
+        "quality": trim("qa_cd"),
+        "quality_description": F.col("dscr"),
+        "year_built": F.col("date_erected"),
+        "year_remodeled": parse_int("yr_remodel"),
+    }
+    main_building = _detail_rows(spark, data_dir, "building_res").where("bld_num = 1").withColumns(cleaned)
+    return Widening(main_building.select(*ACCOUNT_YEAR, *cleaned), {name: F.max(name) for name in cleaned})
 
 
-def _structure(spark: SparkSession, data_dir: str) -> DataFrame:
+def _structure(spark: SparkSession, data_dir: str) -> Widening:
     text = F.col("category_dscr")
 
     def any_of(systems: Sequence[str]) -> tuple:
@@ -134,15 +133,15 @@ SOURCES = {"exterior": _areas, "fixtures": _rooms, "building_res": _construction
 
 def _of_cohort(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """An inner join, as Spark would push a semi-join below the aggregation and so shuffle the raw rows."""
-    return SOURCES[source](spark, data_dir).join(cohort(homes(spark, data_dir)), "acct")
+    return SOURCES[source](spark, data_dir).by(ACCOUNT_YEAR).join(cohort(homes(spark, data_dir)), "acct")
 
 
 def combined_details(
     spark: SparkSession, data_dir: str, years: Sequence[int], sources: Sequence[str] = tuple(SOURCES)
 ) -> DataFrame:
     """A row for each account and year that any of the sources knows; the other sources' columns are null."""
-    tables = [SOURCES[name](spark, data_dir).where(F.col("yr").isin(*years)) for name in sources]
-    return merge_keyed(tables, ACCOUNT_YEAR)
+    parts = [SOURCES[name](spark, data_dir) for name in sources]
+    return widen_together(parts, ACCOUNT_YEAR).where(F.col("yr").isin(*years))
 
 
 def published_details(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import joins, ordering
+from statloom.plans.housing import details, roll
 from statloom.session import checkpoint, with_settings
 from tests.support import assert_same_rows
 
@@ -58,3 +59,12 @@ def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch,
     found = joins.salted_lookup(left, right, "key", ["id"], 32, how)
     assert_same_rows(found, left.join(right, "key", how))
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
+
+
+def test_published_details_take_three_shuffles_and_scan_only_their_years(spark, small, capsys):
+    accounts = roll.cohort(roll.homes(spark, small.path))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        details.published_details(spark, small.path, accounts, [2016, 2017], "salt").explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 3
+    assert plan.count("In(yr, [2016,2017])") == len(details.SOURCES)
