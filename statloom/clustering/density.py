@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.neighbors.cells import search_cells
+from statloom.neighbors.cells import plan_cells
 from statloom.neighbors.graphs import connected_components, merge_labels
 from statloom.neighbors.tree import PointTree, unroll
 from statloom.numerics.arrow import Features, to_numpy, vector
 from statloom.operators.aggregates import derive_by, summarize
 from statloom.operators.ordering import row_number
-from statloom.session import checkpoint
+from statloom.session import checkpoint, release, supersede
 
 
 def dbscan(df: DataFrame, key: str, features: Features, radius: float, min_points: int) -> DataFrame:
@@ -30,9 +30,10 @@ def dbscan(df: DataFrame, key: str, features: Features, radius: float, min_point
     """
     rows, sites = _sites(df, key, features)
     id_type = dict(df.dtypes)[key]
-    counts = search_cells(sites, sites, lambda a, b: _count_close(a, b, radius), f"id {id_type}, n bigint", radius)
+    cells = plan_cells(sites, sites, radius)
+    counts = cells.search(sites, sites, lambda a, b: _count_close(a, b, radius), f"id {id_type}, n bigint")
     dense = sites.join(summarize(counts, ["id"], n_close=F.sum("n")), "id")
-    sites = checkpoint(dense.select("id", "point", "n_close", (F.col("n_close") >= min_points).alias("core")))
+    sites = supersede(sites, dense.select("id", "point", "n_close", (F.col("n_close") >= min_points).alias("core")))
 
     def link(visitors: pa.Table, cores: pa.Table) -> pa.Table:
         is_core = to_numpy(visitors["core"])
@@ -41,11 +42,12 @@ def dbscan(df: DataFrame, key: str, features: Features, radius: float, min_point
         return pa.concat_tables([_tagged(chains, "core", pa.scalar(True)), _tagged(borders, "core", pa.scalar(False))])
 
     schema = f"src {id_type}, dst {id_type}, core boolean"
-    links = checkpoint(search_cells(sites, sites.where("core"), link, schema, radius))
-    components = connected_components(links.where("core")).select("node", "component")
+    links = checkpoint(cells.search(sites, sites.where("core"), link, schema))
+    components = connected_components(links.where("core"))
     touched_cores = links.where("not core").selectExpr("src as id", "dst as node")
     memberships = components.selectExpr("node as id", "node").union(touched_cores)
     owners = checkpoint(summarize(memberships.join(components, "node"), ["id"], component=F.min("component")))
+    release(links, components)
     numbers = row_number(owners.where("id = component").select("component"), ["component"], name="cluster")
     clustered = sites.join(owners.join(numbers, "component"), "id", "left")
     labelled = rows.join(clustered, F.col("_point") == F.col("point"))
@@ -65,7 +67,8 @@ def single_linkage_cuts(df: DataFrame, key: str, features: Features, heights: Se
         forests = (_tagged(_spanning_forest(visitors, residents, h), "height", pa.scalar(float(h))) for h in heights)
         return pa.concat_tables(forests)
 
-    links = search_cells(sites, sites, link, f"src {id_type}, dst {id_type}, height double", max(heights))
+    cells = plan_cells(sites, sites, max(heights))
+    links = cells.search(sites, sites, link, f"src {id_type}, dst {id_type}, height double")
     members = connected_components(links, ["height"]).selectExpr("node as id", "height", "component as cluster")
     sized = derive_by(checkpoint(members.join(sites, "id")), ["height", "cluster"], cluster_size=F.sum("weight"))
     return rows.join(sized, F.col("_point") == F.col("point")).select("_row.*", "height", "cluster", "cluster_size")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,26 @@ SAMPLE_PER_CELL = 512
 MAX_SAMPLE_VALUES = 2**23
 
 Route = Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+Search = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def search_cells(
-    queries: DataFrame,
-    base: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-    radius: float | None = None,
-    k: int | None = None,
-) -> DataFrame:
-    """Run ``search(queries, base)`` per cell, so that a query meets all base rows within the radius, or its k nearest.
+@dataclass(frozen=True)
+class Cells:
+    """The cell of each base row, the cells that each query visits, and the number of tasks that serve each cell."""
+
+    homes: Route
+    visits: Route
+    shards: np.ndarray
+
+    def search(self, queries: DataFrame, base: DataFrame, search: Search, schema: StructType | str) -> DataFrame:
+        """Run ``search(queries, base)`` per cell. Cells planned for a radius also serve subsets of their tables."""
+        visitors = _send(queries, self.visits, self.shards, to_all_shards=False)
+        residents = _send(base, self.homes, self.shards, to_all_shards=True)
+        return visitors.groupBy("_task").cogroup(residents.groupBy("_task")).applyInArrow(search, schema)
+
+
+def plan_cells(queries: DataFrame, base: DataFrame, radius: float | None = None, k: int | None = None) -> Cells:
+    """Cells in which a query meets all base rows within the radius, or its k nearest.
 
     Both tables have an ``id`` and a ``point``; ``base`` should be checkpointed and hold few copies of any point.
     The cells come from a k-d tree on a bounded sample, so they shrink where points are dense. Base rows go to one
@@ -59,8 +69,7 @@ def search_cells(
         probes = _sample(queries, asked, min(32 * asked / QUERIES_PER_TASK, MAX_SAMPLE_VALUES / (width or 1)))
         load = sum(np.bincount(cells, minlength=len(shards)) for _, cells in visits(probes)) * asked / len(probes)
         shards += (load // QUERIES_PER_TASK).astype(np.int64)
-    by_task = _send(queries, visits, shards, to_all_shards=False).groupBy("_task")
-    return by_task.cogroup(_send(base, homes, shards, to_all_shards=True).groupBy("_task")).applyInArrow(search, schema)
+    return Cells(homes, visits, shards)
 
 
 def _sample(df: DataFrame, count: int, size: float) -> np.ndarray:

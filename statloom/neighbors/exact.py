@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from statloom.functions import total
-from statloom.neighbors.cells import search_cells
+from statloom.neighbors.cells import plan_cells
 from statloom.neighbors.tree import PointTree
 from statloom.numerics.arrow import Features, to_numpy, vector
 from statloom.operators.joins import shard_hot_keys
@@ -60,7 +60,8 @@ def knn_join(
         neighbors = residents.select(["id", *carried]).take(found.ravel())
         return pa.table([askers, *neighbors.columns, sq_distances.ravel()], schema.names)
 
-    pairs = search_cells(asking, candidates, search, schema, k=keep).select("query.*", *schema.names[1:])
+    cells = plan_cells(asking, candidates, k=keep)
+    pairs = cells.search(asking, candidates, search, schema).select("query.*", *schema.names[1:])
     if exclude_self:
         pairs = pairs.where(F.col(query_key) != F.col("neighbor"))
     ranked = first_rows(pairs, k, ["sq_distance", "neighbor"], [query_key], "neighbor_rank")
