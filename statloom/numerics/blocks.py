@@ -113,12 +113,17 @@ class Blocks:
         loaded = partials.rdd.map(lambda row: pickle.loads(row.packed))
         return loaded.treeAggregate(None, combine, combine, depth=math.ceil(math.log(tasks, FAN_IN)))
 
-    def fold_groups(self, summarise: Callable[[Block], Any], merge: Merge = add) -> dict[Any, Any]:
-        """One pass: a summary for each value of the non-null field ``group``, such as a class, in sorted order."""
+    def fold_groups(
+        self, summarise: Callable[[Block], Any], merge: Merge = add, max_groups: int = MAX_GROUPS
+    ) -> dict[Any, Any]:
+        """One pass: a summary for each value of the non-null field ``group``, such as a class, in sorted order.
+
+        All summaries end up in one place, so more than ``max_groups`` values are an error.
+        """
 
         def checked(groups: dict) -> dict:
-            if len(groups) > MAX_GROUPS:
-                raise ValueError(f"There are more than {MAX_GROUPS} groups, too many to hold in a model.")
+            if len(groups) > max_groups:
+                raise ValueError(f"There are more than {max_groups} groups, too many to hold in a model.")
             return groups
 
         def by_group(block: Block) -> dict:

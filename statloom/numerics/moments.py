@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions import ColumnOrName, as_column, quoted
 from statloom.numerics.arrow import Features
-from statloom.numerics.blocks import Block, Blocks
+from statloom.numerics.blocks import MAX_GROUPS, Block, Blocks
 from statloom.operators.aggregates import summarize
 from statloom.sources.tables import literal_table
 
@@ -102,11 +102,16 @@ def moments(df: DataFrame, columns: Features, weight: ColumnOrName | None = None
 
 
 def moments_by_class(
-    df: DataFrame, columns: Features, by: ColumnOrName, weight: ColumnOrName | None = None
+    df: DataFrame,
+    columns: Features,
+    by: ColumnOrName,
+    weight: ColumnOrName | None = None,
+    max_classes: int = MAX_GROUPS,
 ) -> dict[Any, Moments]:
-    """The moments for each non-null value of a column with few values, such as a class or a split."""
+    """The moments for each non-null value of a column, such as a class; more than ``max_classes`` are an error."""
     blocks = Blocks(df.where(as_column(by).isNotNull()), x=columns, w=weight, group=by)
-    return {key: Moments(*summary) for key, summary in blocks.fold_groups(_of_block, merge_moments).items()}
+    summaries = blocks.fold_groups(_of_block, merge_moments, max_classes)
+    return {key: Moments(*summary) for key, summary in summaries.items()}
 
 
 def moments_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

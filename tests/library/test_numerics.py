@@ -106,12 +106,11 @@ def test_moments_survive_a_large_offset_and_a_tree_of_merges(spark, monkeypatch,
     assert_close(found.scatter / found.weight, np.cov((x - x[0]).T, aweights=weights, ddof=0), atol=1e-6)
 
 
-def test_incomplete_vectors_and_too_many_classes_are_refused(spark, monkeypatch):
+def test_incomplete_vectors_and_too_many_classes_are_refused(spark):
     with pytest.raises(Exception, match="equal lengths and no nulls"):
         moments(table(spark, "x double", (1.0,), (None,)), ["x"])
-    monkeypatch.setattr(blocks, "MAX_GROUPS", 3)
     with pytest.raises(Exception, match="more than 3 groups"):
-        moments_by_class(spark.range(8), ["id"], "id")
+        moments_by_class(spark.range(8), ["id"], "id", max_classes=3)
 
 
 def test_packing_loses_nothing(spark):
