@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.llm.sieve import sift
 from statloom.operators.ordering import ascending, first_rows
+from statloom.session import checkpoint
 
 # The characters between words, as the inside of a character class: space, tab, and the line and page breaks of ASCII.
 SPACE = r"\x20\x09-\x0D"
@@ -23,12 +25,15 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators whose results refer to documents by id.
 
     A row without an id is left out. Of rows that share an id, the one with the smallest text stands for the document.
-    Only the ids are shuffled unless some are in fact repeated.
+    All ids are shuffled, but of the texts only those that :func:`sift` cannot tell from the repeated ones.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if not named.groupBy("doc_id").count().where("count > 1").count():
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.count():
         return named
-    return first_rows(packed(named), 1, ["text", ascending(F.to_json("row"))], ["doc_id"]).select("row.*")
+    suspects, single = sift(packed(named), checkpoint(repeated), ["doc_id"])
+    chosen = first_rows(suspects, 1, ["text", ascending(F.to_json("row"))], ["doc_id"])
+    return single.select("row.*").union(chosen.select("row.*"))
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -22,6 +22,20 @@ KEYS_PER_BLOCK = 4
 USELESS_LOAD = 32
 
 
+def sift(rows: DataFrame, findings: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose integer key may be in a saved table and those whose key is not.
+
+    Rows with one key stay together. If the findings are too many for the filter, all rows are of the first kind.
+    """
+    count = findings.count()
+    if count > MAX_BLOCKS * USELESS_LOAD:
+        return rows, rows.where(F.lit(False))
+    block, bits = _probe(on, min(count // KEYS_PER_BLOCK + 1, MAX_BLOCKS))
+    sieve = F.broadcast(checkpoint(findings.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))))
+    passes = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def sieved_join(rows: DataFrame, findings: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """The "inner", "left" or "left_anti" join of wide rows with a saved, narrow table, on integer keys.
 
@@ -30,18 +44,9 @@ def sieved_join(rows: DataFrame, findings: DataFrame, on: Sequence[str], how: st
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"A {how} join cannot be sieved.")
-    count = findings.count()
-    hashed = findings.hint("shuffle_hash")
-    if count > MAX_BLOCKS * USELESS_LOAD:
-        return rows.join(hashed, list(on), how)
-
-    block, bits = _probe(on, min(count // KEYS_PER_BLOCK + 1, MAX_BLOCKS))
-    sieve = F.broadcast(checkpoint(findings.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))))
-    passes = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    joined = rows.join(sieve, passes, "left_semi").join(hashed, list(on), how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+    suspects, cleared = sift(rows, findings, on)
+    joined = suspects.join(findings.hint("shuffle_hash"), list(on), how)
+    return joined if how == "inner" else joined.unionByName(cleared, allowMissingColumns=True)
 
 
 def _probe(on: Sequence[str], blocks: int) -> tuple[Column, Column]:
