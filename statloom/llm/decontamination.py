@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.corpus import ascii_lower, coverage, packed, positions, texts, unique_documents, without_words, words
+from statloom.llm.sieve import sieved_join
 from statloom.session import checkpoint, keeps_only_result
 
 # Once A-Z are lowered, all of ASCII but letters and digits separates words.
@@ -59,7 +60,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 13, max_sh
     """The rows that :func:`contamination` does not flag, unchanged."""
     docs = unique_documents(docs)
     flagged = checkpoint(_report(docs, benchmark, n, max_share).where("contaminated").select("doc_id"))
-    return packed(docs).join(flagged, "doc_id", "left_anti").select("row.*")
+    return sieved_join(packed(docs), flagged, ["doc_id"], "left_anti").select("row.*")
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, n: int = 13) -> DataFrame:
@@ -67,7 +68,7 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, n: int = 13) -
     docs = unique_documents(docs)
     hit = checkpoint(_report(docs, benchmark, n, 0.0).where("contaminated").select("doc_id", "spans"))
     cleaned = F.col("row").withField("text", without_words(F.col("text"), F.col("spans"), SEPARATORS))
-    return packed(docs).join(hit, "doc_id", "left").select(cleaned.alias("row")).select("row.*")
+    return sieved_join(packed(docs), hit, ["doc_id"], "left").select(cleaned.alias("row")).select("row.*")
 
 
 def _word_hashes() -> Column:

@@ -69,13 +69,26 @@ def tokenizer_file(name="word_bpe_49k.json"):
 
 
 @contextmanager
-def without_python(spark):
-    """Assert that no plan executed in the block sends rows to Python."""
+def logged_events(spark):
+    """A list that holds, once the block has ended, the lines that it added to the event log."""
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
     flush()
+    lines = []
     with log.open("rb") as events:
         events.seek(0, os.SEEK_END)
-        yield
+        yield lines
         flush()
-        assert not re.findall(rb"EvalPython|InArrow|InPandas|PythonRDD", events.read())
+        lines += events.readlines()
+
+
+@contextmanager
+def without_python(spark):
+    """Assert that no plan executed in the block sends rows to Python."""
+    with logged_events(spark) as lines:
+        yield
+    assert not re.findall(rb"EvalPython|InArrow|InPandas|PythonRDD", b"".join(lines))
+
+
+def shuffled_bytes(lines):
+    return sum(map(int, re.findall(rb'"Shuffle Bytes Written":(\d+)', b"".join(lines))))
