@@ -1,4 +1,8 @@
-"""Removal of repeated and nearly repeated lines, found by SimHash (Charikar 2002) and verified by edit distance."""
+"""Removal of repeated and nearly repeated lines, verified by edit distance.
+
+SimHash (Charikar 2002) gathers close copies in buckets without strangers, where one comparison each unites them. It
+misses many pairs near the threshold, so lines also meet by their segments, which no similar pair escapes.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,8 @@ from statloom.llm.batches import Words, changes, distinct_pairs, map_parts, offs
 from statloom.llm.corpus import SPACE, packed, positions, texts, unique_documents
 from statloom.llm.edit_distance import EditSimilarity
 from statloom.llm.linking import similar_groups
-from statloom.llm.sieve import sieved_join
+from statloom.llm.segments import segment_buckets
+from statloom.llm.sieve import sieved_join, sift
 from statloom.llm.skew import SaltedGroups
 from statloom.session import checkpoint, keeps_only_result
 
@@ -78,9 +83,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, blocks: int = 8) -> Da
     """``(doc_id, n_lines, n_removed, removed_lines, text)``: every document without the lines that repeat another.
 
     Lines end at ``\\n`` and count from 0. They are compared by their words, without case and punctuation. Lines that
-    are then equal are always linked. Others are linked if they share a telling SimHash block and their word edit
-    similarity reaches ``similarity``. Of each connected group only the first occurrence stays, by id and line number,
-    even within one document. More ``blocks`` find more of the pairs that are close to the threshold.
+    are then equal are linked, and so are all whose word edit similarity reaches ``similarity``. Of each connected group
+    only the first occurrence stays, by id and line number, even within one document. The number of SimHash ``blocks``
+    affects only the work, not the result.
 
     A line without a letter or digit always stays. A null text stays null and has no lines, as an empty one has none.
     Null and repeated ids are treated as in :func:`unique_documents`, other columns are ignored, and an empty table
@@ -133,7 +138,8 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
         # A line so short that even one added word is too many can only be matched by its copies.
         telling[sizes * similarity.denominator < (sizes + 1) * similarity.numerator] = False
         buckets = to_binary(prints[telling], offsets_of(telling.sum(axis=1)))
-        return part["doc_id"].take(document[filled]), number[filled], digests.view(np.int64), sizes, buckets
+        spelled = to_binary(hashes.astype(np.uint32)[words.codes], offsets_of(sizes))
+        return part["doc_id"].take(document[filled]), number[filled], digests.view(np.int64), sizes, buckets, spelled
 
     def word_hashes(part: pa.RecordBatch) -> tuple:
         words = normal_words(part["text"])
@@ -145,13 +151,16 @@ def _repeated_lines(docs: DataFrame, similarity: Fraction, blocks: int) -> DataF
         wanted = sieved_join(lines, places, ["doc_id", "line"]).select("node", "text")
         return map_parts(wanted, "text", word_hashes, "node long, item binary")
 
-    schema = "doc_id long, line int, node long, words int, buckets binary"
-    occurrences = SaltedGroups(checkpoint(map_parts(docs, "text", fingerprint, schema)), ["node"], ["doc_id", "line"])
+    schema = "doc_id long, line int, node long, words int, buckets binary, hashes binary"
+    printed = checkpoint(map_parts(docs, "text", fingerprint, schema))
+    occurrences = SaltedGroups(printed, ["node"], ["doc_id", "line"])
     place = F.struct("doc_id", "line")
     variants = checkpoint(
         occurrences.summary(first=F.min(place), copies=F.count("*"), size=F.first("words"), buckets=F.first("buckets"))
     )
-    groups = similar_groups(variants, load, EditSimilarity(similarity))
+    copied, single = sift(printed.selectExpr("node", "words as size", "hashes"), variants.where("copies > 1"), ["node"])
+    aligned = segment_buckets(single.union(checkpoint(copied.dropDuplicates(["node"]))), similarity)
+    groups = similar_groups(variants.select(*aligned.columns).union(aligned), load, EditSimilarity(similarity))
 
     repeated = variants.join(groups, "node", "left").where("copies > 1 or component is not null")
     named = repeated.selectExpr("node", "first", "_salts as salts", "ifnull(component, node) as component")

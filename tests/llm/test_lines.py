@@ -1,4 +1,6 @@
+import random
 import re
+from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
 
@@ -7,7 +9,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import edit_distance, lines
+from statloom.llm import edit_distance, lines, segments
+from statloom.llm.batches import offsets_of
 from tests.llm.support import by_id, documents, edited, invent, prose, smallest_reachable, split_words
 
 
@@ -64,8 +67,7 @@ def test_removal_equals_brute_force(spark):
         (i, n): normalised(line) for i, text in enumerate(texts) for n, line in enumerate((text or "").split("\n"))
     }
     variants = sorted(set(found.values()) - {()})
-    blocks = dict(zip(variants, telling_blocks([" ".join(words) for words in variants])))
-    candidates = [(a, b) for a, b in combinations(variants, 2) if blocks[a] & blocks[b]]
+    candidates = list(combinations(variants, 2))
     links = [(a, b) for a, b in candidates if 5 * levenshtein(a, b) <= max(len(a), len(b))]
     assert 100 < len(links) < len(candidates)
     groups, survivors = smallest_reachable(variants, links), {}
@@ -80,6 +82,43 @@ def test_removal_equals_brute_force(spark):
         assert tuple(result[i].values()) == (i, len(own), len(removed), removed, rest)
 
 
+def mutated(words, dice, edits):
+    """The words after that many random insertions, deletions and replacements."""
+    words = list(words)
+    for _ in range(edits):
+        at, (cut, added) = dice.randrange(len(words) + 1), dice.choice([(0, 1), (1, 0), (1, 1)])
+        words[at : at + cut] = [dice.randrange(50)] * added
+    return words or [0]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(), st.integers(1, 32), st.integers(3, 10), st.sampled_from([2, 50]), st.sampled_from([2, 64]))
+def test_all_similar_sequences_share_a_segment(seed, size, tenths, vocabulary, crowd):
+    dice, similarity = random.Random(seed), Fraction(tenths, 10)
+    original = dice.choices(range(vocabulary), k=size)
+    items = list({tuple(mutated(original, dice, edits)) for edits in range(8)})
+    hashes, offsets = np.concatenate(items).astype(np.uint32), offsets_of(list(map(len, items)))
+    with patch.object(segments, "CROWD", crowd):
+        runs = segments._runs(np.arange(len(items)), hashes, offsets, similarity, 0, 1)
+        bins = np.concatenate([segments._routes(part) for part in np.array_split(runs, 2)]) % 3
+        kept = np.concatenate([segments._matched(runs[bins == number], similarity) for number in range(3)])
+    for (i, a), (j, b) in combinations(enumerate(items), 2):
+        if levenshtein(a, b) <= (1 - similarity) * max(len(a), len(b)):
+            assert set(kept["key"][kept["node"] == i]) & set(kept["key"][kept["node"] == j])
+
+
+def test_every_pair_at_the_threshold_is_linked_and_none_below_it(spark, monkeypatch):
+    monkeypatch.setattr(segments, "RUNS_PER_PASS", 20_000)
+    similar, apart = [], []
+    for size in range(5, 101):
+        a, b, c = (invent(f"{name} {size}", size) for name in "abc")
+        similar.append(f"{' '.join(a)}\n{edited(a, size, size // 5)}")
+        similar.append(f"{' '.join(word for i, word in enumerate(b) if (size - i) % 5)}\n{' '.join(b)}")
+        apart.append(f"{' '.join(c)}\n{edited(c, size, size // 5 + 1)}")
+    result = by_id(lines.dedup_lines(documents(spark, similar + apart)))
+    assert [result[i]["removed_lines"] for i in sorted(result)] == [[1]] * len(similar) + [[]] * len(apart)
+
+
 def test_dropping_keeps_all_columns_and_copes_with_a_very_long_line(spark):
     long = invent(1, 100_000)
     docs = documents(spark, [" ".join(long), edited(long, 1, 300), f"own line\n{' '.join(long)}", None, ""])
