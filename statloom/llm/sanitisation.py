@@ -38,17 +38,22 @@ SANITISED_SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, e
 class PrivacyPolicy:
     """What is protected and how strictly.
 
-    ``names`` are protected besides the identifiers. A term co-occurs with an entity within ``context_words`` words of
-    it. It is risky if it discloses at least the share ``max_disclosure`` of the entity's information and they co-occur
-    in at least ``min_support`` different texts, since every rare word of a single text would seem to.
+    ``names`` are protected besides the identifiers. A term is risky if it discloses at least the share
+    ``max_disclosure`` of the information of an entity in its document. Terms, entities and their pairs are all counted
+    by whole documents. Lest one chance meeting pass for certainty, a term counts as seen in ``smoothing`` further
+    documents, which have the entity as often as the corpus does.
     ``taxonomy`` leads from lower-case terms to broader ones.
+
+    All pairs are scored, unless the policy asks only for those that share ``min_support`` different texts or that
+    somewhere come within ``context_words`` words of each other.
     """
 
     max_disclosure: float = 0.8
-    min_support: int = 3
-    context_words: int = 12
+    min_support: int = 1
+    context_words: int | None = None
     names: Collection[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
+    smoothing: float = 1.0
 
     def __post_init__(self):
         TopologicalSorter({term: [broader] for term, broader in self.taxonomy.items()}).prepare()
@@ -86,7 +91,7 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     """``(doc_id, spans, text)``: every document with its identifiers and the terms that disclose them masked.
 
     Spans are ``(kind, start, end)`` in code points of the original, ordered by kind (email, ip, card, phone, name,
-    term) and start. A term that is risky beside an entity is masked wherever that document has it. All counts are taken
+    term) and start. A term that is risky for an entity of a document is masked throughout it. All counts are taken
     over all documents; those without a protected entity come back unchanged and are not shuffled.
 
     A null text is an empty one. Null and repeated ids are treated as in :func:`unique_documents`, other columns are
@@ -112,42 +117,56 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
 
 
 def _mentions(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """The documents that mention an entity, with the terms around each entity."""
+    """The documents that mention an entity, with their terms and entities."""
 
     def read(part: pa.RecordBatch) -> tuple:
         contexts = [_contexts(text, policy) for text in part["text"].to_pylist()]
-        return *part.filter(list(map(bool, contexts))).columns, list(filter(None, contexts))
+        named = part.filter(list(map(bool, contexts)))
+        vocabulary, owners, codes = _document_terms(named["text"], policy)
+        terms = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(named) + 1)), vocabulary.take(codes))
+        return *named.columns, terms, list(filter(None, contexts))
 
-    schema = "doc_id long, text string, contexts array<struct<entity: string, terms: array<string>>>"
-    return checkpoint(map_parts(docs, "text", read, schema))
+    entities = "contexts array<struct<entity: string, nearby: array<string>>>"
+    return checkpoint(map_parts(docs, "text", read, f"doc_id long, text string, terms array<string>, {entities}"))
 
 
 def _risks(docs: DataFrame, mentions: DataFrame, policy: PrivacyPolicy) -> tuple[SaltedGroups, DataFrame]:
     """The documents' pairs of an entity and a term, and the summary of those that are risky."""
-    entities = mentions.select("doc_id", F.xxhash64("text").alias("wording"), F.inline("contexts"))
-    pairs = entities.select("doc_id", "wording", "entity", F.explode("terms").alias("term"))
+    entities = mentions.select("doc_id", F.xxhash64("text").alias("wording"), "terms", "contexts")
+    entities = entities.select("doc_id", "wording", "terms", F.inline("contexts"))
+    pairs = entities.select("doc_id", "wording", "entity", "nearby", F.explode("terms").alias("term"))
+    pairs = pairs.withColumn("nearby", F.coalesce(F.array_contains("nearby", F.col("term")), F.lit(True)))
     contexts = SaltedGroups(pairs, ["entity", "term"], ["doc_id"])
-    together = contexts.summary(n_both=F.count("*"), support=F.count_distinct("wording"))
-    supported = together.where(F.col("support") >= policy.min_support)
+    # Telling texts apart takes a shuffle of its own, and every pair has at least one.
+    support = F.count_distinct("wording") if policy.min_support > 1 else F.count("*")
+    together = contexts.summary(n_both=F.count("*"), support=support, in_reach=F.bool_or("nearby"))
+    supported = together.where(F.col("in_reach") & (F.col("support") >= policy.min_support))
     counted = supported.join(entities.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity")
 
     partial = map_parts(docs, "text", lambda part: _document_counts(part["text"], policy), "term string, n long")
     counted = counted.join(partial.groupBy("term").agg(F.sum("n").alias("n_term")), "term")
-    information = F.log(docs.count() / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
+    prior = F.col("n_entity") / docs.count()
+    information = -F.log(prior)
+    given_term = (F.col("n_both") + policy.smoothing * prior) / (F.col("n_term") + policy.smoothing)
+    disclosed = information + F.log(given_term)
     scored = counted.withColumn("disclosure", F.try_divide(disclosed, information))
     return contexts, scored.where(F.col("disclosure") >= policy.max_disclosure)
 
 
 def _document_counts(column: pa.Array, policy: PrivacyPolicy) -> tuple:
     """The terms of some texts, each with the number of texts that have it or a narrower one."""
+    vocabulary, _, codes = _document_terms(column, policy)
+    return vocabulary, np.bincount(codes, minlength=len(vocabulary))
+
+
+def _document_terms(column: pa.Array, policy: PrivacyPolicy) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms of some texts, broader ones included, and the distinct pairs of a text's and a term's number."""
     words = Words.of(column)
     levels = policy.term_levels(words.vocabulary)
     coded = pa.concat_arrays(levels).dictionary_encode()
     terms = coded.indices.fill_null(-1).to_numpy().reshape(len(levels), len(words.vocabulary))[:, words.codes]
     exists = terms >= 0
-    _, seen = distinct_pairs(np.broadcast_to(words.owners, terms.shape)[exists], terms[exists])
-    return coded.dictionary, np.bincount(seen, minlength=len(coded.dictionary))
+    return coded.dictionary, *distinct_pairs(np.broadcast_to(words.owners, terms.shape)[exists], terms[exists])
 
 
 def _other_words(text: str, identifiers: Collection[Span]) -> list[tuple[int, int]]:
@@ -165,11 +184,11 @@ def _lineages(words: Collection[str], policy: PrivacyPolicy) -> dict[str, list[s
     return {word: [term for term in terms if term] for word, *terms in zip(words, *levels)}
 
 
-def _contexts(text: str, policy: PrivacyPolicy) -> list[tuple[str, list[str]]]:
-    """Each entity of a text, with the distinct terms near its mentions."""
+def _contexts(text: str, policy: PrivacyPolicy) -> list[tuple[str, list[str] | None]]:
+    """Each entity of a text, with the distinct terms near its mentions if the policy limits their distance."""
     identifiers = find_identifiers(text, policy.detectors)
-    if not identifiers:
-        return []
+    if not identifiers or policy.context_words is None:
+        return list(dict.fromkeys(identifiers.values()).items())
     words, reach = _other_words(text, identifiers), policy.context_words
     nearby: dict[str, set[str]] = {}
     for span, entity in identifiers.items():

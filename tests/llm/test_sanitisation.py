@@ -55,8 +55,8 @@ def test_disclosure_equals_brute_force_counts(spark):
     for entity in {row[-1] for row in rows if "@" in row[-1]}:
         own = [row for row in rows if entity in row]
         for term in {word for row in own for word in row[-5:-1]}:
-            both = sum(term in row[-5:-1] for row in own)
-            pmi = math.log(both * len(rows) / len(own) / sum(term in row for row in rows))
+            both, prior = sum(term in row for row in own), len(own) / len(rows)
+            pmi = math.log((both + prior) / (sum(term in row for row in rows) + 1) / prior)
             if both >= 2 and (share := pmi / math.log(len(rows) / len(own))) >= 0.35:
                 expected[f"email:{entity}", term] = share
     policy = PrivacyPolicy(max_disclosure=0.35, min_support=2, context_words=4)
@@ -73,13 +73,26 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     policy = PrivacyPolicy(taxonomy={"smallville": "town"}, names=["ada nobody"])
     result = by_id(sanitise(documents(spark, texts), policy))
 
-    expected = [f"note{i} 𝄞 the ([redacted]) of [town], born [198x], [email]" for i in range(3)]
-    expected += ["the singular ask [phone] or 10.0.0.256"] * 5
-    expected += ["", "", f"{prose(1, 100_000)} [card]", "[name] wrote", *crowd]
+    expected = ["[redacted] 𝄞 the ([redacted]) of [town], born [198x], [email]"] * 3
+    expected += ["the [redacted] [redacted] [phone] [redacted] [redacted]"] * 5
+    elsewhere = set(" ".join(crowd).split())
+    long = " ".join(word if word in elsewhere else "[redacted]" for word in invent(1, 100_000))
+    expected += ["", "", f"{long} [card]", "[name] [redacted]", *crowd]
     assert {i: row["text"] for i, row in result.items()} == dict(enumerate(expected))
     masked = [(span["kind"], texts[0][span["start"] : span["end"]]) for span in result[0]["spans"]]
-    assert masked == [("email", "q@example.com"), ("term", "Quillon"), ("term", "Smallville"), ("term", "1987")]
-    assert [span["kind"] for span in result[3]["spans"]] == ["ip", "phone"]
+    terms = [("term", term) for term in ("note0", "Quillon", "Smallville", "1987")]
+    assert masked == [("email", "q@example.com"), *terms]
+    assert [span["kind"] for span in result[3]["spans"]] == ["ip", "phone", *["term"] * 4]
+
+
+def test_entities_of_one_or_two_texts_are_protected_however_far_the_term_is(spark):
+    filler = "and so on " * 10
+    texts = ["Quillon seldom a@example.com", f"Vantrix {filler}b@example.com", "b@example.com Vantrix"]
+    crowd = ["seldom", "so seldom", *[filler] * 400]
+    result = by_id(sanitise(documents(spark, texts + crowd)))
+    # Without smoothing, its one meeting with an address would also cost the word "seldom".
+    expected = ["[redacted] seldom [email]", f"[redacted] {filler}[email]", "[email] [redacted]", *crowd]
+    assert [result[i]["text"] for i in sorted(result)] == expected
 
 
 def test_an_entity_in_every_document_has_nothing_to_disclose_and_an_empty_table_no_rows(spark):
