@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from statloom.llm.batches import from_binary, map_parts, offsets_of, to_binary, unroll
 from statloom.llm.corpus import unique_documents
+from statloom.llm.skew import SaltedGroups
 from statloom.llm.tokens import Encoder, in_slices, with_corpus_starts
-from statloom.session import checkpoint
+from statloom.session import checkpoint, supersede
 
 # Credit is counted in these fractions of a token, so that the schedule is exact integer arithmetic.
 UNIT = 1 << 16
@@ -81,8 +82,9 @@ def pack_documents(
     ``ids`` are little-endian unsigned 32-bit integers, and every id of every document is in exactly one piece. All
     sequences but the last have ``window`` tokens. Sources named in ``proportions`` get that share of each sequence
     until they run out. The others share the rest by their sizes, so by default every sequence mirrors the corpus.
-    A source's documents go in the order of their ids. The ``max_queues`` sources with most documents and the named
-    ones have queues of their own, and any further ones share one. A large source is spread over many tasks.
+    A source's documents go in the order of their ids. The ``max_queues`` sources with most tokens and the named
+    ones have queues of their own. Any further ones share one, in which their documents alternate so that all are used
+    up at the same pace. A large source is spread over many tasks.
 
     A null text is an empty one, which is just the end id, and a null source is the source "". Null and repeated ids
     are treated as in :func:`unique_documents`, other columns are ignored, and an empty table gives no pieces.
@@ -93,17 +95,18 @@ def pack_documents(
     rows = unique_documents(docs).selectExpr(
         "bigint(doc_id) as doc_id", "ifnull(string(source), '') as source", "ifnull(text, '') as text"
     )
-    largest = rows.groupBy("source").count().orderBy(F.desc("count"), "source").take(max_queues)
+    largest = rows.groupBy("source").count().orderBy(F.desc("count"), "source").take(max_queues + 1)
     sources = list(dict.fromkeys([*proportions, *(row.source for row in largest)]))
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    queued = rows.withColumn("queue", F.pmod(place - 1, F.lit(len(sources) + 1)).cast("int"))
+    queued = _with_queue(rows, sources)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, ids, offsets in encoder.encode_slice(batches):
             yield part.append_column("ids", to_binary(ids, offsets))
 
     schema = "doc_id long, source string, queue int, slice int, n_tokens long, start long, ids binary"
-    encoded = checkpoint(in_slices(queued, "queue", "doc_id").mapInArrow(encode, schema))
+    encoded = checkpoint(in_slices(queued, "queue", "source", "doc_id").mapInArrow(encode, schema))
+    if len(largest) > max_queues:
+        sources, encoded = _requeued(encoded, list(proportions), max_queues)
     sizes = dict(encoded.groupBy("queue").agg(F.sum("n_tokens")).collect())
     totals = np.array([sizes.get(queue, 0) for queue in range(len(sources) + 1)])
     schedule = RoundRobin.for_shares(totals, list(proportions.values()), window)
@@ -113,6 +116,34 @@ def pack_documents(
     )
 
 
+def _with_queue(rows: DataFrame, sources: list[str]) -> DataFrame:
+    """Set ``queue`` to the source's place in the list. Other sources get the place after its end."""
+    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+    return rows.withColumn("queue", F.pmod(place - 1, F.lit(len(sources) + 1)).cast("int"))
+
+
+def _requeued(encoded: DataFrame, named: list[str], max_queues: int) -> tuple[list[str], DataFrame]:
+    """The sources that get a queue now that their tokens are counted, and the documents sliced by those queues.
+
+    A document's place in its queue is the share of its source's tokens that come before its middle.
+    """
+    by_source = SaltedGroups(with_corpus_starts(encoded), ["source"], ["doc_id"])
+    masses = checkpoint(by_source.summary(origin=F.min("start"), mass=F.sum("n_tokens")))
+    heaviest = masses.orderBy(F.desc("mass"), "source").take(max_queues)
+    sources = list(dict.fromkeys([*named, *(row.source for row in heaviest)]))
+    paced = by_source.join(masses).withColumn("progress", F.expr("(start - origin + n_tokens / 2) / mass"))
+    sliced = in_slices(_with_queue(paced, sources), "queue", "progress", "doc_id").select(*encoded.columns)
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            starts = before + offsets_of(batch["n_tokens"].to_numpy())
+            yield batch.set_column(batch.schema.get_field_index("start"), "start", pa.array(starts[:-1]))
+            before = starts[-1]
+
+    return sources, supersede(encoded, sliced.mapInArrow(renumber, encoded.schema))
+
+
 def _pieces(part: pa.RecordBatch, dtype: np.dtype, schedule: RoundRobin, window: int) -> tuple:
     queue, size = part["queue"].to_numpy(), part["n_tokens"].to_numpy()
     begin = part["start"].to_numpy() - offsets_of(schedule.totals)[queue]

@@ -120,6 +120,19 @@ def test_a_named_share_holds_until_its_source_runs_out_and_small_sources_share_a
         RoundRobin.for_shares(np.array([5, 5]), [1.0], 128)
 
 
+def test_queues_go_by_tokens_and_the_other_sources_keep_pace(spark, tokenizer, many_partitions):
+    texts = [*(prose(seed, 10) for seed in range(120)), prose(0, 1_200)]
+    sources = [*(f"site {i // 40}" for i in range(120)), "book"]
+    encoder = tokens.Encoder(spark, 1, tokenizer_file())
+    pieces = pack_documents(documents(spark, texts, sources), encoder, 256, max_queues=1).toArrow().to_pylist()
+    mixtures = checked_mixtures(pieces, texts, tokenizer, 256)
+    corpus = sum(mixtures, Counter())
+    assert all(abs(m["book"] - 256 * corpus["book"] / corpus.total()) < 3 for m in mixtures[:-1])
+    longest = max(piece["doc_tokens"] for piece in pieces if piece["source"] != "book")
+    for sent in accumulate(mixtures):
+        assert all(abs(sent[source] - sent.total() * n / corpus.total()) <= longest for source, n in corpus.items())
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     texts = [*ODD_TEXTS, prose(0, 50_000), *(f"{prose(seed % 20, 30)} {prose(seed, 3)}" for seed in range(600))]
