@@ -64,7 +64,7 @@ def model_comparison(
     models = {
         "linear": least_squares(train, SCORE, encoded),
         "forest": fit_mllib(train, SCORE, encoded, forest, "assessment_id"),
-        "boosted": fit_boosted(train, SCORE, CORE_FEATURES, EXAM_CATEGORIES, trees=30, rate=0.3, depth=4),
+        "boosted": fit_boosted(train, SCORE, CORE_FEATURES, EXAM_CATEGORIES, trees=60, rate=0.15, depth=4),
     }
     for name, model in models.items():
         test = model.transform(test).withColumnRenamed("prediction", name)

@@ -1,6 +1,7 @@
 import hashlib
 import json
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -436,6 +437,13 @@ def test_ensembles_beat_the_linear_model(data, tmp_path):
     assert len(y) < 3000 or max(rmse["forest"], rmse["boosted"]) < rmse["linear"]
 
 
+def test_the_comparison_boosts_sixty_trees_in_small_steps(small):
+    with patch.object(ensembles, "fit_boosted", wraps=ensembles.fit_boosted) as fit:
+        result = small.run(ensembles.model_comparison)
+    assert fit.call_args.kwargs == {"trees": 60, "rate": 0.15, "depth": 4}
+    assert np.isfinite(result.boosted).all()
+
+
 @pytest.mark.quality
 def test_resampled_variance_agrees_with_the_sandwich_formula(data):
     _, x, y = scores(data, "train")
