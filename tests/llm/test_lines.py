@@ -6,12 +6,16 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import edit_distance, lines, segments
+from statloom.llm import edit_distance, lines, segments, sketches
 from statloom.llm.batches import offsets_of
+from statloom.session import checkpoint
+from statloom.sources import files
 from tests.llm.support import by_id, documents, edited, invent, prose, smallest_reachable, split_words
+from tests.support import table
 
 
 def levenshtein(a, b):
@@ -130,3 +134,51 @@ def test_dropping_keeps_all_columns_and_copes_with_a_very_long_line(spark):
 def test_tables_without_rows_or_without_words(spark):
     assert lines.dedup_lines(documents(spark, [])).collect() == []
     assert telling_blocks(["", "--"]) == [set(), set()]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(), st.integers(1, 40), st.integers(3, 10), st.sampled_from([2, 50]), st.sampled_from([1, 1000]))
+def test_sketches_part_no_similar_sequences(seed, size, tenths, vocabulary, pairs):
+    dice, similarity = random.Random(seed), Fraction(tenths, 10)
+    original = dice.choices(range(vocabulary), k=size)
+    items = sorted({tuple(mutated(original, dice, edits)) for edits in range(10)}, key=len)
+    sizes, everyone = np.array(list(map(len, items))), np.ones(len(items), bool)
+    drawn = sketches.sketch(np.concatenate(items).astype(np.uint32), offsets_of(sizes))
+    with patch.object(sketches, "PAIRS_PER_STEP", pairs):
+        labels = sketches.plausible_groups(everyone, sizes, everyone, drawn, similarity)
+    for (i, a), (j, b) in combinations(enumerate(items), 2):
+        if levenshtein(a, b) <= (1 - similarity) * max(len(a), len(b)):
+            assert labels[i] == labels[j]
+
+
+@pytest.mark.parametrize(("max_members", "candidates"), [(1_000, {0, 200}), (10, set(range(201)))])
+def test_a_common_opening_makes_candidates_only_in_a_bucket_too_large_to_split(
+    spark, monkeypatch, max_members, candidates
+):
+    monkeypatch.setattr(sketches, "MAX_MEMBERS", max_members)
+    items = np.random.default_rng(0).integers(0, 2**32, (201, 20), np.uint32)
+    items[:, :4] = items[0, :4]
+    items[200] = items[0]
+    items[200, 5::4] += 1
+    rows = table(spark, "node long, size int, hashes binary", *((i, 20, row.tobytes()) for i, row in enumerate(items)))
+    found = segments.segment_buckets(checkpoint(rows), Fraction(4, 5)).collect()
+    assert {row.node for row in found} == candidates
+    assert len({bytes(row.buckets) for row in found}) == 1
+
+
+def test_the_hashes_of_all_words_are_released_before_lines_are_compared(spark, monkeypatch):
+    saved, left, compare = [], [], lines.similar_groups
+
+    def recording(df):
+        result = checkpoint(df)
+        saved.extend(result.inputFiles() if "hashes" in df.columns else ())
+        return result
+
+    def comparing(*arguments):
+        left.append([path for path in saved if files.exists(spark, path)])
+        return compare(*arguments)
+
+    monkeypatch.setattr(lines, "checkpoint", recording)
+    monkeypatch.setattr(lines, "similar_groups", comparing)
+    assert by_id(lines.dedup_lines(documents(spark, [prose(1, 20)] * 2)))[1]["removed_lines"] == [0]
+    assert saved and left == [[]]
