@@ -25,7 +25,7 @@ from statloom.llm.batches import Words, distinct_pairs, map_parts
 from statloom.llm.corpus import SPACE, join_by_id, texts, unique_documents
 from statloom.llm.identifiers import DETECTORS, Detector, Span, find_identifiers, name_detector
 from statloom.llm.skew import SaltedGroups
-from statloom.session import checkpoint
+from statloom.session import checkpoint, supersede
 
 WORD = re.compile(f"[^{SPACE}]+")
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
@@ -100,7 +100,9 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     docs = texts(unique_documents(docs))
     mentions = _mentions(docs, policy)
     contexts, risks = _risks(docs, mentions, policy)
-    risky = checkpoint(contexts.join(risks).groupBy("doc_id").agg(F.collect_set("term").alias("risky")))
+    # Saving the risks frees the shuffles behind their counts before the pairs are shuffled again.
+    risks = checkpoint(risks.select("entity", "term", "_salts"))
+    risky = supersede(risks, contexts.join(risks).groupBy("doc_id").agg(F.collect_set("term").alias("risky")))
 
     def mask(part: pa.RecordBatch) -> tuple:
         rows = zip(part["text"].to_pylist(), part["risky"].to_pylist())

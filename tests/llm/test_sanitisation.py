@@ -8,8 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from statloom.llm import sanitisation
 from statloom.llm.identifiers import find_identifiers
 from statloom.llm.sanitisation import PrivacyPolicy, disclosure_risks, sanitise
+from statloom.session import checkpoint
 from tests.llm.support import by_id, documents, invent, prose
 
 
@@ -99,3 +101,18 @@ def test_an_entity_in_every_document_has_nothing_to_disclose_and_an_empty_table_
     everywhere = sanitise(documents(spark, [f"{i} write to a@example.com" for i in range(4)]))
     assert sorted(row.text for row in everywhere.collect()) == [f"{i} write to [email]" for i in range(4)]
     assert sanitise(documents(spark, [])).collect() == []
+
+
+def test_risks_are_saved_before_they_are_joined_back_to_the_documents(spark, monkeypatch):
+    saved = []
+
+    def recording(df):
+        result = checkpoint(df)
+        if "term" in df.columns:
+            saved.append((df.columns, {row.term for row in result.collect()}))
+        return result
+
+    monkeypatch.setattr(sanitisation, "checkpoint", recording)
+    result = by_id(sanitise(documents(spark, ["ask Quorvath a@example.org", *["ask around"] * 99])))
+    assert result[0]["text"] == "ask [redacted] [email]"
+    assert saved == [(["entity", "term", "_salts"], {"quorvath", "a@example.org"})]
