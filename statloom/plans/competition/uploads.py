@@ -16,7 +16,7 @@ from statloom.operators.ordering import descending, first_rows, rank, sort
 from statloom.operators.sets import bind_rows
 from statloom.plans.competition.baselines import predict_county_means
 from statloom.plans.schools.inputs import SCORE, TEST_SPLITS, labelled_scores, scores
-from statloom.session import checkpoint, run_folder
+from statloom.session import bounded_tasks, checkpoint, run_folder
 from statloom.sources.delimited import write_csv
 from statloom.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
     """One row per upload, with its counts of faults, its ``status`` and its error on each test split.
 
     Lines are merged by upload and id before they meet the test set, so neither a huge upload nor an id that is
-    repeated many times makes a hot key.
+    repeated many times makes a hot key. Nearly every line is a group of its own, so the tasks are sized by lines.
     """
     sender = {"team_id": F.min("team_id"), "submitted_at": F.min("submitted_at"), "selected": F.max("selected")}
     distinct = summarize(lines, ["submission_id", "assessment_id", "prediction"], **sender)
@@ -60,7 +60,8 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
             for name in TEST_SPLITS
         },
     )
-    dated = checkpoint(uploads.withColumn("day", F.col("submitted_at").cast("date")))
+    with bounded_tasks(lines):
+        dated = checkpoint(uploads.withColumn("day", F.col("submitted_at").cast("date")))
     allowed = first_rows(dated, UPLOADS_PER_DAY, ["submitted_at", "submission_id"], ["team_id", "day"], "turn")
     status = (
         F.when(F.col("submitted_at") > F.lit(deadline).cast("timestamp_ntz"), "late")

@@ -37,6 +37,10 @@ LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "pos
 # garbage collection of the application.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The share of one task in a large aggregation, and what a narrow row takes in a compressed shuffle.
+ROWS_PER_TASK = 500_000
+SHUFFLED_ROW_BYTES = 16
+
 
 class _OpenScopes(threading.local):
     """The scratch tables of each scope that a thread is in. Code that travels to a task takes none of them along."""
@@ -75,6 +79,26 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def bounded_tasks(*scans: DataFrame) -> Iterator[None]:
+    """Size the tasks that run within a block by the rows of these tables, and not by their bytes.
+
+    A megabyte of Parquet can hold several hundred thousand narrow rows, and an aggregation with nearly as many groups
+    keeps them all in memory. Unlike a repartition, smaller splits still combine a hot key before the shuffle. A split
+    cannot be smaller than a row group, and tables that give every core less than ``ROWS_PER_TASK`` change nothing.
+    """
+    spark = scans[0].sparkSession
+    tasks = [scan.count() // ROWS_PER_TASK + 1 for scan in scans]
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(tasks)),
+        "spark.sql.files.openCostInBytes": str(ROWS_PER_TASK),
+        "spark.sql.shuffle.partitions": str(max(sum(tasks), int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ROWS_PER_TASK * SHUFFLED_ROW_BYTES),
+    }
+    with with_settings(spark, settings if max(tasks) > spark.sparkContext.defaultParallelism else {}):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The full address of the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
