@@ -39,6 +39,7 @@ def most_rows_aggregated_from(events, rows):
     [
         (competition.daily_standings, "submission_lines"),
         (competition.leaderboard_grades, "submission_lines"),
+        (competition.submission_validation, "submission_lines"),
     ],
 )
 def test_tasks_are_sized_by_rows(spark, small, splittable, monkeypatch, job, source):
