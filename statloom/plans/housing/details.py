@@ -7,6 +7,7 @@ detail rows weighs no more in the joins than any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from statloom.functions.text import pseudonymize, trim
 from statloom.operators.aggregates import collapse_levels
 from statloom.operators.reshape import Widening, attribute_table, category_features, widen_together
 from statloom.plans.housing.roll import DEMO_SALT, YEARS, cohort, homes
-from statloom.session import run_folder
+from statloom.session import bounded_tasks, checkpoint, run_folder
 from statloom.sources.delimited import write_csv
 from statloom.sources.stages import claim_folder, materialize
 from statloom.sources.tables import read_table
@@ -131,9 +132,18 @@ def _structure(spark: SparkSession, data_dir: str) -> Widening:
 SOURCES = {"exterior": _areas, "fixtures": _rooms, "building_res": _construction, "structural_elem1": _structure}
 
 
+def detail_tasks(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = tuple(SOURCES)
+) -> AbstractContextManager[None]:
+    """A block whose tasks each hold a bounded share of the accounts, in the roll and in these sources."""
+    return bounded_tasks(*(read_table(spark, data_dir, name) for name in ("real_acct", *sources)))
+
+
 def _of_cohort(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """An inner join, as Spark would push a semi-join below the aggregation and so shuffle the raw rows."""
-    return SOURCES[source](spark, data_dir).by(ACCOUNT_YEAR).join(cohort(homes(spark, data_dir)), "acct")
+    details = SOURCES[source](spark, data_dir).by(ACCOUNT_YEAR)
+    with detail_tasks(spark, data_dir, [source]):
+        return checkpoint(details.join(cohort(homes(spark, data_dir)), "acct"))
 
 
 def combined_details(
@@ -182,12 +192,13 @@ def building_details(
     folder = output_dir or run_folder(spark, "building_details")
     settings = {"input": data_dir, "salt": salt}
     claim_folder(spark, folder, settings)
-    details = materialize(
-        spark,
-        f"{folder}/stages/building_details",
-        lambda: published_details(spark, data_dir, cohort(homes(spark, data_dir)), YEARS, salt),
-        settings,
-        partition_by=["year"],
-    )
+    with detail_tasks(spark, data_dir):
+        details = materialize(
+            spark,
+            f"{folder}/stages/building_details",
+            lambda: published_details(spark, data_dir, cohort(homes(spark, data_dir)), YEARS, salt),
+            settings,
+            partition_by=["year"],
+        )
     write_yearly_details(details, f"{folder}/competitors", YEARS)
     return details

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from statloom import session
-from statloom.plans import competition
+from statloom.plans import competition, housing
 from statloom.session import with_settings
 from tests.llm.support import logged_events
 from tests.support import assert_same_rows
@@ -40,6 +40,7 @@ def most_rows_aggregated_from(events, rows):
         (competition.daily_standings, "submission_lines"),
         (competition.leaderboard_grades, "submission_lines"),
         (competition.submission_validation, "submission_lines"),
+        (housing.structure_attributes, "structural_elem1"),
     ],
 )
 def test_tasks_are_sized_by_rows(spark, small, splittable, monkeypatch, job, source):
