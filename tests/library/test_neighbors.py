@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,3 +94,19 @@ def test_approximate_search_on_the_paths_of_large_tables(spark, monkeypatch, lim
     assert (found.id != found.neighbor).all()
     farthest_true = np.sqrt(brute_force.nearest_others(x, k)[1][:, -1:])
     assert np.mean(found.distance.to_numpy().reshape(-1, k) <= farthest_true) >= 0.8
+
+
+def test_a_crowded_cell_is_searched_exactly_in_little_memory():
+    points = np.random.default_rng(0).integers(0, 256, (approximate.CROWDED_CELL_ROWS + 3, 784), np.uint8)
+    members = pa.table({"node": np.arange(len(points)), "vector": [b"B" + row.tobytes() for row in points]})
+    tracemalloc.start()
+    try:
+        hits = approximate._nearest_in_cell(members.slice(0, 1_024), members, 15)["found"].to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80e6
+    for query in range(0, 1_024, 100):
+        true = ((points.astype(np.int32) - points[query]) ** 2).sum(axis=1)
+        assert sorted(hit["sq_distance"] for hit in hits[query]) == sorted(true)[:15]
+        assert all(true[hit["neighbor"]] == hit["sq_distance"] for hit in hits[query])
