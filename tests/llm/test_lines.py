@@ -182,3 +182,15 @@ def test_the_hashes_of_all_words_are_released_before_lines_are_compared(spark, m
     monkeypatch.setattr(lines, "similar_groups", comparing)
     assert by_id(lines.dedup_lines(documents(spark, [prose(1, 20)] * 2)))[1]["removed_lines"] == [0]
     assert saved and left == [[]]
+
+
+def test_buckets_split_in_several_passes_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MEMBERS_PER_PASS", 70)
+    monkeypatch.setattr(sketches, "MEMBERS_PER_BIN", 20)
+    items = np.random.default_rng(0).integers(0, 2**32, (100, 20), np.uint32).repeat(2, axis=0)
+    items[1::2, 5::4] += 1
+    rows = table(spark, "node long, size int, hashes binary", *((i, 20, row.tobytes()) for i, row in enumerate(items)))
+    buckets = {}
+    for row in segments.segment_buckets(checkpoint(rows), Fraction(4, 5)).collect():
+        buckets.setdefault(bytes(row.buckets), []).append(row.node)
+    assert sorted(map(sorted, buckets.values())) == [[i, i + 1] for i in range(0, 200, 2)]
