@@ -7,6 +7,8 @@ submission, and ``stages`` holds private intermediate tables, with raw accounts,
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from statloom.models.means import mean_model
 from statloom.operators.sampling import split
 from statloom.operators.sets import bind_rows
 from statloom.plans import DEFAULT_SEED
-from statloom.plans.housing.details import published_details, write_yearly_details
+from statloom.plans.housing.details import SOURCES, detail_tasks, published_details, write_yearly_details
 from statloom.plans.housing.history import assessment_history, build_history
 from statloom.plans.housing.roll import DEMO_SALT, YEARS, clean_appraisals, homes
 from statloom.session import run_folder
@@ -77,8 +79,14 @@ def run_release(
     settings = {"input": data_dir, "years": years, "salt": salt, "seed": seed}
     claim_folder(spark, output_dir, settings)
 
-    def stage(name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
-        return materialize(spark, f"{output_dir}/stages/{name}", build, settings, partition_by)
+    def stage(name: str, build: Callable[[], DataFrame], *partition_by: str, sources: Sequence[str] = ()) -> DataFrame:
+        # The input is counted only for a stage that is built, and the task sizes then last until it is written.
+        def build_bounded() -> DataFrame:
+            sizing.enter_context(detail_tasks(spark, data_dir, sources))
+            return build()
+
+        with ExitStack() as sizing:
+            return materialize(spark, f"{output_dir}/stages/{name}", build_bounded, settings, partition_by)
 
     def clean() -> DataFrame:
         return clean_appraisals(homes(spark, data_dir).where(F.col("yr").isin(years)))
@@ -93,7 +101,8 @@ def run_release(
         return written
 
     cohort = history.select("acct")
-    details = stage("building_details", lambda: published_details(spark, data_dir, cohort, years, salt), "year")
+    describe = partial(published_details, spark, data_dir, cohort, years, salt)
+    details = stage("building_details", describe, "year", sources=tuple(SOURCES))
     if stop_after == "building_details":
         return written | {"building_details": details}
 

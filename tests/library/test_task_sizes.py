@@ -40,6 +40,7 @@ def most_rows_aggregated_from(events, rows):
         (competition.daily_standings, "submission_lines"),
         (competition.leaderboard_grades, "submission_lines"),
         (competition.submission_validation, "submission_lines"),
+        (housing.property_release_run, "structural_elem1"),
         (housing.structure_attributes, "structural_elem1"),
     ],
 )
