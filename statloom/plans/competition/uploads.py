@@ -16,7 +16,7 @@ from statloom.operators.ordering import descending, first_rows, rank, sort
 from statloom.operators.sets import bind_rows
 from statloom.plans.competition.baselines import predict_county_means
 from statloom.plans.schools.inputs import SCORE, TEST_SPLITS, labelled_scores, scores
-from statloom.session import bounded_tasks, checkpoint, run_folder
+from statloom.session import bounded_splits, bounded_tasks, checkpoint, run_folder
 from statloom.sources.delimited import write_csv
 from statloom.sources.tables import read_table
 
@@ -29,12 +29,8 @@ PARITY_TOLERANCE = 1e-8
 FAULTS = ("n_missing", "n_unknown", "n_conflicting", "n_blank")
 
 
-def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE) -> DataFrame:
-    """One row per upload, with its counts of faults, its ``status`` and its error on each test split.
-
-    Lines are merged by upload and id before they meet the test set, so neither a huge upload nor an id that is
-    repeated many times makes a hot key. Nearly every line is a group of its own, so the tasks are sized by lines.
-    """
+def _tally_uploads(lines: DataFrame, test: DataFrame) -> DataFrame:
+    """One row per upload, with its sender, its counts of faults and its error on each test split."""
     sender = {"team_id": F.min("team_id"), "submitted_at": F.min("submitted_at"), "selected": F.max("selected")}
     distinct = summarize(lines, ["submission_id", "assessment_id", "prediction"], **sender)
     value = finite("prediction")
@@ -46,7 +42,7 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
         blank=F.count_if(value.isNull()),
         value=F.max(value),
     )
-    uploads = summarize(
+    return summarize(
         per_id.join(test.select("assessment_id", "split", SCORE), "assessment_id", "left"),
         ["submission_id"],
         **sender,
@@ -60,7 +56,18 @@ def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE)
             for name in TEST_SPLITS
         },
     )
+
+
+def review_uploads(lines: DataFrame, test: DataFrame, deadline: str = DEADLINE) -> DataFrame:
+    """One row per upload, with its counts of faults, its ``status`` and its error on each test split.
+
+    Lines are merged by upload and id before they meet the test set, so neither a huge upload nor an id that is
+    repeated many times makes a hot key. Nearly every line is a group of its own, so the tasks are sized by lines,
+    however the files are laid out.
+    """
+    lines = lines.select("submission_id", "team_id", "submitted_at", "selected", "assessment_id", "prediction")
     with bounded_tasks(lines):
+        uploads = _tally_uploads(bounded_splits(lines), test)
         dated = checkpoint(uploads.withColumn("day", F.col("submitted_at").cast("date")))
     allowed = first_rows(dated, UPLOADS_PER_DAY, ["submitted_at", "submission_id"], ["team_id", "day"], "turn")
     status = (

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.sources import files
 
@@ -40,6 +41,8 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 # The share of one task in a large aggregation, and what a narrow row takes in a compressed shuffle.
 ROWS_PER_TASK = 500_000
 SHUFFLED_ROW_BYTES = 16
+# A split of up to this many shares is not worth a shuffle to divide it.
+SHARES_PER_SPLIT = 3
 
 
 class _OpenScopes(threading.local):
@@ -99,6 +102,16 @@ def bounded_tasks(*scans: DataFrame) -> Iterator[None]:
         yield
 
 
+def bounded_splits(scan: DataFrame) -> DataFrame:
+    """Within :func:`bounded_tasks`, deal a scan out anew if a large row group leaves a split with too many rows.
+
+    Rebalancing by value holds no rows in memory, whereas a plain repartition sorts each split first. It also divides
+    a partition that is filled by the copies of one row.
+    """
+    largest = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    return scan.hint("rebalance", *scan.columns) if largest > SHARES_PER_SPLIT * ROWS_PER_TASK else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The full address of the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -52,3 +52,30 @@ def test_tasks_are_sized_by_rows(spark, small, splittable, monkeypatch, job, sou
         assert_same_rows(job(spark, splittable), expected)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert most_rows_aggregated_from(events, 0.9 * rows) < rows / 4
+
+
+def most_rows_held(events):
+    """The most rows that one task read, of the tasks that keep rows in memory."""
+    tasks = (json.loads(line)["Task Metrics"] for line in events if b'"SparkListenerTaskEnd"' in line)
+    return max(
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in tasks
+        if task["Peak Execution Memory"] and task["Shuffle Write Metrics"]["Shuffle Records Written"] > 1
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        competition.daily_standings,
+        competition.leaderboard_grades,
+    ],
+)
+def test_one_large_row_group_is_reviewed_in_many_tasks(spark, small, monkeypatch, many_partitions, job):
+    layout = pq.read_metadata(f"{small.path}/submission_lines.parquet")
+    assert layout.num_row_groups == 1
+    expected = job(spark, small.path).toArrow()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", layout.num_rows // max(2 * spark.sparkContext.defaultParallelism, 16))
+    with logged_events(spark) as events:
+        assert_same_rows(job(spark, small.path), expected)
+    assert most_rows_held(events) < layout.num_rows / 4
