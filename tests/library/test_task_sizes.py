@@ -69,6 +69,7 @@ def most_rows_held(events):
     [
         competition.daily_standings,
         competition.leaderboard_grades,
+        competition.submission_validation,
     ],
 )
 def test_one_large_row_group_is_reviewed_in_many_tasks(spark, small, monkeypatch, many_partitions, job):
