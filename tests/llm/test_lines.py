@@ -11,10 +11,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statloom.llm import edit_distance, lines, segments, sketches
-from statloom.llm.batches import offsets_of
+from statloom.llm.batches import from_binary, offsets_of, to_binary
 from statloom.session import checkpoint
 from statloom.sources import files
-from tests.llm.support import by_id, documents, edited, invent, prose, smallest_reachable, split_words
+from tests.llm.support import (
+    by_id,
+    documents,
+    edited,
+    invent,
+    logged_events,
+    prose,
+    shuffled_bytes,
+    smallest_reachable,
+    split_words,
+)
 from tests.support import table
 
 
@@ -194,3 +204,55 @@ def test_buckets_split_in_several_passes_lose_no_pair(spark, monkeypatch):
     for row in segments.segment_buckets(checkpoint(rows), Fraction(4, 5)).collect():
         buckets.setdefault(bytes(row.buckets), []).append(row.node)
     assert sorted(map(sorted, buckets.values())) == [[i, i + 1] for i in range(0, 200, 2)]
+
+
+def test_a_run_of_words_takes_few_bytes_in_the_shuffle(spark):
+    items = np.random.default_rng(0).integers(0, 2**32, (2_000, 100), np.uint32)
+    rows = table(spark, "node long, size int, hashes binary", *((i, 100, row.tobytes()) for i, row in enumerate(items)))
+    rows = checkpoint(rows)
+    with logged_events(spark) as events:
+        assert segments.segment_buckets(rows, Fraction(4, 5)).collect() == []
+    assert 0 < shuffled_bytes(events) < 12 * items.size
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.integers(), st.integers(1, 32), st.integers(3, 10), st.sampled_from([1, 30_000, 2**60]), st.integers(1, 9))
+def test_packing_loses_no_pair_of_distant_nodes_or_of_a_crowded_key(seed, size, tenths, stride, crowd):
+    dice, similarity = random.Random(seed), Fraction(tenths, 10)
+    original = dice.choices(range(50), k=size)
+    items = list({tuple(mutated(original, dice, edits)) for edits in range(8)})
+    nodes, keys = (np.arange(len(items)) - 4) * stride, {}
+    for share in range(2):
+        sent = []
+        for part in filter(len, np.array_split(np.arange(len(items)), 2)):
+            hashes = np.concatenate([items[i] for i in part]).astype(np.uint32)
+            runs = segments._runs(nodes[part], hashes, offsets_of([len(items[i]) for i in part]), similarity, share, 2)
+            with patch.object(segments, "CROWD", crowd):
+                columns = segments._packed(runs, range(3 * share, 3 * share + 3))
+            sent.append(pa.table(list(columns), ["bin", "brief", "base", "runs"]))
+        sent = pa.concat_tables(sent)
+        for number in set(sent["bin"].to_pylist()):
+            for run in segments._matched(segments._unpacked(sent.filter(sent["bin"].to_numpy() == number)), similarity):
+                keys.setdefault(run["node"], set()).add(run["key"])
+    for (i, a), (j, b) in combinations(zip(nodes, items), 2):
+        if levenshtein(a, b) <= (1 - similarity) * max(len(a), len(b)):
+            assert keys[i] & keys[j]
+
+
+def test_scattered_edits_and_strangers_are_judged_without_the_distance_table():
+    words = np.arange(100)
+    replaced, shifted = np.where(words % 10, words, -1), np.insert(np.delete(words, [3, 40]), 90, -1)
+    with patch.object(edit_distance, "_banded_distance", side_effect=AssertionError):
+        assert edit_distance.within_edits(words, replaced, 10) and edit_distance.within_edits(words, shifted, 3)
+        assert not edit_distance.within_edits(words, words + 50, 20)
+
+
+def test_bytes_are_read_back_from_slices_and_chunks():
+    column = to_binary(np.arange(6, dtype=np.uint32), np.array([0, 1, 1, 4, 6]))
+    for stored, values, offsets in [
+        (column[1:3], [1, 2, 3], [0, 0, 3]),
+        (column[1:2], [], [0, 0]),
+        (pa.chunked_array([column[3:], column[:1]]), [4, 5, 0], [0, 2, 3]),
+        (pa.chunked_array([], pa.binary()), [], [0]),
+    ]:
+        assert [found.tolist() for found in from_binary(stored, np.uint32)] == [values, offsets]
