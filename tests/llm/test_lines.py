@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import edit_distance, lines, segments, sketches
+from statloom.llm import batches, edit_distance, lines, segments, sketches
 from statloom.llm.batches import from_binary, offsets_of, to_binary
 from statloom.session import checkpoint
 from statloom.sources import files
@@ -256,3 +256,45 @@ def test_bytes_are_read_back_from_slices_and_chunks():
         (pa.chunked_array([], pa.binary()), [], [0]),
     ]:
         assert [found.tolist() for found in from_binary(stored, np.uint32)] == [values, offsets]
+
+
+def test_words_are_normalised_and_hashed_without_a_python_call_each():
+    texts = ["“Don’t” STOP,\tÉa…b\r", "", "— -- \x00", "dont s\x1ftop  éa\u00a0b", "\u1c8a! e\u0301"]
+    with patch.object(batches.xxhash, "xxh3_64_intdigest", side_effect=AssertionError):
+        words = lines.normal_words(pa.array(["left out", *texts])[1:])
+        hashes = words.hashes().tolist()
+    assert words.vocabulary.take(words.codes).to_pylist() == ["dont", "stop", "éab"] * 2 + ["\u1c8a", "e\u0301"]
+    assert words.counts.tolist() == [3, 0, 0, 3, 2]
+    assert hashes[:3] == hashes[3:6] and len(set(hashes)) == 5
+
+
+def test_every_byte_of_a_word_and_none_of_its_neighbours_changes_its_hash():
+    words = ["a" * at + "b" + "a" * rest for at in range(20) for rest in range(20)]
+    words += ["a" * size for size in range(40)]
+    hashes = batches.byte_hashes(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert batches.byte_hashes(pa.array(words[::-1])).tolist() == hashes[::-1]
+
+
+def test_a_run_of_words_is_packed_in_eight_bytes():
+    hashes = np.random.default_rng(0).integers(0, 2**32, 1_000, np.uint32)
+    runs = segments._runs(np.arange(10), hashes, np.arange(11) * 100, Fraction(4, 5), 0, 1)
+    assert sum(map(len, segments._packed(runs, range(3))[-1].to_pylist())) == 8 * len(runs) > 0
+
+
+def test_near_copies_are_sketched_once_however_many_segments_they_share(spark):
+    words = np.random.default_rng(0).integers(0, 2**32, 5_000, np.uint32)
+    items = [words[:100], words[1:100], words[200:4_300], words[210:4_300]]
+    rows = table(spark, "node long, size int, hashes binary", *((i, len(x), x.tobytes()) for i, x in enumerate(items)))
+    with patch.object(segments, "split_buckets", lambda members, *_: members):
+        members = sorted(segments.segment_buckets(checkpoint(rows), Fraction(4, 5)).select("node", "key").collect())
+    assert [row.node for row in members] == [0, 1, 2, 3]
+    assert members[0].key == members[1].key != members[2].key == members[3].key
+
+
+def test_sketches_part_sequences_that_keep_repeating_different_words():
+    words = np.random.default_rng(0).integers(0, 2**32, 15, np.uint32)
+    items = [words[:8].repeat(100), words[7:].repeat(100), words[:8].repeat(110)]
+    sizes, everyone = np.array(list(map(len, items))), np.ones(3, bool)
+    drawn = sketches.sketch(np.concatenate(items), offsets_of(sizes))
+    assert sketches.plausible_groups(everyone, sizes, everyone, drawn, Fraction(4, 5)).tolist() == [0, 1, 0]
