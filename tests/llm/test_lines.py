@@ -1,3 +1,4 @@
+import json
 import random
 import re
 from fractions import Fraction
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from statloom.llm import batches, edit_distance, lines, segments, sketches
 from statloom.llm.batches import from_binary, offsets_of, to_binary
-from statloom.session import checkpoint
+from statloom.session import checkpoint, with_settings
 from statloom.sources import files
 from tests.llm.support import (
     by_id,
@@ -298,3 +299,61 @@ def test_sketches_part_sequences_that_keep_repeating_different_words():
     sizes, everyone = np.array(list(map(len, items))), np.ones(3, bool)
     drawn = sketches.sketch(np.concatenate(items), offsets_of(sizes))
     assert sketches.plausible_groups(everyone, sizes, everyone, drawn, Fraction(4, 5)).tolist() == [0, 1, 0]
+
+
+@pytest.mark.parametrize("tenths", [3, 5, 7, 8, 9])
+def test_runs_start_wherever_a_segment_can_survive(tenths):
+    for size in range(1, 60):
+        words, wanted = np.arange(size, dtype=np.uint32), set()
+        for longer in range(size, size * 10 // tenths + 1):
+            edits = longer * (10 - tenths) // 10
+            width = longer // (edits + 1)
+            for before in range(edits + 1 if edits else 0):
+                shifts = [shift for shift in range(-before, before + 1) if abs(longer - size - shift) <= edits - before]
+                wanted.update(segments._run_keys(words, before * width - np.array(shifts, int), width))
+        runs = segments._runs(np.arange(1), words, np.array([0, size]), Fraction(tenths, 10), 0, 1)
+        assert wanted <= set(runs["key"])
+
+
+def test_no_run_starts_where_no_segment_can_survive():
+    runs = segments._runs(np.arange(1), np.arange(100, dtype=np.uint32), np.array([0, 100]), Fraction(4, 5), 0, 1)
+    assert runs["place"].tolist() == [0, *range(3, 81)]
+
+
+def test_majority_of_empty_long_and_unanimous_runs():
+    runs = [np.random.default_rng(size).integers(0, 2**64, size, np.uint64) for size in (15, 0, 16, 300, 1)]
+    runs += [np.full(size, 2**64 - 2, np.uint64) for size in (14, 15, 16, 17)]
+    expected = [
+        sum((2 * sum(vote >> bit & 1 for vote in run.tolist()) > len(run)) << bit for bit in range(64)) for run in runs
+    ]
+    assert lines._majority(np.concatenate(runs), offsets_of(list(map(len, runs)))[:-1]).tolist() == expected
+
+
+def test_runs_stay_small_when_one_task_reads_several_files(spark):
+    items = np.random.default_rng(0).integers(0, 2**32, (2_000, 100), np.uint32)
+    rows = ((i // 500 << 33 | i, 100, row.tobytes()) for i, row in enumerate(items))
+    rows = checkpoint(table(spark, "node long, size int, hashes binary", *rows).coalesce(1))
+    with logged_events(spark) as events:
+        assert segments.segment_buckets(rows, Fraction(4, 5)).collect() == []
+    assert 0 < shuffled_bytes(events) < 7 * items.size
+
+
+def test_small_bins_share_tasks(spark, monkeypatch):
+    monkeypatch.setattr(segments, "RUNS_PER_BIN", 10)
+    cores = spark.sparkContext.defaultParallelism
+    items = np.random.default_rng(0).integers(0, 2**32, (20 * cores, 20), np.uint32)
+    rows = table(spark, "node long, size int, hashes binary", *((i, 20, row.tobytes()) for i, row in enumerate(items)))
+    narrow = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr(segments, "split_buckets", lambda members, *_: members)
+    with with_settings(spark, narrow), logged_events(spark) as events:
+        segments.segment_buckets(checkpoint(rows), Fraction(4, 5))
+    stages = [json.loads(line) for line in events if b"StageCompleted" in line and b"FlatMapGroupsInArrow" in line]
+    assert [stage["Stage Info"]["Number of Tasks"] for stage in stages] == [cores]
+
+
+def test_the_first_of_copies_and_near_copies_stays_wherever_it_is_stored(spark):
+    words = invent(1, 20)
+    line, near = " ".join(words), edited(words, 1, 2)
+    texts = {9: f"{line}\n{line}", 7: near, 5: line, 2: f"own line\n{near}\n{line}\n{near}"}
+    result = by_id(lines.dedup_lines(table(spark, "doc_id long, text string", *texts.items())))
+    assert {i: row["removed_lines"] for i, row in result.items()} == {9: [0, 1], 7: [0], 5: [0], 2: [2, 3]}
